@@ -1,0 +1,81 @@
+"""How well does the health layer notice each kind and severity of synthetic corruption?
+
+Seven variants of silver are judged in one job, told apart by ``kind``. They differ only around the held-out
+location-days, so the rest of silver is summarised once and shared. Corrupted rows live in scratch tables only.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from airtrust.functions.dates import utc_date
+from airtrust.models.forest import ForestSettings
+from airtrust.models.health import DEFAULT_SETTINGS, HealthModel
+from airtrust.operators import injection
+from airtrust.operators.delivery import file_health
+from airtrust.operators.evaluation import precision_recall_curves
+from airtrust.operators.health import rule_incidents, station_day_metrics
+from airtrust.operators.readings import busiest_day, merged_counters, sensor_days
+from airtrust.operators.stuck import run_pieces
+from airtrust.plans.analysis import Analysis
+from airtrust.scale.scratch import materialize
+from airtrust.schema import LOCATION_DAY, SENSOR
+
+_BY = ["kind"]
+_READING = [*SENSOR, "local_date", "datetime_utc", "value", "unit"]
+_LOCATION_UTC_DAY = ["location_id", "utc_date"]
+
+
+@dataclass(eq=False)
+class StressTest:
+    clean: Analysis
+
+    @cached_property
+    def _corruptions(self) -> dict[str, DataFrame]:
+        return injection.corruptions(self.clean.silver, self.clean.stations)
+
+    def _in_every_variant(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("kind", F.explode(F.lit(list(self._corruptions))))
+
+    @cached_property
+    def corrupted_metrics(self) -> DataFrame:
+        """The station-day metrics of each ``kind`` of corrupted silver."""
+        variants = [rows.select(F.lit(kind).alias("kind"), *_READING) for kind, rows in self._corruptions.items()]
+        corrupted = materialize(reduce(DataFrame.union, variants))
+
+        # A skewed clock moves readings into days that are not held out, so counters of both origins are merged.
+        counters = self._in_every_variant(self.clean.days.where(~injection.is_held_out()))
+        counters = counters.unionByName(sensor_days(corrupted, _BY))
+        days = materialize(counters.groupBy(*_BY, *SENSOR, "local_date").agg(*merged_counters()))
+
+        # Run pieces never cross a UTC midnight, so those of days without a corrupted reading are shared too.
+        busiest, day = busiest_day(days), utc_date("datetime_utc").alias("utc_date")
+        touched = materialize(corrupted.select("location_id", day).distinct())
+        others = self.clean.silver.where(~injection.is_held_out()).select(*_READING, day)
+        shared = run_pieces(others.join(touched, _LOCATION_UTC_DAY, "left_anti"), busiest)
+        beside = self._in_every_variant(others.join(touched, _LOCATION_UTC_DAY, "left_semi").drop("utc_date"))
+        pieces = run_pieces(beside.unionByName(corrupted), busiest, _BY).unionByName(self._in_every_variant(shared))
+        return station_day_metrics(days, pieces, file_health(self.clean.fetch_log, self.clean.stations), _BY)
+
+    def _trials(self, judged: DataFrame, score: Column) -> DataFrame:
+        """Each variant's corrupted and control location-days, with the highest score among their metric rows."""
+        scores = judged.groupBy(*_BY, *LOCATION_DAY).agg(F.max(score).alias("score"))
+        partitions = self._in_every_variant(injection.held_out(self.clean.days.select(*LOCATION_DAY).distinct()))
+        spared = (F.col("kind") == "partition_removal") & (F.col("severity") > 0) & ~injection.is_removed()
+        return partitions.where(~spared).join(scores, [*_BY, *LOCATION_DAY], "left")
+
+    def rule_detection(self) -> DataFrame:
+        """Precision and recall of the health rules per kind and severity. Natural faults count as false positives."""
+        judged = rule_incidents(self.corrupted_metrics.where(injection.is_held_out()), self.clean.rules)
+        trials = self._trials(judged, F.col("is_incident").cast("double"))
+        curves = precision_recall_curves(trials, list(self._corruptions), injection.SEVERITIES, percents=[100])
+        return curves.drop("threshold_percent")
+
+    def model_curves(self, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """Precision and recall at every threshold, of a health model that saw no held-out or corrupted row."""
+        model = HealthModel.fit(materialize(self.clean.metrics.where(~injection.is_held_out())), settings)
+        judged = model.score(self.corrupted_metrics.where(injection.is_held_out()))
+        trials = self._trials(judged, F.col("anomaly_score"))
+        return precision_recall_curves(trials, list(self._corruptions), injection.SEVERITIES)
