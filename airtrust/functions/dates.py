@@ -1,6 +1,7 @@
 """Days, weeks and deadlines."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ def _as_date(day_number: Column) -> Column:
     return F.date_from_unix_date(day_number.cast("int"))
 
 
+def in_range(day: Column, start: date | None, end: date | None) -> Column:
+    """Whether a day lies in an inclusive range, either end of which may be open."""
+    from_start = F.lit(True) if start is None else day >= F.lit(start.isoformat()).cast("date")
+    until_end = F.lit(True) if end is None else day <= F.lit(end.isoformat()).cast("date")
+    return from_start & until_end
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

@@ -3,7 +3,8 @@
 These statements are written for clarity, with whole-history windows and all-pairs joins, and share no code with
 the Spark jobs. The tests compare the two on small data.
 
-A file in ``sql/`` names the other files that it reads in a ``-- uses:`` line.
+A file in ``sql/`` names the other files that it reads in ``-- uses:`` lines. To run another statement over
+tables of its own making, it embeds that statement whole as ``${name}``.
 """
 
 import re
@@ -25,7 +26,7 @@ def statement(name: str) -> str:
         text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
         for used in " ".join(re.findall(r"^-- uses: (.+)$", text, re.MULTILINE)).replace(",", " ").split():
             add(used)
-        parts.setdefault(part, text)
+        parts.setdefault(part, re.sub(r"\$\{(\w+)\}", lambda embedded: statement(embedded[1]), text))
 
     add(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"

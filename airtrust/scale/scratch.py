@@ -5,8 +5,8 @@ executor, readers prune its columns, and the planner knows its true size when it
 """
 
 import tempfile
+import threading
 import uuid
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from airtrust.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PROCESS_TOKEN = uuid.uuid4().hex[:12]
+_CREATING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -41,12 +44,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def _temporary_folder(parent: Folder) -> Folder:
     """This application's own sub-folder, which is made here and removed when the application ends."""
-    folder = parent / _own_name(parent.spark.sparkContext.applicationId)
-    if not folder.exists():
-        folder.create_until_exit()
+    folder = parent / f"airtrust-{parent.spark.sparkContext.applicationId}-{_PROCESS_TOKEN}"
+    with _CREATING:
+        if not folder.exists():
+            folder.create_until_exit()
     return folder
-
-
-@cache
-def _own_name(application_id: str) -> str:
-    return f"airtrust-{application_id}-{uuid.uuid4().hex[:12]}"

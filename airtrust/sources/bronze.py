@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.archive_keys import KEY_ROOT, archive_key, date_of_file
+from airtrust.functions.dates import in_range
 from airtrust.operators.delivery import expected_manifest
 from airtrust.operators.raw_files import current_versions, file_structures, structural_changes
 from airtrust.scale.scratch import materialize
@@ -142,7 +143,7 @@ class BronzeZone:
             F.col("_metadata.file_modification_time").alias("stored_at"),
             F.col("value").alias("body"),
         )
-        files = files.where(F.col("file_date").between(start or date.min, end or date.max))
+        files = files.where(F.col("file_date").isNotNull() & in_range(F.col("file_date"), start, end))
         files = files if locations is None else files.where(F.col("location_id").isin(list(locations)))
         return files.select(archive_key(*FILE).alias("object_key"), "*")
 

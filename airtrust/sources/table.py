@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtrust.functions.dates import in_range
 from airtrust.scale.joins import join_null_safe
 from airtrust.sources.files import Folder, writer_tasks
 
@@ -46,11 +47,7 @@ class Table:
         names = self._top_folders()
         names = [name for name in names if start is None or name >= f"{first}={start}"]
         names = [name for name in names if end is None or name <= f"{first}={end}"]
-        rows = self._scan(names)
-        if start is not None:
-            rows = rows.where(F.col(first) >= start)
-        if end is not None:
-            rows = rows.where(F.col(first) <= end)
+        rows = self._scan(names).where(in_range(F.col(first), start, end))
         return (rows if where is None else rows.where(where)).select(*self._struct.names)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
