@@ -35,4 +35,4 @@ def header_names(body: Column | str) -> Column:
 
 def data_lines(body: Column | str) -> Column:
     """The lines after the header, without the empty ones."""
-    return F.array_remove(F.split(F.get(F.split(body, _HEADER, 2), 1), r"\r?\n"), "")
+    return F.array_remove(F.split(F.regexp_replace(body, _HEADER, ""), r"\r?\n"), "")

@@ -15,12 +15,6 @@ def z_score(value: Column, count: Column, mean: Column, spread: Column) -> Colum
     return F.when((count >= MIN_BASELINE_VALUES) & (spread >= MIN_SPREAD), F.try_divide(value - mean, spread))
 
 
-def array_median(values: Column) -> Column:
-    """The median of a short array, the middle two averaged; null when it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range; null becomes ``low``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

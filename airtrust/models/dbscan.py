@@ -5,6 +5,8 @@ A point is core if its few nearest neighbours are all close. A point that is not
 that they are all among those neighbours, which settles borders and noise. Only the clusters need more.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +59,18 @@ def clusters(
     return numbered.withColumn("dbscan_role", F.lit("core")).union(borders.withColumn("dbscan_role", F.lit("border")))
 
 
-def near_a_core(queries: DataFrame, neighbours: DataFrame, cores: DataFrame, radius: float = RADIUS) -> DataFrame:
+def near_a_core(
+    queries: DataFrame, neighbours: DataFrame, cores: DataFrame, sizes: Mapping[str, int], radius: float = RADIUS
+) -> DataFrame:
     """The ``id`` of each new point that has a core training point within ``radius``.
 
     Its nearest training points nearly always tell. Only if all of them are close and none is core must the
     cores themselves be searched.
     """
-    settled = materialize(_close_cores(neighbours, cores.select("id"), radius).select("id").distinct())
+    core_ids = broadcast_if_small(cores.select("id"), sum(sizes.values()))
+    settled = materialize(_close_cores(neighbours, core_ids, radius).select("id").distinct())
     unsettled = neighbours.where(F.try_element_at("distances", F.lit(-1)) <= radius).join(settled, "id", "left_anti")
     if unsettled.isEmpty():
         return settled
-    nearest = nearest_neighbours(cores, 1, materialize(queries.join(unsettled, "id", "left_semi")), radius)
+    nearest = nearest_neighbours(cores, sizes, 1, materialize(queries.join(unsettled, "id", "left_semi")), radius)
     return settled.union(nearest.where(F.size("distances") > 0).select("id"))

@@ -17,6 +17,7 @@ from airtrust.models.graph import Nodes
 from airtrust.models.scaling import Scaling, per_space
 from airtrust.scale.neighbours import nearest_neighbours
 from airtrust.scale.ordering import number_rows
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY
 from airtrust.sources.cards import Card
@@ -74,29 +75,33 @@ def forest_scores(features: DataFrame, settings: ForestSettings = ForestSettings
     return _with_forest_scores(points, Forests.fit(points, SCOPED_DAY, scaling.rows, settings))
 
 
-def _nodes(features: DataFrame, k: int) -> Nodes:
-    return Nodes.of(scaled_points(features, fit_scaling(features)), AXES, _KEY_ORDER, k)
+def _nodes(features: DataFrame, k: int) -> tuple[Nodes, dict[str, int]]:
+    scaling = fit_scaling(features)
+    points = scaled_points(features, scaling).select(*SCOPED_DAY, "space", *AXES)
+    return Nodes.of(points, AXES, _KEY_ORDER, k), scaling.rows
 
 
 def lof_scores(features: DataFrame, k: int = lof.NEIGHBOURS) -> DataFrame:
     """The points with their exact ``k_distance`` and ``lof``, null in spaces of at most k points, and ``lof_flag``."""
-    nodes = _nodes(features, k)
-    neighbours = nodes.neighbours()
-    scored = nodes.spread(lof.outlier_factors(neighbours, lof.local_densities(neighbours, k), k))
+    nodes, sizes = _nodes(features, k)
+    neighbours = nodes.neighbours(sizes)
+    scored = nodes.spread(lof.outlier_factors(neighbours, lof.local_densities(neighbours, sizes, k), sizes, k))
     return scored.withColumn("lof_flag", lof.is_outlier(F.col("lof")))
 
 
 def approx_lof_scores(features: DataFrame, k: int = lof.NEIGHBOURS) -> DataFrame:
     """The points with ``lof_estimate`` and ``lof_flag``, at a fraction of the exact factor's shuffle."""
-    nodes = _nodes(features, k)
-    scored = nodes.spread(lof.estimate_outlier_factors(nodes.table, k))
+    nodes, sizes = _nodes(features, k)
+    scored = nodes.spread(lof.estimate_outlier_factors(nodes.table, sizes, k))
     return scored.withColumn("lof_flag", lof.is_outlier(F.col("lof_estimate")))
 
 
-def dbscan_clusters(features: DataFrame, radius: float = dbscan.RADIUS, min_points: int = dbscan.MIN_POINTS) -> DataFrame:
+def dbscan_clusters(
+    features: DataFrame, radius: float = dbscan.RADIUS, min_points: int = dbscan.MIN_POINTS
+) -> DataFrame:
     """The points with ``dbscan_role`` and ``cluster_no``: clusters are regimes of air quality, noise is anomalous."""
-    nodes = _nodes(features, min_points - 1)
-    clustered = dbscan.clusters(nodes.table, nodes.neighbours(radius), len(AXES), radius, min_points)
+    nodes, sizes = _nodes(features, min_points - 1)
+    clustered = dbscan.clusters(nodes.table, nodes.neighbours(sizes, radius), len(AXES), radius, min_points)
     return nodes.spread(clustered).fillna({"dbscan_role": "noise"})
 
 
@@ -114,15 +119,19 @@ class Ensemble:
         """Fit on a stored feature table. Also returns those points scored, each without itself as a neighbour."""
         k, core_rule = settings.lof_neighbours, (settings.dbscan_radius, settings.dbscan_min_points)
         scaling = fit_scaling(features)
-        points = scaled_points(features, scaling)
-        forests = Forests.fit(points, SCOPED_DAY, scaling.rows, settings.forest)
-        nodes = Nodes.of(points, AXES, _KEY_ORDER, k)
-        neighbours = nodes.neighbours()
-        densities = lof.local_densities(neighbours, k)
+        points, sizes = scaled_points(features, scaling), scaling.rows
+        forests, nodes = concurrently(
+            features.sparkSession,
+            lambda: Forests.fit(points, SCOPED_DAY, sizes, settings.forest),
+            lambda: Nodes.of(points, AXES, _KEY_ORDER, k),
+        )
+        neighbours = nodes.neighbours(sizes)
+        densities = lof.local_densities(neighbours, sizes, k)
 
         cores = neighbours.select("id", dbscan.is_core(*core_rule).alias("is_core"))
         known = nodes.table.select("space", "id", "coords").join(densities, "id").join(cores, "id")
-        results = dbscan.roles(neighbours, *core_rule).join(lof.outlier_factors(neighbours, densities, k), "id", "left")
+        factors = lof.outlier_factors(neighbours, densities, sizes, k)
+        results = dbscan.roles(neighbours, *core_rule).join(factors, "id", "left")
         scored = nodes.spread(results).withColumn("dbscan_noise", F.col("dbscan_role") == "noise")
         ensemble = cls(settings, scaling, forests, known)
         return ensemble, ensemble._with_votes(_with_forest_scores(scored, forests))
@@ -132,16 +141,16 @@ class Ensemble:
 
         Scores are null in a space that had too few training points to be modelled.
         """
-        k, radius = self.settings.lof_neighbours, self.settings.dbscan_radius
-        nodes = Nodes.of(scaled_points(features, self.scaling), AXES, _KEY_ORDER, k=0)
-        neighbours = materialize(nearest_neighbours(self.known, k, nodes.table))
-        anchored = dbscan.near_a_core(nodes.table, neighbours, self.known.where("is_core"), radius)
+        k, radius, sizes = self.settings.lof_neighbours, self.settings.dbscan_radius, self.scaling.rows
+        nodes = Nodes.of(scaled_points(features, self.scaling), AXES, _KEY_ORDER, k)
+        neighbours = materialize(nearest_neighbours(self.known, sizes, k, nodes.table))
+        anchored = dbscan.near_a_core(nodes.table, neighbours, self.known.where("is_core"), sizes, radius)
         results = (
-            lof.outlier_factors(neighbours, self.known, k)
+            lof.outlier_factors(neighbours, self.known, sizes, k)
             .join(anchored.withColumn("dbscan_noise", F.lit(False)), "id", "left")
             .fillna({"dbscan_noise": True})
         )
-        modelled = F.when(per_space(self.scaling.rows) > k, self.forests.score())
+        modelled = F.when(per_space(sizes) > k, self.forests.score())
         scored = nodes.spread(results).withColumn("forest_score", modelled)
         return self._with_votes(scored.withColumn("forest_flag", self.forests.flag(F.col("forest_score"))))
 

@@ -1,7 +1,7 @@
 """The nearest-neighbour graph of the training points, searched once and shared by LOF and DBSCAN."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -17,28 +17,33 @@ class Nodes:
     """The points that can matter as someone's k nearest, with ids that rise with their key.
 
     Of any number of equal points only the first k + 1 can ever be a neighbour, and all of them get the same
-    scores. So the rest sit out the search, and take their result from the first copy afterwards.
+    scores. So the rest sit out the search, and take the result of the last copy that took part.
     """
 
     points: DataFrame
     axes: Sequence[str]
-    table: DataFrame
+    order: Sequence[str]
     k: int
+    table: DataFrame
 
     @classmethod
     def of(cls, points: DataFrame, axes: Sequence[str], order: Sequence[str], k: int) -> "Nodes":
         """``points`` are stored rows of ``space`` and ``axes``; ``order`` is unique within a space and breaks ties."""
-        copies = Window.partitionBy(*axes, "space").orderBy(*order)
-        kept = points.select("space", *order, *axes, F.row_number().over(copies).alias("copy"))
-        table = with_ordered_ids(kept.where(F.col("copy") <= k + 1), ["space", *order])
-        return cls(points, axes, table.withColumn("coords", F.array(*axes)), k)
+        copy = F.row_number().over(Window.partitionBy(*axes, "space").orderBy(*order))
+        kept = points.drop("coords").withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        table = with_ordered_ids(kept, ["space", *order]).withColumn("coords", F.array(*axes))
+        return cls(points, axes, order, k, table)
 
-    def neighbours(self, max_distance: float = math.inf) -> DataFrame:
-        """Search and store each node's k nearest other nodes."""
-        return materialize(nearest_neighbours(self.table, self.k, max_distance=max_distance))
+    def neighbours(self, sizes: Mapping[str, int], max_distance: float = math.inf) -> DataFrame:
+        """Search and store each node's k nearest other nodes; ``sizes`` counts the points of each space."""
+        return materialize(nearest_neighbours(self.table, sizes, self.k, max_distance=max_distance))
 
     def spread(self, results: DataFrame) -> DataFrame:
         """All points, each with the columns of the row of ``results`` that has its node's ``id``."""
-        position = ["space", *self.axes]
-        firsts = self.table.where(F.col("copy") == 1).select("id", *position).join(results, "id", "left")
-        return self.points.join(firsts.drop("id"), position)
+        position, columns = ["space", *self.axes], [*self.points.columns, "id"]
+        everyone = self.table.select(*columns)
+        piles = self.table.where(F.col("copy") > self.k).select(*position, "id", F.struct(*self.order).alias("last"))
+        if not piles.isEmpty():
+            rest = self.points.join(piles, position).where(F.struct(*self.order) > F.col("last"))
+            everyone = everyone.union(rest.select(*columns))
+        return everyone.join(results, "id", "left").drop("id")

@@ -17,20 +17,24 @@ from airtrust.schema import STATION_DAY
 from airtrust.sources.cards import Card
 from airtrust.sources.files import Folder
 
-# Faults are rare in any one metric, and a tree can only split on a fault that its sample contains.
-DEFAULT_SETTINGS = ForestSettings(trees=100, sample_size=1024, contamination=0.05)
 _SPACE = "network"
+# Values whose variance is below this have all but stopped moving.
+_COLLAPSED_VARIANCE = 0.01
 
 
 def _inputs() -> dict[str, Column]:
-    """The metrics on scales where an ordinary day is unremarkable: counts are logged, and early is not late."""
+    """The metrics on scales where a healthy day is 0.
+
+    How often a sensor reports, how early its file came and how lively the air was say nothing about health.
+    Smoke raises the variance, so only its collapse is an input; otherwise real events would look like faults.
+    """
     return {
-        "log_readings": F.log1p("readings_received"),
+        "silent": (F.col("readings_received") == 0).cast("double"),
         "missing_rate": clamp(or_zero("missing_rate"), -1.0, 1.0),
         "null_rate": or_zero("null_rate"),
         "log_negatives": F.log1p("negative_count"),
-        "log_stuck_run": F.log1p("max_stuck_run"),
-        "log_variance": F.log1p("value_variance"),
+        "log_stuck_run": F.log(F.greatest("max_stuck_run", F.lit(1))),
+        "variance_collapse": or_zero(F.exp(-F.col("value_variance") / _COLLAPSED_VARIANCE)),
         "log_hours_late": F.log1p(F.greatest("file_lateness_hours", F.lit(0.0))),
         "schema_changed": or_zero(F.col("schema_changed").cast("double")),
     }
@@ -43,7 +47,7 @@ class HealthModel:
     forests: Forests
 
     @classmethod
-    def fit(cls, metrics: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> "HealthModel":
+    def fit(cls, metrics: DataFrame, settings: ForestSettings = ForestSettings()) -> "HealthModel":
         """Learn the scaling, the forest and the threshold from a stored metric table."""
         rows = metrics.withColumn("space", F.lit(_SPACE))
         scaling = Scaling.fit(rows, _inputs())

@@ -1,14 +1,16 @@
 """Local Outlier Factor (Breunig, Kriegel, Ng and Sander, 2000): how much sparser a point lies than its neighbours."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.stats import is_true
-from airtrust.scale.arrays import matrix
 from airtrust.scale.cells import plan_cells
-from airtrust.scale.neighbours import SMALLEST_CELL, nearest_in_cell, neighbour_pairs, place, search_radii
+from airtrust.scale.joins import broadcast_if_small
+from airtrust.scale.neighbours import SMALLEST_CELL, nearest_in_cell, neighbour_pairs, visits_among
 from airtrust.scale.scratch import materialize
 
 NEIGHBOURS = 20
@@ -25,51 +27,46 @@ def _density() -> Column:
     return 1 / (_MIN_REACH + F.avg(F.greatest("distance", "k_distance")))
 
 
-def _with_neighbours(neighbours: DataFrame, known: DataFrame, k: int) -> DataFrame:
-    """Pairs of a point with all k neighbours and each of them, with what is ``known`` about the neighbour."""
-    pairs = neighbour_pairs(neighbours.where(F.size("distances") == k))
-    return pairs.join(known.withColumnRenamed("id", "neighbour_id"), "neighbour_id")
+def _with_neighbours(neighbours: DataFrame, known: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
+    """Each point that has all k neighbours, paired with what is ``known`` about every one of them."""
+    known = broadcast_if_small(known.withColumnRenamed("id", "neighbour_id"), sum(sizes.values()))
+    return neighbour_pairs(neighbours.where(F.size("distances") == k)).join(known, "neighbour_id")
+
 
+def local_densities(neighbours: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
+    """The fitted model: ``k_distance`` and ``density`` of each training point, if its space has more than k.
 
-def local_densities(neighbours: DataFrame, k: int) -> DataFrame:
-    """The fitted model: ``k_distance`` and ``density`` of each training point, if its space has more than k."""
-    reach = materialize(neighbours.where(F.size("distances") == k).select("id", F.get("distances", k - 1).alias("k_distance")))
-    pairs = _with_neighbours(neighbours, reach, k)
+    Here and below, ``sizes`` counts the training points of each space.
+    """
+    pairs = _with_neighbours(neighbours, neighbours.select("id", F.array_max("distances").alias("k_distance")), sizes, k)
     return materialize(pairs.groupBy("id").agg(_density().alias("density"), F.max("distance").alias("k_distance")))
 
 
-def outlier_factors(neighbours: DataFrame, densities: DataFrame, k: int) -> DataFrame:
+def outlier_factors(neighbours: DataFrame, densities: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
     """``k_distance`` and ``lof`` of points, training or new, from their neighbours among the training points."""
-    pairs = _with_neighbours(neighbours, densities.select("id", "k_distance", "density"), k)
+    pairs = _with_neighbours(neighbours, densities.select("id", "k_distance", "density"), sizes, k)
     return pairs.groupBy("id").agg((F.avg("density") / _density()).alias("lof"), F.max("distance").alias("k_distance"))
 
 
-def estimate_outlier_factors(nodes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def estimate_outlier_factors(nodes: DataFrame, sizes: Mapping[str, int], k: int = NEIGHBOURS) -> DataFrame:
     """``lof_estimate`` of each node, from its own cell and a margin of points borrowed from the cells around it.
 
     The exact factor takes two joins over k rows per point. Here no neighbour list ever leaves its task. The price
     is a small error near the edges of cells, where a borrowed point lacks some of its own neighbours.
     """
-    cells = plan_cells(nodes, SMALLEST_CELL)
-    placed = place(nodes, cells)
-    if cells.trees:
-        placed = search_radii(placed, placed, k + 1, cells)
-    copies = placed.select(
-        "space", "id", "coords", F.col("cell").alias("home"), F.explode(cells.within(F.col("radius"))).alias("cell")
-    )
 
     def estimate(cell: pa.Table) -> pa.Table:
-        factors = pa.nulls(len(cell), pa.float64())
-        if len(cell) > k:
-            coords, ids = matrix(cell["coords"]), cell["id"].to_numpy()
-            _, neighbour, distance = (part.reshape(-1, k) for part in nearest_in_cell(coords, ids, coords, ids, k))
-            density = 1 / (_MIN_REACH + np.maximum(distance, distance[neighbour, -1]).mean(axis=1))
-            factors = pa.array(density[neighbour].mean(axis=1) / density)
-        at_home = cell["home"].to_numpy() == cell["cell"].to_numpy()
-        return pa.table({"id": cell["id"], "lof_estimate": factors, "at_home": at_home})
-
-    schema = "id bigint, lof_estimate double, at_home boolean"
-    estimates = copies.repartition(cells.tasks, "space", "cell").groupBy("space", "cell").applyInArrow(estimate, schema)
-    # A point whose own cell is too small has visited all the others, and the one it fits best speaks for it.
-    at_home = F.max(F.when(F.col("at_home"), F.col("lof_estimate")))
-    return estimates.groupBy("id").agg(F.coalesce(at_home, F.min("lof_estimate")).alias("lof_estimate"))
+        cell = cell.sort_by("id")
+        if len(cell) <= k:
+            return pa.table({"id": cell["id"][:0], "reach": np.empty(0), "lof": np.empty(0)})
+        ids, distances = nearest_in_cell(cell, cell, k, skip_self=True)
+        neighbours = np.searchsorted(cell["id"].to_numpy(), ids)
+        density = 1 / (_MIN_REACH + np.maximum(distances, distances[neighbours, -1]).mean(axis=1))
+        factors = density[neighbours].mean(axis=1) / density
+        return pa.table({"id": cell["id"], "reach": 1 / density, "lof": factors})
+
+    cells = plan_cells(nodes, sizes, SMALLEST_CELL)
+    by_cell = visits_among(nodes, k + 1, cells).repartition(cells.tasks, "space", "cell").groupBy("space", "cell")
+    estimates = by_cell.applyInArrow(estimate, "id bigint, reach double, lof double")
+    # Missing neighbours can only lengthen a point's reach, so the cell that found the shortest saw the most.
+    return estimates.groupBy("id").agg(F.min(F.struct("reach", "lof"))["lof"].alias("lof_estimate"))

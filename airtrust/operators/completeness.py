@@ -4,81 +4,74 @@ Silence leaves no rows, so these tables are built on a calendar that runs from a
 day of the data, or to the eve of its successor's first day.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrust.functions.stats import array_median
-from airtrust.operators.readings import COUNTERS, latest_date
+from airtrust.functions.expressions import named
+from airtrust.operators.readings import COUNTERS, SensorDays
 from airtrust.schema import SENSOR, SERIES
 
 CADENCE_DAYS = 14
 MIN_CADENCE_DAYS = 3
 
 
-def _identified(days: DataFrame) -> DataFrame:
-    return days.where(F.col("parameter").isNotNull() & F.col("sensor_id").isNotNull())
+def _identified(days: SensorDays) -> DataFrame:
+    return days.counters.where("parameter IS NOT NULL AND sensor_id IS NOT NULL")
 
 
-def sensor_replacements(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sensor_replacements(days: SensorDays) -> DataFrame:
     """``replaced_on``: the first day after a sensor's last on which another starts to measure the same thing."""
-    series = [*by, *SERIES]
+    series = [*days.by, *SERIES]
     lives = (
         _identified(days)
         .groupBy(*series, "sensor_id")
-        .agg(F.min("local_date").alias("first_date"), F.max("local_date").alias("last_date"))
+        .agg(*named(first_date="min(local_date)", last_date="max(local_date)"))
     )
     # Distinct dates, so the calendar bounds the list however many sensors a station has.
-    starts = lives.groupBy(*series).agg(F.collect_set("first_date").alias("starts")).where(F.size("starts") > 1)
-    successor = F.array_min(F.filter("starts", lambda start: start > F.col("last_date")))
-    replaced = lives.join(starts, series).select(*series, "sensor_id", successor.alias("replaced_on"))
-    return replaced.where(F.col("replaced_on").isNotNull())
-
-
-def _with_silences(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each reporting day of an identified sensor, with the number of ``silent_days`` that follow it."""
-    sensor = [*by, *SENSOR]
-    reporting = _identified(days)
-    if by:
-        reporting = reporting.join(days.groupBy(*by).agg(F.max("local_date").alias("latest_date")), list(by))
-    else:
-        reporting = reporting.withColumn("latest_date", latest_date(days))
-    resumes = F.lead("local_date").over(Window.partitionBy(*sensor).orderBy("local_date"))
-    silent_until = F.coalesce(F.date_sub(F.coalesce("resumes_on", "replaced_on"), 1), "latest_date")
+    starts = lives.groupBy(*series).agg(F.collect_set("first_date").alias("starts")).where("size(starts) > 1")
+    successor = named(replaced_on="array_min(filter(starts, start -> start > last_date))")
+    return lives.join(starts, series).select(*series, "sensor_id", *successor).where("replaced_on IS NOT NULL")
+
+
+def _with_silences(days: SensorDays) -> DataFrame:
+    """Each reporting day of an identified sensor, with its latest ``counts`` and the ``silent_days`` that follow it."""
+    sensor = [*days.by, *SENSOR]
+    history = Window.partitionBy(*sensor).orderBy("local_date")
+    around = {
+        "counts": F.collect_list("readings_received").over(history.rowsBetween(-CADENCE_DAYS, 0)),
+        "resumes_on": F.lead("local_date").over(history),
+    }
+    silent_until = F.coalesce(F.expr("coalesce(resumes_on, replaced_on) - 1"), days.latest_date)
     return (
-        reporting.join(sensor_replacements(days, by), sensor, "left")
-        .withColumn("resumes_on", resumes)
+        _identified(days)
+        .withColumns(around)
+        .join(sensor_replacements(days), sensor, "left")
         .withColumn("silent_days", F.date_diff(silent_until, "local_date"))
     )
 
 
-def sensor_calendar(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sensor_calendar(days: SensorDays) -> DataFrame:
     """The daily counters with ``readings_expected``, and a row of 0 readings for every silent day.
 
     The expectation is the median count of the sensor's latest reporting days. Silent days are not among them,
     so an outage never becomes the norm. Readings without a sensor have no history and no expectation.
     """
-    sensor = [*by, *SENSOR]
-    history = Window.partitionBy(*sensor).orderBy("local_date").rowsBetween(-CADENCE_DAYS, 0)
-    calendar = (
-        _with_silences(days, by)
-        .withColumn("counts", F.collect_list("readings_received").over(history))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "silent_days")))
+    # The counts end with the reporting day itself, which is history only for the silent days after it.
+    earlier = f"sort_array(slice(reverse(counts), IF(days_later = 0, 2, 1), {CADENCE_DAYS}))"
+    median = "(earlier[shiftright(size(earlier) - 1, 1)] + earlier[shiftright(size(earlier), 1)]) / 2"
+    counters = {name: f"IF(days_later = 0, {name}, {0 if name == 'readings_received' else 'NULL'})" for name in COUNTERS}
+    columns = named(
+        local_date="local_date + days_later",
+        readings_expected=f"CASE WHEN size(earlier) >= {MIN_CADENCE_DAYS} THEN {median} END",
+        **counters,
     )
-    # The list ends with the reporting day itself, which is history only for the silent days after it.
-    reported = F.col("days_later") == 0
-    known = F.size("counts") - reported.cast("int")
-    earlier = F.slice("counts", F.greatest(known - CADENCE_DAYS, F.lit(0)) + 1, F.least(known, F.lit(CADENCE_DAYS)))
-    counters = {name: F.when(reported, F.col(name)) for name in COUNTERS}
-    counters["readings_received"] = counters["readings_received"].otherwise(0)
-    calendar = calendar.select(
-        *sensor,
-        F.date_add("local_date", "days_later").alias("local_date"),
-        F.when(known >= MIN_CADENCE_DAYS, array_median(earlier)).alias("readings_expected"),
-        *[counter.alias(name) for name, counter in counters.items()],
+    calendar = (
+        _with_silences(days)
+        .withColumn("days_later", F.expr("explode(sequence(0, silent_days))"))
+        .withColumn("earlier", F.expr(earlier))
+        .select(*days.by, *SENSOR, *columns)
     )
-    unidentified = days.where(F.col("parameter").isNotNull() & F.col("sensor_id").isNull())
+    unidentified = days.counters.where("parameter IS NOT NULL AND sensor_id IS NULL")
     return calendar.unionByName(unidentified, allowMissingColumns=True)
 
 
@@ -87,12 +80,12 @@ def missing_rate() -> Column:
     return (1 - F.try_divide("readings_received", "readings_expected")).alias("missing_rate")
 
 
-def sensor_completeness(days: DataFrame) -> DataFrame:
+def sensor_completeness(days: SensorDays) -> DataFrame:
     """Readings received and expected for every sensor and day of its calendar."""
     return sensor_calendar(days).select(*SENSOR, "local_date", "readings_received", "readings_expected", missing_rate())
 
 
-def sensor_dropouts(days: DataFrame) -> DataFrame:
+def sensor_dropouts(days: SensorDays) -> DataFrame:
     """Each stretch of silent days, and whether the sensor ``resumed``, was ``replaced`` or is still silent."""
     outcome = (
         F.when(F.col("resumes_on").isNotNull(), "resumed")
@@ -100,7 +93,7 @@ def sensor_dropouts(days: DataFrame) -> DataFrame:
         .otherwise("ongoing")
     )
     return (
-        _with_silences(days, ())
+        _with_silences(days)
         .where(F.col("silent_days") > 0)
         .select(
             *SENSOR,

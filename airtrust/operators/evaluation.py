@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtrust.functions.stats import is_true, or_zero
 from airtrust.operators.fusion import ESCALATED, QUARANTINED
 from airtrust.operators.health import PLATFORM_CODE, HealthRules, rule_incidents
-from airtrust.operators.levels import with_region
+from airtrust.operators.levels import in_both_scopes
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.scratch import materialize
 from airtrust.schema import LOCATION_DAY, SERIES, STATION_DAY
@@ -123,9 +123,7 @@ def detector_agreement(scored: DataFrame) -> DataFrame:
 
 def _with_genuine(fused: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
     """The PM2.5 alerts. One is ``genuine`` if it is a rise on a labelled day of its station or of its region."""
-    scopes = F.create_map(F.lit("station"), "location_id", F.lit("region"), "region_id")
-    labelled = with_region(labels.where("label"), stations)
-    labelled = labelled.select(F.explode(scopes).alias("scope", "scope_id"), "local_date", "label").distinct()
+    labelled = in_both_scopes(labels.where("label"), stations).select("scope", "scope_id", "local_date", "label").distinct()
     alerts = fused.where(F.col("parameter") == "pm25").join(labelled, ["scope", "scope_id", "local_date"], "left")
     return alerts.withColumn("genuine", (F.col("z") > 0) & is_true("label"))
 

@@ -3,51 +3,55 @@
 Smoke, dust and industrial incidents move several stations, and often both particle sizes, at the same time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import by_day
+from airtrust.functions.expressions import named
 from airtrust.functions.geo import chord_km, earth_centred
-from airtrust.functions.stats import MIN_BASELINE_VALUES, MIN_SPREAD, TOLERANCE, is_true, or_zero
-from airtrust.operators.levels import BASELINE_DAYS, in_regions, with_region
-from airtrust.scale.range_sums import sums_within
+from airtrust.functions.stats import MIN_BASELINE_VALUES, MIN_SPREAD, TOLERANCE
+from airtrust.operators.levels import BASELINE_DAYS, in_regions, scoped_deviation, with_region
+from airtrust.scale.range_sums import with_sums_within
 from airtrust.scale.scratch import materialize
-from airtrust.schema import LOCATION_DAY, REGION_DAY, SCOPED_DAY, STATION_DAY
+from airtrust.schema import LOCATION_DAY, REGION_DAY, SCOPED_DAY
 
 NEAR_KM = 25.0
 # A station counts as having moved when it is this many standard deviations from its baseline.
 MOVED_Z = 2.0
 PARTICLES = ("pm25", "pm10")
 
+# What a station-day adds to the totals of the stations around it.
+_TALLIES = {
+    "scored": "IF(z IS NULL, 0, 1)",
+    "rising": f"IF(z >= {MOVED_Z}, 1, 0)",
+    "falling": f"IF(z <= -{MOVED_Z}, 1, 0)",
+    "z_sum": "coalesce(z, 0)",
+}
 
-def _tallies() -> dict[str, Column]:
-    """What a station-day adds to the totals of its peers."""
-    z = F.col("z")
-    counted = {"scored": z.isNotNull(), "rising": is_true(z >= MOVED_Z), "falling": is_true(z <= -MOVED_Z)}
-    return {**{name: flag.cast("bigint") for name, flag in counted.items()}, "z_sum": F.coalesce(z, F.lit(0.0))}
 
+def _totals() -> list[Column]:
+    return named(**{name: f"sum({tally})" for name, tally in _TALLIES.items()})
 
-def _share_moving_along(peers: dict[str, Column]) -> Column:
-    """The share of peers that moved in the row's own direction; null without peers or without its own z."""
-    points_up = F.col("z") > -TOLERANCE
-    return F.try_divide(F.when(points_up, peers["rising"]).when(~points_up, peers["falling"]), peers["scored"])
 
+def _share_moving_along(others: Mapping[str, str]) -> str:
+    """The share of other stations that moved in the row's own direction; null without any or without its own z."""
+    along = f"IF(z > -{TOLERANCE}, {others['rising']}, {others['falling']})"
+    return f"CASE WHEN z IS NOT NULL THEN try_divide({along}, {others['scored']}) END"
 
-def with_agreement(deviations: DataFrame, stations: DataFrame) -> DataFrame:
+
+def with_agreement(deviations: DataFrame, stations: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Add ``peers``, the region's other stations with a z that day, and their ``agreement`` with this one.
 
-    A station's peers are its region's totals less itself, so no pairs of stations are formed.
+    A station's peers are its region's totals less itself, so no pairs of stations are formed. The columns are
+    added to ``rows``, which are ``deviations`` with any further columns.
     """
-    own = _tallies()
-    totals = in_regions(deviations, stations).groupBy(*REGION_DAY).agg(*[F.sum(own[name]).alias(name) for name in own])
-    peers = {name: or_zero(F.col(name) - own[name]) for name in own}
-    return (
-        with_region(deviations, stations)
-        .join(totals, REGION_DAY, "left")
-        .select(*deviations.columns, peers["scored"].alias("peers"), _share_moving_along(peers).alias("agreement"))
-    )
+    rows = deviations if rows is None else rows
+    totals = in_regions(deviations, stations).groupBy(*REGION_DAY).agg(*_totals())
+    others = {name: f"{name} - {own}" for name, own in _TALLIES.items()}
+    added = named(peers=f"coalesce({others['scored']}, 0)", agreement=_share_moving_along(others))
+    return with_region(rows, stations).join(totals, REGION_DAY, "left").select(*rows.columns, *added)
 
 
 def with_coherence(deviations: DataFrame, stations: DataFrame, km: float = NEAR_KM) -> DataFrame:
@@ -55,23 +59,20 @@ def with_coherence(deviations: DataFrame, stations: DataFrame, km: float = NEAR_
 
     Stations at the very same position are first pooled into one site, however many they are.
     """
-    located = stations.dropna(subset=["lat", "lon"])
+    located, site_day = stations.dropna(subset=["lat", "lon"]), ["id", "parameter", "local_date"]
     sites = materialize(located.groupBy("lat", "lon").agg(F.min("location_id").alias("id")))
     at_sites = deviations.join(located.join(sites, ["lat", "lon"]).select("location_id", "id"), "location_id", "left")
-
-    own, site_day = _tallies(), ["id", "parameter", "local_date"]
-    here = at_sites.dropna(subset="id").groupBy(*site_day).agg(*[F.sum(own[name]).alias(name) for name in own])
+    here = at_sites.where("id IS NOT NULL").groupBy(*site_day).agg(*_totals())
     places = sites.withColumn("coords", earth_centred("lat", "lon"))
-    around = sums_within(places, here, ["parameter"], list(own), chord_km(km))
-    around = around.withColumnsRenamed({name: f"{name}_around" for name in own})
-
-    near = {name: F.col(f"{name}_around") + (F.col(name) - own[name]) for name in own}
-    return at_sites.join(here.join(around, site_day), site_day, "left").select(
-        *deviations.columns,
-        or_zero(near["scored"].cast("bigint")).alias("neighbours"),
-        F.try_divide(near["z_sum"], near["scored"]).alias("neighbour_mean_z"),
-        _share_moving_along(near).alias("coherence"),
+    sums = with_sums_within(places, here, ["parameter"], list(_TALLIES), chord_km(km))
+
+    others = {name: f"{name}_around + ({name} - {own})" for name, own in _TALLIES.items()}
+    added = named(
+        neighbours=f"CAST(coalesce({others['scored']}, 0) AS BIGINT)",
+        neighbour_mean_z=f"try_divide({others['z_sum']}, {others['scored']})",
+        coherence=_share_moving_along(others),
     )
+    return at_sites.join(sums, site_day, "left").select(*deviations.columns, *added)
 
 
 def _of(parameter: str, column: str) -> Column:
@@ -104,18 +105,18 @@ def parameter_comovement(deviations: DataFrame, pair: Sequence[str] = PARTICLES)
     )
 
 
-def in_both_scopes(station_rows: DataFrame, region_rows: DataFrame) -> DataFrame:
-    """Stack station and region rows under ``scope`` and ``scope_id``."""
-    stations = station_rows.withColumnRenamed("location_id", "scope_id").withColumn("scope", F.lit("station"))
-    regions = region_rows.withColumnRenamed("region_id", "scope_id").withColumn("scope", F.lit("region"))
-    return stations.unionByName(regions, allowMissingColumns=True)
-
-
-def build_event_features(deviations: DataFrame, regions: DataFrame, stations: DataFrame) -> DataFrame:
-    """One feature row per station-day and region-day, from stored station deviations and regional deviations."""
-    coherence = with_coherence(deviations, stations).select(*STATION_DAY, "coherence")
-    rows = in_both_scopes(with_agreement(deviations, stations).join(coherence, STATION_DAY), regions)
+def with_comovement(scoped: DataFrame) -> DataFrame:
+    """Add ``comovement`` to the particle rows of a place and day: whether both sizes rose, if both have a z."""
     place_and_day = Window.partitionBy("scope_id", "scope", "local_date")
     together = _both_rising(*[_of(name, "z").over(place_and_day) for name in PARTICLES])
-    comovement = F.when(F.col("parameter").isin(*PARTICLES), together).alias("comovement")
-    return rows.select(*SCOPED_DAY, "level", "z", "rate", "agreement", "coherence", comovement)
+    return scoped.withColumn("comovement", F.when(F.col("parameter").isin(*PARTICLES), together))
+
+
+def build_event_features(levels: DataFrame, stations: DataFrame) -> DataFrame:
+    """One feature row per station-day and region-day. Only stations have ``agreement`` and ``coherence``."""
+    own = [*SCOPED_DAY, "level", "z", "rate"]
+    scoped = materialize(with_comovement(scoped_deviation(levels, stations)).select(*own, "comovement"))
+    deviations = scoped.where("scope = 'station'").withColumn("location_id", F.col("scope_id"))
+    compared = with_agreement(deviations, stations, with_coherence(deviations, stations))
+    rows = compared.unionByName(scoped.where("scope = 'region'"), allowMissingColumns=True)
+    return rows.select(*own, "agreement", "coherence", "comovement")

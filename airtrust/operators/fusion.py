@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import streak
-from airtrust.functions.stats import clamp, or_zero
+from airtrust.functions.expressions import named
 from airtrust.operators.alerts import direction
-from airtrust.operators.health import MODEL_REASON
-from airtrust.operators.levels import with_region
+from airtrust.operators.health import MODEL_REASON, listed
+from airtrust.operators.levels import in_both_scopes
 from airtrust.schema import SCOPED_DAY
 
 ESCALATED = "escalated"
@@ -44,23 +44,19 @@ _COUNTS = ("contributors", "incidents", "rule_flagged", "coverage")
 
 
 def _combined_health() -> list[Column]:
-    return [*[F.sum(name).alias(name) for name in _COUNTS], *[F.bool_or(name).alias(name) for name in REASON_WEIGHTS]]
+    return named(**{name: f"sum({name})" for name in _COUNTS}, **{name: f"bool_or({name})" for name in REASON_WEIGHTS})
 
 
 def match_health(alerts: DataFrame, incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach to each alert the summed health of its contributors. Regions are summed before the join."""
-    scopes = F.create_map(F.lit("station"), "location_id", F.lit("region"), "region_id")
-    coverage = (1 - clamp(F.col("missing_rate"), 0.0, 1.0)) * (1 - or_zero("null_rate"))
-    contributions = with_region(incidents, stations).select(
-        F.explode(scopes).alias("scope", "scope_id"),
-        "parameter",
-        "local_date",
-        F.lit(1).alias("contributors"),
-        F.col("is_incident").cast("int").alias("incidents"),
-        (F.size(F.array_remove("reasons", MODEL_REASON)) > 0).cast("int").alias("rule_flagged"),
-        F.when(F.col("is_incident"), 0.0).otherwise(coverage).alias("coverage"),
-        *[F.array_contains("reasons", reason).alias(reason) for reason in REASON_WEIGHTS],
+    contribution = named(
+        contributors="1",
+        incidents="IF(is_incident, 1, 0)",
+        rule_flagged=f"IF(size(array_remove(reasons, '{MODEL_REASON}')) > 0, 1, 0)",
+        coverage="IF(is_incident, 0, (1 - greatest(missing_rate, 0)) * (1 - coalesce(null_rate, 0)))",
+        **{reason: f"array_contains(reasons, '{reason}')" for reason in REASON_WEIGHTS},
     )
+    contributions = in_both_scopes(incidents, stations).select(*SCOPED_DAY, *contribution)
     health = contributions.groupBy(*SCOPED_DAY).agg(*_combined_health())
     return alerts.join(health, SCOPED_DAY, "left").fillna(0, list(_COUNTS))
 
@@ -71,18 +67,14 @@ def with_verdict(matched: DataFrame, max_incident_share: float = 0.0) -> DataFra
     ``max_incident_share`` lets a large region escalate despite a few unhealthy stations. An alert with no health
     row at all cannot be vouched for, and is quarantined with a trust of 0.
     """
-    contributors, incidents = F.col("contributors"), F.col("incidents")
-    held = (incidents > max_incident_share * contributors) | (contributors == 0)
-    belief = F.lit(1.0)
-    for reason, weight in REASON_WEIGHTS.items():
-        belief *= F.when(F.col(reason), weight).otherwise(1.0)
-    below = TRUST_THRESHOLD * F.try_divide(contributors - incidents + belief, contributors)
-    above = TRUST_THRESHOLD + (1 - TRUST_THRESHOLD) * F.try_divide("coverage", contributors)
-    reasons = F.array(*[F.when(F.col(reason), reason).otherwise("") for reason in sorted(REASON_WEIGHTS)])
+    held = f"incidents > {max_incident_share} * contributors OR contributors = 0"
+    belief = " * ".join(f"IF({reason}, {weight}D, 1)" for reason, weight in REASON_WEIGHTS.items())
+    below = f"{TRUST_THRESHOLD} * try_divide(contributors - incidents + {belief}, contributors)"
+    above = f"{TRUST_THRESHOLD} + {1 - TRUST_THRESHOLD} * try_divide(coverage, contributors)"
     verdict = {
-        "reasons": F.array_remove(reasons, ""),
-        "status": F.when(held, QUARANTINED).otherwise(ESCALATED),
-        "trust_score": F.round(or_zero(F.when(held, below).otherwise(above)), 12),
+        "reasons": listed({reason: reason for reason in REASON_WEIGHTS}),
+        "status": F.expr(f"IF({held}, '{QUARANTINED}', '{ESCALATED}')"),
+        "trust_score": F.expr(f"round(coalesce(IF({held}, {below}, {above}), 0), 12)"),
     }
     return matched.withColumns(verdict).drop("coverage", *REASON_WEIGHTS)
 

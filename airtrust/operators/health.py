@@ -1,15 +1,16 @@
 """Is the data broken? The health metrics of each station-day, and the rules that judge them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtrust.functions.expressions import named
 from airtrust.functions.stats import or_zero
 from airtrust.operators.completeness import missing_rate, sensor_calendar
 from airtrust.operators.levels import with_region
-from airtrust.operators.readings import merged_counters, value_variance
+from airtrust.operators.readings import SensorDays, merged_counters
 from airtrust.operators.stuck import STUCK_RUN_LENGTH, longest_runs
 from airtrust.scale.ordering import exact_quantiles
 from airtrust.schema import LOCATION_DAY, METRICS, REGION_DAY, SERIES, STATION_DAY
@@ -38,27 +39,30 @@ class HealthRules:
     stuck_run: int = STUCK_RUN_LENGTH
 
 
-def station_day_metrics(days: DataFrame, pieces: DataFrame, files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def station_day_metrics(days: SensorDays, pieces: DataFrame, files: DataFrame) -> DataFrame:
     """The metric vector of every station, parameter and day, silent days included.
 
     It is built from the daily counters, the run pieces and the health of the daily files. Beside the metrics,
     ``foreign_units`` counts the pollutant readings that are not in the canonical unit.
     """
-    keys = [*by, *STATION_DAY]
+    keys = [*days.by, *STATION_DAY]
     expected = F.sum("readings_expected").alias("readings_expected")
-    pooled = sensor_calendar(days, by).groupBy(*keys).agg(expected, *merged_counters())
+    pooled = sensor_calendar(days).groupBy(*keys).agg(expected, *merged_counters())
+    of_values = named(
+        null_rate="try_divide(readings_received - value_count, readings_received)",
+        negative_count="coalesce(negative_count, 0)",
+        max_stuck_run="coalesce(longest_run, IF(timed_values > 0, 1, 0))",
+        value_variance="IF(value_min = value_max, 0, squared_deviations) / nullif(value_count - 1, 0)",
+    )
     return (
-        pooled.join(longest_runs(pieces, by), keys, "left")
+        pooled.join(longest_runs(pieces, days.by), keys, "left")
         .join(files, LOCATION_DAY, "left")
         .select(
             *keys,
             "readings_received",
             "readings_expected",
             missing_rate(),
-            F.try_divide(F.col("readings_received") - F.col("value_count"), "readings_received").alias("null_rate"),
-            or_zero("negative_count").alias("negative_count"),
-            F.coalesce("longest_run", F.least(or_zero("timed_values"), F.lit(1))).alias("max_stuck_run"),
-            value_variance().alias("value_variance"),
+            *of_values,
             "file_lateness_hours",
             "schema_changed",
             or_zero("foreign_units").alias("foreign_units"),
@@ -66,18 +70,23 @@ def station_day_metrics(days: DataFrame, pieces: DataFrame, files: DataFrame, by
     )
 
 
+def listed(checks: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, in alphabetical order."""
+    entries = ", ".join(f"IF({checks[name]}, '{name}', '')" for name in sorted(checks))
+    return F.expr(f"array_remove(array({entries}), '')")
+
+
 def rule_incidents(metrics: DataFrame, rules: HealthRules = HealthRules()) -> DataFrame:
-    """Add the alphabetical ``reasons`` for which a station-day is unhealthy, and ``is_incident``."""
-    thin = (F.col("missing_rate") >= rules.missing_rate) | (F.col("null_rate") >= rules.null_rate)
+    """Add the ``reasons`` for which a station-day is unhealthy, and ``is_incident``. A null metric gives no reason."""
+    thin = f"missing_rate >= {rules.missing_rate} OR null_rate >= {rules.null_rate}"
     checks = {
-        "completeness": (F.col("readings_received") == 0) | thin,
-        "conformance": F.col("schema_changed") | (F.col("foreign_units") > 0),
-        "freshness": F.col("file_lateness_hours") > 0,
-        "stuck": F.col("max_stuck_run") >= rules.stuck_run,
-        "validity": F.col("negative_count") > 0,
+        "completeness": f"readings_received = 0 OR {thin}",
+        "conformance": "schema_changed OR foreign_units > 0",
+        "freshness": "file_lateness_hours > 0",
+        "stuck": f"max_stuck_run >= {rules.stuck_run}",
+        "validity": "negative_count > 0",
     }
-    reasons = F.array_remove(F.array(*[F.when(check, reason).otherwise("") for reason, check in checks.items()]), "")
-    return metrics.withColumn("reasons", reasons).withColumn("is_incident", F.size("reasons") > 0)
+    return metrics.withColumn("reasons", listed(checks)).withColumn("is_incident", F.expr("size(reasons) > 0"))
 
 
 def rule_and_model_incidents(scored: DataFrame, rules: HealthRules = HealthRules()) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.dates import DAY_SECONDS, HOUR_SECONDS, by_day, time_slot
 from airtrust.functions.stats import z_score
-from airtrust.operators.readings import usable_readings
+from airtrust.operators.readings import SensorDays, usable_readings
 from airtrust.scale.ordering import exact_quantiles
-from airtrust.schema import REGION_DAY, SERIES, STATION_DAY
+from airtrust.schema import REGION_DAY, SCOPED_DAY, SERIES, STATION_DAY
 
 BASELINE_DAYS = 14
 
@@ -28,16 +28,22 @@ def in_regions(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return with_region(rows, stations).where(F.col("region_id").isNotNull())
 
 
+def in_both_scopes(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station's rows once under its own ``scope`` and ``scope_id``, and once under its region's if it has one."""
+    scopes = F.expr("explode(map('station', location_id, 'region', region_id)) AS (scope, scope_id)")
+    return with_region(rows, stations).select("*", scopes).where("scope_id IS NOT NULL")
+
+
 def station_levels(silver: DataFrame) -> DataFrame:
     """The mean ``level``, ``peak`` and number of ``readings`` per station, pollutant and day."""
     totals = F.avg("value").alias("level"), F.max("value").alias("peak"), F.count("*").alias("readings")
     return usable_readings(silver).groupBy(*STATION_DAY).agg(*totals)
 
 
-def levels_from_counters(days: DataFrame) -> DataFrame:
+def levels_from_counters(days: SensorDays) -> DataFrame:
     """``station_levels`` from daily counters, for jobs that have them already and need not read silver again."""
     return (
-        days.where(F.col("usable_count") > 0)
+        days.counters.where("usable_count > 0")
         .groupBy(*STATION_DAY)
         .agg(
             (F.sum("usable_sum") / F.sum("usable_count")).alias("level"),
@@ -54,8 +60,9 @@ def _z_over(baseline: WindowSpec) -> Column:
 
 def rate_of_change(keys: Sequence[str]) -> Column:
     """The change per day since the nearest earlier level of a series, however old."""
-    elapsed = F.date_diff("local_date", F.lag("local_date").over(by_day(keys)))
-    return F.try_divide(F.col("level") - F.lag("level").over(by_day(keys)), elapsed)
+    series = by_day(keys)
+    elapsed = F.date_diff("local_date", F.lag("local_date").over(series))
+    return F.try_divide(F.col("level") - F.lag("level").over(series), elapsed)
 
 
 def with_deviation(levels: DataFrame, keys: Sequence[str], baseline_days: int = BASELINE_DAYS) -> DataFrame:
@@ -76,22 +83,22 @@ def baseline_deviation(levels: DataFrame, baseline_days: int = BASELINE_DAYS) ->
     return with_deviation(levels.select(*STATION_DAY, "level"), SERIES, baseline_days)
 
 
-def regional_deviation(levels: DataFrame, stations: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
-    """Each region's daily level and its deviation. Stations weigh the same, however often they report."""
-    regions = (
-        in_regions(levels, stations)
-        .groupBy(*REGION_DAY)
-        .agg(F.count("*").alias("station_count"), F.avg("level").alias("level"), F.max("level").alias("max_level"))
-    )
-    return with_deviation(regions, ["region_id", "parameter"], baseline_days)
+def scoped_deviation(levels: DataFrame, stations: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """The level and deviation of every station and region. In a region, all stations weigh the same."""
+    scoped = in_both_scopes(levels, stations).groupBy(*SCOPED_DAY).agg(F.avg("level").alias("level"))
+    # One place's series stay together, so that comparing its pollutants afterwards needs no further shuffle.
+    return with_deviation(scoped.repartition("scope_id", "scope"), ["scope_id", "scope", "parameter"], baseline_days)
 
 
-def regional_levels(levels: DataFrame, stations: DataFrame) -> DataFrame:
-    """``regional_deviation`` with the median station level, from a stored table of station levels."""
+def regional_levels(levels: DataFrame, stations: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """Each region's mean, median and highest station level per day, with its deviation, from stored levels."""
     members = in_regions(levels, stations).withColumnRenamed("level", "value")
-    medians = exact_quantiles(members, REGION_DAY, {"median_level": 0.5})
-    regions = regional_deviation(levels, stations).join(medians, REGION_DAY)
-    return regions.select(*REGION_DAY, "station_count", "level", "median_level", "max_level", "z", "rate")
+    regions = members.groupBy(*REGION_DAY).agg(F.count("*").alias("station_count"), F.avg("value").alias("level"))
+    return (
+        with_deviation(regions, ["region_id", "parameter"], baseline_days)
+        .join(exact_quantiles(members, REGION_DAY, {"median_level": 0.5, "max_level": 1.0}), REGION_DAY)
+        .select(*REGION_DAY, "station_count", "level", "median_level", "max_level", "z", "rate")
+    )
 
 
 def seasonal_norms(levels: DataFrame) -> DataFrame:

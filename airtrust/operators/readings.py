@@ -6,15 +6,29 @@ variants are computed in one job.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import DAY_SECONDS, seconds_between
-from airtrust.functions.stats import is_true
+from airtrust.functions.expressions import named
 from airtrust.scale.ordering import task_rows
+from airtrust.scale.scratch import materialize
 from airtrust.schema import CANONICAL_UNIT, POLLUTANTS, SENSOR
 
+IS_POLLUTANT = f"parameter IN {POLLUTANTS}"
+# A concentration in the canonical unit, however implausible its value.
+IS_USABLE = f"{IS_POLLUTANT} AND unit = '{CANONICAL_UNIT}' AND value IS NOT NULL"
+# Only concentrations cannot be negative; a temperature can.
+IS_IMPOSSIBLE = f"{IS_POLLUTANT} AND value < 0"
+# A reading that has a place in the time order of a known sensor.
+IS_TIMED = "parameter IS NOT NULL AND sensor_id IS NOT NULL AND datetime_utc IS NOT NULL"
+
+MAX_SLICE_DAYS = 32
+# A day in microseconds can be halved this often without a remainder.
+_MAX_HALVINGS = 13
+
 _ADDITIVE_COUNTERS = (
     "readings_received",
     "timed_values",
@@ -28,99 +42,103 @@ _ADDITIVE_COUNTERS = (
 COUNTERS = (*_ADDITIVE_COUNTERS, "value_min", "value_max", "usable_peak", "squared_deviations")
 
 
-def is_pollutant() -> Column:
-    return F.col("parameter").isin(*POLLUTANTS)
-
-
-def is_usable() -> Column:
-    """Whether a reading is a pollutant concentration in the canonical unit, however implausible its value."""
-    return is_pollutant() & (F.col("unit") == CANONICAL_UNIT) & F.col("value").isNotNull()
-
-
 def usable_readings(silver: DataFrame) -> DataFrame:
-    return silver.where(is_usable())
+    return silver.where(IS_USABLE)
 
 
-def is_timed() -> Column:
-    """Whether a reading has a place in the time order of a known sensor."""
-    return F.col("parameter").isNotNull() & F.col("sensor_id").isNotNull() & F.col("datetime_utc").isNotNull()
+def timed_readings(silver: DataFrame) -> DataFrame:
+    return silver.where(IS_TIMED)
 
 
-def timed_readings(silver: DataFrame) -> DataFrame:
-    return silver.where(is_timed())
-
-
-def is_impossible() -> Column:
-    """Whether a reading is a negative concentration. Other parameters may validly fall below zero."""
-    return is_pollutant() & (F.col("value") < 0)
-
-
-def count_readings(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``COUNTERS`` of each group. They are combined before the shuffle, so a busy key costs no more."""
-    value, usable = F.col("value"), F.when(is_usable(), F.col("value"))
-    return silver.groupBy(*keys).agg(
-        F.count("*").alias("readings_received"),
-        F.count_if(is_timed() & value.isNotNull()).alias("timed_values"),
-        F.count(value).alias("value_count"),
-        F.sum(value).alias("value_sum"),
-        F.count_if(is_impossible()).alias("negative_count"),
-        F.count_if(is_pollutant() & ~F.col("unit").eqNullSafe(CANONICAL_UNIT)).alias("foreign_units"),
-        F.count(usable).alias("usable_count"),
-        F.sum(usable).alias("usable_sum"),
-        F.min(value).alias("value_min"),
-        F.max(value).alias("value_max"),
-        F.max(usable).alias("usable_peak"),
-        (F.var_pop(value) * F.count(value)).alias("squared_deviations"),
+def count_readings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``COUNTERS`` of every sensor and day with readings; a null parameter or sensor is a group of its own.
+
+    They are combined before the shuffle, so a busy sensor costs no more than a quiet one.
+    """
+    flagged = silver.withColumn("usable", F.expr(f"CASE WHEN {IS_USABLE} THEN value END"))
+    return flagged.groupBy(*by, *SENSOR, "local_date").agg(
+        *named(
+            readings_received="count(*)",
+            timed_values=f"count_if({IS_TIMED} AND value IS NOT NULL)",
+            value_count="count(value)",
+            value_sum="sum(value)",
+            negative_count=f"count_if({IS_IMPOSSIBLE})",
+            foreign_units=f"count_if(unit IS DISTINCT FROM '{CANONICAL_UNIT}' AND {IS_POLLUTANT})",
+            usable_count="count(usable)",
+            usable_sum="sum(usable)",
+            value_min="min(value)",
+            value_max="max(value)",
+            usable_peak="max(usable)",
+            squared_deviations="var_pop(value) * count(value)",
+        )
     )
 
 
 def merged_counters() -> list[Column]:
     """Aggregates that combine rows of ``COUNTERS`` into the counters of their pooled readings."""
-    mean = F.try_divide("value_sum", "value_count")
-    pooled_mean = F.try_divide(F.sum("value_sum"), F.sum("value_count"))
+    mean, pooled_mean = "try_divide(value_sum, value_count)", "try_divide(sum(value_sum), sum(value_count))"
     # The spread between the parts' means, in a form that does not subtract two large sums of squares.
-    between = F.count(mean) * (F.covar_pop("value_sum", mean) - pooled_mean * F.covar_pop("value_count", mean))
-    return [
-        *[F.sum(name).alias(name) for name in _ADDITIVE_COUNTERS],
-        F.min("value_min").alias("value_min"),
-        F.max("value_max").alias("value_max"),
-        F.max("usable_peak").alias("usable_peak"),
-        (F.sum("squared_deviations") + F.greatest(between, F.lit(0.0))).alias("squared_deviations"),
-    ]
+    between = f"count({mean}) * (covar_pop(value_sum, {mean}) - {pooled_mean} * covar_pop(value_count, {mean}))"
+    return named(
+        **{name: f"sum({name})" for name in _ADDITIVE_COUNTERS},
+        value_min="min(value_min)",
+        value_max="max(value_max)",
+        usable_peak="max(usable_peak)",
+        squared_deviations=f"sum(squared_deviations) + greatest({between}, 0)",
+    )
+
 
+@dataclass(frozen=True)
+class SensorDays:
+    """The stored daily counters, with two facts about them that later steps plan with.
 
-def value_variance() -> Column:
-    """The sample variance from a row of counters: exactly 0 for equal values, null for fewer than two."""
-    squares = F.when(F.col("value_min") == F.col("value_max"), 0.0).otherwise(F.col("squared_deviations"))
-    return F.when(F.col("value_count") > 1, F.try_divide(squares, F.col("value_count") - 1))
+    ``latest_date`` is the last day with readings, which stands in for today so that no result depends on the
+    clock. ``busiest`` is the most readings that one identified sensor sent in one day.
+    """
 
+    counters: DataFrame
+    by: Sequence[str]
+    latest_date: Column
+    busiest: int
 
-def sensor_days(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counters of every sensor and day with readings; a null parameter or sensor is a group of its own."""
-    return count_readings(silver, [*by, *SENSOR, "local_date"])
+    @classmethod
+    def of(cls, silver: DataFrame) -> "SensorDays":
+        return cls._store(count_readings(silver), ())
 
+    @classmethod
+    def merging(cls, parts: DataFrame, by: Sequence[str] = ()) -> "SensorDays":
+        """From counters of which several may belong to one sensor-day."""
+        return cls._store(parts.groupBy(*by, *SENSOR, "local_date").agg(*merged_counters()), by)
 
-def latest_date(days: DataFrame) -> Column:
-    """The last day of a table, as a value that can be used in a query on any other table."""
-    return days.select(F.max("local_date")).scalar()
+    @classmethod
+    def _store(cls, counters: DataFrame, by: Sequence[str]) -> "SensorDays":
+        stored = materialize(counters)
+        facts = named(latest="max(local_date)", busiest="max(IF(sensor_id IS NULL, 0, readings_received))")
+        variants = stored.groupBy(*by).agg(*facts).collect()
+        latest = F.lit(None).cast("date")
+        for variant in variants:
+            is_variant = F.array(*by) == F.lit([variant[name] for name in by]) if by else F.lit(True)
+            latest = F.when(is_variant, variant["latest"]).otherwise(latest)
+        return cls(stored, by, latest, max((variant["busiest"] or 0 for variant in variants), default=0))
 
 
-def busiest_day(days: DataFrame) -> int:
-    """The most readings that one identified sensor sent in one day."""
-    return days.where(F.col("sensor_id").isNotNull()).agg(F.max("readings_received")).first()[0] or 0
+def busiest_day(readings: DataFrame) -> int:
+    """The most readings of one sensor and day, for a job that has no need of the other counters."""
+    return readings.groupBy(*SENSOR, "local_date").count().agg(F.max("count")).first()[0] or 0
 
 
-def in_time_slices(readings: DataFrame, busiest: int) -> DataFrame:
-    """Add a ``time_slice`` so short that one task can order a sensor's readings within it.
+def in_time_slices(readings: DataFrame, busiest: int, max_days: int = MAX_SLICE_DAYS) -> DataFrame:
+    """Add ``time_slice``, the start of a span so short that one task can order a sensor's readings within it.
 
-    That is the UTC day, unless the ``busiest`` sensor-day is too large. Then repeated rows are collapsed, which
-    is done before the shuffle, and the day is divided.
+    Spans are whole UTC days, as many as the ``busiest`` sensor-day allows. If even one day is too much, it is
+    divided, and repeated rows are collapsed first because no division can part them.
     """
-    parts = max(1, math.ceil(busiest / task_rows(readings.sparkSession)))
-    readings = readings if parts == 1 else readings.distinct()
-    day = F.floor(F.unix_seconds("datetime_utc") / DAY_SECONDS)
-    into_day = (F.unix_micros("datetime_utc") - day * (DAY_SECONDS * 10**6)) / (DAY_SECONDS * 1e6)
-    return readings.withColumn("time_slice", day if parts == 1 else day * parts + F.floor(into_day * parts))
+    days = min(task_rows(readings.sparkSession) / max(busiest, 1), max_days)
+    if days < 1:
+        readings, days = readings.distinct(), 2 ** max(math.floor(math.log2(days)), -_MAX_HALVINGS)
+    micros = int((days if days < 1 else math.floor(days)) * DAY_SECONDS * 10**6)
+    start = f"unix_micros(datetime_utc) - pmod(unix_micros(datetime_utc), {micros})"
+    return readings.withColumn("time_slice", F.expr(start))
 
 
 def reporting_gaps(readings: DataFrame, busiest: int) -> DataFrame:
@@ -131,13 +149,13 @@ def reporting_gaps(readings: DataFrame, busiest: int) -> DataFrame:
     """
     timed = readings.where(F.col("datetime_utc").isNotNull()).select(*SENSOR, "datetime_utc")
     sliced = in_time_slices(timed, busiest)
-    in_slice = Window.partitionBy("time_slice", *SENSOR).orderBy("datetime_utc")
+    in_slice = Window.partitionBy(*SENSOR, "time_slice").orderBy("datetime_utc")
     inner = sliced.withColumn("value", seconds_between(F.lag("datetime_utc").over(in_slice), "datetime_utc"))
 
-    spans = sliced.groupBy(*SENSOR, "time_slice").agg(F.min("datetime_utc").alias("first"), F.max("datetime_utc").alias("last"))
+    spans = sliced.groupBy(*SENSOR, "time_slice").agg(*named(first="min(datetime_utc)", last="max(datetime_utc)"))
     slice_order = Window.partitionBy(*SENSOR).orderBy("time_slice")
     outer = spans.withColumn("value", seconds_between(F.lag("last").over(slice_order), "first"))
 
     keys = ["location_id", "parameter", "value"]
-    gaps = inner.select(*keys).union(outer.select(*keys)).where(is_true(F.col("value") > 0))
+    gaps = inner.select(*keys).union(outer.select(*keys)).where("value > 0")
     return gaps.groupBy(*keys).agg(F.count("*").alias("gaps"))

@@ -7,6 +7,7 @@ from airtrust.functions.dates import by_day
 from airtrust.functions.geo import great_circle_km
 from airtrust.functions.stats import is_true
 from airtrust.operators.completeness import sensor_replacements
+from airtrust.operators.readings import SensorDays
 from airtrust.scale.ordering import exact_quantiles
 from airtrust.scale.scratch import materialize
 from airtrust.schema import LOCATION_DAY
@@ -23,7 +24,7 @@ def daily_positions(silver: DataFrame) -> DataFrame:
     return medians.groupBy(*LOCATION_DAY).agg(*axes)
 
 
-def metadata_segments(positions: DataFrame, days: DataFrame, relocation_km: float = RELOCATION_KM) -> DataFrame:
+def metadata_segments(positions: DataFrame, days: SensorDays, relocation_km: float = RELOCATION_KM) -> DataFrame:
     """Numbered segments per station, with their inclusive dates and what started them; the last is open-ended."""
     history = by_day(["location_id"])
     step = great_circle_km(F.lag("lat").over(history), F.lag("lon").over(history), F.col("lat"), F.col("lon"))
@@ -32,7 +33,7 @@ def metadata_segments(positions: DataFrame, days: DataFrame, relocation_km: floa
         "location_id", F.col("replaced_on").alias("local_date"), F.lit(True).alias("sensor_replaced")
     )
     starts = (
-        days.groupBy("location_id")
+        days.counters.groupBy("location_id")
         .agg(F.min("local_date").alias("local_date"))
         .unionByName(moves, allowMissingColumns=True)
         .unionByName(replacements, allowMissingColumns=True)

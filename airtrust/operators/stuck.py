@@ -13,76 +13,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrust.functions.stats import is_true
-from airtrust.operators.readings import in_time_slices, timed_readings
-from airtrust.schema import SENSOR, SERIES
+from airtrust.functions.expressions import named
+from airtrust.operators.readings import MAX_SLICE_DAYS, in_time_slices, timed_readings
+from airtrust.schema import SENSOR, STATION_DAY
 
 STUCK_RUN_LENGTH = 6
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def run_pieces(silver: DataFrame, busiest: int, by: Sequence[str] = ()) -> DataFrame:
-    """The stretches of equal values within each time slice that repeat a value, or that open or close the slice."""
-    sensor = [*by, *SENSOR]
-    time, value = F.col("datetime_utc"), F.col("value")
-    readings = in_time_slices(timed_readings(silver).select(*sensor, time, value, "local_date"), busiest)
-    order = Window.partitionBy(*sensor, "time_slice").orderBy(time, value.asc_nulls_last(), "local_date")
-    repeats = is_true(value == F.lag(value).over(order))
-    marked = readings.withColumns(
-        {
-            "opens_slice": F.lag(time).over(order).isNull(),
-            "closes_slice": F.lead(time).over(order).isNull(),
-            "repeats": repeats,
-            "is_repeated": is_true(value == F.lead(value).over(order)),
-            "is_copy": repeats & (time == F.lag(time).over(order)),
-        }
-    ).where("opens_slice OR closes_slice OR repeats OR is_repeated")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def run_pieces(silver: DataFrame, busiest: int, by: Sequence[str] = (), max_days: int = MAX_SLICE_DAYS) -> DataFrame:
+    """The stretches of equal values within each time slice that repeat a value, or that open or close the slice.
+
+    A stretch has one row per ``local_date``. It is ``piece`` number so-and-so of its slice's ``pieces``.
+    """
+    sensor = ["sensor_id", *by, "location_id", "parameter"]
+    readings = timed_readings(silver).select(*sensor, "datetime_utc", "value", "local_date")
+    order = Window.partitionBy(*sensor, "time_slice").orderBy("datetime_utc", F.asc_nulls_last("value"), "local_date")
+    beside = {
+        f"{side}_{name}": look(column).over(order)
+        for side, look in (("previous", F.lag), ("next", F.lead))
+        for name, column in (("time", "datetime_utc"), ("value", "value"))
+    }
+    starts = F.count_if(F.expr("(value = previous_value) IS NOT TRUE"))
+    frames = {"piece": _SO_FAR, "pieces": _WHOLE}
     return (
-        marked.withColumn("piece", F.count_if(~F.col("repeats")).over(so_far))
-        .groupBy(*sensor, "time_slice", "piece")
+        in_time_slices(readings, busiest, max_days)
+        .withColumns(beside)
+        .where("previous_time IS NULL OR next_time IS NULL OR value = previous_value OR value = next_value")
+        .withColumns({name: starts.over(order.rowsBetween(*frame)) for name, frame in frames.items()})
+        .groupBy(*sensor, "time_slice", "piece", "pieces", "value", "local_date")
         .agg(
-            F.min(value).alias("value"),
-            F.min(time).alias("start_time"),
-            F.max(time).alias("end_time"),
-            F.count_if(~F.col("is_copy")).alias("run_length"),
-            F.collect_set("local_date").alias("dates"),
-            F.bool_or("opens_slice").alias("opens_slice"),
-            F.bool_or("closes_slice").alias("closes_slice"),
+            *named(
+                start_time="min(datetime_utc)",
+                end_time="max(datetime_utc)",
+                run_length="count_if((value = previous_value AND datetime_utc = previous_time) IS NOT TRUE)",
+            )
         )
-        .drop("piece")
     )
 
 
-def _runs(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Whole runs. All those of two or more readings are present; lone readings only at the edges of slices."""
+def _in_runs(pieces: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The pieces that have a value, and the columns in which those of one run agree."""
     # A piece inside its slice is already whole, and stays out of the sensor's window over all slices.
-    inside = F.when(~F.col("opens_slice") & ~F.col("closes_slice"), F.col("time_slice"))
     keys = [*by, *SENSOR, "inside"]
-    order = Window.partitionBy(*keys).orderBy("start_time", F.asc_nulls_last("value"))
-    continues = F.col("opens_slice") & is_true(F.col("value") == F.lag("value").over(order))
-    return (
-        pieces.withColumn("inside", inside)
-        .withColumn("continues", continues)
-        .withColumn("run", F.count_if(~F.col("continues")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "run")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.min("value").alias("value"),
-            F.sum("run_length").alias("run_length"),
-            F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
-        )
+    order = Window.partitionBy(*keys).orderBy("time_slice", "piece", "local_date")
+    starts = F.count_if(F.expr("(value = previous_value AND piece IN (1, previous_piece)) IS NOT TRUE"))
+    runs = (
+        pieces.withColumn("inside", F.expr("CASE WHEN piece NOT IN (1, pieces) THEN time_slice END"))
+        .withColumns({f"previous_{name}": F.lag(name).over(order) for name in ("value", "piece")})
+        .withColumn("run", starts.over(order.rowsBetween(*_SO_FAR)))
     )
+    return runs.where("value IS NOT NULL"), [*keys, "run"]
 
 
 def stuck_runs(pieces: DataFrame, min_length: int = STUCK_RUN_LENGTH) -> DataFrame:
     """One row per run of at least ``min_length`` readings, with the number of days it touches."""
     if min_length < 2:
         raise ValueError("a stuck run has at least two readings")
-    day_count = F.size("dates").cast("bigint").alias("day_count")
-    runs = _runs(pieces, ()).where(F.col("run_length") >= min_length)
-    return runs.select(*SENSOR, "start_time", "end_time", "value", "run_length", day_count)
+    rows, run = _in_runs(pieces, ())
+    totals = named(
+        start_time="min(start_time)",
+        end_time="max(end_time)",
+        value="min(value)",
+        run_length="sum(run_length)",
+        day_count="count(DISTINCT local_date)",
+    )
+    return rows.groupBy(*run).agg(*totals).where(F.col("run_length") >= min_length).drop("inside", "run")
 
 
 def longest_runs(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,6 +88,6 @@ def longest_runs(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Every day that a run touches gets its whole length, so the first hours of a long freeze count as stuck too.
     """
-    repeated = _runs(pieces, by).where(F.col("run_length") > 1)
-    days = repeated.select(*by, *SERIES, F.explode("dates").alias("local_date"), "run_length")
-    return days.groupBy(*by, *SERIES, "local_date").agg(F.max("run_length").alias("longest_run"))
+    rows, run = _in_runs(pieces, by)
+    repeated = rows.withColumn("whole", F.sum("run_length").over(Window.partitionBy(*run))).where("whole > 1")
+    return repeated.groupBy(*by, *STATION_DAY).agg(F.max("whole").alias("longest_run"))

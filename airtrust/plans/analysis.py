@@ -3,26 +3,24 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from airtrust.operators import alerts, delivery, drift, features, fusion, health, labels, levels, readings, segments
+from airtrust.operators import alerts, delivery, drift, features, fusion, health, labels, levels, segments
 from airtrust.operators.completeness import sensor_calendar
 from airtrust.operators.outages import partial_outages
+from airtrust.operators.readings import SensorDays
 from airtrust.operators.stuck import run_pieces
 from airtrust.scale.scratch import materialize
 
 
 def event_features(station_levels: DataFrame, stations: DataFrame) -> DataFrame:
     """Compute and store the feature table that the detectors read."""
-    deviations = materialize(levels.baseline_deviation(station_levels).drop("baseline_days", "baseline_mean"))
-    regions = levels.regional_deviation(deviations, stations)
-    return materialize(features.build_event_features(deviations, regions, stations))
+    return materialize(features.build_event_features(station_levels, stations))
 
 
 def deviation_alerts(station_levels: DataFrame, stations: DataFrame) -> DataFrame:
     """The rule alerts of stations and regions, not yet ranked."""
-    regions = levels.regional_deviation(station_levels, stations)
-    return alerts.rule_alerts(features.in_both_scopes(levels.baseline_deviation(station_levels), regions))
+    return alerts.rule_alerts(levels.scoped_deviation(station_levels, stations))
 
 
 @dataclass(eq=False)
@@ -39,17 +37,12 @@ class Analysis:
     rules: health.HealthRules = health.HealthRules()
 
     @cached_property
-    def days(self) -> DataFrame:
-        return materialize(readings.sensor_days(self.silver))
-
-    @property
-    def today(self) -> Column:
-        """The latest day with readings. Results depend on the data, never on the clock."""
-        return readings.latest_date(self.days)
+    def days(self) -> SensorDays:
+        return SensorDays.of(self.silver)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        pieces = run_pieces(self.silver, readings.busiest_day(self.days))
+        pieces = run_pieces(self.silver, self.days.busiest)
         return health.station_day_metrics(self.days, pieces, delivery.file_health(self.fetch_log, self.stations))
 
     @cached_property

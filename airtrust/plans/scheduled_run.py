@@ -9,15 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrust.models import health as health_model
 from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
 from airtrust.operators.alerts import rank_by_deviation
 from airtrust.operators.delivery import log_publications
 from airtrust.operators.fusion import alert_changes, fuse
 from airtrust.operators.health import HealthRules, rule_and_model_incidents
-from airtrust.plans.analysis import Analysis, event_features
+from airtrust.plans.analysis import Analysis, deviation_alerts, event_features
 from airtrust.plans.training import detect_events, fit_health_model
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.files import Folder
@@ -60,7 +60,7 @@ class RunSettings:
 
     use_models: bool = False
     rules: HealthRules = HealthRules()
-    health_forest: ForestSettings = health_model.DEFAULT_SETTINGS
+    health_forest: ForestSettings = ForestSettings()
     ensemble: EnsembleSettings = EnsembleSettings()
     max_incident_share: float = 0.0
 
@@ -71,23 +71,40 @@ def take_in_files(archive: DataFrame, unit_factors: DataFrame, zones: Zones) ->
     if versions.isEmpty():
         return
     files = materialize(zones.bronze.load(zones.bronze.take_in(archive, versions)))
-    zones.bronze.crawl(files)
-    zones.silver.merge_files(files, unit_factors)
+    concurrently(files.sparkSession, lambda: zones.bronze.crawl(files), lambda: zones.silver.merge_files(files, unit_factors))
     zones.silver.versions.add(versions)
 
 
+def analyse_silver(inputs: Inputs, zones: Zones, rules: HealthRules = HealthRules()) -> Analysis:
+    """Both layers over the stored silver, with each published version counted as an arrival."""
+    fetch_log = log_publications(inputs.table("fetch_log"), inputs.table("archive_files"))
+    return Analysis(zones.silver.history(), inputs.table("stations"), fetch_log, rules)
+
+
+def _incidents(analysis: Analysis, zones: Zones, settings: RunSettings) -> DataFrame:
+    if not settings.use_models:
+        return analysis.incidents
+    metrics = materialize(analysis.metrics)
+    model = fit_health_model(metrics, zones.health_model, settings.health_forest)
+    return rule_and_model_incidents(model.score(metrics), analysis.rules)
+
+
+def _alerts(levels: DataFrame, stations: DataFrame, zones: Zones, settings: RunSettings) -> DataFrame:
+    if not settings.use_models:
+        return rank_by_deviation(deviation_alerts(levels, stations)).withColumn("is_alert", F.lit(True))
+    return detect_events(event_features(levels, stations), zones.event_detectors, settings.ensemble)
+
+
 def detect_and_publish(analysis: Analysis, zones: Zones, settings: RunSettings) -> DataFrame:
     """Judge data health, raise alerts, fuse the two and publish gold. Returns all scored rows with their verdict."""
-    if settings.use_models:
-        metrics = materialize(analysis.metrics)
-        scored = fit_health_model(metrics, zones.health_model, settings.health_forest).score(metrics)
-        incidents = materialize(rule_and_model_incidents(scored, settings.rules))
-        alerts = detect_events(event_features(analysis.levels, analysis.stations), zones.event_detectors, settings.ensemble)
-    else:
-        incidents = materialize(analysis.incidents)
-        alerts = materialize(rank_by_deviation(analysis.alerts).withColumn("is_alert", F.lit(True)))
-    fused = fuse(alerts, incidents, analysis.stations, settings.max_incident_share)
-    fused = materialize(fused.withColumns({name: F.when(F.col("is_alert"), F.col(name)) for name in ("status", "trust_score")}))
+    levels, stations = analysis.levels, analysis.stations
+    incidents, alerts = concurrently(
+        stations.sparkSession,
+        lambda: materialize(_incidents(analysis, zones, settings)),
+        lambda: materialize(_alerts(levels, stations, zones, settings)),
+    )
+    only_for_alerts = {name: F.when(F.col("is_alert"), F.col(name)) for name in ("status", "trust_score")}
+    fused = materialize(fuse(alerts, incidents, stations, settings.max_incident_share).withColumns(only_for_alerts))
     zones.gold.publish(incidents, alerts, fused.where("is_alert"))
     return fused
 
@@ -97,11 +114,8 @@ def run(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) ->
 
     A late day bears on later baselines, on stuck runs and on its region, so all days are judged afresh.
     """
-    archive = inputs.table("archive_files")
-    take_in_files(archive, inputs.table("unit_factors"), zones)
-    fetch_log = log_publications(inputs.table("fetch_log"), archive)
-    analysis = Analysis(zones.silver.history(), inputs.table("stations"), fetch_log, settings.rules)
-    return detect_and_publish(analysis, zones, settings)
+    take_in_files(inputs.table("archive_files"), inputs.table("unit_factors"), zones)
+    return detect_and_publish(analyse_silver(inputs, zones, settings.rules), zones, settings)
 
 
 def refresh(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:

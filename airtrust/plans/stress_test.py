@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.dates import utc_date
 from airtrust.models.forest import ForestSettings
-from airtrust.models.health import DEFAULT_SETTINGS, HealthModel
+from airtrust.models.health import HealthModel
 from airtrust.operators import injection
 from airtrust.operators.delivery import file_health
 from airtrust.operators.evaluation import precision_recall_curves
 from airtrust.operators.health import rule_incidents, station_day_metrics
-from airtrust.operators.readings import busiest_day, merged_counters, sensor_days
+from airtrust.operators.readings import SensorDays, count_readings
 from airtrust.operators.stuck import run_pieces
 from airtrust.plans.analysis import Analysis
 from airtrust.scale.scratch import materialize
@@ -46,25 +46,25 @@ class StressTest:
         corrupted = materialize(reduce(DataFrame.union, variants))
 
         # A skewed clock moves readings into days that are not held out, so counters of both origins are merged.
-        counters = self._in_every_variant(self.clean.days.where(~injection.is_held_out()))
-        counters = counters.unionByName(sensor_days(corrupted, _BY))
-        days = materialize(counters.groupBy(*_BY, *SENSOR, "local_date").agg(*merged_counters()))
+        counters = self._in_every_variant(self.clean.days.counters.where(~injection.is_held_out()))
+        days = SensorDays.merging(counters.unionByName(count_readings(corrupted, _BY)), _BY)
 
-        # Run pieces never cross a UTC midnight, so those of days without a corrupted reading are shared too.
-        busiest, day = busiest_day(days), utc_date("datetime_utc").alias("utc_date")
+        # These run pieces never cross a UTC midnight, so those of days without a corrupted reading are shared too.
+        day = utc_date("datetime_utc").alias("utc_date")
         touched = materialize(corrupted.select("location_id", day).distinct())
         others = self.clean.silver.where(~injection.is_held_out()).select(*_READING, day)
-        shared = run_pieces(others.join(touched, _LOCATION_UTC_DAY, "left_anti"), busiest)
+        shared = run_pieces(others.join(touched, _LOCATION_UTC_DAY, "left_anti"), days.busiest, max_days=1)
         beside = self._in_every_variant(others.join(touched, _LOCATION_UTC_DAY, "left_semi").drop("utc_date"))
-        pieces = run_pieces(beside.unionByName(corrupted), busiest, _BY).unionByName(self._in_every_variant(shared))
-        return station_day_metrics(days, pieces, file_health(self.clean.fetch_log, self.clean.stations), _BY)
+        own = run_pieces(beside.unionByName(corrupted), days.busiest, _BY, max_days=1)
+        files = file_health(self.clean.fetch_log, self.clean.stations)
+        return station_day_metrics(days, own.unionByName(self._in_every_variant(shared)), files)
 
     def _trials(self, judged: DataFrame, score: Column) -> DataFrame:
         """Each variant's corrupted and control location-days, with the highest score among their metric rows."""
         scores = judged.groupBy(*_BY, *LOCATION_DAY).agg(F.max(score).alias("score"))
-        partitions = self._in_every_variant(injection.held_out(self.clean.days.select(*LOCATION_DAY).distinct()))
+        held_out = injection.held_out(self.clean.days.counters.select(*LOCATION_DAY).distinct())
         spared = (F.col("kind") == "partition_removal") & (F.col("severity") > 0) & ~injection.is_removed()
-        return partitions.where(~spared).join(scores, [*_BY, *LOCATION_DAY], "left")
+        return self._in_every_variant(held_out).where(~spared).join(scores, [*_BY, *LOCATION_DAY], "left")
 
     def rule_detection(self) -> DataFrame:
         """Precision and recall of the health rules per kind and severity. Natural faults count as false positives."""
@@ -73,7 +73,7 @@ class StressTest:
         curves = precision_recall_curves(trials, list(self._corruptions), injection.SEVERITIES, percents=[100])
         return curves.drop("threshold_percent")
 
-    def model_curves(self, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    def model_curves(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
         """Precision and recall at every threshold, of a health model that saw no held-out or corrupted row."""
         model = HealthModel.fit(materialize(self.clean.metrics.where(~injection.is_held_out())), settings)
         judged = model.score(self.corrupted_metrics.where(injection.is_held_out()))

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from airtrust.models import health
 from airtrust.models.ensemble import Ensemble, EnsembleSettings, rank_by_votes
 from airtrust.models.forest import ForestSettings
 from airtrust.models.health import HealthModel
 from airtrust.operators.alerts import direction
 from airtrust.operators.evaluation import detector_agreement
-from airtrust.scale.scratch import materialize
+from airtrust.scale.parallel import concurrently
 from airtrust.sources.files import Folder
 
 
-def fit_health_model(metrics: DataFrame, folder: Folder, settings: ForestSettings = health.DEFAULT_SETTINGS) -> HealthModel:
+def fit_health_model(metrics: DataFrame, folder: Folder, settings: ForestSettings = ForestSettings()) -> HealthModel:
     """Fit on stored metrics, and save the model with its scaling, threshold and card."""
     model = HealthModel.fit(metrics, settings)
     model.save(folder)
@@ -37,7 +36,12 @@ def score_events(features: DataFrame, folder: Folder) -> DataFrame:
 
 
 def detect_events(features: DataFrame, folder: Folder, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
-    """Fit and save the detectors, note on their card how often they agree, and store the ranked points."""
-    ranked = materialize(rank_by_votes(fit_event_detectors(features, folder, settings)).withColumn("direction", direction()))
+    """Fit and save the detectors, note on their card how often they agree, and rank the stored points."""
+    ensemble, scored = Ensemble.fit(features, settings)
+    _, ranked = concurrently(
+        folder.spark,
+        lambda: ensemble.save(folder),
+        lambda: rank_by_votes(scored.withColumn("direction", direction())),
+    )
     Ensemble.card(folder).record_report("Detector agreement", detector_agreement(ranked))
     return ranked

@@ -27,7 +27,7 @@ def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell in which a sensor kept reporting one identical value."""
     silver = load(spark, data_dir, "measurements")
-    return stuck.stuck_runs(stuck.run_pieces(silver, readings.busiest_day(readings.sensor_days(silver))))
+    return stuck.stuck_runs(stuck.run_pieces(silver, readings.busiest_day(silver)))
 
 
 def station_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

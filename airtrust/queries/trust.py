@@ -96,13 +96,13 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality incidents over time, consecutive days merged into episodes."""
     analysis = analyse(spark, data_dir)
-    return serving.incident_timeline(analysis.incidents, analysis.today)
+    return serving.incident_timeline(analysis.incidents, analysis.days.latest_date)
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's latest position with its active alerts."""
     analysis = analyse(spark, data_dir)
-    return serving.station_map(analysis.stations, analysis.silver, analysis.fused, analysis.today)
+    return serving.station_map(analysis.stations, analysis.silver, analysis.fused, analysis.days.latest_date)
 
 
 def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:

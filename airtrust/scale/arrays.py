@@ -31,10 +31,10 @@ def positions_by_name(names: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
         yield encoded.dictionary[code].as_py(), positions
 
 
-def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Summed axis by axis, so a pair gets the very same number in whichever block it is met."""
-    total = np.zeros((len(first), len(second)))
-    for one, other in zip(first.T, np.ascontiguousarray(second.T)):
+def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Summed axis by axis, so that a pair gets the very same number in whichever block it is met."""
+    total = np.zeros((len(queries), len(points)))
+    for one, other in zip(queries.T, np.ascontiguousarray(points.T)):
         step = one[:, None] - other
         step *= step
         total += step

@@ -6,8 +6,9 @@ import numpy as np
 
 from airtrust.scale.arrays import positions_by_value, squared_distances
 
-_LEAF_POINTS = 96
-_QUERY_BATCH = 8192
+_LEAF_POINTS = 128
+_QUERY_BATCH = 16_384
+_PAIRS_PER_BATCH = 500_000
 # Pruning compares squared distances and errs on the side of looking.
 _SLACK = 1 + 1e-9
 
@@ -47,15 +48,20 @@ class BoxTree:
 
     def leaves_within(self, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's position and a leaf whose box lies within its radius."""
-        rows, node, found = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64), []
+        rows, node = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
+        # What is left of the squared radius after going from the query to the node's box.
+        spare, found = radii**2 * _SLACK, []
         while rows.size or not found:
-            centres = queries[rows]
-            gap = centres - np.clip(centres, self.low[node], self.high[node])
-            reached = np.einsum("ij,ij->i", gap, gap) <= radii[rows] ** 2 * _SLACK
-            rows, node = rows[reached], node[reached]
-            leaf = self.child[node] == 0
-            found.append((rows[leaf], node[leaf]))
-            rows, node = np.tile(rows[~leaf], 2), np.concatenate([self.child[node[~leaf]] + side for side in (0, 1)])
+            inner = self.child[node] > 0
+            found.append((rows[~inner], node[~inner]))
+            rows, node, spare = rows[inner], node[inner], spare[inner]
+            axis, cut = self.axis[node], self.cut[node]
+            value = queries[rows, axis]
+            to_box = value - np.clip(value, self.low[node, axis], self.high[node, axis])
+            far_spare = spare + to_box**2 - (value - cut) ** 2
+            near, far, crosses = self.child[node] + (value >= cut), self.child[node] + (value < cut), far_spare >= 0
+            rows, node = np.concatenate([rows, rows[crosses]]), np.concatenate([near, far[crosses]])
+            spare = np.concatenate([spare, far_spare[crosses]])
         rows, leaves = zip(*found)
         return np.concatenate(rows), np.concatenate(leaves)
 
@@ -73,45 +79,63 @@ def _median_split(points: np.ndarray) -> tuple[int, float] | None:
     return axis, halfway if halfway > values[step - 1] else values[step]
 
 
-class PointTree(BoxTree):
-    """A tree over the points of one task, with every box shrunk to the points it holds."""
+class PointIndex:
+    """The points of one task in small boxes, so that a query is compared with only the boxes within its reach."""
 
     def __init__(self, points: np.ndarray):
-        BoxTree.__init__(self, points, _LEAF_POINTS)
-        self.points = points[self.order]
-        self.low = np.array([self.points[start:stop].min(axis=0) for start, stop in zip(self.start, self.stop)])
-        self.high = np.array([self.points[start:stop].max(axis=0) for start, stop in zip(self.start, self.stop)])
+        self.points, self.tree = points, BoxTree(points, _LEAF_POINTS)
 
     def _batches(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """Positions of queries that lie close together, few enough at a time to keep memory flat."""
-        order = np.argsort(self.start[self.leaf_of(queries)], kind="stable")
+        order = np.argsort(self.tree.start[self.tree.leaf_of(queries)], kind="stable")
         return (order[first : first + _QUERY_BATCH] for first in range(0, len(order), _QUERY_BATCH))
 
+    def _meetings(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per box: the queries that reach it, its points, and their distances. ``radii`` may shrink meanwhile."""
+        for batch in self._batches(queries):
+            rows, leaves = self.tree.leaves_within(queries[batch], radii[batch])
+            for leaf, picks in positions_by_value(leaves):
+                visitors, members = batch[rows[picks]], self.tree.order[self.tree.start[leaf] : self.tree.stop[leaf]]
+                centres, points = queries.take(visitors, axis=0), self.points.take(members, axis=0)
+                gaps = centres - centres.clip(points.min(axis=0), points.max(axis=0))
+                near = np.einsum("ij,ij->i", gaps, gaps) <= radii[visitors] ** 2 * _SLACK
+                if near.any():
+                    yield visitors[near], members, np.sqrt(squared_distances(centres[near], points))
+
     def radius_holding(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """For each query a radius that surely holds ``count`` points; infinite if the tree has fewer."""
-        radii = np.full(len(queries), np.inf)
+        """For each query a radius that surely holds ``count`` points, judged from those in and beside its box."""
+        radii, margin = np.full(len(queries), np.inf), max(count, _LEAF_POINTS // 2)
         for batch in self._batches(queries) if len(self.points) >= count else ():
-            for leaf, picks in positions_by_value(self.leaf_of(queries[batch])):
-                margin = max(0, 2 * count - (self.stop[leaf] - self.start[leaf]))
-                around = self.points[max(0, self.start[leaf] - margin) : self.stop[leaf] + margin]
-                squares = np.partition(squared_distances(queries[batch[picks]], around), count - 1, axis=1)
+            for leaf, picks in positions_by_value(self.tree.leaf_of(queries[batch])):
+                around = self.tree.order[max(0, self.tree.start[leaf] - margin) : self.tree.stop[leaf] + margin]
+                squares = np.partition(squared_distances(queries[batch[picks]], self.points[around]), count - 1)
                 radii[batch[picks]] = np.sqrt(squares[:, count - 1])
         return radii
 
-    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of query position, point position and distance, for all points within each query's radius.
+    def nearest(self, queries: np.ndarray, count: int, radii: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and distances of each query's ``count`` nearest points within its radius, ties by position.
 
-        All matches of one query come in the same batch.
+        A row that has fewer is filled up with infinite distances.
         """
-        for batch in self._batches(queries):
-            rows, leaves = self.leaves_within(queries[batch], radii[batch])
-            found = []
-            for leaf, picks in positions_by_value(leaves):
-                visitors, start = batch[rows[picks]], self.start[leaf]
-                squares = squared_distances(self.points[start : self.stop[leaf]], queries[visitors])
-                point, visitor = np.nonzero(squares <= radii[visitors] ** 2 * _SLACK)
-                found.append((visitors[visitor], self.order[start + point], np.sqrt(squares[point, visitor])))
-            if found:
-                query, point, distance = map(np.concatenate, zip(*found))
-                inside = distance <= radii[query]
-                yield query[inside], point[inside], distance[inside]
+        radii = np.minimum(radii, self.radius_holding(queries, count))
+        # Complex numbers order by their real part and then by their imaginary part: here distance, then position.
+        best = np.full((len(queries), count), complex(np.inf))
+        for visitors, members, distances in self._meetings(queries, radii):
+            offered = np.hstack([best[visitors], distances + 1j * members])
+            offered.partition(count - 1)
+            best[visitors] = offered[:, :count]
+            radii[visitors] = np.minimum(radii[visitors], offered[:, count - 1].real)
+        best.sort()
+        return best.imag.astype(np.int64), np.where(best.real <= radii[:, None], best.real, np.inf)
+
+    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """The positions of a query and of a point within its radius, a bounded number of such pairs at a time."""
+        pairs, size = [np.empty((2, 0), dtype=np.int64)], 0
+        for visitors, members, distances in self._meetings(queries, radii):
+            visitor, member = np.nonzero(distances <= radii[visitors, None])
+            pairs.append(np.stack([visitors[visitor], members[member]]))
+            size += len(visitor)
+            if size > _PAIRS_PER_BATCH:
+                yield np.hstack(pairs)
+                pairs, size = pairs[:1], 0
+        yield np.hstack(pairs)

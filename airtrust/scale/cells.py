@@ -5,6 +5,7 @@ No cut can separate equal points, so callers reduce heavily repeated ones first.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,29 +74,26 @@ class Cells:
         return cells_within("space", "coords", radius)
 
 
-def plan_cells(points: DataFrame, smallest: int, largest: int | None = None, max_leaves: int = MAX_LEAVES) -> Cells:
-    """Choose cells for a stored table of points from a bounded sample, as a range partitioner does in one dimension.
+def plan_cells(
+    points: DataFrame, sizes: Mapping[str, int], smallest: int, largest: float = math.inf, max_leaves: int = MAX_LEAVES
+) -> Cells:
+    """Choose cells from a bounded sample of the points, as a range partitioner does in one dimension.
 
-    Cells are sized to keep every core busy, between ``smallest`` and ``largest`` points.
+    ``sizes`` gives the most points that each space can have. Cells are sized to keep every core busy, between
+    ``smallest`` and ``largest`` points.
     """
-    spark = points.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sizes = points.groupBy("space").count()
-    total, biggest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = min(task_rows(spark), largest or math.inf)
-    cell_points = min(max((total or 0) // (2 * cores), smallest), limit)
-    tasks = min(max(cores, 2 * (total or 0) // cell_points), 4 * max_leaves)
-    if (biggest or 0) <= cell_points:
+    total, cores = sum(sizes.values()), points.sparkSession.sparkContext.defaultParallelism
+    cell_points = min(max(total // (2 * cores), smallest), largest, task_rows(points.sparkSession))
+    tasks = min(max(cores, 3 * total // cell_points), 3 * max_leaves)
+    large = [name for name, size in sizes.items() if size > cell_points]
+    if not large:
         return Cells({}, 1, cell_points, tasks)
 
     shards = math.ceil(total / (cell_points * max_leaves))
-    share = _SAMPLE_PER_LEAF / (cell_points * shards)
-    drawn = points.where(F.pmod(F.xxhash64("space", "id"), F.lit(2**40)) < share * 2**40)
-    large = sizes.where(F.col("count") > cell_points)
-    sample = drawn.join(large, "space", "left_semi").select("space", "coords").toArrow().combine_chunks()
-    leaf_points = min(_SAMPLE_PER_LEAF, cell_points * shards)
-    trees = {}
-    for name, rows in positions_by_name(sample["space"].combine_chunks()):
-        coords = matrix(sample["coords"])[rows]
-        trees[name] = BoxTree(coords[np.lexsort(coords.T)], leaf_points)
+    drawn = F.pmod(F.xxhash64("space", "id"), F.lit(cell_points * shards)) < _SAMPLE_PER_LEAF
+    sample = points.where(F.col("space").isin(large) & drawn).select("space", "id", "coords").toArrow().sort_by("id")
+    trees = {
+        name: BoxTree(matrix(sample["coords"])[rows], _SAMPLE_PER_LEAF)
+        for name, rows in positions_by_name(sample["space"].combine_chunks())
+    }
     return Cells(trees, shards, cell_points, tasks)

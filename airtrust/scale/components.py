@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import join_labels, matrix
-from airtrust.scale.box_tree import PointTree
+from airtrust.scale.box_tree import PointIndex
 from airtrust.scale.ordering import task_rows
 from airtrust.scale.scratch import materialize
 
@@ -110,9 +110,9 @@ def _pair_boxes(boxes: DataFrame, grid: list[str], radius: float, reach: int) ->
 
 def _pair_in_tile(tile: pa.Table, radius: float) -> pa.Table:
     anchors, low, high = (matrix(tile[name]) for name in ("anchor", "low", "high"))
-    tree, everyone = PointTree(anchors), np.arange(len(tile))
+    index, everyone = PointIndex(anchors), np.arange(len(tile))
     labels = everyone
-    for first, second, _ in tree.within(anchors, np.full(len(tile), radius)):
+    for first, second in index.within(anchors, np.full(len(tile), radius)):
         labels = join_labels(labels, first, second)
     joined = np.flatnonzero(labels != everyone)
     pairs = [(joined, labels[joined])]
@@ -121,7 +121,7 @@ def _pair_in_tile(tile: pa.Table, radius: float) -> pa.Table:
     largest = np.bincount(labels).argmax()
     outside = np.flatnonzero(labels != largest)
     spread = np.linalg.norm(np.maximum(anchors - low, high - anchors), axis=1)
-    for found, second, _ in tree.within(anchors[outside], (radius + spread[outside] + spread.max()) * (1 + 1e-9)):
+    for found, second in index.within(anchors[outside], (radius + spread[outside] + spread.max()) * (1 + 1e-9)):
         first = outside[found]
         undecided = (labels[second] == largest) | (labels[second] > labels[first])
         first, second = first[undecided], second[undecided]

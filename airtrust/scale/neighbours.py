@@ -5,7 +5,7 @@ cells within that radius, and the candidates from those visits are merged.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,84 +13,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import lists, matrix
-from airtrust.scale.box_tree import PointTree
+from airtrust.scale.box_tree import PointIndex
 from airtrust.scale.cells import Cells, plan_cells
 from airtrust.scale.scratch import materialize
 
 SMALLEST_CELL = 8192
+_VISITS_PER_RESIDENT = 4
 _CELL = ["space", "cell"]
+_BOUNDED_SCHEMA = "space string, cell int, id bigint, coords array<double>, radius double"
 
 
 def nearest_neighbours(
     targets: DataFrame,
+    sizes: Mapping[str, int],
     k: int,
     queries: DataFrame | None = None,
     max_distance: float = math.inf,
-    cells: Cells | None = None,
 ) -> DataFrame:
     """For each query its ``id`` and the ``neighbour_ids`` and ``distances`` of the k nearest targets of its space.
 
-    Both sides are stored tables of points. Neighbours come nearest first, ties by id; there are fewer than k
-    if no more lie within ``max_distance``. Without ``queries``, each target is matched with the other targets.
+    Both sides are stored tables of points, and ``sizes`` bounds the targets of each space. Neighbours come nearest
+    first, ties by id; there are fewer than k if no more lie within ``max_distance``. Without ``queries``, each
+    target is matched with the other targets.
     """
-    cells = cells or plan_cells(targets, SMALLEST_CELL)
-    among_themselves = queries is None
-    targets = place(targets, cells)
-    queries = targets if among_themselves else place(queries, cells)
+    cells, among_themselves = plan_cells(targets, sizes, SMALLEST_CELL), queries is None
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        query, neighbour_ids, distances = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
+        ids, distances = np.empty((len(visitors), 0), dtype=np.int64), np.empty((len(visitors), 0))
         if len(visitors) and len(residents):
-            own_ids = visitors["id"].to_numpy() if among_themselves else None
-            ids = residents["id"].to_numpy()
-            query, point, distances = nearest_in_cell(
-                matrix(visitors["coords"]), own_ids, matrix(residents["coords"]), ids, k, visitors["radius"].to_numpy()
-            )
-            neighbour_ids = ids[point]
-        columns = [visitors["id"], lists(query, neighbour_ids, len(visitors)), lists(query, distances, len(visitors))]
-        return pa.table(columns, names=["id", "neighbour_ids", "distances"])
+            ids, distances = nearest_in_cell(visitors, residents, k, among_themselves, visitors["radius"].to_numpy())
+        found = np.isfinite(distances)
+        columns = [lists(np.nonzero(found)[0], values[found], len(visitors)) for values in (ids, distances)]
+        return pa.table([visitors["id"], *columns], names=["id", "neighbour_ids", "distances"])
 
     schema = "id bigint, neighbour_ids array<bigint>, distances array<double>"
-    if cells.trees:
-        bounded = search_radii(queries, targets, k + among_themselves, cells)
-        radius = F.least("radius", F.lit(max_distance))
-        reached = F.explode(cells.within(radius)).alias("cell")
-        visits = materialize(bounded.select("space", "id", "coords", radius.alias("radius"), reached))
-        return _merge_candidates(_meet_in_cells(visits, targets, cells, search, schema), k)
-    return _meet_in_cells(queries.withColumn("radius", F.lit(max_distance)), targets, cells, search, schema)
+    residents = _at_home(targets, cells)
+    if not cells.trees:
+        visits = _at_home(targets if among_themselves else queries, cells).withColumn("radius", F.lit(max_distance))
+        return _meet(visits, residents, cells, search, schema, even=among_themselves)
+    if among_themselves:
+        visits = materialize(visits_among(targets, k + 1, cells, max_distance))
+        residents = visits.where(F.col("cell") == F.col("home"))
+    else:
+        residents = materialize(residents)
+        bounded = _meet(materialize(_at_home(queries, cells)), residents, cells, _bounding(k), _BOUNDED_SCHEMA)
+        visits = materialize(_visits(bounded, cells, max_distance))
+    return _merge_candidates(_meet(visits, residents, cells, search, schema), k)
 
 
-def place(points: DataFrame, cells: Cells) -> DataFrame:
-    """The points with their home ``cell``."""
-    placed = points.select("space", "id", "coords", cells.home().alias("cell"))
-    return materialize(placed) if cells.trees else placed
+def _at_home(points: DataFrame, cells: Cells) -> DataFrame:
+    return points.select("space", cells.home().alias("cell"), "id", "coords")
 
 
-def search_radii(queries: DataFrame, targets: DataFrame, count: int, cells: Cells) -> DataFrame:
-    """The placed queries, each with a ``radius`` that holds at least ``count`` of the placed targets."""
-
+def _bounding(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def bound(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         radii = np.full(len(visitors), np.inf)
         if len(visitors) and len(residents):
-            radii = PointTree(matrix(residents["coords"])).radius_holding(matrix(visitors["coords"]), count)
-        return visitors.select(["space", "cell", "id", "coords"]).append_column("radius", pa.array(radii))
+            index = PointIndex(matrix(residents.sort_by("id")["coords"]))
+            radii = index.radius_holding(matrix(visitors["coords"]), count)
+        return visitors.select([*_CELL, "id", "coords"]).append_column("radius", pa.array(radii))
+
+    return bound
+
+
+def _visits(bounded: DataFrame, cells: Cells, max_distance: float) -> DataFrame:
+    limited = bounded.withColumnRenamed("cell", "home").withColumn("radius", F.least("radius", F.lit(max_distance)))
+    return limited.withColumn("cell", F.explode(cells.within(F.col("radius"))))
+
 
-    schema = "space string, cell int, id bigint, coords array<double>, radius double"
-    if queries is targets:
-        return targets.repartition(cells.tasks, *_CELL).groupBy(*_CELL).applyInArrow(lambda own: bound(own, own), schema)
-    return _meet_in_cells(queries, targets, cells, bound, schema)
+def visits_among(points: DataFrame, count: int, cells: Cells, max_distance: float = math.inf) -> DataFrame:
+    """Each point with its ``home`` cell, once for every ``cell`` that may hold one of its ``count`` nearest points."""
+    placed, bound = _at_home(points, cells), _bounding(count)
+    if not cells.trees:
+        return placed.withColumns({"home": F.col("cell"), "radius": F.lit(max_distance)})
+    by_cell = placed.repartition(cells.tasks, *_CELL).groupBy(*_CELL)
+    return _visits(by_cell.applyInArrow(lambda own: bound(own, own), _BOUNDED_SCHEMA), cells, max_distance)
 
 
-def _meet_in_cells(
-    visits: DataFrame, targets: DataFrame, cells: Cells, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+def _meet(
+    visits: DataFrame,
+    residents: DataFrame,
+    cells: Cells,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    even: bool = False,
 ) -> DataFrame:
-    """Bring each cell's visitors together with its targets. A crowd of visitors is dealt out over several tasks."""
-    crowds = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * cells.cell_points)).cast("int").alias("parts"))
-    visits = visits.join(crowds, _CELL).withColumn("part", F.pmod(F.hash("id"), F.col("parts")))
-    copies = targets.join(crowds, _CELL).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    """Bring each cell's visitors together with its residents.
+
+    Unless they are known to be ``even``, visitors are counted, and a crowd is dealt out over several tasks.
+    """
+    sides = [visits, residents.select(*_CELL, "id", "coords")]
+    parts = F.ceil(F.count("*") / (_VISITS_PER_RESIDENT * cells.cell_points)).cast("int").alias("parts")
+    crowds = visits.groupBy(*_CELL).agg(parts).where(F.col("parts") > 1)
+    if even or crowds.isEmpty():
+        visits, residents = (side.withColumn("part", F.lit(0)) for side in sides)
+    else:
+        visits, residents = (side.join(crowds, _CELL, "left").fillna({"parts": 1}) for side in sides)
+        visits = visits.withColumn("part", F.pmod(F.hash("id"), F.col("parts")))
+        residents = residents.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     key = [*_CELL, "part"]
-    left, right = (side.drop("parts").repartition(cells.tasks, *key) for side in (visits, copies))
-    return left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key)).applyInArrow(work, schema)
+    left, right = (side.toDF(*side.columns).repartition(cells.tasks, *key).groupBy(*key) for side in (visits, residents))
+    return left.cogroup(right).applyInArrow(work, schema)
 
 
 def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -106,29 +129,16 @@ def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_in_cell(
-    queries: np.ndarray,
-    own_ids: np.ndarray | None,
-    points: np.ndarray,
-    ids: np.ndarray,
-    k: int,
-    radii: np.ndarray | float = math.inf,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query position, point position and distance of up to k neighbours, ordered by query, distance and id.
-
-    With ``own_ids``, a query is not its own neighbour.
-    """
-    tree = PointTree(points)
-    radii = np.minimum(radii, tree.radius_holding(queries, k + (own_ids is not None)))
-    best = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
-    for query, point, distance in tree.within(queries, radii):
-        order = np.lexsort((ids[point], distance, query))
-        if own_ids is not None:
-            order = order[own_ids[query[order]] != ids[point[order]]]
-        kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        best.append((query[kept], point[kept], distance[kept]))
-    query, point, distance = map(np.concatenate, zip(*best))
-    order = np.argsort(query, kind="stable")
-    return query[order], point[order], distance[order]
+    queries: pa.Table, points: pa.Table, k: int, skip_self: bool, radii: np.ndarray | float = math.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and distances of each query's k nearest points, ties by id; infinite distances where there are fewer."""
+    points = points.sort_by("id")
+    positions, distances = PointIndex(matrix(points["coords"])).nearest(matrix(queries["coords"]), k + skip_self, radii)
+    ids = points["id"].to_numpy()[positions]
+    if not skip_self:
+        return ids, distances
+    others = np.argsort(ids == queries["id"].to_numpy()[:, None], kind="stable")[:, :k]
+    return np.take_along_axis(ids, others, axis=1), np.take_along_axis(distances, others, axis=1)
 
 
 def neighbour_pairs(neighbours: DataFrame) -> DataFrame:

@@ -18,20 +18,21 @@ _CELL_PLACES = 1024
 _BLOCK_DAYS = 64
 
 
-def sums_within(
+def with_sums_within(
     places: DataFrame, values: DataFrame, keys: Sequence[str], columns: Sequence[str], radius: float
 ) -> DataFrame:
-    """For each row of ``values``, the sums of ``columns`` over the other places within ``radius``.
+    """Add ``<column>_around`` to each row of ``values``: the column's sum over the other places within ``radius``.
 
     ``places`` is a stored table of distinct points with ``id`` and ``coords``. ``values`` has one row per
     ``id``, ``keys`` and ``local_date``; only rows that agree in the last two are added up.
     """
     places = places.select(F.lit("places").alias("space"), "id", "coords")
-    cells = plan_cells(places, _CELL_PLACES, _CELL_PLACES)
+    cells = plan_cells(places, {"places": places.count()}, _CELL_PLACES, _CELL_PLACES)
     routes = places.select(
         "id", "coords", cells.home().alias("home"), F.explode(cells.within(F.lit(radius))).alias("reached")
     ).withColumns({"first_cell": F.least("home", "reached"), "second_cell": F.greatest("home", "reached")})
     row_keys, block = ["id", *keys, "local_date"], ["first_cell", "second_cell", *keys, "period"]
+    totals = [*columns, *(f"{name}_around" for name in columns)]
 
     def add_up(rows: pa.Table) -> pa.Table:
         _, sample, place = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
@@ -39,20 +40,22 @@ def sums_within(
         coords, home = matrix(rows["coords"].take(sample)), rows["home"].to_numpy()[sample]
         close = np.sqrt(squared_distances(coords, coords)) <= radius
         np.fill_diagonal(close, False)
-        if rows["first_cell"][0] != rows["second_cell"][0]:
-            close &= home[:, None] != home
+        own = np.column_stack([rows[name].to_numpy() for name in columns]).astype(float)
         table = np.zeros((len(sample), _BLOCK_DAYS, len(columns)))
-        table[place, day] = np.column_stack([rows[name].to_numpy() for name in columns])
-        sums = np.tensordot(close.astype(float), table, axes=1)[place, day]
-        return pa.table({**{key: rows[key] for key in row_keys}, **dict(zip(columns, np.ascontiguousarray(sums.T)))})
+        table[place, day] = own
+        # A block of two cells covers only the pairs across them, and a row's own values are counted at home.
+        if rows["first_cell"][0] != rows["second_cell"][0]:
+            close, own = close & (home[:, None] != home), np.zeros_like(own)
+        sums = np.hstack([own, np.tensordot(close.astype(float), table, axes=1)[place, day]])
+        return pa.table({**{key: rows[key] for key in row_keys}, **dict(zip(totals, np.ascontiguousarray(sums.T)))})
 
-    values = values.select(*row_keys, *[F.col(name).cast("double") for name in columns])
+    schema = values.select(*row_keys, *[F.lit(0.0).alias(name) for name in totals]).schema.toNullable()
     return (
         values.join(routes.drop("reached"), "id")
         .withColumn("day", F.unix_date("local_date"))
         .withColumn("period", F.floor(F.col("day") / _BLOCK_DAYS))
         .groupBy(*block)
-        .applyInArrow(add_up, values.schema.toNullable())
+        .applyInArrow(add_up, schema)
         .groupBy(*row_keys)
-        .agg(*[F.sum(name).alias(name) for name in columns])
+        .agg(*[F.sum(name).alias(name) for name in totals])
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airtrust.functions.dates import days_from_to
 from airtrust.functions.stats import TOLERANCE, is_true
 from airtrust.operators import fusion
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY, SERIES
 from airtrust.sources.cards import Card
@@ -77,9 +78,15 @@ class GoldZone:
         if example := alerts.where("is_alert").join(fused, SCOPED_DAY, "left_anti").select(*SCOPED_DAY).first():
             raise UnfusedAlerts(f"not every scored alert is among the fused alerts, for example {example.asDict()}")
 
-        for table, rows in ((self.quality_incidents, incidents), (self.scored_alerts, alerts)):
+        def replace(table: Table, rows: DataFrame) -> None:
             table.overwrite(rows, covering=self._calendar(*days) if days else table.read())
-        self.upsert_fused(fused, days)
+
+        concurrently(
+            self.folder.spark,
+            lambda: replace(self.quality_incidents, incidents),
+            lambda: replace(self.scored_alerts, alerts),
+            lambda: self.upsert_fused(fused, days),
+        )
 
     def upsert_fused(self, fused: DataFrame, days: tuple[date, date] | None = None, within: DataFrame | None = None) -> None:
         """Make ``fused`` the standing alerts: of these ``days`` if given, and of the keys in ``within`` if given.

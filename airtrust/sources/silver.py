@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from airtrust.operators.conform import conform_measurements
 from airtrust.operators.raw_files import current_versions, file_structures, raw_rows
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.schema import FILE, LOCATION_DAY, SENSOR, SILVER_SCHEMA
 from airtrust.sources.files import Folder
@@ -61,9 +62,12 @@ class SilverZone:
 
     def merge_files(self, files: DataFrame, unit_factors: DataFrame) -> None:
         """Conform files, at most one per location-day, put them in place of their days, and check that no line is lost."""
-        lines = file_structures(files).select("location_id", F.col("file_date").alias("local_date"), "row_count")
-        lines = materialize(lines)
-        self.replace_days(materialize(conform_measurements(raw_rows(files), unit_factors)), lines)
+        lines, rows = concurrently(
+            self.folder.spark,
+            lambda: materialize(file_structures(files).select(*FILE, "row_count").toDF(*LOCATION_DAY, "row_count")),
+            lambda: materialize(conform_measurements(raw_rows(files), unit_factors)),
+        )
+        self.replace_days(rows, lines)
 
         stored = self.table.read_around(lines).groupBy(*LOCATION_DAY).count()
         wrong = lines.join(stored, LOCATION_DAY, "left").where(F.coalesce("count", F.lit(0)) != F.col("row_count"))

@@ -118,17 +118,19 @@ class Table:
         """The table's columns, null where ``rows`` lacks them, and its partition columns."""
         present = set(rows.columns)
         columns = [
-            (F.col(column.name) if column.name in present else F.lit(None)).cast(column.dataType).alias(column.name)
+            f"CAST({column.name if column.name in present else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
             for column in self._struct
         ]
-        return rows.select(*columns).withColumns(dict(self.partitions))
+        return rows.selectExpr(*columns).withColumns(dict(self.partitions))
 
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partitions])
+    @property
+    def _partition_name(self) -> str:
+        """SQL for the folder of a row's partition."""
+        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.partitions)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """Folder names: no more than Spark itself keeps in memory to plan a scan of them."""
-        names = rows.withColumns(dict(self.partitions)).select(self._partition_name()).distinct()
+        names = rows.withColumns(dict(self.partitions)).selectExpr(self._partition_name).distinct()
         return {name for (name,) in names.collect()}
 
     def _top_folders(self) -> list[str]:
@@ -143,7 +145,7 @@ class Table:
 
     def _scan_partitions(self, names: set[str]) -> DataFrame:
         top_folders = {name.partition("/")[0] for name in names}.intersection(self._top_folders())
-        return self._scan(top_folders).where(self._partition_name().isin(sorted(names)))
+        return self._scan(top_folders).where(f"{self._partition_name} IN ({', '.join(map(repr, sorted(names)))})")
 
 
 def daily_table(folder: Folder, schema: str, sort_by: Sequence[str], day: str = "local_date") -> Table:

@@ -9,7 +9,7 @@ from airtrust.operators.delivery import file_health
 from airtrust.operators.fusion import fuse
 from airtrust.operators.health import HealthRules, rule_incidents, station_day_metrics
 from airtrust.operators.levels import baseline_deviation, in_regions, levels_from_counters
-from airtrust.operators.readings import busiest_day, merged_counters, sensor_days, timed_readings, usable_readings
+from airtrust.operators.readings import SensorDays, count_readings, timed_readings, usable_readings
 from airtrust.operators.stuck import run_pieces
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.scratch import materialize
@@ -76,15 +76,15 @@ def fused_station_alerts(
     sensor_day = [*SENSOR, "utc_date"]
 
     def update(batch: DataFrame, number: int) -> None:
-        counters = _log_summaries(folder / "counters", sensor_days(batch), number)
+        counters = _log_summaries(folder / "counters", count_readings(batch), number)
         series = counters.where(F.col("batch") == number).select(*SERIES).distinct()
-        days = materialize(counters.join(series, SERIES, "left_semi").groupBy(*SENSOR, "local_date").agg(*merged_counters()))
+        days = SensorDays.merging(counters.join(series, SERIES, "left_semi"))
 
         timed = timed_readings(batch).drop("unit").withColumn("batch", F.lit(number))
         touched = timed.select(*SENSOR, utc_date("datetime_utc").alias("utc_date")).distinct()
         earlier = log.read_around(timed).where(F.col("batch") < number).withColumn("utc_date", utc_date("datetime_utc"))
         around = earlier.join(touched, sensor_day, "left_semi").drop("utc_date").unionByName(timed)
-        pieces = _log_summaries(folder / "run_pieces", run_pieces(around, busiest_day(days)), number)
+        pieces = _log_summaries(folder / "run_pieces", run_pieces(around, days.busiest, max_days=1), number)
         log.overwrite(timed)
         latest = F.max("batch").over(Window.partitionBy(*SENSOR, utc_date("start_time")))
         pieces = pieces.join(series, SERIES, "left_semi").withColumn("latest", latest).where("batch = latest")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.dates import HOUR_SECONDS, seconds_between, time_slot
 from airtrust.functions.stats import is_true
-from airtrust.operators.readings import is_impossible, timed_readings
+from airtrust.operators.readings import IS_IMPOSSIBLE, timed_readings
 from airtrust.operators.stuck import STUCK_RUN_LENGTH
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SENSOR, SERIES, STATION_DAY
@@ -28,7 +28,7 @@ def station_day_counters(readings: DataFrame, folder: Folder) -> DataFrame:
         .agg(
             F.count("*").alias("readings_received"),
             F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.count_if(is_impossible()).alias("negative_count"),
+            F.count_if(F.expr(IS_IMPOSSIBLE)).alias("negative_count"),
             F.when(all_equal, 0.0).otherwise(F.var_samp("value")).alias("value_variance"),
             F.max("datetime_utc").alias("last_time"),
         )

@@ -33,8 +33,10 @@ def _in_order(table: pa.Table) -> pa.Table:
     for column in table.columns:
         if pa.types.is_floating(column.type):
             inexact.append(pc.cast(column, pa.float32(), safe=False))
+        elif pa.types.is_list(column.type):
+            exact.append(pc.binary_join(column.cast(pa.list_(pa.string())), "\0"))
         else:
-            exact.append(pc.binary_join(column, "\0") if pa.types.is_list(column.type) else column)
+            exact.append(column)
     keys = pa.table({str(position): column for position, column in enumerate(exact + inexact)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
