@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--zones", help="folder that holds bronze, silver, gold and models")
     for zone in _ZONES:
         shared.add_argument(f"--{zone}", help=f"a separate folder for {zone}")
-    shared.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    shared.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
 
     parser = argparse.ArgumentParser(prog="airtrust", description="Trust-aware air-quality alerts on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

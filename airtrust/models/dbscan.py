@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.stats import is_true
 from airtrust.scale.components import chained_components
+from airtrust.scale.joins import broadcast_if_small
 from airtrust.scale.neighbours import nearest_neighbours, neighbour_pairs
 from airtrust.scale.ordering import number_rows
 from airtrust.scale.scratch import materialize
@@ -38,7 +39,8 @@ def roles(neighbours: DataFrame, radius: float = RADIUS, min_points: int = MIN_P
     borders = _close_cores(neighbours.where(~core), neighbours.where(core).select("id"), radius)
     borders = borders.select("id", F.lit(True).alias("is_border")).distinct()
     role = F.when(F.col("is_core"), "core").when(F.col("is_border"), "border").otherwise("noise")
-    return neighbours.select("id", core.alias("is_core")).join(borders, "id", "left").select("id", role.alias("dbscan_role"))
+    points = neighbours.select("id", core.alias("is_core"))
+    return points.join(borders, "id", "left").select("id", role.alias("dbscan_role"))
 
 
 def clusters(
@@ -55,7 +57,8 @@ def clusters(
     founders = cores.join(chained.where(F.col("id") == F.col("component")), "id").select("space", "component")
     numbers = number_rows(founders, ["space"], ["component"], "cluster_no")
     numbered = chained.join(numbers, "component").select("id", "cluster_no")
-    borders = _close_cores(neighbours.where(~core), numbered, radius).groupBy("id").agg(F.min("cluster_no").alias("cluster_no"))
+    reached = _close_cores(neighbours.where(~core), numbered, radius)
+    borders = reached.groupBy("id").agg(F.min("cluster_no").alias("cluster_no"))
     return numbered.withColumn("dbscan_role", F.lit("core")).union(borders.withColumn("dbscan_role", F.lit("border")))
 
 

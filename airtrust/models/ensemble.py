@@ -155,7 +155,8 @@ class Ensemble:
         return self._with_votes(scored.withColumn("forest_flag", self.forests.flag(F.col("forest_score"))))
 
     def _with_votes(self, scored: DataFrame) -> DataFrame:
-        flags = {"lof_flag": lof.is_outlier(F.col("lof"), self.settings.lof_threshold), "dbscan_flag": is_true("dbscan_noise")}
+        is_outlier = lof.is_outlier(F.col("lof"), self.settings.lof_threshold)
+        flags = {"lof_flag": is_outlier, "dbscan_flag": is_true("dbscan_noise")}
         votes = sum(F.col(name).cast("int") for name in ("forest_flag", *flags))
         voted = scored.withColumns(flags).withColumn("votes", votes)
         return voted.withColumn("is_alert", F.col("votes") >= self.settings.votes_for_alert).drop("space", "coords")

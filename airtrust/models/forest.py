@@ -41,7 +41,9 @@ class Forests:
     table: pa.Table
 
     @classmethod
-    def fit(cls, points: DataFrame, keys: Sequence[str], sizes: Mapping[str, int], settings: ForestSettings) -> "Forests":
+    def fit(
+        cls, points: DataFrame, keys: Sequence[str], sizes: Mapping[str, int], settings: ForestSettings
+    ) -> "Forests":
         """Fit on rows of ``space`` and ``coords`` that are unique in ``keys``; ``sizes`` counts each space's rows."""
         pool = settings.trees * settings.sample_size
         draw = F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.lit(2**53)) / 2**53

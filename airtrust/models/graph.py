@@ -20,19 +20,22 @@ class Nodes:
     scores. So the rest sit out the search, and take the result of the last copy that took part.
     """
 
-    points: DataFrame
-    axes: Sequence[str]
-    order: Sequence[str]
-    k: int
     table: DataFrame
+    surplus: DataFrame | None
+    k: int
 
     @classmethod
     def of(cls, points: DataFrame, axes: Sequence[str], order: Sequence[str], k: int) -> "Nodes":
         """``points`` are stored rows of ``space`` and ``axes``; ``order`` is unique within a space and breaks ties."""
-        copy = F.row_number().over(Window.partitionBy(*axes, "space").orderBy(*order))
-        kept = points.drop("coords").withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        table = with_ordered_ids(kept, ["space", *order]).withColumn("coords", F.array(*axes))
-        return cls(points, axes, order, k, table)
+        position, coords, points = [*axes, "space"], F.array(*axes), points.drop("coords")
+        if points.groupBy(F.xxhash64(*position)).count().where(F.col("count") > k + 1).isEmpty():
+            return cls(with_ordered_ids(points, ["space", *order]).withColumn("coords", coords), None, k)
+
+        copies = points.withColumn("copy", F.row_number().over(Window.partitionBy(*position).orderBy(*order)))
+        table = with_ordered_ids(copies.where(F.col("copy") <= k + 1), ["space", *order])
+        last_copies = table.where(F.col("copy") == k + 1).select(*position, "id", F.struct(*order).alias("last"))
+        surplus = points.join(last_copies, position).where(F.struct(*order) > F.col("last")).drop("last")
+        return cls(table.drop("copy").withColumn("coords", coords), surplus.withColumn("coords", coords), k)
 
     def neighbours(self, sizes: Mapping[str, int], max_distance: float = math.inf) -> DataFrame:
         """Search and store each node's k nearest other nodes; ``sizes`` counts the points of each space."""
@@ -40,10 +43,5 @@ class Nodes:
 
     def spread(self, results: DataFrame) -> DataFrame:
         """All points, each with the columns of the row of ``results`` that has its node's ``id``."""
-        position, columns = ["space", *self.axes], [*self.points.columns, "id"]
-        everyone = self.table.select(*columns)
-        piles = self.table.where(F.col("copy") > self.k).select(*position, "id", F.struct(*self.order).alias("last"))
-        if not piles.isEmpty():
-            rest = self.points.join(piles, position).where(F.struct(*self.order) > F.col("last"))
-            everyone = everyone.union(rest.select(*columns))
+        everyone = self.table if self.surplus is None else self.table.unionByName(self.surplus)
         return everyone.join(results, "id", "left").drop("id")

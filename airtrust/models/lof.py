@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtrust.functions.stats import is_true
 from airtrust.scale.cells import plan_cells
 from airtrust.scale.joins import broadcast_if_small
-from airtrust.scale.neighbours import SMALLEST_CELL, nearest_in_cell, neighbour_pairs, visits_among
+from airtrust.scale.neighbours import SMALLEST_CELL, in_tasks, nearest_in_cell, neighbour_pairs, visits_among
 from airtrust.scale.scratch import materialize
 
 NEIGHBOURS = 20
@@ -38,7 +38,8 @@ def local_densities(neighbours: DataFrame, sizes: Mapping[str, int], k: int) ->
 
     Here and below, ``sizes`` counts the training points of each space.
     """
-    pairs = _with_neighbours(neighbours, neighbours.select("id", F.array_max("distances").alias("k_distance")), sizes, k)
+    k_distances = neighbours.select("id", F.array_max("distances").alias("k_distance"))
+    pairs = _with_neighbours(neighbours, k_distances, sizes, k)
     return materialize(pairs.groupBy("id").agg(_density().alias("density"), F.max("distance").alias("k_distance")))
 
 
@@ -66,7 +67,7 @@ def estimate_outlier_factors(nodes: DataFrame, sizes: Mapping[str, int], k: int
         return pa.table({"id": cell["id"], "reach": 1 / density, "lof": factors})
 
     cells = plan_cells(nodes, sizes, SMALLEST_CELL)
-    by_cell = visits_among(nodes, k + 1, cells).repartition(cells.tasks, "space", "cell").groupBy("space", "cell")
+    by_cell = in_tasks(visits_among(nodes, k + 1, cells), cells)
     estimates = by_cell.applyInArrow(estimate, "id bigint, reach double, lof double")
     # Missing neighbours can only lengthen a point's reach, so the cell that found the shortest saw the most.
     return estimates.groupBy("id").agg(F.min(F.struct("reach", "lof"))["lof"].alias("lof_estimate"))

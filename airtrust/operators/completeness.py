@@ -59,7 +59,8 @@ def sensor_calendar(days: SensorDays) -> DataFrame:
     # The counts end with the reporting day itself, which is history only for the silent days after it.
     earlier = f"sort_array(slice(reverse(counts), IF(days_later = 0, 2, 1), {CADENCE_DAYS}))"
     median = "(earlier[shiftright(size(earlier) - 1, 1)] + earlier[shiftright(size(earlier), 1)]) / 2"
-    counters = {name: f"IF(days_later = 0, {name}, {0 if name == 'readings_received' else 'NULL'})" for name in COUNTERS}
+    counters = {name: f"IF(days_later = 0, {name}, NULL)" for name in COUNTERS}
+    counters["readings_received"] = "IF(days_later = 0, readings_received, 0)"
     columns = named(
         local_date="local_date + days_later",
         readings_expected=f"CASE WHEN size(earlier) >= {MIN_CADENCE_DAYS} THEN {median} END",

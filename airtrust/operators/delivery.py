@@ -141,11 +141,8 @@ def platform_outage_days(fetch_log: DataFrame) -> DataFrame:
     """Fetch outcomes per UTC day. A day on which half of the locations are told "gone" is a discontinuity."""
     outcomes = {"succeeded": HTTP_OK, "not_found": HTTP_NOT_FOUND, "gone": HTTP_GONE}
     fetches = fetch_log.select("fetch_id", "location_id", utc_date("fetched_at").alias("fetch_date"), "http_status")
-    per_location = (
-        fetches.distinct()
-        .groupBy("fetch_date", "location_id")
-        .agg(F.count("*").alias("attempts"), *[F.count_if(has_status(code)).alias(name) for name, code in outcomes.items()])
-    )
+    tallies = [F.count_if(has_status(code)).alias(name) for name, code in outcomes.items()]
+    per_location = fetches.distinct().groupBy("fetch_date", "location_id").agg(F.count("*").alias("attempts"), *tallies)
     days = per_location.groupBy("fetch_date").agg(
         *[F.sum(name).alias(name) for name in ("attempts", *outcomes)],
         F.sum(F.col("attempts") - sum(F.col(name) for name in outcomes)).alias("other_failures"),

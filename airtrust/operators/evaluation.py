@@ -43,7 +43,9 @@ def _by_deviation() -> list[Column | str]:
     return [-F.abs("z"), *STATION_DAY]
 
 
-def precision_at_k(alerts: DataFrame, labels: DataFrame, exceedance: DataFrame, ks: Sequence[int] = TOP_KS) -> DataFrame:
+def precision_at_k(
+    alerts: DataFrame, labels: DataFrame, exceedance: DataFrame, ks: Sequence[int] = TOP_KS
+) -> DataFrame:
     """Precision of the top PM2.5 station alerts against sustained elevation and against guideline exceedance."""
     over_limit = exceedance.where((F.col("parameter") == "pm25") & F.col("exceeded")).select(*LOCATION_DAY, "exceeded")
     labelled = (
@@ -123,13 +125,14 @@ def detector_agreement(scored: DataFrame) -> DataFrame:
 
 def _with_genuine(fused: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
     """The PM2.5 alerts. One is ``genuine`` if it is a rise on a labelled day of its station or of its region."""
-    labelled = in_both_scopes(labels.where("label"), stations).select("scope", "scope_id", "local_date", "label").distinct()
-    alerts = fused.where(F.col("parameter") == "pm25").join(labelled, ["scope", "scope_id", "local_date"], "left")
+    keys = ["scope", "scope_id", "local_date"]
+    labelled = in_both_scopes(labels.where("label"), stations).select(*keys, "label").distinct()
+    alerts = fused.where(F.col("parameter") == "pm25").join(labelled, keys, "left")
     return alerts.withColumn("genuine", (F.col("z") > 0) & is_true("label"))
 
 
 def false_alert_reduction(fused: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
-    """The headline result: the share of false alerts that fusion holds back, and of genuine ones that it lets through."""
+    """The headline result: the share of false alerts that fusion holds back, and of genuine ones that it passes."""
     genuine = F.col("genuine")
     counts = _with_genuine(fused, labels, stations).groupBy("scope").agg(
         F.count_if(~genuine).alias("false_alerts"),
@@ -167,7 +170,8 @@ def quarantine_threshold_sweep(fused: DataFrame, labels: DataFrame, stations: Da
         "reduction": F.try_divide("false_held", "all_false"),
         "retention": F.try_divide("genuine_passed", "all_genuine"),
     }
-    return totals.select(F.inline("settings"), "all_false", "all_genuine").withColumns(shares).drop("all_false", "all_genuine")
+    settings = totals.select(F.inline("settings"), "all_false", "all_genuine")
+    return settings.withColumns(shares).drop("all_false", "all_genuine")
 
 
 def validate_known_events(known_events: DataFrame, signals: DataFrame, platform_days: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def rule_and_model_incidents(scored: DataFrame, rules: HealthRules = HealthRules
 def degradation_signals(incidents: DataFrame, outages: DataFrame, drift: DataFrame, stations: DataFrame) -> DataFrame:
     """The rules' reasons, regional outages and drift across metadata changes, as one row per station-day and signal."""
     outage_days = outages.select(*REGION_DAY, F.lit("volume").alias("outage"))
-    drift_days = drift.where("drifted").select(*SERIES, F.col("valid_from").alias("local_date"), F.lit("drift").alias("shift"))
+    drifted = drift.where("drifted").withColumnRenamed("valid_from", "local_date")
+    drift_days = drifted.select(*STATION_DAY, F.lit("drift").alias("shift"))
     codes = F.map_from_arrays(F.lit(list(DEGRADATION_CODES)), F.lit(list(DEGRADATION_CODES.values())))
     return (
         with_region(incidents.join(drift_days, STATION_DAY, "left"), stations)

@@ -58,11 +58,12 @@ def approx_provider_drift(silver: DataFrame, stations: DataFrame) -> DataFrame:
     """
     group, month = ["provider", "parameter"], ["provider", "parameter", "month_start"]
     fractions = [(step + 0.5) / _DRIFT_QUANTILES for step in range(_DRIFT_QUANTILES)]
+    quantiles = F.percentile_approx("value", fractions, _QUANTILE_ACCURACY)
     months = materialize(
         usable_readings(silver)
         .join(stations.select("location_id", "provider"), "location_id", "left")
         .groupBy(*group, month_start("local_date").alias("month_start"))
-        .agg(F.count("*").alias("readings"), F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("values"))
+        .agg(F.count("*").alias("readings"), quantiles.alias("values"))
     )
     following = F.add_months("month_start", 1)
     compared = compare_with_previous(months.withColumn("value", F.explode("values")), group, "month_start", following)

@@ -71,7 +71,9 @@ def take_in_files(archive: DataFrame, unit_factors: DataFrame, zones: Zones) ->
     if versions.isEmpty():
         return
     files = materialize(zones.bronze.load(zones.bronze.take_in(archive, versions)))
-    concurrently(files.sparkSession, lambda: zones.bronze.crawl(files), lambda: zones.silver.merge_files(files, unit_factors))
+    concurrently(
+        files.sparkSession, lambda: zones.bronze.crawl(files), lambda: zones.silver.merge_files(files, unit_factors)
+    )
     zones.silver.versions.add(versions)
 
 

@@ -23,7 +23,9 @@ def score_health(metrics: DataFrame, folder: Folder) -> DataFrame:
     return HealthModel.load(folder).score(metrics)
 
 
-def fit_event_detectors(features: DataFrame, folder: Folder, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
+def fit_event_detectors(
+    features: DataFrame, folder: Folder, settings: EnsembleSettings = EnsembleSettings()
+) -> DataFrame:
     """Fit on stored features and save the detectors with their card. Returns the training points, scored."""
     ensemble, scored = Ensemble.fit(features, settings)
     ensemble.save(folder)

@@ -1,4 +1,4 @@
-"""How well does it work? Precision of alerts, the effect of fusion, and the health layer under real and injected faults."""
+"""Alert precision, the effect of fusion, and the health layer under real and injected faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     levels, stations = stored_levels(spark, data_dir), load(spark, data_dir, "stations")
     guidelines = load(spark, data_dir, "guideline_limits").where(F.col("parameter") == "pm25")
     exceedance = labels.guideline_exceedance(load(spark, data_dir, "measurements"), guidelines)
-    return evaluation.precision_at_k(deviation_alerts(levels, stations), labels.weak_labels(levels, stations), exceedance)
+    sustained = labels.weak_labels(levels, stations)
+    return evaluation.precision_at_k(deviation_alerts(levels, stations), sustained, exceedance)
 
 
 def ensemble_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def quarantine_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-reported faults the health layer found by itself; also recorded on the health layer's card."""
     analysis, known_events = analyse(spark, data_dir), load(spark, data_dir, "known_events")
-    found = evaluation.validate_known_events(known_events, analysis.signals, delivery.platform_outage_days(analysis.fetch_log))
+    platform_days = delivery.platform_outage_days(analysis.fetch_log)
+    found = evaluation.validate_known_events(known_events, analysis.signals, platform_days)
     return HealthModel.card(fresh_zones(spark).health_model).record_report("Known events found", found)
 
 

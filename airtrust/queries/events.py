@@ -116,7 +116,8 @@ def ensemble_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = fresh_zones(spark)
     ranked = detect_events(stored_features(spark, data_dir), zones.event_detectors)
     zones.gold.scored_alerts.overwrite(ranked)
-    return ranked.select(*SCOPED_DAY, "lof", "dbscan_role", "forest_score", "forest_flag", "votes", "is_alert", "alert_rank")
+    scores = ["lof", "dbscan_role", "forest_score", "forest_flag"]
+    return ranked.select(*SCOPED_DAY, *scores, "votes", "is_alert", "alert_rank")
 
 
 def score_new_days_events(spark: SparkSession, data_dir: str, first_new_day: date = date(2024, 3, 1)) -> DataFrame:

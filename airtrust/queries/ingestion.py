@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtrust.operators import conform, delivery, profiling, raw_files
 from airtrust.queries.context import fresh_zones, load, zones_with_history
@@ -18,7 +19,8 @@ INTAKE_END = date(2024, 4, 2)
 
 def _archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current files, spread over all cores: their text is far larger than its compressed size suggests."""
-    return raw_files.current_files(load(spark, data_dir, "archive_files")).repartition(writer_tasks(spark), "version_id")
+    files = raw_files.current_files(load(spark, data_dir, "archive_files"))
+    return files.repartition(writer_tasks(spark), "version_id")
 
 
 def _bronze_files(spark: SparkSession, data_dir: str, bronze: BronzeZone) -> DataFrame:
@@ -26,7 +28,9 @@ def _bronze_files(spark: SparkSession, data_dir: str, bronze: BronzeZone) -> Dat
     return bronze.load(bronze.take_in(archive, raw_files.current_versions(archive)))
 
 
-def expected_manifest(spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = INTAKE_END) -> DataFrame:
+def expected_manifest(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = INTAKE_END
+) -> DataFrame:
     """The archive key of every location-day for which a file is expected."""
     return delivery.expected_manifest(load(spark, data_dir, "stations"), start, end)
 
@@ -79,8 +83,8 @@ def read_silver_slice(
     end: date = date(2024, 3, 3),
 ) -> DataFrame:
     """The readings of one time zone's stations in a date range, read from only the partitions that can hold them."""
-    stations = load(spark, data_dir, "stations")
-    return zones_with_history(spark, data_dir).silver.read_slice(stations.where(stations.timezone == timezone), start, end)
+    stations = load(spark, data_dir, "stations").where(F.col("timezone") == timezone)
+    return zones_with_history(spark, data_dir).silver.read_slice(stations, start, end)
 
 
 def arrival_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

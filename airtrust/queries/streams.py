@@ -23,7 +23,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform files into silver as they land; returns the version in force of each and what silver holds of it."""
     silver = fresh_zones(spark).silver
-    files.files_to_silver(Inputs(spark, data_dir).stream("archive_files"), load(spark, data_dir, "unit_factors"), silver)
+    versions = Inputs(spark, data_dir).stream("archive_files")
+    files.files_to_silver(versions, load(spark, data_dir, "unit_factors"), silver)
     return version_report(current_versions(silver.versions.read()), silver.history())
 
 

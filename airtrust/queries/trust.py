@@ -119,7 +119,11 @@ def gold_weekly_region_report(
 
 
 def query_gold_sql(
-    spark: SparkSession, data_dir: str, query: str = ALERTS_BY_STATUS, start: date = REPORT_START, end: date = REPORT_END
+    spark: SparkSession,
+    data_dir: str,
+    query: str = ALERTS_BY_STATUS,
+    start: date = REPORT_START,
+    end: date = REPORT_END,
 ) -> DataFrame:
     """Any SELECT over the gold tables and ``stations``, within a date range; by default station alerts by status."""
     stations = Inputs(spark, data_dir).table("stations")
@@ -133,7 +137,8 @@ def scheduled_run_rules_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_run_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job with both learned models; returns every scored row, with a verdict on those that are alerts."""
-    scored = scheduled_run.run(Inputs(spark, data_dir), zones_with_history(spark, data_dir), RunSettings(use_models=True))
+    zones = zones_with_history(spark, data_dir)
+    scored = scheduled_run.run(Inputs(spark, data_dir), zones, RunSettings(use_models=True))
     detectors = ["lof", "dbscan_role", "contributors", "rule_flagged", "votes", "is_alert"]
     return scored.select(*SCOPED_DAY, *detectors, "incidents", "status", "trust_score")
 

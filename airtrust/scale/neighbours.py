@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import lists, matrix
@@ -86,8 +86,8 @@ def visits_among(points: DataFrame, count: int, cells: Cells, max_distance: floa
     placed, bound = _at_home(points, cells), _bounding(count)
     if not cells.trees:
         return placed.withColumns({"home": F.col("cell"), "radius": F.lit(max_distance)})
-    by_cell = placed.repartition(cells.tasks, *_CELL).groupBy(*_CELL)
-    return _visits(by_cell.applyInArrow(lambda own: bound(own, own), _BOUNDED_SCHEMA), cells, max_distance)
+    bounded = in_tasks(placed, cells).applyInArrow(lambda own: bound(own, own), _BOUNDED_SCHEMA)
+    return _visits(bounded, cells, max_distance)
 
 
 def _meet(
@@ -111,9 +111,13 @@ def _meet(
         visits, residents = (side.join(crowds, _CELL, "left").fillna({"parts": 1}) for side in sides)
         visits = visits.withColumn("part", F.pmod(F.hash("id"), F.col("parts")))
         residents = residents.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    key = [*_CELL, "part"]
-    left, right = (side.toDF(*side.columns).repartition(cells.tasks, *key).groupBy(*key) for side in (visits, residents))
-    return left.cogroup(right).applyInArrow(work, schema)
+    return in_tasks(visits, cells, "part").cogroup(in_tasks(residents, cells, "part")).applyInArrow(work, schema)
+
+
+def in_tasks(points: DataFrame, cells: Cells, *also: str) -> GroupedData:
+    """Group by cell over a fixed number of tasks. Searching is heavy for its bytes, so they must not be coalesced."""
+    keyed = points.withColumn("task", F.concat_ws("/", *_CELL, *also))
+    return keyed.toDF(*keyed.columns).repartition(cells.tasks, "task").groupBy("task")
 
 
 def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -137,7 +141,8 @@ def nearest_in_cell(
     ids = points["id"].to_numpy()[positions]
     if not skip_self:
         return ids, distances
-    others = np.argsort(ids == queries["id"].to_numpy()[:, None], kind="stable")[:, :k]
+    distances[ids == queries["id"].to_numpy()[:, None]] = np.inf
+    others = np.argsort(np.isinf(distances), kind="stable")[:, :k]
     return np.take_along_axis(ids, others, axis=1), np.take_along_axis(distances, others, axis=1)
 
 

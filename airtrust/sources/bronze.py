@@ -63,9 +63,10 @@ class BronzeZone:
         """
         manifest = expected_manifest(location_table(self.folder.spark, locations), start, end)
         archive = archive.where(F.col("file_date").between(start, end))
-        status = F.when(F.col("stored_at").isNotNull(), "kept").when(F.col("version_id").isNotNull(), "copied")
+        held, published = F.col("stored_at").isNotNull(), F.col("version_id").isNotNull()
+        status = F.when(held, "kept").when(published, "copied").otherwise("missing").alias("status")
         wanted = fetch_objects(self.folder, manifest.join(current_versions(archive), FILE, "left"))
-        plan = materialize(wanted.select(*FILE, "object_key", "version_id", status.otherwise("missing").alias("status")))
+        plan = materialize(wanted.select(*FILE, "object_key", "version_id", status))
 
         self._copy(plan.where(F.col("status") == "copied"), archive)
         self._record_arrivals(plan.where(F.col("status") != "missing"), archive)
@@ -101,7 +102,8 @@ class BronzeZone:
         safe_key = F.when(key.rlike(_IN_ARCHIVE_LAYOUT), key).otherwise(F.concat(F.lit("strays/"), F.sha2(key, 256)))
         files = files.withColumn("object_key", safe_key)
         store_objects(self.folder, files)
-        self._record(files.select("object_key"), files.select("object_key", _digest(), F.col("stored_at").alias("sent_at")))
+        sources = files.select("object_key", _digest(), F.col("stored_at").alias("sent_at"))
+        self._record(files.select("object_key"), sources)
 
     def _copy(self, plan: DataFrame, archive: DataFrame) -> None:
         store_objects(self.folder, archive.select("version_id", "body").join(plan, "version_id"))
@@ -109,7 +111,8 @@ class BronzeZone:
     def _record_arrivals(self, stored: DataFrame, archive: DataFrame) -> None:
         """A file arrived when its version was published. Copy times would make every backfill look late."""
         stored = stored.select(*FILE, "object_key")
-        published = archive.join(stored, FILE).groupBy("object_key", _digest()).agg(F.max("published_at").alias("sent_at"))
+        versions = archive.join(stored, FILE).groupBy("object_key", _digest())
+        published = versions.agg(F.max("published_at").alias("sent_at"))
         self._record(stored.select("object_key"), published)
 
     def _record(self, keys: DataFrame, sources: DataFrame) -> None:
@@ -126,7 +129,9 @@ class BronzeZone:
         """Add ``stored_at`` and ``body`` to rows that name stored files. No folder is listed."""
         return fetch_objects(self.folder, files)
 
-    def scan(self, locations: Sequence[int] | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
+    def scan(
+        self, locations: Sequence[int] | None = None, start: date | None = None, end: date | None = None
+    ) -> DataFrame:
         """One row per file that lies under an archive key, with its ``body``; this needs no ledger.
 
         Files with other names, such as leftovers of an interrupted copy, and unreadable ones are passed over.

@@ -72,7 +72,8 @@ class GoldZone:
     ) -> None:
         """Replace all three tables for an inclusive range of ``days``, or for all days. Other days are not touched."""
         if days:
-            incidents, alerts, fused = (rows.where(F.col("local_date").between(*days)) for rows in (incidents, alerts, fused))
+            in_days = F.col("local_date").between(*days)
+            incidents, alerts, fused = incidents.where(in_days), alerts.where(in_days), fused.where(in_days)
         if "is_alert" not in alerts.columns:
             alerts = alerts.withColumn("is_alert", F.lit(True))
         if example := alerts.where("is_alert").join(fused, SCOPED_DAY, "left_anti").select(*SCOPED_DAY).first():
@@ -88,13 +89,16 @@ class GoldZone:
             lambda: self.upsert_fused(fused, days),
         )
 
-    def upsert_fused(self, fused: DataFrame, days: tuple[date, date] | None = None, within: DataFrame | None = None) -> None:
+    def upsert_fused(
+        self, fused: DataFrame, days: tuple[date, date] | None = None, within: DataFrame | None = None
+    ) -> None:
         """Make ``fused`` the standing alerts: of these ``days`` if given, and of the keys in ``within`` if given.
 
         A stored alert that is no longer raised is kept and marked as withdrawn, since someone may have acted on
         it. Only days on which something changed are rewritten, so repeating a call touches no file.
         """
-        table, fresh = self.fused_alerts, fused.select(*SCOPED_DAY, "z", *fusion.VERDICT, F.lit(False).alias("withdrawn"))
+        table = self.fused_alerts
+        fresh = fused.select(*SCOPED_DAY, "z", *fusion.VERDICT, F.lit(False).alias("withdrawn"))
         self._describe_fusion()
         table.recover()
         if not table.is_empty():
@@ -113,7 +117,7 @@ class GoldZone:
         return self.folder.spark.range(1).select(F.explode(days_from_to(F.lit(start), F.lit(end))).alias("local_date"))
 
     def tables(self, start: date, end: date) -> dict[str, DataFrame]:
-        """The tables by their SQL names, limited to an inclusive date range; withdrawn alerts have a name of their own."""
+        """The tables by their SQL names, for an inclusive date range; withdrawn alerts have a name of their own."""
         if start is None or end is None or start > end:
             raise ValueError("a read of gold needs a date range whose start is not after its end")
         fused = self.fused_alerts.read(start, end)

@@ -47,7 +47,8 @@ def store_objects(root: Folder, files: DataFrame) -> None:
                     system.move(partial, target)
             yield batch.select(["object_key"])
 
-    spread = files.select("object_key", F.col("body").cast("binary")).repartition(writer_tasks(root.spark), "object_key")
+    bodies = files.select("object_key", F.col("body").cast("binary"))
+    spread = bodies.repartition(writer_tasks(root.spark), "object_key")
     spread.mapInArrow(store, "object_key string").write.format("noop").mode("append").save()
 
 

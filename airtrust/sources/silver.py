@@ -61,7 +61,7 @@ class SilverZone:
         self.table.upsert(rows, LOCATION_DAY, replaced=days)
 
     def merge_files(self, files: DataFrame, unit_factors: DataFrame) -> None:
-        """Conform files, at most one per location-day, put them in place of their days, and check that no line is lost."""
+        """Conform files, one per location-day, put them in place of their days, and check that no line is lost."""
         lines, rows = concurrently(
             self.folder.spark,
             lambda: materialize(file_structures(files).select(*FILE, "row_count").toDF(*LOCATION_DAY, "row_count")),

@@ -116,11 +116,9 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The table's columns, null where ``rows`` lacks them, and its partition columns."""
-        present = set(rows.columns)
-        columns = [
-            f"CAST({column.name if column.name in present else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
-            for column in self._struct
-        ]
+        values = dict.fromkeys(self._struct.names, "NULL") | {name: name for name in rows.columns}
+        types = {column.name: column.dataType.simpleString() for column in self._struct}
+        columns = [f"CAST({values[name]} AS {data_type}) AS {name}" for name, data_type in types.items()]
         return rows.selectExpr(*columns).withColumns(dict(self.partitions))
 
     @property

@@ -26,7 +26,9 @@ def files_to_silver(versions: DataFrame, unit_factors: DataFrame, silver: Silver
 
 def delivery_monitor(fetches: DataFrame, stations: DataFrame, folder: Folder) -> DataFrame:
     """Keep a ledger of each file's attempts, last status, first arrival and ``delivery``, and return it."""
-    schema = "location_id bigint, file_date date, attempts bigint, last_status int, arrived_at timestamp, delivery string"
+    schema = (
+        "location_id bigint, file_date date, attempts bigint, last_status int, arrived_at timestamp, delivery string"
+    )
     ledger = daily_table(folder / "ledger", schema, ["location_id"], day="file_date")
     files = (
         fetches.select("fetch_id", *FILE, "fetched_at", "http_status")

@@ -34,7 +34,10 @@ def regional_windows(
         raise ValueError("a window must be a whole number of slides long")
     identity = [*SENSOR, "datetime_utc", "value"]
     seen = reading_log(folder / "readings", "value double")
-    schema = "region_id bigint, parameter string, window_start timestamp, readings bigint, total double, peak double, batch bigint"
+    schema = (
+        "region_id bigint, parameter string, window_start timestamp, "
+        "readings bigint, total double, peak double, batch bigint"
+    )
     windows = Table(folder / "windows", schema, {"utc_date": utc_date("window_start")}, _WINDOW)
 
     def pooled(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,7 +52,8 @@ def regional_windows(
         single = {"readings": F.lit(1), "total": F.col("value"), "peak": F.col("value")}
         slide = F.window("datetime_utc", f"{slide_hours} hours")["start"]
         slides = pooled(in_regions(fresh, stations).withColumns({**single, "window_start": slide}), _WINDOW)
-        covering = slides.withColumn("window_start", F.window("window_start", f"{hours} hours", f"{slide_hours} hours")["start"])
+        overlapping = F.window("window_start", f"{hours} hours", f"{slide_hours} hours")
+        covering = slides.withColumn("window_start", overlapping["start"])
         accumulate(windows, covering, _WINDOW, number, lambda rows: pooled(rows, _WINDOW))
 
     run_available(usable_readings(readings).dropna(subset="datetime_utc").select(*identity), folder, update)

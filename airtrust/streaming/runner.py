@@ -40,7 +40,8 @@ def accumulate(
     """
     additions = materialize(additions)
     stored = table.read_around(additions).join(additions, list(keys), "left_semi")
-    rows = stored.drop("batch").unionByName(additions).join(stored.where(F.col("batch") >= batch), list(keys), "left_anti")
+    updated = stored.where(F.col("batch") >= batch)
+    rows = stored.drop("batch").unionByName(additions).join(updated, list(keys), "left_anti")
     table.upsert(materialize(combine(rows).withColumn("batch", F.lit(batch))), keys)
 
 
@@ -51,7 +52,7 @@ def sensor_table(folder: Folder, columns: str) -> Table:
 
 
 def reading_log(folder: Folder, columns: str) -> Table:
-    """Readings by UTC day and batch: a late reading costs a look at its own day, and a repeated batch replaces itself."""
+    """Readings by UTC day and batch: a late one costs a look at its own day, and a repeated batch replaces itself."""
     partitions = {"utc_date": utc_date("datetime_utc"), "batch": F.col("batch")}
     schema = f"location_id bigint, parameter string, sensor_id bigint, datetime_utc timestamp, {columns}, batch bigint"
     return Table(folder, schema, partitions, [*SENSOR, "datetime_utc"])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import HOUR_SECONDS, seconds_between, time_slot
+from airtrust.functions.expressions import named
 from airtrust.functions.stats import is_true
 from airtrust.operators.readings import IS_IMPOSSIBLE, timed_readings
 from airtrust.operators.stuck import STUCK_RUN_LENGTH
@@ -58,7 +59,8 @@ def stuck_sensors(readings: DataFrame, folder: Folder, min_length: int = STUCK_R
     """Keep each sensor's latest value and the run it belongs to, and return them. A late reading may cut a run."""
     tails = sensor_table(folder / "tails", "datetime_utc timestamp, value double")
     states = sensor_table(
-        folder / "states", "last_time timestamp, latest_value double, run_start timestamp, run_length bigint, is_stuck boolean"
+        folder / "states",
+        "last_time timestamp, latest_value double, run_start timestamp, run_length bigint, is_stuck boolean",
     )
 
     def update(batch: DataFrame, _: int) -> None:
@@ -85,19 +87,20 @@ def merge_sessions(spans: DataFrame, gap_hours: int) -> DataFrame:
         spans.withColumn("after_silence", seconds_between(reached, "start_time") > gap_hours * HOUR_SECONDS)
         .withColumn("session", F.count_if("after_silence").over(order))
         .groupBy(*SENSOR, "session")
-        .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("readings").alias("readings"))
+        .agg(*named(start_time="min(start_time)", end_time="max(end_time)", readings="sum(readings)"))
         .drop("session")
     )
 
 
 def reporting_sessions(readings: DataFrame, folder: Folder, gap_hours: int = 24) -> DataFrame:
     """Keep each sensor's unbroken stretches of reporting, and return them. A late reading can join two into one."""
-    sessions = sensor_table(folder / "sessions", "start_time timestamp, end_time timestamp, readings bigint, batch bigint")
+    columns = "start_time timestamp, end_time timestamp, readings bigint, batch bigint"
+    sessions = sensor_table(folder / "sessions", columns)
 
     def update(batch: DataFrame, number: int) -> None:
         # Readings in one slot of the gap's length are surely in one session, so they collapse before the shuffle.
         spans = batch.groupBy(*SENSOR, time_slot("datetime_utc", gap_hours * HOUR_SECONDS).alias("slot")).agg(
-            F.min("datetime_utc").alias("start_time"), F.max("datetime_utc").alias("end_time"), F.count("*").alias("readings")
+            *named(start_time="min(datetime_utc)", end_time="max(datetime_utc)", readings="count(*)")
         )
         accumulate(sessions, spans.drop("slot"), SENSOR, number, lambda rows: merge_sessions(rows, gap_hours))
 

@@ -26,11 +26,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # Results must not depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        # The jobs here are many and tiny: compiling and describing them costs more than running them.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.ui.explainMode": "simple",
+        # The jobs here are many and tiny: optimising their machine code would cost more than running them.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
+        "spark.driver.memory": "4g",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -16,7 +16,7 @@ from airtrust.operators import evaluation
 from airtrust.plans import training
 from airtrust.queries import evaluation as evaluation_queries
 from airtrust.scale.scratch import materialize
-from airtrust.schema import SCOPED_DAY, STATION_DAY
+from airtrust.schema import LOCATION_DAY, SCOPED_DAY, STATION_DAY
 from airtrust.sources.files import Folder
 from tests import brute_force
 from tests.builders import day, frame, rows
@@ -116,7 +116,8 @@ def test_forest_scores_depend_on_the_seed_but_not_on_row_order(features, ranked)
 def test_agreement_is_tallied_and_recorded_on_the_card(ranked, detectors):
     scored = in_key_order(ranked).query("scope == 'station' and parameter == 'pm25'")
     by_lof, by_dbscan = scored["lof"] >= 1.5, scored["dbscan_role"] == "noise"
-    pair = evaluation.detector_agreement(ranked).where("(scope, parameter, detector_pair) = ('station', 'pm25', 'lof_dbscan')")
+    agreement = evaluation.detector_agreement(ranked)
+    pair = agreement.where("scope = 'station' AND parameter = 'pm25' AND detector_pair = 'lof_dbscan'")
     assert rows(pair, "both_flag", "first_only", "second_only", "jaccard") == [
         (
             sum(by_lof & by_dbscan),
@@ -132,12 +133,14 @@ def test_agreement_is_tallied_and_recorded_on_the_card(ranked, detectors):
 def test_precision_of_each_ranking(spark, small_data, ranked):
     labels = expected_rows("weak_labels", small_data)
     scored = in_key_order(ranked).query("scope == 'station' and parameter == 'pm25'")
-    scored = scored.rename(columns={"scope_id": "location_id"}).merge(labels.to_pandas(), on=["location_id", "local_date"])
+    scored = scored.rename(columns={"scope_id": "location_id"}).merge(labels.to_pandas(), on=LOCATION_DAY)
     orders = {"ensemble": scored["alert_rank"], "forest": -scored["forest_score"], "lof": -scored["lof"]}
     hits = {name: scored["label"].to_numpy()[np.argsort(key.to_numpy(), kind="stable")] for name, key in orders.items()}
     found = evaluation.ensemble_precision_at_k(ranked, spark.createDataFrame(labels))
     assert rows(found, "ranking", "k", "hits", "base_rate") == [
-        (name, k, hits[name][:k].sum(), pytest.approx(scored["label"].mean())) for name in orders for k in evaluation.TOP_KS
+        (name, k, hits[name][:k].sum(), pytest.approx(scored["label"].mean()))
+        for name in orders
+        for k in evaluation.TOP_KS
     ]
 
 
@@ -179,7 +182,8 @@ def test_saved_detectors_score_new_points_against_the_training_points_alone(with
 def test_a_core_hidden_behind_nearer_points_is_still_found(spark):
     schema = "space string, id bigint, coords array<double>"
     queries, cores = frame(spark, schema, [("a", 1, [0.0]), ("a", 2, [5.0])]), frame(spark, schema, [("a", 7, [0.4])])
-    neighbours = frame(spark, "id bigint, neighbour_ids array<bigint>, distances array<double>", [(1, [8], [0.1]), (2, [9], [0.1])])
+    lists = "id bigint, neighbour_ids array<bigint>, distances array<double>"
+    neighbours = frame(spark, lists, [(1, [8], [0.1]), (2, [9], [0.1])])
     assert rows(dbscan.near_a_core(queries, neighbours, cores, {"a": 3})) == [(1,)]
 
 
@@ -188,7 +192,7 @@ def test_health_model_finds_on_unseen_days_what_the_rules_find(metrics, folder):
     fitted = training.fit_health_model(metrics.where(~is_new), folder)
     scored = in_key_order(training.score_health(metrics.where(is_new), folder), STATION_DAY)
 
-    assert brute_force.chance_of_outscoring(scored["anomaly_score"].to_numpy(), scored["breaks_a_rule"].to_numpy()) > 0.9
+    assert brute_force.chance_of_outscoring(scored["anomaly_score"], scored["breaks_a_rule"]) > 0.9
     assert scored["is_incident"].equals(scored["anomaly_score"] >= fitted.forests.thresholds["network"])
     with_other_rows = in_key_order(fitted.score(metrics).where(is_new), STATION_DAY)
     assert with_other_rows["anomaly_score"].equals(scored["anomaly_score"])

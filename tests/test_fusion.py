@@ -29,7 +29,8 @@ def two_towns(spark):
                 level = usual * (10 if today > 14 and town == SMOKE_TOWN else 1) + (today % 3 - 1) * (today < 14)
                 for parameter in ("pm25", "pm10"):
                     silver += readings(today, [level - 1, level + 1], location_id=town + number, parameter=parameter)
-    return Analysis(frame(spark, "measurements", silver), frame(spark, "stations", stations), frame(spark, "fetch_log", []))
+    tables = {"measurements": silver, "stations": stations, "fetch_log": []}
+    return Analysis(*(frame(spark, name, content) for name, content in tables.items()))
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def test_the_improvement_is_shown_to_come_from_the_missing_stations(two_towns):
 
 
 def test_smoke_moves_all_neighbours_and_both_particle_sizes(two_towns):
-    smoky = on_the_day(event_features(two_towns.levels, two_towns.stations)).where("scope = 'station' AND scope_id >= 200")
+    everywhere = on_the_day(event_features(two_towns.levels, two_towns.stations))
+    smoky = everywhere.where(f"scope = 'station' AND scope_id >= {SMOKE_TOWN}")
     assert rows(smoky, "agreement", "coherence", "comovement") == [(1.0, 1.0, True)] * 5
 
 
@@ -72,7 +74,8 @@ def test_the_smoke_is_one_event_per_pollutant(two_towns, fused):
 
 
 def test_each_further_incident_or_reason_lowers_trust(spark):
-    worsening = [[], [["freshness"]], [["freshness", "stuck"]], [["stuck"], ["freshness"]], [["freshness", "stuck"]] * 3]
+    both = ["freshness", "stuck"]
+    worsening = [[], [["freshness"]], [both], [["stuck"], ["freshness"]], [both] * 3]
     health = [
         (location, "pm25", day(n), 0.2, 0.4, reasons, bool(reasons))
         for n, faults in enumerate(worsening)
@@ -96,7 +99,8 @@ def far_flung_stations(spark):
 
 
 def test_neighbours_are_found_anywhere_on_the_globe(spark, far_flung_stations):
-    scores = frame(spark, "location_id bigint, parameter string, local_date date, z double", [(n, "o3", day(1), n) for n in range(10)])
+    schema = "location_id bigint, parameter string, local_date date, z double"
+    scores = frame(spark, schema, [(n, "o3", day(1), n) for n in range(10)])
     found = rows(features.with_coherence(scores, far_flung_stations), "location_id", "neighbours", "neighbour_mean_z")
     assert [row[1:] for row in found] == [(1, 1), (2, 1), (1, 1), (1, 4), (1, 3), (1, 6), (1, 5), *[(0, None)] * 3]
 

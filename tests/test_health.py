@@ -40,7 +40,8 @@ def test_variance_pooled_over_sensors_keeps_its_precision(spark):
 def test_expectation_comes_from_reporting_days_so_an_outage_is_never_the_norm(spark):
     counts = {1: 24, 2: 24, 3: 24, 4: 6, 30: 30}
     silver = frame(spark, "measurements", [row for n, count in counts.items() for row in readings(n, range(count))])
-    found = rows(completeness.sensor_completeness(SensorDays.of(silver)), "local_date", "readings_expected", "missing_rate")
+    calendar = completeness.sensor_completeness(SensorDays.of(silver))
+    found = rows(calendar, "local_date", "readings_expected", "missing_rate")
     assert [row[1:] for row in found] == [(None, None)] * 3 + [(24, 0.75)] + [(24, 1)] * 25 + [(24, -0.25)]
 
 
@@ -130,7 +131,7 @@ def test_segments_start_at_a_move_or_a_replacement_but_not_at_a_stray_fix(spark)
 @pytest.mark.parametrize("task_rows", [2, 100])
 def test_drift_statistics(with_task_rows, task_rows):
     samples = {"overlap": ([1, 2, 3, 4], [3, 4, 5, 6]), "ties": ([1, 1, 2, 2], [1, 2, 2, 2]), "alone": ([1], [])}
-    values = [(name, value, not current) for name, both in samples.items() for current in (0, 1) for value in both[current]]
+    values = [(name, value, not new) for name, both in samples.items() for new in (0, 1) for value in both[new]]
     table = frame(with_task_rows(task_rows), "name string, value double, is_baseline boolean", values)
     (_, overlap_ks, _), ties = rows(drift.compare_samples(table, ["name"]), "name", "ks", "psi")
     assert overlap_ks == 0.5
@@ -138,7 +139,8 @@ def test_drift_statistics(with_task_rows, task_rows):
 
 
 def test_reports_match_signals_through_wildcards_and_open_dates(spark):
-    signals = frame(spark, "location_id bigint, parameter string, local_date date, code string", [(1, "o3", day(5), "E3")])
+    schema = "location_id bigint, parameter string, local_date date, code string"
+    signals = frame(spark, schema, [(1, "o3", day(5), "E3")])
     platform = frame(spark, "fetch_date date, is_discontinuity boolean", [(day(9), True), (day(2), False)])
     reports = [
         (1, " e3 ", None, None, None, None),

@@ -25,7 +25,8 @@ def parsed(spark, parse, texts):
 
 
 def test_archive_key_pads_month_and_day_but_not_the_id(spark):
-    manifest = delivery.expected_manifest(frame(spark, "location_id bigint", [(42,)]), date(2024, 3, 7), date(2024, 3, 7))
+    seventh = date(2024, 3, 7)
+    manifest = delivery.expected_manifest(frame(spark, "location_id bigint", [(42,)]), seventh, seventh)
     assert rows(manifest, "object_key") == [
         ("records/csv.gz/locationid=42/year=2024/month=03/location-42-20240307.csv.gz",)
     ]
@@ -72,7 +73,8 @@ def test_fields_written_by_a_csv_writer_come_back_exactly(spark):
 
 def test_structure_changes_skip_files_without_a_header(spark):
     renamed = HEADER.replace("units", "unit")
-    changes = raw_files.structural_changes(raw_files.file_structures(files(spark, f"{HEADER}\nx\nx", "", renamed, renamed)))
+    structures = raw_files.file_structures(files(spark, f"{HEADER}\nx\nx", "", renamed, renamed))
+    changes = raw_files.structural_changes(structures)
     assert rows(changes, "file_date", "row_count", "missing_columns", "extra_columns", "schema_changed") == [
         (day(1), 2, [], [], False),
         (day(2), 0, list(RAW_COLUMNS), [], False),
@@ -103,7 +105,8 @@ def test_times_become_utc_instants(spark):
 
 
 def test_units_are_converted_and_nothing_is_dropped(spark):
-    body = "parameter,units,value\nNO2, PPM ,2\nPM2.5,\N{GREEK SMALL LETTER MU}g/m³,-5\npm25,ppm ,1\npm25,,abc\n_,ppm,3\n"
+    with_mu = "\N{GREEK SMALL LETTER MU}g/m³"
+    body = f"parameter,units,value\nNO2, PPM ,2\nPM2.5,{with_mu},-5\npm25,ppm ,1\npm25,,abc\n_,ppm,3\n"
     factors = frame(spark, "unit_factors", [("no2", "ppm", 1881.8), ("pm25", "ug/m3", 1.0)])
     silver = conform.conform_measurements(raw_files.raw_rows(files(spark, body)), factors)
     assert rows(silver, "parameter", "value", "unit") == [

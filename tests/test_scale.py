@@ -45,7 +45,7 @@ def test_a_failing_concurrent_step_is_raised(spark):
 
 
 def test_rows_of_a_huge_group_are_numbered_without_gaps(with_task_rows):
-    made = [(group, score % 7, score) for group, size in ((None, 300), ("large", 500), ("small", 5)) for score in range(size)]
+    made = [(group, n % 7, n) for group, size in ((None, 300), ("large", 500), ("small", 5)) for n in range(size)]
     table = frame(with_task_rows(40), "grp string, score int, id int", made)
     numbered = rows(number_rows(table, ["grp"], [-F.col("score"), "id"], "place"), "grp", "place", "id")
     for group in (None, "large", "small"):
@@ -76,7 +76,8 @@ def test_search_within_a_task_equals_brute_force(points, k):
 
 @pytest.mark.parametrize("task_rows", [64, 10_000])
 def test_nearest_neighbours_equal_brute_force_including_ties(with_task_rows, awkward_points, task_rows):
-    found = rows(nearest_neighbours(point_table(with_task_rows(task_rows), awkward_points), {"a": len(awkward_points)}, 10))
+    points = point_table(with_task_rows(task_rows), awkward_points)
+    found = rows(nearest_neighbours(points, {"a": len(awkward_points)}, 10))
     ids, distances = brute_force.nearest(awkward_points, 10)
     assert [row[1] for row in found] == ids.tolist()
     assert [row[2] for row in found] == distances.tolist()
@@ -85,7 +86,8 @@ def test_nearest_neighbours_equal_brute_force_including_ties(with_task_rows, awk
 def test_a_crowd_of_new_points_in_one_cell_finds_its_neighbours(with_task_rows, awkward_points):
     spark, crowd = with_task_rows(100), np.random.default_rng(1).normal(2.8, 0.01, (900, 3))
     queries = point_table(spark, crowd).union(point_table(spark, [[0, 0, 0]], "unseen").withColumn("id", F.lit(-1)))
-    stranger, *found = rows(nearest_neighbours(point_table(spark, awkward_points), {"a": len(awkward_points)}, 5, queries))
+    points = point_table(spark, awkward_points)
+    stranger, *found = rows(nearest_neighbours(points, {"a": len(awkward_points)}, 5, queries))
     assert stranger == (-1, [], [])
     assert [row[1] for row in found] == brute_force.nearest(awkward_points, 5, crowd)[0].tolist()
 
@@ -126,7 +128,8 @@ def test_sums_within_a_radius_equal_brute_force(with_task_rows, task_rows):
     places, days = random.uniform(0, 10, (200, 2)), [day(1), day(2), day(65), day(-20_000)]
     amounts = random.integers(1, 9, (200, len(days))) * (random.random((200, len(days))) < 0.8)
     present = list(zip(*np.nonzero(amounts)))
-    values = frame(spark, "id bigint, local_date date, amount bigint", [(i, days[j], amounts[i, j]) for i, j in present])
+    made = [(i, days[j], amounts[i, j]) for i, j in present]
+    values = frame(spark, "id bigint, local_date date, amount bigint", made)
     around = (brute_force.distances(places, places) <= 2) @ amounts - amounts
     found = with_sums_within(point_table(spark, places), values, [], ["amount"], 2.0)
     assert rows(found) == sorted((i, days[j], amounts[i, j], around[i, j]) for i, j in present)

@@ -20,7 +20,8 @@ def root(spark, tiny_data, tmp_path_factory):
     """Zones whose first run was stopped after fetching, after merging and while publishing, and then finished."""
     root, inputs = str(tmp_path_factory.mktemp("zones")), Inputs(spark, tiny_data)
     cli.main(["backfill", "--data", tiny_data, "--zones", root], spark)
-    for owner, step, after in ((BronzeZone, "take_in", True), (SilverZone, "merge_files", True), (GoldZone, "upsert_fused", False)):
+    stops = [(BronzeZone, "take_in", True), (SilverZone, "merge_files", True), (GoldZone, "upsert_fused", False)]
+    for owner, step, after in stops:
         with stopping_at(owner, step, after):
             scheduled_run.run(inputs, Zones.under(spark, root))
     cli.main(["run", "--data", tiny_data, "--zones", root], spark)
@@ -39,7 +40,8 @@ def test_sql_from_the_command_line(spark, tiny_data, root, tmp_path):
     statement = "SELECT count(*) AS alerts FROM fused_alerts"
     days = ["--start", "2023-01-01", "--end", "2025-01-01"]
     cli.main(["sql", "--zones", root, "--statement", statement, *days, "--output", str(tmp_path / "answer")], spark)
-    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(len(expected_rows("scheduled_run_rules_only", tiny_data)),)]
+    alerts = expected_rows("scheduled_run_rules_only", tiny_data)
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(len(alerts),)]
 
 
 def test_a_command_says_which_folder_it_lacks(spark):

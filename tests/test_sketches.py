@@ -47,6 +47,7 @@ def test_provider_drift_is_within_a_hundredth(spark, dirty_data):
         if baseline is not None:
             shares = [np.searchsorted(one, np.r_[baseline, current], "right") / len(one) for one in (baseline, current)]
             exact[provider, parameter, month] = (len(baseline), len(current), np.abs(shares[0] - shares[1]).max())
-    estimated = {(row[0] or "", *row[1:3]): row[3:] for row in health.approx_provider_drift(spark, dirty_data).collect()}
+    found = health.approx_provider_drift(spark, dirty_data).collect()
+    estimated = {(row[0] or "", *row[1:3]): row[3:] for row in found}
     assert estimated.keys() == exact.keys()
     np.testing.assert_allclose([estimated[key] for key in exact], list(exact.values()), rtol=0, atol=0.01)

@@ -1,6 +1,7 @@
 """Each live view must end where a batch over all rows would, whatever the batches and wherever it was stopped."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from airtrust.cli import STREAMS
+from airtrust.scale.parallel import concurrently
+from airtrust.sources.files import Folder
 from airtrust.sources.gold import GoldZone
 from airtrust.sources.inputs import Inputs
 from airtrust.sources.silver import SilverZone
@@ -37,23 +40,32 @@ def land(landing, name, made):
     return landing.stream(name)
 
 
-@pytest.mark.parametrize("view", STATEMENTS)
-def test_shuffled_batches_and_a_repeated_one_give_the_batch_result(view, tiny_dirty_data, landing, folder):
-    source = "fetch_log.parquet" if view == "deliveries" else "measurements.parquet"
-    shutil.copytree(tiny_dirty_data, landing.folder, ignore=shutil.ignore_patterns(source))
-    Path(landing.folder, source).mkdir()
-    everything = pq.read_table(Path(tiny_dirty_data, source))
-    comes_first = np.random.default_rng(0).random(len(everything)) < 0.6
+@pytest.fixture(scope="module")
+def views(spark, tiny_dirty_data, tmp_path_factory):
+    """Every view after two batches of randomly dealt rows, the second of which was stopped and delivered again."""
+    root, streamed = tmp_path_factory.mktemp("views"), ("measurements.parquet", "fetch_log.parquet")
+    shutil.copytree(tiny_dirty_data, root / "landing", ignore=shutil.ignore_patterns(*streamed))
+    inputs = Inputs(spark, str(root / "landing"))
+    updates = [partial(update, inputs, Folder(spark, str(root / view))) for view, update in STREAMS.items()]
 
-    pq.write_table(everything.filter(comes_first), Path(landing.folder, source, "first.parquet"))
-    STREAMS[view](landing, folder)
-    pq.write_table(everything.filter(~comes_first), Path(landing.folder, source, "second.parquet"))
+    def deliver(batch: int) -> None:
+        for name in streamed:
+            everything = pq.read_table(Path(tiny_dirty_data, name))
+            dealt = np.random.default_rng(0).integers(2, size=len(everything))
+            pq.write_to_dataset(everything.filter(dealt == batch), root / "landing" / name)
+
+    deliver(0)
+    concurrently(spark, *updates)
+    deliver(1)
     with stopping_at(Table, "upsert", after=True):
-        STREAMS[view](landing, folder)
-    result = STREAMS[view](landing, folder).withColumnRenamed("scope_id", "location_id")
+        concurrently(spark, *updates)
+    return dict(zip(STREAMS, concurrently(spark, *updates)))
+
 
+@pytest.mark.parametrize("view", STREAMS)
+def test_a_view_ends_at_the_batch_result(view, views, tiny_dirty_data):
     wanted = expected_rows(STATEMENTS[view], tiny_dirty_data)
-    assert_same_rows(result.select(*wanted.column_names).toArrow(), wanted)
+    assert_same_rows(views[view].withColumnRenamed("scope_id", "location_id")[wanted.column_names].toArrow(), wanted)
 
 
 def test_the_newest_version_wins_in_whichever_order_files_land(spark, landing, folder):
@@ -69,7 +81,8 @@ def test_the_newest_version_wins_in_whichever_order_files_land(spark, landing, f
 
 def test_a_late_reading_cuts_a_run(landing, folder):
     def state_after(made):
-        return rows(sensors.stuck_sensors(land(landing, "measurements", made), folder), "run_start", "run_length", "is_stuck")
+        states = sensors.stuck_sensors(land(landing, "measurements", made), folder)
+        return rows(states, "run_start", "run_length", "is_stuck")
 
     assert state_after(readings(1, [3, 4, 4, 4], first_hour=20) + readings(2, [4] * 4)) == [(at(1, 21), 7, True)]
     assert state_after(readings(2, [9], datetime_utc=at(2, 1.5))) == [(at(2, 2), 2, False)]

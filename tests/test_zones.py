@@ -29,7 +29,8 @@ def key(location: int, number: int) -> str:
 
 
 def snapshot(folder: Folder) -> dict[Path, tuple[int, bytes]]:
-    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder.path).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(folder.path).rglob("*"))
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in files}
 
 
 def test_ingest_keeps_copies_and_reports_and_a_second_run_changes_nothing(spark, tmp_path, caplog):
@@ -69,7 +70,8 @@ def test_a_correction_is_stored_beside_the_original_and_crawled_once(spark, fold
     for known in (published[:1], published, published):
         archive = frame(spark, "archive_files", known)
         bronze.crawl(bronze.load(bronze.take_in(archive, current_versions(archive))))
-    assert rows(bronze.ledger.read(), "object_key", "arrived_at") == [(key(1, 1), at(3)), (f"revisions/2/{key(1, 1)}", at(3, 9))]
+    arrivals = dict(rows(bronze.ledger.read(), "object_key", "arrived_at"))
+    assert arrivals == {key(1, 1): at(3), f"revisions/2/{key(1, 1)}": at(3, 9)}
     assert rows(bronze.scan(), "body") == [(published[0][-1],)]
     assert bronze.catalogue.read().count() == 2
     assert rows(bronze.structures(), "row_count") == [(2,)]
@@ -78,12 +80,14 @@ def test_a_correction_is_stored_beside_the_original_and_crawled_once(spark, fold
 def test_empty_and_damaged_files_do_not_stop_a_scan(spark, folder):
     bronze = BronzeZone(folder)
     assert bronze.scan().isEmpty()
-    bronze.adopt(frame(spark, "bronze_files", [(key(1, 1), at(1), ""), (key(1, 2), at(1), "a"), (key(2, 2), at(1), "b")]))
+    held = [(key(1, 1), at(1), ""), (key(1, 2), at(1), "a"), (key(2, 2), at(1), "b")]
+    bronze.adopt(frame(spark, "bronze_files", held))
     # Made-up bytes that are no gzip file.
     Path(folder.path, key(1, 3)).write_bytes(b"not gzip")
     assert rows(bronze.scan([1]), "file_date", "body") == [(day(1), ""), (day(2), "a")]
     assert rows(bronze.scan(start=day(2), end=day(2)), "body") == [("a",), ("b",)]
-    assert rows(bronze.load(frame(spark, "object_key string", [(key(1, 3),), (key(9, 9),)])), "body") == [(None,), ("",)]
+    damaged_and_absent = frame(spark, "object_key string", [(key(1, 3),), (key(9, 9),)])
+    assert rows(bronze.load(damaged_and_absent), "body") == [(None,), ("",)]
 
 
 @pytest.fixture
@@ -162,7 +166,8 @@ def test_republishing_some_days_spares_the_others_and_keeps_withdrawn_alerts(spa
     tables = gold.tables(day(1), day(9))
     assert rows(tables["fused_alerts"], "local_date", "status") == [(day(1), "escalated"), (day(2), "escalated")]
     assert rows(tables["withdrawn_alerts"], "local_date") == [(day(3),)]
-    assert rows(tables["scored_alerts"], "local_date") == rows(tables["quality_incidents"], "local_date") == [(day(1),), (day(2),)]
+    for name in ("scored_alerts", "quality_incidents"):
+        assert rows(tables[name], "local_date") == [(day(1),), (day(2),)]
     assert "quarantined" in folder.read_text("trust_score.md")
 
     before = snapshot(gold.fused_alerts.folder)
@@ -182,7 +187,7 @@ def test_an_alert_without_a_verdict_is_not_published(spark, folder):
 def test_sql_sees_only_its_date_range_and_cannot_be_a_command(spark, folder):
     gold = GoldZone(folder)
     publish(spark, gold, {1: "escalated", 2: "quarantined", 3: "escalated"})
-    query = "WITH shown AS (SELECT *, '{x}' AS mark FROM fused_alerts) SELECT status, mark FROM shown ORDER BY status DESC;"
+    query = "WITH shown AS (SELECT status, '{x}' AS mark FROM fused_alerts) SELECT * FROM shown ORDER BY status DESC;"
     answer = gold.sql(query, day(2), day(3))
     assert [tuple(row) for row in answer.collect()] == [("quarantined", "{x}"), ("escalated", "{x}")]
     assert not any("2024-01-01" in path for path in answer.inputFiles())
