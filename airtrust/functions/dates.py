@@ -63,11 +63,15 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def local_midnight(day: Column, timezone: Column | str) -> Column:
+    """The instant at which a day begins in a named time zone."""
+    zero = F.lit(0)
+    return F.make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, timezone)
+
+
 def delivery_deadline(file_date: Column | str, timezone: Column | str) -> Column:
     """When a daily file is due: the commitment runs from the local midnight that ends its day."""
-    day, zero = F.date_add(file_date, 1), F.lit(0)
-    midnight = F.make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, timezone)
-    return add_hours(midnight, DELIVERY_COMMITMENT_HOURS)
+    return add_hours(local_midnight(F.date_add(file_date, 1), timezone), DELIVERY_COMMITMENT_HOURS)
 
 
 def by_day(keys: Sequence[str]) -> WindowSpec:

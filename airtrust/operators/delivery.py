@@ -152,21 +152,27 @@ def platform_outage_days(fetch_log: DataFrame) -> DataFrame:
     return days.withColumn("is_discontinuity", 2 * F.col("gone_locations") >= F.col("locations"))
 
 
-def log_publications(fetch_log: DataFrame, archive: DataFrame) -> DataFrame:
-    """The fetch log plus one successful fetch for every archive version, at the time it was published.
+def publications(archive: DataFrame) -> DataFrame:
+    """The archive's versions with the size and the cleaned header line of their body in its place."""
+    names = header_names("body")
+    described = {
+        "size_bytes": F.octet_length("body").cast("bigint"),
+        "header_line": F.when(F.size(names) > 0, F.array_join(names, ",")),
+    }
+    return archive.withColumns(described).drop("body")
+
+
+def log_publications(fetch_log: DataFrame, published: DataFrame) -> DataFrame:
+    """The fetch log plus one successful fetch for each of the ``publications``, at the time it was published.
 
     Their ids lie above every 64-bit id, so at equal times they follow the logged fetches, in version order.
     """
-    names = header_names("body")
-    publications = archive.select(
-        (F.col("version_id").cast("decimal(20)") + F.lit(str(2**64)).cast("decimal(20)")).alias("fetch_id"),
-        *FILE,
-        F.col("published_at").alias("fetched_at"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        F.when(F.size(names) > 0, F.array_join(names, ",")).alias("header_line"),
-    )
-    return fetch_log.unionByName(publications)
+    as_fetches = {
+        "fetch_id": F.expr(f"version_id + {2**64}"),
+        "fetched_at": F.col("published_at"),
+        "http_status": F.lit(HTTP_OK),
+    }
+    return fetch_log.union(published.withColumns(as_fetches).select(*fetch_log.columns))
 
 
 def audit_bronze(archive: DataFrame, bronze: DataFrame) -> DataFrame:

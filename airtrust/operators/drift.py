@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrust.functions.dates import month_start, week_start
+from airtrust.functions.dates import days_from_to, month_start, week_start
 from airtrust.operators.readings import usable_readings
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.ordering import value_distribution
 from airtrust.scale.scratch import materialize
-from airtrust.schema import SERIES
+from airtrust.schema import LOCATION_DAY, SERIES
 
 PSI_BINS = 10
 PSI_THRESHOLD = 0.25
@@ -115,11 +115,13 @@ def weekly_ks_drift(silver: DataFrame) -> DataFrame:
     return weeks.drop("psi").withColumn("drifted", _ks_drifted())
 
 
-def segment_drift(silver: DataFrame, segments: DataFrame) -> DataFrame:
+def segment_drift(silver: DataFrame, segments: DataFrame, latest_date: Column) -> DataFrame:
     """Each segment of a station against the one before it. Both tests must agree for it to count as drift."""
     changed = materialize(segments.where((F.col("segment_no") > 1) | F.col("valid_to").isNotNull()))
-    covers = F.col("local_date").between(F.col("valid_from"), F.coalesce("valid_to", "local_date"))
-    readings = usable_readings(silver).join(changed, "location_id").where(covers)
+    # Joining by day instead of by range spreads a busy station over the calendar.
+    days = F.explode(days_from_to(F.col("valid_from"), F.coalesce("valid_to", latest_date))).alias("local_date")
+    segment_days = materialize(changed.select("location_id", days, "segment_no"))
+    readings = usable_readings(silver).join(segment_days, LOCATION_DAY)
     compared = compare_with_previous(readings, SERIES, "segment_no", F.col("segment_no") + 1)
     return compared.join(changed, ["location_id", "segment_no"]).select(
         *SERIES,

@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.stats import is_true, or_zero
-from airtrust.operators.fusion import ESCALATED, QUARANTINED
-from airtrust.operators.health import PLATFORM_CODE, HealthRules, rule_incidents
+from airtrust.operators.fusion import ESCALATED, QUARANTINED, fuse
+from airtrust.operators.health import (
+    DEGRADATION_CODES,
+    PLATFORM_CODE,
+    HealthRules,
+    rule_and_model_incidents,
+    rule_incidents,
+)
 from airtrust.operators.levels import in_both_scopes
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.scratch import materialize
@@ -148,6 +154,16 @@ def false_alert_reduction(fused: DataFrame, labels: DataFrame, stations: DataFra
     )
 
 
+def health_model_effect(alerts: DataFrame, scored: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
+    """``false_alert_reduction`` of the same alerts, with ``health`` judged by the rules and with the model too."""
+    judges = {"rules": rule_incidents, "rules_and_model": rule_and_model_incidents}
+    outcomes = [
+        false_alert_reduction(fuse(alerts, judge(scored), stations), labels, stations).withColumn("health", F.lit(name))
+        for name, judge in judges.items()
+    ]
+    return reduce(DataFrame.union, outcomes)
+
+
 def quarantine_threshold_sweep(fused: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
     """Reduction against retention for regional alerts, as a growing share of unhealthy stations is tolerated."""
     genuine = F.col("genuine")
@@ -174,29 +190,44 @@ def quarantine_threshold_sweep(fused: DataFrame, labels: DataFrame, stations: Da
     return settings.withColumns(shares).drop("all_false", "all_genuine")
 
 
-def validate_known_events(known_events: DataFrame, signals: DataFrame, platform_days: DataFrame) -> DataFrame:
-    """Per code, how many hand-reported events the health layer found without being told.
+def _cleaned(known_events: DataFrame) -> DataFrame:
+    """The reports with tidy codes. One about the whole platform concerns no station or parameter."""
+    reports = known_events.withColumn("code", F.upper(F.trim("code")))
+    return reports.withColumns({name: F.when(F.col("code") != PLATFORM_CODE, F.col(name)) for name in SERIES})
+
 
-    A report may leave out its station or parameter. Signals are therefore rolled up to the set of days for each
-    way of asking, and every report finds its answer in one row, however many signals it covers.
+def _days_by_place(findings: DataFrame, *kind: str) -> DataFrame:
+    """The set of ``days`` for each way in which a report can name a place, null standing for any.
+
+    Every report then finds its answer in one row, however many findings it covers.
     """
-    keys = ["code", *SERIES]
-    by_place = (
-        signals.groupingSets([keys, ["code", "location_id"], ["code", "parameter"], ["code"]], *keys)
-        .agg(F.collect_set("local_date").alias("days"))
-    )
-    platform = platform_days.where("is_discontinuity").agg(F.collect_set("fetch_date").alias("days"))
-    found = by_place.unionByName(platform.withColumn("code", F.lit(PLATFORM_CODE)), allowMissingColumns=True)
+    ways = [[*kind, *place] for place in (SERIES, ["location_id"], ["parameter"], [])]
+    return findings.groupingSets(ways, *kind, *SERIES).agg(F.collect_set("local_date").alias("days"))
+
 
-    events = known_events.withColumn("code", F.upper(F.trim("code")))
-    events = events.withColumns({name: F.when(F.col("code") != PLATFORM_CODE, F.col(name)) for name in SERIES})
+def _detection_rates(reports: DataFrame) -> DataFrame:
     detected = F.exists("days", lambda day: day.between(F.coalesce("start_date", day), F.coalesce("end_date", day)))
-    return (
-        join_null_safe(events, found, keys, "left")
-        .groupBy("code")
-        .agg(F.count("*").alias("event_count"), F.count_if(detected).alias("detected"))
-        .withColumn("detection_rate", F.col("detected") / F.col("event_count"))
-    )
+    counts = reports.groupBy("code").agg(F.count("*").alias("event_count"), F.count_if(detected).alias("detected"))
+    return counts.withColumn("detection_rate", F.col("detected") / F.col("event_count"))
+
+
+def validate_known_events(known_events: DataFrame, signals: DataFrame, platform_days: DataFrame) -> DataFrame:
+    """Per code, how many hand-reported events are covered by a signal of that code or by a platform-wide break."""
+    platform = platform_days.where("is_discontinuity").agg(F.collect_set("fetch_date").alias("days"))
+    platform = platform.withColumn("code", F.lit(PLATFORM_CODE))
+    found = _days_by_place(signals, "code").unionByName(platform, allowMissingColumns=True)
+    return _detection_rates(join_null_safe(_cleaned(known_events), found, ["code", *SERIES], "left"))
+
+
+def known_events_flagged(known_events: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per code, how many hand-reported station faults cover a day that the health model flagged.
+
+    The model names no cause, so a flag counts towards a report of any code.
+    """
+    codes = list(DEGRADATION_CODES.values())
+    reports = _cleaned(known_events).where(F.col("code").isin(codes))
+    flags = scored.where("is_incident").select(*STATION_DAY)
+    return _detection_rates(join_null_safe(reports, _days_by_place(flags), SERIES, "left"))
 
 
 def quality_model_gate(scored: DataFrame, rules: HealthRules = HealthRules()) -> DataFrame:

@@ -13,7 +13,7 @@ from airtrust.operators.levels import with_region
 from airtrust.operators.readings import SensorDays, merged_counters
 from airtrust.operators.stuck import STUCK_RUN_LENGTH, longest_runs
 from airtrust.scale.ordering import exact_quantiles
-from airtrust.schema import LOCATION_DAY, METRICS, REGION_DAY, SERIES, STATION_DAY
+from airtrust.schema import LOCATION_DAY, METRICS, REGION_DAY, STATION_DAY
 
 MODEL_REASON = "anomaly"
 

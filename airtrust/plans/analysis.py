@@ -59,7 +59,7 @@ class Analysis:
 
     @cached_property
     def segment_drift(self) -> DataFrame:
-        return drift.segment_drift(self.silver, self.segments)
+        return drift.segment_drift(self.silver, self.segments, self.days.latest_date)
 
     @cached_property
     def signals(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
 from airtrust.operators.alerts import rank_by_deviation
-from airtrust.operators.delivery import log_publications
+from airtrust.operators.delivery import log_publications, publications
 from airtrust.operators.fusion import alert_changes, fuse
 from airtrust.operators.health import HealthRules, rule_and_model_incidents
 from airtrust.plans.analysis import Analysis, deviation_alerts, event_features
@@ -67,19 +67,22 @@ class RunSettings:
 
 def take_in_files(archive: DataFrame, unit_factors: DataFrame, zones: Zones) -> None:
     """Fetch the new, late and corrected files into bronze, catalogue them, and merge them into silver."""
-    versions = materialize(zones.silver.newer_versions(archive))
+    spark = archive.sparkSession
+    versions, _ = concurrently(
+        spark,
+        lambda: materialize(zones.silver.newer_versions(archive)),
+        lambda: zones.bronze.publications.add(publications(archive)),
+    )
     if versions.isEmpty():
         return
     files = materialize(zones.bronze.load(zones.bronze.take_in(archive, versions)))
-    concurrently(
-        files.sparkSession, lambda: zones.bronze.crawl(files), lambda: zones.silver.merge_files(files, unit_factors)
-    )
+    concurrently(spark, lambda: zones.bronze.crawl(files), lambda: zones.silver.merge_files(files, unit_factors))
     zones.silver.versions.add(versions)
 
 
 def analyse_silver(inputs: Inputs, zones: Zones, rules: HealthRules = HealthRules()) -> Analysis:
     """Both layers over the stored silver, with each published version counted as an arrival."""
-    fetch_log = log_publications(inputs.table("fetch_log"), inputs.table("archive_files"))
+    fetch_log = log_publications(inputs.table("fetch_log"), zones.bronze.publications.read())
     return Analysis(zones.silver.history(), inputs.table("stations"), fetch_log, rules)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from airtrust.models.ensemble import Ensemble
 from airtrust.models.health import HealthModel
 from airtrust.operators import delivery, evaluation, injection, labels
-from airtrust.plans.analysis import deviation_alerts
+from airtrust.plans.analysis import deviation_alerts, event_features
 from airtrust.plans.stress_test import StressTest
 from airtrust.plans.training import detect_events, fit_event_detectors, fit_health_model
 from airtrust.queries.context import analyse, fresh_zones, load, stored_features, stored_levels, stored_metrics
+from airtrust.scale.parallel import concurrently
+from airtrust.scale.scratch import materialize
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,22 @@ def false_alert_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.false_alert_reduction(analysis.fused, analysis.labels, analysis.stations)
 
 
+def ensemble_false_alert_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the ensemble's alerts, with and without the health model: is the model worth what it holds back?"""
+    analysis = analyse(spark, data_dir)
+    levels, stations = analysis.levels, analysis.stations
+
+    def alerts() -> DataFrame:
+        _, scored = Ensemble.fit(event_features(levels, stations).where(F.col("parameter") == "pm25"))
+        return materialize(scored.where("is_alert"))
+
+    def health() -> DataFrame:
+        metrics = materialize(analysis.metrics)
+        return materialize(HealthModel.fit(metrics).score(metrics))
+
+    return evaluation.health_model_effect(*concurrently(spark, alerts, health), materialize(analysis.labels), stations)
+
+
 def quarantine_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """False-alert reduction against event retention as more unhealthy stations are tolerated in a region."""
     analysis = analyse(spark, data_dir)
@@ -62,6 +80,14 @@ def validate_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return HealthModel.card(fresh_zones(spark).health_model).record_report("Known events found", found)
 
 
+def quality_model_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hand-reported faults the health model flagged with no help from the rules; also recorded on its card."""
+    folder, metrics = fresh_zones(spark).health_model, stored_metrics(spark, data_dir)
+    scored = fit_health_model(metrics, folder).score(metrics)
+    found = evaluation.known_events_flagged(load(spark, data_dir, "known_events"), scored)
+    return HealthModel.card(folder).record_report("Known events flagged by the model", found)
+
+
 def quality_model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the health model notices stuck values, negatives and dropouts unprompted; also recorded on its card."""
     folder, metrics = fresh_zones(spark).health_model, stored_metrics(spark, data_dir)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrust.operators import completeness, drift, health, readings, sketches, stuck
+from airtrust.operators import clocks, completeness, drift, health, readings, sketches, stuck
 from airtrust.plans.training import fit_health_model, score_health
 from airtrust.queries.context import analyse, fresh_zones, load, stored_metrics
 from airtrust.scale.scratch import materialize
@@ -30,6 +30,11 @@ def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stuck.stuck_runs(stuck.run_pieces(silver, readings.busiest_day(silver)))
 
 
+def clock_skew_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor-days whose readings are timed outside the day of their file."""
+    return clocks.clock_skew_days(load(spark, data_dir, "measurements"), load(spark, data_dir, "stations"))
+
+
 def station_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health metrics of every station, parameter and day, as stored for the scoring stage."""
     return stored_metrics(spark, data_dir).select(*STATION_DAY, *METRICS)

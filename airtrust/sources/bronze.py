@@ -6,6 +6,7 @@ No bronze file is ever overwritten or deleted. Layout::
     revisions/<version>/   later versions of files that were already held
     strays/                files taken over from elsewhere whose key is no archive key
     ledger/                when each stored file arrived, and its digest
+    publications/          every version that the archive has offered, superseded ones included
     catalogue/             each stored file's columns and number of lines
 """
 
@@ -31,6 +32,10 @@ from airtrust.sources.table import Register
 logger = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = "object_key string, arrived_at timestamp, text_sha256 string"
+_PUBLICATIONS_SCHEMA = (
+    "version_id bigint, location_id bigint, file_date date, published_at timestamp, "
+    "size_bytes bigint, header_line string"
+)
 _CATALOGUE_SCHEMA = (
     "object_key string, location_id bigint, file_date date, stored_at timestamp, "
     "column_names array<string>, row_count bigint"
@@ -51,6 +56,10 @@ class BronzeZone:
     def ledger(self) -> Register:
         return Register(self.folder / "ledger", _LEDGER_SCHEMA, ["object_key"])
 
+    @property
+    def publications(self) -> Register:
+        return Register(self.folder / "publications", _PUBLICATIONS_SCHEMA, ["version_id"])
+
     @property
     def catalogue(self) -> Register:
         return Register(self.folder / "catalogue", _CATALOGUE_SCHEMA, ["object_key"])
@@ -127,7 +136,8 @@ class BronzeZone:
 
     def load(self, files: DataFrame) -> DataFrame:
         """Add ``stored_at`` and ``body`` to rows that name stored files. No folder is listed."""
-        return fetch_objects(self.folder, files)
+        absent = F.raise_error(F.concat(F.lit("bronze does not hold "), "object_key"))
+        return fetch_objects(self.folder, files).withColumn("body", F.coalesce("body", absent))
 
     def scan(
         self, locations: Sequence[int] | None = None, start: date | None = None, end: date | None = None

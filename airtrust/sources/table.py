@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from airtrust.functions.dates import in_range
 from airtrust.scale.joins import join_null_safe
+from airtrust.scale.ordering import task_rows
 from airtrust.sources.files import Folder, writer_tasks
 
 _READY = "ready"
 _DONE = "done"
+_ROWS_PER_FILE = 20_000_000
 
 
 @dataclass(eq=False)
@@ -66,7 +68,7 @@ class Table:
         Nothing stored is needed to compute the result, so a stopped call is made good by repeating it.
         """
         self.recover()
-        stale = set() if covering is None or self.is_empty() else self._partitions_of(covering)
+        stale = set() if covering is None or self.is_empty() else set(self._partition_sizes(covering))
         self._write(self._laid_out(rows), stale)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
@@ -79,11 +81,11 @@ class Table:
         if self.is_empty():
             self._write(self._laid_out(rows), set())
             return
-        replaced = (rows if replaced is None else replaced).select(*keys).distinct()
-        touched = self._partitions_of(replaced)
+        replaced = (rows if replaced is None else replaced).select(*keys)
+        touched = set(self._partition_sizes(replaced))
         if not touched:
             return
-        kept = join_null_safe(self._scan_partitions(touched), replaced, keys, "left_anti")
+        kept = join_null_safe(self._scan_partitions(touched), replaced.distinct(), keys, "left_anti")
         with (self.folder / "_staging").staging(_READY) as staged:
             kept.unionByName(self._laid_out(rows)).write.parquet((staged / "rows").path)
             staged.write_text("partitions", "\n".join(sorted(touched)))
@@ -103,14 +105,17 @@ class Table:
         self._write(rows, set(staged.read_text("partitions").split()))
 
     def _write(self, rows: DataFrame, stale: set[str]) -> None:
-        # Ranges, unlike hashes, spread a huge partition over many tasks and keep a small one in one file.
+        sizes, tasks = self._partition_sizes(rows), writer_tasks(self.folder.spark)
         order = [*self.partitions, *self.sort_by]
-        writer = rows.repartitionByRange(writer_tasks(self.folder.spark), *order).sortWithinPartitions(*order).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder.path, mode="overwrite", partitionBy=list(self.partitions), compression="snappy"
-        )
+        # Small partitions cost by the file and are dealt out whole. Large ones cost by the row and are cut in ranges.
+        if max(sizes.values(), default=0) <= task_rows(self.folder.spark):
+            spread = rows.repartition(tasks, *self.partitions)
+        else:
+            spread = rows.repartitionByRange(max(tasks, sum(sizes.values()) // _ROWS_PER_FILE), *order)
+        writer = spread.sortWithinPartitions(*order).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode="overwrite", partitionBy=list(self.partitions), compression="snappy")
         # A dynamic overwrite skips partitions that get no rows; their new content is an empty file.
-        for name in stale - self._partitions_of(rows) if stale else ():
+        for name in stale.difference(sizes):
             if self.folder.holds(name):
                 self._empty.drop(*self.partitions).write.parquet((self.folder / name).path, mode="overwrite")
 
@@ -126,10 +131,10 @@ class Table:
         """SQL for the folder of a row's partition."""
         return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.partitions)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """Folder names: no more than Spark itself keeps in memory to plan a scan of them."""
-        names = rows.withColumns(dict(self.partitions)).selectExpr(self._partition_name).distinct()
-        return {name for (name,) in names.collect()}
+    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """Rows per partition folder: no more entries than Spark itself keeps in memory to plan a scan of them."""
+        partitions = rows.withColumns(dict(self.partitions)).groupBy(*self.partitions).count()
+        return dict(partitions.selectExpr(self._partition_name, "count").collect())
 
     def _top_folders(self) -> list[str]:
         prefix = f"{next(iter(self.partitions))}="

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtrust.operators import evaluation, features, fusion, geography
 from airtrust.plans.analysis import Analysis, event_features
 from airtrust.scale.scratch import materialize
+from airtrust.schema import SCOPED_DAY
 from tests.builders import day, frame, readings, rows, station
 
 OUTAGE_TOWN, SMOKE_TOWN = 100, 200
@@ -66,6 +67,13 @@ def test_fusion_removes_the_false_regional_alerts_and_keeps_the_genuine(two_town
     assert rows(outcome.where("scope = 'region'"), "reduction", "retention") == [(1.0, 1.0)]
 
 
+def test_a_health_model_that_flags_smoke_is_shown_to_cost_the_genuine_alerts(two_towns, fused):
+    scored = materialize(two_towns.metrics.withColumn("is_incident", F.col("local_date") >= day(15)))
+    alerts = fused.select(*SCOPED_DAY, "z").where("scope = 'region'")
+    effect = evaluation.health_model_effect(alerts, scored, materialize(two_towns.labels), two_towns.stations)
+    assert rows(effect, "health", "retention") == [("rules", 1.0), ("rules_and_model", 0.0)]
+
+
 def test_the_smoke_is_one_event_per_pollutant(two_towns, fused):
     events = geography.pollution_event_footprints(fused, two_towns.stations)
     assert rows(events, "parameter", "start_date", "first_location_id", "station_count") == [

@@ -153,3 +153,6 @@ def test_reports_match_signals_through_wildcards_and_open_dates(spark):
     ]
     found = evaluation.validate_known_events(frame(spark, "known_events", reports), signals, platform)
     assert rows(found, "code", "event_count", "detected") == [(None, 1, 0), ("E1", 2, 1), ("E3", 4, 2)]
+    scored = signals.drop("code").selectExpr("*", "true AS is_incident")
+    flagged = evaluation.known_events_flagged(frame(spark, "known_events", reports), scored)
+    assert rows(flagged, "code", "event_count", "detected") == [("E3", 4, 2)]

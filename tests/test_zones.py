@@ -5,7 +5,7 @@ import hashlib
 from pathlib import Path
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from airtrust.operators.raw_files import current_versions
@@ -86,8 +86,9 @@ def test_empty_and_damaged_files_do_not_stop_a_scan(spark, folder):
     Path(folder.path, key(1, 3)).write_bytes(b"not gzip")
     assert rows(bronze.scan([1]), "file_date", "body") == [(day(1), ""), (day(2), "a")]
     assert rows(bronze.scan(start=day(2), end=day(2)), "body") == [("a",), ("b",)]
-    damaged_and_absent = frame(spark, "object_key string", [(key(1, 3),), (key(9, 9),)])
-    assert rows(bronze.load(damaged_and_absent), "body") == [(None,), ("",)]
+    assert rows(bronze.load(frame(spark, "object_key string", [(key(1, 3),)])), "body") == [("",)]
+    with pytest.raises(SparkRuntimeException, match="does not hold"):
+        bronze.load(frame(spark, "object_key string", [(key(9, 9),)])).collect()
 
 
 @pytest.fixture
