@@ -138,13 +138,13 @@ def _scores(points: np.ndarray, axes: np.ndarray, cuts: np.ndarray, paths: np.nd
 
 
 def _threshold(scores: np.ndarray, contamination: float) -> float:
-    """The score that flags the share of points nearest to ``contamination``, without exceeding twice that share.
+    """The score that flags the share of points nearest to ``contamination``, and at most four times that share.
 
     Equal scores are flagged together, so a tiny or uniform space may get a threshold that none of it reaches.
     """
     distinct, counts = np.unique(scores, return_counts=True)
     flagged = np.cumsum(counts[::-1])[::-1] / len(scores)
-    allowed = np.flatnonzero(flagged <= 2 * contamination)
+    allowed = np.flatnonzero(flagged <= 4 * contamination)
     if not allowed.size:
         return float(np.nextafter(distinct[-1], np.inf))
     return float(distinct[allowed[np.argmin(np.abs(flagged[allowed] - contamination))]])

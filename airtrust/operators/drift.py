@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtrust.functions.dates import days_from_to, month_start, week_start
 from airtrust.operators.readings import usable_readings
 from airtrust.scale.joins import join_null_safe
-from airtrust.scale.ordering import value_distribution
+from airtrust.scale.ordering import running_totals, value_distribution
 from airtrust.scale.scratch import materialize
 from airtrust.schema import LOCATION_DAY, SERIES
 
@@ -49,10 +49,17 @@ def _ks_drifted() -> Column:
     return F.col("ks") > KS_COEFFICIENT * F.sqrt(F.try_divide(n + m, n * m))
 
 
-def compare_samples(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``psi`` and ``ks`` of every group that has both samples; rows hold a ``value`` and ``is_baseline``."""
-    is_baseline = F.col("is_baseline").cast("bigint")
-    distribution = value_distribution(values, keys, {"baseline": is_baseline, "current": 1 - is_baseline})
+def compare_with_previous(values: DataFrame, series: Sequence[str], period: str, following: Column) -> DataFrame:
+    """``psi`` and ``ks`` of each period's ``value`` against the period before; ``following`` is a row's next period."""
+    keys, none = [*series, period], F.lit(0).cast("bigint")
+    # A period is the current sample of its own comparison and the baseline of the next. Only counts are copied.
+    roles = F.array(
+        F.struct(F.col(period), none.alias("baseline"), F.col("count").alias("current")),
+        F.struct(following.alias(period), F.col("count").alias("baseline"), none.alias("current")),
+    )
+    counts = values.groupBy(*keys, "value").count().select(*series, "value", F.inline(roles))
+    members = values.select(*series, F.explode(F.array(F.col(period), following)).alias(period))
+    distribution = running_totals(counts, keys, ["value"], ["baseline", "current"], sized_by=members)
     gap = F.try_divide("baseline_upto", "baseline_total") - F.try_divide("current_upto", "current_total")
     return (
         distribution.where("baseline_total > 0 AND current_total > 0")
@@ -68,15 +75,6 @@ def compare_samples(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_with_previous(values: DataFrame, keys: Sequence[str], period: str, following: Column) -> DataFrame:
-    """Compare each period's values with those of the period before; ``following`` is the period after a row's."""
-    roles = F.array(
-        F.struct(F.col(period), F.lit(False).alias("is_baseline")),
-        F.struct(following.alias(period), F.lit(True).alias("is_baseline")),
-    )
-    return compare_samples(values.select(*keys, "value", F.inline(roles)), [*keys, period])
-
-
 def psi_drift(baseline: DataFrame, current: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """The stability index of each ``period`` of ``current`` against one fixed baseline per group.
 

@@ -13,6 +13,7 @@ from airtrust.functions.dates import DAY_SECONDS, HOUR_SECONDS, by_day, time_slo
 from airtrust.functions.stats import z_score
 from airtrust.operators.readings import SensorDays, usable_readings
 from airtrust.scale.ordering import exact_quantiles
+from airtrust.scale.parallel import task_count
 from airtrust.schema import REGION_DAY, SCOPED_DAY, SERIES, STATION_DAY
 
 BASELINE_DAYS = 14
@@ -87,7 +88,8 @@ def scoped_deviation(levels: DataFrame, stations: DataFrame, baseline_days: int
     """The level and deviation of every station and region. In a region, all stations weigh the same."""
     scoped = in_both_scopes(levels, stations).groupBy(*SCOPED_DAY).agg(F.avg("level").alias("level"))
     # One place's series stay together, so that comparing its pollutants afterwards needs no further shuffle.
-    return with_deviation(scoped.repartition("scope_id", "scope"), ["scope_id", "scope", "parameter"], baseline_days)
+    places = scoped.repartition(task_count(levels.sparkSession), "scope_id", "scope")
+    return with_deviation(places, ["scope_id", "scope", "parameter"], baseline_days)
 
 
 def regional_levels(levels: DataFrame, stations: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from airtrust.models.ensemble import Ensemble
 from airtrust.models.health import HealthModel
 from airtrust.operators import delivery, evaluation, injection, labels
+from airtrust.plans import fault_trials
 from airtrust.plans.analysis import deviation_alerts, event_features
-from airtrust.plans.stress_test import StressTest
 from airtrust.plans.training import detect_events, fit_event_detectors, fit_health_model
 from airtrust.queries.context import analyse, fresh_zones, load, stored_features, stored_levels, stored_metrics
 from airtrust.scale.parallel import concurrently
@@ -100,46 +100,50 @@ def holdout_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return injection.holdout_partitions(load(spark, data_dir, "measurements"))
 
 
+def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injection.held_out(load(spark, data_dir, "measurements"))
+
+
 def inject_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings with some deleted."""
-    return injection.inject_deletion(load(spark, data_dir, "measurements"))
+    return injection.inject_deletion(injection.with_hits(_held_out(spark, data_dir)))
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings flooded with null values."""
-    return injection.inject_nulls(load(spark, data_dir, "measurements"))
+    return injection.inject_nulls(injection.with_hits(_held_out(spark, data_dir)))
 
 
 def inject_stuck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings with runs of one frozen value."""
-    return injection.inject_stuck(load(spark, data_dir, "measurements"))
+    return injection.inject_stuck(injection.with_hits(_held_out(spark, data_dir)))
 
 
 def inject_unit_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings with milligrams under the microgram label."""
-    return injection.inject_unit_flip(load(spark, data_dir, "measurements"))
+    return injection.inject_unit_flip(injection.with_hits(_held_out(spark, data_dir)))
 
 
 def inject_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings with their distribution shifted."""
-    return injection.inject_shift(load(spark, data_dir, "measurements"))
+    return injection.inject_shift(_held_out(spark, data_dir), load(spark, data_dir, "measurements"))
 
 
 def inject_partition_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings with whole location-days removed."""
-    return injection.inject_partition_removal(load(spark, data_dir, "measurements"))
+    return injection.inject_partition_removal(_held_out(spark, data_dir))
 
 
 def inject_time_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings with their clocks skewed."""
-    return injection.inject_time_skew(load(spark, data_dir, "measurements"), load(spark, data_dir, "stations"))
+    return injection.inject_time_skew(_held_out(spark, data_dir), load(spark, data_dir, "stations"))
 
 
 def rule_detection_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health rules' precision and recall for each kind and severity of injected corruption."""
-    return StressTest(analyse(spark, data_dir)).rule_detection()
+    return fault_trials.rule_detection(analyse(spark, data_dir))
 
 
 def precision_recall_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health model's precision and recall curves for each kind and severity of injected corruption."""
-    return StressTest(analyse(spark, data_dir)).model_curves()
+    return fault_trials.model_curves(analyse(spark, data_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airtrust.operators import conform, delivery, profiling, raw_files
 from airtrust.queries.context import fresh_zones, load, zones_with_history
+from airtrust.scale.parallel import task_count
 from airtrust.sources.bronze import BronzeZone
-from airtrust.sources.files import writer_tasks
 
 # The period that the queries cover unless they are given another: the history, then the days still to take in.
 HISTORY_START = date(2023, 12, 25)
@@ -20,7 +20,7 @@ INTAKE_END = date(2024, 4, 2)
 def _archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current files, spread over all cores: their text is far larger than its compressed size suggests."""
     files = raw_files.current_files(load(spark, data_dir, "archive_files"))
-    return files.repartition(writer_tasks(spark), "version_id")
+    return files.repartition(task_count(spark), "version_id")
 
 
 def _bronze_files(spark: SparkSession, data_dir: str, bronze: BronzeZone) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtrust.scale.arrays import join_labels, matrix
 from airtrust.scale.box_tree import PointIndex
 from airtrust.scale.ordering import task_rows
+from airtrust.scale.parallel import task_count
 from airtrust.scale.scratch import materialize
 
 # The most grid boxes that a tile and its margin span; far fewer are ever occupied.
@@ -103,6 +104,7 @@ def _pair_boxes(boxes: DataFrame, grid: list[str], radius: float, reach: int) ->
     for axis in grid:
         tiles = [F.floor((F.col(axis) + width // 2 - shift) / width) for shift in (reach, 0)]
         boxes = boxes.withColumn(axis, F.explode(F.sequence(*tiles)))
+    boxes = boxes.repartition(task_count(boxes.sparkSession), "space", *grid)
     boxes = boxes.withColumn("company", F.count("*").over(Window.partitionBy("space", *grid))).where("company > 1")
     schema = "space string, src bigint, dst bigint, linked boolean"
     return boxes.groupBy("space", *grid).applyInArrow(lambda tile: _pair_in_tile(tile, radius), schema)

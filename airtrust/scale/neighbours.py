@@ -117,6 +117,7 @@ def _meet(
 def in_tasks(points: DataFrame, cells: Cells, *also: str) -> GroupedData:
     """Group by cell over a fixed number of tasks. Searching is heavy for its bytes, so they must not be coalesced."""
     keyed = points.withColumn("task", F.concat_ws("/", *_CELL, *also))
+    # Renaming gives the columns new identities, without which a table cannot be cogrouped with itself.
     return keyed.toDF(*keyed.columns).repartition(cells.tasks, "task").groupBy("task")
 
 

@@ -33,8 +33,8 @@ def running_totals(
 ) -> DataFrame:
     """For each weight column ``w``, add ``w_upto`` (the sum up to this row) and ``w_total`` within the group.
 
-    ``order`` must be unique within a group. Group sizes are counted on ``sized_by``, which should be cheap
-    to read and have no fewer rows per group; by default that is ``rows`` itself.
+    Rows that tie in ``order`` get the same totals; no range can part them, so they must be few. Group sizes are
+    counted on ``sized_by``, which should be cheap to read and have no fewer rows per group; by default on ``rows``.
     """
     limit = task_rows(rows.sparkSession)
     crowded = (rows if sized_by is None else sized_by).groupBy(*keys).count().where(F.col("count") > limit)
@@ -54,7 +54,7 @@ def _window_totals(
 ) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     frames = {
-        "upto": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "upto": group.rangeBetween(Window.unboundedPreceding, Window.currentRow),
         "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     return rows.withColumns(

@@ -1,15 +1,22 @@
-"""Run independent Spark jobs at the same time, so that the last tasks of one do not leave the cluster idle."""
+"""Keep the whole cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share work that is heavy for its bytes, which adaptive execution would pile into few."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """The results of all steps, in order. If one fails, its error is raised once the others have ended."""
+    """Run independent jobs at once and return their results in order. An error is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

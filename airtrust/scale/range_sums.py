@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import matrix, squared_distances
 from airtrust.scale.cells import plan_cells
+from airtrust.scale.parallel import task_count
 
 _CELL_PLACES = 1024
 _BLOCK_DAYS = 64
@@ -31,7 +32,7 @@ def with_sums_within(
     routes = places.select(
         "id", "coords", cells.home().alias("home"), F.explode(cells.within(F.lit(radius))).alias("reached")
     ).withColumns({"first_cell": F.least("home", "reached"), "second_cell": F.greatest("home", "reached")})
-    row_keys, block = ["id", *keys, "local_date"], ["first_cell", "second_cell", *keys, "period"]
+    row_keys = ["id", *keys, "local_date"]
     totals = [*columns, *(f"{name}_around" for name in columns)]
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -53,8 +54,9 @@ def with_sums_within(
     return (
         values.join(routes.drop("reached"), "id")
         .withColumn("day", F.unix_date("local_date"))
-        .withColumn("period", F.floor(F.col("day") / _BLOCK_DAYS))
-        .groupBy(*block)
+        .withColumn("block", F.struct("first_cell", "second_cell", *keys, F.floor(F.col("day") / _BLOCK_DAYS)))
+        .repartition(task_count(values.sparkSession), "block")
+        .groupBy("block")
         .applyInArrow(add_up, schema)
         .groupBy(*row_keys)
         .agg(*[F.sum(name).alias(name) for name in totals])

@@ -7,6 +7,9 @@ executor, readers prune its columns, and the planner knows its true size when it
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PROCESS_TOKEN = uuid.uuid4().hex[:12]
 _CREATING = threading.Lock()
+_SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return Folder(spark, path)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _temporary_folder(Folder(spark, Path(tempfile.gettempdir()).as_uri()))
 
@@ -37,11 +41,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, bound to ``spark`` if one is given."""
     spark = spark or rows.sparkSession
-    path = (_temporary_folder(shared_folder(spark)) / uuid.uuid4().hex).path
+    path = (_current_folder(spark) / uuid.uuid4().hex).path
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends, rather than when the application does."""
+    with _current_folder(spark).staging() as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
+def _current_folder(spark: SparkSession) -> Folder:
+    return _SCOPE.get() or _temporary_folder(shared_folder(spark))
+
+
 def _temporary_folder(parent: Folder) -> Folder:
     """This application's own sub-folder, which is made here and removed when the application ends."""
     folder = parent / f"airtrust-{parent.spark.sparkContext.applicationId}-{_PROCESS_TOKEN}"

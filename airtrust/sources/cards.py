@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from airtrust.scale.scratch import materialize
 from airtrust.sources.files import Folder
 
-_MAX_CARD_ROWS = 2000
+_MAX_CARD_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,11 @@ class Card:
         self.record_text(section, _markdown_table(["name", "value"], facts.items()))
 
     def record_report(self, section: str, report: DataFrame) -> DataFrame:
-        """Record a small summary table, and return it as it was recorded so that it is not computed again."""
+        """Show a summary table on the card, and return all of it, stored so that it is not computed again."""
         stored = materialize(report)
         rows = stored.orderBy(*stored.columns).take(_MAX_CARD_ROWS + 1)
-        if len(rows) > _MAX_CARD_ROWS:
-            raise ValueError(f"a card holds summaries of at most {_MAX_CARD_ROWS} rows")
-        self.record_text(section, _markdown_table(stored.columns, rows))
+        note = f"\n\nOnly the first {_MAX_CARD_ROWS} rows are shown." if len(rows) > _MAX_CARD_ROWS else ""
+        self.record_text(section, _markdown_table(stored.columns, rows[:_MAX_CARD_ROWS]) + note)
         return stored
 
     def read(self) -> str:

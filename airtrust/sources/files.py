@@ -8,11 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
-def writer_tasks(spark: SparkSession) -> int:
-    """How many tasks share work whose cost lies in the number of files, which adaptive execution cannot see."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 @dataclass(frozen=True)
 class Folder:
     """A folder that holds markers, manifests or model cards. Table data goes through Spark's own writers."""
@@ -70,13 +65,13 @@ class Folder:
         system.deleteOnExit(path)
 
     @contextmanager
-    def staging(self, marker: str) -> Iterator["Folder"]:
+    def staging(self, *markers: str) -> Iterator["Folder"]:
         """A new sub-folder that is removed if the block succeeds, and left for recovery if it does not.
 
-        The ``marker`` file goes first, so that a half-removed folder is never taken for a complete one.
+        Its ``markers`` go first, so that a half-removed folder is never taken for a complete one.
         """
         folder = self / uuid.uuid4().hex
         yield folder
-        for own in (folder / marker, folder):
+        for own in (*(folder / marker for marker in markers), folder):
             system, path = own._locate()
             system.delete(path, True)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtrust.sources.files import Folder, writer_tasks
+from airtrust.scale.parallel import task_count
+from airtrust.sources.files import Folder
 
 _FILES_PER_BATCH = 64
 
@@ -48,7 +49,7 @@ def store_objects(root: Folder, files: DataFrame) -> None:
             yield batch.select(["object_key"])
 
     bodies = files.select("object_key", F.col("body").cast("binary"))
-    spread = bodies.repartition(writer_tasks(root.spark), "object_key")
+    spread = bodies.repartition(task_count(root.spark), "object_key")
     spread.mapInArrow(store, "object_key string").write.format("noop").mode("append").save()
 
 
@@ -76,5 +77,5 @@ def fetch_objects(root: Folder, keys: DataFrame) -> DataFrame:
                 yield few.append_column("stored_at", times).append_column("body", bodies)
 
     schema = StructType([*keys.schema, *StructType.fromDDL("stored_at timestamp, body binary")])
-    fetched = keys.repartition(writer_tasks(root.spark), "object_key").mapInArrow(fetch, schema)
+    fetched = keys.repartition(task_count(root.spark), "object_key").mapInArrow(fetch, schema)
     return fetched.withColumn("body", F.col("body").cast("string"))

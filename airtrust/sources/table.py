@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from airtrust.functions.dates import in_range
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.ordering import task_rows
-from airtrust.sources.files import Folder, writer_tasks
+from airtrust.scale.parallel import task_count
+from airtrust.sources.files import Folder
 
 _READY = "ready"
 _DONE = "done"
@@ -105,7 +106,7 @@ class Table:
         self._write(rows, set(staged.read_text("partitions").split()))
 
     def _write(self, rows: DataFrame, stale: set[str]) -> None:
-        sizes, tasks = self._partition_sizes(rows), writer_tasks(self.folder.spark)
+        sizes, tasks = self._partition_sizes(rows), task_count(self.folder.spark)
         order = [*self.partitions, *self.sort_by]
         # Small partitions cost by the file and are dealt out whole. Large ones cost by the row and are cut in ranges.
         if max(sizes.values(), default=0) <= task_rows(self.folder.spark):

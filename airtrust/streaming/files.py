@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.operators.delivery import HTTP_OK, has_status, with_deadline
+from airtrust.scale.parallel import task_count
 from airtrust.scale.scratch import materialize
 from airtrust.schema import FILE
-from airtrust.sources.files import Folder, writer_tasks
+from airtrust.sources.files import Folder
 from airtrust.sources.silver import SilverZone
 from airtrust.sources.table import daily_table
 from airtrust.streaming.runner import run_available
@@ -18,7 +19,7 @@ def files_to_silver(versions: DataFrame, unit_factors: DataFrame, silver: Silver
     def merge(batch: DataFrame, _: int) -> None:
         newer = materialize(silver.newer_versions(batch))
         files = batch.join(newer, "version_id", "left_semi")
-        silver.merge_files(files.repartition(writer_tasks(batch.sparkSession), "version_id"), unit_factors)
+        silver.merge_files(files.repartition(task_count(batch.sparkSession), "version_id"), unit_factors)
         silver.versions.add(newer)
 
     run_available(versions, silver.folder, merge)

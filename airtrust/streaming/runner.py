@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import utc_date
-from airtrust.scale.scratch import materialize
+from airtrust.scale.scratch import materialize, scratch_scope
 from airtrust.schema import SENSOR
 from airtrust.sources.files import Folder
 from airtrust.sources.table import Table
@@ -18,8 +18,13 @@ def run_available(
     stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Pass each batch that has not been processed yet to ``handle``, as a stored table with its number, then stop."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(folder.spark):
+            handle(materialize(batch, folder.spark), number)
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(materialize(batch, folder.spark), number))
+        stream.writeStream.foreachBatch(process)
         .outputMode(output_mode)
         .option("checkpointLocation", (folder / "checkpoint").path)
         .trigger(availableNow=True)

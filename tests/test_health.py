@@ -131,9 +131,10 @@ def test_segments_start_at_a_move_or_a_replacement_but_not_at_a_stray_fix(spark)
 @pytest.mark.parametrize("task_rows", [2, 100])
 def test_drift_statistics(with_task_rows, task_rows):
     samples = {"overlap": ([1, 2, 3, 4], [3, 4, 5, 6]), "ties": ([1, 1, 2, 2], [1, 2, 2, 2]), "alone": ([1], [])}
-    values = [(name, value, not new) for name, both in samples.items() for new in (0, 1) for value in both[new]]
-    table = frame(with_task_rows(task_rows), "name string, value double, is_baseline boolean", values)
-    (_, overlap_ks, _), ties = rows(drift.compare_samples(table, ["name"]), "name", "ks", "psi")
+    values = [(name, week, value) for name, weeks in samples.items() for week in (0, 1) for value in weeks[week]]
+    table = frame(with_task_rows(task_rows), "name string, week int, value double", values)
+    compared = drift.compare_with_previous(table, ["name"], "week", table["week"] + 1)
+    (_, overlap_ks, _), ties = rows(compared, "name", "ks", "psi")
     assert overlap_ks == 0.5
     assert ties == ("ties", 0.25, pytest.approx(0.274653, abs=1e-6))
 

@@ -1,5 +1,7 @@
 """The building blocks, with limits so low that even these few rows take the paths meant for huge groups."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -14,7 +16,8 @@ from airtrust.scale.neighbours import nearest_neighbours
 from airtrust.scale.ordering import exact_quantiles, number_rows
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.range_sums import with_sums_within
-from airtrust.scale.scratch import materialize
+from airtrust.scale.scratch import materialize, scratch_scope, shared_folder
+from airtrust.sources.files import Folder
 from tests import brute_force
 from tests.builders import day, frame, rows
 
@@ -38,6 +41,21 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(spark.range(2)))
+        assert inside.count() == 2
+    assert not any(Folder(spark, path).exists() for path in inside.inputFiles())
+    assert outside.count() == 1
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failing_concurrent_step_is_raised(spark):
     assert concurrently(spark, lambda: 1, spark.range(2).count) == [1, 2]
     with pytest.raises(ZeroDivisionError):
