@@ -7,6 +7,8 @@ header, so they are read as text and cut up with these expressions instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtrust.functions.text import lower_case, non_empty
+
 # A byte-order mark and empty lines, if any, then the header line, which is the group.
 _HEADER = r"\A\x{FEFF}?(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 # A field and the comma after it. A field whose quoting is broken simply ends at the next comma.
@@ -28,9 +30,9 @@ def unquote(field: Column) -> Column:
 
 def header_names(body: Column | str) -> Column:
     """A file's column names, unquoted, trimmed and lower-cased; empty if it has no header."""
-    fields = split_fields(F.nullif(F.regexp_extract(body, _HEADER, 1), F.lit("")))
-    names = F.transform(fields, lambda name: F.lower(F.trim(unquote(F.trim(name)))))
-    return F.coalesce(names, F.array())
+    fields = split_fields(non_empty(F.regexp_extract(body, _HEADER, 1)))
+    names = F.transform(fields, lambda name: F.trim(unquote(F.trim(name))))
+    return F.coalesce(F.transform(names, lower_case), F.array())
 
 
 def data_lines(body: Column | str) -> Column:

@@ -3,17 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtrust.functions.text import lower_case, non_empty
+
 _DIGITS = r"\A[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _WALL_CLOCK = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
-def non_empty(text: Column) -> Column:
-    """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
-
-
 def finite(number: Column) -> Column:
     """Null in place of an infinity or NaN."""
     return F.when(F.abs(number) < float("inf"), number)
@@ -38,9 +35,9 @@ def parse_instant(text: Column) -> Column:
 
 def parameter_name(text: Column) -> Column:
     """One spelling per parameter: ``PM2.5`` and ``pm2_5`` both become ``pm25``."""
-    return non_empty(F.regexp_replace(F.lower(text), "[^a-z0-9]", ""))
+    return non_empty(F.regexp_replace(lower_case(text), "[^a-z0-9]", ""))
 
 
 def unit_spelling(text: Column) -> Column:
     """A unit in lower-case ASCII, as conversion tables spell it. Both the micro sign and Greek mu become u."""
-    return non_empty(F.translate(F.lower(F.trim(text)), "µμ³", "uu3"))
+    return non_empty(F.translate(lower_case(F.trim(text)), "µμ³", "uu3"))

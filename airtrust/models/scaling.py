@@ -1,5 +1,6 @@
 """Standardise model inputs with statistics from the training rows."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,10 +14,7 @@ _MIN_DEVIATION = 1e-9
 
 def per_space(values: Mapping[str, float]) -> Column:
     """The value that belongs to each row's ``space``; null for a space that has none."""
-    if not values:
-        return F.lit(None).cast("double")
-    lookup = F.map_from_arrays(F.lit(list(values)), F.lit([float(value) for value in values.values()]))
-    return F.try_element_at(lookup, "space")
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), "map<string, double>"), "space")
 
 
 @dataclass(frozen=True)

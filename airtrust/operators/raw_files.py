@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrust.functions.csv_text import data_lines, header_names, split_fields, unquote
-from airtrust.functions.parsing import non_empty
 from airtrust.functions.stats import is_true
+from airtrust.functions.text import non_empty
 from airtrust.schema import FILE, RAW_COLUMNS
 
 
@@ -26,11 +26,11 @@ def raw_rows(files: DataFrame) -> DataFrame:
     Columns are bound by the names in each file's own header. Absent columns, absent fields and empty fields
     are null; other columns and surplus fields are ignored. No line is ever rejected.
     """
-    positions = F.transform(_expected_columns(), lambda name: F.array_position("names", name).cast("int") - 1)
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in RAW_COLUMNS)
     lines = (
         files.withColumn("names", header_names("body"))
-        .select(F.col("location_id").alias("file_location_id"), "file_date", "body", "names")
-        .withColumn("positions", F.when(F.size("names") > 0, positions))
+        .withColumnRenamed("location_id", "file_location_id")
+        .withColumn("positions", F.expr(f"array({positions})"))
         .select("file_location_id", "file_date", "positions", F.explode(data_lines("body")).alias("line"))
         .withColumn("fields", split_fields(F.col("line")))
     )

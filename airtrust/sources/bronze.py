@@ -27,7 +27,7 @@ from airtrust.schema import FILE
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import location_table
 from airtrust.sources.objects import fetch_objects, store_objects
-from airtrust.sources.table import Register
+from airtrust.sources.table import Register, empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -147,11 +147,11 @@ class BronzeZone:
         Files with other names, such as leftovers of an interrupted copy, and unreadable ones are passed over.
         """
         records = self.folder / KEY_ROOT
-        reader = self.folder.spark.read.schema("value string, locationid bigint, year int, month int")
-        reader = reader.options(pathGlobFilter="location-*.csv.gz", ignoreCorruptFiles=True)
         if not records.exists():
             schema = "object_key string, location_id bigint, file_date date, stored_at timestamp, body string"
-            return self.folder.spark.createDataFrame([], schema)
+            return empty_table(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema("value string, locationid bigint, year int, month int")
+        reader = reader.options(pathGlobFilter="location-*.csv.gz", ignoreCorruptFiles=True)
         files = reader.text(records.path, wholetext=True).select(
             F.col("locationid").alias("location_id"),
             date_of_file(F.col("_metadata.file_name")).alias("file_date"),

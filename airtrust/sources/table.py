@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,18 @@ _DONE = "done"
 _ROWS_PER_FILE = 20_000_000
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with their types, null where ``rows`` lacks them."""
+    values = dict.fromkeys(schema.names, "NULL") | {name: name for name in rows.columns}
+    types = {column.name: column.dataType.simpleString() for column in schema}
+    return rows.selectExpr(*[f"CAST({values[name]} AS {data_type}) AS {name}" for name, data_type in types.items()])
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty."""
+    return _as_declared(spark.range(0).drop("id").limit(0), StructType.fromDDL(schema))
+
+
 @dataclass(eq=False)
 class Table:
     """A folder of ``column=value`` partitions with one writer at a time.
@@ -39,7 +51,7 @@ class Table:
 
     @cached_property
     def _empty(self) -> DataFrame:
-        return self._laid_out(self.folder.spark.range(0).drop("id").limit(0))
+        return empty_table(self.folder.spark, self.schema).withColumns(dict(self.partitions))
 
     def read(self, start: date | None = None, end: date | None = None, where: Column | None = None) -> DataFrame:
         """The rows whose first partition column, a date, lies in the range. Other folders are not even listed.
@@ -121,11 +133,7 @@ class Table:
                 self._empty.drop(*self.partitions).write.parquet((self.folder / name).path, mode="overwrite")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """The table's columns, null where ``rows`` lacks them, and its partition columns."""
-        values = dict.fromkeys(self._struct.names, "NULL") | {name: name for name in rows.columns}
-        types = {column.name: column.dataType.simpleString() for column in self._struct}
-        columns = [f"CAST({values[name]} AS {data_type}) AS {name}" for name, data_type in types.items()]
-        return rows.selectExpr(*columns).withColumns(dict(self.partitions))
+        return _as_declared(rows, self._struct).withColumns(dict(self.partitions))
 
     @property
     def _partition_name(self) -> str:
@@ -166,8 +174,10 @@ class Register:
     keys: Sequence[str]
 
     def read(self) -> DataFrame:
-        paths = [self.folder.path] if self.folder.exists() else []
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        spark = self.folder.spark
+        if not self.folder.exists():
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(self.folder.path)
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not registered yet."""
@@ -175,5 +185,4 @@ class Register:
 
     def add(self, rows: DataFrame) -> None:
         """Register the rows whose key is new, and leave the others as they were first recorded."""
-        columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
-        self.unknown(rows).select(*columns).write.parquet(self.folder.path, mode="append")
+        _as_declared(self.unknown(rows), StructType.fromDDL(self.schema)).write.parquet(self.folder.path, mode="append")

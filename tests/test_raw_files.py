@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrust.functions import parsing
+from airtrust.functions.text import lower_case
 from airtrust.operators import conform, delivery, profiling, raw_files
 from airtrust.schema import CANONICAL_UNIT, RAW_COLUMNS
 from tests.builders import HEADER, at, day, frame, rows, version
@@ -89,6 +90,11 @@ def test_only_finite_decimal_numbers_parse(spark):
     assert parsed(spark, parsing.parse_decimal, [*good, *bad]) == {**good, **dict.fromkeys(bad)}
 
 
+def test_lower_case_is_right_beyond_ascii_too(spark):
+    texts = ["PM2.5", "µG/M³", "°C", "ÖZON", "\N{KELVIN SIGN}", "\N{GREEK CAPITAL LETTER MU}G", "ǅ", "Ⅳ"]
+    assert parsed(spark, lower_case, texts) == {text: text.lower() for text in texts}
+
+
 def test_ids_are_digits_within_64_bits(spark):
     good, bad = {" 007 ": 7, str(2**63 - 1): 2**63 - 1}, ["-1", "+1", "1.0", "s-1", str(2**63)]
     assert parsed(spark, parsing.parse_id, [*good, *bad]) == {**good, **dict.fromkeys(bad)}
