@@ -42,16 +42,9 @@ def station_levels(silver: DataFrame) -> DataFrame:
 
 
 def levels_from_counters(days: SensorDays) -> DataFrame:
-    """``station_levels`` from daily counters, for jobs that have them already and need not read silver again."""
-    return (
-        days.counters.where("usable_count > 0")
-        .groupBy(*STATION_DAY)
-        .agg(
-            (F.sum("usable_sum") / F.sum("usable_count")).alias("level"),
-            F.max("usable_peak").alias("peak"),
-            F.sum("usable_count").alias("readings"),
-        )
-    )
+    """The same ``level`` from daily counters, for jobs that have them already and need not read silver again."""
+    level = (F.sum("usable_sum") / F.sum("usable_count")).alias("level")
+    return days.counters.where("usable_count > 0").groupBy(*STATION_DAY).agg(level)
 
 
 def _z_over(baseline: WindowSpec) -> Column:

@@ -39,7 +39,7 @@ _ADDITIVE_COUNTERS = (
     "usable_count",
     "usable_sum",
 )
-COUNTERS = (*_ADDITIVE_COUNTERS, "value_min", "value_max", "usable_peak", "squared_deviations")
+COUNTERS = (*_ADDITIVE_COUNTERS, "value_min", "value_max", "squared_deviations")
 
 
 def usable_readings(silver: DataFrame) -> DataFrame:
@@ -55,20 +55,20 @@ def count_readings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     They are combined before the shuffle, so a busy sensor costs no more than a quiet one.
     """
-    flagged = silver.withColumn("usable", F.expr(f"CASE WHEN {IS_USABLE} THEN value END"))
+    # What depends on the key alone is decided once per group, outside the aggregates.
+    flagged = silver.withColumn("canonical", F.col("unit").eqNullSafe(CANONICAL_UNIT))
     return flagged.groupBy(*by, *SENSOR, "local_date").agg(
         *named(
             readings_received="count(*)",
-            timed_values=f"count_if({IS_TIMED} AND value IS NOT NULL)",
+            timed_values="IF(sensor_id IS NULL, 0, count(datetime_utc, value))",
             value_count="count(value)",
             value_sum="sum(value)",
-            negative_count=f"count_if({IS_IMPOSSIBLE})",
-            foreign_units=f"count_if(unit IS DISTINCT FROM '{CANONICAL_UNIT}' AND {IS_POLLUTANT})",
-            usable_count="count(usable)",
-            usable_sum="sum(usable)",
+            negative_count=f"IF({IS_POLLUTANT}, count_if(value < 0), 0)",
+            foreign_units=f"IF({IS_POLLUTANT}, count_if(NOT canonical), 0)",
+            usable_count=f"IF({IS_POLLUTANT}, count(IF(canonical, value, NULL)), 0)",
+            usable_sum=f"IF({IS_POLLUTANT}, sum(IF(canonical, value, NULL)), NULL)",
             value_min="min(value)",
             value_max="max(value)",
-            usable_peak="max(usable)",
             squared_deviations="var_pop(value) * count(value)",
         )
     )
@@ -83,7 +83,6 @@ def merged_counters() -> list[Column]:
         **{name: f"sum({name})" for name in _ADDITIVE_COUNTERS},
         value_min="min(value_min)",
         value_max="max(value_max)",
-        usable_peak="max(usable_peak)",
         squared_deviations=f"sum(squared_deviations) + greatest({between}, 0)",
     )
 
