@@ -72,13 +72,17 @@ def _with_schema_changes(deliveries: DataFrame) -> DataFrame:
 
 def arrival_ledger(fetch_log: DataFrame, stations: DataFrame) -> DataFrame:
     """When each file first arrived, how many hours after its deadline, and how many attempts failed before."""
-    failures = fetch_log.where(~has_status(HTTP_OK)).select(*FILE, "fetch_id", "fetched_at").distinct()
-    arrivals = with_deadline(_first_deliveries(fetch_log), stations)
-    return (
-        arrivals.join(failures, FILE, "left")
-        .groupBy(*FILE, "arrived_at", "size_bytes", "due_at")
-        .agg(F.count_if(F.col("fetched_at") < F.col("arrived_at")).alias("failed_attempts"))
-        .select(*FILE, "arrived_at", "size_bytes", "due_at", _lateness_hours(), "failed_attempts")
+    arrivals = materialize(with_deadline(_first_deliveries(fetch_log).drop("header_line"), stations))
+    # An inner join of two stored tables, so that a file with a storm of retries can be split over tasks.
+    failures = (
+        fetch_log.where(~has_status(HTTP_OK))
+        .join(arrivals, FILE)
+        .where(F.col("fetched_at") < F.col("arrived_at"))
+        .groupBy(*FILE)
+        .agg(F.count_distinct("fetch_id").alias("failed_attempts"))
+    )
+    return arrivals.join(failures, FILE, "left").select(
+        *arrivals.columns, _lateness_hours(), or_zero("failed_attempts").alias("failed_attempts")
     )
 
 
