@@ -8,6 +8,7 @@ from airtrust.operators import fusion, geography, serving
 from airtrust.plans import scheduled_run
 from airtrust.plans.scheduled_run import RunSettings
 from airtrust.queries.context import analyse, fresh_zones, zones_with_history
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY
 from airtrust.sources.gold import GoldZone
@@ -57,6 +58,10 @@ GROUP BY ALL
 _FUSED = [*SCOPED_DAY, "z", *fusion.VERDICT]
 
 
+def _stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(analyse(spark, data_dir).fused.select(*_FUSED))
+
+
 def _published_gold(spark: SparkSession, data_dir: str) -> GoldZone:
     zones = fresh_zones(spark)
     scheduled_run.detect_and_publish(analyse(spark, data_dir), zones, RunSettings())
@@ -65,7 +70,7 @@ def _published_gold(spark: SparkSession, data_dir: str) -> GoldZone:
 
 def fuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every rule alert a trust score, escalate or quarantine it, and write them all to gold."""
-    fused = materialize(analyse(spark, data_dir).fused.select(*_FUSED))
+    fused = _stored_alerts(spark, data_dir)
     fresh_zones(spark).gold.upsert_fused(fused)
     return fused
 
@@ -145,6 +150,8 @@ def scheduled_run_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gold_after_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the alerts so far, take in the archive's files, and report which alerts came, went or changed status."""
-    zones = zones_with_history(spark, data_dir)
-    zones.gold.upsert_fused(materialize(analyse(spark, data_dir).fused.select(*_FUSED)))
+    zones, fused = concurrently(
+        spark, lambda: zones_with_history(spark, data_dir), lambda: _stored_alerts(spark, data_dir)
+    )
+    zones.gold.upsert_fused(fused)
     return scheduled_run.refresh(Inputs(spark, data_dir), zones)

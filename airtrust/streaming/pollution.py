@@ -12,6 +12,7 @@ from airtrust.operators.levels import baseline_deviation, in_regions, levels_fro
 from airtrust.operators.readings import SensorDays, count_readings, timed_readings, usable_readings
 from airtrust.operators.stuck import run_pieces
 from airtrust.scale.joins import join_null_safe
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SENSOR, SERIES
 from airtrust.sources.files import Folder
@@ -40,21 +41,24 @@ def regional_windows(
     )
     windows = Table(folder / "windows", schema, {"utc_date": utc_date("window_start")}, _WINDOW)
 
-    def pooled(rows: DataFrame, keys: list[str]) -> DataFrame:
+    def pooled(rows: DataFrame) -> DataFrame:
         totals = F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-        return rows.groupBy(*keys).agg(*totals)
+        return rows.groupBy(*_WINDOW).agg(*totals)
 
     def update(batch: DataFrame, number: int) -> None:
         earlier = seen.read_around(batch).where(F.col("batch") < number)
         fresh = materialize(join_null_safe(batch.distinct(), earlier, identity, "left_anti"))
-        seen.overwrite(fresh.withColumn("batch", F.lit(number)))
         # Readings are pooled per slide first, so that only those totals are copied into the overlapping windows.
         single = {"readings": F.lit(1), "total": F.col("value"), "peak": F.col("value")}
         slide = F.window("datetime_utc", f"{slide_hours} hours")["start"]
-        slides = pooled(in_regions(fresh, stations).withColumns({**single, "window_start": slide}), _WINDOW)
+        slides = pooled(in_regions(fresh, stations).withColumns({**single, "window_start": slide}))
         overlapping = F.window("window_start", f"{hours} hours", f"{slide_hours} hours")
         covering = slides.withColumn("window_start", overlapping["start"])
-        accumulate(windows, covering, _WINDOW, number, lambda rows: pooled(rows, _WINDOW))
+        concurrently(
+            folder.spark,
+            lambda: seen.overwrite(fresh.withColumn("batch", F.lit(number))),
+            lambda: accumulate(windows, covering, _WINDOW, number, pooled),
+        )
 
     run_available(usable_readings(readings).dropna(subset="datetime_utc").select(*identity), folder, update)
     return windows.read().select(*_WINDOW, "readings", (F.col("total") / F.col("readings")).alias("mean_value"), "peak")
@@ -68,6 +72,16 @@ def _log_summaries(folder: Folder, rows: DataFrame, batch: int) -> DataFrame:
     return table.read()
 
 
+def _log_readings(folder: Folder, readings: DataFrame, batch: int) -> DataFrame:
+    """Store a batch's timed readings, and return them with all earlier ones of the same sensors and UTC days."""
+    log, day = reading_log(folder, "value double, local_date date"), utc_date("datetime_utc").alias("utc_date")
+    timed = timed_readings(readings).drop("unit").withColumn("batch", F.lit(batch))
+    earlier = log.read_around(timed).where(F.col("batch") < batch).select("*", day)
+    log.overwrite(timed)
+    touched = timed.select(*SENSOR, day).distinct()
+    return earlier.join(touched, touched.columns, "left_semi").drop("utc_date").unionByName(timed)
+
+
 def fused_station_alerts(
     readings: DataFrame, fetch_log: DataFrame, stations: DataFrame, folder: Folder, rules: HealthRules = HealthRules()
 ) -> DataFrame:
@@ -76,25 +90,24 @@ def fused_station_alerts(
     Late readings can raise, withdraw, release or quarantine an alert. Old readings are looked at again only for
     the days that a batch touches; the series it touches are then judged afresh from their daily summaries.
     """
-    log, gold = reading_log(folder / "readings", "value double, local_date date"), GoldZone(folder)
-    sensor_day = [*SENSOR, "utc_date"]
+    as_station = {"scope": F.lit("station"), "scope_id": F.col("location_id")}
+    gold = GoldZone(folder)
 
     def update(batch: DataFrame, number: int) -> None:
-        counters = _log_summaries(folder / "counters", count_readings(batch), number)
+        counters, touched_days = concurrently(
+            folder.spark,
+            lambda: _log_summaries(folder / "counters", count_readings(batch), number),
+            lambda: _log_readings(folder / "readings", batch, number),
+        )
         series = counters.where(F.col("batch") == number).select(*SERIES).distinct()
         days = SensorDays.merging(counters.join(series, SERIES, "left_semi"))
 
-        timed = timed_readings(batch).drop("unit").withColumn("batch", F.lit(number))
-        touched = timed.select(*SENSOR, utc_date("datetime_utc").alias("utc_date")).distinct()
-        earlier = log.read_around(timed).where(F.col("batch") < number).withColumn("utc_date", utc_date("datetime_utc"))
-        around = earlier.join(touched, sensor_day, "left_semi").drop("utc_date").unionByName(timed)
-        pieces = _log_summaries(folder / "run_pieces", run_pieces(around, days.busiest, max_days=1), number)
-        log.overwrite(timed)
+        # Counters of different batches add up, whereas a sensor-day's latest run pieces replace its earlier ones.
+        pieces = _log_summaries(folder / "run_pieces", run_pieces(touched_days, days.busiest, max_days=1), number)
         latest = F.max("batch").over(Window.partitionBy(*SENSOR, utc_date("start_time")))
         pieces = pieces.join(series, SERIES, "left_semi").withColumn("latest", latest).where("batch = latest")
 
         incidents = rule_incidents(station_day_metrics(days, pieces, file_health(fetch_log, stations)), rules)
-        as_station = {"scope": F.lit("station"), "scope_id": F.col("location_id")}
         alerts = rule_alerts(baseline_deviation(levels_from_counters(days)).withColumns(as_station))
         fused = materialize(fuse(alerts, incidents, stations))
         gold.upsert_fused(fused, within=series.withColumns(as_station).drop("location_id"))
