@@ -127,7 +127,7 @@ class Commands:
         return self._zones.gold.sql(statement, start, end, **dimensions)
 
     def follow_files(self) -> None:
-        """Conform the archive files that have landed since the last call into silver."""
+        """Conform the archive files that have landed since the last call straight into silver, bypassing bronze."""
         inputs = self._inputs
         files.files_to_silver(inputs.stream("archive_files"), inputs.table("unit_factors"), self._zones.silver)
 
