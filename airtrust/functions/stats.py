@@ -15,6 +15,11 @@ def z_score(value: Column, count: Column, mean: Column, spread: Column) -> Colum
     return F.when((count >= MIN_BASELINE_VALUES) & (spread >= MIN_SPREAD), F.try_divide(value - mean, spread))
 
 
+def signed_asinh(value: Column | str) -> Column:
+    """The inverse hyperbolic sine, by symmetry: Spark's own loses most of its digits on large negative values."""
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range; null becomes ``low``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

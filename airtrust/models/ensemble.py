@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrust.functions.stats import is_true
+from airtrust.functions.stats import is_true, signed_asinh
 from airtrust.models import dbscan, lof, store
 from airtrust.models.forest import Forests, ForestSettings
 from airtrust.models.graph import Nodes
@@ -44,7 +44,7 @@ class EnsembleSettings:
 
 def _inputs() -> dict[str, Column]:
     """The inverse hyperbolic sine tames extreme readings like a logarithm, yet accepts zero and negatives."""
-    values = [F.asinh("level"), F.asinh("z"), F.asinh("rate"), F.col("agreement"), F.col("comovement").cast("double")]
+    values = [*map(signed_asinh, ("level", "z", "rate")), F.col("agreement"), F.col("comovement").cast("double")]
     return dict(zip(AXES, values))
 
 

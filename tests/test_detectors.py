@@ -76,6 +76,14 @@ def test_four_points_on_a_line_by_hand(spark):
     assert [row[2] for row in found] == ["border", "core", "border", "noise"]
 
 
+def test_a_huge_fall_is_scaled_as_precisely_as_a_huge_rise(spark):
+    rates = [-1e9, -3e5, 0.0, 2.0, 3e5]
+    made = frame(spark, FEATURES, [{"scope": "station", "parameter": "co", "z": 1.0, "rate": rate} for rate in rates])
+    scaled = in_key_order(ensemble.scaled_points(made, ensemble.fit_scaling(made)), ["rate"])
+    tamed = np.arcsinh(rates)
+    np.testing.assert_allclose(scaled["x_rate"], (tamed - tamed.mean()) / tamed.std(), rtol=1e-12)
+
+
 def test_average_path_length():
     assert average_path(np.array([1, 2, 256])) == pytest.approx([0, 1, 10.244771])
 
