@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtrust.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _PROCESS_TOKEN = uuid.uuid4().hex[:12]
 _CREATING = threading.Lock()
@@ -57,6 +58,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each job inside the block as soon as it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs the disk of its largest step rather than of all together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _current_folder(spark: SparkSession) -> Folder:
     return _SCOPE.get() or _temporary_folder(shared_folder(spark))
 
