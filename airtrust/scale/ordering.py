@@ -35,9 +35,13 @@ def running_totals(
 
     Rows that tie in ``order`` get the same totals; no range can part them, so they must be few. Group sizes are
     counted on ``sized_by``, which should be cheap to read and have no fewer rows per group; by default on ``rows``.
+    Without ``keys`` the whole table is one group, which is always cut into ranges.
     """
-    limit = task_rows(rows.sparkSession)
-    crowded = (rows if sized_by is None else sized_by).groupBy(*keys).count().where(F.col("count") > limit)
+    limit, sized_by = task_rows(rows.sparkSession), rows if sized_by is None else sized_by
+    if not keys:
+        ranges = max(math.ceil(2 * sized_by.count() / limit), rows.sparkSession.sparkContext.defaultParallelism)
+        return _ranged_totals(rows, keys, order, weights, min(ranges, _MAX_RANGES))
+    crowded = sized_by.groupBy(*keys).count().where(F.col("count") > limit)
     crowded_rows = crowded.agg(F.sum("count")).first()[0]
     if not crowded_rows:
         return _window_totals(rows, keys, order, weights)
