@@ -20,14 +20,14 @@ _RATE_ROW_BYTES = 100
 
 def source_sizes(documents: DataFrame, size: Column | None = None) -> DataFrame:
     """``source``, its ``source_size`` and its ``count`` of rows. A row's ``size`` is by default its number of words."""
-    size = F.coalesce(word_count() if size is None else size, F.lit(0))
-    return materialize(documents.groupBy("source").agg(F.sum(size).alias("source_size"), F.count("*").alias("count")))
+    totals = F.sum(_size(size)).alias("source_size"), F.count("*").alias("count")
+    return materialize(documents.groupBy("source").agg(*totals))
 
 
 def repetition_rates(
-    sizes: DataFrame, weights: DataFrame, total_share: float = 1.0, max_repeats: float = 3.0
+    sizes: DataFrame, weights: DataFrame, total_share: float = 1.0, max_repeats: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """Add each source's ``target`` size and the ``rate`` that meets it, given rows of ``source`` and ``weight``.
+    """Add each source's ``target``, the ``rate`` that meets it and a ``seed``, given rows of ``source`` and ``weight``.
 
     Sources share ``total_share`` of all sizes by weight. A target stops at ``max_repeats`` times its source's size,
     and the excess is shared by the others until none is above. Null is a source like any other. Repeated weights add
@@ -48,34 +48,60 @@ def repetition_rates(
 
     sources = sources.withColumn("target", F.least(weight * per_weight, most))
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_repeats)))
-    return sources.withColumn("rate", rate)
+    return sources.withColumns({"rate": rate, "seed": F.lit(seed).cast("bigint")})
 
 
-def with_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Add the source's ``source_size``, ``target`` and ``rate``, and the number of ``copies`` that the mix takes.
+def closest_seeds(documents: DataFrame, rates: DataFrame, size: Column | None = None, trials: int = 16) -> DataFrame:
+    """Give each source that one of ``trials`` successive seeds whose draws come closest to its target.
+
+    A source of few, long documents can miss its target widely by chance. All seeds are tried in one aggregation.
+    """
+    rated = _with_rates(documents.withColumn("size", _size(size)), rates)
+
+    def trial(step: int) -> Column:
+        miss = F.abs(F.sum(F.col("size") * _copies(rated, F.col("seed") + step)) - F.max("target"))
+        return F.struct(miss.alias("miss"), F.lit(step).alias("step"))
+
+    best = rated.groupBy("source").agg(F.array_min(F.array(*map(trial, range(trials))))["step"].alias("step"))
+    chosen = join_null_safe(rates, best, ["source"], "left")
+    return materialize(chosen.withColumn("seed", F.col("seed") + F.coalesce("step", F.lit(0))).drop("step"))
+
+
+def with_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the source's ``source_size``, ``target``, ``rate`` and ``seed``, and the number of ``copies`` to take.
 
     The draw depends on the seed and ``doc_id``, so rows with one id fare alike within a source. A row without an id
     is drawn by its text. A source without a rate gets no copies, and an empty table stays empty.
     """
-    name, inner = private_name(), private_name()
-    lookup = rates.select("source", F.struct("source_size", "target", "rate").alias(name))
-    identity = F.col("doc_id").cast("string")
-    identity = F.coalesce(identity, F.col("text").cast("string")) if "text" in documents.columns else identity
+    return _with_rates(documents, rates).withColumn("copies", _copies(documents, F.col("seed")))
+
+
+def mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows of :func:`with_copies`, each as often as the mix takes it, with its ``copy`` number from 1."""
+    taken = with_copies(documents, rates).where(F.col("copies") > 0)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+
 
+def _size(size: Column | None) -> Column:
+    return F.coalesce(word_count() if size is None else size, F.lit(0))
+
+
+def _identity(documents: DataFrame) -> Column:
+    return F.coalesce(*[F.col(name).cast("string") for name in ("doc_id", "text") if name in documents.columns])
+
+
+def _copies(documents: DataFrame, seed: Column) -> Column:
+    draw, rate = F.shiftrightunsigned(F.xxhash64(seed, _identity(documents)), 11) / 2**53, F.coalesce("rate", F.lit(0))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
+
+
+def _with_rates(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    name = private_name()
+    lookup = rates.select("source", F.struct("source_size", "target", "rate", "seed").alias(name))
+    rows = documents.select("source", _identity(documents).alias("identity"), F.struct("*").alias("row"))
     n_bytes = rates.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + _RATE_ROW_BYTES)).first()[0] or 0
-    rows = documents.select("source", identity.alias("identity"), F.struct("*").alias(inner))
     if n_bytes <= _MAX_BROADCAST_BYTES:
         rated = join_null_safe(rows, F.broadcast(lookup), ["source"], "left")
     else:
         rated = join_spread(rows, lookup, ["source"], ["identity"], "left", sizes=rates, null_safe=True)
-    rated = with_fields(rated.select(f"{inner}.*", name), F.col(name)).drop(name)
-
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
-    rate = F.coalesce("rate", F.lit(0.0))
-    return rated.withColumn("copies", F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint"))
-
-
-def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of :func:`with_copies`, each as often as the mix takes it, with its ``copy`` number from 1."""
-    taken = with_copies(documents, rates, seed).where(F.col("copies") > 0)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return with_fields(rated.select("row.*", name), F.col(name)).drop(name)
