@@ -15,10 +15,10 @@ from airtrust.models import dbscan, lof, store
 from airtrust.models.forest import Forests, ForestSettings
 from airtrust.models.graph import Nodes
 from airtrust.models.scaling import Scaling, per_space
-from airtrust.scale.neighbours import nearest_neighbours
+from airtrust.scale.cells import plan_cells
+from airtrust.scale.neighbours import SMALLEST_CELL, nearest_neighbours
 from airtrust.scale.ordering import number_rows
 from airtrust.scale.parallel import concurrently
-from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY
 from airtrust.sources.cards import Card
 from airtrust.sources.files import Folder
@@ -84,15 +84,21 @@ def _nodes(features: DataFrame, k: int) -> tuple[Nodes, dict[str, int]]:
 def lof_scores(features: DataFrame, k: int = lof.NEIGHBOURS) -> DataFrame:
     """The points with their exact ``k_distance`` and ``lof``, null in spaces of at most k points, and ``lof_flag``."""
     nodes, sizes = _nodes(features, k)
-    neighbours = nodes.neighbours(sizes)
-    scored = nodes.spread(lof.outlier_factors(neighbours, lof.local_densities(neighbours, sizes, k), sizes, k))
+    around = lof.Neighbourhoods.of(nodes.neighbours(sizes), k)
+    scored = nodes.spread(around.outlier_factors(around.local_densities()))
     return scored.withColumn("lof_flag", lof.is_outlier(F.col("lof")))
 
 
-def approx_lof_scores(features: DataFrame, k: int = lof.NEIGHBOURS) -> DataFrame:
-    """The points with ``lof_estimate`` and ``lof_flag``, at a fraction of the exact factor's shuffle."""
+def approx_lof_scores(
+    features: DataFrame, k: int = lof.NEIGHBOURS, cell_points: int = SMALLEST_CELL, seed: int = 0
+) -> DataFrame:
+    """The points with ``lof_estimate`` and ``lof_flag``, at a fraction of the exact factor's shuffle.
+
+    Errors arise at the edges of cells, so larger cells are more exact. Equal arguments give equal rows on any cluster.
+    """
     nodes, sizes = _nodes(features, k)
-    scored = nodes.spread(lof.estimate_outlier_factors(nodes.table, sizes, k))
+    cells = plan_cells(nodes.table, sizes, cell_points, _KEY_ORDER, seed)
+    scored = nodes.spread(lof.estimate_outlier_factors(nodes.table, cells, k))
     return scored.withColumn("lof_flag", lof.is_outlier(F.col("lof_estimate")))
 
 
@@ -126,11 +132,12 @@ class Ensemble:
             lambda: Nodes.of(points, AXES, _KEY_ORDER, k),
         )
         neighbours = nodes.neighbours(sizes)
-        densities = lof.local_densities(neighbours, sizes, k)
+        around = lof.Neighbourhoods.of(neighbours, k)
+        densities = around.local_densities()
 
         cores = neighbours.select("id", dbscan.is_core(*core_rule).alias("is_core"))
         known = nodes.table.select("space", "id", "coords").join(densities, "id").join(cores, "id")
-        factors = lof.outlier_factors(neighbours, densities, sizes, k)
+        factors = around.outlier_factors(densities)
         results = dbscan.roles(neighbours, *core_rule).join(factors, "id", "left")
         scored = nodes.spread(results).withColumn("dbscan_noise", F.col("dbscan_role") == "noise")
         ensemble = cls(settings, scaling, forests, known)
@@ -143,10 +150,11 @@ class Ensemble:
         """
         k, radius, sizes = self.settings.lof_neighbours, self.settings.dbscan_radius, self.scaling.rows
         nodes = Nodes.of(scaled_points(features, self.scaling), AXES, _KEY_ORDER, k)
-        neighbours = materialize(nearest_neighbours(self.known, sizes, k, nodes.table))
+        neighbours = lof.in_blocks(nearest_neighbours(self.known, sizes, k, nodes.table))
         anchored = dbscan.near_a_core(nodes.table, neighbours, self.known.where("is_core"), sizes, radius)
         results = (
-            lof.outlier_factors(neighbours, self.known, sizes, k)
+            lof.Neighbourhoods.of(neighbours, k)
+            .outlier_factors(self.known)
             .join(anchored.withColumn("dbscan_noise", F.lit(False)), "id", "left")
             .fillna({"dbscan_noise": True})
         )

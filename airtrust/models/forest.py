@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from airtrust.models.scaling import per_space
 from airtrust.scale.arrays import matrix, positions_by_name
+from airtrust.scale.ordering import value_distribution
+from airtrust.scale.scratch import materialize
 
 SCHEMA = "space string, threshold double, trees int, axes array<int>, cuts array<double>, paths array<double>"
 
@@ -49,7 +51,23 @@ class Forests:
         draw = F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.lit(2**53)) / 2**53
         drawn = points.select("space", "coords", draw.alias("draw")).where(F.col("draw") * per_space(sizes) < pool)
         grown = drawn.groupBy("space").applyInArrow(lambda sample: _fit_space(sample, settings), SCHEMA)
-        return cls(grown.toArrow().sort_by("space"))
+        forests = cls(grown.toArrow().sort_by("space"))
+        # The task that grew a small space's forest had all its points, and so has found its threshold already.
+        sampled = [name for name, size in sizes.items() if size > pool]
+        return forests._calibrated(points.where(F.col("space").isin(sampled)), settings) if sampled else forests
+
+    def _calibrated(self, points: DataFrame, settings: ForestSettings) -> "Forests":
+        """With the thresholds of these points' spaces taken from the exact distribution of all their scores."""
+        scores = materialize(points.select("space", self.score().alias("value")))
+        values = value_distribution(scores, ["space"], {"n": F.lit(1)})
+        flagged = (F.col("n_total") - F.col("n_upto") + F.col("n")) / F.col("n_total")
+        choice = F.struct("value", flagged.alias("flagged"))
+        is_enough = flagged >= settings.contamination
+        sides = F.max(F.when(is_enough, choice)), F.min(F.when(~is_enough, choice))
+        thresholds = self.thresholds
+        for name, *nearest in values.groupBy("space").agg(*sides).collect():
+            thresholds[name] = _threshold(*np.array([side for side in nearest if side]).T, settings.contamination)
+        return Forests(self.table.set_column(1, "threshold", pa.array(thresholds.values())))
 
     @property
     def thresholds(self) -> dict[str, float]:
@@ -81,7 +99,8 @@ class Forests:
 def _fit_space(sample: pa.Table, settings: ForestSettings) -> pa.Table:
     pool = matrix(sample.sort_by("draw")["coords"]).round(_DECIMALS)
     axes, cuts, paths = _grow(pool, settings)
-    threshold = _threshold(_scores(pool, axes, cuts, paths), settings.contamination)
+    distinct, counts = np.unique(_scores(pool, axes, cuts, paths), return_counts=True)
+    threshold = _threshold(distinct, np.cumsum(counts[::-1])[::-1] / len(pool), settings.contamination)
     forest = {"axes": [axes.ravel()], "cuts": [cuts.ravel()], "paths": [paths.ravel()]}
     trees = pa.array([settings.trees], pa.int32())
     return pa.table({"space": sample["space"][:1], "threshold": [threshold], "trees": trees, **forest})
@@ -137,13 +156,11 @@ def _scores(points: np.ndarray, axes: np.ndarray, cuts: np.ndarray, paths: np.nd
     return scores.round(12)
 
 
-def _threshold(scores: np.ndarray, contamination: float) -> float:
-    """The score that flags the share of points nearest to ``contamination``, and at most four times that share.
+def _threshold(distinct: np.ndarray, flagged: np.ndarray, contamination: float) -> float:
+    """Of ascending scores, the one whose ``flagged`` share is nearest to ``contamination`` and at most four times it.
 
     Equal scores are flagged together, so a tiny or uniform space may get a threshold that none of it reaches.
     """
-    distinct, counts = np.unique(scores, return_counts=True)
-    flagged = np.cumsum(counts[::-1])[::-1] / len(scores)
     allowed = np.flatnonzero(flagged <= 4 * contamination)
     if not allowed.size:
         return float(np.nextafter(distinct[-1], np.inf))

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtrust.models.lof import in_blocks
 from airtrust.scale.neighbours import nearest_neighbours
 from airtrust.scale.ordering import with_ordered_ids
-from airtrust.scale.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Nodes:
 
     def neighbours(self, sizes: Mapping[str, int], max_distance: float = math.inf) -> DataFrame:
         """Search and store each node's k nearest other nodes; ``sizes`` counts the points of each space."""
-        return materialize(nearest_neighbours(self.table, sizes, self.k, max_distance=max_distance))
+        return in_blocks(nearest_neighbours(self.table, sizes, self.k, max_distance=max_distance))
 
     def spread(self, results: DataFrame) -> DataFrame:
         """All points, each with the columns of the row of ``results`` that has its node's ``id``."""

@@ -1,6 +1,6 @@
 """Local Outlier Factor (Breunig, Kriegel, Ng and Sander, 2000): how much sparser a point lies than its neighbours."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -8,51 +8,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.stats import is_true
-from airtrust.scale.cells import plan_cells
-from airtrust.scale.joins import broadcast_if_small
-from airtrust.scale.neighbours import SMALLEST_CELL, in_tasks, nearest_in_cell, neighbour_pairs, visits_among
+from airtrust.scale.arrays import matrix
+from airtrust.scale.cells import Cells
+from airtrust.scale.neighbours import in_tasks, nearest_in_cell, visits_among
 from airtrust.scale.scratch import materialize
 
 NEIGHBOURS = 20
 THRESHOLD = 1.5
 # Keeps the density of a pile of equal points finite.
 _MIN_REACH = 1e-10
+_BLOCK_BITS = 16
 
 
 def is_outlier(lof: Column, threshold: float = THRESHOLD) -> Column:
     return is_true(lof >= threshold)
 
 
-def _density() -> Column:
-    return 1 / (_MIN_REACH + F.avg(F.greatest("distance", "k_distance")))
+def _density(distances: np.ndarray, k_distances: np.ndarray) -> np.ndarray:
+    return 1 / (_MIN_REACH + np.maximum(distances, k_distances).mean(axis=1))
 
 
-def _with_neighbours(neighbours: DataFrame, known: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
-    """Each point that has all k neighbours, paired with what is ``known`` about every one of them."""
-    known = broadcast_if_small(known.withColumnRenamed("id", "neighbour_id"), sum(sizes.values()))
-    return neighbour_pairs(neighbours.where(F.size("distances") == k)).join(known, "neighbour_id")
+def in_blocks(neighbours: DataFrame) -> DataFrame:
+    """Store neighbour lists, numbered in a ``block`` for every so many that come in succession."""
+    return materialize(neighbours.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
 
 
-def local_densities(neighbours: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
-    """The fitted model: ``k_distance`` and ``density`` of each training point, if its space has more than k.
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """The points that have all k neighbours, with the ids that each block of their ``lists`` ``mentions``.
 
-    Here and below, ``sizes`` counts the training points of each space.
+    Points of one block lie close together and mostly list each other. So what is known about a neighbour is sent
+    once to each block that mentions it, not once to each of the k points that do, and no pair is ever shuffled.
     """
-    k_distances = neighbours.select("id", F.array_max("distances").alias("k_distance"))
-    pairs = _with_neighbours(neighbours, k_distances, sizes, k)
-    return materialize(pairs.groupBy("id").agg(_density().alias("density"), F.max("distance").alias("k_distance")))
 
+    lists: DataFrame
+    mentions: DataFrame
 
-def outlier_factors(neighbours: DataFrame, densities: DataFrame, sizes: Mapping[str, int], k: int) -> DataFrame:
-    """``k_distance`` and ``lof`` of points, training or new, from their neighbours among the training points."""
-    pairs = _with_neighbours(neighbours, densities.select("id", "k_distance", "density"), sizes, k)
-    return pairs.groupBy("id").agg((F.avg("density") / _density()).alias("lof"), F.max("distance").alias("k_distance"))
+    @classmethod
+    def of(cls, neighbours: DataFrame, k: int) -> "Neighbourhoods":
+        """From lists that were stored :func:`in_blocks`."""
+        lists = neighbours.where(F.size("distances") == k)
+        return cls(lists, materialize(lists.select("block", F.explode("neighbour_ids").alias("id")).distinct()))
 
+    def local_densities(self) -> DataFrame:
+        """The fitted model, if these are the training points: the ``k_distance`` and ``density`` of each."""
+        k_distances = self.lists.select("id", F.array_max("distances").alias("k_distance"), F.lit(0.0).alias("density"))
+        return materialize(self._against(k_distances).drop("lof"))
 
-def estimate_outlier_factors(nodes: DataFrame, sizes: Mapping[str, int], k: int = NEIGHBOURS) -> DataFrame:
+    def outlier_factors(self, densities: DataFrame) -> DataFrame:
+        """``lof`` and ``k_distance`` of these points, training or new, given the training points' densities."""
+        return self._against(densities).drop("density")
+
+    def _against(self, known: DataFrame) -> DataFrame:
+        def score(lists: pa.Table, around: pa.Table) -> pa.Table:
+            around, distances = around.sort_by("id"), matrix(lists["distances"])
+            neighbours = np.searchsorted(around["id"].to_numpy(), matrix(lists["neighbour_ids"]))
+            density = _density(distances, around["k_distance"].to_numpy()[neighbours])
+            factors = around["density"].to_numpy()[neighbours].mean(axis=1) / density
+            return pa.table({"id": lists["id"], "lof": factors, "density": density, "k_distance": distances[:, -1]})
+
+        around = self.mentions.join(known.select("id", "k_distance", "density"), "id")
+        blocks = self.lists.groupBy("block").cogroup(around.toDF(*around.columns).groupBy("block"))
+        return blocks.applyInArrow(score, "id bigint, lof double, density double, k_distance double")
+
+
+def estimate_outlier_factors(nodes: DataFrame, cells: Cells, k: int = NEIGHBOURS) -> DataFrame:
     """``lof_estimate`` of each node, from its own cell and a margin of points borrowed from the cells around it.
 
-    The exact factor takes two joins over k rows per point. Here no neighbour list ever leaves its task. The price
+    The exact factor shuffles every neighbour list three times. Here none ever leaves its task. The price
     is a small error near the edges of cells, where a borrowed point lacks some of its own neighbours.
     """
 
@@ -62,11 +85,10 @@ def estimate_outlier_factors(nodes: DataFrame, sizes: Mapping[str, int], k: int
             return pa.table({"id": cell["id"][:0], "reach": np.empty(0), "lof": np.empty(0)})
         ids, distances = nearest_in_cell(cell, cell, k, skip_self=True)
         neighbours = np.searchsorted(cell["id"].to_numpy(), ids)
-        density = 1 / (_MIN_REACH + np.maximum(distances, distances[neighbours, -1]).mean(axis=1))
+        density = _density(distances, distances[neighbours, -1])
         factors = density[neighbours].mean(axis=1) / density
         return pa.table({"id": cell["id"], "reach": 1 / density, "lof": factors})
 
-    cells = plan_cells(nodes, sizes, SMALLEST_CELL)
     by_cell = in_tasks(visits_among(nodes, k + 1, cells), cells)
     estimates = by_cell.applyInArrow(estimate, "id bigint, reach double, lof double")
     # Missing neighbours can only lengthen a point's reach, so the cell that found the shortest saw the most.

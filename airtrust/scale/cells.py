@@ -5,12 +5,12 @@ No cut can separate equal points, so callers reduce heavily repeated ones first.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import lists, matrix, positions_by_name
@@ -26,13 +26,15 @@ _SAMPLE_PER_LEAF = 32
 class Cells:
     """A tree for each space that is too large for one cell; every other space is its own cell 0.
 
-    Once there are more points than the largest trees can keep apart, each leaf is dealt out into ``shards`` cells.
+    Once there are more points than the largest trees can keep apart, each leaf is dealt out into ``shards`` cells
+    by the ``lot`` of its points.
     """
 
     trees: dict[str, BoxTree]
     shards: int
     cell_points: int
     tasks: int
+    lot: Column
 
     def home(self) -> Column:
         """The cell to which each point belongs."""
@@ -48,7 +50,7 @@ class Cells:
                     cell[rows] = trees[name].leaf_of(matrix(coords)[rows]) * shards + shard.to_numpy()[rows]
             return pa.array(cell)
 
-        return home_cell("space", "coords", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        return home_cell("space", "coords", F.pmod(self.lot, F.lit(shards)))
 
     def within(self, radius: Column) -> Column:
         """All cells, the home cell included, that can hold something within ``radius`` of each point."""
@@ -74,26 +76,35 @@ class Cells:
         return cells_within("space", "coords", radius)
 
 
+def busy_cell_size(spark: SparkSession, total: int, smallest: int) -> int:
+    """A size of cell that keeps every core busy, for exact searches, whose result does not depend on it."""
+    return min(max(total // (2 * spark.sparkContext.defaultParallelism), smallest), task_rows(spark))
+
+
 def plan_cells(
-    points: DataFrame, sizes: Mapping[str, int], smallest: int, largest: float = math.inf, max_leaves: int = MAX_LEAVES
+    points: DataFrame,
+    sizes: Mapping[str, int],
+    cell_points: int,
+    keys: Sequence[str] = ("id",),
+    seed: int = 0,
+    max_leaves: int = MAX_LEAVES,
 ) -> Cells:
-    """Choose cells from a bounded sample of the points, as a range partitioner does in one dimension.
+    """Choose cells of about ``cell_points`` from a bounded sample, as a range partitioner does in one dimension.
 
-    ``sizes`` gives the most points that each space can have. Cells are sized to keep every core busy, between
-    ``smallest`` and ``largest`` points.
+    ``sizes`` gives the most points that each space can have. Points are drawn by a hash of the seed and their
+    ``keys``, so the cells depend on nothing but the arguments.
     """
     total, cores = sum(sizes.values()), points.sparkSession.sparkContext.defaultParallelism
-    cell_points = min(max(total // (2 * cores), smallest), largest, task_rows(points.sparkSession))
-    tasks = min(max(cores, 3 * total // cell_points), 3 * max_leaves)
+    tasks, lot = min(max(cores, 3 * total // cell_points), 3 * max_leaves), F.xxhash64(F.lit(seed), "space", *keys)
     large = [name for name, size in sizes.items() if size > cell_points]
     if not large:
-        return Cells({}, 1, cell_points, tasks)
+        return Cells({}, 1, cell_points, tasks, lot)
 
     shards = math.ceil(total / (cell_points * max_leaves))
-    drawn = F.pmod(F.xxhash64("space", "id"), F.lit(cell_points * shards)) < _SAMPLE_PER_LEAF
-    sample = points.where(F.col("space").isin(large) & drawn).select("space", "id", "coords").toArrow().sort_by("id")
+    drawn = points.where(F.col("space").isin(large) & (F.pmod(lot, F.lit(cell_points * shards)) < _SAMPLE_PER_LEAF))
+    sample = drawn.select("space", lot.alias("lot"), "coords").toArrow().sort_by("lot")
     trees = {
         name: BoxTree(matrix(sample["coords"])[rows], _SAMPLE_PER_LEAF)
         for name, rows in positions_by_name(sample["space"].combine_chunks())
     }
-    return Cells(trees, shards, cell_points, tasks)
+    return Cells(trees, shards, cell_points, tasks, lot)

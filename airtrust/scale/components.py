@@ -12,6 +12,7 @@ from airtrust.scale.box_tree import PointIndex
 from airtrust.scale.ordering import task_rows
 from airtrust.scale.parallel import task_count
 from airtrust.scale.scratch import materialize
+from airtrust.scale.skew import join_spread
 
 # The most grid boxes that a tile and its margin span; far fewer are ever occupied.
 _MAX_TILE_BOXES = 2**20
@@ -29,8 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > task_rows(edges.sparkSession):
         leaders = materialize(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        for end in ("src", "dst"):
-            edges = edges.join(leaders.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("leader", end)
+        degrees = {end: edges.groupBy(end).count() for end in ("src", "dst")}
+        for end, other in (("src", "dst"), ("dst", "src")):
+            edges = join_spread(edges, leaders.toDF(end, f"{end}_leader"), [end], [other], sizes=degrees[end])
+        edges = edges.select("src_leader", "dst_leader").toDF("src", "dst")
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         edges = materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
 

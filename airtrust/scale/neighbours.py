@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import lists, matrix
 from airtrust.scale.box_tree import PointIndex
-from airtrust.scale.cells import Cells, plan_cells
+from airtrust.scale.cells import Cells, busy_cell_size, plan_cells
 from airtrust.scale.scratch import materialize
 
 SMALLEST_CELL = 8192
 _VISITS_PER_RESIDENT = 4
 _CELL = ["space", "cell"]
+_QUERY = ["space", "home", "id"]
 _BOUNDED_SCHEMA = "space string, cell int, id bigint, coords array<double>, radius double"
 
 
@@ -34,9 +35,10 @@ def nearest_neighbours(
 
     Both sides are stored tables of points, and ``sizes`` bounds the targets of each space. Neighbours come nearest
     first, ties by id; there are fewer than k if no more lie within ``max_distance``. Without ``queries``, each
-    target is matched with the other targets.
+    target is matched with the other targets. Queries that lie close together tend to come in succession.
     """
-    cells, among_themselves = plan_cells(targets, sizes, SMALLEST_CELL), queries is None
+    cells = plan_cells(targets, sizes, busy_cell_size(targets.sparkSession, sum(sizes.values()), SMALLEST_CELL))
+    among_themselves = queries is None
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         ids, distances = np.empty((len(visitors), 0), dtype=np.int64), np.empty((len(visitors), 0))
@@ -44,13 +46,13 @@ def nearest_neighbours(
             ids, distances = nearest_in_cell(visitors, residents, k, among_themselves, visitors["radius"].to_numpy())
         found = np.isfinite(distances)
         columns = [lists(np.nonzero(found)[0], values[found], len(visitors)) for values in (ids, distances)]
-        return pa.table([visitors["id"], *columns], names=["id", "neighbour_ids", "distances"])
+        return pa.table([*visitors.select(_QUERY).columns, *columns], names=[*_QUERY, "neighbour_ids", "distances"])
 
-    schema = "id bigint, neighbour_ids array<bigint>, distances array<double>"
+    schema = "space string, home int, id bigint, neighbour_ids array<bigint>, distances array<double>"
     residents = _at_home(targets, cells)
     if not cells.trees:
-        visits = _at_home(targets if among_themselves else queries, cells).withColumn("radius", F.lit(max_distance))
-        return _meet(visits, residents, cells, search, schema, even=among_themselves)
+        visits = visits_among(targets if among_themselves else queries, k, cells, max_distance)
+        return _meet(visits, residents, cells, search, schema, even=among_themselves).drop("space", "home")
     if among_themselves:
         visits = materialize(visits_among(targets, k + 1, cells, max_distance))
         residents = visits.where(F.col("cell") == F.col("home"))
@@ -58,7 +60,11 @@ def nearest_neighbours(
         residents = materialize(residents)
         bounded = _meet(materialize(_at_home(queries, cells)), residents, cells, _bounding(k), _BOUNDED_SCHEMA)
         visits = materialize(_visits(bounded, cells, max_distance))
-    return _merge_candidates(_meet(visits, residents, cells, search, schema), k)
+    candidates = _meet(visits, residents, cells, search, schema)
+    # Cells hold even shares of the targets, but other queries may crowd into one.
+    if among_themselves:
+        candidates = candidates.repartition(cells.tasks, "space", "home")
+    return _merge_candidates(candidates, k)
 
 
 def _at_home(points: DataFrame, cells: Cells) -> DataFrame:
@@ -123,10 +129,10 @@ def in_tasks(points: DataFrame, cells: Cells, *also: str) -> GroupedData:
 
 def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """Keep the k best of each query. It has at most k candidates per visited cell, and most visit only one."""
-    visits = candidates.groupBy("id").agg(F.collect_list(F.struct("distances", "neighbour_ids")).alias("found"))
+    visits = candidates.groupBy(*_QUERY).agg(F.collect_list(F.struct("distances", "neighbour_ids")).alias("found"))
     pooled = F.arrays_zip(F.flatten("found.distances").alias("distance"), F.flatten("found.neighbour_ids").alias("id"))
     merged = visits.withColumn("best", F.when(F.size("found") > 1, F.slice(F.sort_array(pooled), 1, k)))
-    return merged.select(
+    return merged.sortWithinPartitions("space", "home").select(
         "id",
         F.coalesce("best.id", F.col("found")[0]["neighbour_ids"]).alias("neighbour_ids"),
         F.coalesce("best.distance", F.col("found")[0]["distances"]).alias("distances"),

@@ -1,7 +1,8 @@
 """Sums of daily values over all other places within a radius, without listing pairs of places.
 
-Places are cut into small cells. A place's rows go to one block for each cell within its reach, and inside a
-block the sums for all days are one product of a closeness matrix with a place-by-day matrix.
+Places are cut into small cells. Where two cells lie wholly within the radius of each other, as in a dense city, each
+just gets the other's daily totals. On the rim, a place's rows go to one block for each cell within its reach, and
+inside a block the sums for all days are one product of a closeness matrix with a place-by-day matrix.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import matrix, squared_distances
 from airtrust.scale.cells import plan_cells
+from airtrust.scale.ordering import task_rows
 from airtrust.scale.parallel import task_count
+from airtrust.scale.scratch import materialize
 
 _CELL_PLACES = 1024
 _BLOCK_DAYS = 64
@@ -28,7 +31,7 @@ def with_sums_within(
     ``id``, ``keys`` and ``local_date``; only rows that agree in the last two are added up.
     """
     places = places.select(F.lit("places").alias("space"), "id", "coords")
-    cells = plan_cells(places, {"places": places.count()}, _CELL_PLACES, _CELL_PLACES)
+    cells = plan_cells(places, {"places": places.count()}, min(_CELL_PLACES, task_rows(places.sparkSession)))
     routes = places.select(
         "id", "coords", cells.home().alias("home"), F.explode(cells.within(F.lit(radius))).alias("reached")
     ).withColumns({"first_cell": F.least("home", "reached"), "second_cell": F.greatest("home", "reached")})
@@ -50,14 +53,43 @@ def with_sums_within(
         sums = np.hstack([own, np.tensordot(close.astype(float), table, axes=1)[place, day]])
         return pa.table({**{key: rows[key] for key in row_keys}, **dict(zip(totals, np.ascontiguousarray(sums.T)))})
 
+    whole = None
+    if cells.trees:
+        routes = materialize(routes)
+        homes = routes.where(F.col("home") == F.col("reached")).select("id", "home", "coords")
+        covered = materialize(_wholly_within(routes.select("home", "reached").distinct(), homes, radius))
+        whole = _from_cell_totals(values.join(homes.drop("coords"), "id"), covered, keys, columns)
+        routes = routes.join(covered, ["home", "reached"], "left_anti")
+
     schema = values.select(*row_keys, *[F.lit(0.0).alias(name) for name in totals]).schema.toNullable()
-    return (
+    parts = (
         values.join(routes.drop("reached"), "id")
         .withColumn("day", F.unix_date("local_date"))
         .withColumn("block", F.struct("first_cell", "second_cell", *keys, F.floor(F.col("day") / _BLOCK_DAYS)))
         .repartition(task_count(values.sparkSession), "block")
         .groupBy("block")
         .applyInArrow(add_up, schema)
-        .groupBy(*row_keys)
-        .agg(*[F.sum(name).alias(name) for name in totals])
     )
+    parts = parts if whole is None else parts.union(whole.select(*row_keys, *totals))
+    return parts.groupBy(*row_keys).agg(*[F.sum(name).alias(name) for name in totals])
+
+
+def _wholly_within(pairs: DataFrame, homes: DataFrame, radius: float) -> DataFrame:
+    """Those pairs of a ``home`` and a ``reached`` cell whose farthest corners are clearly within the radius."""
+    extents = homes.select("home", F.posexplode("coords")).groupBy("home", "pos").agg(F.min("col"), F.max("col"))
+    both = pairs.join(extents.toDF("home", "axis", "low", "high"), "home")
+    both = both.join(extents.toDF("reached", "axis", "other_low", "other_high"), ["reached", "axis"])
+    span = F.greatest(F.col("high") - F.col("other_low"), F.col("other_high") - F.col("low"))
+    farthest = both.groupBy("home", "reached").agg(F.sqrt(F.sum(span * span)).alias("farthest"))
+    return farthest.where(F.col("farthest") < radius * (1 - 1e-9)).drop("farthest")
+
+
+def _from_cell_totals(values: DataFrame, covered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What each row gets from the cells that its ``home`` covers. If it covers itself, its own values count here."""
+    day, sums = [*keys, "local_date"], {name: f"{name}_around" for name in columns}
+    cells = values.groupBy(F.col("home").alias("reached"), *day).agg(*[F.sum(name).alias(name) for name in columns])
+    at_home = F.bool_or(F.col("home") == F.col("reached")).cast("double").alias("at_home")
+    around = covered.join(cells, "reached").groupBy("home", *day)
+    around = around.agg(at_home, *[F.sum(name).alias(total) for name, total in sums.items()])
+    own = values.join(around, ["home", *day]).withColumns({name: F.col(name) * F.col("at_home") for name in columns})
+    return own.withColumns({total: F.col(total) - F.col(name) for name, total in sums.items()})

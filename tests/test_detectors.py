@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtrust.models import dbscan, ensemble, lof
 from airtrust.models.ensemble import AXES, Ensemble
-from airtrust.models.forest import ForestSettings, average_path
+from airtrust.models.forest import Forests, ForestSettings, average_path
 from airtrust.models.graph import Nodes
 from airtrust.models.health import HealthModel
 from airtrust.operators import evaluation
@@ -70,7 +70,8 @@ def test_four_points_on_a_line_by_hand(spark):
     points = materialize(frame(spark, "space string, x double", [("a", x) for x in (0, 1, 2, 10)]))
     nodes, sizes = Nodes.of(points.withColumn("key", F.col("x")), ["x"], ["key"], k=2), {"a": 4}
     neighbours = nodes.neighbours(sizes)
-    factors = lof.outlier_factors(neighbours, lof.local_densities(neighbours, sizes, 2), sizes, 2)
+    around = lof.Neighbourhoods.of(neighbours, 2)
+    factors = around.outlier_factors(around.local_densities())
     found = rows(nodes.spread(factors.join(dbscan.roles(neighbours, 1.0, 3), "id")), "x", "lof", "dbscan_role")
     assert [row[1] for row in found] == pytest.approx([0.875, 4 / 3, 0.875, 4.958333])
     assert [row[2] for row in found] == ["border", "core", "border", "noise"]
@@ -159,14 +160,44 @@ def test_clusters_equal_brute_force(with_task_rows, features):
         assert list(zip(space["dbscan_role"], space["cluster_no"].fillna(0))) == wanted
 
 
-def test_estimated_factors_stay_close_even_in_very_small_cells(with_task_rows, features, ranked):
+def test_estimated_factors_stay_close_even_in_very_small_cells(features, ranked):
     exact = in_key_order(ranked)["lof"]
-    estimated = in_key_order(ensemble.approx_lof_scores(materialize(features, with_task_rows(500))))
+    estimated = in_key_order(ensemble.approx_lof_scores(features, cell_points=500))
     assert estimated["lof_estimate"].isna().equals(exact.isna())
     assert ((estimated["lof_estimate"] / exact - 1).dropna().abs() <= 0.1).mean() > 0.98
     assert estimated["lof_flag"][exact >= 2].mean() > 0.95
 
 
+def test_estimated_factors_do_not_depend_on_row_order_or_parallelism(with_task_rows, features):
+    other = with_task_rows(700)
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    other.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = features, features, materialize(features.orderBy(F.rand(1)).repartition(5), other)
+    first, *others = (in_key_order(ensemble.approx_lof_scores(table, cell_points=300)) for table in tables)
+    for again in others:
+        np.testing.assert_allclose(again["lof_estimate"], first["lof_estimate"], rtol=1e-9)
+
+
+def test_a_forests_threshold_comes_from_all_points_not_from_its_sample(spark):
+    points = spark.range(4000).select("id", F.lit("a").alias("space"), F.array(F.randn(1), F.randn(2)).alias("coords"))
+    forests = Forests.fit(points, ["id"], {"a": 4000}, ForestSettings(trees=20, sample_size=32))
+    scores = np.array([score for (score,) in rows(points.select(forests.score().alias("score")))])
+    assert forests.thresholds["a"] == min(np.unique(scores), key=lambda own: abs(np.mean(scores >= own) - 0.05))
+
+
+def test_the_model_reports_add_up(spark, tiny_data):
+    effect = evaluation_queries.ensemble_false_alert_reduction(spark, tiny_data).toPandas()
+    rules, both = (own.set_index("scope").sort_index() for _, own in effect.groupby("health"))
+    assert rules["false_alerts"].equals(both["false_alerts"]) and rules["false_alerts"].sum() > 0
+    assert (rules["false_quarantined"] <= both["false_quarantined"]).all() and (both["reduction"] <= 1).all()
+
+    flagged = evaluation_queries.quality_model_known_events(spark, tiny_data)
+    stated = expected_rows("validate_known_events", tiny_data).to_pylist()
+    reported = {row["code"]: row["event_count"] for row in stated}
+    assert dict(rows(flagged, "code", "event_count")).items() <= reported.items()
+    assert 0 < sum(found for (found,) in rows(flagged, "detected")) <= sum(reported.values())
+
+
 def test_saved_detectors_score_new_points_against_the_training_points_alone(with_task_rows, features, tmp_path):
     spark = with_task_rows(1000)
     features, folder = materialize(features, spark), Folder(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from airtrust.scale import range_sums
 from airtrust.scale.box_tree import PointIndex
 from airtrust.scale.cells import plan_cells
 from airtrust.scale.components import chained_components, connected_components
@@ -17,6 +18,7 @@ from airtrust.scale.ordering import exact_quantiles, number_rows
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.range_sums import with_sums_within
 from airtrust.scale.scratch import materialize, scratch_scope, shared_folder
+from airtrust.scale.skew import join_spread
 from airtrust.sources.files import Folder
 from tests import brute_force
 from tests.builders import day, frame, rows
@@ -112,7 +114,7 @@ def test_a_crowd_of_new_points_in_one_cell_finds_its_neighbours(with_task_rows,
 
 def test_cells_stay_small_when_the_trees_may_grow_no_further(with_task_rows):
     points = point_table(with_task_rows(100), np.random.default_rng(2).normal(size=(2000, 2)))
-    cells = plan_cells(points, {"a": 2000}, smallest=100, max_leaves=4)
+    cells = plan_cells(points, {"a": 2000}, cell_points=100, max_leaves=4)
     placed = materialize(points.select(cells.home().alias("cell"), cells.within(F.lit(0.0)).alias("reached")))
     assert cells.shards == 5
     assert placed.groupBy("cell").count().agg(F.max("count")).first()[0] < 200
@@ -151,3 +153,27 @@ def test_sums_within_a_radius_equal_brute_force(with_task_rows, task_rows):
     around = (brute_force.distances(places, places) <= 2) @ amounts - amounts
     found = with_sums_within(point_table(spark, places), values, [], ["amount"], 2.0)
     assert rows(found) == sorted((i, days[j], amounts[i, j], around[i, j]) for i, j in present)
+
+
+def test_a_dense_city_is_summed_from_cell_totals(with_task_rows, monkeypatch):
+    spark, random = with_task_rows(40), np.random.default_rng(9)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    places = np.concatenate([random.normal(0, 0.2, (600, 2)), random.uniform(-4, 4, (100, 2))])
+    amounts, covered, wholly_within = random.integers(1, 9, len(places)), [], range_sums._wholly_within
+    monkeypatch.setattr(range_sums, "_wholly_within", lambda *own: covered.append(wholly_within(*own)) or covered[0])
+    values = frame(spark, "id bigint, local_date date, amount bigint", [(n, day(1), x) for n, x in enumerate(amounts)])
+    found = with_sums_within(point_table(spark, places), values, [], ["amount"], 2.0)
+    around = (brute_force.distances(places, places) <= 2) @ amounts - amounts
+    assert rows(found, "id", "amount", "amount_around") == list(zip(range(len(places)), amounts, around))
+    assert {home == reached for home, reached in rows(covered[0])} == {True, False}
+
+
+def test_a_hot_key_is_joined_in_several_tasks(with_task_rows):
+    spark = with_task_rows(50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    many = spark.range(3000).selectExpr("id", "CASE WHEN id % 10 < 2 THEN id % 10 END AS key")
+    lookup = frame(spark, "key bigint, name string", [(None, "hot"), (0, "cool"), (7, "unused")])
+    joined = join_spread(many, lookup, ["key"], ["id"], "left", null_safe=True)
+    assert rows(joined, "id", "name") == [(n, {0: "cool", 1: None}.get(n % 10, "hot")) for n in range(3000)]
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
