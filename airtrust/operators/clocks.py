@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.dates import HOUR_SECONDS, local_midnight, seconds_between
 from airtrust.functions.expressions import named
-from airtrust.operators.readings import timed_readings
 from airtrust.schema import SENSOR
 
+# The zones in which a day begins first (UTC+14) and ends last (UTC-12).
+_EARLIEST_ZONE = "Etc/GMT-14"
+_LATEST_ZONE = "Etc/GMT+12"
+
 
 def clock_skew_days(silver: DataFrame, stations: DataFrame) -> DataFrame:
-    """The sensor-days of listed stations with readings timed outside the local day, and by how many hours."""
+    """The sensor-days with readings timed outside the local day, and by how many hours.
+
+    Both midnights belong to the day, since many sensors stamp an hour's mean with its end. A station that is not
+    listed has no ``timezone``, and its day is given the widest span that any zone would. Readings without a
+    sensor or parameter form groups of their own.
+    """
     spans = named(readings="count(*)", first_time="min(datetime_utc)", last_time="max(datetime_utc)")
-    days = timed_readings(silver).groupBy(*SENSOR, "local_date").agg(*spans)
-    begins, ends = (local_midnight(F.date_add("local_date", later), "timezone") for later in (0, 1))
+    days = silver.dropna(subset="datetime_utc").groupBy(*SENSOR, "local_date").agg(*spans)
+    begins = local_midnight(F.col("local_date"), F.coalesce("timezone", F.lit(_EARLIEST_ZONE)))
+    ends = local_midnight(F.date_add("local_date", 1), F.coalesce("timezone", F.lit(_LATEST_ZONE)))
     overhang = {"hours_early": seconds_between("first_time", begins), "hours_late": seconds_between(ends, "last_time")}
     return (
-        days.join(stations.select("location_id", "timezone"), "location_id")
-        .where((F.col("first_time") < begins) | (F.col("last_time") >= ends))
+        days.join(stations.select("location_id", "timezone"), "location_id", "left")
+        .where((F.col("first_time") < begins) | (F.col("last_time") > ends))
         .withColumns({name: F.greatest(seconds / HOUR_SECONDS, F.lit(0.0)) for name, seconds in overhang.items()})
-        .drop("timezone")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import days_from_to, month_start, week_start
-from airtrust.operators.readings import usable_readings
+from airtrust.operators.readings import join_readings, usable_readings
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.ordering import running_totals, value_distribution
 from airtrust.scale.scratch import materialize
@@ -91,7 +91,7 @@ def psi_drift(baseline: DataFrame, current: DataFrame, keys: Sequence[str], peri
     )
     upto = [F.count_if(F.col("value") <= F.col("edges")[edge]) for edge in range(PSI_BINS - 1)]
     periods = (
-        join_null_safe(current, deciles.select(*keys, "edges"), keys)
+        join_readings(current, deciles.select(*keys, "edges"), keys)
         .groupBy(*keys, period)
         .agg(F.count("*").alias("current_count"), F.array(*upto).alias("current_upto"))
     )

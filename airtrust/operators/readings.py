@@ -4,7 +4,6 @@ Several operators take ``by``: extra key columns that tell apart independent var
 variants are computed in one job.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,8 +12,10 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.dates import DAY_SECONDS, seconds_between
 from airtrust.functions.expressions import named
-from airtrust.scale.ordering import task_rows
+from airtrust.scale.joins import broadcast_if_small, join_null_safe
+from airtrust.scale.ordering import running_totals, task_rows
 from airtrust.scale.scratch import materialize
+from airtrust.scale.skew import join_spread
 from airtrust.schema import CANONICAL_UNIT, POLLUTANTS, SENSOR
 
 IS_POLLUTANT = f"parameter IN {POLLUTANTS}"
@@ -26,8 +27,6 @@ IS_IMPOSSIBLE = f"{IS_POLLUTANT} AND value < 0"
 IS_TIMED = "parameter IS NOT NULL AND sensor_id IS NOT NULL AND datetime_utc IS NOT NULL"
 
 MAX_SLICE_DAYS = 32
-# A day in microseconds can be halved this often without a remainder.
-_MAX_HALVINGS = 13
 
 _ADDITIVE_COUNTERS = (
     "readings_received",
@@ -50,6 +49,12 @@ def timed_readings(silver: DataFrame) -> DataFrame:
     return silver.where(IS_TIMED)
 
 
+def join_readings(readings: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join readings to a row per station or sensor, null matching null. A busy one is dealt out by time and value."""
+    spread_by = [name for name in ("sensor_id", "local_date", "datetime_utc", "value") if name in readings.columns]
+    return join_spread(readings, lookup, keys, spread_by, how, null_safe=True)
+
+
 def count_readings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``COUNTERS`` of every sensor and day with readings; a null parameter or sensor is a group of its own.
 
@@ -92,7 +97,7 @@ class SensorDays:
     """The stored daily counters, with two facts about them that later steps plan with.
 
     ``latest_date`` is the last day with readings, which stands in for today so that no result depends on the
-    clock. ``busiest`` is the most readings that one identified sensor sent in one day.
+    clock. No identified sensor has more readings than ``busiest``.
     """
 
     counters: DataFrame
@@ -112,7 +117,9 @@ class SensorDays:
     @classmethod
     def _store(cls, counters: DataFrame, by: Sequence[str]) -> "SensorDays":
         stored = materialize(counters)
-        facts = named(latest="max(local_date)", busiest="max(IF(sensor_id IS NULL, 0, readings_received))")
+        fullest_day = "max(IF(sensor_id IS NULL, 0, readings_received))"
+        days = "date_diff(max(local_date), min(local_date)) + 1"
+        facts = named(latest="max(local_date)", busiest=f"{fullest_day} * ({days})")
         variants = stored.groupBy(*by).agg(*facts).collect()
         latest = F.lit(None).cast("date")
         for variant in variants:
@@ -121,33 +128,41 @@ class SensorDays:
         return cls(stored, by, latest, max((variant["busiest"] or 0 for variant in variants), default=0))
 
 
-def busiest_day(readings: DataFrame) -> int:
-    """The most readings of one sensor and day, for a job that has no need of the other counters."""
-    return readings.groupBy(*SENSOR, "local_date").count().agg(F.max("count")).first()[0] or 0
-
+def in_time_slices(
+    readings: DataFrame,
+    sensor: Sequence[str],
+    order: Sequence[Column | str],
+    busiest: int | None = None,
+    max_days: int = MAX_SLICE_DAYS,
+) -> DataFrame:
+    """Add a ``time_slice`` that rises with ``order`` and holds no more of a sensor's readings than a task can sort.
 
-def in_time_slices(readings: DataFrame, busiest: int, max_days: int = MAX_SLICE_DAYS) -> DataFrame:
-    """Add ``time_slice``, the start of a span so short that one task can order a sensor's readings within it.
-
-    Spans are whole UTC days, as many as the ``busiest`` sensor-day allows. If even one day is too much, it is
-    divided, and repeated rows are collapsed first because no division can part them.
+    Slices are spans of whole UTC days. Unless the ``busiest`` sensor is known to fit a task with all its readings,
+    they are counted. A crowded one loses its repeated rows and is cut by rank, which parts even a frozen clock's.
     """
-    days = min(task_rows(readings.sparkSession) / max(busiest, 1), max_days)
-    if days < 1:
-        readings, days = readings.distinct(), 2 ** max(math.floor(math.log2(days)), -_MAX_HALVINGS)
-    micros = int((days if days < 1 else math.floor(days)) * DAY_SECONDS * 10**6)
-    start = f"unix_micros(datetime_utc) - pmod(unix_micros(datetime_utc), {micros})"
-    return readings.withColumn("time_slice", F.expr(start))
-
-
-def reporting_gaps(readings: DataFrame, busiest: int) -> DataFrame:
+    limit, slices = task_rows(readings.sparkSession), [*sensor, "time_slice"]
+    start = f"unix_micros(datetime_utc) - pmod(unix_micros(datetime_utc), {max_days * DAY_SECONDS * 10**6})"
+    sliced = readings.withColumn("time_slice", F.expr(start))
+    crowded = sliced.groupBy(*slices).count().where(F.col("count") > limit).drop("count")
+    if (busiest is not None and busiest <= limit) or crowded.isEmpty():
+        return sliced
+
+    crowded = materialize(crowded)
+    crowded = broadcast_if_small(crowded, crowded.count())
+    busy = materialize(join_null_safe(sliced, crowded, slices, "left_semi").distinct()).withColumn("n", F.lit(1))
+    part = F.col("time_slice") + F.floor((F.col("n_upto") - 1) / limit)
+    cut = running_totals(busy, slices, order, ["n"]).withColumn("time_slice", part).select(*sliced.columns)
+    return join_null_safe(sliced, crowded, slices, "left_anti").union(cut)
+
+
+def reporting_gaps(readings: DataFrame, busiest: int | None = None) -> DataFrame:
     """Per station and parameter, how many ``gaps`` of each ``value`` in seconds lie between a sensor's readings.
 
     Gaps are found within time slices, then between the last and first reading of successive slices, so no
     sensor's whole history is ordered in one task.
     """
     timed = readings.where(F.col("datetime_utc").isNotNull()).select(*SENSOR, "datetime_utc")
-    sliced = in_time_slices(timed, busiest)
+    sliced = in_time_slices(timed, SENSOR, ["datetime_utc"], busiest)
     in_slice = Window.partitionBy(*SENSOR, "time_slice").orderBy("datetime_utc")
     inner = sliced.withColumn("value", seconds_between(F.lag("datetime_utc").over(in_slice), "datetime_utc"))
 

@@ -23,14 +23,17 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def run_pieces(silver: DataFrame, busiest: int, by: Sequence[str] = (), max_days: int = MAX_SLICE_DAYS) -> DataFrame:
+def run_pieces(
+    silver: DataFrame, busiest: int | None = None, by: Sequence[str] = (), max_days: int = MAX_SLICE_DAYS
+) -> DataFrame:
     """The stretches of equal values within each time slice that repeat a value, or that open or close the slice.
 
     A stretch has one row per ``local_date``. It is ``piece`` number so-and-so of its slice's ``pieces``.
     """
     sensor = ["sensor_id", *by, "location_id", "parameter"]
     readings = timed_readings(silver).select(*sensor, "datetime_utc", "value", "local_date")
-    order = Window.partitionBy(*sensor, "time_slice").orderBy("datetime_utc", F.asc_nulls_last("value"), "local_date")
+    place = ["datetime_utc", F.asc_nulls_last("value")]
+    order = Window.partitionBy(*sensor, "time_slice").orderBy(*place, "local_date")
     beside = {
         f"{side}_{name}": look(column).over(order)
         for side, look in (("previous", F.lag), ("next", F.lead))
@@ -39,7 +42,7 @@ def run_pieces(silver: DataFrame, busiest: int, by: Sequence[str] = (), max_days
     starts = F.count_if(F.expr("(value = previous_value) IS NOT TRUE"))
     frames = {"piece": _SO_FAR, "pieces": _WHOLE}
     return (
-        in_time_slices(readings, busiest, max_days)
+        in_time_slices(readings, sensor, place, busiest, max_days)
         .withColumns(beside)
         .where("previous_time IS NULL OR next_time IS NULL OR value = previous_value OR value = next_value")
         .withColumns({name: starts.over(order.rowsBetween(*frame)) for name, frame in frames.items()})

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrust.operators import clocks, completeness, drift, health, readings, sketches, stuck
+from airtrust.operators import clocks, completeness, drift, health, provider_scale, sketches, stuck
 from airtrust.plans.training import fit_health_model, score_health
-from airtrust.queries.context import analyse, fresh_zones, load, stored_metrics
+from airtrust.queries.context import analyse, fresh_zones, load, stored_levels, stored_metrics
 from airtrust.scale.scratch import materialize
 from airtrust.schema import METRICS, STATION_DAY
 
@@ -26,8 +26,7 @@ def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell in which a sensor kept reporting one identical value."""
-    silver = load(spark, data_dir, "measurements")
-    return stuck.stuck_runs(stuck.run_pieces(silver, readings.busiest_day(silver)))
+    return stuck.stuck_runs(stuck.run_pieces(load(spark, data_dir, "measurements")))
 
 
 def clock_skew_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +34,11 @@ def clock_skew_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.clock_skew_days(load(spark, data_dir, "measurements"), load(spark, data_dir, "stations"))
 
 
+def cross_provider_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's level against other providers' stations in its region, to find values on the wrong scale."""
+    return provider_scale.cross_provider_scale_check(stored_levels(spark, data_dir), load(spark, data_dir, "stations"))
+
+
 def station_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health metrics of every station, parameter and day, as stored for the scoring stage."""
     return stored_metrics(spark, data_dir).select(*STATION_DAY, *METRICS)

@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 
 from airtrust.operators import completeness, delivery, drift, evaluation, stuck
-from airtrust.operators.readings import SensorDays, busiest_day, reporting_gaps
+from airtrust.operators.readings import SensorDays, in_time_slices, reporting_gaps
 from airtrust.plans.analysis import Analysis
 from tests.builders import at, day, frame, readings, rows, station
 
@@ -81,18 +81,28 @@ def test_runs_do_not_depend_on_how_time_is_sliced(with_task_rows, tangled_readin
     longest = {when: len(times) for times, dates in sorted(runs, key=lambda run: len(run[0])) for when in dates}
 
     silver = frame(with_task_rows(task_rows), "measurements", tangled_readings)
-    pieces = stuck.run_pieces(silver, busiest_day(silver))
+    pieces = stuck.run_pieces(silver)
     assert rows(stuck.stuck_runs(pieces, 2), "start_time", "end_time", "run_length", "day_count") == sorted(
         (min(times), max(times), len(times), len(dates)) for times, dates in runs
     )
     assert dict(rows(stuck.longest_runs(pieces), "local_date", "longest_run")) == longest
 
 
+def test_a_frozen_clock_and_a_repeated_row_overfill_no_slice_and_spare_other_sensors(with_task_rows):
+    frozen = [row for n in range(60) for row in readings(n, range(5 * n, 5 * n + 5), datetime_utc=at(1))]
+    made = frozen + readings(1, [0]) * 500 + readings(1, [299] * 6, 1) + readings(1, range(20), sensor_id=2)
+    silver = frame(with_task_rows(20), "measurements", made)
+    sliced = in_time_slices(silver, ["sensor_id"], ["datetime_utc", "value"], SensorDays.of(silver).busiest)
+    sizes = rows(sliced.groupBy("sensor_id", "time_slice").count(), "sensor_id", "count")
+    assert max(size for _, size in sizes) <= 20 and [size for sensor, size in sizes if sensor == 2] == [20]
+    assert rows(stuck.stuck_runs(stuck.run_pieces(silver)), "start_time", "run_length") == [(at(1), 7)]
+
+
 def test_gaps_are_counted_across_slices(with_task_rows, tangled_readings):
     times = sorted({row["datetime_utc"] for row in tangled_readings})
     gaps = sorted((later - earlier).total_seconds() for earlier, later in zip(times, times[1:]))
     silver = frame(with_task_rows(10), "measurements", tangled_readings)
-    found = rows(reporting_gaps(silver, busiest_day(silver)), "value", "gaps")
+    found = rows(reporting_gaps(silver), "value", "gaps")
     assert found == [(gap, len(list(equal))) for gap, equal in groupby(gaps)]
 
 

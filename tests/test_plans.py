@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from airtrust.operators import levels, stuck
+from airtrust.operators import levels, readings, stuck
 from airtrust.queries.context import analyse, load
 from airtrust.scale.joins import broadcast_if_small
+from airtrust.scale.scratch import materialize
 
 
 def plan_of(table: DataFrame) -> str:
@@ -41,9 +42,15 @@ def test_fusion_needs_no_broadcast_no_python_and_no_single_task(without_broadcas
     assert plan.count("measurements.parquet") == 1
 
 
-def test_repeated_rows_of_a_huge_sensor_day_collapse_before_any_shuffle(spark, tiny_data):
-    steps = steps_of(stuck.run_pieces(load(spark, tiny_data, "measurements"), busiest=10**9))
-    assert steps.index("HashAggregate") < steps.index("Exchange")
+def test_runs_of_sensors_that_fit_a_task_take_one_shuffle(spark, tiny_data):
+    assert steps_of(stuck.run_pieces(load(spark, tiny_data, "measurements"))).count("Exchange") == 1
+
+
+def test_repeated_rows_of_a_huge_sensor_day_collapse_before_any_shuffle(with_task_rows, tiny_data, monkeypatch):
+    stored = []
+    monkeypatch.setattr(readings, "materialize", lambda rows: stored.append(steps_of(rows)) or materialize(rows))
+    stuck.run_pieces(load(with_task_rows(500), tiny_data, "measurements"))
+    assert stored[-1].index("HashAggregate") < stored[-1].index("Exchange")
 
 
 def test_only_a_table_known_to_be_small_is_broadcast(spark, without_broadcasts):
