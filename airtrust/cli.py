@@ -13,14 +13,14 @@ from airtrust.functions.dates import in_range
 from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
 from airtrust.operators.evaluation import detector_agreement, quality_model_gate
-from airtrust.plans import scheduled_run, training
+from airtrust.plans import intake, scheduled_run, training
 from airtrust.plans.analysis import event_features
 from airtrust.plans.scheduled_run import RunSettings, Zones, analyse_silver
 from airtrust.queries import evaluation, events, health, ingestion, streams, trust
 from airtrust.scale.scratch import materialize
 from airtrust.session import build_session
 from airtrust.sources.files import Folder
-from airtrust.sources.inputs import Inputs
+from airtrust.sources.inputs import DELIVERIES, Inputs
 from airtrust.streaming import files, pollution, sensors
 
 _ZONES = ("bronze", "silver", "gold", "models")
@@ -73,7 +73,7 @@ class Commands:
 
     def _features(self, start: date | None, end: date | None) -> DataFrame:
         analysis = analyse_silver(self._inputs, self._zones)
-        return event_features(analysis.levels, analysis.stations).where(in_range(F.col("local_date"), start, end))
+        return event_features(analysis.levels, analysis.stations, start, end)
 
     def backfill(self) -> None:
         """Load the measurements table into silver, replacing the location-days that it has."""
@@ -90,11 +90,37 @@ class Commands:
         bronze.crawl(bronze.scan(start=start, end=end))
         return bronze.structures()
 
-    def run(self, use_models: bool = False, seed: int = 0) -> DataFrame:
-        """Run the whole job from archive files to gold, and report how the alerts changed."""
+    def sync(self, source: str) -> DataFrame:
+        """Take a folder of gzip files in the archive's layout through bronze into silver, and report on each file."""
+        zones, factors = self._zones, self._inputs.table("unit_factors")
+        return intake.sync_folder(Folder(self._spark, source), factors, zones.bronze, zones.silver)
+
+    def run(
+        self,
+        start: date = date.min,
+        end: date = date.max,
+        deliveries: Sequence[str] = DELIVERIES[:1],
+        use_models: bool = False,
+        saved_models: bool = False,
+        check_raw_files: bool = False,
+        seed: int = 0,
+    ) -> DataFrame:
+        """Run the whole job from archive files to gold, for all days or a range, and report how the alerts changed."""
         forest = ForestSettings(seed=seed)
-        settings = RunSettings(use_models, health_forest=forest, ensemble=EnsembleSettings(forest))
-        return scheduled_run.refresh(self._inputs, self._zones, settings)
+        settings = RunSettings(
+            use_models=use_models or saved_models,
+            refit=not saved_models,
+            days=(start, end),
+            deliveries=deliveries,
+            health_forest=forest,
+            ensemble=EnsembleSettings(forest),
+        )
+        job = scheduled_run.run_with_conformance if check_raw_files else scheduled_run.refresh
+        return job(self._inputs, self._zones, settings)
+
+    def calibrate(self, start: date) -> DataFrame:
+        """Choose a quarantine threshold on the alerts before a day, check it from then on, and record both in gold."""
+        return training.calibrate_fusion(analyse_silver(self._inputs, self._zones), self._zones.gold, start)
 
     def fit_health(self, start: date | None = None, end: date | None = None, seed: int = 0) -> DataFrame:
         """Fit and save the health model on a date range of silver, and report its go/no-go test."""
@@ -146,6 +172,10 @@ _OPTIONS = {
     "locations": {"type": int, "nargs": "+", "help": "location ids"},
     "seed": {"type": int, "help": "seed of the forests"},
     "use_models": {"action": "store_true", "help": "fit and use the learned models beside the rules"},
+    "saved_models": {"action": "store_true", "help": "use the newest saved models, and fit nothing"},
+    "check_raw_files": {"action": "store_true", "help": "also hold alerts for faults in raw files, and report those"},
+    "deliveries": {"choices": DELIVERIES, "nargs": "*", "help": "the archive's tables to take in; none after a sync"},
+    "source": {"help": "folder that holds records/csv.gz"},
     "statement": {"help": "one SELECT statement"},
     "view": {"choices": list(STREAMS)},
     "state": {"help": "folder for the view's checkpoint and tables"},

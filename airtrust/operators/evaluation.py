@@ -1,9 +1,10 @@
 """How good are the alerts, the health checks and the fusion of the two? Nothing here feeds back into detection."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airtrust.functions.stats import is_true, or_zero
@@ -166,6 +167,31 @@ def health_model_effect(alerts: DataFrame, scored: DataFrame, labels: DataFrame,
 
 def quarantine_threshold_sweep(fused: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
     """Reduction against retention for regional alerts, as a growing share of unhealthy stations is tolerated."""
+    return _sweep(fused, labels, stations).drop("false_alerts", "genuine_alerts")
+
+
+def calibrate_threshold(fused: DataFrame, labels: DataFrame, stations: DataFrame, later_from: date) -> DataFrame:
+    """Choose the tolerated share on the stored alerts before a day, and set it beside the strict one in both periods.
+
+    The choice has the greatest sum of reduction and retention, ties going to the strictest. Without both false and
+    genuine alerts in history there is nothing to trade, and it is the strict one.
+    """
+    is_later = F.col("local_date") >= later_from
+    history, later = (_sweep(fused.where(period), labels, stations) for period in (~is_later, is_later))
+    history = materialize(history)
+
+    def merit(trial: Row) -> tuple[int, int]:
+        over_common_denominator = trial.false_held * trial.genuine_alerts + trial.genuine_passed * trial.false_alerts
+        return over_common_denominator, -trial.tolerated_percent
+
+    chosen = max(history.collect(), key=merit).tolerated_percent
+    periods = history.withColumn("period", F.lit("history")).union(later.withColumn("period", F.lit("later")))
+    policies = periods.selectExpr("*", f"explode(map('strict', 0, 'chosen', {chosen})) AS (policy, setting)")
+    counts = ["false_alerts", "genuine_alerts", "false_held", "genuine_passed", "reduction", "retention"]
+    return policies.where("tolerated_percent = setting").select("period", "policy", "tolerated_percent", *counts)
+
+
+def _sweep(fused: DataFrame, labels: DataFrame, stations: DataFrame) -> DataFrame:
     genuine = F.col("genuine")
 
     def setting(percent: int) -> Column:
@@ -179,15 +205,15 @@ def quarantine_threshold_sweep(fused: DataFrame, labels: DataFrame, stations: Da
 
     totals = _with_genuine(fused.where(F.col("scope") == "region"), labels, stations).agg(
         F.array(*map(setting, PERCENT_STEPS)).alias("settings"),
-        F.count_if(~genuine).alias("all_false"),
-        F.count_if(genuine).alias("all_genuine"),
+        F.count_if(~genuine).alias("false_alerts"),
+        F.count_if(genuine).alias("genuine_alerts"),
     )
     shares = {
-        "reduction": F.try_divide("false_held", "all_false"),
-        "retention": F.try_divide("genuine_passed", "all_genuine"),
+        "reduction": F.try_divide("false_held", "false_alerts"),
+        "retention": F.try_divide("genuine_passed", "genuine_alerts"),
     }
-    settings = totals.select(F.inline("settings"), "all_false", "all_genuine")
-    return settings.withColumns(shares).drop("all_false", "all_genuine")
+    settings = totals.select(F.inline("settings"), "false_alerts", "genuine_alerts")
+    return settings.withColumns(shares)
 
 
 def _cleaned(known_events: DataFrame) -> DataFrame:

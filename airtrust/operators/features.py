@@ -4,11 +4,12 @@ Smoke, dust and industrial incidents move several stations, and often both parti
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrust.functions.dates import by_day
+from airtrust.functions.dates import by_day, in_range
 from airtrust.functions.expressions import named
 from airtrust.functions.geo import chord_km, earth_centred
 from airtrust.functions.stats import MIN_BASELINE_VALUES, MIN_SPREAD, TOLERANCE
@@ -112,10 +113,16 @@ def with_comovement(scoped: DataFrame) -> DataFrame:
     return scoped.withColumn("comovement", F.when(F.col("parameter").isin(*PARTICLES), together))
 
 
-def build_event_features(levels: DataFrame, stations: DataFrame) -> DataFrame:
-    """One feature row per station-day and region-day. Only stations have ``agreement`` and ``coherence``."""
-    own = [*SCOPED_DAY, "level", "z", "rate"]
-    scoped = materialize(with_comovement(scoped_deviation(levels, stations)).select(*own, "comovement"))
+def build_event_features(
+    levels: DataFrame, stations: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """One feature row per station-day and region-day of a range. Only stations have ``agreement`` and ``coherence``.
+
+    Earlier levels serve as baselines, but stations are compared with each other only inside the range.
+    """
+    own, day = [*SCOPED_DAY, "level", "z", "rate"], F.col("local_date")
+    scoped = scoped_deviation(levels.where(in_range(day, None, end)), stations).where(in_range(day, start, None))
+    scoped = materialize(with_comovement(scoped).select(*own, "comovement"))
     deviations = scoped.where("scope = 'station'").withColumn("location_id", F.col("scope_id"))
     compared = with_agreement(deviations, stations, with_coherence(deviations, stations))
     rows = compared.unionByName(scoped.where("scope = 'region'"), allowMissingColumns=True)

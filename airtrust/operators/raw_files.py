@@ -9,9 +9,15 @@ from airtrust.functions.text import non_empty
 from airtrust.schema import FILE, RAW_COLUMNS
 
 
+def with_delivery(versions: DataFrame) -> DataFrame:
+    """Versions that name no ``delivery`` belong to the first."""
+    return versions if "delivery" in versions.columns else versions.withColumn("delivery", F.lit(0))
+
+
 def current_versions(versions: DataFrame) -> DataFrame:
-    """``version_id`` and ``published_at`` of each file's latest version, ties going to the highest id."""
-    latest = F.max(F.struct("published_at", "version_id")).alias("latest")
+    """Each file's latest version, ties going to the highest ``version_id`` and then to the later ``delivery``."""
+    order = [name for name in ("published_at", "version_id", "delivery") if name in versions.columns]
+    latest = F.max(F.struct(*order)).alias("latest")
     return versions.groupBy(*FILE).agg(latest).select(*FILE, "latest.*")
 
 

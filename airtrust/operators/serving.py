@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from airtrust.functions.dates import streak
 from airtrust.functions.stats import or_zero
 from airtrust.operators.fusion import ESCALATED, QUARANTINED
+from airtrust.operators.levels import with_region
 from airtrust.scale.ordering import number_rows
+from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY, SERIES
 
 ACTIVE_DAYS = 7
@@ -26,19 +28,22 @@ def alert_queue(fused: DataFrame, stations: DataFrame) -> DataFrame:
 
 def quality_scorecard(incidents: DataFrame) -> DataFrame:
     """Data health per station-day, per station and for the whole network."""
-    grain = F.lit(["day", "station", "", "network"])[F.grouping_id().cast("int")]
     shortfall = F.greatest(F.col("readings_expected") - F.col("readings_received"), F.lit(0.0))
-    scorecard = incidents.rollup("location_id", "local_date").agg(
-        grain.alias("grain"),
+    totals = [
         F.count("*").alias("metric_rows"),
-        F.sum("readings_received").alias("readings"),
-        F.sum(shortfall).alias("missing_readings"),
-        F.sum("negative_count").alias("negative_values"),
+        or_zero(F.sum("readings_received")).alias("readings"),
+        or_zero(F.sum(shortfall)).alias("missing_readings"),
+        or_zero(F.sum("negative_count")).alias("negative_values"),
         F.count_if(F.array_contains("reasons", "stuck")).alias("stuck_rows"),
         F.count_if(F.array_contains("reasons", "freshness")).alias("late_rows"),
         F.count_if("is_incident").alias("incident_rows"),
-        (1 - F.count_if("is_incident") / F.count("*")).alias("healthy_share"),
-    )
+        (1 - F.try_divide(F.count_if("is_incident"), F.count("*"))).alias("healthy_share"),
+    ]
+    incidents, place = materialize(incidents), ["location_id", "local_date"]
+    grain = F.when(F.grouping("local_date") == 0, "day").otherwise("station").alias("grain")
+    parts = incidents.groupingSets([place, place[:1]], *place).agg(grain, *totals)
+    # A global aggregate gives its row even if there is nothing to count.
+    scorecard = parts.unionByName(incidents.agg(F.lit("network").alias("grain"), *totals), allowMissingColumns=True)
     return scorecard.select("grain", *scorecard.drop("grain").columns)
 
 
@@ -85,3 +90,13 @@ def station_map(
             *[or_zero(name).alias(name) for name in tallies],
         )
     )
+
+
+def with_alert_statuses(health: DataFrame, fused: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add to each station-day the ``station_status`` and ``region_status`` of its alerts, null without one."""
+    rows = with_region(health, stations)
+    for scope, place in (("station", "location_id"), ("region", "region_id")):
+        keys = [place, "parameter", "local_date"]
+        alerts = fused.where(F.col("scope") == scope).select("scope_id", *keys[1:], "status")
+        rows = rows.join(alerts.toDF(*keys, f"{scope}_status"), keys, "left")
+    return rows.select(*health.columns, "station_status", "region_status")

@@ -1,6 +1,7 @@
 """From silver to fused alerts: both layers over one snapshot of the readings."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,11 @@ from airtrust.operators.stuck import run_pieces
 from airtrust.scale.scratch import materialize
 
 
-def event_features(station_levels: DataFrame, stations: DataFrame) -> DataFrame:
-    """Compute and store the feature table that the detectors read."""
-    return materialize(features.build_event_features(station_levels, stations))
+def event_features(
+    station_levels: DataFrame, stations: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Compute and store the feature table that the detectors read, for all days or for a range."""
+    return materialize(features.build_event_features(station_levels, stations, start, end))
 
 
 def deviation_alerts(station_levels: DataFrame, stations: DataFrame) -> DataFrame:
@@ -23,27 +26,18 @@ def deviation_alerts(station_levels: DataFrame, stations: DataFrame) -> DataFram
     return alerts.rule_alerts(levels.scoped_deviation(station_levels, stations))
 
 
-@dataclass(eq=False)
-class Analysis:
-    """Each table is built when it is first asked for.
-
-    On the way to fused alerts silver is read twice: once into daily counters, which are combined before their
-    shuffle, and once to find stuck runs. Everything else works on tables with one row per day.
-    """
+class Layers:
+    """Data health, alerts and their fusion, from tables with one row per day. Each is built when first asked for."""
 
-    silver: DataFrame
+    days: SensorDays
+    pieces: DataFrame
     stations: DataFrame
     fetch_log: DataFrame
-    rules: health.HealthRules = health.HealthRules()
-
-    @cached_property
-    def days(self) -> SensorDays:
-        return SensorDays.of(self.silver)
+    rules: health.HealthRules
 
     @cached_property
     def metrics(self) -> DataFrame:
-        pieces = run_pieces(self.silver, self.days.busiest)
-        return health.station_day_metrics(self.days, pieces, delivery.file_health(self.fetch_log, self.stations))
+        return health.station_day_metrics(self.days, self.pieces, delivery.file_health(self.fetch_log, self.stations))
 
     @cached_property
     def incidents(self) -> DataFrame:
@@ -53,18 +47,6 @@ class Analysis:
     def outages(self) -> DataFrame:
         return partial_outages(sensor_calendar(self.days), self.stations)
 
-    @cached_property
-    def segments(self) -> DataFrame:
-        return segments.metadata_segments(segments.daily_positions(self.silver), self.days)
-
-    @cached_property
-    def segment_drift(self) -> DataFrame:
-        return drift.segment_drift(self.silver, self.segments, self.days.latest_date)
-
-    @cached_property
-    def signals(self) -> DataFrame:
-        return health.degradation_signals(self.incidents, self.outages, self.segment_drift, self.stations)
-
     @cached_property
     def levels(self) -> DataFrame:
         return levels.levels_from_counters(self.days)
@@ -80,3 +62,48 @@ class Analysis:
     @cached_property
     def fused(self) -> DataFrame:
         return fusion.fuse(self.alerts, self.incidents, self.stations)
+
+
+@dataclass(eq=False)
+class SummaryAnalysis(Layers):
+    """The layers over stored daily summaries, without any reading."""
+
+    days: SensorDays
+    pieces: DataFrame
+    stations: DataFrame
+    fetch_log: DataFrame
+    rules: health.HealthRules = health.HealthRules()
+
+
+@dataclass(eq=False)
+class Analysis(Layers):
+    """The layers over a table of readings.
+
+    On the way to fused alerts silver is read twice: once into daily counters, which are combined before their
+    shuffle, and once to find stuck runs.
+    """
+
+    silver: DataFrame
+    stations: DataFrame
+    fetch_log: DataFrame
+    rules: health.HealthRules = health.HealthRules()
+
+    @cached_property
+    def days(self) -> SensorDays:
+        return SensorDays.of(self.silver)
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        return run_pieces(self.silver, self.days.busiest)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return segments.metadata_segments(segments.daily_positions(self.silver), self.days)
+
+    @cached_property
+    def segment_drift(self) -> DataFrame:
+        return drift.segment_drift(self.silver, self.segments, self.days.latest_date)
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        return health.degradation_signals(self.incidents, self.outages, self.segment_drift, self.stations)

@@ -1,29 +1,40 @@
 """The job to put on a schedule: from newly published archive files to trust-scored alerts in gold.
 
-Every stage can be repeated without losing or doubling a row, and a version counts as taken in only once it is
-in silver. So a run that stopped anywhere is resumed by starting it again.
+A run conforms only new and changed files, reads only the readings that they bear on, judges from stored daily
+summaries, and rewrites only the days of gold that changed. Every stage can be repeated without losing or doubling a
+row, so a run that stopped anywhere is resumed by starting it again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrust.functions.dates import in_range
 from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
+from airtrust.operators import conformance_holds
 from airtrust.operators.alerts import rank_by_deviation
-from airtrust.operators.delivery import log_publications, publications
+from airtrust.operators.conform import interpret
+from airtrust.operators.delivery import log_publications
 from airtrust.operators.fusion import alert_changes, fuse
-from airtrust.operators.health import HealthRules, rule_and_model_incidents
-from airtrust.plans.analysis import Analysis, deviation_alerts, event_features
-from airtrust.plans.training import detect_events, fit_health_model
+from airtrust.operators.health import HealthRules, rule_and_model_incidents, rule_incidents
+from airtrust.operators.profiling import conformance_violations
+from airtrust.operators.raw_files import current_versions, raw_rows
+from airtrust.plans import training
+from airtrust.plans.analysis import Layers, SummaryAnalysis, deviation_alerts, event_features
+from airtrust.plans.intake import take_in_files
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
+from airtrust.schema import FILE, VERSION
 from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.files import Folder
 from airtrust.sources.gold import GoldZone
-from airtrust.sources.inputs import Inputs
+from airtrust.sources.inputs import DELIVERIES, Inputs
 from airtrust.sources.silver import SilverZone
+from airtrust.sources.summaries import DailySummaries
 
 
 @dataclass(frozen=True)
@@ -56,76 +67,122 @@ class Zones:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Without ``use_models`` both layers use their deterministic rules and nothing is fitted."""
+    """Without ``use_models`` both layers use their deterministic rules. With it they fit and save their models,
+    unless ``refit`` is off; they then score with the newest saved ones.
+
+    ``days`` is an inclusive range. Only its files are taken in and only its days are published, though they are
+    judged in the light of all others. ``deliveries`` names the archive's tables to look at.
+    """
 
     use_models: bool = False
+    refit: bool = True
+    days: tuple[date, date] = (date.min, date.max)
+    deliveries: Sequence[str] = DELIVERIES[:1]
     rules: HealthRules = HealthRules()
     health_forest: ForestSettings = ForestSettings()
     ensemble: EnsembleSettings = EnsembleSettings()
     max_incident_share: float = 0.0
 
 
-def take_in_files(archive: DataFrame, unit_factors: DataFrame, zones: Zones) -> None:
-    """Fetch the new, late and corrected files into bronze, catalogue them, and merge them into silver."""
-    spark = archive.sparkSession
-    versions, _ = concurrently(
-        spark,
-        lambda: materialize(zones.silver.newer_versions(archive)),
-        lambda: zones.bronze.publications.add(publications(archive)),
-    )
-    if versions.isEmpty():
-        return
-    files = materialize(zones.bronze.load(zones.bronze.take_in(archive, versions)))
-    concurrently(spark, lambda: zones.bronze.crawl(files), lambda: zones.silver.merge_files(files, unit_factors))
-    zones.silver.versions.add(versions)
+def _take_in(inputs: Inputs, zones: Zones, settings: RunSettings) -> None:
+    if settings.deliveries:
+        archive = inputs.archive(settings.deliveries).where(in_range(F.col("file_date"), *settings.days))
+        take_in_files(archive, inputs.table("unit_factors"), zones.bronze, zones.silver)
 
 
-def analyse_silver(inputs: Inputs, zones: Zones, rules: HealthRules = HealthRules()) -> Analysis:
+def analyse_silver(inputs: Inputs, zones: Zones, rules: HealthRules = HealthRules()) -> Layers:
     """Both layers over the stored silver, with each published version counted as an arrival."""
+    summaries = DailySummaries(zones.silver)
+    summaries.catch_up()
     fetch_log = log_publications(inputs.table("fetch_log"), zones.bronze.publications.read())
-    return Analysis(zones.silver.history(), inputs.table("stations"), fetch_log, rules)
+    return SummaryAnalysis(summaries.sensor_days(), summaries.pieces.read(), inputs.table("stations"), fetch_log, rules)
 
 
-def _incidents(analysis: Analysis, zones: Zones, settings: RunSettings) -> DataFrame:
+def _incidents(analysis: Layers, zones: Zones, settings: RunSettings) -> DataFrame:
+    in_days = in_range(F.col("local_date"), *settings.days)
     if not settings.use_models:
-        return analysis.incidents
-    metrics = materialize(analysis.metrics)
-    model = fit_health_model(metrics, zones.health_model, settings.health_forest)
-    return rule_and_model_incidents(model.score(metrics), analysis.rules)
+        return rule_incidents(analysis.metrics.where(in_days), analysis.rules)
+    if settings.refit:
+        metrics = materialize(analysis.metrics)
+        scored = training.fit_health_model(metrics, zones.health_model, settings.health_forest).score(metrics)
+    else:
+        scored = training.score_health(analysis.metrics, zones.health_model)
+    return rule_and_model_incidents(scored.where(in_days), analysis.rules)
 
 
 def _alerts(levels: DataFrame, stations: DataFrame, zones: Zones, settings: RunSettings) -> DataFrame:
     if not settings.use_models:
-        return rank_by_deviation(deviation_alerts(levels, stations)).withColumn("is_alert", F.lit(True))
-    return detect_events(event_features(levels, stations), zones.event_detectors, settings.ensemble)
+        alerts = rank_by_deviation(deviation_alerts(levels, stations)).withColumn("is_alert", F.lit(True))
+    elif settings.refit:
+        alerts = training.detect_events(event_features(levels, stations), zones.event_detectors, settings.ensemble)
+    else:
+        alerts = training.rank_events(event_features(levels, stations, *settings.days), zones.event_detectors)
+    return alerts.where(in_range(F.col("local_date"), *settings.days))
 
 
-def detect_and_publish(analysis: Analysis, zones: Zones, settings: RunSettings) -> DataFrame:
-    """Judge data health, raise alerts, fuse the two and publish gold. Returns all scored rows with their verdict."""
+def _detect(analysis: Layers, zones: Zones, settings: RunSettings) -> list[DataFrame]:
     levels, stations = analysis.levels, analysis.stations
-    incidents, alerts = concurrently(
+    return concurrently(
         stations.sparkSession,
         lambda: materialize(_incidents(analysis, zones, settings)),
         lambda: materialize(_alerts(levels, stations, zones, settings)),
     )
+
+
+def _publish(
+    incidents: DataFrame, alerts: DataFrame, stations: DataFrame, zones: Zones, settings: RunSettings
+) -> DataFrame:
     only_for_alerts = {name: F.when(F.col("is_alert"), F.col(name)) for name in ("status", "trust_score")}
     fused = materialize(fuse(alerts, incidents, stations, settings.max_incident_share).withColumns(only_for_alerts))
-    zones.gold.publish(incidents, alerts, fused.where("is_alert"))
+    zones.gold.publish(incidents, alerts, fused.where("is_alert"), settings.days)
     return fused
 
 
+def detect_and_publish(analysis: Layers, zones: Zones, settings: RunSettings) -> DataFrame:
+    """Judge data health, raise alerts, fuse the two and publish gold. Returns all scored rows with their verdict."""
+    return _publish(*_detect(analysis, zones, settings), analysis.stations, zones, settings)
+
+
+def fit_models(analysis: Layers, zones: Zones, settings: RunSettings = RunSettings()) -> None:
+    """Fit and save both layers' models on the ``days`` of the settings, for later runs that do not refit."""
+    metrics, levels = analysis.metrics.where(in_range(F.col("local_date"), *settings.days)), analysis.levels
+    concurrently(
+        zones.models.spark,
+        lambda: training.fit_health_model(materialize(metrics), zones.health_model, settings.health_forest),
+        lambda: training.fit_event_detectors(
+            event_features(levels, analysis.stations, *settings.days), zones.event_detectors, settings.ensemble
+        ),
+    )
+
+
 def run(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:
-    """Run all stages once.
+    """Run all stages once. Returns all scored rows of the settings' days with their verdict."""
+    _take_in(inputs, zones, settings)
+    return detect_and_publish(analyse_silver(inputs, zones, settings.rules), zones, settings)
+
 
-    A late day bears on later baselines, on stuck runs and on its region, so all days are judged afresh.
+def run_with_conformance(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:
+    """``run``, and also hold the alerts that rest on type failures or unit trouble in any current raw file.
+
+    Returns those incidents, which are written to gold as well, with the number of alerts that each one holds.
     """
-    take_in_files(inputs.table("archive_files"), inputs.table("unit_factors"), zones)
-    return detect_and_publish(analyse_silver(inputs, zones, settings.rules), zones, settings)
+    _take_in(inputs, zones, settings)
+    analysis, held = analyse_silver(inputs, zones, settings.rules), zones.bronze.holdings.read()
+    files = zones.bronze.load(held.join(current_versions(held), VERSION, "left_semi").select(*FILE, "object_key"))
+    violations = conformance_violations(interpret(raw_rows(files), inputs.table("unit_factors")))
+    faults = materialize(conformance_holds.faults(violations).where(in_range(F.col("local_date"), *settings.days)))
+
+    (incidents, alerts), stations = _detect(analysis, zones, settings), analysis.stations
+    _publish(conformance_holds.with_faults(incidents, faults), alerts, stations, zones, settings)
+    otherwise = fuse(alerts.where("is_alert"), incidents, stations, settings.max_incident_share)
+    report = materialize(conformance_holds.hold_report(faults, incidents, otherwise, stations))
+    zones.gold.conformance_incidents.overwrite(report, zones.gold.conformance_incidents.read(*settings.days))
+    return report
 
 
 def refresh(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:
     """``run``, and report which of the alerts in gold appeared, lapsed or changed status because of it."""
     zones.gold.fused_alerts.recover()
-    before = materialize(zones.gold.standing_alerts())
+    before = materialize(zones.gold.standing_alerts(*settings.days))
     run(inputs, zones, settings)
-    return alert_changes(before, zones.gold.standing_alerts())
+    return alert_changes(before, zones.gold.standing_alerts(*settings.days))

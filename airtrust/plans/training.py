@@ -1,4 +1,6 @@
-"""Fit and save the two models, and score with saved ones. Fitting and scoring can run days apart."""
+"""Fit and save the two models, score with saved ones, and calibrate fusion. These steps can run days apart."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -6,9 +8,12 @@ from airtrust.models.ensemble import Ensemble, EnsembleSettings, rank_by_votes
 from airtrust.models.forest import ForestSettings
 from airtrust.models.health import HealthModel
 from airtrust.operators.alerts import direction
-from airtrust.operators.evaluation import detector_agreement
+from airtrust.operators.evaluation import calibrate_threshold, detector_agreement, quarantine_threshold_sweep
+from airtrust.plans.analysis import Layers
 from airtrust.scale.parallel import concurrently
+from airtrust.scale.scratch import materialize
 from airtrust.sources.files import Folder
+from airtrust.sources.gold import GoldZone
 
 
 def fit_health_model(metrics: DataFrame, folder: Folder, settings: ForestSettings = ForestSettings()) -> HealthModel:
@@ -37,6 +42,11 @@ def score_events(features: DataFrame, folder: Folder) -> DataFrame:
     return Ensemble.load(folder).score(features)
 
 
+def rank_events(features: DataFrame, folder: Folder) -> DataFrame:
+    """Score stored features with the newest saved detectors, and rank them among themselves."""
+    return rank_by_votes(score_events(features, folder).withColumn("direction", direction()))
+
+
 def detect_events(features: DataFrame, folder: Folder, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Fit and save the detectors, note on their card how often they agree, and rank the stored points."""
     ensemble, scored = Ensemble.fit(features, settings)
@@ -47,3 +57,12 @@ def detect_events(features: DataFrame, folder: Folder, settings: EnsembleSetting
     )
     Ensemble.card(folder).record_report("Detector agreement", detector_agreement(ranked))
     return ranked
+
+
+def calibrate_fusion(analysis: Layers, gold: GoldZone, later_from: date, in_force: float = 0.0) -> DataFrame:
+    """Recommend a quarantine threshold and record the evidence in the fusion document. No alert changes its status."""
+    evidence = materialize(analysis.fused), materialize(analysis.labels), analysis.stations
+    card = gold.fusion_card()
+    card.record_facts("Threshold in force", {"tolerated share of contributors with an incident": in_force})
+    card.record_report("All thresholds", quarantine_threshold_sweep(*evidence))
+    return card.record_report(f"Threshold chosen before {later_from}", calibrate_threshold(*evidence, later_from))

@@ -1,19 +1,28 @@
 """Alert precision, the effect of fusion, and the health layer under real and injected faults."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrust.models.ensemble import Ensemble
 from airtrust.models.health import HealthModel
 from airtrust.operators import delivery, evaluation, injection, labels
-from airtrust.plans import fault_trials
-from airtrust.plans.analysis import deviation_alerts, event_features
+from airtrust.plans import fault_trials, training
+from airtrust.plans.analysis import Analysis, deviation_alerts, event_features
 from airtrust.plans.training import detect_events, fit_event_detectors, fit_health_model
 from airtrust.queries.context import analyse, fresh_zones, load, stored_features, stored_levels, stored_metrics
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 
 
+def _fine_particles(spark: SparkSession, data_dir: str) -> Analysis:
+    """Weak labels exist for PM2.5 alone, so the evaluations against them need no other readings."""
+    analysis = analyse(spark, data_dir)
+    return replace(analysis, silver=analysis.silver.where(F.col("parameter") == "pm25"))
+
+
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of detectors agrees; also recorded on the ensemble's card."""
     folder = fresh_zones(spark).event_detectors
@@ -46,7 +55,7 @@ def reviewed_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_alert_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many false alerts fusion quarantines, and how many genuine ones it still escalates."""
-    analysis = analyse(spark, data_dir)
+    analysis = _fine_particles(spark, data_dir)
     return evaluation.false_alert_reduction(analysis.fused, analysis.labels, analysis.stations)
 
 
@@ -68,10 +77,17 @@ def ensemble_false_alert_reduction(spark: SparkSession, data_dir: str) -> DataFr
 
 def quarantine_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """False-alert reduction against event retention as more unhealthy stations are tolerated in a region."""
-    analysis = analyse(spark, data_dir)
+    analysis = _fine_particles(spark, data_dir)
     return evaluation.quarantine_threshold_sweep(analysis.fused, analysis.labels, analysis.stations)
 
 
+def calibrate_quarantine_threshold(
+    spark: SparkSession, data_dir: str, later_from: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Choose the regional threshold on past alerts, check it on later ones, and record both in the fusion document."""
+    return training.calibrate_fusion(_fine_particles(spark, data_dir), fresh_zones(spark).gold, later_from)
+
+
 def validate_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-reported faults the health layer found by itself; also recorded on the health layer's card."""
     analysis, known_events = analyse(spark, data_dir), load(spark, data_dir, "known_events")

@@ -25,7 +25,7 @@ def _archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bronze_files(spark: SparkSession, data_dir: str, bronze: BronzeZone) -> DataFrame:
     archive = load(spark, data_dir, "archive_files")
-    return bronze.load(bronze.take_in(archive, raw_files.current_versions(archive)))
+    return bronze.take_in(archive, raw_files.current_versions(archive))
 
 
 def expected_manifest(

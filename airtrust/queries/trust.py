@@ -1,18 +1,20 @@
 """Which alerts can be trusted? Fusion, the gold tables, the dashboard's tables and the whole scheduled job."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtrust.operators import fusion, geography, serving
 from airtrust.plans import scheduled_run
 from airtrust.plans.scheduled_run import RunSettings
 from airtrust.queries.context import analyse, fresh_zones, zones_with_history
+from airtrust.queries.ingestion import INTAKE_START
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
-from airtrust.schema import SCOPED_DAY
+from airtrust.schema import SCOPED_DAY, STATION_DAY
 from airtrust.sources.gold import GoldZone
-from airtrust.sources.inputs import Inputs
+from airtrust.sources.inputs import DELIVERIES, Inputs
 
 REPORT_START = date(2024, 1, 8)
 REPORT_END = date(2024, 3, 24)
@@ -155,3 +157,40 @@ def refresh_gold_after_late_files(spark: SparkSession, data_dir: str) -> DataFra
     )
     zones.gold.upsert_fused(fused)
     return scheduled_run.refresh(Inputs(spark, data_dir), zones)
+
+
+def scheduled_run_second_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, then again after the archive's second delivery; returns every alert of either run from gold."""
+    inputs, zones = Inputs(spark, data_dir), zones_with_history(spark, data_dir)
+    first = scheduled_run.run(inputs, zones).select(*SCOPED_DAY, F.col("status").alias("first_status"))
+    scheduled_run.run(inputs, zones, RunSettings(deliveries=DELIVERIES))
+    stored = zones.gold.fused_alerts.read().join(first, SCOPED_DAY, "left")
+    return stored.select(*SCOPED_DAY, "first_status", "withdrawn", "z", *fusion.VERDICT)
+
+
+def scheduled_run_saved_models(spark: SparkSession, data_dir: str, new_from: date = INTAKE_START) -> DataFrame:
+    """Fit both models on history, then take in files and score, rank, fuse and publish the new days with them."""
+    zones = zones_with_history(spark, data_dir)
+    history = RunSettings(days=(date.min, new_from - timedelta(days=1)))
+    scheduled_run.fit_models(analyse(spark, data_dir), zones, history)
+    settings = RunSettings(use_models=True, refit=False, days=(new_from, date.max))
+    detectors = ["z", "lof", "dbscan_noise", "forest_score", "forest_flag", "votes", "is_alert", "alert_rank"]
+    verdict = ["contributors", "rule_flagged", "incidents", "status", "trust_score"]
+    return scheduled_run.run(Inputs(spark, data_dir), zones, settings).select(*SCOPED_DAY, *detectors, *verdict)
+
+
+def backfill_date_range(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 3, 11), end: date = date(2024, 3, 29)
+) -> DataFrame:
+    """Publish gold, then run the job for one date range; returns all stored health rows with their alerts' statuses."""
+    inputs, zones = Inputs(spark, data_dir), zones_with_history(spark, data_dir)
+    scheduled_run.detect_and_publish(scheduled_run.analyse_silver(inputs, zones), zones, RunSettings())
+    scheduled_run.run(inputs, zones, RunSettings(days=(start, end)))
+    health = zones.gold.quality_incidents.read()
+    health = health.select(*STATION_DAY, "readings_received", "readings_expected", "max_stuck_run", "reasons")
+    return serving.with_alert_statuses(health, zones.gold.standing_alerts(), inputs.table("stations"))
+
+
+def conformance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type failures and unit trouble in the raw files as incidents, with the number of alerts that each one holds."""
+    return scheduled_run.run_with_conformance(Inputs(spark, data_dir), zones_with_history(spark, data_dir))

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_JOBS = 16
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work that is heavy for its bytes, which adaptive execution would pile into few."""
@@ -17,6 +19,6 @@ def task_count(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once and return their results in order. An error is raised once all have ended."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_JOBS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

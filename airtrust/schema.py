@@ -28,6 +28,10 @@ METRICS = (
     "schema_changed",
 )
 
+# The archive lists its versions in numbered deliveries, and an id is unique only within its delivery.
+VERSION = ["delivery", "version_id"]
+VERSION_SCHEMA = "delivery int, version_id bigint, location_id bigint, file_date date, published_at timestamp"
+
 FILE = ["location_id", "file_date"]
 LOCATION_DAY = ["location_id", "local_date"]
 SERIES = ["location_id", "parameter"]

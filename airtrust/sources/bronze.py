@@ -7,6 +7,9 @@ No bronze file is ever overwritten or deleted. Layout::
     strays/                files taken over from elsewhere whose key is no archive key
     ledger/                when each stored file arrived, and its digest
     publications/          every version that the archive has offered, superseded ones included
+    holdings/              the stored file that has the text of each version taken in
+    synced/                the files of an archive folder that have been dealt with, by size and time
+    unreadable/            the stored files that were found damaged
     catalogue/             each stored file's columns and number of lines
 """
 
@@ -21,33 +24,46 @@ from pyspark.sql import functions as F
 from airtrust.functions.archive_keys import KEY_ROOT, archive_key, date_of_file
 from airtrust.functions.dates import in_range
 from airtrust.operators.delivery import expected_manifest
-from airtrust.operators.raw_files import current_versions, file_structures, structural_changes
+from airtrust.operators.raw_files import current_versions, file_structures, structural_changes, with_delivery
+from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
-from airtrust.schema import FILE
+from airtrust.schema import FILE, VERSION, VERSION_SCHEMA
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import location_table
-from airtrust.sources.objects import fetch_objects, store_objects
-from airtrust.sources.table import Register, empty_table
+from airtrust.sources.objects import fetch_objects, list_objects, store_objects
+from airtrust.sources.table import Register
 
 logger = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = "object_key string, arrived_at timestamp, text_sha256 string"
-_PUBLICATIONS_SCHEMA = (
-    "version_id bigint, location_id bigint, file_date date, published_at timestamp, "
-    "size_bytes bigint, header_line string"
-)
+_PUBLICATIONS_SCHEMA = f"{VERSION_SCHEMA}, size_bytes bigint, header_line string"
+_HOLDINGS_SCHEMA = f"{VERSION_SCHEMA}, object_key string, text_sha256 string"
+_SYNCED_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp, status string"
 _CATALOGUE_SCHEMA = (
     "object_key string, location_id bigint, file_date date, stored_at timestamp, "
     "column_names array<string>, row_count bigint"
 )
 _IN_ARCHIVE_LAYOUT = rf"\A{KEY_ROOT}/locationid=-?[0-9]+/year=[0-9]{{4}}/month=[0-9]{{2}}/\w[\w.-]{{0,200}}\z"
 _LOGGED_MISSING_KEYS = 5
+# A folder numbers no versions, so those of its files are made from their key, size and time.
+_FOLDER_DELIVERY = -1
 
 
 def _digest() -> Column:
     return F.sha2("body", 256).alias("text_sha256")
 
 
+def daily_files(root: Folder, locations: Sequence[int] | None = None) -> DataFrame:
+    """The key, location, day, size and time of each file that lies under an archive key in ``root``."""
+    names = (root / KEY_ROOT).names() if locations is None else {f"locationid={location}" for location in locations}
+    listed = list_objects(root, [f"{KEY_ROOT}/{name}" for name in names if name.startswith("locationid=")])
+    named = {
+        "location_id": F.regexp_extract("object_key", "locationid=([^/]*)", 1).try_cast("bigint"),
+        "file_date": date_of_file(F.substring_index("object_key", "/", -1)),
+    }
+    return listed.withColumns(named).where(F.col("object_key") == archive_key(*FILE))
+
+
 @dataclass(frozen=True)
 class BronzeZone:
     folder: Folder
@@ -58,7 +74,19 @@ class BronzeZone:
 
     @property
     def publications(self) -> Register:
-        return Register(self.folder / "publications", _PUBLICATIONS_SCHEMA, ["version_id"])
+        return Register(self.folder / "publications", _PUBLICATIONS_SCHEMA, VERSION)
+
+    @property
+    def holdings(self) -> Register:
+        return Register(self.folder / "holdings", _HOLDINGS_SCHEMA, VERSION)
+
+    @property
+    def synced(self) -> Register:
+        return Register(self.folder / "synced", _SYNCED_SCHEMA, ["object_key", "size_bytes", "modified_at"])
+
+    @property
+    def unreadable(self) -> Register:
+        return Register(self.folder / "unreadable", "object_key string, stored_at timestamp", ["object_key"])
 
     @property
     def catalogue(self) -> Register:
@@ -75,98 +103,118 @@ class BronzeZone:
         held, published = F.col("stored_at").isNotNull(), F.col("version_id").isNotNull()
         status = F.when(held, "kept").when(published, "copied").otherwise("missing").alias("status")
         wanted = fetch_objects(self.folder, manifest.join(current_versions(archive), FILE, "left"))
-        plan = materialize(wanted.select(*FILE, "object_key", "version_id", status))
+        described = [*FILE, "object_key", "stored_at", "text_sha256"]
+        plan = materialize(wanted.select("*", _digest()).select(*described, "unreadable", "version_id", status))
 
-        self._copy(plan.where(F.col("status") == "copied"), archive)
-        self._record_arrivals(plan.where(F.col("status") != "missing"), archive)
+        absent = plan.where(F.col("status") == "copied").select(*FILE, "object_key", "version_id")
+        copied = self.load(store_objects(self.folder, archive.select("version_id", "body").join(absent, "version_id")))
+        self.unreadable.add(plan.where("unreadable"))
+        self._record_arrivals(plan.where(held).select(*described).union(copied.select(*described)), archive)
         missing = plan.where(F.col("status") == "missing")
         if count := missing.count():
             examples = [row["object_key"] for row in missing.take(_LOGGED_MISSING_KEYS)]
             logger.warning("%d expected files are not in the archive, among them %s", count, ", ".join(examples))
-        report = plan.join(self.ledger.read(), "object_key", "left")
+        report = plan.drop("text_sha256").join(self.ledger.read(), "object_key", "left")
         return report.select(*FILE, "object_key", "status", "arrived_at", "text_sha256")
 
     def take_in(self, archive: DataFrame, versions: DataFrame) -> DataFrame:
-        """Make sure that bronze holds these versions, at most one per file, and add the ``object_key`` of each.
+        """Make sure that bronze holds these versions, at most one per file, and return them as :meth:`load` does.
 
-        A correction of a file that is already held cannot replace it, so it is stored beside it as a revision.
+        A correction of a file that is already held cannot replace it, so it is stored beside it as a revision. So is
+        a version whose earlier copy has been damaged.
         """
-        keyed = versions.withColumn("object_key", archive_key(*FILE))
-        if not self.folder.holds(KEY_ROOT):
-            stored = arrivals = materialize(keyed)
-        else:
-            held = fetch_objects(self.folder, keyed).select(*keyed.columns, _digest().alias("held_sha256"))
-            revision = F.concat_ws("/", F.lit("revisions"), "version_id", "object_key")
-            key = F.when(F.col("held_sha256") != F.col("text_sha256"), revision).otherwise(F.col("object_key"))
-            digests = archive.join(versions, "version_id", "left_semi").select("version_id", _digest())
-            stored = materialize(held.join(digests, "version_id").select(*versions.columns, key.alias("object_key")))
-            arrivals = stored.unionByName(keyed).distinct()
-        self._copy(stored, archive)
-        self._record_arrivals(arrivals, archive)
-        return stored
+        versions = with_delivery(versions).withColumn("object_key", archive_key(*FILE))
+        number = F.concat_ws("-", "version_id", F.nullif("delivery", F.lit(0)))
+        wanted = with_delivery(archive).select(*VERSION, "body").join(versions, VERSION)
+        files = self.load(store_objects(self.folder, wanted.withColumn("revision_key", _revision_key(number))))
+
+        def record_arrivals() -> None:
+            # A stopped run may have left the original of a revision without its entry.
+            revised = versions.select(*FILE, "object_key").join(files, "object_key", "left_anti")
+            originals = fetch_objects(self.folder, self.ledger.unknown(revised)).select("*", _digest())
+            self._record_arrivals(files.unionByName(originals, allowMissingColumns=True), archive)
+
+        concurrently(self.folder.spark, record_arrivals, lambda: self.holdings.add(files.where(~F.col("unreadable"))))
+        return files
+
+    def mirror(self, source: Folder, listed: DataFrame) -> DataFrame:
+        """Copy some of the :func:`daily_files` of a folder byte for byte, and return them as :meth:`load` does."""
+        fetched = materialize(fetch_objects(source, listed).select("*", _digest()))
+        revision = _revision_key(F.substring(F.sha2("content", 256), 1, 32)).alias("revision_key")
+        keys = store_objects(self.folder, fetched.select(*FILE, "object_key", "content", revision))
+        version = {
+            "delivery": F.lit(_FOLDER_DELIVERY),
+            "version_id": F.xxhash64(*FILE, "size_bytes", "modified_at"),
+            "published_at": F.col("modified_at"),
+        }
+        files = fetched.drop("object_key", "content").join(keys, FILE).withColumns(version)
+        concurrently(
+            self.folder.spark,
+            lambda: self.ledger.add(files.withColumn("arrived_at", F.col("modified_at"))),
+            lambda: self.holdings.add(files.where(~F.col("unreadable"))),
+            lambda: self.unreadable.add(files.where("unreadable")),
+        )
+        return files
 
     def adopt(self, files: DataFrame) -> None:
         """Take over copies made elsewhere, given as ``object_key``, ``stored_at`` and ``body``, as they are."""
         key = F.col("object_key")
         safe_key = F.when(key.rlike(_IN_ARCHIVE_LAYOUT), key).otherwise(F.concat(F.lit("strays/"), F.sha2(key, 256)))
         files = files.withColumn("object_key", safe_key)
-        store_objects(self.folder, files)
-        sources = files.select("object_key", _digest(), F.col("stored_at").alias("sent_at"))
-        self._record(files.select("object_key"), sources)
-
-    def _copy(self, plan: DataFrame, archive: DataFrame) -> None:
-        store_objects(self.folder, archive.select("version_id", "body").join(plan, "version_id"))
+        held = self.load(store_objects(self.folder, files.select("object_key", "body")))
+        self._record(held, files.select("object_key", _digest(), F.col("stored_at").alias("sent_at")))
 
-    def _record_arrivals(self, stored: DataFrame, archive: DataFrame) -> None:
+    def _record_arrivals(self, held: DataFrame, archive: DataFrame) -> None:
         """A file arrived when its version was published. Copy times would make every backfill look late."""
-        stored = stored.select(*FILE, "object_key")
-        versions = archive.join(stored, FILE).groupBy("object_key", _digest())
-        published = versions.agg(F.max("published_at").alias("sent_at"))
-        self._record(stored.select("object_key"), published)
+        self._record(held, archive.groupBy(*FILE, _digest()).agg(F.max("published_at").alias("sent_at")))
 
-    def _record(self, keys: DataFrame, sources: DataFrame) -> None:
-        """Enter stored files in the ledger, reading them back so that it describes what bronze really holds.
+    def _record(self, held: DataFrame, sources: DataFrame) -> None:
+        """Enter files in the ledger as they were read back, so that it describes what bronze really holds.
 
         That also picks up files which a stopped run had copied but not yet entered. A file that matches none of
         the ``sources`` is dated by the file system.
         """
-        held = fetch_objects(self.folder, self.ledger.unknown(keys)).select("object_key", "stored_at", _digest())
-        matched = held.join(sources, ["object_key", "text_sha256"], "left")
+        matched = held.join(sources, sources.drop("sent_at").columns, "left")
         self.ledger.add(matched.withColumn("arrived_at", F.coalesce("sent_at", "stored_at")))
 
     def load(self, files: DataFrame) -> DataFrame:
-        """Add ``stored_at`` and ``body`` to rows that name stored files. No folder is listed."""
+        """Read the files that rows name, once, and store the rows with ``stored_at``, ``body`` and ``text_sha256``.
+
+        No folder is listed. A damaged file does not stop the others: it is recorded, is ``unreadable`` and has no body.
+        """
         absent = F.raise_error(F.concat(F.lit("bronze does not hold "), "object_key"))
-        return fetch_objects(self.folder, files).withColumn("body", F.coalesce("body", absent))
+        fetched = fetch_objects(self.folder, files).withColumn("stored_at", F.coalesce("stored_at", absent))
+        loaded = materialize(fetched.drop("content").select("*", _digest()))
+        if not (damaged := loaded.where("unreadable")).isEmpty():
+            logger.warning("some bronze files are damaged; they are listed in %s", self.unreadable.folder.path)
+            self.unreadable.add(damaged)
+        return loaded
 
     def scan(
         self, locations: Sequence[int] | None = None, start: date | None = None, end: date | None = None
     ) -> DataFrame:
-        """One row per file that lies under an archive key, with its ``body``; this needs no ledger.
+        """:meth:`load` every file that lies under an archive key; this needs no ledger.
 
-        Files with other names, such as leftovers of an interrupted copy, and unreadable ones are passed over.
+        Files with other names, such as leftovers of an interrupted copy, are passed over.
         """
-        records = self.folder / KEY_ROOT
-        if not records.exists():
-            schema = "object_key string, location_id bigint, file_date date, stored_at timestamp, body string"
-            return empty_table(self.folder.spark, schema)
-        reader = self.folder.spark.read.schema("value string, locationid bigint, year int, month int")
-        reader = reader.options(pathGlobFilter="location-*.csv.gz", ignoreCorruptFiles=True)
-        files = reader.text(records.path, wholetext=True).select(
-            F.col("locationid").alias("location_id"),
-            date_of_file(F.col("_metadata.file_name")).alias("file_date"),
-            F.col("_metadata.file_modification_time").alias("stored_at"),
-            F.col("value").alias("body"),
-        )
-        files = files.where(F.col("file_date").isNotNull() & in_range(F.col("file_date"), start, end))
-        files = files if locations is None else files.where(F.col("location_id").isin(list(locations)))
-        return files.select(archive_key(*FILE).alias("object_key"), "*")
+        listed = daily_files(self.folder, locations).where(in_range(F.col("file_date"), start, end))
+        return self.load(listed.select("object_key", *FILE))
 
     def crawl(self, files: DataFrame) -> None:
-        """Catalogue the structure of those loaded or scanned files that are not in the catalogue yet."""
-        self.catalogue.add(file_structures(files))
+        """Catalogue the structure of those loaded, readable files that are not in the catalogue yet."""
+        self.catalogue.add(file_structures(files.where(F.col("body").isNotNull())))
 
     def structures(self) -> DataFrame:
-        """Each location-day's latest catalogued structure, and how it differs from the expected and the previous."""
-        latest = F.max(F.struct("stored_at", "column_names", "row_count")).alias("latest")
-        return structural_changes(self.catalogue.read().groupBy(*FILE).agg(latest).select(*FILE, "latest.*"))
+        """The structure of each location-day's current version, and how it differs from the expected and the previous.
+
+        A file that came without a version is dated by the file system.
+        """
+        order = F.struct("published_at", "version_id", "delivery")
+        versions = self.holdings.read().groupBy("object_key").agg(F.max(order).alias("version"))
+        latest = F.max(F.struct("version", "stored_at", "column_names", "row_count")).alias("latest")
+        entries = self.catalogue.read().join(versions, "object_key", "left")
+        return structural_changes(entries.groupBy(*FILE).agg(latest).select(*FILE, "latest.*"))
+
+
+def _revision_key(name: Column) -> Column:
+    return F.concat_ws("/", F.lit("revisions"), name, "object_key")

@@ -1,14 +1,14 @@
 """Markdown pages that describe a model or a method, kept beside what they describe."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airtrust.scale.scratch import materialize
 from airtrust.sources.files import Folder
 
-_MAX_CARD_ROWS = 500
+_SHOWN_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,21 @@ class Card:
         self.record_text(section, _markdown_table(["name", "value"], facts.items()))
 
     def record_report(self, section: str, report: DataFrame) -> DataFrame:
-        """Show a summary table on the card, and return all of it, stored so that it is not computed again."""
-        stored = materialize(report)
-        rows = stored.orderBy(*stored.columns).take(_MAX_CARD_ROWS + 1)
-        note = f"\n\nOnly the first {_MAX_CARD_ROWS} rows are shown." if len(rows) > _MAX_CARD_ROWS else ""
-        self.record_text(section, _markdown_table(stored.columns, rows[:_MAX_CARD_ROWS]) + note)
+        """Store a whole table beside the card, show its beginning there, and return it as stored."""
+        name = f"reports/{uuid.uuid4().hex}"
+        report.write.parquet((self.folder / name).path)
+        stored = self.folder.spark.read.schema(report.schema).parquet((self.folder / name).path)
+        rows = stored.orderBy(*stored.columns).take(_SHOWN_ROWS + 1)
+        shown = f"These are the first {_SHOWN_ROWS} rows. " if len(rows) > _SHOWN_ROWS else ""
+        table = _markdown_table(stored.columns, rows[:_SHOWN_ROWS])
+        self.record_text(section, f"{table}\n\n{shown}The whole table is in `{name}`.")
         return stored
 
+    def report(self, section: str) -> DataFrame:
+        """The whole table that was last recorded under a heading."""
+        name = self.read().partition(f"\n## {section}\n")[2].partition("\n## ")[0].split("`")[-2]
+        return self.folder.spark.read.parquet((self.folder / name).path)
+
     def read(self) -> str:
         return self.folder.read_text(self.file_name)
 

@@ -4,6 +4,8 @@
     scored_alerts       the ranked alerts; with the detector ensemble, every scored point
     fused_alerts        the alerts with trust score and status; those that lapsed stay, marked ``withdrawn``
 
+``conformance_incidents`` holds the faults found in raw files, once that check has been run.
+
 The columns are the same with rules and with models, and null where they do not apply.
 """
 
@@ -13,15 +15,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrust.functions.dates import days_from_to
+from airtrust.functions.dates import in_range
 from airtrust.functions.stats import TOLERANCE, is_true
 from airtrust.operators import fusion
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
-from airtrust.schema import SCOPED_DAY, SERIES
+from airtrust.schema import SCOPED_DAY, SERIES, STATION_DAY
 from airtrust.sources.cards import Card
 from airtrust.sources.files import Folder
-from airtrust.sources.table import Table, daily_table
+from airtrust.sources.table import Table, daily_table, empty_table
 
 _ALERT_KEY = "scope string, scope_id bigint, parameter string, local_date date"
 _INCIDENTS_SCHEMA = (
@@ -39,6 +41,16 @@ _FUSED_SCHEMA = (
     f"{_ALERT_KEY}, z double, contributors bigint, incidents bigint, reasons array<string>, status string, "
     "trust_score double, withdrawn boolean"
 )
+_CONFORMANCE_SCHEMA = (
+    "location_id bigint, parameter string, local_date date, code string, signals array<string>, "
+    "rule_flagged boolean, alerts_held bigint, newly_held bigint"
+)
+# The leaves of a plan that read nothing stored.
+_SELF_CONTAINED = {"Range", "LocalRelation", "OneRowRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
+
+
+class UnboundedRead(ValueError):
+    """A statement reads something other than the tables of its date range and the dimensions that it was given."""
 
 
 class UnfusedAlerts(RuntimeError):
@@ -63,6 +75,10 @@ class GoldZone:
     def fused_alerts(self) -> Table:
         return daily_table(self.folder / "fused_alerts", _FUSED_SCHEMA, ["scope", "scope_id", "parameter"])
 
+    @property
+    def conformance_incidents(self) -> Table:
+        return daily_table(self.folder / "conformance_incidents", _CONFORMANCE_SCHEMA, SERIES)
+
     def standing_alerts(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The fused alerts that have not been withdrawn, quarantined ones included."""
         return self.fused_alerts.read(start, end).where(~F.col("withdrawn")).drop("withdrawn")
@@ -70,22 +86,19 @@ class GoldZone:
     def publish(
         self, incidents: DataFrame, alerts: DataFrame, fused: DataFrame, days: tuple[date, date] | None = None
     ) -> None:
-        """Replace all three tables for an inclusive range of ``days``, or for all days. Other days are not touched."""
+        """Replace all three tables for an inclusive range of ``days``, or for all. Only changed days are written."""
         if days:
-            in_days = F.col("local_date").between(*days)
+            in_days = in_range(F.col("local_date"), *days)
             incidents, alerts, fused = incidents.where(in_days), alerts.where(in_days), fused.where(in_days)
         if "is_alert" not in alerts.columns:
             alerts = alerts.withColumn("is_alert", F.lit(True))
         if example := alerts.where("is_alert").join(fused, SCOPED_DAY, "left_anti").select(*SCOPED_DAY).first():
             raise UnfusedAlerts(f"not every scored alert is among the fused alerts, for example {example.asDict()}")
 
-        def replace(table: Table, rows: DataFrame) -> None:
-            table.overwrite(rows, covering=self._calendar(*days) if days else table.read())
-
         concurrently(
             self.folder.spark,
-            lambda: replace(self.quality_incidents, incidents),
-            lambda: replace(self.scored_alerts, alerts),
+            lambda: self.quality_incidents.replace_changed(incidents, STATION_DAY, *(days or ())),
+            lambda: self.scored_alerts.replace_changed(alerts, SCOPED_DAY, *(days or ())),
             lambda: self.upsert_fused(fused, days),
         )
 
@@ -99,7 +112,7 @@ class GoldZone:
         """
         table = self.fused_alerts
         fresh = fused.select(*SCOPED_DAY, "z", *fusion.VERDICT, F.lit(False).alias("withdrawn"))
-        self._describe_fusion()
+        self.fusion_card()
         table.recover()
         if not table.is_empty():
             stored = table.read(*(days or ()))
@@ -107,14 +120,13 @@ class GoldZone:
             fresh = materialize(_changed_alerts(stored, fresh))
         table.upsert(fresh, SCOPED_DAY)
 
-    def _describe_fusion(self) -> None:
+    def fusion_card(self) -> Card:
+        """The document that states the trust function, and to which the evidence for its threshold is added."""
         card = Card(self.folder, "Trust score", "trust_score.md")
         if not self.folder.holds(card.file_name):
             card.record_text("Function and threshold", fusion.TRUST_FUNCTION)
             card.record_facts("Reason weights", fusion.REASON_WEIGHTS)
-
-    def _calendar(self, start: date, end: date) -> DataFrame:
-        return self.folder.spark.range(1).select(F.explode(days_from_to(F.lit(start), F.lit(end))).alias("local_date"))
+        return card
 
     def tables(self, start: date, end: date) -> dict[str, DataFrame]:
         """The tables by their SQL names, for an inclusive date range; withdrawn alerts have a name of their own."""
@@ -136,12 +148,27 @@ class GoldZone:
     def sql(self, query: str, start: date, end: date, **dimensions: DataFrame) -> DataFrame:
         """Answer one SELECT over the tables, which hold only the days of the range whatever the query says.
 
-        It may also use the named ``dimensions``. It is nested in a query of ours, so it cannot be a command.
+        It may also use the named ``dimensions``. It is nested in a query of ours, so it cannot be a command. It is
+        first tried on empty stand-ins: whatever it then still reads, by path or through a view, gets it refused.
         """
-        tables = {**dimensions, **self.tables(start, end)}
+        spark, tables = self.folder.spark, {**dimensions, **self.tables(start, end)}
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         nested = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        return self.folder.spark.sql(f"WITH {names} SELECT * FROM (\n{nested}\n)", **tables)
+        statement = f"WITH {names} SELECT * FROM (\n{nested}\n)"
+        stand_ins = {name: empty_table(spark, rows.schema.toDDL()) for name, rows in tables.items()}
+        if not _leaves(spark.sql(statement, **stand_ins)) <= _SELF_CONTAINED:
+            raise UnboundedRead(f"a statement may read only {', '.join(tables)}")
+        return spark.sql(statement, **tables)
+
+
+def _leaves(rows: DataFrame) -> set[str]:
+    """The kinds of source in a query and all its subqueries."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(position) for position in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    return {leaf.nodeName() for part in (plan, *items(plan.subqueriesAll())) for leaf in items(part.collectLeaves())}
 
 
 def _changed_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtrust.schema import SILVER_SCHEMA
 
+# The tables in which the archive lists its versions, in the order of their delivery.
+DELIVERIES = ("archive_files", "archive_updates")
+_ARCHIVE_SCHEMA = "version_id bigint, location_id bigint, file_date date, published_at timestamp, body string"
+
 SCHEMAS = {
     "measurements": SILVER_SCHEMA,
-    "archive_files": "version_id bigint, location_id bigint, file_date date, published_at timestamp, body string",
+    **dict.fromkeys(DELIVERIES, _ARCHIVE_SCHEMA),
     "bronze_files": "object_key string, stored_at timestamp, body string",
     "fetch_log": (
         "fetch_id bigint, location_id bigint, file_date date, fetched_at timestamp, http_status int, "
@@ -44,6 +50,11 @@ class Inputs:
         """A table as it is now."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def archive(self, deliveries: Sequence[str] = DELIVERIES[:1]) -> DataFrame:
+        """The versions that these tables list, each with the number of its ``delivery``."""
+        numbered = [self.table(name).withColumn("delivery", F.lit(DELIVERIES.index(name))) for name in deliveries]
+        return reduce(DataFrame.union, numbered)
+
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that land in it, in batches of about ``batch_bytes``."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

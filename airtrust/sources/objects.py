@@ -1,81 +1,144 @@
-"""Store and fetch gzip files under exact keys, from the executors.
+"""List, store and fetch gzip files under exact keys, from the executors.
 
-Spark's writers choose their own file names, and its readers must list a folder before they can read from it.
-A copy of an archive needs neither: its keys are known, and there may be billions of them.
+Spark's writers choose their own file names, and its readers must list a folder on the driver before they can read
+from it. A copy of an archive needs neither: its keys are known, and there may be billions of them. Daily files are
+small, so each task keeps several requests in flight.
 """
 
 import gzip
-import logging
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtrust.scale.parallel import task_count
+from airtrust.scale.scratch import materialize
 from airtrust.sources.files import Folder
 
 _FILES_PER_BATCH = 64
+_REQUESTS_IN_FLIGHT = 16
+_INSTANT = pa.timestamp("us", "UTC")
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def store_objects(root: Folder, files: DataFrame) -> None:
-    """Store each ``body`` under its ``object_key``, unless something is there already.
+def _requests(system: FileSystem) -> ThreadPoolExecutor:
+    return ThreadPoolExecutor(1 if system.type_name == "local" else _REQUESTS_IN_FLIGHT)
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _FILES_PER_BATCH):
+            yield batch.slice(first, _FILES_PER_BATCH)
+
+
+def _read(system: FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _unpacked(content: bytes | None) -> bytes | None:
+    """None unless the content is a gzip file with a valid end."""
+    try:
+        return gzip.decompress(content) if content else None
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        return None
+
+
+def list_objects(root: Folder, prefixes: Sequence[str]) -> DataFrame:
+    """``object_key``, ``size_bytes`` and ``modified_at`` of every file below these folders, empty files included."""
+    uri = root.uri
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _file_system(uri)
+        with _requests(system) as pool:
+            for few in _few_at_a_time(batches):
+                paths = [f"{base}/{prefix}" for prefix in few["prefix"].to_pylist()]
+                selectors = [FileSelector(path, allow_not_found=True, recursive=True) for path in paths]
+                for entries in pool.map(system.get_file_info, selectors):
+                    files = [entry for entry in entries if entry.is_file]
+                    yield pa.record_batch(
+                        {
+                            "object_key": pa.array([file.path[len(base) :].lstrip("/") for file in files], pa.string()),
+                            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+                            "modified_at": pa.array([file.mtime for file in files], _INSTANT),
+                        }
+                    )
+
+    folders = root.spark.createDataFrame(pa.table({"prefix": pa.array(prefixes, pa.string())}))
+    schema = "object_key string, size_bytes bigint, modified_at timestamp"
+    return folders.repartition(task_count(root.spark), "prefix").mapInArrow(walk, schema)
+
+
+def store_objects(root: Folder, files: DataFrame) -> DataFrame:
+    """Store each row's ``content`` as it is, or else its ``body`` compressed, under its ``object_key``.
+
+    Nothing is ever overwritten. If the key holds something else and the row has a ``revision_key``, the file goes
+    there. Returns the other columns with the ``object_key`` that was used.
 
     A file is written under a name of its own and then renamed, so a key never holds half a file, and a task that
     is run again skips what its first attempt finished.
     """
-    uri = root.uri
+    uri, is_packed = root.uri, "content" in files.columns
+    payload = ["content" if is_packed else "body", "object_key", "revision_key"]
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _file_system(uri)
         system.create_dir(f"{base}/incoming")
-        for batch in batches:
-            for key, body in zip(batch["object_key"], batch["body"]):
-                target, partial = f"{base}/{key.as_py()}", f"{base}/incoming/{uuid.uuid4().hex}"
-                if system.get_file_info(target).type == FileType.NotFound:
-                    with system.open_output_stream(partial, compression=None) as stream:
-                        stream.write(gzip.compress(body.as_py(), compresslevel=6, mtime=0))
-                    system.create_dir(posixpath.dirname(target))
-                    system.move(partial, target)
-            yield batch.select(["object_key"])
 
-    bodies = files.select("object_key", F.col("body").cast("binary"))
-    spread = bodies.repartition(task_count(root.spark), "object_key")
-    spread.mapInArrow(store, "object_key string").write.format("noop").mode("append").save()
+        def put(data: bytes, key: str, revision_key: str | None = None) -> str:
+            target, partial = f"{base}/{key}", f"{base}/incoming/{uuid.uuid4().hex}"
+            if not system.get_file_info(target).is_file:
+                with system.open_output_stream(partial, compression=None) as stream:
+                    stream.write(data if is_packed else gzip.compress(data, compresslevel=6, mtime=0))
+                system.create_dir(posixpath.dirname(target))
+                system.move(partial, target)
+            elif revision_key and data != (_read(system, target) if is_packed else _unpacked(_read(system, target))):
+                return put(data, revision_key)
+            return key
+
+        with _requests(system) as pool:
+            for few in _few_at_a_time(batches):
+                keys = pool.map(put, *[few[name].to_pylist() for name in payload])
+                yield few.drop_columns(payload).append_column("object_key", pa.array(keys, pa.string()))
+
+    files = files.withColumn(payload[0], F.col(payload[0]).cast("binary"))
+    files = files if "revision_key" in files.columns else files.withColumn("revision_key", F.lit(""))
+    schema = files.drop(*payload).withColumn("object_key", F.lit("")).schema
+    return materialize(files.repartition(task_count(root.spark), "object_key").mapInArrow(store, schema))
 
 
 def fetch_objects(root: Folder, keys: DataFrame) -> DataFrame:
-    """Add ``stored_at`` and the uncompressed ``body`` of each row's ``object_key``; both are null if it is absent."""
-    uri = root.uri
+    """Add ``stored_at``, the ``content`` and the uncompressed ``body`` of each row's ``object_key``.
 
-    def read(system: FileSystem, path: str) -> bytes:
-        with system.open_input_stream(path, compression=None) as stream:
-            packed = stream.read()
-        try:
-            return gzip.decompress(packed)
-        except (gzip.BadGzipFile, EOFError, zlib.error):
-            logging.getLogger(__name__).warning("%s is not a whole gzip file and is read as empty", path)
-            return b""
+    All are null if the file is absent. A damaged file has no body, and is marked as ``unreadable``.
+    """
+    uri = root.uri
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _file_system(uri)
-        for batch in batches:
-            for first in range(0, len(batch), _FILES_PER_BATCH):
-                few = batch.slice(first, _FILES_PER_BATCH)
-                found = system.get_file_info([f"{base}/{key}" for key in few["object_key"].to_pylist()])
-                times = pa.array([file.mtime for file in found], pa.timestamp("us", "UTC"))
-                bodies = pa.array([read(system, file.path) if file.is_file else None for file in found], pa.binary())
-                yield few.append_column("stored_at", times).append_column("body", bodies)
-
-    schema = StructType([*keys.schema, *StructType.fromDDL("stored_at timestamp, body binary")])
+
+        def get(key: str) -> tuple:
+            file = system.get_file_info(f"{base}/{key}")
+            content = _read(system, file.path) if file.is_file else None
+            return file.mtime, content, _unpacked(content)
+
+        with _requests(system) as pool:
+            for few in _few_at_a_time(batches):
+                times, contents, bodies = zip(*pool.map(get, few["object_key"].to_pylist()))
+                added = pa.array(times, _INSTANT), pa.array(contents, pa.binary()), pa.array(bodies, pa.binary())
+                yield pa.record_batch([*few.columns, *added], names=[*few.schema.names, "stored_at", "content", "body"])
+
+    schema = StructType([*keys.schema, *StructType.fromDDL("stored_at timestamp, content binary, body binary")])
     fetched = keys.repartition(task_count(root.spark), "object_key").mapInArrow(fetch, schema)
-    return fetched.withColumn("body", F.col("body").cast("string"))
+    unreadable = F.col("content").isNotNull() & F.col("body").isNull()
+    return fetched.withColumns({"body": F.col("body").cast("string"), "unreadable": unreadable})

@@ -1,34 +1,37 @@
 """The silver zone: all readings in one typed Snappy Parquet table, partitioned by date and location.
 
-A folder for every single location-day would hold a few dozen rows, so locations are hashed into buckets and
-sorted within them. Layout::
-
-    measurements/local_date=<day>/location_bucket=<n>/
-    versions/            the archive versions that have been merged
-    location_buckets     the number of buckets, fixed when the table is first written
+A folder for every single location-day would hold a few dozen rows, so a partition holds a few dozen locations,
+chosen by hash and sorted within it. Each day has as many of these buckets as its own size asks for, a power of two,
+and is split further when it outgrows them. A day with n buckets numbers them from n to 2n - 1, so folder names
+alone tell where a location is. Layout::
+
+    measurements/local_date=<day>/location_bucket=<number>/
+    versions/        the archive versions that have been dealt with
+    changes/<id>/    the location-days of each update, noted before it began
 """
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.operators.conform import conform_measurements
-from airtrust.operators.raw_files import current_versions, file_structures, raw_rows
+from airtrust.operators.raw_files import current_versions, file_structures, raw_rows, with_delivery
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
-from airtrust.schema import FILE, LOCATION_DAY, SENSOR, SILVER_SCHEMA
+from airtrust.schema import FILE, LOCATION_DAY, SENSOR, SILVER_SCHEMA, VERSION, VERSION_SCHEMA
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import location_table
 from airtrust.sources.table import Register, Table
 
-_BUCKETS_FILE = "location_buckets"
-_ROWS_PER_PARTITION = 20_000_000
-_MIN_BUCKETS = 2
-_MAX_BUCKETS = 1024
+_LOCATIONS_PER_BUCKET = 32
+_ROWS_PER_BUCKET = 10_000_000
+_MAX_BUCKETS = 4096
+_CHANGES_SCHEMA = "location_id bigint, local_date date, row_count bigint"
 
 
 class RowCountMismatch(RuntimeError):
@@ -37,31 +40,74 @@ class RowCountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class SilverZone:
-    """``buckets`` applies to a new table only; left out, it is sized from the first rows written."""
+    """``buckets`` is the fewest that a new day gets."""
 
     folder: Folder
-    buckets: int | None = None
+    buckets: int = 1
 
     @property
     def table(self) -> Table:
-        stated = self.folder.read_text(_BUCKETS_FILE) if self.folder.holds(_BUCKETS_FILE) else ""
-        bucket = F.pmod(F.hash(F.col("location_id").cast("bigint")), F.lit(int(stated or 1)))
-        partitions = {"local_date": F.col("local_date"), "location_bucket": bucket}
+        """The table, for reading."""
+        return self._table({})
+
+    def _table(self, buckets: Mapping[date, int]) -> Table:
+        count = F.lit(1)
+        for own in set(buckets.values()) - {1}:
+            days = ", ".join(f"DATE '{day}'" for day in buckets if buckets[day] == own)
+            count = F.when(F.expr(f"local_date IN ({days})"), own).otherwise(count)
+        partitions = {"local_date": F.col("local_date"), "location_bucket": count + F.pmod(_location_hash(), count)}
         return Table(self.folder / "measurements", SILVER_SCHEMA, partitions, [*SENSOR, "datetime_utc"])
 
+    def _stored_buckets(self, days: Collection[date]) -> dict[date, int]:
+        """The number of buckets of those days that are stored."""
+        table, counts = self.table, {}
+        table.recover()
+        for name in table.partitions_in([f"local_date={day}" for day in days]):
+            day, number = (part.partition("=")[2] for part in name.split("/"))
+            day = date.fromisoformat(day)
+            counts[day] = max(counts.get(day, 1), 2 ** (int(number).bit_length() - 1))
+        return counts
+
     @property
     def versions(self) -> Register:
-        schema = "version_id bigint, location_id bigint, file_date date, published_at timestamp"
-        return Register(self.folder / "versions", schema, ["version_id"])
+        return Register(self.folder / "versions", VERSION_SCHEMA, VERSION)
+
+    def changes(self) -> list[str]:
+        """The ids of all updates so far, for tables that are derived from silver and must catch up with it."""
+        return (self.folder / "changes").names()
+
+    def changed_days(self, changes: Sequence[str]) -> DataFrame:
+        paths = [(self.folder / "changes" / change).path for change in changes]
+        return self.folder.spark.read.schema(_CHANGES_SCHEMA).parquet(*paths)
 
     def replace_days(self, rows: DataFrame, days: DataFrame | None = None) -> None:
-        """Replace whole location-days: those that ``rows`` has, or those listed in ``days``, even with nothing."""
-        if self.table.is_empty():
-            self.folder.write_text(_BUCKETS_FILE, str(self.buckets or _buckets_for(rows)))
-        self.table.upsert(rows, LOCATION_DAY, replaced=days)
+        """Replace whole location-days: those that ``rows`` has, or those in ``days``, with their ``row_count``."""
+        days = rows.groupBy(*LOCATION_DAY).agg(F.count("*").alias("row_count")) if days is None else days
+        change = uuid.uuid4().hex
+        days.select(*LOCATION_DAY, "row_count").write.parquet((self.folder / "changes" / change).path)
+        days = self.changed_days([change])
+
+        loads = dict(days.groupBy("local_date").agg(_load()).collect())
+        stored = self._stored_buckets(loads)
+        table = self._table({day: _power_of_two(max(load, self.buckets)) for day, load in loads.items()} | stored)
+        table.upsert(rows, LOCATION_DAY, replaced=days)
+        if stored:
+            self._split_full_days(table, days, stored)
+
+    def _split_full_days(self, table: Table, days: DataFrame, buckets: Mapping[date, int]) -> None:
+        sizes = table.read_partitions(days).groupBy(*LOCATION_DAY).agg(F.count("*").alias("row_count"))
+        loads = sizes.groupBy("local_date", table.partitions["location_bucket"]).agg(_load().alias("load"))
+        fullest = loads.where(F.col("load") > 2).groupBy("local_date").agg(F.max("load")).collect()
+        grown = {day: _power_of_two(load * buckets[day]) for day, load in fullest if day in buckets}
+        if grown := {day: count for day, count in grown.items() if count > buckets[day]}:
+            self._table(grown).regroup([f"local_date={day}" for day in grown])
 
     def merge_files(self, files: DataFrame, unit_factors: DataFrame) -> None:
-        """Conform files, one per location-day, put them in place of their days, and check that no line is lost."""
+        """Conform files, one per location-day, put them in place of their days, and check that no line is lost.
+
+        A file without data lines clears its day. One that could not be read, and so has no body, leaves it alone.
+        """
+        files = files.where(F.col("body").isNotNull()).select(*FILE, "body")
         lines, rows = concurrently(
             self.folder.spark,
             lambda: materialize(file_structures(files).select(*FILE, "row_count").toDF(*LOCATION_DAY, "row_count")),
@@ -69,14 +115,14 @@ class SilverZone:
         )
         self.replace_days(rows, lines)
 
-        stored = self.table.read_around(lines).groupBy(*LOCATION_DAY).count()
+        stored = self.read_days(lines).groupBy(*LOCATION_DAY).count()
         wrong = lines.join(stored, LOCATION_DAY, "left").where(F.coalesce("count", F.lit(0)) != F.col("row_count"))
         if example := wrong.first():
             raise RowCountMismatch(f"data lines and stored rows differ, for example in {example.asDict()}")
 
     def newer_versions(self, archive: DataFrame) -> DataFrame:
         """The current version of each file in ``archive``, unless that one or a newer one has been merged."""
-        offered = archive.select(*self.versions.read().columns)
+        offered = with_delivery(archive).select(*self.versions.read().columns)
         merged = self.versions.read().join(offered, FILE, "left_semi")
         return self.versions.unknown(current_versions(offered.unionByName(merged)))
 
@@ -85,20 +131,35 @@ class SilverZone:
         self.table.recover()
         return self.table.read()
 
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The readings of a stored table of location-days. No other partition is opened."""
+        dates = [day for (day,) in days.select("local_date").distinct().collect()]
+        return self._table(self._stored_buckets(dates)).read_partitions(days).join(days, LOCATION_DAY, "left_semi")
+
     def read_slice(
         self, locations: DataFrame | Sequence[int] | None = None, start: date | None = None, end: date | None = None
     ) -> DataFrame:
         """The readings of some locations and days, from only the partitions that can hold them."""
         if locations is None and (start is None or end is None):
             raise ValueError("a read of silver must name its locations or both ends of a date range")
-        table = self.table
         if locations is None:
-            return table.read(start, end)
+            return self.table.read(start, end)
         chosen = location_table(self.folder.spark, locations).select("location_id")
-        buckets = [bucket for (bucket,) in chosen.select(table.partitions["location_bucket"]).distinct().collect()]
-        return table.read(start, end, F.col("location_bucket").isin(buckets)).join(chosen, "location_id", "left_semi")
+        hashes = chosen.select(F.pmod(_location_hash(), F.lit(_MAX_BUCKETS))).distinct().collect()
+        counts = [2**level for level in range(_MAX_BUCKETS.bit_length())]
+        buckets = F.col("location_bucket").isin({count + own % count for (own,) in hashes for count in counts})
+        return self.table.read(start, end, buckets).join(chosen, "location_id", "left_semi")
+
+
+def _location_hash() -> Column:
+    return F.hash(F.col("location_id").cast("bigint"))
+
+
+def _load() -> Column:
+    """How many buckets some location-days would fill. No bucket can part one location, so it fills one at most."""
+    rows = F.sum(F.least("row_count", F.lit(_ROWS_PER_BUCKET)))
+    return F.greatest(F.count("*") / _LOCATIONS_PER_BUCKET, rows / _ROWS_PER_BUCKET)
 
 
-def _buckets_for(rows: DataFrame) -> int:
-    fullest_day = rows.groupBy("local_date").count().agg(F.max("count")).first()[0] or 0
-    return min(max(math.ceil(fullest_day / _ROWS_PER_PARTITION), _MIN_BUCKETS), _MAX_BUCKETS)
+def _power_of_two(buckets: float) -> int:
+    return min(2 ** math.ceil(math.log2(max(buckets, 1))), _MAX_BUCKETS)

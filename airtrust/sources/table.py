@@ -3,16 +3,18 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from airtrust.functions.dates import in_range
+from airtrust.functions.stats import TOLERANCE, is_true
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.ordering import task_rows
-from airtrust.scale.parallel import task_count
+from airtrust.scale.parallel import concurrently, task_count
+from airtrust.scale.scratch import materialize
 from airtrust.sources.files import Folder
 
 _READY = "ready"
@@ -72,6 +74,22 @@ class Table:
         wanted = {f"{name}={value}" for (value,) in keys.select(expression.cast("string")).distinct().collect()}
         return self._scan(wanted.intersection(self._top_folders())).select(*self._struct.names)
 
+    def read_partitions(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those partitions in which one of ``keys`` falls."""
+        self.recover()
+        return self.read_named(self._partitions_of(keys))
+
+    def read_named(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of those of the partition folders that exist."""
+        return self._scan_partitions(partitions).select(*self._struct.names)
+
+    def partitions_in(self, top_folders: Collection[str] | None = None) -> list[str]:
+        """The stored partitions that lie in these folders of the first partition column, by default in any."""
+        names = self._top_folders() if top_folders is None else set(self._top_folders()).intersection(top_folders)
+        for column in list(self.partitions)[1:]:
+            names = [f"{name}/{own}" for name in names for own in (self.folder / name).names() if f"{column}=" in own]
+        return sorted(names)
+
     def is_empty(self) -> bool:
         return not self._top_folders()
 
@@ -81,9 +99,33 @@ class Table:
         Nothing stored is needed to compute the result, so a stopped call is made good by repeating it.
         """
         self.recover()
-        stale = set() if covering is None or self.is_empty() else set(self._partition_sizes(covering))
+        stale = set() if covering is None or self.is_empty() else self._partitions_of(covering)
         self._write(self._laid_out(rows), stale)
 
+    def replace_changed(
+        self, rows: DataFrame, keys: Sequence[str], start: date | None = None, end: date | None = None
+    ) -> None:
+        """Make ``rows``, which are unique in ``keys``, the content of a date range. Equal partitions are left alone.
+
+        Sums differ in their last digits from run to run, which is no change.
+        """
+        self.recover()
+        if self.is_empty():
+            self._write(self._laid_out(rows), set())
+            return
+        rows, fresh, stored = self._laid_out(rows), F.col("fresh"), F.col("stored")
+        same = fresh.isNotNull() & stored.isNotNull()
+        for column in self._struct:
+            one, other = fresh[column.name], stored[column.name]
+            close = F.abs(one - other) <= TOLERANCE * F.abs(one) if column.dataType == DoubleType() else F.lit(False)
+            same &= one.eqNullSafe(other) | is_true(close)
+        sides = {"fresh": rows, "stored": self.read(start, end)}
+        fresh, stored = (side.select(*keys, F.struct("*").alias(name)) for name, side in sides.items())
+        differing = fresh.join(stored, list(keys), "full").where(~same).withColumns(dict(self.partitions))
+        changed = materialize(differing.select(*self.partitions).distinct())
+        if names := {name for (name,) in changed.selectExpr(self._partition_name).collect()}:
+            self._write(rows.join(changed, list(self.partitions), "left_semi"), names)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows that match ``replaced`` (by default ``rows``) on ``keys``.
 
@@ -95,12 +137,20 @@ class Table:
             self._write(self._laid_out(rows), set())
             return
         replaced = (rows if replaced is None else replaced).select(*keys)
-        touched = set(self._partition_sizes(replaced))
+        touched = self._partitions_of(replaced)
         if not touched:
             return
         kept = join_null_safe(self._scan_partitions(touched), replaced.distinct(), keys, "left_anti")
+        self._stage_and_apply(kept.unionByName(self._laid_out(rows)), touched)
+
+    def regroup(self, top_folders: Collection[str]) -> None:
+        """Move the rows of these folders into the partitions to which this table's expressions now send them."""
+        self.recover()
+        self._stage_and_apply(self._laid_out(self._scan(top_folders)), self.partitions_in(top_folders))
+
+    def _stage_and_apply(self, rows: DataFrame, touched: Collection[str]) -> None:
         with (self.folder / "_staging").staging(_READY) as staged:
-            kept.unionByName(self._laid_out(rows)).write.parquet((staged / "rows").path)
+            rows.write.parquet((staged / "rows").path)
             staged.write_text("partitions", "\n".join(sorted(touched)))
             staged.write_text(_READY, "")
             self._apply(staged)
@@ -128,9 +178,11 @@ class Table:
         writer = spread.sortWithinPartitions(*order).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=list(self.partitions), compression="snappy")
         # A dynamic overwrite skips partitions that get no rows; their new content is an empty file.
-        for name in stale.difference(sizes):
-            if self.folder.holds(name):
-                self._empty.drop(*self.partitions).write.parquet((self.folder / name).path, mode="overwrite")
+        concurrently(self.folder.spark, *[partial(self._clear, name) for name in stale.difference(sizes)])
+
+    def _clear(self, partition: str) -> None:
+        if self.folder.holds(partition):
+            self._empty.drop(*self.partitions).write.parquet((self.folder / partition).path, mode="overwrite")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return _as_declared(rows, self._struct).withColumns(dict(self.partitions))
@@ -140,24 +192,26 @@ class Table:
         """SQL for the folder of a row's partition."""
         return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.partitions)
 
-    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """Rows per partition folder: no more entries than Spark itself keeps in memory to plan a scan of them."""
-        partitions = rows.withColumns(dict(self.partitions)).groupBy(*self.partitions).count()
+    def _partitions_of(self, keys: DataFrame) -> set[str]:
+        return set(self._partition_sizes(keys.withColumns(dict(self.partitions))))
+
+    def _partition_sizes(self, laid_out: DataFrame) -> dict[str, int]:
+        """Rows per partition folder that a job touches: no more entries than Spark keeps in memory to write them."""
+        partitions = laid_out.groupBy(*self.partitions).count()
         return dict(partitions.selectExpr(self._partition_name, "count").collect())
 
     def _top_folders(self) -> list[str]:
         prefix = f"{next(iter(self.partitions))}="
         return [name for name in self.folder.names() if name.startswith(prefix)]
 
-    def _scan(self, top_folders: Collection[str]) -> DataFrame:
-        if not top_folders:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return self._empty
         reader = self.folder.spark.read.schema(self._empty.schema).option("basePath", self.folder.path)
-        return reader.parquet(*[(self.folder / name).path for name in sorted(top_folders)])
+        return reader.parquet(*[(self.folder / name).path for name in sorted(folders)])
 
-    def _scan_partitions(self, names: set[str]) -> DataFrame:
-        top_folders = {name.partition("/")[0] for name in names}.intersection(self._top_folders())
-        return self._scan(top_folders).where(f"{self._partition_name} IN ({', '.join(map(repr, sorted(names)))})")
+    def _scan_partitions(self, names: Collection[str]) -> DataFrame:
+        return self._scan(set(self.partitions_in({name.partition("/")[0] for name in names})).intersection(names))
 
 
 def daily_table(folder: Folder, schema: str, sort_by: Sequence[str], day: str = "local_date") -> Table:
@@ -185,4 +239,6 @@ class Register:
 
     def add(self, rows: DataFrame) -> None:
         """Register the rows whose key is new, and leave the others as they were first recorded."""
-        _as_declared(self.unknown(rows), StructType.fromDDL(self.schema)).write.parquet(self.folder.path, mode="append")
+        rows = _as_declared(rows, StructType.fromDDL(self.schema))
+        if not self.folder.exists() or not (rows := materialize(self.unknown(rows))).isEmpty():
+            rows.write.parquet(self.folder.path, mode="append")

@@ -58,14 +58,20 @@ def with_task_rows(spark: SparkSession) -> Callable[[int], SparkSession]:
     return session
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 def _dirty_copy(source: str, target: Path) -> str:

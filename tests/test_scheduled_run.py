@@ -1,9 +1,12 @@
 """The whole job, through the library and through the command line."""
 
+from datetime import date
+
 import pytest
 
 from airtrust import cli
 from airtrust.plans import scheduled_run
+from airtrust.plans.analysis import event_features
 from airtrust.plans.scheduled_run import RunSettings, Zones
 from airtrust.schema import SCOPED_DAY
 from airtrust.sources.bronze import BronzeZone
@@ -13,6 +16,7 @@ from airtrust.sources.silver import SilverZone
 from tests.builders import rows
 from tests.compare import assert_same_rows, expected_rows
 from tests.interruptions import stopping_at
+from tests.test_zones import snapshot
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +69,25 @@ def test_run_with_models_judges_exactly_the_ensembles_alerts(spark, tiny_data, r
 
     cli.main(["score-health", "--data", tiny_data, "--zones", root, "--start", "2024-04-01"], spark)
     assert "anomaly_score" in capsys.readouterr().out
+
+
+def test_a_run_with_saved_models_fits_nothing_and_publishes_only_its_days(spark, tiny_data, root, tmp_path):
+    inputs, first_day = Inputs(spark, tiny_data), date(2024, 3, 27)
+    zones = Zones.at(spark, f"{root}/bronze", f"{root}/silver", str(tmp_path / "gold"), str(tmp_path / "models"))
+    history = RunSettings(days=(date(2024, 2, 20), date(2024, 3, 26)))
+    analysis = scheduled_run.analyse_silver(inputs, zones)
+    scheduled_run.fit_models(analysis, zones, history)
+    scheduled_run.detect_and_publish(analysis, zones, history)
+    models, gold = snapshot(zones.models), snapshot(zones.gold.folder)
+
+    scored = scheduled_run.run(inputs, zones, RunSettings(use_models=True, refit=False, days=(first_day, date.max)))
+    assert snapshot(zones.models) == models and gold.items() <= snapshot(zones.gold.folder).items()
+    everything = event_features(analysis.levels, analysis.stations)
+    new = everything.where(everything["z"].isNotNull() & (everything["local_date"] >= first_day))
+    assert_same_rows(scored[new.columns].toArrow(), new.toArrow())
+
+    found = scored.toArrow().to_pandas().sort_values("alert_rank")
+    for _, space in found.groupby(["scope", "parameter"]):
+        assert space["alert_rank"].tolist() == list(range(1, len(space) + 1)) and space["votes"].is_monotonic_decreasing
+    assert found["status"].notna().equals(found["votes"] >= 2) and found["is_alert"].any()
+    assert rows(zones.gold.standing_alerts(first_day), *SCOPED_DAY) == rows(scored.where("is_alert"), *SCOPED_DAY)

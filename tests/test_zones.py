@@ -12,7 +12,7 @@ from airtrust.operators.raw_files import current_versions
 from airtrust.sources import silver as silver_module
 from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.files import Folder
-from airtrust.sources.gold import GoldZone, UnfusedAlerts
+from airtrust.sources.gold import GoldZone, UnboundedRead, UnfusedAlerts
 from airtrust.sources.silver import RowCountMismatch, SilverZone
 from airtrust.sources.table import Register, Table
 from tests.builders import at, day, frame, readings, rows, version
@@ -69,7 +69,7 @@ def test_a_correction_is_stored_beside_the_original_and_crawled_once(spark, fold
     bronze, published = BronzeZone(folder), [version(1, 1, 1, [1]), version(2, 1, 1, [5, 6], 9)]
     for known in (published[:1], published, published):
         archive = frame(spark, "archive_files", known)
-        bronze.crawl(bronze.load(bronze.take_in(archive, current_versions(archive))))
+        bronze.crawl(bronze.take_in(archive, current_versions(archive)))
     arrivals = dict(rows(bronze.ledger.read(), "object_key", "arrived_at"))
     assert arrivals == {key(1, 1): at(3), f"revisions/2/{key(1, 1)}": at(3, 9)}
     assert rows(bronze.scan(), "body") == [(published[0][-1],)]
@@ -84,9 +84,10 @@ def test_empty_and_damaged_files_do_not_stop_a_scan(spark, folder):
     bronze.adopt(frame(spark, "bronze_files", held))
     # Made-up bytes that are no gzip file.
     Path(folder.path, key(1, 3)).write_bytes(b"not gzip")
-    assert rows(bronze.scan([1]), "file_date", "body") == [(day(1), ""), (day(2), "a")]
+    assert rows(bronze.scan([1]), "file_date", "body") == [(day(1), ""), (day(2), "a"), (day(3), None)]
     assert rows(bronze.scan(start=day(2), end=day(2)), "body") == [("a",), ("b",)]
-    assert rows(bronze.load(frame(spark, "object_key string", [(key(1, 3),)])), "body") == [("",)]
+    assert rows(bronze.load(frame(spark, "object_key string", [(key(1, 3),)])), "body", "unreadable") == [(None, True)]
+    assert rows(bronze.unreadable.read(), "object_key") == [(key(1, 3),)]
     with pytest.raises(SparkRuntimeException, match="does not hold"):
         bronze.load(frame(spark, "object_key string", [(key(9, 9),)])).collect()
 
@@ -94,7 +95,7 @@ def test_empty_and_damaged_files_do_not_stop_a_scan(spark, folder):
 @pytest.fixture
 def silver(spark, folder):
     """Stations 1 to 6 on days 1 and 2, and station 1 alone on day 3."""
-    zone = SilverZone(folder, buckets=3)
+    zone = SilverZone(folder, buckets=2)
     made = [row for location in range(1, 7) for n in (1, 2) for row in readings(n, [n], location_id=location)]
     zone.replace_days(frame(spark, "measurements", made + readings(3, [3])))
     return zone
@@ -134,6 +135,35 @@ def test_a_merge_that_stops_while_partitions_are_gone_loses_nothing(spark, silve
     assert rows(silver.history(), "location_id", "local_date", "value") == MERGED
 
 
+def test_a_file_damaged_in_bronze_leaves_its_day_alone_and_is_fetched_anew(spark, silver, tmp_path):
+    bronze, factors = BronzeZone(Folder(spark, str(tmp_path / "bronze"))), frame(spark, "unit_factors", [])
+    archive = frame(spark, "archive_files", [version(1, 1, 3, [7, 7]), version(2, 1, 4, [8])])
+    bronze.take_in(archive, current_versions(archive))
+    # Deliberately cut off the end of the first file.
+    damaged = Path(bronze.folder.path, key(1, 3))
+    damaged.write_bytes(damaged.read_bytes()[:-6])
+
+    silver.merge_files(bronze.scan(), factors)
+    assert rows(silver.read_slice([1], day(3)), "value") == [(3,), (8,)]
+    assert rows(bronze.unreadable.read(), "object_key") == [(key(1, 3),)]
+    silver.merge_files(bronze.take_in(archive, current_versions(archive)), factors)
+    assert rows(silver.read_slice([1], day(3)), "value") == [(7,), (7,), (8,)]
+
+
+def test_a_day_gets_more_buckets_as_it_grows_so_a_location_stays_a_small_share(spark, folder):
+    zone = SilverZone(folder)
+    zone.replace_days(frame(spark, "measurements", readings(1, [0], location_id=0)))
+    made = [row for location in range(1, 500) for n in (1, 2) for row in readings(n, [location], location_id=location)]
+    zone.replace_days(frame(spark, "measurements", made))
+    zone.replace_days(frame(spark, "measurements", readings(1, [-7], location_id=7)))
+
+    assert zone.history().count() == len(made) + 1 and rows(zone.read_slice([0]), "value") == [(0,)]
+    chosen = zone.read_slice([7])
+    assert rows(chosen, "value") == [(-7,), (7,)]
+    scan = chosen._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().totalNumberOfFiles() <= len(zone.history().inputFiles()) / 10
+
+
 def test_a_lost_line_is_noticed(spark, silver, monkeypatch):
     raw_rows = silver_module.raw_rows
     monkeypatch.setattr(silver_module, "raw_rows", lambda files: raw_rows(files).where("value <> '8'"))
@@ -196,3 +226,16 @@ def test_sql_sees_only_its_date_range_and_cannot_be_a_command(spark, folder):
         gold.sql("DROP VIEW fused_alerts", day(1), day(2))
     with pytest.raises(ValueError):
         gold.sql("SELECT * FROM fused_alerts", None, day(2))
+
+
+def test_sql_cannot_reach_past_its_date_range_by_path_or_view(spark, folder):
+    gold = GoldZone(folder)
+    publish(spark, gold, {1: "escalated", 2: "quarantined"})
+    gold.fused_alerts.read().createOrReplaceTempView("all_days")
+    for source in (f"parquet.`{gold.fused_alerts.folder.path}`", "all_days", "IDENTIFIER('all' || '_days')"):
+        nested = f"SELECT (SELECT max((SELECT count(*) FROM {source})) FROM scored_alerts) FROM fused_alerts"
+        for query in (f"SELECT * FROM {source}", f"WITH own AS (FROM {source} SELECT z) SELECT * FROM own", nested):
+            with pytest.raises(UnboundedRead):
+                gold.sql(query, day(2), day(2))
+    allowed = "SELECT n, (SELECT count(*) FROM fused_alerts) AS alerts FROM VALUES (1) AS own(n) JOIN extra ON id = n"
+    assert rows(gold.sql(allowed, day(2), day(2), extra=spark.range(3))) == [(1, 1)]
