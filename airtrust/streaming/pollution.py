@@ -1,6 +1,6 @@
 """Live views of the air: sliding regional levels, and station alerts with their trust."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import utc_date
@@ -18,9 +18,10 @@ from airtrust.schema import SENSOR, SERIES
 from airtrust.sources.files import Folder
 from airtrust.sources.gold import GoldZone
 from airtrust.sources.table import Table
-from airtrust.streaming.runner import accumulate, reading_log, run_available
+from airtrust.streaming.runner import StateLog, accumulate, reading_log, run_available
 
 _WINDOW = ["region_id", "parameter", "window_start"]
+_SENSOR_DAY = [*SENSOR, "local_date"]
 
 
 def regional_windows(
@@ -64,14 +65,6 @@ def regional_windows(
     return windows.read().select(*_WINDOW, "readings", (F.col("total") / F.col("readings")).alias("mean_value"), "peak")
 
 
-def _log_summaries(folder: Folder, rows: DataFrame, batch: int) -> DataFrame:
-    """Store a batch's summaries in its own partition, and return those of all batches so far."""
-    rows = materialize(rows.withColumn("batch", F.lit(batch).cast("bigint")))
-    table = Table(folder, rows.schema.toDDL(), {"batch": F.col("batch")}, SENSOR)
-    table.overwrite(rows)
-    return table.read()
-
-
 def _log_readings(folder: Folder, readings: DataFrame, batch: int) -> DataFrame:
     """Store a batch's timed readings, and return them with all earlier ones of the same sensors and UTC days."""
     log, day = reading_log(folder, "value double, local_date date"), utc_date("datetime_utc").alias("utc_date")
@@ -91,23 +84,28 @@ def fused_station_alerts(
     the days that a batch touches; the series it touches are then judged afresh from their daily summaries.
     """
     as_station = {"scope": F.lit("station"), "scope_id": F.col("location_id")}
-    gold = GoldZone(folder)
+    gold, files = GoldZone(folder), materialize(file_health(fetch_log, stations))
 
     def update(batch: DataFrame, number: int) -> None:
-        counters, touched_days = concurrently(
+        counted, touched_days = concurrently(
             folder.spark,
-            lambda: _log_summaries(folder / "counters", count_readings(batch), number),
+            lambda: materialize(count_readings(batch)),
             lambda: _log_readings(folder / "readings", batch, number),
         )
-        series = counters.where(F.col("batch") == number).select(*SERIES).distinct()
-        days = SensorDays.merging(counters.join(series, SERIES, "left_semi"))
+        series, counters = counted.select(*SERIES), StateLog(folder / "counters", counted.schema.toDDL(), _SENSOR_DAY)
+        days = SensorDays.merging(counters.read(number, like=series).unionByName(counted))
 
         # Counters of different batches add up, whereas a sensor-day's latest run pieces replace its earlier ones.
-        pieces = _log_summaries(folder / "run_pieces", run_pieces(touched_days, days.busiest, max_days=1), number)
-        latest = F.max("batch").over(Window.partitionBy(*SENSOR, utc_date("start_time")))
-        pieces = pieces.join(series, SERIES, "left_semi").withColumn("latest", latest).where("batch = latest")
+        found = run_pieces(touched_days, days.busiest, max_days=1)
+        found = materialize(found.withColumn("utc_date", utc_date("start_time")))
+        pieces = StateLog(folder / "run_pieces", found.schema.toDDL(), [*SENSOR, "utc_date"])
+        concurrently(
+            folder.spark,
+            lambda: counters.write(join_null_safe(days.counters, counted, _SENSOR_DAY, "left_semi"), number),
+            lambda: pieces.write(found, number),
+        )
 
-        incidents = rule_incidents(station_day_metrics(days, pieces, file_health(fetch_log, stations)), rules)
+        incidents = rule_incidents(station_day_metrics(days, pieces.read(like=series), files), rules)
         alerts = rule_alerts(baseline_deviation(levels_from_counters(days)).withColumns(as_station))
         fused = materialize(fuse(alerts, incidents, stations))
         gold.upsert_fused(fused, within=series.withColumns(as_station).drop("location_id"))

@@ -1,17 +1,21 @@
 """Run a stream into stored tables."""
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import utc_date
+from airtrust.scale.joins import join_null_safe
 from airtrust.scale.scratch import materialize, scratch_scope
 from airtrust.schema import SENSOR
 from airtrust.sources.files import Folder
 from airtrust.sources.table import Table
 
-_SENSOR_BUCKETS = 16
+_BATCHES_PER_COMPACTION = 16
+_COMPLETE = "_complete"
 
 
 def run_available(
@@ -50,10 +54,51 @@ def accumulate(
     table.upsert(materialize(combine(rows).withColumn("batch", F.lit(batch))), keys)
 
 
-def sensor_table(folder: Folder, columns: str) -> Table:
-    """A table of rows that belong to a sensor, in hash buckets of the sensor's key."""
-    schema = f"location_id bigint, parameter string, sensor_id bigint, {columns}"
-    return Table(folder, schema, {"sensor_bucket": F.pmod(F.hash(*SENSOR), F.lit(_SENSOR_BUCKETS))}, SENSOR)
+@dataclass(frozen=True)
+class StateLog:
+    """State that is kept per key. A batch appends the new rows of the keys that it changed, and rewrites nothing.
+
+    A key's state is its rows from the latest batch. Every so many batches one carries all other keys along, so that
+    readers need look back no further. A batch builds on those before it alone, and if repeated replaces itself.
+    """
+
+    folder: Folder
+    schema: str
+    keys: Sequence[str]
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.folder, f"{self.schema}, batch bigint", {"batch": F.col("batch")}, self.keys)
+
+    def _batches(self, before: float) -> list[str]:
+        """The partitions from the last complete one on."""
+        complete = max((n for n in map(int, (self.folder / _COMPLETE).names()) if n < before), default=0)
+        return [name for name in self._table.partitions_in() if complete <= int(name.partition("=")[2]) < before]
+
+    def read(self, before: float = math.inf, like: DataFrame | None = None) -> DataFrame:
+        """The state that the batches ``before`` a number left; with ``like``, only where it matches those rows."""
+        batches = self._batches(before)
+        rows = self._table.read_named(batches)
+        rows = rows if like is None else join_null_safe(rows, like.distinct(), like.columns, "left_semi")
+        if len(batches) > 1:
+            latest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            rows = join_null_safe(rows, latest, latest.columns, "left_semi")
+        return rows.drop("batch")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Put a stored table of rows in place of the state of their keys."""
+        is_due = len(self._batches(batch)) >= _BATCHES_PER_COMPACTION
+        if is_due:
+            others = join_null_safe(self.read(batch), rows.select(*self.keys).distinct(), self.keys, "left_anti")
+            rows = others.unionByName(rows.select(*others.columns))
+        self._table.overwrite(rows.withColumn("batch", F.lit(batch)))
+        if is_due:
+            (self.folder / _COMPLETE).write_text(str(batch), "")
+
+
+def sensor_state(folder: Folder, columns: str) -> StateLog:
+    """State that belongs to a sensor."""
+    return StateLog(folder, f"location_id bigint, parameter string, sensor_id bigint, {columns}", SENSOR)
 
 
 def reading_log(folder: Folder, columns: str) -> Table:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from airtrust.functions.dates import HOUR_SECONDS, seconds_between, time_slot
 from airtrust.functions.expressions import named
 from airtrust.functions.stats import is_true
-from airtrust.operators.readings import IS_IMPOSSIBLE, timed_readings
+from airtrust.operators.readings import IS_IMPOSSIBLE, join_readings, timed_readings
 from airtrust.operators.stuck import STUCK_RUN_LENGTH
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SENSOR, SERIES, STATION_DAY
 from airtrust.sources.files import Folder
 from airtrust.sources.table import daily_table
-from airtrust.streaming.runner import accumulate, run_available, sensor_table
+from airtrust.streaming.runner import run_available, sensor_state
 
 
 def station_day_counters(readings: DataFrame, folder: Folder) -> DataFrame:
@@ -50,30 +50,30 @@ def _tails(readings: DataFrame) -> DataFrame:
     Nothing before it can matter again, and the tail is all the state that a sensor needs.
     """
     last = materialize(readings.groupBy(*SENSOR).agg(F.max(_place()).alias("last")))
-    rows = readings.join(last, SENSOR).withColumn("in_run", is_true(F.col("value") == F.col("last.value")))
+    rows = join_readings(readings, last, SENSOR).withColumn("in_run", is_true(F.col("value") == F.col("last.value")))
     breaks = materialize(rows.where(~F.col("in_run")).groupBy(*SENSOR).agg(F.max(_place()).alias("break")))
-    return rows.join(breaks, SENSOR, "left").where(~is_true(_place() < F.col("break"))).drop("break").distinct()
+    rows = join_readings(rows, breaks, SENSOR, "left")
+    return rows.where(~is_true(_place() < F.col("break"))).drop("break").distinct()
 
 
 def stuck_sensors(readings: DataFrame, folder: Folder, min_length: int = STUCK_RUN_LENGTH) -> DataFrame:
     """Keep each sensor's latest value and the run it belongs to, and return them. A late reading may cut a run."""
-    tails = sensor_table(folder / "tails", "datetime_utc timestamp, value double")
-    states = sensor_table(
+    tails = sensor_state(folder / "tails", "datetime_utc timestamp, value double")
+    states = sensor_state(
         folder / "states",
         "last_time timestamp, latest_value double, run_start timestamp, run_length bigint, is_stuck boolean",
     )
 
-    def update(batch: DataFrame, _: int) -> None:
-        known = tails.read_around(batch).join(batch.select(*SENSOR).distinct(), SENSOR, "left_semi")
-        tail = materialize(_tails(known.unionByName(batch)))
+    def update(batch: DataFrame, number: int) -> None:
+        tail = materialize(_tails(tails.read(number, like=batch.select(*SENSOR)).unionByName(batch)))
         state = tail.groupBy(*SENSOR).agg(
             F.max("last.datetime_utc").alias("last_time"),
             F.max("last.value").alias("latest_value"),
             F.min(F.when(F.col("in_run"), F.col("datetime_utc"))).alias("run_start"),
             F.count_if("in_run").alias("run_length"),
         )
-        tails.upsert(tail, SENSOR)
-        states.upsert(state.withColumn("is_stuck", F.col("run_length") >= min_length), SENSOR)
+        tails.write(tail, number)
+        states.write(state.withColumn("is_stuck", F.col("run_length") >= min_length), number)
 
     run_available(timed_readings(readings).select(*SENSOR, "datetime_utc", "value"), folder, update)
     return states.read()
@@ -94,15 +94,15 @@ def merge_sessions(spans: DataFrame, gap_hours: int) -> DataFrame:
 
 def reporting_sessions(readings: DataFrame, folder: Folder, gap_hours: int = 24) -> DataFrame:
     """Keep each sensor's unbroken stretches of reporting, and return them. A late reading can join two into one."""
-    columns = "start_time timestamp, end_time timestamp, readings bigint, batch bigint"
-    sessions = sensor_table(folder / "sessions", columns)
+    sessions = sensor_state(folder / "sessions", "start_time timestamp, end_time timestamp, readings bigint")
 
     def update(batch: DataFrame, number: int) -> None:
         # Readings in one slot of the gap's length are surely in one session, so they collapse before the shuffle.
         spans = batch.groupBy(*SENSOR, time_slot("datetime_utc", gap_hours * HOUR_SECONDS).alias("slot")).agg(
             *named(start_time="min(datetime_utc)", end_time="max(datetime_utc)", readings="count(*)")
         )
-        accumulate(sessions, spans.drop("slot"), SENSOR, number, lambda rows: merge_sessions(rows, gap_hours))
+        known = sessions.read(number, like=batch.select(*SENSOR))
+        sessions.write(materialize(merge_sessions(known.unionByName(spans.drop("slot")), gap_hours)), number)
 
     run_available(timed_readings(readings).select(*SENSOR, "datetime_utc"), folder, update)
-    return sessions.read().drop("batch")
+    return sessions.read()

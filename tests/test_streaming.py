@@ -15,10 +15,12 @@ from airtrust.sources.gold import GoldZone
 from airtrust.sources.inputs import Inputs
 from airtrust.sources.silver import SilverZone
 from airtrust.sources.table import Table
-from airtrust.streaming import files, pollution, sensors
+from airtrust.streaming import files, pollution, runner, sensors
+from airtrust.streaming.runner import StateLog
 from tests.builders import at, day, frame, readings, rows, station, version
 from tests.compare import assert_same_rows, expected_rows
 from tests.interruptions import stopping_at
+from tests.test_zones import snapshot
 
 STATEMENTS = {
     "counters": "stream_station_day_counters",
@@ -57,8 +59,9 @@ def views(spark, tiny_dirty_data, tmp_path_factory):
     deliver(0)
     concurrently(spark, *updates)
     deliver(1)
-    with stopping_at(Table, "upsert", after=True):
-        concurrently(spark, *updates)
+    for owner, step in ((Table, "_write"), (StateLog, "write"), (GoldZone, "upsert_fused")):
+        with stopping_at(owner, step, after=True):
+            concurrently(spark, *updates)
     return dict(zip(STREAMS, concurrently(spark, *updates)))
 
 
@@ -96,6 +99,21 @@ def test_a_late_reading_joins_two_sessions(landing, folder):
     assert sessions_after(readings(2, [1]) * 2) == [(at(1), 4)]
 
 
+def test_ten_batches_with_compactions_rewrite_no_state_and_end_at_the_batch_result(landing, folder, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 4)
+    for n in (1, 9, 3, 7, 5, 2, 8, 4):
+        land(landing, "measurements", [row for sensor in range(n, 12) for row in readings(n, [1], sensor_id=sensor)])
+    land(landing, "measurements", readings(20, [1], sensor_id=99))
+    sensors.reporting_sessions(landing.stream("measurements", batch_bytes=1), folder)
+
+    before = snapshot(folder / "sessions")
+    found = sensors.reporting_sessions(land(landing, "measurements", readings(6, [1], sensor_id=11)), folder)
+    assert before.items() <= snapshot(folder / "sessions").items()
+    assert pq.read_table(Path(folder.path, "sessions", "batch=9"))["readings"].to_pylist() == [9]
+    assert {Path(path).parent.name for path in found.inputFiles()} == {"batch=8", "batch=9"}
+    assert rows(found) == rows(sensors.reporting_sessions(landing.stream("measurements"), folder / "at_once"))
+
+
 def test_an_alert_that_late_data_withdraws_stays_stored(spark, landing, folder):
     def standing_after(made):
         static = frame(spark, "fetch_log", []), frame(spark, "stations", [station(1)])
