@@ -76,7 +76,7 @@ def _windows(benchmark: DataFrame, text_columns: Sequence[str], window: int) ->
 
 
 def _in_parts(windows: DataFrame, max_chars: int) -> Iterator[DataFrame]:
-    """Parts of at most ``max_chars`` and one window, which is what bounds the driver's memory and the broadcast."""
+    """Parts of at most ``max_chars`` and one window, which bounds what is collected and broadcast."""
     sized = windows.withColumn("chars", F.octet_length("window") + F.octet_length("item_id"))
     total = sized.agg(F.sum("chars")).first()[0] or 0
     if total <= max_chars:

@@ -100,8 +100,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams and scripts of every whole ``text`` with a ``lang``. Repeated rows count repeatedly.
 
-    Rows with a null in either column, and languages without any letter, teach nothing. Only the totals reach the
-    driver; more than ``MAX_LANGUAGES`` labels are refused.
+    Rows with a null in either column, and languages without any letter, teach nothing. Only the totals are
+    collected; more than ``MAX_LANGUAGES`` labels are refused.
     """
     labelled = labelled.select(F.col("lang").cast("string"), utf8().alias("text")).where(F.col("lang").isNotNull())
     languages = sorted(row[0] for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))

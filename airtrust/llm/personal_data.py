@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airtrust.llm.columns import in_batches, utf8, with_fields
 from airtrust.llm.personal_examples import generated_examples
 from airtrust.llm.personal_patterns import Span, digits_of, is_card, is_ip, pattern_spans
-from airtrust.llm.semi_crf import Candidates, SemiCrf, fit_semi_crf
+from airtrust.llm.semi_crf import Candidate, SemiCrf, fit_semi_crf
 
 # Every kind, in the order in which spans with one start are listed, and the most tokens that it can have.
 MAX_TOKENS = {
@@ -99,8 +99,8 @@ def _fit(examples: Iterable[tuple[str, list[Span]]], max_sequences: int | None =
             kinds = {(start, end): kind for kind, start, end in spans}
             for passage in _passages(text):
                 for tokens in _short_parts(passage, spans):
-                    candidates, entities = _candidates(text, tokens), []
-                    for first, after in candidates:
+                    candidates, entities = list(_candidates(text, tokens)), []
+                    for first, after, _ in candidates:
                         kind = kinds.get((tokens[first].start, tokens[after - 1].end))
                         if after - first <= MAX_TOKENS.get(kind, 0) and (not entities or entities[-1][2] <= first):
                             entities.append((kind, first, after))
@@ -173,19 +173,17 @@ def _token(text: str, start: int, end: int, is_cue: bool) -> _Token:
     return _Token(start, end, word.lower() if word.isalpha() else outline, shape[:64], outline, is_cue)
 
 
-def _candidates(text: str, tokens: Sequence[_Token]) -> Candidates:
-    """Every segment of bounded length that holds a cue and no loose punctuation, with its features."""
-    candidates = {}
-    for first in range(len(tokens)):
+def _candidates(text: str, tokens: Sequence[_Token]) -> Iterator[Candidate]:
+    """Every segment of bounded length that holds a cue and no loose punctuation. Features are made only when due."""
+    for after in range(1, len(tokens) + 1):
         has_cue = False
-        for after in range(first + 1, min(first + _LONGEST, len(tokens)) + 1):
-            last = tokens[after - 1]
-            if last.end - last.start == 1 and not text[last.start].isalnum():
+        for first in reversed(range(max(after - _LONGEST, 0), after)):
+            token = tokens[first]
+            if token.end - token.start == 1 and not text[token.start].isalnum():
                 break
-            has_cue |= last.is_cue
+            has_cue |= token.is_cue
             if has_cue:
-                candidates[first, after] = _features(text, tokens, first, after)
-    return candidates
+                yield first, after, _features(text, tokens, first, after)
 
 
 def _features(text: str, tokens: Sequence[_Token], first: int, after: int) -> list[str]:

@@ -4,13 +4,13 @@ A labelling cuts a sequence of tokens into segments. A segment is either one tok
 of bounded length that is scored as a whole. Dynamic programming chooses boundaries and types together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# The features of each candidate entity, by its first token and the token after it.
-Candidates = Mapping[tuple[int, int], Sequence[str]]
+# A possible entity: its first token, the token after it, and its features. Candidates come in order of their ends.
+Candidate = tuple[int, int, Sequence[str]]
 # Kind, first token and the token after.
 Entity = tuple[str, int, int]
 
@@ -30,21 +30,20 @@ class SemiCrf:
         total = sum(self.weights[feature] for feature in features if feature in self.weights)
         return np.where(np.fromiter(self.max_tokens.values(), int) >= tokens, total, _IMPOSSIBLE)
 
-    def decode(self, tokens: int, candidates: Candidates) -> list[Entity]:
+    def decode(self, tokens: int, candidates: Iterable[Candidate]) -> list[Entity]:
         """The entities of the best labelling. Ties go to the outside, then to the kind that is listed first."""
         kinds = list(self.max_tokens)
         best = np.full((tokens + 1, len(kinds) + 1), _IMPOSSIBLE)
         best[0, 0] = 0
         begins = np.zeros(best.shape, int)
-        ending: dict[int, list] = {}
-        for (first, after), features in candidates.items():
-            ending.setdefault(after, []).append((first, features))
-        entering = []
+        entering, candidates = np.empty_like(best), iter(candidates)
+        upcoming = next(candidates, None)
         for after in range(1, tokens + 1):
-            entering.append((best[after - 1, :, None] + self.transitions).max(axis=0))
-            best[after, 0], begins[after, 0] = entering[-1][0], after - 1
-            for first, features in ending.get(after, ()):
-                totals = entering[first][1:] + self.scores(features, after - first)
+            entering[after - 1] = (best[after - 1, :, None] + self.transitions).max(axis=0)
+            best[after, 0], begins[after, 0] = entering[after - 1, 0], after - 1
+            while upcoming and upcoming[1] == after:
+                (first, _, features), upcoming = upcoming, next(candidates, None)
+                totals = entering[first, 1:] + self.scores(features, after - first)
                 begins[after, 1:][totals > best[after, 1:]] = first
                 np.maximum(best[after, 1:], totals, out=best[after, 1:])
 
@@ -58,7 +57,7 @@ class SemiCrf:
 
 
 def fit_semi_crf(
-    examples: Sequence[tuple[int, Candidates, Sequence[Entity]]],
+    examples: Sequence[tuple[int, Sequence[Candidate], Sequence[Entity]]],
     max_tokens: Mapping[str, int],
     steps: int = 40,
     ridge: float = 0.3,
@@ -74,7 +73,7 @@ def fit_semi_crf(
     true_transitions = np.zeros((len(kinds) + 1, len(kinds) + 1))
     for sequence, (tokens, candidates, entities) in enumerate(examples):
         labels = {(first, after): kinds.index(kind) + 1 for kind, first, after in entities}
-        for (first, after), names in candidates.items():
+        for first, after, names in candidates:
             owners += [len(places)] * len(names)
             features += [numbers.setdefault(name, len(numbers)) for name in names]
             places.append((first, after - first - 1, sequence))
