@@ -1,8 +1,8 @@
 """List, store and fetch gzip files under exact keys, from the executors.
 
-Spark's writers choose their own file names, and its readers must list a folder on the driver before they can read
-from it. A copy of an archive needs neither: its keys are known, and there may be billions of them. Daily files are
-small, so each task keeps several requests in flight.
+Spark's writers choose their own file names, and its readers must list a whole folder in one place before they can
+read from it. A copy of an archive needs neither: its keys are known, and there may be billions of them. Daily files
+are small, so each task keeps several requests in flight.
 """
 
 import gzip

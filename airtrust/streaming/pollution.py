@@ -42,19 +42,19 @@ def regional_windows(
     )
     windows = Table(folder / "windows", schema, {"utc_date": utc_date("window_start")}, _WINDOW)
 
-    def pooled(rows: DataFrame) -> DataFrame:
+    def pooled(rows: DataFrame, place: str = "region_id") -> DataFrame:
         totals = F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("peak").alias("peak")
-        return rows.groupBy(*_WINDOW).agg(*totals)
+        return rows.groupBy(place, *_WINDOW[1:]).agg(*totals)
 
     def update(batch: DataFrame, number: int) -> None:
         earlier = seen.read_around(batch).where(F.col("batch") < number)
         fresh = materialize(join_null_safe(batch.distinct(), earlier, identity, "left_anti"))
-        # Readings are pooled per slide first, so that only those totals are copied into the overlapping windows.
+        # Readings are pooled per station and slide first. Only those totals are joined, and copied into windows.
         single = {"readings": F.lit(1), "total": F.col("value"), "peak": F.col("value")}
         slide = F.window("datetime_utc", f"{slide_hours} hours")["start"]
-        slides = pooled(in_regions(fresh, stations).withColumns({**single, "window_start": slide}))
+        slides = in_regions(pooled(fresh.withColumns({**single, "window_start": slide}), "location_id"), stations)
         overlapping = F.window("window_start", f"{hours} hours", f"{slide_hours} hours")
-        covering = slides.withColumn("window_start", overlapping["start"])
+        covering = pooled(slides.withColumn("window_start", overlapping["start"]))
         concurrently(
             folder.spark,
             lambda: seen.overwrite(fresh.withColumn("batch", F.lit(number))),
