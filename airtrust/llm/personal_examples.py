@@ -37,7 +37,7 @@ _KINDS = {
         f"{_ANYWHERE}|IBAN {{}}|account {{}}",
     ),
     "secret": (
-        f"{'^' * 32}|{'^' * 40}|{'^' * 64}|{'~' * 23}#|AKIA{'!' * 16}|sk-{'~' * 32}|ghp_{'~' * 36}",
+        f"{'^' * 20}|{'^' * 32}|{'^' * 40}|{'^' * 64}|{'~' * 11}#|{'~' * 23}#",
         'token = "{}"|api_key: {}|password = {}|secret {}|Bearer {}|key = {}|access_key_id = {}',
     ),
     "name": ("?|? ?|? ?|? ?-?", "Mr. {}|Mrs. {},|Ms {}|Dr. {} said|Prof. {}.|my name is {}|Dear {},|Name: {}"),
@@ -47,6 +47,8 @@ _KINDS = {
     ),
     "birth_date": ("##/##/19##|19##-##-##|##.##.19##|# ? 19##", "born {}|born on {}|DOB: {}|date of birth: {}"),
 }
+# Keys whose prefix gives them away wherever they stand.
+_PREFIXED_SECRETS = (f"AKIA{'!' * 16}|sk-{'~' * 32}|ghp_{'~' * 36}", f'{_ANYWHERE}|key = {{}}|token: "{{}}"')
 # Look-alikes that are nobody's personal data.
 _HARMLESS = (
     "#|##|###|####|19##|20##|######|##########|################|#### #### #### ####|#.#|#.#.#|##.##|#,###,###|##:##"
@@ -82,6 +84,7 @@ def generated_examples(per_kind: int = 70, seed: int = 0) -> Iterator[tuple[str,
         return " ".join(choices[: draw.randint(0, 2)])
 
     plans = [(kind, *shapes, per_kind) for kind, shapes in _KINDS.items()]
+    plans += [("secret", *_PREFIXED_SECRETS, per_kind)]
     plans += [(None, *_HARMLESS, per_kind * len(_KINDS)), (None, *_CUES_WITHOUT_NAME, per_kind)]
     for kind, formats, contexts, count in plans:
         for _ in range(count):
