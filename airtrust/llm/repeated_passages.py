@@ -200,8 +200,16 @@ def _search_shards(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _search(stretches: list[tuple], min_length: int) -> Iterator[tuple]:
     """The findings in stretches that are sorted from early to late."""
+    # A copy of a whole stretch would only lengthen the index's runs, and match the first from end to end.
+    distinct: dict[bytes, tuple] = {}
+    for stretch in stretches:
+        doc, variant, offset, data, _ = stretch
+        if distinct.setdefault(data, stretch) is not stretch:
+            yield doc, variant, offset, offset + len(data), None
+    stretches = list(distinct.values())
+
     # A serial number after each stretch ends its matches there, which saves rounds of sorting.
-    parts = [data + b"\xff" + serial.to_bytes(3, "little") for serial, (*_, data, _) in enumerate(stretches)]
+    parts = [data + b"\xff" + serial.to_bytes(3, "little") for serial, data in enumerate(distinct)]
     joined, begins = b"".join(parts), np.cumsum([0, *map(len, parts)])
     eligible, undecided = np.zeros((2, len(joined)), bool)
     for begin, (*_, data, is_split) in zip(begins.tolist(), stretches):
