@@ -1,16 +1,15 @@
 """Allow or block pages by their URL: explicit rules first, and a learned model where none fits. Spark SQL only.
 
-The model is a logistic regression on hashed character n-grams of host and path. Its gradients are aggregations, and
+The model is a logistic regression on hashed character n-grams of host and path. Its gradients are window sums, and
 its weights are one constant array in the plan, so judging a crawl takes neither a shuffle nor a join.
 """
 
-import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrust.llm.columns import private_name
@@ -19,6 +18,8 @@ from airtrust.llm.words import lower_ascii
 from airtrust.scale.scratch import materialize
 
 _GRAM_LENGTHS = (3, 4, 5)
+_LEARNING_RATE = 0.5
+_STEPS_PER_JOB = 5
 
 # Topics of sites that corpora usually leave out, and of ordinary ones. The starter labels are put together from them.
 _UNWANTED_TOPICS = (
@@ -51,7 +52,11 @@ class UrlModel:
     def probability(self, features: Column) -> Column:
         weights = constant_array(self.weights)
         total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-        return 1 / (1 + F.exp(-(total * _feature_value(features) + self.weights[-1])))
+        return _logistic(total * _feature_value(features) + self.weights[-1])
+
+
+def _logistic(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
 
 
 def with_url_parts(pages: DataFrame) -> DataFrame:
@@ -102,23 +107,34 @@ def fit_url_model(
     Rows without a label are ignored, and a URL with both labels counts for both. Without examples all weights are 0.
     """
     chosen = labelled.select("url", F.col("blocked").cast("boolean")).where(F.col("blocked").isNotNull()).distinct()
-    chosen = with_url_parts(chosen.orderBy(F.xxhash64("url", "blocked")).limit(max_examples))
-    # The sample is bounded, so one task per step is enough and no step needs a shuffle.
-    examples = materialize(chosen.select(_features(buckets).alias("features"), "blocked")).coalesce(1)
-    count, weights, squares = examples.count(), [0.0] * (buckets + 1), [1e-6] * (buckets + 1)
-
-    for _ in range(steps if count else 0):
-        error = UrlModel(tuple(weights)).probability(F.col("features")) - F.col("blocked").cast("double")
-        errors = examples.select("features", error.alias("error"), _feature_value(F.col("features")).alias("value"))
-        terms = errors.select("error", "value", F.explode(F.array_append("features", buckets)).alias("bucket"))
-        slope = F.col("error") * F.when(F.col("bucket") == buckets, 1.0).otherwise(F.col("value"))
-        for bucket, total in terms.groupBy("bucket").agg(F.sum(slope)).collect():
-            gradient = total / count + ridge * weights[bucket]
-            squares[bucket] += gradient**2
-            weights[bucket] -= 0.5 * gradient / math.sqrt(squares[bucket])
+    example = F.xxhash64("url", "blocked")
+    chosen = with_url_parts(chosen.orderBy(example).limit(max_examples))
+    examples = materialize(chosen.select(example.alias("example"), "blocked", _features(buckets).alias("grams")))
+    terms = examples.withColumn("value", _feature_value(F.col("grams")))
+    terms = terms.withColumn("bucket", F.explode(F.array_append("grams", buckets))).drop("grams")
+    value = F.when(F.col("bucket") == buckets, 1.0).otherwise(F.col("value"))
+    terms = terms.withColumns({"value": value, "weight": F.lit(0.0), "squares": F.lit(1e-6)})
+
+    count, weights = examples.count(), [0.0] * (buckets + 1)
+    for step in range(steps if count else 0):
+        # The sample is bounded, so one task is enough and no step needs a shuffle.
+        terms = _descend(terms if step % _STEPS_PER_JOB else materialize(terms).coalesce(1), count, ridge)
+    for bucket, weight in terms.select("bucket", F.round("weight", 6)).distinct().collect():
+        weights[bucket] = weight
     return UrlModel(tuple(weights))
 
 
+def _descend(terms: DataFrame, examples: int, ridge: float) -> DataFrame:
+    """One step on rows of example and bucket, each of which carries its bucket's weight and squared gradients."""
+    margin = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
+    terms = terms.withColumn("error", _logistic(margin) - F.col("blocked").cast("double"))
+    slope = F.sum(F.col("error") * F.col("value")).over(Window.partitionBy("bucket"))
+    terms = terms.withColumn("gradient", slope / examples + ridge * F.col("weight"))
+    terms = terms.withColumn("squares", F.col("squares") + F.col("gradient") * F.col("gradient"))
+    stepped = F.col("weight") - _LEARNING_RATE * F.col("gradient") / F.sqrt("squares")
+    return terms.withColumn("weight", stepped).drop("error", "gradient")
+
+
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the model's ``block_probability`` and the ``verdict``.
 
