@@ -69,11 +69,12 @@ def _clear_labels(labels: DataFrame) -> DataFrame:
 
 def preference_pairs(labels: DataFrame, max_pairs: int = 20_000, seed: int = 0) -> DataFrame:
     """At most ``max_pairs`` pairs of a ``better`` id, labelled 1, and a ``worse`` one, labelled 0, drawn by hash."""
-    numbered = materialize(number_rows(_clear_labels(labels), ["quality"], ["doc_id"], "number"))
-    sizes = dict(numbered.groupBy("quality").count().collect())
+    numbered = materialize(number_rows(_clear_labels(labels), [], ["quality", "doc_id"], "number"))
+    ranges = {row[0]: row[1:] for row in numbered.groupBy("quality").agg(F.min("number"), F.count("*")).collect()}
     pairs = labels.sparkSession.range(max_pairs, numPartitions=1)
     for side, quality in (("better", 1), ("worse", 0)):
-        drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit(side), "id"), F.lit(sizes.get(quality, 1))) + 1
+        first, size = ranges.get(quality, (0, 1))
+        drawn = first + F.pmod(F.xxhash64(F.lit(seed), F.lit(side), "id"), F.lit(size))
         ids = numbered.where(F.col("quality") == quality).select("number", F.col("doc_id").alias(side))
         pairs = ids.join(broadcast_if_small(pairs.withColumn("number", drawn), max_pairs), "number").drop("number")
     return pairs.select("better", "worse").distinct()
@@ -84,7 +85,7 @@ def fit_preferences(
 ) -> QualityModel:
     """Minimise the logistic loss on the feature differences of ``better`` and ``worse`` ids, by Newton's method.
 
-    At most ``max_pairs`` pairs, chosen by hash, reach the driver, at under 1 KB each. Pairs with a null or unknown id
+    At most ``max_pairs`` pairs, chosen by hash, are collected, at under 1 KB each. Pairs with a null or unknown id
     are ignored, and of rows that share an id one stands for all. Without pairs, every text is equally strong.
     """
     chosen = pairs.select("better", "worse").dropna().orderBy(F.xxhash64("better", "worse")).limit(max_pairs)
