@@ -42,15 +42,16 @@ def find_contamination(
     """Mark the words of each document that lie inside ``window`` consecutive words of a benchmark item.
 
     An item has an ``item_id`` and ``text_columns``, such as a question and an answer; a text of fewer words is one
-    window. Adds ``n_words``, ``hit_spans`` (maximal runs of hit words, with their code points in the original text,
-    end exclusive), ``n_hit``, the sorted ``item_ids`` as strings, and whether the document is ``contaminated``: has a
-    hit, and hits in at least ``min_percent`` of its words.
+    window. Adds ``n_words``, ``hit_spans`` (maximal runs of hit words, with their code points in the original text, end
+    exclusive), ``n_hit``, the sorted ``item_ids`` as strings, and whether the document is ``contaminated``: has a hit,
+    and hits in at least ``min_percent`` of its words.
 
-    An automaton takes some 60 bytes per character of its windows. A benchmark whose windows exceed
-    ``automaton_chars`` is dealt over several automata and scans, with the same result.
+    An automaton takes some 60 bytes per character of its windows. A benchmark whose windows exceed ``automaton_chars``
+    is dealt over several automata and scans, with the same result.
 
-    A null text has no words, on either side. Repeated items count once, and an item without an id is named by the
-    empty string. Each document row is judged on its own. An empty benchmark hits nothing.
+    A null text has no words, on either side. Repeated items count once, and an item without an id is named by the empty
+    string. Each document row is judged on its own. An empty benchmark hits nothing. A text is read whole however long
+    it is, and an added column replaces one of the same name.
     """
     hits = private_name()
     rows = documents.withColumn(hits, F.lit(None).cast(_HITS))

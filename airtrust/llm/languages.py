@@ -138,9 +138,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     The score is that language's share of the letters, times its probability on them. A switch of language costs
     ``switch_penalty`` nats, so by default a passage inside another needs six words at least.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned nothing.
-    In a script that no language writes, all compete. Ties go to the language that sorts first. Each row is judged on
-    its own and on its text alone, and an empty table stays empty.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model has learned nothing. In
+    a script that no language writes, all compete. Ties go to the language that sorts first. Each row is judged on its
+    own and on its text alone, and an empty table stays empty. A text is read whole however long it is, and an added
+    column replaces one of the same name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     return with_fields(documents, in_batches(partial(_identifier, shared, switch_penalty), _RESULT, utf8()))

@@ -70,8 +70,9 @@ def closest_seeds(documents: DataFrame, rates: DataFrame, size: Column | None =
 def with_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the source's ``source_size``, ``target``, ``rate`` and ``seed``, and the number of ``copies`` to take.
 
-    The draw depends on the seed and ``doc_id``, so rows with one id fare alike within a source. A row without an id
-    is drawn by its text. A source without a rate gets no copies, and an empty table stays empty.
+    The draw depends on the seed and ``doc_id``, so rows with one id fare alike within a source. A row without an id is
+    drawn by its text. A source without a rate gets no copies, and an empty table stays empty. A null or empty text has
+    size 0 and is drawn like any other, and a long one is never cut. An added column replaces one of the same name.
     """
     return _with_rates(documents, rates).withColumn("copies", _copies(documents, F.col("seed")))
 

@@ -69,7 +69,8 @@ def find_personal_data(documents: DataFrame, model: SemiCrf | None = None) -> Da
     and the model adds those of its own that no pattern span contains. Overlapping spans are redacted as one.
 
     A null text has no spans and stays null. Each row is judged on its own, so repeated rows and null ids change
-    nothing, and an empty table stays empty.
+    nothing, and an empty table stays empty. A text is read whole however long it is, and an added column replaces one
+    of the same name.
     """
     find = partial(_find, model or built_in_recogniser())
     result = f"struct<pattern_spans:{_SPANS},personal_spans:{_SPANS},redacted_text:string>"

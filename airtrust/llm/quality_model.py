@@ -115,7 +115,11 @@ def fit_preferences(
 
 
 def with_strength(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add the ``strength`` of each whole text. A null text is empty, and each row is judged on its text alone."""
+    """Add the ``strength`` of each whole text. A null text is empty, and each row is judged on its text alone.
+
+    Repeated rows and null ids change nothing, and an empty table stays empty. A text is read whole however long it is,
+    and an added column replaces one of the same name.
+    """
     return documents.withColumn("strength", in_batches(lambda: model.strength, "double", utf8()))
 
 

@@ -136,7 +136,8 @@ def rule_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     """Add the :class:`Measurements` of each whole text, and ``failure_bits`` with the bit of every failed rule.
 
     A null text is empty: all its measurements are 0 and it is too short. Each row is judged on its own, so repeated
-    rows and null ids change nothing, and an empty table stays empty.
+    rows and null ids change nothing, and an empty table stays empty. A text is read whole however long it is, and an
+    added column replaces one of the same name.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not set(bits) <= set(range(63)):

@@ -65,10 +65,11 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 100, shard_
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Occurrences may overlap but
     never cross documents, and are judged on the input. ``shard_bytes`` bounds one index and never alters the result.
 
-    Adds ``removed_spans`` (maximal runs as byte offsets, end exclusive), ``kept_bytes`` and ``kept_text``, in which
-    the rest of a character that was cut in two reads as U+FFFD. A null text is empty, and a short one stays whole.
-    Rows with equal id and text are one document and get the same result. Other ties in ``doc_id`` are ordered by a
-    hash of the text, and a null id comes last. An empty table stays empty.
+    Adds ``removed_spans`` (maximal runs as byte offsets, end exclusive), ``kept_bytes`` and ``kept_text``, in which the
+    rest of a character that was cut in two reads as U+FFFD. A null text is empty, and a short one stays whole. Rows
+    with equal id and text are one document and get the same result. Other ties in ``doc_id`` are ordered by a hash of
+    the text, and a null id comes last. An empty table stays empty. A text is read whole however long it is, and an
+    added column replaces one of the same name.
     """
     if not 8 <= min_length <= 2**14 or not 4 * min_length <= shard_bytes <= MAX_INDEX_BYTES // 2:
         raise ValueError(f"min_length must be 8 to 16384, shard_bytes 4 * min_length to {MAX_INDEX_BYTES // 2}")

@@ -138,9 +138,10 @@ def _descend(terms: DataFrame, examples: int, ridge: float) -> DataFrame:
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the model's ``block_probability`` and the ``verdict``.
 
-    The longest rule wins, host and path together, and of equally long ones the first. Without a rule, a page is
-    blocked if its probability exceeds ``threshold``. A null or malformed URL has no n-grams and is judged by the
-    intercept. Each row is judged on its own, and an empty table stays empty.
+    The longest rule wins, host and path together, and of equally long ones the first. Without a rule, a page is blocked
+    if its probability exceeds ``threshold``. A null or malformed URL has no n-grams and is judged by the intercept.
+    Each row is judged on its own, and an empty table stays empty. A URL is read whole however long it is, and an added
+    column replaces one of the same name.
     """
     host, path, chosen = F.col("host"), F.col("path"), F.lit(None).cast("struct<rule:string,verdict:string>")
     fitting = [
