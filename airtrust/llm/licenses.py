@@ -74,6 +74,11 @@ TEMPLATES = (
 _BLOCK_END = r"\n(?:[ \t\r]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 
 
+def _lower_word(word: Column) -> Column:
+    """Nearly all words are ASCII, which ``lower`` handles many times faster than a translation does."""
+    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(lower_ascii(word))
+
+
 def _identity() -> dict[str, Column]:
     return {"doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "variant": F.xxhash64(text_or_empty())}
 
@@ -115,19 +120,21 @@ def scan_licenses(
 
 def _with_phrases(documents: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
     words = private_name()
+    split = [(re.findall(PLAIN_WORD, phrase.encode().lower().decode()), label) for phrase, label in phrases.items()]
 
-    def places(phrase: str, label: str) -> Column:
-        parts = re.findall(PLAIN_WORD, phrase.encode().lower().decode())
+    def places(parts: list[str], label: str) -> Column:
         wanted = F.array(*map(F.lit, parts))
         starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.slice(words, at, len(parts)) == wanted)
         found = F.transform(starts, lambda at: F.struct((at - 1).alias("word"), F.lit(label).alias("label")))
         return F.when(F.array_contains(words, parts[-1]), found).otherwise(F.array())
 
+    # Words are only counted, not listed in lower case, unless the text has the last word of some phrase.
+    may_hit = text_or_empty().rlike("(?i)" + "|".join(sorted({parts[-1] for parts, _ in split})))
+    listed = documents.withColumn(words, F.when(may_hit, plain_words(lower_ascii(text_or_empty()))))
     nothing = F.array().cast("array<struct<word:bigint,label:string>>")
-    hits = F.array_sort(F.concat(nothing, *[places(phrase, label) for phrase, label in phrases.items()]))
-    split = documents.withColumn(words, plain_words(lower_ascii(text_or_empty())))
-    counted = F.struct(F.size(words).cast("bigint").alias("n_words"), hits.alias("phrase_hits"))
-    return with_fields(split, counted).drop(words)
+    hits = F.array_sort(F.concat(nothing, *[places(*phrase) for phrase in split])).alias("phrase_hits")
+    n_words = F.size(plain_words(text_or_empty())).cast("bigint").alias("n_words")
+    return with_fields(listed, F.struct(n_words, hits)).drop(words)
 
 
 def _template_matches(documents: DataFrame, templates: DataFrame, containment: Fraction) -> DataFrame:
@@ -142,10 +149,11 @@ def _template_matches(documents: DataFrame, templates: DataFrame, containment: F
 
     block = ["doc", "variant", "block"]
     identity = [value.alias(key) for key, value in _identity().items()]
-    blocks = documents.select(*identity, F.split(lower_ascii(text_or_empty()), _BLOCK_END).alias("blocks"))
+    blocks = documents.select(*identity, F.split(text_or_empty(), _BLOCK_END).alias("blocks"))
     blocks = blocks.select("doc", "variant", F.posexplode("blocks").alias("block", "text"))
     # Words outside all templates cannot add to an overlap, so the joins below leave them out of the sets.
     block_tokens = blocks.select(*block, F.explode(plain_words(F.col("text"))).alias("token"))
+    block_tokens = block_tokens.withColumn("token", _lower_word(F.col("token")))
     vocabulary = template_tokens.select("token").distinct()
     block_tokens = materialize(block_tokens.join(broadcast_if_small(vocabulary, size), "token", "left_semi"))
 
