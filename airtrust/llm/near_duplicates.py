@@ -190,11 +190,12 @@ class _Linker:
             found = self._confirm(self._nearest_leaders(members))
             links = found if links is None else links.union(found)
             attempt += 1
-            members, size, pairs = self._mixed_buckets(members, links, attempt)
+            members, size, pairs, grouped = self._mixed_buckets(members, links, attempt)
             if not size:
                 return links
-            # Another try with new leaders pays while it halves a search that is far from linear.
-            if pairs <= 8 * size or 2 * pairs > pairs_before:
+            # New leaders pay while the search is far from linear, shrinks, and is largely between groups, where
+            # one link settles many pairs. A lone set that failed with its nearest leader seldom suits another.
+            if pairs <= 8 * size or 2 * pairs > pairs_before or 4 * grouped < pairs:
                 break
             pairs_before = pairs
         candidates = self.index.close_pairs(self._with_details(members), partial(_overlap_bounds, self.similarity))
@@ -252,8 +253,9 @@ class _Linker:
         is_link = in_batches(partial(_link_test, self.similarity), "boolean", "src_text", "dst_text")
         return materialize(pairs.withColumn("is_link", is_link).where("is_link").select("src", "dst"))
 
-    def _mixed_buckets(self, members: DataFrame, links: DataFrame, seed: int) -> tuple[DataFrame, int, int]:
-        """The members of buckets that still hold several components, how many they are, and how many open pairs.
+    def _mixed_buckets(self, members: DataFrame, links: DataFrame, seed: int) -> tuple[DataFrame, int, float, float]:
+        """The members of buckets that still hold several components; the numbers of members and of open pairs; and
+        how many pairs fewer there would be if each outside component had a single member.
 
         Outsiders to a bucket's main component get one of its members, drawn anew, as their ``leader``.
         """
@@ -266,10 +268,12 @@ class _Linker:
         buckets = shares.groupBy("bucket").agg(
             F.sum("n").alias("count"),
             (F.sum("n") - main["n"]).alias("outsiders"),
+            (F.sum("n") - main["n"] - F.count("*") + 1).alias("companions"),
             main["component"].alias("main"),
             main["leader"].alias("leader"),
         )
         buckets = materialize(buckets.where(F.col("outsiders") > 0))
-        size, pairs = buckets.agg(F.sum("count"), F.sum(F.col("count").cast("double") * F.col("outsiders"))).first()
+        pairs = [F.sum(F.col("count").cast("double") * F.col(some)) for some in ("outsiders", "companions")]
+        totals = buckets.agg(F.sum("count"), *pairs).first()
         mixed = join_spread(labelled, buckets, ["bucket"], ["id"], sizes=buckets)
-        return mixed.withColumn("leader", F.when(F.col("component") != F.col("main"), F.col("leader"))), size, pairs
+        return mixed.withColumn("leader", F.when(F.col("component") != F.col("main"), F.col("leader"))), *totals
