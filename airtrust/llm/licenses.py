@@ -96,7 +96,8 @@ def scan_licenses(
     ``TEMPLATES``. The score is 1 with a phrase hit, else the best share, and 0 without any hit. A-Z match a-z.
 
     A null text is empty, and a template without words or label matches nothing. The result depends on a row's text
-    alone, so repeated rows and null or tied ids change nothing. An empty table stays empty.
+    alone, so repeated rows and null or tied ids change nothing. An empty table stays empty. A text is read whole
+    however long it is, and an added column replaces one of the same name.
     """
     if templates is None:
         templates = constant_table(documents.sparkSession, TEMPLATES, "label string, text string")

@@ -75,13 +75,13 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    Every link is confirmed on the full sets, and no pair within the index's signature distance is overlooked. With
-    the defaults, a pair exactly at the threshold lies beyond that distance with probability 0.00007, and one with a
+    Every link is confirmed on the full sets, and no pair within the index's signature distance is overlooked. With the
+    defaults, a pair exactly at the threshold lies beyond that distance with probability 0.00007, and one with a
     similarity of 0.8 with probability 0.00000005. A lower threshold needs an index that allows more errors.
 
-    A text that is null or has no words is linked with nothing, and so is a row without an id; both are kept. Rows
-    that share an id are one document, which each of its texts can link. Other columns are ignored. An empty table
-    stays empty.
+    A text that is null or has no words is linked with nothing, and so is a row without an id; both are kept. Rows that
+    share an id are one document, which each of its texts can link. Other columns are ignored. An empty table stays
+    empty. A text is read whole however long it is.
     """
     with short_lived_shuffles(documents.sparkSession):
         texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), utf8().alias("text"))
