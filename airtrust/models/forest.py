@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airtrust.models.scaling import per_space
 from airtrust.scale.arrays import matrix, positions_by_name
-from airtrust.scale.ordering import value_distribution
+from airtrust.scale.ordering import task_rows, value_distribution
 from airtrust.scale.scratch import materialize
 
 SCHEMA = "space string, threshold double, trees int, axes array<int>, cuts array<double>, paths array<double>"
@@ -54,11 +54,14 @@ class Forests:
         forests = cls(grown.toArrow().sort_by("space"))
         # The task that grew a small space's forest had all its points, and so has found its threshold already.
         sampled = [name for name, size in sizes.items() if size > pool]
-        return forests._calibrated(points.where(F.col("space").isin(sampled)), settings) if sampled else forests
-
-    def _calibrated(self, points: DataFrame, settings: ForestSettings) -> "Forests":
-        """With the thresholds of these points' spaces taken from the exact distribution of all their scores."""
-        scores = materialize(points.select("space", self.score().alias("value")))
+        if not sampled:
+            return forests
+        scores = points.where(F.col("space").isin(sampled)).select("space", forests.score().alias("value"))
+        is_read_often = max(sizes.values()) > task_rows(points.sparkSession)
+        return forests._calibrated(materialize(scores) if is_read_often else scores, settings)
+
+    def _calibrated(self, scores: DataFrame, settings: ForestSettings) -> "Forests":
+        """With the thresholds of some spaces taken from the exact distribution of all their scores."""
         values = value_distribution(scores, ["space"], {"n": F.lit(1)})
         flagged = (F.col("n_total") - F.col("n_upto") + F.col("n")) / F.col("n_total")
         choice = F.struct("value", flagged.alias("flagged"))

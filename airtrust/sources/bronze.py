@@ -126,15 +126,18 @@ class BronzeZone:
         versions = with_delivery(versions).withColumn("object_key", archive_key(*FILE))
         number = F.concat_ws("-", "version_id", F.nullif("delivery", F.lit(0)))
         wanted = with_delivery(archive).select(*VERSION, "body").join(versions, VERSION)
-        files = self.load(store_objects(self.folder, wanted.withColumn("revision_key", _revision_key(number))))
-
-        def record_arrivals() -> None:
+        held_files_before = self.folder.holds(KEY_ROOT)
+        files = held = self.load(store_objects(self.folder, wanted.withColumn("revision_key", _revision_key(number))))
+        if held_files_before:
             # A stopped run may have left the original of a revision without its entry.
-            revised = versions.select(*FILE, "object_key").join(files, "object_key", "left_anti")
-            originals = fetch_objects(self.folder, self.ledger.unknown(revised)).select("*", _digest())
-            self._record_arrivals(files.unionByName(originals, allowMissingColumns=True), archive)
-
-        concurrently(self.folder.spark, record_arrivals, lambda: self.holdings.add(files.where(~F.col("unreadable"))))
+            revised = self.ledger.unknown(versions.select(*FILE, "object_key").join(files, "object_key", "left_anti"))
+            originals = fetch_objects(self.folder, revised).select("*", _digest())
+            held = files.unionByName(originals, allowMissingColumns=True)
+        concurrently(
+            self.folder.spark,
+            lambda: self._record_arrivals(held, archive),
+            lambda: self.holdings.add(files.where(~F.col("unreadable"))),
+        )
         return files
 
     def mirror(self, source: Folder, listed: DataFrame) -> DataFrame:

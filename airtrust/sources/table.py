@@ -211,7 +211,11 @@ class Table:
         return reader.parquet(*[(self.folder / name).path for name in sorted(folders)])
 
     def _scan_partitions(self, names: Collection[str]) -> DataFrame:
-        return self._scan(set(self.partitions_in({name.partition("/")[0] for name in names})).intersection(names))
+        """A top folder that is wanted whole is given to Spark as one path, which saves listing tasks."""
+        names = set(names)
+        tops = {name: name.partition("/")[0] for name in self.partitions_in({n.partition("/")[0] for n in names})}
+        in_part = {top for name, top in tops.items() if name not in names}
+        return self._scan({name if top in in_part else top for name, top in tops.items() if name in names})
 
 
 def daily_table(folder: Folder, schema: str, sort_by: Sequence[str], day: str = "local_date") -> Table:
