@@ -164,10 +164,6 @@ def _overlap_bounds(similarity: Similarity, details: pa.StructArray):
     return may_link
 
 
-def _distance(one: bytes, other: bytes) -> int:
-    return int(np.count_nonzero(np.frombuffer(one, "<u2") != np.frombuffer(other, "<u2")))
-
-
 @dataclass(frozen=True)
 class _Linker:
     """Finds links between distinct shingle ``sets``, each named by the id of its first document in ``texts``."""
@@ -219,8 +215,8 @@ class _Linker:
                     yield pa.record_batch({"checksum": owners, "shingle": np.concatenate(hashes)})
 
         similarity, is_crowded = self.similarity, F.col("outsiders") > _CROWDED_PAIRS / F.col("count")
-        texts = self._texts_of(materialize(members.where(is_crowded).select("id").distinct()))
-        shingles = texts.mapInArrow(list_shingles, "checksum bigint, shingle bigint")
+        crowd = materialize(members.where(is_crowded).select("id").distinct())
+        shingles = self._texts_of(crowd).mapInArrow(list_shingles, "checksum bigint, shingle bigint")
         owners = shingles.groupBy("shingle").agg(F.min("checksum").alias("checksum"), F.count("*").alias("n"))
         alone = owners.where(F.col("n") == 1).groupBy("checksum").agg(F.count("*").alias("alone"))
 
@@ -232,14 +228,13 @@ class _Linker:
         return members.join(sets, "id").where(can_link).withColumn("details", details)
 
     def _nearest_leaders(self, members: DataFrame) -> DataFrame:
-        """Each set with the one among the leaders of its buckets that has the closest signature."""
-        pairs = members.where(F.col("id") != F.col("leader")).select("id", "leader").toDF("src", "dst").distinct()
-        pairs, signatures = materialize(pairs), self.sets.select("id", "signature")
-        pairs = join_spread(pairs, signatures.toDF("dst", "other"), ["dst"], ["src"])
-        pairs = pairs.join(signatures.toDF("src", "one"), "src")
-        pairs = pairs.withColumn("distance", in_batches(lambda: _distance, "int", "one", "other"))
-        close = pairs.where(F.col("distance") <= self.index.max_distance)
-        return close.groupBy("src").agg(F.min(F.struct("distance", "dst"))["dst"].alias("dst"))
+        """Each set with the leader that it shares most buckets with, if they are half as many as a link suggests."""
+        agreeing = self.index.chunk_symbols - self.index.chunk_errors
+        buckets = self.index.chunks * math.comb(self.index.chunk_symbols, agreeing)
+        expected = buckets * self.similarity.threshold**agreeing
+        shared = members.where(F.col("id") != F.col("leader")).groupBy("id", "leader").count()
+        likely = shared.where(F.col("count") >= expected / 2).groupBy(F.col("id").alias("src"))
+        return likely.agg(F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("dst"))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs whose full shingle sets are similar enough."""
@@ -259,7 +254,8 @@ class _Linker:
 
         Outsiders to a bucket's main component get one of its members, drawn anew, as their ``leader``.
         """
-        labelled = members.select("bucket", "id").join(materialize(connected_components(links)), "id", "left")
+        labels = materialize(connected_components(links))
+        labelled = members.select("bucket", "id").join(broadcast_if_small(labels, labels.count()), "id", "left")
         labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")))
         shares = labelled.groupBy("bucket", "component").agg(
             F.count("*").alias("n"), F.min_by("id", F.xxhash64(F.lit(seed), "id")).alias("leader")
