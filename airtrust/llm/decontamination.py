@@ -1,22 +1,25 @@
 """Find passages of benchmark questions and answers in training text, with one Aho-Corasick automaton.
 
 Both sides are normalised to lower-case words with single spaces, so case, punctuation and line breaks hide nothing.
-Each document is scanned once for all windows of all items, and hits are mapped back to its original characters.
+The automaton holds each item once, cut into *tiles* of half a window, because every window contains a whole tile.
+Each document is scanned once for all tiles of all items. The few windows around a tile are then compared exactly,
+and hits are mapped back to the document's original characters.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import ahocorasick
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrust.llm.columns import in_batches, private_name, utf8, with_fields
+from airtrust.llm.columns import in_batches, private_name, utf8, with_fields, with_lookup
 from airtrust.llm.words import PLAIN_WORD, lower_ascii, plain_words
 from airtrust.scale.ordering import running_totals
 from airtrust.scale.scratch import materialize
@@ -29,6 +32,7 @@ _HITS = (
     "struct<n_words:bigint,item_ids:array<string>,"
     "hit_spans:array<struct<start:bigint,end:bigint,first_word:bigint,words:bigint>>>"
 )
+_WINDOWS_PER_PASSAGE = 1_000
 
 
 def find_contamination(
@@ -46,75 +50,114 @@ def find_contamination(
     exclusive), ``n_hit``, the sorted ``item_ids`` as strings, and whether the document is ``contaminated``: has a hit,
     and hits in at least ``min_percent`` of its words.
 
-    An automaton takes some 60 bytes per character of its windows. A benchmark whose windows exceed ``automaton_chars``
-    is dealt over several automata and scans, with the same result.
+    A task needs some 80 bytes per character of the benchmark. One of over ``automaton_chars`` is dealt over several
+    automata and scans, with the same result; between scans only the hits are stored.
 
     A null text has no words, on either side. Repeated items count once, and an item without an id is named by the empty
-    string. Each document row is judged on its own. An empty benchmark hits nothing. A text is read whole however long
-    it is, and an added column replaces one of the same name.
+    string. Each document row is judged on its own, and an empty table stays empty. An empty benchmark hits nothing. A
+    text is read whole however long it is, and an added column replaces one of the same name.
     """
-    hits = private_name()
-    rows = documents.withColumn(hits, F.lit(None).cast(_HITS))
-    for number, part in enumerate(_in_parts(_windows(benchmark, text_columns, window), automaton_chars)):
-        rows = materialize(rows) if number else rows
-        patterns = documents.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        rows = rows.withColumn(hits, in_batches(partial(_scanner, patterns), _HITS, utf8(), hits))
+    *others, last = _in_parts(_passages(benchmark, text_columns, window), automaton_chars)
+    earlier = private_name()
+    rows = _with_hits_of(documents, others, window, earlier)
+    found = with_fields(rows, _scan(last, window, F.col(earlier))).drop(earlier)
 
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["words"])
-    found = with_fields(rows, F.col(hits)).drop(hits).withColumn("n_hit", n_hit)
     is_much = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
-    return found.withColumn("contaminated", (F.col("n_hit") > 0) & is_much)
+    return found.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & is_much)
 
 
-def _windows(benchmark: DataFrame, text_columns: Sequence[str], window: int) -> DataFrame:
-    """The distinct pairs of normalised ``window`` and ``item_id``."""
+def _passages(benchmark: DataFrame, text_columns: Sequence[str], window: int) -> DataFrame:
+    """The distinct pairs of normalised ``passage`` and ``item_id``. A long item is cut so that no window is lost."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     texts = benchmark.select(item_id, F.explode(F.array(*text_columns)).alias("text"))
     items = texts.select("item_id", plain_words(lower_ascii(F.col("text"))).alias("words"))
-    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
-    placed = items.where(F.size("words") > 0).withColumn("start", starts)
-    return placed.select(F.array_join(F.slice("words", "start", window), " ").alias("window"), "item_id").distinct()
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(_WINDOWS_PER_PASSAGE))
+    placed = items.where(F.size("words") > 0).withColumn("start", F.explode(starts))
+    passage = F.array_join(F.slice("words", "start", _WINDOWS_PER_PASSAGE + window - 1), " ")
+    return placed.select(passage.alias("passage"), "item_id").distinct()
 
 
-def _in_parts(windows: DataFrame, max_chars: int) -> Iterator[DataFrame]:
-    """Parts of at most ``max_chars`` and one window, which bounds what is collected and broadcast."""
-    sized = windows.withColumn("chars", F.octet_length("window") + F.octet_length("item_id"))
+def _in_parts(passages: DataFrame, max_chars: int) -> Iterator[DataFrame]:
+    """Parts of at most ``max_chars`` and one passage, which bounds what is collected and broadcast."""
+    sized = passages.withColumn("chars", F.octet_length("passage") + F.octet_length("item_id"))
     total = sized.agg(F.sum("chars")).first()[0] or 0
     if total <= max_chars:
-        yield windows
+        yield passages
         return
-    placed = materialize(running_totals(sized, [], ["window", "item_id"], ["chars"]))
+    placed = materialize(running_totals(sized, [], ["passage", "item_id"], ["chars"]))
     for part in range(math.ceil(total / max_chars)):
         inside = F.col("chars_upto").between(part * max_chars + 1, (part + 1) * max_chars)
-        yield placed.where(inside).select(*windows.columns)
+        yield placed.where(inside).select(*passages.columns)
 
 
-def _padded(words: bytes) -> str:
+def _with_hits_of(documents: DataFrame, parts: Sequence[DataFrame], window: int, name: str) -> DataFrame:
+    """Add a list with the hits of each of the ``parts`` that has any, or null."""
+    nothing = F.lit(None).cast(f"array<{_HITS}>")
+    if not parts:
+        return documents.withColumn(name, nothing)
+    identity = {"doc": F.xxhash64("doc_id"), "digest": F.sha2(utf8(), 256)}
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        scanned = documents.select("doc_id", "text", _scan(part, window, nothing).alias("hits"))
+        return materialize(scanned.where(F.size("hits.hit_spans") > 0).withColumns(identity).select(*identity, "hits"))
+
+    hits = reduce(DataFrame.union, map(hits_of, parts)).groupBy(*identity).agg(F.collect_set("hits").alias(name))
+    return with_lookup(documents, materialize(hits), identity)
+
+
+def _scan(part: DataFrame, window: int, earlier: Column) -> Column:
+    """The hits of one part of the benchmark in ``text``, merged with a list of ``earlier`` ones."""
+    passages = part.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
+    return in_batches(partial(_scanner, passages, window), _HITS, utf8(), earlier)
+
+
+def _padded(words: Sequence[bytes]) -> str:
     """One character per byte, with a space on either side so that only whole words match."""
-    return f" {words.decode('latin-1')} "
-
-
-def _scanner(patterns: Broadcast):
-    automaton = ahocorasick.Automaton()
-    for window, item_id in patterns.value:
-        key = _padded(window.encode())
-        if key not in automaton:
-            automaton.add_word(key, (window.count(" ") + 1, []))
-        automaton.get(key)[1].append(item_id)
-    automaton.make_automaton()
-
-    def scan(text: bytes, earlier: dict | None) -> tuple:
-        words = text.translate(_NORMAL_FORM).split()
-        normal = _padded(b" ".join(words))
-        runs = [(span["first_word"], span["words"]) for span in earlier["hit_spans"]] if earlier else []
-        items = {0: earlier["item_ids"]} if earlier else {}
-        scanned = words_before = 0
-        for end, (length, item_ids) in automaton.iter(normal) if len(automaton) else ():
-            words_before += normal.count(" ", scanned, end)
+    return f" {b' '.join(words).decode('latin-1')} "
+
+
+class _Matcher:
+    """The automaton over all tiles, and the ``owners`` of each window. An item of one window is one tile."""
+
+    def __init__(self, passages: Iterable[tuple[str, str]], window: int) -> None:
+        self.window, self.tile = window, (window + 1) // 2
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.owners: dict[bytes, list[str]] = defaultdict(list)
+        for passage, item_id in passages:
+            words = passage.encode().split()
+            for first in range(max(len(words) - window, 0) + 1):
+                self.owners[b" ".join(words[first : first + window])].append(item_id)
+            tile = self.tile if len(words) > window else len(words)
+            for first in range(0, len(words) - tile + 1, tile):
+                self.automaton.add_word(_padded(words[first : first + tile]), tile)
+        self.automaton.make_automaton()
+
+    def candidates(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+        """The first word and the length of each tile in a text, and of each window that holds one."""
+        normal, scanned, after, untried = _padded(words), 0, 0, 0
+        for end, length in self.automaton.iter(normal) if self.owners else ():
+            after += normal.count(" ", scanned, end)
             scanned = end
-            runs.append((words_before - length, length))
-            items[id(item_ids)] = item_ids
-        return len(words), sorted(set().union(*items.values())), _spans(text, runs, len(words)) if runs else []
+            yield after - length, length
+            if length == self.tile:
+                firsts = range(max(after - self.window, untried), min(after - length, len(words) - self.window) + 1)
+                yield from ((first, self.window) for first in firsts)
+                untried = after - length + 1
+
+
+def _scanner(passages: Broadcast, window: int):
+    matcher = _Matcher(passages.value, window)
+
+    def scan(text: bytes, earlier: list[dict] | None) -> tuple:
+        words, windows = text.translate(_NORMAL_FORM).split(), set()
+        runs = [(span["first_word"], span["words"]) for hits in earlier or () for span in hits["hit_spans"]]
+        for first, length in matcher.candidates(words):
+            if (candidate := b" ".join(words[first : first + length])) in matcher.owners:
+                runs.append((first, length))
+                windows.add(candidate)
+        item_ids = set().union(*map(matcher.owners.get, windows), *[hits["item_ids"] for hits in earlier or ()])
+        return len(words), sorted(item_ids), _spans(text, runs, len(words)) if runs else []
 
     return scan
 

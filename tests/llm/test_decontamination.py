@@ -12,7 +12,7 @@ from tests.llm.corpus import assert_passed_through, documents, prose, with_clash
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("automaton_chars", [10**6, 150])
+@pytest.mark.parametrize("automaton_chars", [10**6, 150, 60])
 def test_hits_follow_the_definition_with_one_automaton_or_several(spark, automaton_chars):
     draw = random.Random(0)
 
@@ -36,6 +36,30 @@ def test_questions_and_answers_are_found_in_the_original_characters(spark):
     assert found.item_ids == ["q"]
 
 
+@pytest.mark.parametrize("window", [1, 2, 13])
+def test_a_window_is_found_wherever_it_lies_in_a_long_item_and_one_word_less_is_not(spark, window):
+    words = [f"w{number}" for number in range(2_020)]
+    texts = [" ".join(words[first : first + window]) for first in range(len(words) - window + 1)]
+    shorter = [" ".join(words[first : first + window - 1]) for first in range(len(words))]
+    benchmark = frame(spark, ITEMS, [(1, " ".join(words))])
+    found = find_contamination(documents(spark, texts + [f"a {text} b" for text in shorter]), benchmark, window=window)
+    assert [n_hit for _, n_hit in rows(found, "doc_id", "n_hit")] == [window] * len(texts) + [0] * len(shorter)
+
+
+def test_several_automata_keep_repeated_ids_null_ids_and_other_columns_apart(spark):
+    items = [(number, prose(number, 13)) for number in range(3)]
+    made = [(1, items[0][1]), (1, items[0][1]), (1, items[1][1]), (2, None), (None, " ".join(dict(items).values()))]
+    docs = with_clashing_columns(documents(spark, made))
+    found = find_contamination(docs, frame(spark, ITEMS, items), automaton_chars=90)
+    assert rows(found, "doc_id", "n_hit", "item_ids") == [
+        (None, 39, ["0", "1", "2"]),
+        *[(1, 13, ["0"])] * 2,
+        (1, 13, ["1"]),
+        (2, 0, []),
+    ]
+    assert_passed_through(found)
+
+
 def test_odd_rows(spark):
     item = prose(1, 13)
     made = [(1, None), (2, ""), (3, item), (3, item), (4, prose(1, 12)), (None, f"{prose(2, 100_000)} {item}")]
