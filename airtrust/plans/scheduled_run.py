@@ -17,18 +17,15 @@ from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
 from airtrust.operators import conformance_holds
 from airtrust.operators.alerts import rank_by_deviation
-from airtrust.operators.conform import interpret
 from airtrust.operators.delivery import log_publications
 from airtrust.operators.fusion import alert_changes, fuse
 from airtrust.operators.health import HealthRules, rule_and_model_incidents, rule_incidents
 from airtrust.operators.profiling import conformance_violations
-from airtrust.operators.raw_files import current_versions, raw_rows
 from airtrust.plans import training
 from airtrust.plans.analysis import Layers, SummaryAnalysis, deviation_alerts, event_features
-from airtrust.plans.intake import take_in_files
+from airtrust.plans.intake import check_current_files, take_in_files
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
-from airtrust.schema import FILE, VERSION
 from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.files import Folder
 from airtrust.sources.gold import GoldZone
@@ -167,9 +164,8 @@ def run_with_conformance(inputs: Inputs, zones: Zones, settings: RunSettings = R
     Returns those incidents, which are written to gold as well, with the number of alerts that each one holds.
     """
     _take_in(inputs, zones, settings)
-    analysis, held = analyse_silver(inputs, zones, settings.rules), zones.bronze.holdings.read()
-    files = zones.bronze.load(held.join(current_versions(held), VERSION, "left_semi").select(*FILE, "object_key"))
-    violations = conformance_violations(interpret(raw_rows(files), inputs.table("unit_factors")))
+    analysis = analyse_silver(inputs, zones, settings.rules)
+    violations = conformance_violations(check_current_files(inputs.table("unit_factors"), zones.bronze))
     faults = materialize(conformance_holds.faults(violations).where(in_range(F.col("local_date"), *settings.days)))
 
     (incidents, alerts), stations = _detect(analysis, zones, settings), analysis.stations

@@ -136,4 +136,5 @@ def reconcile_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unconvertible units, unit switches and unreadable fields per station, parameter and day of raw files."""
     raw = raw_files.raw_rows(_archive_files(spark, data_dir))
-    return profiling.conformance_violations(conform.interpret(raw, load(spark, data_dir, "unit_factors")))
+    interpreted = conform.interpret(raw, load(spark, data_dir, "unit_factors"))
+    return profiling.conformance_violations(profiling.conformance_counts(interpreted))

@@ -11,6 +11,7 @@ No bronze file is ever overwritten or deleted. Layout::
     synced/                the files of an archive folder that have been dealt with, by size and time
     unreadable/            the stored files that were found damaged
     catalogue/             each stored file's columns and number of lines
+    checks/                each checked file's unreadable fields and units, per parameter
 """
 
 import logging
@@ -43,6 +44,10 @@ _CATALOGUE_SCHEMA = (
     "object_key string, location_id bigint, file_date date, stored_at timestamp, "
     "column_names array<string>, row_count bigint"
 )
+_CHECKS_SCHEMA = (
+    "object_key string, counts array<struct<parameter:string, readings:bigint, unconvertible_units:bigint, "
+    "bad_values:bigint, bad_times:bigint, bad_sensor_ids:bigint, units:array<string>>>"
+)
 _IN_ARCHIVE_LAYOUT = rf"\A{KEY_ROOT}/locationid=-?[0-9]+/year=[0-9]{{4}}/month=[0-9]{{2}}/\w[\w.-]{{0,200}}\z"
 _LOGGED_MISSING_KEYS = 5
 # A folder numbers no versions, so those of its files are made from their key, size and time.
@@ -92,6 +97,10 @@ class BronzeZone:
     def catalogue(self) -> Register:
         return Register(self.folder / "catalogue", _CATALOGUE_SCHEMA, ["object_key"])
 
+    @property
+    def checks(self) -> Register:
+        return Register(self.folder / "checks", _CHECKS_SCHEMA, ["object_key"])
+
     def ingest(self, archive: DataFrame, locations: DataFrame | Sequence[int], start: date, end: date) -> DataFrame:
         """Copy the current version of every location-day in the range that bronze does not hold yet.
 

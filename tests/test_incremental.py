@@ -7,9 +7,10 @@ import pytest
 
 from airtrust import cli
 from airtrust.operators.delivery import log_publications
+from airtrust.operators.profiling import conformance_violations
 from airtrust.plans import scheduled_run
 from airtrust.plans.analysis import Analysis
-from airtrust.plans.intake import sync_folder, take_in_files
+from airtrust.plans.intake import check_current_files, sync_folder, take_in_files
 from airtrust.plans.scheduled_run import RunSettings, Zones
 from airtrust.sources import bronze as bronze_module
 from airtrust.sources.files import Folder
@@ -103,6 +104,25 @@ def test_a_restored_file_is_current_again_and_an_unchanged_one_is_not_merged(spa
     assert snapshot(zones.silver.table.folder) == before and zones.bronze.catalogue.read().count() == 2
 
 
+def test_a_raw_file_is_checked_once_and_a_correction_also_settles_the_next_day(spark, zones, monkeypatch):
+    *heading, body = version(1, 1, 1, [1, "n/a"])
+    published = [(*heading, body.replace("ug/m3", "ppb")), version(2, 1, 2, [2]), version(3, 1, 3, [])]
+    factors, fetch = frame(spark, "unit_factors", [("pm25", "ug/m3", 1.0)]), bronze_module.fetch_objects
+
+    def check(archive: list[tuple]) -> tuple[int, list[tuple]]:
+        take_in_files(frame(spark, "archive_files", archive), factors, zones.bronze, zones.silver)
+        fetched = []
+        with monkeypatch.context() as patch:
+            patch.setattr(bronze_module, "fetch_objects", lambda *own: fetched.append(own[1].count()) or fetch(*own))
+            found = conformance_violations(check_current_files(factors, zones.bronze))
+        return sum(fetched), rows(found, "local_date", "bad_values", "unconvertible_units", "unit_switched")
+
+    assert check(published) == (3, [(day(1), 1, 2, False), (day(2), 0, 0, True)])
+    before = snapshot(zones.bronze.folder)
+    assert check(published)[0] == 0 and snapshot(zones.bronze.folder) == before
+    assert check([*published, version(4, 1, 1, [1, 3], 1)]) == (1, [(day(1), 0, 0, False), (day(2), 0, 0, False)])
+
+
 def test_a_damaged_file_in_an_archive_folder_spares_its_day_until_it_is_mended(spark, zones, folder, tmp_path):
     def publish(number: int, content: bytes) -> None:
         Path(folder.path, key(1, number)).parent.mkdir(parents=True, exist_ok=True)
