@@ -152,7 +152,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     chosen, features = F.coalesce(*fitting, chosen), private_name()
-    scored = with_url_parts(pages).withColumn(features, _features(len(model.weights) - 1))
+    # Without a generator, Spark scores an in-memory table while planning, and parses the weights for every n-gram.
+    scored = with_url_parts(pages).withColumn(features, F.explode(F.array(_features(len(model.weights) - 1))))
     scored = scored.withColumn("block_probability", model.probability(F.col(features))).drop(features)
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return scored.withColumns({"rule": chosen["rule"], "verdict": F.coalesce(chosen["verdict"], learned)})
