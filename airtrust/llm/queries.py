@@ -13,7 +13,7 @@ from airtrust.llm.personal_data import find_personal_data
 from airtrust.llm.personal_patterns import PATTERN_KINDS
 from airtrust.llm.recipe import URL_RULES, load, source_rates
 from airtrust.llm.repeated_passages import remove_repeated_passages
-from airtrust.llm.url_filter import fit_url_model, judge_urls, starter_labels
+from airtrust.llm.url_filter import fit_url_model, judge_urls
 from airtrust.llm.words import word_count
 from airtrust.scale.scratch import materialize
 
@@ -115,9 +115,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by rule or else by a model fitted on the starter labels."""
-    judged = judge_urls(load(spark, data_dir, "pages"), fit_url_model(starter_labels(spark)), URL_RULES)
+def page_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or else by a model fitted on rows of ``url`` and ``blocked``."""
+    judged = judge_urls(load(spark, data_dir, "pages"), fit_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

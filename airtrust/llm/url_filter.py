@@ -4,16 +4,15 @@ The model is a logistic regression on hashed character n-grams of host and path.
 its weights are one constant array in the plan, so judging a crawl takes neither a shuffle nor a join.
 """
 
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrust.llm.columns import private_name
-from airtrust.llm.literals import constant_array, constant_table
+from airtrust.llm.literals import constant_array
 from airtrust.llm.words import lower_ascii
 from airtrust.scale.scratch import materialize
 
@@ -21,19 +20,6 @@ _GRAM_LENGTHS = (3, 4, 5)
 _LEARNING_RATE = 0.5
 _STEPS_PER_JOB = 5
 
-# Topics of sites that corpora usually leave out, and of ordinary ones. The starter labels are put together from them.
-_UNWANTED_TOPICS = (
-    "adult ads adserver bets betting bonus casino cheap clicks doorway escort farm free gambling jackpot keygen loans "
-    "lottery malware payday phishing pills poker popup porn prize replica slots spam track tracker viagra warez win xxx"
-).split()
-_ORDINARY_TOPICS = (
-    "academy archive books city college council courses docs encyclopedia forum garden health history institute "
-    "journal kitchen learning library museum music nation nature news northern research science southern station "
-    "stories theatre travel university weather wiki writers"
-).split()
-_SUBDOMAINS = ("", "www.", "m.", "blog.", "en.")
-_PATHS = ("/", "/index.html", "/en/{n}", "/de/{n}/", "/fr/{n}.html", "/es/{n}", "/{topic}", "/{n}/{topic}.html")
-
 
 class UrlRule(NamedTuple):
     """Fits a host and all its subdomains, where the path starts with the given one."""
@@ -83,22 +69,6 @@ def _feature_value(features: Column) -> Column:
     return 1 / F.sqrt(F.greatest(F.size(features), F.lit(1)))
 
 
-def starter_labels(spark: SparkSession, per_kind: int = 600, seed: int = 0) -> DataFrame:
-    """A small table of ``url`` and ``blocked`` to start from.
-
-    Its sites are invented. They are named after an unwanted topic, after an ordinary one, or after nothing at all.
-    """
-    draw, rows = random.Random(seed), []
-    for _ in range(per_kind):
-        subdomain, domain, joint = map(draw.choice, (_SUBDOMAINS, ("com", "net", "org"), ("", "-")))
-        path = draw.choice(_PATHS).format(n=draw.randrange(1000), topic=draw.choice(_ORDINARY_TOPICS))
-        meaningless = ["".join(draw.choices("".join(_ORDINARY_TOPICS), k=draw.randint(3, 7))) for _ in range(2)]
-        for blocked, topics in ((True, _UNWANTED_TOPICS), (False, _ORDINARY_TOPICS), (False, meaningless)):
-            name = joint.join(draw.sample(topics, draw.randint(1, 2)))
-            rows.append((f"https://{subdomain}{name}.example.{domain}{path}", blocked))
-    return constant_table(spark, rows, "url string, blocked boolean")
-
-
 def fit_url_model(
     labelled: DataFrame, buckets: int = 2**16, max_examples: int = 20_000, steps: int = 15, ridge: float = 1e-4
 ) -> UrlModel:

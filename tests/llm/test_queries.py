@@ -9,7 +9,7 @@ import pytest
 
 from airtrust.llm import expected, queries
 from airtrust.llm.recipe import SCHEMAS, load
-from tests.builders import rows
+from tests.builders import frame, rows
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import proven_spans, removals, words_of
 
@@ -79,8 +79,10 @@ def test_the_standard_policy_agrees_with_the_labels(spark, small_data):
     assert kept == queries.quality_ledger(spark, small_data).where("kept").count()
 
 
-def test_url_verdicts(spark, tiny_data):
-    found = queries.url_verdicts(spark, tiny_data)
+def test_page_verdicts(spark, tiny_data):
+    # Made-up labels, which block one top-level domain.
+    made = [(f"https://site{n}.example.{domain}/", domain == "net") for n in range(20) for domain in ("com", "net")]
+    found = queries.page_verdicts(spark, tiny_data, frame(spark, "url string, blocked boolean", made))
     assert rows(found, "page_id") == rows(load(spark, tiny_data, "pages"), "page_id")
     assert {("org/", "allow"), (None, "allow"), (None, "block")} <= set(rows(found, "rule", "verdict"))
 

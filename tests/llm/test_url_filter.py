@@ -1,11 +1,21 @@
 """Rules by hand, and the model on held-out URLs. All sites are made up."""
 
+import random
+
 from airtrust.llm.recipe import URL_RULES
-from airtrust.llm.url_filter import fit_url_model, judge_urls, starter_labels
+from airtrust.llm.url_filter import fit_url_model, judge_urls
 from tests.builders import frame, rows
-from tests.llm.corpus import assert_passed_through, runs_python, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, prose, runs_python, with_clashing_columns
 
 LABELLED = "url string, blocked boolean"
+TOPICS = {True: ["poker", "jackpot", *prose(1, 30).split()], False: prose(2, 30).split()}
+
+
+def labelled_sites(seed: int, count: int) -> set[tuple[str, bool]]:
+    """URLs whose host is named after two topics of its label."""
+    draw = random.Random(seed)
+    hosts = [("-".join(draw.sample(TOPICS[blocked], 2)), blocked) for blocked in [True, False] * (count // 2)]
+    return {(f"https://{name}.example.{draw.choice(['com', 'net', 'org'])}/", blocked) for name, blocked in hosts}
 
 
 def test_the_longest_rule_wins_and_odd_urls_have_defined_parts(spark):
@@ -32,8 +42,9 @@ def test_the_longest_rule_wins_and_odd_urls_have_defined_parts(spark):
 
 
 def test_held_out_urls_are_judged_rightly_without_python(spark, only_spark_sql):
-    model = fit_url_model(starter_labels(spark))
-    judged = judge_urls(starter_labels(spark, 100, seed=1), model)
+    training = labelled_sites(0, 1_000)
+    model = fit_url_model(frame(spark, LABELLED, training))
+    judged = judge_urls(frame(spark, LABELLED, labelled_sites(1, 400) - training), model)
     assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.95
     assert not runs_python(judged)
 
