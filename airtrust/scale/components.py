@@ -41,10 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not steps:
         return labels
     for leaders in reversed(steps):
-        followed = leaders.join(labels.withColumnRenamed("id", "leader"), "leader", "left")
+        followed = join_spread(leaders, labels.withColumnRenamed("id", "leader"), ["leader"], ["id"], "left")
         labels = materialize(followed.select("id", F.coalesce("component", "leader").alias("component")))
-    lowest = materialize(labels.groupBy("component").agg(F.min("id").alias("lowest")))
-    return labels.join(lowest, "component").select("id", F.col("lowest").alias("component"))
+    lowest = materialize(labels.groupBy("component").agg(F.min("id").alias("lowest"), F.count("*").alias("count")))
+    named = join_spread(labels, lowest, ["component"], ["id"], sizes=lowest)
+    return named.select("id", F.col("lowest").alias("component"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

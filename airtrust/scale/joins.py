@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Some 100 MB as a hash table, for rows of an id and a few numbers.
 _MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(narrow: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a narrow table whose rows are known to be few enough; a larger one is joined through a shuffle.
+def can_broadcast(spark: SparkSession, max_rows: int) -> bool:
+    """Whether so many narrow rows are few enough. A session that has turned broadcast joins off gets none."""
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and max_rows <= _MAX_BROADCAST_ROWS
+
 
-    A session that has turned broadcast joins off gets none.
-    """
-    allowed = not narrow.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(narrow) if allowed and max_rows <= _MAX_BROADCAST_ROWS else narrow
+def broadcast_if_small(narrow: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a narrow table whose rows are known to be few enough; a larger one is joined through a shuffle."""
+    return F.broadcast(narrow) if can_broadcast(narrow.sparkSession, max_rows) else narrow
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtrust.scale.joins import join_null_safe
+from airtrust.scale.joins import can_broadcast, join_null_safe
 from airtrust.scale.ordering import task_rows
 from airtrust.scale.scratch import materialize
 
-# Bounds the broadcast. A key that is not among so many of the largest holds under 0.01% of the rows.
-_MAX_HOT_KEYS = 10_000
+# The most rows of a lookup, or of a list of hot keys, that are sent to every task. Their keys may be text.
+_MAX_SHIPPED_ROWS = 100_000
 
 
 def join_spread(
@@ -26,23 +26,48 @@ def join_spread(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, without sending a hot key to one task.
 
-    The rows of a key that has over ``limit`` of them are dealt out by a hash of ``spread_by``, and its lookup rows
+    The rows of every key that has over ``limit`` of them are dealt out by a hash of ``spread_by``, and its lookup rows
     are copied to each share. ``sizes`` has the keys and a ``count`` of their rows, if that is known already.
     ``how`` is any join type that returns no unmatched lookup rows.
     """
-
-    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-        return join_null_safe(left, right, on, how) if null_safe else left.join(right, list(on), how)
-
     limit = limit or task_rows(rows.sparkSession)
     hot = (rows.groupBy(*keys).count() if sizes is None else sizes).where(F.col("count") > limit)
     if hot.isEmpty():
-        return join(rows, lookup, keys)
-
-    hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    hottest = F.broadcast(materialize(hottest.select(*keys, F.ceil(F.col("count") / limit).alias("_shares"))))
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = join_null_safe(rows, hottest, keys, "left").withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares))
-    copied = join_null_safe(lookup, hottest, keys, "left")
-    copied = copied.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return join(dealt.drop("_shares"), copied.drop("_shares"), [*keys, "_share"]).drop("_share")
+        return _join(rows, lookup, keys, how, null_safe)
+
+    hot = materialize(hot.select(*keys, "count"))
+    hot_keys, hot_rows = hot.agg(F.count("*"), F.sum("count")).first()
+    total, own = f"_shares_of_{limit}", f"_share_of_{limit}"
+    plan = hot.select(*keys, F.ceil(F.col("count") / limit).alias(total))
+    if hot_keys <= _MAX_SHIPPED_ROWS:
+        plan = F.broadcast(plan)
+        planned = join_null_safe(rows, plan, keys, "left")
+    else:
+        # So long a list is a lookup in its turn, under a limit that few enough keys can exceed.
+        coarser = hot_rows // _MAX_SHIPPED_ROWS
+        planned = join_spread(rows, plan, keys, spread_by, "left", sizes=hot, limit=coarser, null_safe=True)
+
+    shares = F.coalesce(total, F.lit(1))
+    dealt = planned.withColumn(own, F.pmod(F.xxhash64(*spread_by), shares))
+    copied = join_null_safe(lookup, plan, keys, "left").withColumn(own, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _join(dealt.drop(total), copied.drop(total), [*keys, own], how, null_safe).drop(own)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """:func:`join_spread` for a narrow lookup that is cheap to count. A short one is broadcast, sparing a scan."""
+    size = lookup.count()
+    if size <= _MAX_SHIPPED_ROWS and can_broadcast(lookup.sparkSession, size):
+        return _join(rows, F.broadcast(lookup), keys, how, null_safe)
+    return join_spread(rows, lookup, keys, spread_by, how, null_safe=null_safe)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)

@@ -18,7 +18,7 @@ from airtrust.scale.ordering import exact_quantiles, number_rows
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.range_sums import with_sums_within
 from airtrust.scale.scratch import materialize, scratch_scope, shared_folder
-from airtrust.scale.skew import join_spread
+from airtrust.scale.skew import join_lookup, join_spread
 from airtrust.sources.files import Folder
 from tests import brute_force
 from tests.builders import day, frame, rows
@@ -177,3 +177,15 @@ def test_a_hot_key_is_joined_in_several_tasks(with_task_rows):
     joined = join_spread(many, lookup, ["key"], ["id"], "left", null_safe=True)
     assert rows(joined, "id", "name") == [(n, {0: "cool", 1: None}.get(n % 10, "hot")) for n in range(3000)]
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+
+
+def test_every_hot_key_is_split_even_if_there_are_too_many_to_broadcast(with_task_rows, monkeypatch):
+    monkeypatch.setattr("airtrust.scale.skew._MAX_SHIPPED_ROWS", 4)
+    spark = with_task_rows(5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    many = spark.range(3000).selectExpr("id", "least(id % 30, 20) AS key")
+    joined = join_lookup(many, spark.range(21).selectExpr("id AS key", "-id AS name"), ["key"], ["id"])
+    placed = joined.select("id", "name", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in placed) == [(n, -min(n % 30, 20)) for n in range(3000)]
+    assert all(len({task for _, name, task in placed if name == -key}) > 1 for key in range(21))
