@@ -1,6 +1,8 @@
 """Slow and obvious versions of the corpus operators, written straight from their definitions."""
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -50,3 +52,56 @@ def removals(texts: list[str | None], length: int) -> list[tuple]:
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         results.append((number, [{"start": start, "end": end} for start, end in runs], kept))
     return results
+
+
+def source_report(texts: list[tuple], min_documents: int, top: int) -> list[tuple]:
+    """From rows of text, language and source."""
+
+    def terms_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+    def gap(p: int, q: int) -> int:
+        return (p - q) ** 2 // (p + q)
+
+    def shares(own: list[list[str]], kept: list[str]) -> dict[str, int]:
+        counts = Counter(term for terms in own for term in terms)
+        total = sum(counts[term] + 2 for term in kept)
+        return {term: 1 + 10**9 * (counts[term] + 2) // total for term in kept}
+
+    report, cut = [], [(terms_of(text), lang or "", source or "") for text, lang, source in texts]
+    for lang in {row[1] for row in cut}:
+        whole = [terms for terms, own, _ in cut if own == lang]
+        groups = {name: [row[0] for row in cut if row[1:] == (lang, name)] for _, own, name in cut if own == lang}
+        kept = [term for term, n in Counter(t for terms in whole for t in set(terms)).items() if n >= min_documents]
+        q, ps = shares(whole, kept), {source: shares(own, kept) for source, own in groups.items()}
+        for source, p in ps.items():
+            pairs = {other: sum(gap(p[t], ps[other][t]) for t in kept) for other in ps if other != source}
+            used = {t: gap(p[t], q[t]) for t in kept if p[t] > q[t] and any(t in own for own in groups[source])}
+            for part, values, last in (("pair", pairs, None), ("term", used, top)):
+                order = sorted(values, key=lambda item: (-values[item], item.encode()))[:last]
+                report += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(order, 1)]
+    return sorted(report)
+
+
+def best_documents(texts: list[tuple], items: list[tuple], top: int) -> list[tuple]:
+    counted = [(doc_id, Counter(words_of(text))) for doc_id, text in texts if words_of(text)]
+    n, total = len(counted), sum(counts.total() for _, counts in counted)
+    holders, found = Counter(term for _, counts in counted for term in counts), []
+    weights = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * df + 1))) for term, df in holders.items()}
+    for item_id, item in items:
+        scores = []
+        for doc_id, tf in counted:
+            m = 100 - 25 + 25 * tf.total() * n // total
+            score = sum(weights[t] * (10**9 * tf[t] // (1000 * tf[t] + 12 * m)) for t in words_of(item) if t in tf)
+            scores += [(-score, doc_id)] * (score > 0)
+        found += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scores)[:top], 1)]
+    return sorted(found)
+
+
+def vector_groups(vectors: np.ndarray, min_cosine: float) -> list[tuple]:
+    """For vectors numbered from 0."""
+    directions = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked, labels = directions @ directions.T >= min_cosine, np.arange(len(vectors))
+    while not np.array_equal(lowest := np.where(linked, labels, len(labels)).min(axis=1), labels):
+        labels = lowest
+    return [(n, int(linked[n].sum()) - 1, int(label), n == label) for n, label in enumerate(labels)]
