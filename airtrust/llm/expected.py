@@ -1,4 +1,4 @@
-"""What two of the reports should return, in plain DuckDB SQL that shares nothing with the Spark jobs."""
+"""What some of the reports should return, in plain DuckDB SQL that shares nothing with the Spark jobs."""
 
 NEAR_DUPLICATES = r"""
 WITH RECURSIVE split AS (
@@ -51,3 +51,64 @@ SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(item
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY lang, term HAVING count(DISTINCT document) >= 10
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 2)::HUGEINT // sum(n + 2) OVER (PARTITION BY lang) AS q FROM kept
+), counts AS (
+    SELECT lang, source, term, count(document) AS n
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term
+), shares AS (
+    SELECT lang, source, term, n, 1 + 1000000000 * (n + 2)::HUGEINT // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares AS a JOIN shares AS b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN (SELECT DISTINCT lang, source AS item FROM texts) USING (lang)
+    LEFT JOIN gaps USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares JOIN lang_shares USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, encode(item)))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+BENCHMARK_SEARCH = r"""
+WITH uses AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM uses WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM counts
+), lengths AS (
+    SELECT doc_id, 100 - 25 + 25 * sum(tf) * n_documents // n_terms AS m
+    FROM counts, corpus GROUP BY doc_id, n_documents, n_terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, n_documents
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, term FROM uses WHERE item_id IS NOT NULL)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN lengths USING (doc_id)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

@@ -7,12 +7,15 @@ from airtrust.llm import mixing, quality_model, quality_rules
 from airtrust.llm.columns import utf8
 from airtrust.llm.decontamination import find_contamination
 from airtrust.llm.languages import fit_languages, identify_languages
+from airtrust.llm.lexical_search import search
 from airtrust.llm.licenses import scan_licenses
 from airtrust.llm.near_duplicates import near_duplicate_groups
 from airtrust.llm.personal_data import find_personal_data
 from airtrust.llm.personal_patterns import PATTERN_KINDS
 from airtrust.llm.recipe import URL_RULES, load, source_rates
 from airtrust.llm.repeated_passages import remove_repeated_passages
+from airtrust.llm.similar_embeddings import embedding_groups
+from airtrust.llm.source_divergence import audit_sources
 from airtrust.llm.url_filter import fit_url_model, judge_urls
 from airtrust.llm.words import word_count
 from airtrust.scale.scratch import materialize
@@ -137,3 +140,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = materialize(quality_model.with_strength(documents, model).select("doc_id", "strength"))
     judged = quality_model.with_verdict(rated, quality_model.rejected_share(rated, labels))
     return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, how far each other source's vocabulary lies, and the ten terms it overuses most."""
+    return audit_sources(load(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9 or more, and whether it is the one that stays."""
+    return embedding_groups(load(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))

@@ -25,7 +25,9 @@ def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicates", "benchmark_contamination", "source_divergence", "benchmark_search"]
+)
 def test_report_returns_what_its_sql_states(spark, small_data, name):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
