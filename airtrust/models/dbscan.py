@@ -16,6 +16,7 @@ from airtrust.scale.joins import broadcast_if_small
 from airtrust.scale.neighbours import nearest_neighbours, neighbour_pairs
 from airtrust.scale.ordering import number_rows
 from airtrust.scale.scratch import materialize
+from airtrust.scale.skew import join_lookup
 
 RADIUS = 0.5
 MIN_POINTS = 5
@@ -25,7 +26,7 @@ def is_core(radius: float, min_points: int) -> Column:
     """From a list of at least ``min_points - 1`` nearest other points, since a point counts as close to itself."""
     if min_points < 2:
         raise ValueError("min_points must be at least 2")
-    return is_true(F.get("distances", min_points - 2) <= radius)
+    return is_true(F.get(F.sort_array("distances"), min_points - 2) <= radius)
 
 
 def _close_cores(neighbours: DataFrame, cores: DataFrame, radius: float) -> DataFrame:
@@ -56,7 +57,7 @@ def clusters(
     chained = materialize(chained_components(cores, radius, dimensions))
     founders = cores.join(chained.where(F.col("id") == F.col("component")), "id").select("space", "component")
     numbers = number_rows(founders, ["space"], ["component"], "cluster_no")
-    numbered = chained.join(numbers, "component").select("id", "cluster_no")
+    numbered = join_lookup(chained, numbers, ["component"], ["id"]).select("id", "cluster_no")
     reached = _close_cores(neighbours.where(~core), numbered, radius)
     borders = reached.groupBy("id").agg(F.min("cluster_no").alias("cluster_no"))
     return numbered.withColumn("dbscan_role", F.lit("core")).union(borders.withColumn("dbscan_role", F.lit("border")))

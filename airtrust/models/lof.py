@@ -52,7 +52,8 @@ class Neighbourhoods:
 
     def local_densities(self) -> DataFrame:
         """The fitted model, if these are the training points: the ``k_distance`` and ``density`` of each."""
-        k_distances = self.lists.select("id", F.array_max("distances").alias("k_distance"), F.lit(0.0).alias("density"))
+        k_distance = F.element_at("distances", -1).alias("k_distance")
+        k_distances = self.lists.select("id", k_distance, F.lit(0.0).alias("density"))
         return materialize(self._against(k_distances).drop("lof"))
 
     def outlier_factors(self, densities: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One model is fitted per space, and models travel to every task, so their number is checked.
-MAX_SPACES = 256
+from airtrust.scale.moments import exact_moments
+
 _MIN_DEVIATION = 1e-9
 
 
@@ -27,16 +27,15 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Mapping[str, Column]) -> "Scaling":
-        """Measure the named inputs within each ``space``, skipping nulls."""
-        moments = [F.array(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in inputs.items()]
-        spaces = rows.groupBy("space").agg(F.count("*").alias("rows"), *moments).orderBy("space").take(MAX_SPACES + 1)
-        if len(spaces) > MAX_SPACES:
-            raise ValueError(f"cannot fit more than {MAX_SPACES} models at once")
-        varying = {name: [row for row in spaces if (row[name][1] or 0) >= _MIN_DEVIATION] for name in inputs}
-        means, deviations = (
-            {name: {row["space"]: row[name][moment] for row in varying[name]} for name in inputs} for moment in (0, 1)
-        )
-        return cls({row["space"]: row["rows"] for row in spaces}, means, deviations)
+        """Measure the named inputs within each ``space``, skipping nulls. Row order changes no bit of the result."""
+        spaces = dict(sorted(exact_moments(rows, "space", inputs).items()))
+        sizes, means, deviations = {}, {name: {} for name in inputs}, {name: {} for name in inputs}
+        for space, measured in spaces.items():
+            for name, moments in measured.items():
+                sizes[space] = moments.rows
+                if (moments.deviation or 0) >= _MIN_DEVIATION:
+                    means[name][space], deviations[name][space] = moments.mean, moments.deviation
+        return cls(sizes, means, deviations)
 
     def apply(self, inputs: Mapping[str, Column]) -> dict[str, Column]:
         """The inputs in standard deviations from the mean. A null input, or one that never varied, becomes 0."""

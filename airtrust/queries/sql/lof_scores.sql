@@ -1,12 +1,13 @@
 -- The Local Outlier Factor from each point's 20 nearest others, found by comparing all pairs.
 -- uses: numbered_points
-WITH lists AS (
-    SELECT a.id,
-           min({'distance': sqrt((a.x_level - b.x_level) ^ 2 + (a.x_z - b.x_z) ^ 2 + (a.x_rate - b.x_rate) ^ 2
-                                 + (a.x_agreement - b.x_agreement) ^ 2 + (a.x_comovement - b.x_comovement) ^ 2),
-                'other': b.id}, 20) AS nearest
-    FROM numbered_points AS a JOIN numbered_points AS b USING (scope, parameter)
-    WHERE a.id <> b.id GROUP BY a.id HAVING count(*) >= 20
+WITH apart AS (
+    SELECT a.id, b.id AS other,
+           sqrt((a.x_level - b.x_level) ^ 2 + (a.x_z - b.x_z) ^ 2 + (a.x_rate - b.x_rate) ^ 2
+                + (a.x_agreement - b.x_agreement) ^ 2 + (a.x_comovement - b.x_comovement) ^ 2) AS distance
+    FROM numbered_points AS a JOIN numbered_points AS b USING (scope, parameter) WHERE a.id <> b.id
+), lists AS (
+    SELECT id, min({'rounded': round(distance * 1e10), 'other': other, 'distance': distance}, 20) AS nearest
+    FROM apart GROUP BY id HAVING count(*) >= 20
 ), pairs AS (
     SELECT id, unnest(nearest, recursive := true) FROM lists
 ), densities AS (

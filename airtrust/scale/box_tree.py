@@ -6,6 +6,9 @@ import numpy as np
 
 from airtrust.scale.arrays import positions_by_value, squared_distances
 
+# Distances are ranked in steps of this width, about 1e-11, so that rounding errors cannot decide a tie.
+TIE_WIDTH = 2.0**-36
+
 _LEAF_POINTS = 128
 _QUERY_BATCH = 16_384
 _PAIRS_PER_BATCH = 500_000
@@ -103,13 +106,13 @@ class PointIndex:
                     yield visitors[near], members, np.sqrt(squared_distances(centres[near], points))
 
     def radius_holding(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """For each query a radius that surely holds ``count`` points, judged from those in and beside its box."""
+        """For each query a radius that surely holds ``count`` points and their ties, judged from its surroundings."""
         radii, margin = np.full(len(queries), np.inf), max(count, _LEAF_POINTS // 2)
         for batch in self._batches(queries) if len(self.points) >= count else ():
             for leaf, picks in positions_by_value(self.tree.leaf_of(queries[batch])):
                 around = self.tree.order[max(0, self.tree.start[leaf] - margin) : self.tree.stop[leaf] + margin]
                 squares = np.partition(squared_distances(queries[batch[picks]], self.points[around]), count - 1)
-                radii[batch[picks]] = np.sqrt(squares[:, count - 1])
+                radii[batch[picks]] = np.sqrt(squares[:, count - 1]) + TIE_WIDTH
         return radii
 
     def nearest(self, queries: np.ndarray, count: int, radii: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +120,20 @@ class PointIndex:
 
         A row that has fewer is filled up with infinite distances.
         """
-        radii = np.minimum(radii, self.radius_holding(queries, count))
+        limits = np.broadcast_to(radii, len(queries))
+        radii = np.minimum(limits, self.radius_holding(queries, count))
         # Complex numbers order by their real part and then by their imaginary part: here distance, then position.
         best = np.full((len(queries), count), complex(np.inf))
         for visitors, members, distances in self._meetings(queries, radii):
-            offered = np.hstack([best[visitors], distances + 1j * members])
+            steps = np.where(distances <= limits[visitors, None], np.rint(distances / TIE_WIDTH), np.inf)
+            offered = np.hstack([best[visitors], steps + 1j * members])
             offered.partition(count - 1)
             best[visitors] = offered[:, :count]
-            radii[visitors] = np.minimum(radii[visitors], offered[:, count - 1].real)
+            radii[visitors] = np.minimum(radii[visitors], (offered[:, count - 1].real + 1) * TIE_WIDTH)
         best.sort()
-        return best.imag.astype(np.int64), np.where(best.real <= radii[:, None], best.real, np.inf)
+        positions = best.imag.astype(np.int64)
+        squares = sum((own[:, None] - others[positions]) ** 2 for own, others in zip(queries.T, self.points.T))
+        return positions, np.where(np.isfinite(best.real), np.sqrt(squares), np.inf)
 
     def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
         """The positions of a query and of a point within its radius, a bounded number of such pairs at a time."""

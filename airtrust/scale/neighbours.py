@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import lists, matrix
-from airtrust.scale.box_tree import PointIndex
+from airtrust.scale.box_tree import TIE_WIDTH, PointIndex
 from airtrust.scale.cells import Cells, busy_cell_size, plan_cells
 from airtrust.scale.scratch import materialize
 
@@ -34,8 +34,9 @@ def nearest_neighbours(
     """For each query its ``id`` and the ``neighbour_ids`` and ``distances`` of the k nearest targets of its space.
 
     Both sides are stored tables of points, and ``sizes`` bounds the targets of each space. Neighbours come nearest
-    first, ties by id; there are fewer than k if no more lie within ``max_distance``. Without ``queries``, each
-    target is matched with the other targets. Queries that lie close together tend to come in succession.
+    first, and those whose distances differ by mere rounding go by id. There are fewer than k if no more lie within
+    ``max_distance``. Without ``queries``, each target is matched with the other targets. Queries that lie close
+    together tend to come in succession.
     """
     cells = plan_cells(targets, sizes, busy_cell_size(targets.sparkSession, sum(sizes.values()), SMALLEST_CELL))
     among_themselves = queries is None
@@ -130,7 +131,9 @@ def in_tasks(points: DataFrame, cells: Cells, *also: str) -> GroupedData:
 def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """Keep the k best of each query. It has at most k candidates per visited cell, and most visit only one."""
     visits = candidates.groupBy(*_QUERY).agg(F.collect_list(F.struct("distances", "neighbour_ids")).alias("found"))
-    pooled = F.arrays_zip(F.flatten("found.distances").alias("distance"), F.flatten("found.neighbour_ids").alias("id"))
+    distances, ids = F.flatten("found.distances"), F.flatten("found.neighbour_ids")
+    steps = F.transform(distances, lambda distance: F.rint(distance / TIE_WIDTH))
+    pooled = F.arrays_zip(steps.alias("steps"), ids.alias("id"), distances.alias("distance"))
     merged = visits.withColumn("best", F.when(F.size("found") > 1, F.slice(F.sort_array(pooled), 1, k)))
     return merged.sortWithinPartitions("space", "home").select(
         "id",

@@ -11,7 +11,7 @@ def nearest(points: np.ndarray, k: int, queries: np.ndarray | None = None) -> tu
     apart = distances(points if queries is None else queries, points)
     if queries is None:
         np.fill_diagonal(apart, np.inf)
-    order = np.argsort(apart, axis=1, kind="stable")[:, :k]
+    order = np.argsort(apart.round(10), axis=1, kind="stable")[:, :k]
     return order, np.take_along_axis(apart, order, axis=1)
 
 

@@ -178,6 +178,34 @@ def test_estimated_factors_do_not_depend_on_row_order_or_parallelism(with_task_r
         np.testing.assert_allclose(again["lof_estimate"], first["lof_estimate"], rtol=1e-9)
 
 
+def test_exact_factors_depend_neither_on_row_order_nor_on_the_last_bits_of_features(with_task_rows, features):
+    other = with_task_rows(700)
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    shuffled = materialize(features.orderBy(F.rand(1)).repartition(5), other)
+    assert ensemble.fit_scaling(shuffled) == ensemble.fit_scaling(features)
+
+    first, again = (in_key_order(ensemble.lof_scores(table))[["k_distance", "lof"]] for table in (features, shuffled))
+    assert again.equals(first)
+    lattice = features.where("parameter = 'pile' AND scope_id >= 300")
+    nudged = lattice.withColumn("level", F.col("level") * (1 + F.col("level") % 3 * 2.0**-51))
+    np.testing.assert_allclose(*(in_key_order(ensemble.lof_scores(own))["lof"] for own in (lattice, nudged)), rtol=1e-9)
+
+
+@pytest.mark.parametrize("keys", [(1, 2, 3), (3, 2, 1)])
+def test_of_two_equally_distant_points_the_lower_key_is_the_neighbour(spark, keys):
+    assert 0.2 - 0.1 != 0.3 - 0.2
+    points = materialize(frame(spark, "space string, key int, x double", zip("aaa", keys, (0.1, 0.2, 0.3))))
+    nodes = Nodes.of(points, ["x"], ["key"], k=1)
+    ids = dict(rows(nodes.table, "key", "id"))
+    assert dict(rows(nodes.neighbours({"a": 3}), "id", "neighbour_ids"))[ids[2]] == [ids[1]]
+
+
+def test_hundreds_of_spaces_are_each_scaled_and_modelled(spark):
+    made = [("station", n, f"p{space}", day(1), n * space, n, 0, 0, 0, False) for space in range(300) for n in range(2)]
+    scored = in_key_order(ensemble.forest_scores(frame(spark, FEATURES, made), ForestSettings(trees=2)))
+    assert scored["x_z"].tolist() == [-1] * 300 + [1] * 300 and scored["forest_score"].notna().all()
+
+
 def test_a_forests_threshold_comes_from_all_points_not_from_its_sample(spark):
     points = spark.range(4000).select("id", F.lit("a").alias("space"), F.array(F.randn(1), F.randn(2)).alias("coords"))
     forests = Forests.fit(points, ["id"], {"a": 4000}, ForestSettings(trees=20, sample_size=32))

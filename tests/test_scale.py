@@ -1,5 +1,6 @@
 """The building blocks, with limits so low that even these few rows take the paths meant for huge groups."""
 
+import statistics
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,6 +14,7 @@ from airtrust.scale import range_sums
 from airtrust.scale.box_tree import PointIndex
 from airtrust.scale.cells import plan_cells
 from airtrust.scale.components import chained_components, connected_components
+from airtrust.scale.moments import exact_moments
 from airtrust.scale.neighbours import nearest_neighbours
 from airtrust.scale.ordering import exact_quantiles, number_rows
 from airtrust.scale.parallel import concurrently
@@ -189,3 +191,22 @@ def test_every_hot_key_is_split_even_if_there_are_too_many_to_broadcast(with_tas
     placed = joined.select("id", "name", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in placed) == [(n, -min(n % 30, 20)) for n in range(3000)]
     assert all(len({task for _, name, task in placed if name == -key}) > 1 for key in range(21))
+
+
+def test_moments_are_exact_in_any_order_and_at_any_magnitude(spark):
+    draw = np.random.default_rng(4)
+    groups = {
+        "cancelling": [1e17, 0.1, -1e17, 0.2, 0.0],
+        "narrow": (1e9 + draw.normal(0, 1e-5, 200)).tolist(),
+        "wide": [*(draw.normal(size=200) * 10.0 ** draw.integers(-300, 300, 200)).tolist(), -1.7e308],
+        "tiny": [5e-324, 1e-310, 2.0**-1022],
+        "borders": [np.nextafter(2.0**power, side).item() for power in range(-9, 9) for side in (0, np.inf)],
+    }
+    made = [(name, value) for name, own in groups.items() for value in [*own, None, float("nan"), float("inf")]]
+    table = frame(spark, "name string, x double", [*made, ("nulls", None)])
+    found, again = (exact_moments(table.repartition(n, F.rand(n)), "name", {"x": F.col("x")}) for n in (1, 7))
+    assert found == again and found["nulls"]["x"].mean is found["nulls"]["x"].deviation is None
+    for name, values in groups.items():
+        own = found[name]["x"]
+        assert (own.rows, own.count) == (len(values) + 3, len(values))
+        assert (own.mean, own.deviation) == (statistics.mean(values), statistics.pstdev(values))
