@@ -80,11 +80,12 @@ class Pivots:
 
     def description(self, rows: DataFrame) -> Column:
         """:meth:`describe` as a column over the ``embedding`` of these rows."""
-        shipped = rows.sparkSession.sparkContext.broadcast(self)
+        # Plain arrays, since a broadcast can name only classes that the executors have installed.
+        settings, shipped = self.settings, rows.sparkSession.sparkContext.broadcast(self.by_length)
 
         @F.arrow_udf("array<int>")
         def describe(embeddings: pa.Array) -> pa.Array:
-            described = shipped.value.describe(embeddings)
+            described = Pivots(settings, shipped.value).describe(embeddings)
             offsets = np.arange(0, described.size + 1, described.shape[1], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, described.ravel())
 
