@@ -51,22 +51,6 @@ def repetition_rates(
     return sources.withColumns({"rate": rate, "seed": F.lit(seed).cast("bigint")})
 
 
-def closest_seeds(documents: DataFrame, rates: DataFrame, size: Column | None = None, trials: int = 16) -> DataFrame:
-    """Give each source that one of ``trials`` successive seeds whose draws come closest to its target.
-
-    A source of few, long documents can miss its target widely by chance. All seeds are tried in one aggregation.
-    """
-    rated = _with_rates(documents.withColumn("size", _size(size)), rates)
-
-    def trial(step: int) -> Column:
-        miss = F.abs(F.sum(F.col("size") * _copies(rated, F.col("seed") + step)) - F.max("target"))
-        return F.struct(miss.alias("miss"), F.lit(step).alias("step"))
-
-    best = rated.groupBy("source").agg(F.array_min(F.array(*map(trial, range(trials))))["step"].alias("step"))
-    chosen = join_null_safe(rates, best, ["source"], "left")
-    return materialize(chosen.withColumn("seed", F.col("seed") + F.coalesce("step", F.lit(0))).drop("step"))
-
-
 def with_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the source's ``source_size``, ``target``, ``rate`` and ``seed``, and the number of ``copies`` to take.
 
@@ -74,7 +58,7 @@ def with_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     drawn by its text. A source without a rate gets no copies, and an empty table stays empty. A null or empty text has
     size 0 and is drawn like any other, and a long one is never cut. An added column replaces one of the same name.
     """
-    return _with_rates(documents, rates).withColumn("copies", _copies(documents, F.col("seed")))
+    return _with_rates(documents, rates).withColumn("copies", _copies(documents))
 
 
 def mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
@@ -91,8 +75,9 @@ def _identity(documents: DataFrame) -> Column:
     return F.coalesce(*[F.col(name).cast("string") for name in ("doc_id", "text") if name in documents.columns])
 
 
-def _copies(documents: DataFrame, seed: Column) -> Column:
-    draw, rate = F.shiftrightunsigned(F.xxhash64(seed, _identity(documents)), 11) / 2**53, F.coalesce("rate", F.lit(0))
+def _copies(documents: DataFrame) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("seed", _identity(documents)), 11) / 2**53
+    rate = F.coalesce("rate", F.lit(0))
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrust.llm.mixing import closest_seeds, repetition_rates, source_sizes
+from airtrust.llm.mixing import repetition_rates, source_sizes
 from airtrust.llm.url_filter import UrlRule
 from airtrust.scale.ordering import number_rows
 
@@ -34,4 +34,4 @@ def source_rates(documents: DataFrame, size: Column | None = None) -> DataFrame:
     sizes = source_sizes(documents, size)
     numbered = number_rows(sizes.select("source"), [], [F.asc_nulls_last("source")], "number")
     weights = numbered.select("source", ((F.col("number") - 1) % 3 + 1).alias("weight"))
-    return closest_seeds(documents, repetition_rates(sizes, weights), size)
+    return repetition_rates(sizes, weights)

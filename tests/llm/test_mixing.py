@@ -1,6 +1,9 @@
 """Targets by hand, and the emitted copies against them."""
 
+import math
+
 import pytest
+from xxhash import xxh64_intdigest
 
 from airtrust.llm import mixing
 from airtrust.llm.mixing import mix, repetition_rates, source_sizes, with_copies
@@ -27,11 +30,23 @@ def test_the_mix_meets_capped_targets_without_python(spark, made, only_spark_sql
 
     mixed = mix(docs, rates)
     taken = {source: 2 * count for source, count in rows(mixed.groupBy("source").count())}
-    assert taken == {"Z": pytest.approx(1800, rel=0.01), "a": 300, "b": 3300, None: 3600}
+    # Source Z has 3,000 documents of two words, each drawn with a probability of 0.3.
+    deviation = 2 * math.sqrt(3000 * 0.3 * 0.7)
+    assert taken == {"Z": pytest.approx(1800, abs=4 * deviation), "a": 300, "b": 3300, None: 3600}
     assert rows(mixed.where("doc_id = 3000"), "copy") == [(1,), (2,), (3,)]
     assert not runs_python(mixed)
 
 
+def test_a_documents_copies_follow_from_its_own_id_and_its_sources_rate_alone(spark, made):
+    def copies(doc_id: int, rate: float) -> int:
+        draw = xxh64_intdigest(str(doc_id).encode(), xxh64_intdigest(bytes(8), 42)) / 2**64
+        return math.floor(rate) + (draw < rate % 1)
+
+    docs = documents(spark, made)
+    wanted = [(doc_id, copies(doc_id, TARGETS[source] / (SIZES[source] or 1))) for doc_id, _, _, source in made]
+    assert rows(with_copies(docs, source_rates(docs)), "doc_id", "copies") == sorted(wanted)
+
+
 def test_draws_depend_on_the_seed_but_not_on_partitions_or_the_join(with_task_rows, made, monkeypatch):
     docs = documents(with_task_rows(500), made)
     rates = source_rates(docs)

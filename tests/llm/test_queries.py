@@ -95,3 +95,6 @@ def test_source_mix(spark, small_data):
     assert sources["size"].equals(sources["source_size"]) and (found["taken"] <= 3 * found["size"]).all()
     assert sources["target"].sum() == pytest.approx(found["size"].sum())
     assert sources["taken"].sum() == pytest.approx(found["size"].sum(), rel=0.05)
+    chance = found["target"] / found["source_size"] % 1
+    deviations = (found["size"] ** 2 * chance * (1 - chance)).groupby(found["source"]).sum() ** 0.5
+    assert ((sources["taken"] - sources["target"]).abs() <= 4 * deviations + 1e-6).all()
