@@ -45,8 +45,6 @@ _MARK, _UNSEEN = _OTHER_SCRIPT + 1, 255
 _MIN_SCRIPT_SHARE = 0.01
 
 _GRAM_BITS = 16
-# With 256 KB of weights each, this bounds the model at 64 MB.
-MAX_LANGUAGES = 256
 # The weight of the language's own n-gram frequencies against the mean of all languages.
 _OWN_WEIGHT = 0.9
 # No single word, such as a name, counts against a language for more than this, in nats.
@@ -97,16 +95,18 @@ class LanguageModel:
     writes: np.ndarray
 
 
-def fit_languages(labelled: DataFrame) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_model_bytes: int = 2**29) -> LanguageModel:
     """Count the n-grams and scripts of every whole ``text`` with a ``lang``. Repeated rows count repeatedly.
 
     Rows with a null in either column, and languages without any letter, teach nothing. Only the totals are
-    collected; more than ``MAX_LANGUAGES`` labels are refused.
+    collected, 256 KB for each language. The model goes to every task, so it is checked against ``max_model_bytes``,
+    which by default admits 2,048 languages.
     """
     labelled = labelled.select(F.col("lang").cast("string"), utf8().alias("text")).where(F.col("lang").isNotNull())
-    languages = sorted(row[0] for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
+    most = max_model_bytes // (np.float32().nbytes * 2**_GRAM_BITS)
+    languages = sorted(row[0] for row in labelled.select("lang").distinct().take(most + 1))
+    if len(languages) > most:
+        raise ValueError(f"a model of over {most} languages needs a larger max_model_bytes")
     numbers, buckets = {language: number for number, language in enumerate(languages)}, 2**_GRAM_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from airtrust.llm.languages import Viterbi, fit_languages, identify_languages
 from tests.builders import rows
-from tests.llm.corpus import assert_passed_through, documents, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 
 # Made-up languages, each a handful of syllables.
 SYLLABLES = {"ka": "ka ki tu ta na", "lo": "lo ré mé vou an", "ru": "да не ко ст ры", "hi": "कि मा नु ते रो"}
@@ -66,3 +66,10 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     untrained = fit_languages(documents(spark, []))
     assert rows(identify_languages(documents(spark, ["ka"]), untrained), "lang_pred") == [("und",)]
+
+
+def test_three_hundred_languages_fit_in_one_model(spark):
+    docs = documents(spark, [(number, prose(number, 30), f"l{number}") for number in range(300)])
+    assert identify_languages(docs, fit_languages(docs)).where("lang_pred = lang").count() > 290
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        fit_languages(docs, max_model_bytes=2**20)
