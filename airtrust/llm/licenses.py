@@ -1,13 +1,14 @@
 """Find licence notices, by exact phrases and by an exact set-similarity join with templates. Spark SQL only.
 
-A block of text matches a template if it has a given share of the template's distinct words. Words are ordered by
-their frequency in the whole corpus, rarest first. A match must then hold one of the template's first few words
-(prefix filter), have enough words at all (length filter), and have enough left after the first shared one (positional
-filter), as in Xiao, Wang, Lin and Yu (2008). The filters lose no match, and what passes them is counted exactly.
+A block of text matches a template if it has a given share of the template's distinct tokens. A token is a pair of
+successive words, so that a notice's words scattered over ordinary prose match nothing. Tokens are ordered by their
+frequency in the whole corpus, rarest first. A match must then hold one of the template's first few tokens (prefix
+filter), have enough tokens at all (length filter), and have enough left after the first shared one (positional filter),
+as in Xiao, Wang, Lin and Yu (2008). The filters lose no match, and what passes them is counted exactly.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +80,14 @@ def _lower_word(word: Column) -> Column:
     return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(lower_ascii(word))
 
 
+def _tokens(texts: DataFrame, keys: Sequence[str], token_words: int) -> DataFrame:
+    """A row with the ``keys`` and a ``token`` for each word of ``text``; empty where too few words follow."""
+    placed = texts.select(*keys, plain_words(F.col("text")).alias("words")).select("*", F.posexplode("words"))
+    following = [part for step in range(1, token_words) for part in (F.lit(" "), F.get("words", F.col("pos") + step))]
+    tokens = placed.select(*keys, F.coalesce(F.concat("col", *following), F.lit("")).alias("token"))
+    return tokens.withColumn("token", _lower_word(F.col("token")))
+
+
 def _identity() -> dict[str, Column]:
     return {"doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "variant": F.xxhash64(text_or_empty())}
 
@@ -88,22 +97,26 @@ def scan_licenses(
     templates: DataFrame | None = None,
     containment: float = 0.85,
     phrases: Mapping[str, str] = PHRASES,
+    token_words: int = 2,
 ) -> DataFrame:
     """Add ``n_words``, ``phrase_hits``, ``template_hits``, the sorted ``licenses`` of both, and a ``score``.
 
     A phrase hit is a label and the number of its first word, from 0. A template hit is a block's number, a label and
     the share of the template that the block contains. ``templates`` are rows of ``label`` and ``text``, by default
     ``TEMPLATES``. The score is 1 with a phrase hit, else the best share, and 0 without any hit. A-Z match a-z.
+    A hit gives way to one in its block whose label extends its own, as ``cc-by`` does to ``cc-by-nc``.
 
-    A null text is empty, and a template without words or label matches nothing. The result depends on a row's text
-    alone, so repeated rows and null or tied ids change nothing. An empty table stays empty. A text is read whole
-    however long it is, and an added column replaces one of the same name.
+    A null text is empty, and a template without a label or of fewer than ``token_words`` words matches nothing. The
+    result depends on a row's text alone, so repeated rows and null or tied ids change nothing. An empty table stays
+    empty. A text is read whole however long it is, and an added column replaces one of the same name.
     """
     if templates is None:
         templates = constant_table(documents.sparkSession, TEMPLATES, "label string, text string")
+    hits = _template_matches(documents, templates, Fraction(str(containment)), token_words)
     hit = F.struct("block", "label", "containment")
-    hits = _template_matches(documents, templates, Fraction(str(containment)))
-    hits = hits.groupBy("doc", "variant").agg(F.sort_array(F.collect_set(hit)).alias("template_hits"))
+    hits = hits.groupBy("doc", "variant", "block").agg(F.collect_set(hit).alias("own"))
+    specific = F.expr("filter(own, hit -> NOT exists(own, other -> startswith(other.label, hit.label || '-')))")
+    hits = hits.groupBy("doc", "variant").agg(F.sort_array(F.flatten(F.collect_list(specific))).alias("template_hits"))
 
     # The keys are computed ahead of the join, so that the text need not go through it.
     keys = {key: private_name() for key in _identity()}
@@ -138,23 +151,21 @@ def _with_phrases(documents: DataFrame, phrases: Mapping[str, str]) -> DataFrame
     return with_fields(listed, F.struct(n_words, hits)).drop(words)
 
 
-def _template_matches(documents: DataFrame, templates: DataFrame, containment: Fraction) -> DataFrame:
+def _template_matches(documents: DataFrame, templates: DataFrame, containment: Fraction, token_words: int) -> DataFrame:
     """``doc``, ``variant``, ``block``, ``label`` and ``containment`` of every block that contains a template."""
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    tokens = F.array_sort(F.array_distinct(plain_words(lower_ascii(text_or_empty()))))
-    templates = templates.where(F.col("label").isNotNull()).select("label", tokens.alias("tokens")).distinct()
-    template_tokens = templates.select("label", F.xxhash64("tokens"), F.explode("tokens"))
-    template_tokens = materialize(template_tokens.toDF("label", "template", "token"))
+    templates = templates.select("label", "text", F.xxhash64("text").alias("template"))
+    template_tokens = _tokens(templates, ["label", "template"], token_words).where("label IS NOT NULL AND token <> ''")
+    template_tokens = materialize(template_tokens.distinct())
     size = template_tokens.count()
 
     block = ["doc", "variant", "block"]
     identity = [value.alias(key) for key, value in _identity().items()]
     blocks = documents.select(*identity, F.split(text_or_empty(), _BLOCK_END).alias("blocks"))
     blocks = blocks.select("doc", "variant", F.posexplode("blocks").alias("block", "text"))
-    # Words outside all templates cannot add to an overlap, so the joins below leave them out of the sets.
-    block_tokens = blocks.select(*block, F.explode(plain_words(F.col("text"))).alias("token"))
-    block_tokens = block_tokens.withColumn("token", _lower_word(F.col("token")))
+    # Tokens outside all templates cannot add to an overlap, so the joins below leave them out of the sets.
+    block_tokens = _tokens(blocks, block, token_words)
     vocabulary = template_tokens.select("token").distinct()
     block_tokens = materialize(block_tokens.join(broadcast_if_small(vocabulary, size), "token", "left_semi"))
 

@@ -12,30 +12,46 @@ from tests.llm.corpus import assert_passed_through, documents, prose, runs_pytho
 TEMPLATES = "label string, text string"
 
 
-@pytest.mark.parametrize("containment", ["0.6", "1.0"])
-def test_the_filters_lose_no_block(spark, containment):
-    draw, vocabulary = random.Random(0), prose(1, 25).split()
+@pytest.mark.parametrize(("containment", "size", "words"), [("0.6", 1, 25), ("1.0", 1, 25), ("0.6", 2, 6)])
+def test_the_filters_lose_no_block(spark, containment, size, words):
+    draw, vocabulary = random.Random(0), prose(1, words).split()
 
     def sentence(longest: int) -> list[str]:
-        return draw.choices(vocabulary, range(1, 26), k=draw.randint(1, longest))
+        return draw.choices(vocabulary, range(1, words + 1), k=draw.randint(size, longest))
 
-    templates = {f"t{number}": set(sentence(12)) for number in range(15)}
+    def share(template: list[str], block: list[str]) -> Fraction:
+        own, other = (set(zip(*(side[step:] for step in range(size)))) for side in (template, block))
+        return Fraction(len(own & other), len(own))
+
+    templates = {f"t{number}": sentence(12) for number in range(15)}
     made = [[sentence(25) for _ in range(3)] for _ in range(40)]
     wanted = [
         [
-            {"block": number, "label": label, "containment": len(own & set(block)) / len(own)}
+            {"block": number, "label": label, "containment": float(share(own, block))}
             for number, block in enumerate(blocks)
             for label, own in sorted(templates.items())
-            if Fraction(len(own & set(block)), len(own)) >= Fraction(containment)
+            if share(own, block) >= Fraction(containment)
         ]
         for blocks in made
     ]
     docs = documents(spark, ["\n\n".join(map(" ".join, blocks)) for blocks in made])
     table = frame(spark, TEMPLATES, [(label, " ".join(own)) for label, own in templates.items()] * 2 + [("x", None)])
-    assert rows(scan_licenses(docs, table, float(containment)), "doc_id", "template_hits") == list(enumerate(wanted))
+    found = scan_licenses(docs, table, float(containment), token_words=size)
+    assert rows(found, "doc_id", "template_hits") == list(enumerate(wanted))
     assert any(wanted)
 
 
+def test_scattered_words_are_no_notice_and_a_narrower_licence_hides_the_wider(spark):
+    texts = [
+        "Please cc Tom; the parcel was sent by Acme SA yesterday.",
+        "All guests have equal rights, and the front seats are reserved for children.",
+        "Licensed under CC BY-NC, the Creative Commons Attribution-NonCommercial licence.",
+        "Text: Creative Commons Attribution 4.0.\nPhotos: CC BY-SA.",
+    ]
+    found = rows(scan_licenses(documents(spark, texts)), "doc_id", "licenses")
+    assert [labels for _, labels in found] == [[], [], ["cc-by-nc"], ["cc-by", "cc-by-sa"]]
+
+
 def test_phrases_reworded_notices_and_odd_rows_without_python(spark, only_spark_sql):
     wrapped = (
         "# Permission is hereby granted, free of charge, to anybody obtaining a copy of this\n"
@@ -53,7 +69,7 @@ def test_phrases_reworded_notices_and_odd_rows_without_python(spark, only_spark_
         (3, ["gpl", "mit"], 9, [0, 3, 6], 1),
         (4, [], 1, [], 0),
         (5, [], 5, [], 0),
-        *[(5, ["mit"], 28, [], 0.92)] * 2,
+        *[(5, ["mit"], 28, [], 0.89)] * 2,
         (6, ["all-rights-reserved"], 3, [], 1),
     ]
     assert_passed_through(found)
