@@ -1,28 +1,31 @@
 """Find passages of benchmark questions and answers in training text, with one Aho-Corasick automaton.
 
 Both sides are normalised to lower-case words with single spaces, so case, punctuation and line breaks hide nothing.
-The automaton holds each item once, cut into *tiles* of half a window, because every window contains a whole tile.
+The automaton holds each item once, cut into *tiles* of half a window, because every window contains a whole tile. Its
+symbols are short hashes of whole words, which keeps it small enough to hold a large suite of benchmarks at once.
 Each document is scanned once for all tiles of all items. The few windows around a tile are then compared exactly,
 and hits are mapped back to the document's original characters.
 """
 
-import math
 import re
 import string
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from airtrust.llm.columns import in_batches, private_name, utf8, with_fields, with_lookup
+from airtrust.llm.columns import in_batches, utf8, with_fields
 from airtrust.llm.words import PLAIN_WORD, lower_ascii, plain_words
-from airtrust.scale.ordering import running_totals
-from airtrust.scale.scratch import materialize
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMAL_FORM = bytes.maketrans(
@@ -33,6 +36,8 @@ _HITS = (
     "hit_spans:array<struct<start:bigint,end:bigint,first_word:bigint,words:bigint>>>"
 )
 _WINDOWS_PER_PASSAGE = 1_000
+# A word's symbol, by the last byte of its checksum. The automaton tries a state's edges in turn, so they must be few.
+_SYMBOLS = bytes(ord("0") + code % 32 for code in range(256))
 
 
 def find_contamination(
@@ -41,7 +46,7 @@ def find_contamination(
     text_columns: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    automaton_chars: int = 4_000_000,
+    max_benchmark_bytes: int = 2**28,
 ) -> DataFrame:
     """Mark the words of each document that lie inside ``window`` consecutive words of a benchmark item.
 
@@ -50,17 +55,19 @@ def find_contamination(
     exclusive), ``n_hit``, the sorted ``item_ids`` as strings, and whether the document is ``contaminated``: has a hit,
     and hits in at least ``min_percent`` of its words.
 
-    A task needs some 80 bytes per character of the benchmark. One of over ``automaton_chars`` is dealt over several
-    automata and scans, with the same result; between scans only the hits are stored.
+    The documents are scanned once, whatever the size of the benchmark. Each worker builds the automaton once and needs
+    some ten times the benchmark's bytes for it, so these are checked against ``max_benchmark_bytes`` first.
 
     A null text has no words, on either side. Repeated items count once, and an item without an id is named by the empty
     string. Each document row is judged on its own, and an empty table stays empty. An empty benchmark hits nothing. A
     text is read whole however long it is, and an added column replaces one of the same name.
     """
-    *others, last = _in_parts(_passages(benchmark, text_columns, window), automaton_chars)
-    earlier = private_name()
-    rows = _with_hits_of(documents, others, window, earlier)
-    found = with_fields(rows, _scan(last, window, F.col(earlier))).drop(earlier)
+    passages = _passages(benchmark, text_columns, window)
+    size = passages.agg(F.sum(F.octet_length("passage") + F.octet_length("item_id"))).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"a benchmark of {size} bytes needs a larger max_benchmark_bytes, and memory to match")
+    shipped = documents.sparkSession.sparkContext.broadcast({"passages": passages.toArrow()})
+    found = with_fields(documents, in_batches(partial(_scanner, shipped, window), _HITS, utf8()))
 
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["words"])
     is_much = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
@@ -78,88 +85,66 @@ def _passages(benchmark: DataFrame, text_columns: Sequence[str], window: int) ->
     return placed.select(passage.alias("passage"), "item_id").distinct()
 
 
-def _in_parts(passages: DataFrame, max_chars: int) -> Iterator[DataFrame]:
-    """Parts of at most ``max_chars`` and one passage, which bounds what is collected and broadcast."""
-    sized = passages.withColumn("chars", F.octet_length("passage") + F.octet_length("item_id"))
-    total = sized.agg(F.sum("chars")).first()[0] or 0
-    if total <= max_chars:
-        yield passages
-        return
-    placed = materialize(running_totals(sized, [], ["passage", "item_id"], ["chars"]))
-    for part in range(math.ceil(total / max_chars)):
-        inside = F.col("chars_upto").between(part * max_chars + 1, (part + 1) * max_chars)
-        yield placed.where(inside).select(*passages.columns)
-
-
-def _with_hits_of(documents: DataFrame, parts: Sequence[DataFrame], window: int, name: str) -> DataFrame:
-    """Add a list with the hits of each of the ``parts`` that has any, or null."""
-    nothing = F.lit(None).cast(f"array<{_HITS}>")
-    if not parts:
-        return documents.withColumn(name, nothing)
-    identity = {"doc": F.xxhash64("doc_id"), "digest": F.sha2(utf8(), 256)}
-
-    def hits_of(part: DataFrame) -> DataFrame:
-        scanned = documents.select("doc_id", "text", _scan(part, window, nothing).alias("hits"))
-        return materialize(scanned.where(F.size("hits.hit_spans") > 0).withColumns(identity).select(*identity, "hits"))
-
-    hits = reduce(DataFrame.union, map(hits_of, parts)).groupBy(*identity).agg(F.collect_set("hits").alias(name))
-    return with_lookup(documents, materialize(hits), identity)
-
-
-def _scan(part: DataFrame, window: int, earlier: Column) -> Column:
-    """The hits of one part of the benchmark in ``text``, merged with a list of ``earlier`` ones."""
-    passages = part.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
-    return in_batches(partial(_scanner, passages, window), _HITS, utf8(), earlier)
-
-
-def _padded(words: Sequence[bytes]) -> str:
-    """One character per byte, with a space on either side so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _symbols(words: Sequence[bytes]) -> str:
+    return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint8).tobytes().translate(_SYMBOLS).decode()
 
 
 class _Matcher:
-    """The automaton over all tiles, and the ``owners`` of each window. An item of one window is one tile."""
+    """The automaton over all tiles, and each window's passage in order of hash. An item of one window is a tile."""
 
-    def __init__(self, passages: Iterable[tuple[str, str]], window: int) -> None:
+    def __init__(self, passages: pa.Table, window: int) -> None:
         self.window, self.tile = window, (window + 1) // 2
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self.owners: dict[bytes, list[str]] = defaultdict(list)
-        for passage, item_id in passages:
-            words = passage.encode().split()
-            for first in range(max(len(words) - window, 0) + 1):
-                self.owners[b" ".join(words[first : first + window])].append(item_id)
-            tile = self.tile if len(words) > window else len(words)
+        self.texts, self.item_ids = passages["passage"].cast(pa.binary()).to_pylist(), passages["item_id"].to_pylist()
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        hashes, owners = array("Q"), array("I")
+        for number, text in enumerate(self.texts):
+            words = text.split()
+            size, starts = min(window, len(words)), [0, *accumulate(len(word) + 1 for word in words)]
+            hashes.extend(xxh3_64_intdigest(text[start : after - 1]) for start, after in zip(starts, starts[size:]))
+            owners.extend([number] * (len(words) - size + 1))
+            symbols, tile = _symbols(words), self.tile if len(words) > window else len(words)
             for first in range(0, len(words) - tile + 1, tile):
-                self.automaton.add_word(_padded(words[first : first + tile]), tile)
+                self.automaton.add_word(symbols[first : first + tile])
         self.automaton.make_automaton()
+        order = np.argsort(hashes)
+        self.hashes, self.owners = np.asarray(hashes)[order], np.asarray(owners)[order]
 
     def candidates(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """The first word and the length of each tile in a text, and of each window that holds one."""
-        normal, scanned, after, untried = _padded(words), 0, 0, 0
-        for end, length in self.automaton.iter(normal) if self.owners else ():
-            after += normal.count(" ", scanned, end)
-            scanned = end
+        """The first word and the length of each likely tile in a text, and of each window that holds one."""
+        untried = 0
+        for last, length in self.automaton.iter(_symbols(words)) if self.texts else ():
+            after = last + 1
             yield after - length, length
             if length == self.tile:
                 firsts = range(max(after - self.window, untried), min(after - length, len(words) - self.window) + 1)
                 yield from ((first, self.window) for first in firsts)
                 untried = after - length + 1
 
-
-def _scanner(passages: Broadcast, window: int):
-    matcher = _Matcher(passages.value, window)
-
-    def scan(text: bytes, earlier: list[dict] | None) -> tuple:
-        words, windows = text.translate(_NORMAL_FORM).split(), set()
-        runs = [(span["first_word"], span["words"]) for hits in earlier or () for span in hits["hit_spans"]]
-        for first, length in matcher.candidates(words):
-            if (candidate := b" ".join(words[first : first + length])) in matcher.owners:
-                runs.append((first, length))
-                windows.add(candidate)
-        item_ids = set().union(*map(matcher.owners.get, windows), *[hits["item_ids"] for hits in earlier or ()])
+    def items_with(self, candidate: bytes, length: int) -> set[str]:
+        """The items of which these words are a window: some full window, or the whole of a shorter text."""
+        own = np.uint64(xxh3_64_intdigest(candidate))
+        likely = self.owners[self.hashes.searchsorted(own) : self.hashes.searchsorted(own, "right")].tolist()
+        if length < self.window:
+            return {self.item_ids[number] for number in likely if candidate == self.texts[number]}
+        return {self.item_ids[number] for number in likely if b" %b " % candidate in b" %b " % self.texts[number]}
+
+    def scan(self, text: bytes) -> tuple:
+        words, places, runs, item_ids = text.translate(_NORMAL_FORM).split(), defaultdict(list), [], set()
+        for first, length in self.candidates(words):
+            places[b" ".join(words[first : first + length]), length].append((first, length))
+        for candidate, own in places.items():
+            if items := self.items_with(*candidate):
+                runs += own
+                item_ids |= items
         return len(words), sorted(item_ids), _spans(text, runs, len(words)) if runs else []
 
-    return scan
+
+def _scanner(shipped: Broadcast, window: int):
+    """A worker keeps a broadcast value between its tasks, and with it the matcher that the first of them built."""
+    kept = shipped.value
+    if "matcher" not in kept:
+        kept["matcher"] = _Matcher(kept["passages"], window)
+    return kept["matcher"].scan
 
 
 def _spans(text: bytes, runs: list[tuple[int, int]], n_words: int) -> list[tuple[int, int, int, int]]:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from airtrust.llm import decontamination
 from airtrust.llm.decontamination import find_contamination
 from tests.builders import frame, rows
 from tests.llm.brute_force import benchmark_hits
@@ -12,8 +13,9 @@ from tests.llm.corpus import assert_passed_through, documents, prose, with_clash
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("automaton_chars", [10**6, 150, 60])
-def test_hits_follow_the_definition_with_one_automaton_or_several(spark, automaton_chars):
+@pytest.mark.parametrize("symbols", [decontamination._SYMBOLS, b"0" * 256], ids=["usual", "one"])
+def test_hits_follow_the_definition_even_if_all_words_share_a_symbol(spark, symbols, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SYMBOLS", symbols)
     draw = random.Random(0)
 
     def babble(words: int) -> str:
@@ -22,7 +24,7 @@ def test_hits_follow_the_definition_with_one_automaton_or_several(spark, automat
     items = [(number, babble(draw.randint(3, 9))) for number in range(12)] + [(20, None), (21, "--")]
     texts = [babble(draw.randrange(150)) for _ in range(60)] + [items[0][1] + prose(1, 200)]
     benchmark = frame(spark, ITEMS, items * 2)
-    found = find_contamination(documents(spark, texts), benchmark, window=4, automaton_chars=automaton_chars)
+    found = find_contamination(documents(spark, texts), benchmark, window=4)
     wanted = [(number, *benchmark_hits(text, items, 4)) for number, text in enumerate(texts)]
     assert rows(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == wanted
     assert {(row[2] > 0, row[4]) for row in wanted} == {(False, False), (True, False), (True, True)}
@@ -46,11 +48,31 @@ def test_a_window_is_found_wherever_it_lies_in_a_long_item_and_one_word_less_is_
     assert [n_hit for _, n_hit in rows(found, "doc_id", "n_hit")] == [window] * len(texts) + [0] * len(shorter)
 
 
-def test_several_automata_keep_repeated_ids_null_ids_and_other_columns_apart(spark):
+def test_a_benchmark_of_ten_million_characters_takes_one_scan_and_no_join(spark):
+    words = "transform(sequence(1, 40), n -> hex(hash(id, n) & 1048575))"
+    benchmark = spark.range(45_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    assert benchmark.selectExpr("sum(length(text))").first()[0] > 10**7
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    leaks = [f"{prose(1, 30)} {text}" for (text,) in rows(benchmark.where("item_id IN (0, 44999)"), "text")]
+    docs = documents(spark, [prose(2, 500), *leaks])
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark).collect()
+    assert sorted((row.n_hit, row.item_ids) for row in found) == [(0, []), (40, ["0"]), (40, ["44999"])]
+    assert read.value == 3
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(docs, benchmark.limit(9), max_benchmark_bytes=1000)
+
+
+def test_repeated_ids_null_ids_and_other_columns_are_kept_apart(spark):
     items = [(number, prose(number, 13)) for number in range(3)]
     made = [(1, items[0][1]), (1, items[0][1]), (1, items[1][1]), (2, None), (None, " ".join(dict(items).values()))]
     docs = with_clashing_columns(documents(spark, made))
-    found = find_contamination(docs, frame(spark, ITEMS, items), automaton_chars=90)
+    found = find_contamination(docs, frame(spark, ITEMS, items))
     assert rows(found, "doc_id", "n_hit", "item_ids") == [
         (None, 39, ["0", "1", "2"]),
         *[(1, 13, ["0"])] * 2,
