@@ -1,23 +1,23 @@
 """Find and redact personal data, with a semi-Markov conditional random field on top of strict patterns.
 
 The patterns catch what a checksum or a rigid form proves. The field adds what takes judgement, such as national
-phone formats, spelled-out addresses, credentials and names after a title. It scores each candidate as a whole, by
-shape, checksums and context. Candidates are the segments that hold a *cue*, so plain prose costs one quick scan.
+phone formats, spelled-out addresses, credentials and names. Every segment of up to seven tokens, anywhere in the text,
+is a candidate, and is scored by its tokens, its context and its form as a whole.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
 from itertools import islice
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.llm.columns import in_batches, utf8, with_fields
 from airtrust.llm.personal_examples import generated_examples
-from airtrust.llm.personal_patterns import Span, digits_of, is_card, is_ip, pattern_spans
-from airtrust.llm.semi_crf import Candidate, SemiCrf, fit_semi_crf
+from airtrust.llm.personal_patterns import Span, pattern_spans
+from airtrust.llm.segment_features import Passage
+from airtrust.llm.segment_search import SegmentSearch
+from airtrust.llm.semi_crf import Entity, SemiCrf, fit_semi_crf
 
 # Every kind, in the order in which spans with one start are listed, and the most tokens that it can have.
 MAX_TOKENS = {
@@ -33,35 +33,11 @@ MAX_TOKENS = {
     "birth_date": 3,
 }
 _LONGEST = max(MAX_TOKENS.values())
-_CONTEXT = 3
 # Training multiplies probabilities along a sequence, so long ones are cut at tokens outside entities.
 _MAX_TRAINING_TOKENS = 40
-
-_TOKEN = re.compile(r"[(\[](?:at|dot|[0-9]{2,4})[)\]]|\+?\w++(?:(?:[-.@:/+']|::|[(\[](?:at|dot)[)\]])\w++)*+|\S")
-# A cue ends on the first character that an entity must cover, or inside that token.
-_CUES = tuple(
-    re.compile(cue)
-    for cue in (
-        r"[0-9@][\w@]*+",
-        r"[(\[]at[)\]]",
-        r" dot [a-z]",
-        r"AKIA\w",
-        r"(?:Mrs?|Ms|Dr|Prof|Dear)\.? \w",
-        r"ame(?: is|:) \w",
-    )
-)
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-class _Token(NamedTuple):
-    start: int
-    end: int
-    word: str
-    shape: str
-    outline: str
-    is_cue: bool
-
-
 def find_personal_data(documents: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     """Add the ``pattern_spans``, all ``personal_spans``, and the ``redacted_text`` with ``[KIND]`` in their place.
 
@@ -72,9 +48,9 @@ def find_personal_data(documents: DataFrame, model: SemiCrf | None = None) -> Da
     nothing, and an empty table stays empty. A text is read whole however long it is, and an added column replaces one
     of the same name.
     """
-    find = partial(_find, model or built_in_recogniser())
+    model = model or built_in_recogniser()
     result = f"struct<pattern_spans:{_SPANS},personal_spans:{_SPANS},redacted_text:string>"
-    found = with_fields(documents, in_batches(lambda: find, result, utf8()))
+    found = with_fields(documents, in_batches(lambda: partial(_find, SegmentSearch(model)), result, utf8()))
     return found.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
@@ -88,46 +64,56 @@ def fit_recogniser(annotated: DataFrame, max_examples: int = 3_000) -> SemiCrf:
     """Fit on rows of ``text`` and ``spans``, as in ``personal_spans``. A text should be a paragraph at most.
 
     At most ``max_examples`` rows, chosen by hash, and as many token sequences from them are used. A null is empty. An
-    entity that is no candidate, having no cue or too many tokens, counts as outside.
+    entity of too many tokens, or one that begins or ends inside a token, counts as outside.
     """
     chosen = annotated.select("text", "spans").orderBy(F.xxhash64("text", "spans")).take(max_examples)
     return _fit(((text or "", [tuple(span) for span in spans or []]) for text, spans in chosen), max_examples)
 
 
 def _fit(examples: Iterable[tuple[str, list[Span]]], max_sequences: int | None = None) -> SemiCrf:
-    def sequences() -> Iterator[tuple]:
-        for text, spans in examples:
-            kinds = {(start, end): kind for kind, start, end in spans}
-            for passage in _passages(text):
-                for tokens in _short_parts(passage, spans):
-                    candidates, entities = list(_candidates(text, tokens)), []
-                    for first, after, _ in candidates:
-                        kind = kinds.get((tokens[first].start, tokens[after - 1].end))
-                        if after - first <= MAX_TOKENS.get(kind, 0) and (not entities or entities[-1][2] <= first):
-                            entities.append((kind, first, after))
-                    yield len(tokens), candidates, entities
-
-    return fit_semi_crf(list(islice(sequences(), max_sequences)), MAX_TOKENS)
-
-
-def _short_parts(tokens: list[_Token], spans: list[Span]) -> Iterator[list[_Token]]:
+    """Only the outlines that some entity has get whole-segment features. Any other is judged by its tokens."""
+    parts = list(islice((part for example in examples for part in _labelled_parts(*example)), max_sequences))
+    outlines = {passage.outline(first, after) for passage, _, _, entities in parts for _, first, after in entities}
+
+    def sequence(passage: Passage, begin: int, end: int, entities: list[Entity]) -> tuple:
+        candidates = [
+            (first - begin, after - begin, passage.features(first, after, passage.outline(first, after) in outlines))
+            for first, after in _segments(begin, end)
+        ]
+        return end - begin, candidates, [(kind, first - begin, after - begin) for kind, first, after in entities]
+
+    return fit_semi_crf([sequence(*part) for part in parts], MAX_TOKENS)
+
+
+def _segments(begin: int, end: int) -> Iterator[tuple[int, int]]:
+    for after in range(begin + 1, end + 1):
+        yield from ((first, after) for first in range(max(after - _LONGEST, begin), after))
+
+
+def _labelled_parts(text: str, spans: list[Span]) -> Iterator[tuple[Passage, int, int, list[Entity]]]:
+    kinds, passage = {(start, end): kind for kind, start, end in spans}, Passage(text)
+    for begin, end in _short_parts(passage, spans):
+        entities = []
+        for first, after in _segments(begin, end):
+            kind = kinds.get(passage.span(first, after))
+            if after - first <= MAX_TOKENS.get(kind, 0) and (not entities or entities[-1][2] <= first):
+                entities.append((kind, first, after))
+        yield passage, begin, end, entities
+
+
+def _short_parts(passage: Passage, spans: list[Span]) -> Iterator[tuple[int, int]]:
     begin = 0
-    for place, token in enumerate(tokens):
-        if place - begin >= _MAX_TRAINING_TOKENS and not any(start < token.start < end for _, start, end in spans):
-            yield tokens[begin:place]
-            begin = place
-    yield tokens[begin:]
+    for number, (place, _) in enumerate(passage.places):
+        if number - begin >= _MAX_TRAINING_TOKENS and not any(start < place < end for _, start, end in spans):
+            yield begin, number
+            begin = number
+    if passage.tokens:
+        yield begin, len(passage.tokens)
 
 
-def _find(model: SemiCrf, data: bytes) -> tuple[list[Span], list[Span], str | None]:
+def _find(search: SegmentSearch, data: bytes) -> tuple[list[Span], list[Span], str | None]:
     text = data.decode(errors="replace")
-    proven, added = [], []
-    for number, tokens in enumerate(_passages(text)):
-        # Every pattern holds a cue, so texts without any need no search.
-        proven = proven if number else pattern_spans(text)
-        for kind, first, after in model.decode(len(tokens), _candidates(text, tokens)):
-            added.append((kind, tokens[first].start, tokens[after - 1].end))
-
+    proven, added = pattern_spans(text), search.entities(text)
     spans, reach = list(proven), 0
     for start, is_added, end, kind in sorted((s, own is added, e, k) for own in (proven, added) for k, s, e in own):
         if not is_added:
@@ -145,69 +131,3 @@ def _redact(text: str, spans: Sequence[Span]) -> str:
             parts += [text[reached:start], f"[{kind.upper()}]"]
         reached = max(reached, end)
     return "".join([*parts, text[reached:]])
-
-
-def _passages(text: str) -> Iterator[list[_Token]]:
-    """The runs of tokens within reach of a cue on their line. All other tokens can only be outside any entity."""
-    cues = sorted({match.end() - 1 for cue in _CUES for match in cue.finditer(text)}, reverse=True)
-    reach = _LONGEST - 1 + _CONTEXT
-    while cues:
-        line_end = text.find("\n", cues[-1])
-        line = _TOKEN.finditer(text, text.rfind("\n", 0, cues[-1]) + 1, len(text) if line_end < 0 else line_end)
-        places, marked, runs = [match.span() for match in line], set(), []
-        for number, (_, end) in enumerate(places):
-            while cues and cues[-1] < end:
-                cues.pop()
-                marked.add(number)
-                first = runs.pop()[0] if runs and runs[-1][1] >= number - reach else max(number - reach, 0)
-                runs.append((first, min(number + reach + 1, len(places))))
-        for first, after in runs:
-            yield [_token(text, *places[number], number in marked) for number in range(first, after)]
-
-
-def _token(text: str, start: int, end: int, is_cue: bool) -> _Token:
-    """The shape keeps the number of digits, as in ``Xx-999``; the outline does not, and has one form for codes."""
-    word = text[start:end]
-    shape = "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word)
-    shape = re.sub(r"([Xx])\1+", r"\1", shape)
-    outline = re.sub(r"(?=[Xx]*9)(?=9*[Xx])[Xx9]+", "c", re.sub("9+", "9", shape[:64]))
-    return _Token(start, end, word.lower() if word.isalpha() else outline, shape[:64], outline, is_cue)
-
-
-def _candidates(text: str, tokens: Sequence[_Token]) -> Iterator[Candidate]:
-    """Every segment of bounded length that holds a cue and no loose punctuation. Features are made only when due."""
-    for after in range(1, len(tokens) + 1):
-        has_cue = False
-        for first in reversed(range(max(after - _LONGEST, 0), after)):
-            token = tokens[first]
-            if token.end - token.start == 1 and not text[token.start].isalnum():
-                break
-            has_cue |= token.is_cue
-            if has_cue:
-                yield first, after, _features(text, tokens, first, after)
-
-
-def _features(text: str, tokens: Sequence[_Token], first: int, after: int) -> list[str]:
-    inside, before = tokens[first:after], tokens[max(first - _CONTEXT, 0) : first]
-    span = text[inside[0].start : inside[-1].end]
-    digits, outline = digits_of(span), " ".join(token.outline for token in inside)
-    size, letters = len(span).bit_length(), any(symbol in outline for symbol in "Xxc")
-    context = re.findall(r"[^\W\d_]+", text[before[0].start : inside[0].start].lower()) if before else []
-    cue = context[-1] if context else ""
-    return [
-        "bias",
-        f"outline={outline}",
-        "shape=" + " ".join(token.shape for token in inside),
-        f"digits={min(len(digits), 24)},letters={letters}",
-        f"size={size},outline={outline}",
-        f"card={is_card(digits) and not letters},digits={len(digits) >= 14}",
-        f"ip={is_ip(span)},colons={min(span.count(':'), 3)},tokens={len(inside) > 1}",
-        f"first={inside[0].shape}",
-        f"prefix={span[:4] if letters else span[0]},size={size}",
-        f"last={inside[-1].word},first={inside[0].outline}",
-        f"before={cue}",
-        f"before={cue},first={inside[0].outline}",
-        f"previous={before[-1].outline if before else ''}",
-        f"next={tokens[after].outline if after < len(tokens) else ''}",
-        "links=" + " ".join(token.word for token in inside[1::2]) + f",tokens={len(inside)}",
-    ]

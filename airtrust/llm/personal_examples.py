@@ -9,9 +9,11 @@ import string
 from collections.abc import Iterator
 
 from airtrust.llm.personal_patterns import Span, digits_of, is_card, is_ip
+from airtrust.llm.segment_features import WORD_CLASSES
 
 # In a format, # is a digit, ^ a hexadecimal digit, ~ a letter or digit, ! a capital or digit, & a number up to 255,
-# * a word and ? a capitalised word. A bar parts alternatives, and {} is where the value stands in its context.
+# * a word, ? a capitalised word, and <class> a capitalised word of that class. A bar parts alternatives, and {} is
+# where the value stands in its context.
 _ANYWHERE = "{}|{}|{},|{}.|({})"
 _KINDS = {
     "email": (
@@ -42,13 +44,21 @@ _KINDS = {
     ),
     "name": ("?|? ?|? ?|? ?-?", "Mr. {}|Mrs. {},|Ms {}|Dr. {} said|Prof. {}.|my name is {}|Dear {},|Name: {}"),
     "address": (
-        "## ? Street|### ? Avenue|# ? Road|#### ? ? Drive|## ? Lane|### ? St|## ? Ave|# ? Rd|### ? Boulevard",
+        "# ? <street>|## ? <street>|### ? <street>|#### ? <street>|## ? ? <street>|#### ? ? <street>",
         f"{_ANYWHERE}|lives at {{}}|send it to {{}},",
     ),
-    "birth_date": ("##/##/19##|19##-##-##|##.##.19##|# ? 19##", "born {}|born on {}|DOB: {}|date of birth: {}"),
+    "birth_date": ("##/##/19##|19##-##-##|##.##.19##|# <month> 19##", "born {}|born on {}|DOB: {}|date of birth: {}"),
 }
 # Keys whose prefix gives them away wherever they stand.
 _PREFIXED_SECRETS = (f"AKIA{'!' * 16}|sk-{'~' * 32}|ghp_{'~' * 36}", f'{_ANYWHERE}|key = {{}}|token: "{{}}"')
+# Passwords may be mere words, but only where one is assigned.
+_PASSWORDS = ("*??|*?|??#|*##|*_*", 'password = {}|password: {}|passwd={}|pwd = {}|password = "{}"|passphrase: {}')
+# Names that need no title, and words in capitals that are none.
+_FULL_NAMES = ("<given> ?|<given> ?|<given> ?|<given> ?-?|<given> <given> ?", f"{_ANYWHERE}|with {{}}|by {{}}|met {{}}")
+_TITLES = (
+    "?|? ?|? ? ?|The ?|? of ?|# ? ?|## ? ?|### ? ?|## ? ? ?|? ## ? ?|? <street>|# <month> 19##|<month> ##|*?|*_*|*-*",
+    f"{_ANYWHERE}|the {{}}|in {{}}|top {{}}|with {{}}|by {{}}|*. {{}}|*.\n{{}}|* = {{}}|*: {{}}",
+)
 # Look-alikes that are nobody's personal data.
 _HARMLESS = (
     "#|##|###|####|19##|20##|######|##########|################|#### #### #### ####|#.#|#.#.#|##.##|#,###,###|##:##"
@@ -57,8 +67,12 @@ _HARMLESS = (
     f"{_ANYWHERE}|{_ANYWHERE}|Version {{}}.|version {{}}|order {{}}|on {{}}|in {{}}|page {{}}|commit {{}}"
     '|at {}|is {}|from {}|"{}"|id = {}|Total: {}',
 )
-_CUES_WITHOUT_NAME = ("*|* *|the *", "name is {}|Dear {}|Dr {}|Mr. {}|Name: {}")
+_CUES_WITHOUT_VALUE = (
+    "*|* *|the *",
+    "name is {}|Dear {}|Dr {}|Mr. {}|Name: {}|password {}|password is {}|secret {}|key {}|token {}|born {}|call {}",
+)
 _FILLERS = "the of and to a in is that for it with as was on by at from this be are".split()
+_PLACEHOLDER = re.compile(r"<(\w+)>|[#^~!&*?]")
 _ALPHABETS = {
     "#": string.digits,
     "^": "0123456789abcdef",
@@ -75,6 +89,8 @@ def generated_examples(per_kind: int = 70, seed: int = 0) -> Iterator[tuple[str,
         return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 10)))
 
     def fill(symbol: re.Match) -> str:
+        if symbol[1]:
+            return draw.choice(WORD_CLASSES[symbol[1]]).title()
         if symbol[0] in _ALPHABETS:
             return draw.choice(_ALPHABETS[symbol[0]])
         return {"&": str(draw.randrange(256)), "*": word(), "?": word().title()}[symbol[0]]
@@ -84,16 +100,17 @@ def generated_examples(per_kind: int = 70, seed: int = 0) -> Iterator[tuple[str,
         return " ".join(choices[: draw.randint(0, 2)])
 
     plans = [(kind, *shapes, per_kind) for kind, shapes in _KINDS.items()]
-    plans += [("secret", *_PREFIXED_SECRETS, per_kind)]
-    plans += [(None, *_HARMLESS, per_kind * len(_KINDS)), (None, *_CUES_WITHOUT_NAME, per_kind)]
+    plans += [("secret", *_PREFIXED_SECRETS, per_kind), ("secret", *_PASSWORDS, per_kind)]
+    plans += [("name", *_FULL_NAMES, 2 * per_kind), (None, *_TITLES, 5 * per_kind)]
+    plans += [(None, *_HARMLESS, per_kind * len(_KINDS)), (None, *_CUES_WITHOUT_VALUE, 2 * per_kind)]
     for kind, formats, contexts, count in plans:
         for _ in range(count):
             shape = draw.choice(formats.split("|"))
             while True:
-                value = re.sub(r"[#^~!&*?]", fill, shape)
+                value = _PLACEHOLDER.sub(fill, shape)
                 if is_card(digits_of(value)) == (kind == "card") and (kind or not is_ip(value)):
                     break
-            before, after = draw.choice(contexts.split("|")).split("{}")
+            before, after = _PLACEHOLDER.sub(fill, draw.choice(contexts.split("|"))).split("{}")
             before = f"{prose()} {before}".lstrip()
-            after = f"{after} {draw.choice(_FILLERS) if kind == 'name' else prose()}".rstrip()
+            after = f"{after} {prose().lower() if kind == 'name' else prose()}".rstrip()
             yield before + value + after, [(kind, len(before), len(before) + len(value))] if kind else []

@@ -60,7 +60,7 @@ def fit_semi_crf(
     examples: Sequence[tuple[int, Sequence[Candidate], Sequence[Entity]]],
     max_tokens: Mapping[str, int],
     steps: int = 40,
-    ridge: float = 0.3,
+    ridge: float = 0.1,
 ) -> SemiCrf:
     """Maximise the conditional likelihood of sequences, each a number of tokens, its candidates and its entities.
 
@@ -91,7 +91,7 @@ def fit_semi_crf(
     truths = np.array(truths)[:, None] == np.arange(1, len(kinds) + 1)
     fits = places[1][:, None] < np.fromiter(max_tokens.values(), int)
     squares = [np.full_like(weights, 1e-3), np.full_like(transitions, 1e-3)]
-    for _ in range(steps):
+    for pace in np.linspace(1.0, 0.1, steps):
         scores = np.stack([np.bincount(owners, column[features]) for column in weights.T], axis=1)
         potentials = np.zeros((lengths.max(), longest, len(examples), len(kinds) + 1))
         potentials[:, 0, :, 0] = np.arange(lengths.max())[:, None] < lengths
@@ -101,9 +101,9 @@ def fit_semi_crf(
         slopes = np.stack([np.bincount(features, column[owners]) for column in errors.T], axis=1)
         gradients = slopes - ridge * weights, true_transitions - expected_transitions - ridge * transitions
         for values, gradient, square in zip((weights, transitions), gradients, squares):
-            square *= 0.9
+            square *= 0.7
             square += gradient**2
-            values += 0.5 * gradient / np.sqrt(square + 1)
+            values += pace * gradient / np.sqrt(square + 0.1)
     return SemiCrf(dict(max_tokens), dict(zip(numbers, weights)), transitions)
 
 
