@@ -19,31 +19,46 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, null and empty texts included. Repeated rows fare alike."""
+    """Drop what the standard policy rejects, null and empty texts included. Repeated rows fare alike.
+
+    A very long text is measured whole.
+    """
     return rule_ledger(docs.select(*COLUMNS)).where(passes(STANDARD)).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group, and one row of a repeated id. Rows without words or id are in no group."""
+    """Keep the smallest id of each group, and one row of a repeated id. Rows without words or id are in no group.
+
+    A very long text is compared by all its shingles.
+    """
     docs = docs.select(*COLUMNS)
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Texts without words stay; repeats fare alike."""
+    """Drop documents of which a twentieth or more is benchmark text. Texts without words stay; repeats fare alike.
+
+    A very long text is scanned to its end, and judged by the same share.
+    """
     found = find_contamination(docs.select(*COLUMNS), load(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data and count those texts' characters anew. Every row stays; null stays null."""
+    """Put placeholders for personal data and count those texts' characters anew. Every row stays; null stays null.
+
+    A very long text is searched and redacted to its end.
+    """
     n_chars = F.when(F.size("personal_spans") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     found = find_personal_data(docs.select(*COLUMNS))
     return found.withColumns({"text": F.col("redacted_text"), "n_chars": n_chars}).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per ``copy`` that the mix takes. Null is a source too, a null text weighs nothing, repeats fare alike."""
+    """One row per ``copy`` that the mix takes. Null is a source too, a null text weighs nothing, repeats fare alike.
+
+    A very long text weighs all its words, and is taken whole or not at all.
+    """
     docs = docs.select(*COLUMNS)
     return mix(docs, source_rates(docs)).select(*COLUMNS, "copy")
 
