@@ -56,6 +56,15 @@ class Folder:
         finally:
             stream.close()
 
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all. False if the name is taken."""
+        if self.holds(name):
+            return False
+        unfinished = f"{name}.{uuid.uuid4().hex}"
+        self.write_text(unfinished, text)
+        system, path = (self / unfinished)._locate()
+        return system.rename(path, (self / name)._locate()[1])
+
     def create_until_exit(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         system, path = self._locate()

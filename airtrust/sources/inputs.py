@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrust.schema import SILVER_SCHEMA
+from airtrust.sources.files import Folder
 
 # The tables in which the archive lists its versions, in the order of their delivery.
 DELIVERIES = ("archive_files", "archive_updates")
@@ -46,9 +47,12 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def location(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.folder}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """A table as it is now."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
 
     def archive(self, deliveries: Sequence[str] = DELIVERIES[:1]) -> DataFrame:
         """The versions that these tables list, each with the number of its ``delivery``."""

@@ -1,5 +1,6 @@
 """Parquet tables that survive a stopped update, and that any Parquet reader can query."""
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -7,10 +8,8 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from airtrust.functions.dates import in_range
-from airtrust.functions.stats import TOLERANCE, is_true
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.ordering import task_rows
 from airtrust.scale.parallel import concurrently, task_count
@@ -19,10 +18,11 @@ from airtrust.sources.files import Folder
 
 _READY = "ready"
 _DONE = "done"
-_ROWS_PER_FILE = 20_000_000
+# Writing streams its rows, so a file may hold this many times what a task would be given to work on.
+_TASKFULS_PER_FILE = 25
 
 
-def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` with their types, null where ``rows`` lacks them."""
     values = dict.fromkeys(schema.names, "NULL") | {name: name for name in rows.columns}
     types = {column.name: column.dataType.simpleString() for column in schema}
@@ -31,7 +31,22 @@ def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimiser knows to be empty."""
-    return _as_declared(spark.range(0).drop("id").limit(0), StructType.fromDDL(schema))
+    return as_declared(spark.range(0).drop("id").limit(0), StructType.fromDDL(schema))
+
+
+def in_file_order(
+    rows: DataFrame,
+    partitions: Sequence[str],
+    sort_by: Sequence[str],
+    sizes: Collection[int],
+    rows_per_file: int | None = None,
+) -> DataFrame:
+    """Arrange the rows of partitions of these ``sizes`` so that each becomes one file, or several if it is large."""
+    rows_per_file = rows_per_file or _TASKFULS_PER_FILE * task_rows(rows.sparkSession)
+    files, order = math.ceil(sum(sizes) / rows_per_file), [*partitions, *sort_by]
+    if max(sizes, default=0) <= 2 * rows_per_file:
+        return rows.repartition(max(task_count(rows.sparkSession), files), *partitions).sortWithinPartitions(*order)
+    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
 @dataclass(eq=False)
@@ -46,6 +61,7 @@ class Table:
     schema: str
     partitions: Mapping[str, Column]
     sort_by: Sequence[str]
+    rows_per_file: int | None = None
 
     @cached_property
     def _struct(self) -> StructType:
@@ -55,76 +71,35 @@ class Table:
     def _empty(self) -> DataFrame:
         return empty_table(self.folder.spark, self.schema).withColumns(dict(self.partitions))
 
-    def read(self, start: date | None = None, end: date | None = None, where: Column | None = None) -> DataFrame:
-        """The rows whose first partition column, a date, lies in the range. Other folders are not even listed.
-
-        ``where`` may also use the partition columns.
-        """
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows whose first partition column, a date, lies in the range. Other folders are not even listed."""
         first = next(iter(self.partitions))
-        names = self._top_folders()
+        names = self.top_folders()
         names = [name for name in names if start is None or name >= f"{first}={start}"]
         names = [name for name in names if end is None or name <= f"{first}={end}"]
-        rows = self._scan(names).where(in_range(F.col(first), start, end))
-        return (rows if where is None else rows.where(where)).select(*self._struct.names)
+        return self.read_named(names)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows that share their first partition column with one of ``keys``, for a job about to update them."""
         self.recover()
         name, expression = next(iter(self.partitions.items()))
         wanted = {f"{name}={value}" for (value,) in keys.select(expression.cast("string")).distinct().collect()}
-        return self._scan(wanted.intersection(self._top_folders())).select(*self._struct.names)
-
-    def read_partitions(self, keys: DataFrame) -> DataFrame:
-        """The rows of just those partitions in which one of ``keys`` falls."""
-        self.recover()
-        return self.read_named(self._partitions_of(keys))
+        return self._scan(wanted.intersection(self.top_folders())).select(*self._struct.names)
 
     def read_named(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of those of the partition folders that exist."""
-        return self._scan_partitions(partitions).select(*self._struct.names)
-
-    def partitions_in(self, top_folders: Collection[str] | None = None) -> list[str]:
-        """The stored partitions that lie in these folders of the first partition column, by default in any."""
-        names = self._top_folders() if top_folders is None else set(self._top_folders()).intersection(top_folders)
-        for column in list(self.partitions)[1:]:
-            names = [f"{name}/{own}" for name in names for own in (self.folder / name).names() if f"{column}=" in own]
-        return sorted(names)
+        """The rows of some partition folders, which must exist."""
+        return self._scan(partitions).select(*self._struct.names)
 
     def is_empty(self) -> bool:
-        return not self._top_folders()
+        return not self.top_folders()
 
-    def overwrite(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
-        """Replace the partitions in which ``rows`` fall, and empty any others in which ``covering`` falls.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions in which ``rows`` fall.
 
         Nothing stored is needed to compute the result, so a stopped call is made good by repeating it.
         """
         self.recover()
-        stale = set() if covering is None or self.is_empty() else self._partitions_of(covering)
-        self._write(self._laid_out(rows), stale)
-
-    def replace_changed(
-        self, rows: DataFrame, keys: Sequence[str], start: date | None = None, end: date | None = None
-    ) -> None:
-        """Make ``rows``, which are unique in ``keys``, the content of a date range. Equal partitions are left alone.
-
-        Sums differ in their last digits from run to run, which is no change.
-        """
-        self.recover()
-        if self.is_empty():
-            self._write(self._laid_out(rows), set())
-            return
-        rows, fresh, stored = self._laid_out(rows), F.col("fresh"), F.col("stored")
-        same = fresh.isNotNull() & stored.isNotNull()
-        for column in self._struct:
-            one, other = fresh[column.name], stored[column.name]
-            close = F.abs(one - other) <= TOLERANCE * F.abs(one) if column.dataType == DoubleType() else F.lit(False)
-            same &= one.eqNullSafe(other) | is_true(close)
-        sides = {"fresh": rows, "stored": self.read(start, end)}
-        fresh, stored = (side.select(*keys, F.struct("*").alias(name)) for name, side in sides.items())
-        differing = fresh.join(stored, list(keys), "full").where(~same).withColumns(dict(self.partitions))
-        changed = materialize(differing.select(*self.partitions).distinct())
-        if names := {name for (name,) in changed.selectExpr(self._partition_name).collect()}:
-            self._write(rows.join(changed, list(self.partitions), "left_semi"), names)
+        self._write(self._laid_out(rows), set())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows that match ``replaced`` (by default ``rows``) on ``keys``.
@@ -137,23 +112,20 @@ class Table:
             self._write(self._laid_out(rows), set())
             return
         replaced = (rows if replaced is None else replaced).select(*keys)
-        touched = self._partitions_of(replaced)
-        if not touched:
-            return
-        kept = join_null_safe(self._scan_partitions(touched), replaced.distinct(), keys, "left_anti")
-        self._stage_and_apply(kept.unionByName(self._laid_out(rows)), touched)
-
-    def regroup(self, top_folders: Collection[str]) -> None:
-        """Move the rows of these folders into the partitions to which this table's expressions now send them."""
-        self.recover()
-        self._stage_and_apply(self._laid_out(self._scan(top_folders)), self.partitions_in(top_folders))
-
-    def _stage_and_apply(self, rows: DataFrame, touched: Collection[str]) -> None:
+        if touched := self._partitions_of(replaced):
+            stored = [name for name in touched if self.folder.holds(name)]
+            kept = join_null_safe(self.read_named(stored), replaced.distinct(), keys, "left_anti")
+            self.rewrite(kept.unionByName(as_declared(rows, self._struct)), stored)
+
+    def rewrite(self, rows: DataFrame, stored: Collection[str]) -> set[str]:
+        """Replace some ``stored`` partitions by rows that may derive from them. Returns the partitions written."""
+        if not stored:
+            return self._write(self._laid_out(rows), set())
         with (self.folder / "_staging").staging(_READY) as staged:
-            rows.write.parquet((staged / "rows").path)
-            staged.write_text("partitions", "\n".join(sorted(touched)))
+            self._laid_out(rows).write.parquet((staged / "rows").path)
+            staged.write_text("partitions", "\n".join(sorted(stored)))
             staged.write_text(_READY, "")
-            self._apply(staged)
+            return self._apply(staged)
 
     def recover(self) -> None:
         """Finish the upsert of an earlier run that stopped after staging its rows."""
@@ -163,29 +135,25 @@ class Table:
                 self._apply(staged)
                 staged.write_text(_DONE, "")
 
-    def _apply(self, staged: Folder) -> None:
+    def _apply(self, staged: Folder) -> set[str]:
         rows = self.folder.spark.read.schema(self._empty.schema).parquet((staged / "rows").path)
-        self._write(rows, set(staged.read_text("partitions").split()))
-
-    def _write(self, rows: DataFrame, stale: set[str]) -> None:
-        sizes, tasks = self._partition_sizes(rows), task_count(self.folder.spark)
-        order = [*self.partitions, *self.sort_by]
-        # Small partitions cost by the file and are dealt out whole. Large ones cost by the row and are cut in ranges.
-        if max(sizes.values(), default=0) <= task_rows(self.folder.spark):
-            spread = rows.repartition(tasks, *self.partitions)
-        else:
-            spread = rows.repartitionByRange(max(tasks, sum(sizes.values()) // _ROWS_PER_FILE), *order)
-        writer = spread.sortWithinPartitions(*order).write.option("partitionOverwriteMode", "dynamic")
+        return self._write(rows, set(staged.read_text("partitions").split()))
+
+    def _write(self, rows: DataFrame, stale: set[str]) -> set[str]:
+        sizes = self._partition_sizes(rows)
+        arranged = in_file_order(rows, list(self.partitions), self.sort_by, sizes.values(), self.rows_per_file)
+        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=list(self.partitions), compression="snappy")
         # A dynamic overwrite skips partitions that get no rows; their new content is an empty file.
         concurrently(self.folder.spark, *[partial(self._clear, name) for name in stale.difference(sizes)])
+        return set(sizes)
 
     def _clear(self, partition: str) -> None:
         if self.folder.holds(partition):
             self._empty.drop(*self.partitions).write.parquet((self.folder / partition).path, mode="overwrite")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return _as_declared(rows, self._struct).withColumns(dict(self.partitions))
+        return as_declared(rows, self._struct).withColumns(dict(self.partitions))
 
     @property
     def _partition_name(self) -> str:
@@ -200,7 +168,8 @@ class Table:
         partitions = laid_out.groupBy(*self.partitions).count()
         return dict(partitions.selectExpr(self._partition_name, "count").collect())
 
-    def _top_folders(self) -> list[str]:
+    def top_folders(self) -> list[str]:
+        """The folders of the first partition column."""
         prefix = f"{next(iter(self.partitions))}="
         return [name for name in self.folder.names() if name.startswith(prefix)]
 
@@ -210,13 +179,6 @@ class Table:
         reader = self.folder.spark.read.schema(self._empty.schema).option("basePath", self.folder.path)
         return reader.parquet(*[(self.folder / name).path for name in sorted(folders)])
 
-    def _scan_partitions(self, names: Collection[str]) -> DataFrame:
-        """A top folder that is wanted whole is given to Spark as one path, which saves listing tasks."""
-        names = set(names)
-        tops = {name: name.partition("/")[0] for name in self.partitions_in({n.partition("/")[0] for n in names})}
-        in_part = {top for name, top in tops.items() if name not in names}
-        return self._scan({name if top in in_part else top for name, top in tops.items() if name in names})
-
 
 def daily_table(folder: Folder, schema: str, sort_by: Sequence[str], day: str = "local_date") -> Table:
     """A table with one partition per day."""
@@ -243,6 +205,6 @@ class Register:
 
     def add(self, rows: DataFrame) -> None:
         """Register the rows whose key is new, and leave the others as they were first recorded."""
-        rows = _as_declared(rows, StructType.fromDDL(self.schema))
+        rows = as_declared(rows, StructType.fromDDL(self.schema))
         if not self.folder.exists() or not (rows := materialize(self.unknown(rows))).isEmpty():
             rows.write.parquet(self.folder.path, mode="append")

@@ -73,7 +73,7 @@ class StateLog:
     def _batches(self, before: float) -> list[str]:
         """The partitions from the last complete one on."""
         complete = max((n for n in map(int, (self.folder / _COMPLETE).names()) if n < before), default=0)
-        return [name for name in self._table.partitions_in() if complete <= int(name.partition("=")[2]) < before]
+        return [name for name in self._table.top_folders() if complete <= int(name.partition("=")[2]) < before]
 
     def read(self, before: float = math.inf, like: DataFrame | None = None) -> DataFrame:
         """The state that the batches ``before`` a number left; with ``like``, only where it matches those rows."""
