@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtrust.functions import parsing
-from airtrust.schema import CANONICAL_UNIT, RAW_COLUMNS, SILVER_SCHEMA
+from airtrust.schema import CANONICAL_UNIT, LOCATION_DAY, RAW_COLUMNS, SILVER_SCHEMA
+
+_UNIT = ["parameter", "unit_spelling"]
 
 
 def rename_to_silver(raw: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def convert_units(rows: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """Convert to the canonical unit. Without a ``factor`` the value and its unit stay as they were sent."""
     factors = unit_factors.select("parameter", F.col("unit").alias("unit_spelling"), "factor")
     sent_unit = parsing.non_empty(F.trim("raw.units"))
-    return rows.join(factors, ["parameter", "unit_spelling"], "left").withColumns(
+    return rows.join(factors, _UNIT, "left").withColumns(
         {
             "value": parsing.finite(F.col("value") * F.coalesce("factor", F.lit(1.0))),
             "unit": F.when(F.col("factor").isNotNull(), CANONICAL_UNIT).otherwise(sent_unit),
@@ -57,6 +59,19 @@ def interpret(raw: DataFrame, unit_factors: DataFrame | None = None) -> DataFram
     return typed if unit_factors is None else convert_units(typed, unit_factors)
 
 
-def conform_measurements(raw: DataFrame, unit_factors: DataFrame) -> DataFrame:
-    """Exactly one silver row for each raw row."""
-    return interpret(raw, unit_factors).select(*StructType.fromDDL(SILVER_SCHEMA).names)
+def conform_measurements(raw: DataFrame, unit_factors: DataFrame, *also: str) -> DataFrame:
+    """Exactly one silver row for each raw row, with any further columns of :func:`interpret` that are named."""
+    return interpret(raw, unit_factors).select(*StructType.fromDDL(SILVER_SCHEMA).names, *also)
+
+
+def conversions(rows: DataFrame) -> DataFrame:
+    """Per location-day, each parameter and unit spelling that it has: the ``factor`` applied, and to how many lines."""
+    used = rows.dropna(subset=_UNIT).groupBy(*LOCATION_DAY, *_UNIT, "factor").agg(F.count("*").alias("lines"))
+    return used.groupBy(*LOCATION_DAY).agg(F.collect_list(F.struct(*_UNIT, "factor", "lines")).alias("conversions"))
+
+
+def outdated_conversions(lineage: DataFrame, unit_factors: DataFrame) -> DataFrame:
+    """The recorded ``conversions`` whose factor has since been added, changed or withdrawn, with the ``new_factor``."""
+    factors = unit_factors.select("parameter", "unit", "factor").toDF(*_UNIT, "new_factor")
+    used = lineage.select(*LOCATION_DAY, "object_key", F.inline("conversions"))
+    return used.join(factors, _UNIT, "left").where("NOT factor <=> new_factor").select(*used.columns, "new_factor")

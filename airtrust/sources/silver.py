@@ -1,37 +1,51 @@
 """The silver zone: all readings in one typed Snappy Parquet table, partitioned by date and location.
 
-A folder for every single location-day would hold a few dozen rows, so a partition holds a few dozen locations,
-chosen by hash and sorted within it. Each day has as many of these buckets as its own size asks for, a power of two,
-and is split further when it outgrows them. A day with n buckets numbers them from n to 2n - 1, so folder names
-alone tell where a location is. Layout::
+A folder for every single location-day would hold a few dozen rows. So a partition holds a range of a day's locations,
+in order, and as many as fill a file of the target size. Every update rewrites just the partitions that it touches and
+cuts those that have outgrown the target. An index of the files tells where a location is without a listing. Layout::
 
     measurements/local_date=<day>/location_bucket=<number>/
-    versions/        the archive versions that have been dealt with
-    changes/<id>/    the location-days of each update, noted before it began
+    index/                    each file's size and range of locations
+    changes/change=<number>/  each update's location-days, with the bronze file and the unit factors behind them
+    versions/                 the archive versions that have been dealt with
+
+An update is noted before it begins and entered in the index when it is done. One that was stopped in between is
+finished as far as it was staged, and its days are indexed anew, before the next begins.
 """
 
-import math
-import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtrust.operators.conform import conform_measurements
+from airtrust.functions.dates import in_range
+from airtrust.functions.expressions import named
+from airtrust.operators.conform import conform_measurements, conversions
 from airtrust.operators.raw_files import current_versions, file_structures, raw_rows, with_delivery
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
+from airtrust.scale.skew import join_spread
 from airtrust.schema import FILE, LOCATION_DAY, SENSOR, SILVER_SCHEMA, VERSION, VERSION_SCHEMA
+from airtrust.sources import location_ranges
+from airtrust.sources.editions import Edition, Editions, months_of
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import location_table
-from airtrust.sources.table import Register, Table
+from airtrust.sources.location_ranges import BUCKET, INDEX, SPLIT_FROM
+from airtrust.sources.table import Register, Table, as_declared, empty_table
+
+FILE_BYTES = 128 * 2**20
 
-_LOCATIONS_PER_BUCKET = 32
-_ROWS_PER_BUCKET = 10_000_000
-_MAX_BUCKETS = 4096
-_CHANGES_SCHEMA = "location_id bigint, local_date date, row_count bigint"
+_CHANGES_SCHEMA = (
+    "location_id bigint, local_date date, row_count bigint, object_key string, "
+    "conversions array<struct<parameter:string, unit_spelling:string, factor:double, lines:bigint>>"
+)
+# A reading is assumed to take so many bytes, until the index has measured more than so many of them.
+_ASSUMED_ROW_BYTES = 12
+_ASSUMED_ROWS = 100_000
+# A slice of more locations is pruned by their lowest and highest id only.
+_MAX_LISTED_LOCATIONS = 1000
 
 
 class RowCountMismatch(RuntimeError):
@@ -40,80 +54,148 @@ class RowCountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class SilverZone:
-    """``buckets`` is the fewest that a new day gets."""
-
     folder: Folder
-    buckets: int = 1
+    file_bytes: int = FILE_BYTES
 
     @property
     def table(self) -> Table:
-        """The table, for reading."""
-        return self._table({})
-
-    def _table(self, buckets: Mapping[date, int]) -> Table:
-        count = F.lit(1)
-        for own in set(buckets.values()) - {1}:
-            days = ", ".join(f"DATE '{day}'" for day in buckets if buckets[day] == own)
-            count = F.when(F.expr(f"local_date IN ({days})"), own).otherwise(count)
-        partitions = {"local_date": F.col("local_date"), "location_bucket": count + F.pmod(_location_hash(), count)}
-        return Table(self.folder / "measurements", SILVER_SCHEMA, partitions, [*SENSOR, "datetime_utc"])
-
-    def _stored_buckets(self, days: Collection[date]) -> dict[date, int]:
-        """The number of buckets of those days that are stored."""
-        table, counts = self.table, {}
-        table.recover()
-        for name in table.partitions_in([f"local_date={day}" for day in days]):
-            day, number = (part.partition("=")[2] for part in name.split("/"))
-            day = date.fromisoformat(day)
-            counts[day] = max(counts.get(day, 1), 2 ** (int(number).bit_length() - 1))
-        return counts
+        """The readings with their ``location_bucket``."""
+        return self._table(None)
+
+    def _table(self, rows_per_file: int | None) -> Table:
+        schema, partitions = f"{SILVER_SCHEMA}, location_bucket int", {name: F.col(name) for name in BUCKET}
+        return Table(self.folder / "measurements", schema, partitions, [*SENSOR, "datetime_utc"], rows_per_file)
+
+    @property
+    def index(self) -> Editions:
+        return Editions(self.folder / "index")
 
     @property
     def versions(self) -> Register:
         return Register(self.folder / "versions", VERSION_SCHEMA, VERSION)
 
-    def changes(self) -> list[str]:
-        """The ids of all updates so far, for tables that are derived from silver and must catch up with it."""
-        return (self.folder / "changes").names()
-
-    def changed_days(self, changes: Sequence[str]) -> DataFrame:
-        paths = [(self.folder / "changes" / change).path for change in changes]
-        return self.folder.spark.read.schema(_CHANGES_SCHEMA).parquet(*paths)
+    @property
+    def last_change(self) -> int:
+        """The number of the newest update, for tables that are derived from silver and must catch up with it."""
+        return max((int(name.partition("=")[2]) for name in (self.folder / "changes").names()), default=0)
+
+    def changes(self, after: int = 0) -> DataFrame:
+        """The location-days of the updates after a numbered one, each with its own number as ``change``."""
+        return self._noted(after).where(F.col("location_id").isNotNull())
+
+    def _noted(self, after: int) -> DataFrame:
+        journal, schema = self.folder / "changes", f"{_CHANGES_SCHEMA}, change int"
+        if not (paths := [(journal / f"change={own}").path for own in range(after + 1, self.last_change + 1)]):
+            return empty_table(journal.spark, schema)
+        return journal.spark.read.schema(schema).option("basePath", journal.path).parquet(*paths)
+
+    def _note(self, days: DataFrame) -> DataFrame:
+        last, schema = self.last_change, empty_table(self.folder.spark, _CHANGES_SCHEMA).schema
+        as_declared(days, schema).write.parquet((self.folder / f"changes/change={last + 1}").path)
+        return self._noted(last)
+
+    def lineage(self) -> DataFrame:
+        """For each location-day that came from a bronze file, its ``object_key`` and the ``conversions`` applied."""
+        finished = self.changes().where(~F.col("change").isin(self.recover().notes.get("stopped", [])))
+        latest = finished.groupBy(*LOCATION_DAY).agg(F.max("change").alias("change"))
+        from_files = finished.where(F.col("object_key").isNotNull())
+        return from_files.join(latest, latest.columns, "left_semi").drop("change")
+
+    def files(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The index: each file of a date range with its size, its rows and its first and last location."""
+        return _files_between(self.recover(), start, end)
+
+    def recover(self) -> Edition:
+        """Finish what a stopped update had staged, and return the index once it describes the files as they are."""
+        index = self.index.open()
+        done, last = index.notes.get("change", 0), self.last_change
+        if done == last:
+            return index
+        self.table.recover()
+        dates = materialize(self._noted(done).select("local_date").distinct())
+        stopped = [*index.notes.get("stopped", []), *range(done + 1, last + 1)]
+        return self._enter(index, self.table.read_around(dates), dates, INDEX.keys_of(dates), stopped=stopped)
+
+    def _enter(
+        self, index: Edition, written: DataFrame, replaced: DataFrame, months: Collection[str], **notes: object
+    ) -> Edition:
+        """Finish an update: index the files behind the ``written`` rows in place of those that match ``replaced``."""
+        draft = index.draft()
+        if months:
+            files = index.read(INDEX, months).join(replaced, replaced.columns, "left_anti")
+            files = files.unionByName(location_ranges.describe_files(written)) if written.inputFiles() else files
+            draft.put(INDEX, files, months)
+        draft.notes.update(notes, change=self.last_change)
+        return draft.commit()
+
+    def _rows_per_file(self, index: Edition) -> int:
+        """How many readings fill a file, to judge by the newest month."""
+        size = rows = 0
+        if newest := index.keys(INDEX)[-1:]:
+            size, rows = index.read(INDEX, newest).agg(F.sum("size_bytes"), F.sum("row_count")).first()
+        return max(self.file_bytes * (rows + _ASSUMED_ROWS) // (size + _ASSUMED_ROWS * _ASSUMED_ROW_BYTES), 1)
 
     def replace_days(self, rows: DataFrame, days: DataFrame | None = None) -> None:
         """Replace whole location-days: those that ``rows`` has, or those in ``days``, with their ``row_count``."""
-        days = rows.groupBy(*LOCATION_DAY).agg(F.count("*").alias("row_count")) if days is None else days
-        change = uuid.uuid4().hex
-        days.select(*LOCATION_DAY, "row_count").write.parquet((self.folder / "changes" / change).path)
-        days = self.changed_days([change])
-
-        loads = dict(days.groupBy("local_date").agg(_load()).collect())
-        stored = self._stored_buckets(loads)
-        table = self._table({day: _power_of_two(max(load, self.buckets)) for day, load in loads.items()} | stored)
-        table.upsert(rows, LOCATION_DAY, replaced=days)
-        if stored:
-            self._split_full_days(table, days, stored)
-
-    def _split_full_days(self, table: Table, days: DataFrame, buckets: Mapping[date, int]) -> None:
-        sizes = table.read_partitions(days).groupBy(*LOCATION_DAY).agg(F.count("*").alias("row_count"))
-        loads = sizes.groupBy("local_date", table.partitions["location_bucket"]).agg(_load().alias("load"))
-        fullest = loads.where(F.col("load") > 2).groupBy("local_date").agg(F.max("load")).collect()
-        grown = {day: _power_of_two(load * buckets[day]) for day, load in fullest if day in buckets}
-        if grown := {day: count for day, count in grown.items() if count > buckets[day]}:
-            self._table(grown).regroup([f"local_date={day}" for day in grown])
+        index = self.recover()
+        days = self._note(_row_counts(rows, LOCATION_DAY) if days is None else days).select(*LOCATION_DAY, "row_count")
+        table = self._table(self._rows_per_file(index))
+        added = dict(days.groupBy("local_date").sum("row_count").collect())
+        files = index.read(INDEX, months_of(added))
+
+        placed = location_ranges.in_buckets(days, files)
+        stored = files.join(placed, BUCKET, "left_semi").groupBy(*BUCKET).sum("row_count").collect()
+        touched = {_partition(day, bucket) for day, bucket, _ in stored}
+        kept = table.read_named(touched).join(days, LOCATION_DAY, "left_anti")
+        rows = as_declared(rows, kept.schema).union(kept).drop("location_bucket")
+        placed = placed.fillna({"location_bucket": 0})
+
+        fullest = max([0, *added.values(), *(size + added[day] for day, _, size in stored)])
+        if fullest < SPLIT_FROM * table.rows_per_file and not any(bucket for _, bucket, _ in stored):
+            rows = rows.withColumn("location_bucket", F.lit(0))
+        else:
+            sizes = placed.unionByName(_row_counts(kept, [*LOCATION_DAY, "location_bucket"]))
+            rows = _in_new_buckets(rows, sizes, files, table.rows_per_file)
+        written = table.rewrite(rows, touched)
+        self._enter(index, table.read_named(written), placed.select(*BUCKET), months_of(added))
+
+    def compact(self, start: date, end: date) -> list[date]:
+        """Cut anew the days of a range whose files are far from the target size, and return them. No row changes.
+
+        Updates never join buckets, so this is for days that corrections have thinned, and after a change of target.
+        """
+        index = self.recover()
+        table, files = self._table(self._rows_per_file(index)), _files_between(index, start, end)
+        load = f"sum(row_count) / {table.rows_per_file}"
+        buckets = files.groupBy(*BUCKET).agg(*named(load=load, shared="min(first_location) < max(last_location)"))
+        ill_cut = "count(*) > 2 * greatest(sum(load), 0.5) OR bool_or(shared AND load > 4)"
+        dates = buckets.groupBy("local_date").agg(*named(ill_cut=ill_cut)).where("ill_cut")
+        stored = buckets.join(dates, "local_date", "left_semi").select(*BUCKET).collect()
+        if not stored:
+            return []
+
+        dates, touched = self._note(dates).select("local_date"), {_partition(*bucket) for bucket in stored}
+        rows = table.read_named(touched).drop("location_bucket")
+        sizes = _row_counts(rows, LOCATION_DAY).withColumn("location_bucket", F.lit(0))
+        written = table.rewrite(_in_new_buckets(rows, sizes, files.limit(0), table.rows_per_file), touched)
+        days = sorted({day for day, _ in stored})
+        self._enter(index, table.read_named(written), dates, months_of(days))
+        return days
 
     def merge_files(self, files: DataFrame, unit_factors: DataFrame) -> None:
         """Conform files, one per location-day, put them in place of their days, and check that no line is lost.
 
         A file without data lines clears its day. One that could not be read, and so has no body, leaves it alone.
+        Files that name their bronze ``object_key`` can be conformed again when the factors change.
         """
-        files = files.where(F.col("body").isNotNull()).select(*FILE, "body")
+        files = files.where(F.col("body").isNotNull()).select(*FILE, "body", *{"object_key"} & set(files.columns))
+        counted = file_structures(files).drop("column_names").withColumnRenamed("file_date", "local_date")
         lines, rows = concurrently(
             self.folder.spark,
-            lambda: materialize(file_structures(files).select(*FILE, "row_count").toDF(*LOCATION_DAY, "row_count")),
-            lambda: materialize(conform_measurements(raw_rows(files), unit_factors)),
+            lambda: materialize(counted),
+            lambda: materialize(conform_measurements(raw_rows(files), unit_factors, "unit_spelling", "factor")),
         )
-        self.replace_days(rows, lines)
+        self.replace_days(rows, lines.join(conversions(rows), LOCATION_DAY, "left"))
 
         stored = self.read_days(lines).groupBy(*LOCATION_DAY).count()
         wrong = lines.join(stored, LOCATION_DAY, "left").where(F.coalesce("count", F.lit(0)) != F.col("row_count"))
@@ -128,38 +210,62 @@ class SilverZone:
 
     def history(self) -> DataFrame:
         """Every reading. This is for the jobs that judge a day by all that came before; others read a slice."""
-        self.table.recover()
-        return self.table.read()
+        self.recover()
+        return self.table.read().drop("location_bucket")
 
     def read_days(self, days: DataFrame) -> DataFrame:
         """The readings of a stored table of location-days. No other partition is opened."""
-        dates = [day for (day,) in days.select("local_date").distinct().collect()]
-        return self._table(self._stored_buckets(dates)).read_partitions(days).join(days, LOCATION_DAY, "left_semi")
+        days = days.select(*LOCATION_DAY)
+        files = self.recover().read(INDEX, INDEX.keys_of(days))
+        return self._read_buckets(location_ranges.in_buckets(days, files)).join(days, LOCATION_DAY, "left_semi")
 
     def read_slice(
         self, locations: DataFrame | Sequence[int] | None = None, start: date | None = None, end: date | None = None
     ) -> DataFrame:
-        """The readings of some locations and days, from only the partitions that can hold them."""
+        """The readings of some locations and days, from only the partitions that can hold them.
+
+        Within a file the locations are in order, so Parquet's own statistics skip most of it. This writes nothing:
+        while an update is unfinished, the index is passed over.
+        """
         if locations is None and (start is None or end is None):
             raise ValueError("a read of silver must name its locations or both ends of a date range")
         if locations is None:
-            return self.table.read(start, end)
-        chosen = location_table(self.folder.spark, locations).select("location_id")
-        hashes = chosen.select(F.pmod(_location_hash(), F.lit(_MAX_BUCKETS))).distinct().collect()
-        counts = [2**level for level in range(_MAX_BUCKETS.bit_length())]
-        buckets = F.col("location_bucket").isin({count + own % count for (own,) in hashes for count in counts})
-        return self.table.read(start, end, buckets).join(chosen, "location_id", "left_semi")
+            return self.table.read(start, end).drop("location_bucket")
+        chosen = location_table(self.folder.spark, locations).select("location_id").dropna()
+        ids = [location for (location,) in chosen.take(_MAX_LISTED_LOCATIONS + 1)]
+        if not ids:
+            return empty_table(self.folder.spark, SILVER_SCHEMA)
+        ranges, is_wanted = [(location, location) for location in ids], F.col("location_id").isin(ids)
+        if len(ids) > _MAX_LISTED_LOCATIONS:
+            ranges = [tuple(chosen.agg(F.min("location_id"), F.max("location_id")).first())]
+            is_wanted = F.col("location_id").between(*ranges[0])
+
+        index = self.index.open()
+        if index.notes.get("change", 0) == self.last_change:
+            rows = self._read_buckets(location_ranges.holding(_files_between(index, start, end), ranges))
+        else:
+            rows = self.table.read(start, end).drop("location_bucket")
+        return rows.where(is_wanted).join(chosen, "location_id", "left_semi")
+
+    def _read_buckets(self, buckets: DataFrame) -> DataFrame:
+        """One name comes to the driver for each file that it is about to plan a scan of."""
+        names = [_partition(*bucket) for bucket in buckets.select(*BUCKET).dropna().distinct().collect()]
+        return self.table.read_named(names).drop("location_bucket")
+
+
+def _partition(day: date, bucket: int) -> str:
+    return f"local_date={day}/location_bucket={bucket}"
 
 
-def _location_hash() -> Column:
-    return F.hash(F.col("location_id").cast("bigint"))
+def _row_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
-def _load() -> Column:
-    """How many buckets some location-days would fill. No bucket can part one location, so it fills one at most."""
-    rows = F.sum(F.least("row_count", F.lit(_ROWS_PER_BUCKET)))
-    return F.greatest(F.count("*") / _LOCATIONS_PER_BUCKET, rows / _ROWS_PER_BUCKET)
+def _files_between(index: Edition, start: date | None, end: date | None) -> DataFrame:
+    return index.read(INDEX, index.keys(INDEX, start, end)).where(in_range(F.col("local_date"), start, end))
 
 
-def _power_of_two(buckets: float) -> int:
-    return min(2 ** math.ceil(math.log2(max(buckets, 1))), _MAX_BUCKETS)
+def _in_new_buckets(rows: DataFrame, sizes: DataFrame, taken: DataFrame, rows_per_file: int) -> DataFrame:
+    plan = materialize(location_ranges.cut_to_size(materialize(sizes), taken, rows_per_file))
+    counts, spread_by = plan.withColumnRenamed("row_count", "count"), ["sensor_id", "datetime_utc", "value"]
+    return join_spread(rows, plan.drop("row_count"), LOCATION_DAY, spread_by, sizes=counts)
