@@ -1,13 +1,18 @@
 """Alerts from one deterministic rule: the fallback that needs no fitted detector."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtrust.functions.expressions import named
 from airtrust.scale.ordering import number_rows
 from airtrust.schema import SCOPED_DAY
 
 ALERT_Z = 3.0
 
+_SPACE = ["scope", "parameter"]
+_BANDS_PER_DOUBLING = 4096
+_PLACE_BITS = 8
+
 
 def direction() -> Column:
     return F.when(F.col("z") > 0, "rise").otherwise("drop").alias("direction")
@@ -23,4 +28,33 @@ def rule_alerts(deviations: DataFrame, alert_z: float = ALERT_Z) -> DataFrame:
 
 def rank_by_deviation(alerts: DataFrame) -> DataFrame:
     """Add ``alert_rank`` within each scope and pollutant, the largest deviation first."""
-    return number_rows(alerts, ["scope", "parameter"], [-F.abs("z"), "scope_id", "local_date"], "alert_rank")
+    return number_rows(alerts, _SPACE, [-F.abs("z"), "scope_id", "local_date"], "alert_rank")
+
+
+def ranks_among(alerts: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The keys of some alerts with the ``alert_rank`` that :func:`rank_by_deviation` gives them among ``everyone``.
+
+    Nothing runs until the result is used. The order is cut into narrow bands of deviation, and those into cells of one
+    deviation and a few places. A rank adds up the earlier bands, the earlier cells, and the place in its own.
+    """
+    place = named(
+        band=f"-floor(log2(1 + abs(z)) * {_BANDS_PER_DOUBLING})",
+        weakness="-abs(z)",
+        places=f"shiftright(scope_id, {_PLACE_BITS})",
+    )
+    band, cell = [*_SPACE, "band"], [*_SPACE, "band", "weakness", "places"]
+    placed, wanted = (rows.select(*SCOPED_DAY, *place) for rows in (everyone, alerts))
+
+    def ahead_of_each(part: list[str], within: list[str], name: str) -> DataFrame:
+        earlier = Window.partitionBy(*within).orderBy(*part[len(within) :])
+        return placed.groupBy(*part).count().select(*part, (F.sum("count").over(earlier) - F.col("count")).alias(name))
+
+    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy("scope_id", "local_date"))
+    return (
+        placed.join(wanted, cell, "left_semi")
+        .withColumn("in_cell", in_cell)
+        .join(wanted, SCOPED_DAY, "left_semi")
+        .join(ahead_of_each(cell, band, "in_earlier_cells"), cell)
+        .join(ahead_of_each(band, _SPACE, "in_earlier_bands"), band)
+        .select(*SCOPED_DAY, *named(alert_rank="in_earlier_bands + in_earlier_cells + in_cell"))
+    )

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import streak
+from airtrust.functions.expressions import named
 from airtrust.functions.stats import or_zero
 from airtrust.operators.fusion import ESCALATED, QUARANTINED
+from airtrust.operators.health import DRIFT_REASON, OUTAGE_REASON
 from airtrust.operators.levels import with_region
 from airtrust.scale.ordering import number_rows
 from airtrust.scale.scratch import materialize
-from airtrust.schema import SCOPED_DAY, SERIES
+from airtrust.schema import LOCATION_DAY, SCOPED_DAY, SERIES, STATION_DAY
 
 ACTIVE_DAYS = 7
 
@@ -92,11 +94,53 @@ def station_map(
     )
 
 
-def with_alert_statuses(health: DataFrame, fused: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add to each station-day the ``station_status`` and ``region_status`` of its alerts, null without one."""
+def with_alerts(health: DataFrame, fused: DataFrame, stations: DataFrame, **facts: str) -> DataFrame:
+    """Add ``station_<fact>`` and ``region_<fact>``: SQL over the two alerts of each station-day, null without one."""
     rows = with_region(health, stations)
     for scope, place in (("station", "location_id"), ("region", "region_id")):
-        keys = [place, "parameter", "local_date"]
-        alerts = fused.where(F.col("scope") == scope).select("scope_id", *keys[1:], "status")
-        rows = rows.join(alerts.toDF(*keys, f"{scope}_status"), keys, "left")
-    return rows.select(*health.columns, "station_status", "region_status")
+        own = named(**{place: "scope_id"}, **{f"{scope}_{name}": fact for name, fact in facts.items()})
+        alerts = fused.where(F.col("scope") == scope).select("parameter", "local_date", *own)
+        rows = rows.join(alerts, [place, "parameter", "local_date"], "left")
+    return rows.select(*health.columns, *[f"{scope}_{name}" for scope in ("station", "region") for name in facts])
+
+
+def health_overview(incidents: DataFrame, fused: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station-day's counts, longest run and reasons, with the statuses of its station's and its region's alert."""
+    health = incidents.select(*STATION_DAY, "readings_received", "readings_expected", "max_stuck_run", "reasons")
+    return with_alerts(health, fused, stations, status="status")
+
+
+def overview_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of two overviews that were ``added``, ``revised`` or ``removed``, with their last values."""
+    values = F.struct(*after.drop(*STATION_DAY).columns)
+    old, new = before.select(*STATION_DAY, values.alias("old")), after.select(*STATION_DAY, values.alias("new"))
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'revised' END"
+    differing = old.join(new, STATION_DAY, "full").where("NOT old <=> new")
+    described = differing.select(*STATION_DAY, *named(change=change, last="coalesce(new, old)"))
+    return described.select(*STATION_DAY, "change", "last.*")
+
+
+def signal_report(incidents: DataFrame, fused: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station-day's signals and alerts, and how many of those are ``newly_held``: by an outage or drift alone."""
+    other_reasons = f"array_except(reasons, array('{OUTAGE_REASON}', '{DRIFT_REASON}'))"
+    held = f"bigint(status = '{QUARANTINED}' AND size(reasons) > 0 AND size({other_reasons}) = 0)"
+    health = incidents.select(*STATION_DAY, "reasons", "codes", "is_incident")
+    report = with_alerts(health, fused, stations, status="status", trust="trust_score", held=held)
+    newly_held = or_zero("station_held") + or_zero("region_held")
+    return report.withColumn("newly_held", newly_held).drop("station_held", "region_held")
+
+
+def reconform_report(readings: DataFrame, outdated: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What new unit factors did to each station-day of some readings, from two :func:`health_overview` tables.
+
+    ``converted`` counts its lines that had ``outdated`` conversions. ``file_affected`` says whether its file had any.
+    """
+    report = readings.groupBy(*STATION_DAY).agg(*named(readings="count(*)", max_value="max(value)"))
+    report = report.join(outdated.groupBy(*LOCATION_DAY).agg(F.lit(True).alias("file_affected")), LOCATION_DAY, "left")
+    report = report.join(outdated.groupBy(*STATION_DAY).agg(F.sum("lines").alias("converted")), STATION_DAY, "left")
+    for when, overview in (("before", before), ("after", after)):
+        own = named(**{f"reasons_{when}": "reasons", f"status_{when}": "station_status"})
+        report = report.join(overview.select(*STATION_DAY, *own), STATION_DAY, "left")
+    verdicts = ["reasons_before", "reasons_after", "status_before", "status_after"]
+    report = report.fillna({"file_affected": False, "converted": 0})
+    return report.select(*STATION_DAY, "file_affected", "readings", "converted", "max_value", *verdicts)

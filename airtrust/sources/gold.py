@@ -1,141 +1,238 @@
-"""The gold zone: the three result tables that SQL and dashboards read, each partitioned by ``local_date``.
+"""The gold zone: the result tables that SQL and dashboards read, published together in numbered editions.
 
     quality_incidents   every station-day with its metrics and verdict, healthy ones included
     scored_alerts       the ranked alerts; with the detector ensemble, every scored point
     fused_alerts        the alerts with trust score and status; those that lapsed stay, marked ``withdrawn``
 
-``conformance_incidents`` holds the faults found in raw files, once that check has been run.
+A reader sees all three as one publish left them, wherever a later one stands or stops. ``conformance_incidents`` holds
+the faults found in raw files, once that check has been run, and ``run_changes`` what each dated run added or revised.
 
-The columns are the same with rules and with models, and null where they do not apply.
+The columns are the same with rules and with models, and null where they do not apply. Rule alerts are ranked over all
+days, so one new alert moves the rank of many old ones. Their ranks are therefore not stored with them. They are
+resolved on reading from ``rank_keys``, a narrow table with a partition per month.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import in_range
-from airtrust.functions.stats import TOLERANCE, is_true
-from airtrust.operators import fusion
+from airtrust.operators import fusion, serving
+from airtrust.operators.alerts import ranks_among
 from airtrust.scale.parallel import concurrently
-from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY, SERIES, STATION_DAY
+from airtrust.sources.bounded_sql import select_from
 from airtrust.sources.cards import Card
+from airtrust.sources.editions import Draft, Edition, Editions, Layout, months_of
 from airtrust.sources.files import Folder
-from airtrust.sources.table import Table, daily_table, empty_table
+from airtrust.sources.table import as_declared
 
 _ALERT_KEY = "scope string, scope_id bigint, parameter string, local_date date"
-_INCIDENTS_SCHEMA = (
-    "location_id bigint, parameter string, local_date date, readings_received bigint, readings_expected double, "
-    "missing_rate double, null_rate double, negative_count bigint, max_stuck_run bigint, value_variance double, "
-    "file_lateness_hours double, schema_changed boolean, foreign_units bigint, anomaly_score double, "
-    "reasons array<string>, is_incident boolean"
+_ALERT_ORDER = ["scope", "scope_id", "parameter"]
+_HEALTH_KEY = "location_id bigint, parameter string, local_date date"
+
+INCIDENTS = Layout(
+    "quality_incidents",
+    f"{_HEALTH_KEY}, readings_received bigint, readings_expected double, missing_rate double, null_rate double, "
+    "negative_count bigint, max_stuck_run bigint, value_variance double, file_lateness_hours double, "
+    "schema_changed boolean, foreign_units bigint, anomaly_score double, reasons array<string>, codes array<string>, "
+    "is_incident boolean",
+    SERIES,
 )
-_ALERTS_SCHEMA = (
+SCORED = Layout(
+    "scored_alerts",
     f"{_ALERT_KEY}, level double, z double, rate double, agreement double, coherence double, comovement boolean, "
     "direction string, forest_score double, forest_flag boolean, lof double, dbscan_role string, "
-    "dbscan_noise boolean, votes int, is_alert boolean, alert_rank bigint"
+    "dbscan_noise boolean, votes int, is_alert boolean, alert_rank bigint",
+    _ALERT_ORDER,
 )
-_FUSED_SCHEMA = (
+FUSED = Layout(
+    "fused_alerts",
     f"{_ALERT_KEY}, z double, contributors bigint, incidents bigint, reasons array<string>, status string, "
-    "trust_score double, withdrawn boolean"
+    "trust_score double, withdrawn boolean",
+    _ALERT_ORDER,
 )
-_CONFORMANCE_SCHEMA = (
-    "location_id bigint, parameter string, local_date date, code string, signals array<string>, "
-    "rule_flagged boolean, alerts_held bigint, newly_held bigint"
+CONFORMANCE = Layout(
+    "conformance_incidents",
+    f"{_HEALTH_KEY}, code string, signals array<string>, rule_flagged boolean, alerts_held bigint, newly_held bigint",
+    SERIES,
+)
+RANK_KEYS = Layout.monthly("rank_keys", f"{_ALERT_KEY}, z double", ["scope", "parameter", "z"])
+RUN_CHANGES = Layout(
+    "run_changes",
+    f"run_date date, edition bigint, {_HEALTH_KEY}, change string, readings_received bigint, readings_expected double, "
+    "max_stuck_run bigint, reasons array<string>, station_status string, region_status string",
+    STATION_DAY,
+    "run_date",
 )
-# The leaves of a plan that read nothing stored.
-_SELF_CONTAINED = {"Range", "LocalRelation", "OneRowRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
-
-
-class UnboundedRead(ValueError):
-    """A statement reads something other than the tables of its date range and the dimensions that it was given."""
 
 
 class UnfusedAlerts(RuntimeError):
     """An alert was about to be published without a trust score."""
 
 
+@dataclass(frozen=True)
+class GoldTable:
+    zone: "GoldZone"
+    layout: Layout
+
+    @property
+    def folder(self) -> Folder:
+        return self.zone.folder / self.layout.name
+
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows of a date range. Other days are not even listed."""
+        edition = self.zone.edition()
+        rows = edition.read(self.layout, edition.keys(self.layout, start, end))
+        return _with_ranks(rows, edition) if self.layout is SCORED else rows
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Publish an edition in which only this table differs, on the days that ``rows`` has."""
+        draft = self.zone.edition().draft()
+        draft.put(self.layout, rows)
+        _index_ranks(draft, rows)
+        draft.commit()
+
+
 @dataclass(frozen=True)
 class GoldZone:
-    """Its writers read their input more than once, so pass them stored tables."""
+    """Each read takes the newest edition, unless the zone is pinned to the one with this ``number``.
+
+    ``on_stored`` is told the name of each table that a publish has stored. Writers read their input more than once, so
+    pass them stored tables.
+    """
 
     folder: Folder
+    number: int | None = None
+    on_stored: Callable[[str], None] = lambda table: None
+
+    def edition(self) -> Edition:
+        return Editions(self.folder).open(self.number)
+
+    def pinned(self) -> "GoldZone":
+        """Gold as it is now, for as many reads as needed, whatever is published meanwhile."""
+        return self if self.number is not None else replace(self, number=Editions(self.folder).latest)
+
+    @property
+    def quality_incidents(self) -> GoldTable:
+        return GoldTable(self, INCIDENTS)
 
     @property
-    def quality_incidents(self) -> Table:
-        return daily_table(self.folder / "quality_incidents", _INCIDENTS_SCHEMA, SERIES)
+    def scored_alerts(self) -> GoldTable:
+        return GoldTable(self, SCORED)
 
     @property
-    def scored_alerts(self) -> Table:
-        return daily_table(self.folder / "scored_alerts", _ALERTS_SCHEMA, ["scope", "scope_id", "parameter"])
+    def fused_alerts(self) -> GoldTable:
+        return GoldTable(self, FUSED)
 
     @property
-    def fused_alerts(self) -> Table:
-        return daily_table(self.folder / "fused_alerts", _FUSED_SCHEMA, ["scope", "scope_id", "parameter"])
+    def conformance_incidents(self) -> GoldTable:
+        return GoldTable(self, CONFORMANCE)
 
     @property
-    def conformance_incidents(self) -> Table:
-        return daily_table(self.folder / "conformance_incidents", _CONFORMANCE_SCHEMA, SERIES)
+    def run_changes(self) -> GoldTable:
+        return GoldTable(self, RUN_CHANGES)
 
     def standing_alerts(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The fused alerts that have not been withdrawn, quarantined ones included."""
         return self.fused_alerts.read(start, end).where(~F.col("withdrawn")).drop("withdrawn")
 
+    def health_overview(self, stations: DataFrame) -> DataFrame:
+        """Every station-day in brief, with the statuses of its standing alerts."""
+        return _overview(self.edition(), None, stations)
+
     def publish(
         self, incidents: DataFrame, alerts: DataFrame, fused: DataFrame, days: tuple[date, date] | None = None
     ) -> None:
-        """Replace all three tables for an inclusive range of ``days``, or for all. Only changed days are written."""
-        if days:
-            in_days = in_range(F.col("local_date"), *days)
-            incidents, alerts, fused = incidents.where(in_days), alerts.where(in_days), fused.where(in_days)
+        """Replace all three tables at once, for an inclusive range of ``days`` or for all."""
+        start, end = days or (None, None)
+        own = (rows.where(in_range(F.col("local_date"), start, end)) for rows in (incidents, alerts, fused))
+        self.stage(*own, self.days(start, end)).commit()
+
+    def days(self, start: date | None = None, end: date | None = None) -> set[date]:
+        """The days of a range on which any of the three tables has rows."""
+        edition = self.edition()
+        return {date.fromisoformat(day) for own in (INCIDENTS, SCORED, FUSED) for day in edition.keys(own, start, end)}
+
+    def days_changed_since(self, number: int) -> set[date]:
+        """The days on which any of the three tables was rewritten after an edition."""
+        changed = self.edition().changed_since(Editions(self.folder).open(number), INCIDENTS, SCORED, FUSED)
+        return set(map(date.fromisoformat, changed))
+
+    def stage(self, incidents: DataFrame, alerts: DataFrame, fused: DataFrame, days: Collection[date]) -> Draft:
+        """Store what differs between these rows and gold's ``days``. No reader sees it until the draft is committed.
+
+        The rows must lie on those days, or on days that gold does not have yet.
+        """
         if "is_alert" not in alerts.columns:
             alerts = alerts.withColumn("is_alert", F.lit(True))
         if example := alerts.where("is_alert").join(fused, SCOPED_DAY, "left_anti").select(*SCOPED_DAY).first():
             raise UnfusedAlerts(f"not every scored alert is among the fused alerts, for example {example.asDict()}")
-
-        concurrently(
-            self.folder.spark,
-            lambda: self.quality_incidents.replace_changed(incidents, STATION_DAY, *(days or ())),
-            lambda: self.scored_alerts.replace_changed(alerts, SCOPED_DAY, *(days or ())),
-            lambda: self.upsert_fused(fused, days),
-        )
-
-    def upsert_fused(
-        self, fused: DataFrame, days: tuple[date, date] | None = None, within: DataFrame | None = None
+        draft = self.edition().draft()
+
+        def store_health() -> None:
+            draft.replace_changed(INCIDENTS, incidents, STATION_DAY, days)
+            self.on_stored(INCIDENTS.name)
+
+        def store_alerts() -> None:
+            draft.replace_changed(SCORED, alerts, SCOPED_DAY, days)
+            self.on_stored(SCORED.name)
+            steps = lambda: _index_ranks(draft, alerts), lambda: self._store_fused(draft, fused, days)
+            concurrently(self.folder.spark, *steps)
+            self.on_stored(FUSED.name)
+
+        concurrently(self.folder.spark, store_health, store_alerts)
+        return draft
+
+    def upsert_fused(self, fused: DataFrame, within: DataFrame | None = None) -> None:
+        """Publish ``fused`` alone as the standing alerts: all of them, or those of the keys in ``within``."""
+        draft = self.edition().draft()
+        self._store_fused(draft, fused, None, within)
+        draft.commit()
+
+    def _store_fused(
+        self, draft: Draft, fused: DataFrame, days: Collection[date] | None, within: DataFrame | None = None
     ) -> None:
-        """Make ``fused`` the standing alerts: of these ``days`` if given, and of the keys in ``within`` if given.
-
-        A stored alert that is no longer raised is kept and marked as withdrawn, since someone may have acted on
-        it. Only days on which something changed are rewritten, so repeating a call touches no file.
-        """
-        table = self.fused_alerts
-        fresh = fused.select(*SCOPED_DAY, "z", *fusion.VERDICT, F.lit(False).alias("withdrawn"))
+        """An alert that is no longer raised is kept and marked as withdrawn, since someone may have acted on it."""
         self.fusion_card()
-        table.recover()
-        if not table.is_empty():
-            stored = table.read(*(days or ()))
-            stored = stored if within is None else stored.join(within, within.columns, "left_semi")
-            fresh = materialize(_changed_alerts(stored, fresh))
-        table.upsert(fresh, SCOPED_DAY)
+        rows = fused.select(*SCOPED_DAY, "z", *fusion.VERDICT, F.lit(False).alias("withdrawn"))
+        lapsed = draft.read(FUSED, days).join(rows, SCOPED_DAY, "left_anti")
+        if within is not None:
+            rows = rows.unionByName(lapsed.join(within, within.columns, "left_anti"))
+            lapsed = lapsed.join(within, within.columns, "left_semi")
+        draft.replace_changed(FUSED, rows.unionByName(lapsed.withColumn("withdrawn", F.lit(True))), SCOPED_DAY, days)
+
+    @staticmethod
+    def log_changes(draft: Draft, stations: DataFrame, run_date: date) -> None:
+        """Add to a draft the station-days that it adds, revises or removes, so that gold and its log never disagree."""
+        if not (days := draft.changed_since(draft.base, INCIDENTS, FUSED)):
+            return
+        before, after = (_overview(edition, days, stations) for edition in (draft.base, draft))
+        run = {"run_date": F.lit(run_date), "edition": F.lit(draft.number)}
+        changes = serving.overview_changes(before, after).withColumns(run)
+        draft.put(RUN_CHANGES, draft.read(RUN_CHANGES, [run_date]).unionByName(changes), [run_date])
 
     def fusion_card(self) -> Card:
         """The document that states the trust function, and to which the evidence for its threshold is added."""
         card = Card(self.folder, "Trust score", "trust_score.md")
-        if not self.folder.holds(card.file_name):
+        if not self.folder.holds(card.file_name) or "## Reason weights" not in card.read():
             card.record_text("Function and threshold", fusion.TRUST_FUNCTION)
+            card.record_text("Outages and drift", fusion.OUTAGES_AND_DRIFT)
             card.record_facts("Reason weights", fusion.REASON_WEIGHTS)
         return card
 
     def tables(self, start: date, end: date) -> dict[str, DataFrame]:
-        """The tables by their SQL names, for an inclusive date range; withdrawn alerts have a name of their own."""
+        """One edition's tables by their SQL names, for an inclusive date range; withdrawn alerts have their own."""
         if start is None or end is None or start > end:
             raise ValueError("a read of gold needs a date range whose start is not after its end")
-        fused = self.fused_alerts.read(start, end)
+        gold = self.pinned()
+        fused = gold.fused_alerts.read(start, end)
         return {
-            "quality_incidents": self.quality_incidents.read(start, end),
-            "scored_alerts": self.scored_alerts.read(start, end),
+            "quality_incidents": gold.quality_incidents.read(start, end),
+            "scored_alerts": gold.scored_alerts.read(start, end),
             "fused_alerts": fused.where(~F.col("withdrawn")).drop("withdrawn"),
             "withdrawn_alerts": fused.where("withdrawn").drop("withdrawn"),
         }
@@ -148,35 +245,28 @@ class GoldZone:
     def sql(self, query: str, start: date, end: date, **dimensions: DataFrame) -> DataFrame:
         """Answer one SELECT over the tables, which hold only the days of the range whatever the query says.
 
-        It may also use the named ``dimensions``. It is nested in a query of ours, so it cannot be a command. It is
-        first tried on empty stand-ins: whatever it then still reads, by path or through a view, gets it refused.
+        It may also use the named ``dimensions``, and nothing else.
         """
-        spark, tables = self.folder.spark, {**dimensions, **self.tables(start, end)}
-        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-        nested = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        statement = f"WITH {names} SELECT * FROM (\n{nested}\n)"
-        stand_ins = {name: empty_table(spark, rows.schema.toDDL()) for name, rows in tables.items()}
-        if not _leaves(spark.sql(statement, **stand_ins)) <= _SELF_CONTAINED:
-            raise UnboundedRead(f"a statement may read only {', '.join(tables)}")
-        return spark.sql(statement, **tables)
-
-
-def _leaves(rows: DataFrame) -> set[str]:
-    """The kinds of source in a query and all its subqueries."""
-
-    def items(sequence) -> list:
-        return [sequence.apply(position) for position in range(sequence.size())]
-
-    plan = rows._jdf.queryExecution().analyzed()
-    return {leaf.nodeName() for part in (plan, *items(plan.subqueriesAll())) for leaf in items(part.collectLeaves())}
-
-
-def _changed_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh alerts that differ from the stored ones, and the stored ones that have just lapsed."""
-    judgement = ["contributors", "incidents", "reasons", "status", "withdrawn"]
-    old = stored.select(*SCOPED_DAY, F.struct(*judgement).alias("judgement"), F.struct("z", "trust_score").alias("old"))
-    same = F.struct(*judgement) == F.col("judgement")
-    for number in ("z", "trust_score"):
-        same &= F.abs(F.col(number) - F.col("old")[number]) <= TOLERANCE * F.abs(number)
-    lapsed = stored.where(~F.col("withdrawn")).join(fresh, SCOPED_DAY, "left_anti").withColumn("withdrawn", F.lit(True))
-    return fresh.join(old, SCOPED_DAY, "left").where(~is_true(same)).select(*fresh.columns).unionByName(lapsed)
+        return select_from(self.folder.spark, query, {**dimensions, **self.tables(start, end)})
+
+
+def _overview(edition: Edition, days: Collection[str] | None, stations: DataFrame) -> DataFrame:
+    standing = edition.read(FUSED, days).where(~F.col("withdrawn"))
+    return serving.health_overview(edition.read(INCIDENTS, days), standing, stations)
+
+
+def _index_ranks(draft: Draft, alerts: DataFrame) -> None:
+    """Enter the alerts of the days that a draft has rewritten, unless a model has given them a rank of its own."""
+    if days := draft.changed_since(draft.base, SCORED):
+        rewritten, months = SCORED.key().isin(days), months_of(days)
+        fresh = as_declared(alerts, SCORED.struct).where(rewritten & F.col("alert_rank").isNull())
+        kept = draft.read(RANK_KEYS, months).where(~rewritten)
+        draft.put(RANK_KEYS, kept.union(fresh.select(*kept.columns)), months)
+
+
+def _with_ranks(alerts: DataFrame, edition: Edition) -> DataFrame:
+    """A query that does not use ``alert_rank`` does not pay for it: the optimiser drops the join."""
+    ranks = ranks_among(alerts.where("alert_rank IS NULL"), edition.read(RANK_KEYS))
+    ranks = ranks.groupBy(*SCOPED_DAY).agg(F.min("alert_rank").alias("resolved"))
+    ranked = alerts.join(ranks, SCOPED_DAY, "left").withColumn("alert_rank", F.coalesce("alert_rank", "resolved"))
+    return ranked.select(*alerts.columns)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from airtrust.operators.raw_files import current_versions
 from airtrust.sources import silver as silver_module
+from airtrust.sources.bounded_sql import UnboundedRead
 from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.files import Folder
-from airtrust.sources.gold import GoldZone, UnboundedRead, UnfusedAlerts
+from airtrust.sources.gold import GoldZone, UnfusedAlerts
 from airtrust.sources.silver import RowCountMismatch, SilverZone
 from airtrust.sources.table import Register, Table
 from tests.builders import at, day, frame, readings, rows, version
@@ -94,8 +95,8 @@ def test_empty_and_damaged_files_do_not_stop_a_scan(spark, folder):
 
 @pytest.fixture
 def silver(spark, folder):
-    """Stations 1 to 6 on days 1 and 2, and station 1 alone on day 3."""
-    zone = SilverZone(folder, buckets=2)
+    """Stations 1 to 6 on days 1 and 2, in two buckets, and station 1 alone on day 3."""
+    zone = SilverZone(folder, file_bytes=40)
     made = [row for location in range(1, 7) for n in (1, 2) for row in readings(n, [n], location_id=location)]
     zone.replace_days(frame(spark, "measurements", made + readings(3, [3])))
     return zone
@@ -151,7 +152,7 @@ def test_a_file_damaged_in_bronze_leaves_its_day_alone_and_is_fetched_anew(spark
 
 
 def test_a_day_gets_more_buckets_as_it_grows_so_a_location_stays_a_small_share(spark, folder):
-    zone = SilverZone(folder)
+    zone = SilverZone(folder, file_bytes=400)
     zone.replace_days(frame(spark, "measurements", readings(1, [0], location_id=0)))
     made = [row for location in range(1, 500) for n in (1, 2) for row in readings(n, [location], location_id=location)]
     zone.replace_days(frame(spark, "measurements", made))
@@ -172,12 +173,10 @@ def test_a_lost_line_is_noticed(spark, silver, monkeypatch):
 
 
 def test_a_slice_reads_only_its_partitions_and_must_be_bounded(silver):
-    reopened = SilverZone(silver.folder, buckets=64)
+    reopened = SilverZone(silver.folder)
     chosen = reopened.read_slice([2, 2, 99], day(2), day(9))
     assert rows(chosen, "location_id", "local_date") == [(2, day(2))]
-    assert not any("2024-01-01" in path for path in chosen.inputFiles())
-    scan = chosen._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    assert "location_bucket" in scan.partitionFilters().toString()
+    assert [Path(path).parts[-3:-1] for path in chosen.inputFiles()] == [("local_date=2024-01-02", "location_bucket=0")]
     for unbounded in ({}, {"start": day(1)}):
         with pytest.raises(ValueError):
             reopened.read_slice(**unbounded)
