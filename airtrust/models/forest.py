@@ -47,21 +47,31 @@ class Forests:
         cls, points: DataFrame, keys: Sequence[str], sizes: Mapping[str, int], settings: ForestSettings
     ) -> "Forests":
         """Fit on rows of ``space`` and ``coords`` that are unique in ``keys``; ``sizes`` counts each space's rows."""
+        forests = cls.grow(points, keys, sizes, settings)
+        scores = points.select("space", forests.score().alias("score"))
+        is_read_often = max(sizes.values(), default=0) > task_rows(points.sparkSession)
+        return forests.calibrated(materialize(scores) if is_read_often else scores, "score", sizes, settings)
+
+    @classmethod
+    def grow(
+        cls, points: DataFrame, keys: Sequence[str], sizes: Mapping[str, int], settings: ForestSettings
+    ) -> "Forests":
+        """The first half of :meth:`fit`, for a job that stores the scores anyway. Thresholds rest on the samples."""
         pool = settings.trees * settings.sample_size
         draw = F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.lit(2**53)) / 2**53
         drawn = points.select("space", "coords", draw.alias("draw")).where(F.col("draw") * per_space(sizes) < pool)
         grown = drawn.groupBy("space").applyInArrow(lambda sample: _fit_space(sample, settings), SCHEMA)
-        forests = cls(grown.toArrow().sort_by("space"))
+        return cls(grown.toArrow().sort_by("space"))
+
+    def calibrated(
+        self, scored: DataFrame, score: str, sizes: Mapping[str, int], settings: ForestSettings
+    ) -> "Forests":
+        """With each threshold taken from the exact distribution of a ``score`` column over all training points."""
         # The task that grew a small space's forest had all its points, and so has found its threshold already.
-        sampled = [name for name, size in sizes.items() if size > pool]
+        sampled = [name for name, size in sizes.items() if size > settings.trees * settings.sample_size]
         if not sampled:
-            return forests
-        scores = points.where(F.col("space").isin(sampled)).select("space", forests.score().alias("value"))
-        is_read_often = max(sizes.values()) > task_rows(points.sparkSession)
-        return forests._calibrated(materialize(scores) if is_read_often else scores, settings)
-
-    def _calibrated(self, scores: DataFrame, settings: ForestSettings) -> "Forests":
-        """With the thresholds of some spaces taken from the exact distribution of all their scores."""
+            return self
+        scores = scored.where(F.col("space").isin(sampled)).select("space", F.col(score).alias("value"))
         values = value_distribution(scores, ["space"], {"n": F.lit(1)})
         flagged = (F.col("n_total") - F.col("n_upto") + F.col("n")) / F.col("n_total")
         choice = F.struct("value", flagged.alias("flagged"))

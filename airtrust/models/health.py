@@ -13,6 +13,7 @@ from airtrust.functions.stats import clamp, or_zero
 from airtrust.models import store
 from airtrust.models.forest import Forests, ForestSettings
 from airtrust.models.scaling import Scaling
+from airtrust.scale.scratch import materialize
 from airtrust.schema import STATION_DAY
 from airtrust.sources.cards import Card
 from airtrust.sources.files import Folder
@@ -40,6 +41,10 @@ def _inputs() -> dict[str, Column]:
     }
 
 
+def _points(metrics: DataFrame, scaling: Scaling) -> DataFrame:
+    return metrics.withColumn("space", F.lit(_SPACE)).withColumn("coords", F.array(*scaling.apply(_inputs()).values()))
+
+
 @dataclass(frozen=True)
 class HealthModel:
     settings: ForestSettings
@@ -49,20 +54,26 @@ class HealthModel:
     @classmethod
     def fit(cls, metrics: DataFrame, settings: ForestSettings = ForestSettings()) -> "HealthModel":
         """Learn the scaling, the forest and the threshold from a stored metric table."""
-        rows = metrics.withColumn("space", F.lit(_SPACE))
-        scaling = Scaling.fit(rows, _inputs())
-        points = rows.withColumn("coords", F.array(*scaling.apply(_inputs()).values()))
-        return cls(settings, scaling, Forests.fit(points, STATION_DAY, scaling.rows, settings))
+        return cls.fit_and_score(metrics, settings)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, metrics: DataFrame, settings: ForestSettings = ForestSettings()
+    ) -> tuple["HealthModel", DataFrame]:
+        """Also return the rows with the scores that the threshold was taken from, so that none is scored twice."""
+        scaling = Scaling.fit(metrics.withColumn("space", F.lit(_SPACE)), _inputs())
+        points = _points(metrics, scaling)
+        forests = Forests.grow(points, STATION_DAY, scaling.rows, settings)
+        scored = materialize(points.withColumn("anomaly_score", forests.score()).drop("coords"))
+        model = cls(settings, scaling, forests.calibrated(scored, "anomaly_score", scaling.rows, settings))
+        return model, model._flagged(scored)
 
     def score(self, metrics: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``is_incident``, which depend on the row's own metrics and nothing else."""
-        return (
-            metrics.withColumn("space", F.lit(_SPACE))
-            .withColumn("coords", F.array(*self.scaling.apply(_inputs()).values()))
-            .withColumn("anomaly_score", self.forests.score())
-            .withColumn("is_incident", self.forests.flag(F.col("anomaly_score")))
-            .drop("space", "coords")
-        )
+        return self._flagged(_points(metrics, self.scaling).withColumn("anomaly_score", self.forests.score()))
+
+    def _flagged(self, scored: DataFrame) -> DataFrame:
+        return scored.withColumn("is_incident", self.forests.flag(F.col("anomaly_score"))).drop("space", "coords")
 
     def save(self, folder: Folder) -> None:
         """Save as a new version, with a card that states its inputs, hyperparameters and threshold."""

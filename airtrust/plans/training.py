@@ -23,6 +23,13 @@ def fit_health_model(metrics: DataFrame, folder: Folder, settings: ForestSetting
     return model
 
 
+def detect_incidents(metrics: DataFrame, folder: Folder, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """The same, but return the metrics with the scores and flags that fitting has given them."""
+    model, scored = HealthModel.fit_and_score(metrics, settings)
+    model.save(folder)
+    return scored
+
+
 def score_health(metrics: DataFrame, folder: Folder) -> DataFrame:
     """Score metrics with the newest saved health model; nothing is refitted."""
     return HealthModel.load(folder).score(metrics)

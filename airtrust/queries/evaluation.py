@@ -11,7 +11,7 @@ from airtrust.models.health import HealthModel
 from airtrust.operators import delivery, evaluation, injection, labels
 from airtrust.plans import fault_trials, training
 from airtrust.plans.analysis import Analysis, deviation_alerts, event_features
-from airtrust.plans.training import detect_events, fit_event_detectors, fit_health_model
+from airtrust.plans.training import detect_events, fit_event_detectors, detect_incidents
 from airtrust.queries.context import analyse, fresh_zones, load, stored_features, stored_levels, stored_metrics
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
@@ -70,7 +70,7 @@ def ensemble_false_alert_reduction(spark: SparkSession, data_dir: str) -> DataFr
 
     def health() -> DataFrame:
         metrics = materialize(analysis.metrics)
-        return materialize(HealthModel.fit(metrics).score(metrics))
+        return HealthModel.fit_and_score(metrics)[1]
 
     return evaluation.health_model_effect(*concurrently(spark, alerts, health), materialize(analysis.labels), stations)
 
@@ -99,7 +99,7 @@ def validate_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-reported faults the health model flagged with no help from the rules; also recorded on its card."""
     folder, metrics = fresh_zones(spark).health_model, stored_metrics(spark, data_dir)
-    scored = fit_health_model(metrics, folder).score(metrics)
+    scored = detect_incidents(metrics, folder)
     found = evaluation.known_events_flagged(load(spark, data_dir, "known_events"), scored)
     return HealthModel.card(folder).record_report("Known events flagged by the model", found)
 
@@ -107,7 +107,7 @@ def quality_model_known_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the health model notices stuck values, negatives and dropouts unprompted; also recorded on its card."""
     folder, metrics = fresh_zones(spark).health_model, stored_metrics(spark, data_dir)
-    outcome = evaluation.quality_model_gate(fit_health_model(metrics, folder).score(metrics))
+    outcome = evaluation.quality_model_gate(detect_incidents(metrics, folder))
     return HealthModel.card(folder).record_report("Go/no-go test", outcome)
 
 

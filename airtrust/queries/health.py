@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrust.operators import clocks, completeness, drift, health, provider_scale, sketches, stuck
-from airtrust.plans.training import fit_health_model, score_health
+from airtrust.plans.training import detect_incidents, fit_health_model, score_health
 from airtrust.queries.context import analyse, fresh_zones, load, stored_levels, stored_metrics
-from airtrust.scale.scratch import materialize
 from airtrust.schema import METRICS, STATION_DAY
 
 _SCORED = [*STATION_DAY, "anomaly_score", "is_incident"]
@@ -87,7 +86,7 @@ def degradation_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the health model, score every station-day, and write the result to gold."""
     zones, metrics = fresh_zones(spark), stored_metrics(spark, data_dir)
-    scored = materialize(fit_health_model(metrics, zones.health_model).score(metrics))
+    scored = detect_incidents(metrics, zones.health_model)
     zones.gold.quality_incidents.overwrite(scored)
     return scored.select(*_SCORED)
 
