@@ -49,15 +49,21 @@ def _ks_drifted() -> Column:
     return F.col("ks") > KS_COEFFICIENT * F.sqrt(F.try_divide(n + m, n * m))
 
 
-def compare_with_previous(values: DataFrame, series: Sequence[str], period: str, following: Column) -> DataFrame:
-    """``psi`` and ``ks`` of each period's ``value`` against the period before; ``following`` is a row's next period."""
+def compare_with_previous(
+    values: DataFrame, series: Sequence[str], period: str, following: Column, weight: Column | None = None
+) -> DataFrame:
+    """``psi`` and ``ks`` of each period's ``value`` against the period before.
+
+    ``following`` is a row's next period, and ``weight`` the number of values that it stands for, by default one.
+    """
     keys, none = [*series, period], F.lit(0).cast("bigint")
     # A period is the current sample of its own comparison and the baseline of the next. Only counts are copied.
     roles = F.array(
         F.struct(F.col(period), none.alias("baseline"), F.col("count").alias("current")),
         F.struct(following.alias(period), F.col("count").alias("baseline"), none.alias("current")),
     )
-    counts = values.groupBy(*keys, "value").count().select(*series, "value", F.inline(roles))
+    count = (F.count("*") if weight is None else F.sum(weight)).alias("count")
+    counts = values.groupBy(*keys, "value").agg(count).select(*series, "value", F.inline(roles))
     members = values.select(*series, F.explode(F.array(F.col(period), following)).alias(period))
     distribution = running_totals(counts, keys, ["value"], ["baseline", "current"], sized_by=members)
     gap = F.try_divide("baseline_upto", "baseline_total") - F.try_divide("current_upto", "current_total")
@@ -119,9 +125,13 @@ def segment_drift(silver: DataFrame, segments: DataFrame, latest_date: Column) -
     # Joining by day instead of by range spreads a busy station over the calendar.
     days = F.explode(days_from_to(F.col("valid_from"), F.coalesce("valid_to", latest_date))).alias("local_date")
     segment_days = materialize(changed.select("location_id", days, "segment_no"))
-    readings = usable_readings(silver).join(segment_days, LOCATION_DAY)
-    compared = compare_with_previous(readings, SERIES, "segment_no", F.col("segment_no") + 1)
-    return compared.join(changed, ["location_id", "segment_no"]).select(
+    return compare_segments(usable_readings(silver).join(segment_days, LOCATION_DAY), changed)
+
+
+def compare_segments(values: DataFrame, segments: DataFrame, weight: Column | None = None) -> DataFrame:
+    """:func:`segment_drift` from values, or counts of them, that have their ``segment_no`` already."""
+    compared = compare_with_previous(values, SERIES, "segment_no", F.col("segment_no") + 1, weight)
+    return compared.join(segments, ["location_id", "segment_no"]).select(
         *SERIES,
         "segment_no",
         "valid_from",
@@ -131,3 +141,8 @@ def segment_drift(silver: DataFrame, segments: DataFrame, latest_date: Column) -
         "ks",
         ((F.col("psi") > PSI_THRESHOLD) & _ks_drifted()).alias("drifted"),
     )
+
+
+def drifted_days(compared: DataFrame) -> DataFrame:
+    """The station-days on which a segment began that has drifted."""
+    return compared.where("drifted").select(*SERIES, F.col("valid_from").alias("local_date"))

@@ -27,6 +27,16 @@ The trust score puts the two statuses on either side of 0.5:
 Coverage is the share of a station-day's expected readings that arrived with a value. Every weight is below 1, so
 a quarantined alert stays below 0.5, and one more incident or reason can only lower its score.
 """
+OUTAGES_AND_DRIFT = """
+A run with all signals has two more reasons. Either makes a station-day an incident like any other, so it can hold an
+alert and lower its score, but never release one.
+
+- `volume` (E6): at most half of the region's expected stations had a level that day. It marks all of the region's
+  stations, since the mean then moves with who is missing and few peers are left to confirm the rest.
+- `drift` (E8): the station was moved or a sensor replaced that day, and its values since differ from those before by
+  both the stability index and the Kolmogorov-Smirnov test. The baseline then describes another place or instrument.
+  Later days can still change this verdict.
+"""
 
 # How much belief in a level survives each kind of incident. A late file says little about the values in it;
 # a frozen or impossible value is itself the likeliest cause of the alert.
@@ -34,9 +44,11 @@ REASON_WEIGHTS = {
     MODEL_REASON: 0.7,
     "completeness": 0.5,
     "conformance": 0.5,
+    "drift": 0.3,
     "freshness": 0.9,
     "stuck": 0.1,
     "validity": 0.2,
+    "volume": 0.4,
 }
 
 VERDICT = ["contributors", "incidents", "reasons", "status", "trust_score"]

@@ -16,6 +16,8 @@ from airtrust.scale.ordering import exact_quantiles
 from airtrust.schema import LOCATION_DAY, METRICS, REGION_DAY, STATION_DAY
 
 MODEL_REASON = "anomaly"
+OUTAGE_REASON = "volume"
+DRIFT_REASON = "drift"
 
 # The code under which each signal's kind of degradation is reported by hand.
 DEGRADATION_CODES = {
@@ -98,21 +100,31 @@ def rule_and_model_incidents(scored: DataFrame, rules: HealthRules = HealthRules
     ).drop("model_flag")
 
 
-def degradation_signals(incidents: DataFrame, outages: DataFrame, drift: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rules' reasons, regional outages and drift across metadata changes, as one row per station-day and signal."""
-    outage_days = outages.select(*REGION_DAY, F.lit("volume").alias("outage"))
-    drifted = drift.where("drifted").withColumnRenamed("valid_from", "local_date")
-    drift_days = drifted.select(*STATION_DAY, F.lit("drift").alias("shift"))
-    codes = F.map_from_arrays(F.lit(list(DEGRADATION_CODES)), F.lit(list(DEGRADATION_CODES.values())))
+def with_all_signals(incidents: DataFrame, outages: DataFrame, drifted: DataFrame, stations: DataFrame) -> DataFrame:
+    """The health rows with two more reasons: their region's outage, and drift that began on their day."""
+    outage_days = outages.select(*REGION_DAY, F.lit(OUTAGE_REASON).alias("outage"))
+    drift_days = drifted.select(*STATION_DAY, F.lit(DRIFT_REASON).alias("shift"))
     return (
         with_region(incidents.join(drift_days, STATION_DAY, "left"), stations)
         .join(outage_days, REGION_DAY, "left")
-        .select(*STATION_DAY, F.explode(F.concat("reasons", F.array("outage", "shift"))).alias("signal"))
-        .where(F.col("signal").isNotNull())
-        .withColumn("code", codes[F.col("signal")])
+        .withColumn("reasons", F.expr("sort_array(reasons || array_compact(array(outage, shift)))"))
+        .withColumn("is_incident", F.expr("size(reasons) > 0"))
+        .select(*incidents.columns)
     )
 
 
+def degradation_codes() -> Column:
+    """The codes of a row's ``reasons``, in alphabetical order."""
+    return listed({code: f"array_contains(reasons, '{reason}')" for reason, code in DEGRADATION_CODES.items()})
+
+
+def degradation_signals(incidents: DataFrame) -> DataFrame:
+    """One row per station-day and reason, as a ``signal`` with its ``code``."""
+    codes = F.map_from_arrays(F.lit(list(DEGRADATION_CODES)), F.lit(list(DEGRADATION_CODES.values())))
+    signals = incidents.select(*STATION_DAY, F.explode("reasons").alias("signal"))
+    return signals.withColumn("code", codes[F.col("signal")])
+
+
 def metric_baselines(metrics: DataFrame) -> DataFrame:
     """The distribution of each metric per parameter, with exact percentiles, from a stored metric table."""
     keys = ["parameter", "metric"]

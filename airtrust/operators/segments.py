@@ -1,6 +1,8 @@
 """A station's history, split wherever it was moved or one of its sensors was replaced."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import by_day
@@ -10,7 +12,7 @@ from airtrust.operators.completeness import sensor_replacements
 from airtrust.operators.readings import SensorDays
 from airtrust.scale.ordering import exact_quantiles
 from airtrust.scale.scratch import materialize
-from airtrust.schema import LOCATION_DAY
+from airtrust.schema import LOCATION_DAY, SENSOR
 
 RELOCATION_KM = 0.1
 
@@ -24,11 +26,38 @@ def daily_positions(silver: DataFrame) -> DataFrame:
     return medians.groupBy(*LOCATION_DAY).agg(*axes)
 
 
+def _has_moved(history: WindowSpec, relocation_km: float = RELOCATION_KM) -> Column:
+    """Null for the first position."""
+    before = F.lag("lat").over(history), F.lag("lon").over(history)
+    return great_circle_km(*before, F.col("lat"), F.col("lon")) > relocation_km
+
+
+def outer_positions(positions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Of each station's daily positions in a period: the first, the last, and those to which it was ``relocated``.
+
+    That flag is null where the position before is not known yet, and is settled once it is.
+    """
+    history = by_day([*by, "location_id"])
+    judged = positions.withColumn("relocated", F.coalesce("relocated", _has_moved(history)))
+    judged = judged.withColumn("is_last", F.lead("local_date").over(history).isNull())
+    return judged.where("is_last OR relocated IS NOT FALSE").drop("is_last")
+
+
+def outer_days(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Of each sensor's days in a period, the first and the last."""
+    lives = days.groupBy(*by, *SENSOR).agg(F.array(F.min("local_date"), F.max("local_date")).alias("ends"))
+    return lives.select(*by, *SENSOR, F.explode(F.array_distinct("ends")).alias("local_date"))
+
+
 def metadata_segments(positions: DataFrame, days: SensorDays, relocation_km: float = RELOCATION_KM) -> DataFrame:
     """Numbered segments per station, with their inclusive dates and what started them; the last is open-ended."""
-    history = by_day(["location_id"])
-    step = great_circle_km(F.lag("lat").over(history), F.lag("lon").over(history), F.col("lat"), F.col("lon"))
-    moves = positions.select(*LOCATION_DAY, (step > relocation_km).alias("relocated")).where("relocated")
+    relocated = _has_moved(by_day(["location_id"]), relocation_km)
+    return segments_between(positions.withColumn("relocated", relocated).where("relocated"), days)
+
+
+def segments_between(moves: DataFrame, days: SensorDays) -> DataFrame:
+    """The same from the location-days that are ``relocated``. Of ``days`` it takes each sensor's first and last."""
+    history, moves = by_day(["location_id"]), moves.select(*LOCATION_DAY, "relocated")
     replacements = sensor_replacements(days).select(
         "location_id", F.col("replaced_on").alias("local_date"), F.lit(True).alias("sensor_replaced")
     )
