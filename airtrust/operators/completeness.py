@@ -4,6 +4,8 @@ Silence leaves no rows, so these tables are built on a calendar that runs from a
 day of the data, or to the eve of its successor's first day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ CADENCE_DAYS = 14
 MIN_CADENCE_DAYS = 3
 
 
+def _cadence_counts(on_reporting_day: str) -> str:
+    """SQL for the sorted counts behind an expectation. A reporting day is history only for the silence after it."""
+    return f"sort_array(slice(reverse(counts), IF({on_reporting_day}, 2, 1), {CADENCE_DAYS}))"
+
+
+def _expectation(counts: str) -> str:
+    median = f"({counts}[shiftright(size({counts}) - 1, 1)] + {counts}[shiftright(size({counts}), 1)]) / 2"
+    return f"CASE WHEN size({counts}) >= {MIN_CADENCE_DAYS} THEN {median} END"
+
+
 def _identified(days: SensorDays) -> DataFrame:
     return days.counters.where("parameter IS NOT NULL AND sensor_id IS NOT NULL")
 
@@ -56,26 +68,43 @@ def sensor_calendar(days: SensorDays) -> DataFrame:
     The expectation is the median count of the sensor's latest reporting days. Silent days are not among them,
     so an outage never becomes the norm. Readings without a sensor have no history and no expectation.
     """
-    # The counts end with the reporting day itself, which is history only for the silent days after it.
-    earlier = f"sort_array(slice(reverse(counts), IF(days_later = 0, 2, 1), {CADENCE_DAYS}))"
-    median = "(earlier[shiftright(size(earlier) - 1, 1)] + earlier[shiftright(size(earlier), 1)]) / 2"
     counters = {name: f"IF(days_later = 0, {name}, NULL)" for name in COUNTERS}
     counters["readings_received"] = "IF(days_later = 0, readings_received, 0)"
-    columns = named(
-        local_date="local_date + days_later",
-        readings_expected=f"CASE WHEN size(earlier) >= {MIN_CADENCE_DAYS} THEN {median} END",
-        **counters,
-    )
+    columns = named(local_date="local_date + days_later", readings_expected=_expectation("earlier"), **counters)
+    first, last = "0", "silent_days"
+    if days.window:
+        start, end = (f"date_diff(DATE '{day}', local_date)" for day in days.window)
+        first, last = f"greatest({first}, {start})", f"least({last}, {end})"
     calendar = (
         _with_silences(days)
-        .withColumn("days_later", F.expr("explode(sequence(0, silent_days))"))
-        .withColumn("earlier", F.expr(earlier))
+        .withColumn("days_later", F.expr(f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"))
+        .withColumn("earlier", F.expr(_cadence_counts("days_later = 0")))
         .select(*days.by, *SENSOR, *columns)
     )
     unidentified = days.counters.where("parameter IS NOT NULL AND sensor_id IS NULL")
     return calendar.unionByName(unidentified, allowMissingColumns=True)
 
 
+def calendar_outline(days: SensorDays) -> DataFrame:
+    """The calendar in short: each reporting day's expectation, its ``silent_days``, and what is ``expected_after``."""
+    counted = _with_silences(days).select("*", *named(before=_cadence_counts("true"), after=_cadence_counts("false")))
+    expected = named(readings_expected=_expectation("before"), expected_after=_expectation("after"))
+    return counted.select(*SENSOR, "local_date", *expected, "silent_days")
+
+
+def daily_reports(counters: DataFrame) -> DataFrame:
+    """Each sensor-day of some counters as a list of one report: its day and its number of readings."""
+    report = F.struct("local_date", F.sum("readings_received").alias("readings_received"))
+    return counters.groupBy(*SENSOR, "local_date").agg(F.array(report).alias("reports"))
+
+
+def outer_reports(reports: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each sensor's ``reports`` of a period, less those too far from both its ends to matter for any day outside."""
+    pooled = reports.groupBy(*by, *SENSOR).agg(*named(every="sort_array(flatten(collect_list(reports)))"))
+    ends = f"slice(every, 1, {CADENCE_DAYS}) || slice(every, -{CADENCE_DAYS}, {CADENCE_DAYS})"
+    return pooled.select(*by, *SENSOR, *named(reports=f"IF(size(every) > {2 * CADENCE_DAYS}, {ends}, every)"))
+
+
 def missing_rate() -> Column:
     """The share of expected readings that did not come; negative when more came than expected."""
     return (1 - F.try_divide("readings_received", "readings_expected")).alias("missing_rate")

@@ -1,5 +1,6 @@
 """Which daily files were expected, when they arrived, and whether the delivery commitment was kept."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,6 +65,22 @@ def _first_deliveries(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def decisive_fetches(fetch_log: DataFrame) -> DataFrame:
+    """The log cut down to what :func:`file_health` depends on: each file's first success, and its first header."""
+    fetch = F.struct("fetched_at", "fetch_id", "header_line", "size_bytes", "http_status")
+    firsts = F.array(F.min(fetch), F.min(F.when(F.col("header_line").isNotNull(), fetch))).alias("firsts")
+    files = fetch_log.where(F.col("http_status") == HTTP_OK).groupBy(*FILE).agg(firsts)
+    return files.select(*FILE, F.inline(F.array_distinct(F.array_compact("firsts"))))
+
+
+def outer_headers(fetches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Of each location's decisive fetches of a period, those that brought its first and its last header."""
+    keys = [*by, "location_id"]
+    fetch = F.struct("file_date", *fetches.drop(*keys, "file_date").columns)
+    ends = F.array_distinct(F.array(F.min(fetch), F.max(fetch))).alias("ends")
+    return fetches.where(F.col("header_line").isNotNull()).groupBy(*keys).agg(ends).select(*keys, F.inline("ends"))
+
+
 def _with_schema_changes(deliveries: DataFrame) -> DataFrame:
     header = F.col("header_line")
     compared = deliveries.withColumn("earlier_line", F.coalesce(previous_header(header), header))

@@ -6,6 +6,7 @@ variants are computed in one job.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from airtrust.functions.expressions import named
 from airtrust.scale.joins import broadcast_if_small, join_null_safe
 from airtrust.scale.ordering import running_totals, task_rows
 from airtrust.scale.scratch import materialize
-from airtrust.scale.skew import join_spread
+from airtrust.scale.skew import join_lookup, join_spread
 from airtrust.schema import CANONICAL_UNIT, POLLUTANTS, SENSOR
 
 IS_POLLUTANT = f"parameter IN {POLLUTANTS}"
@@ -49,16 +50,24 @@ def timed_readings(silver: DataFrame) -> DataFrame:
     return silver.where(IS_TIMED)
 
 
+def _spread_by(readings: DataFrame) -> list[str]:
+    return [name for name in ("sensor_id", "local_date", "datetime_utc", "value") if name in readings.columns]
+
+
 def join_readings(readings: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join readings to a row per station or sensor, null matching null. A busy one is dealt out by time and value."""
-    spread_by = [name for name in ("sensor_id", "local_date", "datetime_utc", "value") if name in readings.columns]
-    return join_spread(readings, lookup, keys, spread_by, how, null_safe=True)
+    return join_spread(readings, lookup, keys, _spread_by(readings), how, null_safe=True)
+
+
+def with_station(readings: DataFrame, stations: DataFrame, column: str) -> DataFrame:
+    """Add a column of each reading's station, null if it is not listed. Few stations need no count of the readings."""
+    return join_lookup(readings, stations.select("location_id", column), ["location_id"], _spread_by(readings), "left")
 
 
-def count_readings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_readings(silver: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
     """The ``COUNTERS`` of every sensor and day with readings; a null parameter or sensor is a group of its own.
 
-    They are combined before the shuffle, so a busy sensor costs no more than a quiet one.
+    They are combined before the shuffle, so a busy sensor costs no more than a quiet one. So are any ``more``.
     """
     # What depends on the key alone is decided once per group, outside the aggregates.
     flagged = silver.withColumn("canonical", F.col("unit").eqNullSafe(CANONICAL_UNIT))
@@ -75,7 +84,8 @@ def count_readings(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             value_min="min(value)",
             value_max="max(value)",
             squared_deviations="var_pop(value) * count(value)",
-        )
+        ),
+        *more,
     )
 
 
@@ -97,13 +107,15 @@ class SensorDays:
     """The stored daily counters, with two facts about them that later steps plan with.
 
     ``latest_date`` is the last day with readings, which stands in for today so that no result depends on the
-    clock. No identified sensor has more readings than ``busiest``.
+    clock. No identified sensor has more readings than ``busiest``. Calendars are drawn up only within ``window``, if
+    there is one.
     """
 
     counters: DataFrame
     by: Sequence[str]
     latest_date: Column
     busiest: int
+    window: tuple[date, date] | None = None
 
     @classmethod
     def of(cls, silver: DataFrame) -> "SensorDays":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtrust.functions.dates import month_start, week_start
 from airtrust.operators.drift import compare_with_previous
-from airtrust.operators.readings import join_readings, usable_readings
+from airtrust.operators.readings import usable_readings, with_station
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.scratch import materialize
 
@@ -60,7 +60,7 @@ def approx_provider_drift(silver: DataFrame, stations: DataFrame) -> DataFrame:
     fractions = [(step + 0.5) / _DRIFT_QUANTILES for step in range(_DRIFT_QUANTILES)]
     quantiles = F.percentile_approx("value", fractions, _QUANTILE_ACCURACY)
     months = materialize(
-        join_readings(usable_readings(silver), stations.select("location_id", "provider"), ["location_id"], "left")
+        with_station(usable_readings(silver), stations, "provider")
         .groupBy(*group, month_start("local_date").alias("month_start"))
         .agg(F.count("*").alias("readings"), quantiles.alias("values"))
     )

@@ -57,18 +57,29 @@ def run_pieces(
     )
 
 
+def _number_runs(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``run`` of each piece, counted from 1. A piece without a value is a run of its own."""
+    order = Window.partitionBy(*keys).orderBy("time_slice", "piece", "local_date")
+    starts = F.count_if(F.expr("(value = previous_value AND piece IN (1, previous_piece)) IS NOT TRUE"))
+    previous = {f"previous_{name}": F.lag(name).over(order) for name in ("value", "piece")}
+    return pieces.withColumns(previous).withColumn("run", starts.over(order.rowsBetween(*_SO_FAR)))
+
+
 def _in_runs(pieces: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The pieces that have a value, and the columns in which those of one run agree."""
     # A piece inside its slice is already whole, and stays out of the sensor's window over all slices.
     keys = [*by, *SENSOR, "inside"]
-    order = Window.partitionBy(*keys).orderBy("time_slice", "piece", "local_date")
-    starts = F.count_if(F.expr("(value = previous_value AND piece IN (1, previous_piece)) IS NOT TRUE"))
-    runs = (
-        pieces.withColumn("inside", F.expr("CASE WHEN piece NOT IN (1, pieces) THEN time_slice END"))
-        .withColumns({f"previous_{name}": F.lag(name).over(order) for name in ("value", "piece")})
-        .withColumn("run", starts.over(order.rowsBetween(*_SO_FAR)))
-    )
-    return runs.where("value IS NOT NULL"), [*keys, "run"]
+    marked = pieces.withColumn("inside", F.expr("CASE WHEN piece NOT IN (1, pieces) THEN time_slice END"))
+    return _number_runs(marked, keys).where("value IS NOT NULL"), [*keys, "run"]
+
+
+def outer_runs(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each sensor's pieces of a period as a single slice, with just the first and the last run: no other can go on."""
+    keys = [*by, *SENSOR]
+    period, runs = Window.partitionBy(*keys), _number_runs(pieces.where("piece IN (1, pieces)"), keys)
+    runs = runs.withColumns({"runs": F.max("run").over(period), "time_slice": F.min("time_slice").over(period)})
+    place = ["time_slice", *named(piece="least(run, 2)", pieces="least(runs, 2)"), "value", "local_date"]
+    return runs.where("run IN (1, runs)").groupBy(*keys, *place).agg(F.sum("run_length").alias("run_length"))
 
 
 def stuck_runs(pieces: DataFrame, min_length: int = STUCK_RUN_LENGTH) -> DataFrame:

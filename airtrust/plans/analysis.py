@@ -1,5 +1,6 @@
 """From silver to fused alerts: both layers over one snapshot of the readings."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -11,7 +12,9 @@ from airtrust.operators.completeness import sensor_calendar
 from airtrust.operators.outages import partial_outages
 from airtrust.operators.readings import SensorDays
 from airtrust.operators.stuck import run_pieces
+from airtrust.plans.stale_days import shifted
 from airtrust.scale.scratch import materialize
+from airtrust.sources.summaries import DRIFTED, Summaries
 
 
 def event_features(
@@ -33,6 +36,7 @@ class Layers:
     pieces: DataFrame
     stations: DataFrame
     fetch_log: DataFrame
+    drifted: DataFrame
     rules: health.HealthRules
 
     @cached_property
@@ -47,6 +51,9 @@ class Layers:
     def outages(self) -> DataFrame:
         return partial_outages(sensor_calendar(self.days), self.stations)
 
+    def with_all_signals(self, incidents: DataFrame) -> DataFrame:
+        return health.with_all_signals(incidents, self.outages, self.drifted, self.stations)
+
     @cached_property
     def levels(self) -> DataFrame:
         return levels.levels_from_counters(self.days)
@@ -66,13 +73,31 @@ class Layers:
 
 @dataclass(eq=False)
 class SummaryAnalysis(Layers):
-    """The layers over stored daily summaries, without any reading."""
+    """The layers over stored summaries, without any reading.
 
-    days: SensorDays
-    pieces: DataFrame
+    With ``only`` some days, it reads just those and their baselines. Its tables are then right on these days alone.
+    """
+
+    summaries: Summaries
     stations: DataFrame
-    fetch_log: DataFrame
     rules: health.HealthRules = health.HealthRules()
+    only: Collection[date] | None = None
+
+    @cached_property
+    def days(self) -> SensorDays:
+        return self.summaries.sensor_days(self.only and shifted(self.only, range(-levels.BASELINE_DAYS, 1)))
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        return self.summaries.pieces(self.summaries.utc_days_of(self.only))
+
+    @cached_property
+    def fetch_log(self) -> DataFrame:
+        return self.summaries.fetch_log(self.only)
+
+    @cached_property
+    def drifted(self) -> DataFrame:
+        return self.summaries.edition.read(DRIFTED, self.only)
 
 
 @dataclass(eq=False)
@@ -104,6 +129,10 @@ class Analysis(Layers):
     def segment_drift(self) -> DataFrame:
         return drift.segment_drift(self.silver, self.segments, self.days.latest_date)
 
+    @cached_property
+    def drifted(self) -> DataFrame:
+        return drift.drifted_days(self.segment_drift)
+
     @cached_property
     def signals(self) -> DataFrame:
-        return health.degradation_signals(self.incidents, self.outages, self.segment_drift, self.stations)
+        return health.degradation_signals(self.with_all_signals(self.incidents))

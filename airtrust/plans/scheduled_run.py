@@ -1,37 +1,41 @@
 """The job to put on a schedule: from newly published archive files to trust-scored alerts in gold.
 
-A run conforms only new and changed files, reads only the readings that they bear on, judges from stored daily
-summaries, and rewrites only the days of gold that changed. Every stage can be repeated without losing or doubling a
-row, so a run that stopped anywhere is resumed by starting it again.
+A run costs what it brings. It conforms only new and changed files and adds them to stored summaries. From what changed
+there it works out which days of gold are stale, judges just those, and rewrites just the ones that differ. Every stage
+can be repeated without losing or doubling a row, so a run that stopped anywhere is resumed by starting it again.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrust.functions.dates import in_range
 from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
-from airtrust.operators import conformance_holds
-from airtrust.operators.alerts import rank_by_deviation
-from airtrust.operators.delivery import log_publications
+from airtrust.operators import conformance_holds, serving
 from airtrust.operators.fusion import alert_changes, fuse
-from airtrust.operators.health import HealthRules, rule_and_model_incidents, rule_incidents
+from airtrust.operators.health import HealthRules, degradation_codes, rule_and_model_incidents, rule_incidents
 from airtrust.operators.profiling import conformance_violations
 from airtrust.plans import training
 from airtrust.plans.analysis import Layers, SummaryAnalysis, deviation_alerts, event_features
-from airtrust.plans.intake import check_current_files, take_in_files
+from airtrust.plans.intake import check_current_files, reconform_files, take_in_files
+from airtrust.plans.stale_days import days_between, stale_days
+from airtrust.plans.summarise import summarise, summary_editions
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
+from airtrust.schema import LOCATION_DAY, STATION_DAY
 from airtrust.sources.bronze import BronzeZone
+from airtrust.sources.editions import Draft, Editions
 from airtrust.sources.files import Folder
-from airtrust.sources.gold import GoldZone
+from airtrust.sources.gold import CONFORMANCE, GoldZone
 from airtrust.sources.inputs import DELIVERIES, Inputs
 from airtrust.sources.silver import SilverZone
-from airtrust.sources.summaries import DailySummaries
+from airtrust.sources.summaries import Summaries
+
+ALL_DAYS = (date.min, date.max)
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,12 @@ class Zones:
     def event_detectors(self) -> Folder:
         return self.models / "events"
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders that a retention job may expire, if the newest ``keep`` editions are to stay readable."""
+        basis = self.gold.edition().notes.get("basis")
+        summaries = summary_editions(self.silver).superseded(keep, [basis["summaries"]] if basis else [])
+        return [*Editions(self.gold.folder).superseded(keep), *self.silver.index.superseded(keep), *summaries]
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -68,18 +78,27 @@ class RunSettings:
     unless ``refit`` is off; they then score with the newest saved ones.
 
     ``days`` is an inclusive range. Only its files are taken in and only its days are published, though they are
-    judged in the light of all others. ``deliveries`` names the archive's tables to look at.
+    judged in the light of all others. ``deliveries`` names the archive's tables to look at. With ``all_signals``,
+    regional outages and drift after a station changed are incidents too.
     """
 
     use_models: bool = False
     refit: bool = True
-    days: tuple[date, date] = (date.min, date.max)
+    all_signals: bool = False
+    days: tuple[date, date] = ALL_DAYS
     deliveries: Sequence[str] = DELIVERIES[:1]
     rules: HealthRules = HealthRules()
     health_forest: ForestSettings = ForestSettings()
     ensemble: EnsembleSettings = EnsembleSettings()
     max_incident_share: float = 0.0
 
+    def in_days(self) -> Column:
+        return in_range(F.col("local_date"), *self.days)
+
+    def judgement(self) -> dict[str, object]:
+        """The settings that a rule-based verdict depends on."""
+        return {**asdict(self.rules), "all_signals": self.all_signals, "max_incident_share": self.max_incident_share}
+
 
 def _take_in(inputs: Inputs, zones: Zones, settings: RunSettings) -> None:
     if settings.deliveries:
@@ -87,62 +106,101 @@ def _take_in(inputs: Inputs, zones: Zones, settings: RunSettings) -> None:
         take_in_files(archive, inputs.table("unit_factors"), zones.bronze, zones.silver)
 
 
-def analyse_silver(inputs: Inputs, zones: Zones, rules: HealthRules = HealthRules()) -> Layers:
-    """Both layers over the stored silver, with each published version counted as an arrival."""
-    summaries = DailySummaries(zones.silver)
-    summaries.catch_up()
-    fetch_log = log_publications(inputs.table("fetch_log"), zones.bronze.publications.read())
-    return SummaryAnalysis(summaries.sensor_days(), summaries.pieces.read(), inputs.table("stations"), fetch_log, rules)
+def update_summaries(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> Summaries:
+    """Summarise what is new in silver and the log, with each published version counted as an arrival."""
+    return summarise(inputs, zones.silver, zones.bronze.publications, with_drift=settings.all_signals)
 
 
-def _incidents(analysis: Layers, zones: Zones, settings: RunSettings) -> DataFrame:
-    in_days = in_range(F.col("local_date"), *settings.days)
+def analyse_silver(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> Layers:
+    """Both layers over all days of the stored silver."""
+    return SummaryAnalysis(update_summaries(inputs, zones, settings), inputs.table("stations"), settings.rules)
+
+
+def _incidents(analysis: Layers, zones: Zones, settings: RunSettings, wanted: Column) -> DataFrame:
     if not settings.use_models:
-        return rule_incidents(analysis.metrics.where(in_days), analysis.rules)
-    if settings.refit:
-        metrics = materialize(analysis.metrics)
-        scored = training.fit_health_model(metrics, zones.health_model, settings.health_forest).score(metrics)
+        incidents = rule_incidents(analysis.metrics.where(wanted), analysis.rules)
+    elif settings.refit:
+        scored = training.detect_incidents(materialize(analysis.metrics), zones.health_model, settings.health_forest)
+        incidents = rule_and_model_incidents(scored.where(wanted), analysis.rules)
     else:
-        scored = training.score_health(analysis.metrics, zones.health_model)
-    return rule_and_model_incidents(scored.where(in_days), analysis.rules)
+        scored = training.score_health(analysis.metrics.where(wanted), zones.health_model)
+        incidents = rule_and_model_incidents(scored, analysis.rules)
+    return analysis.with_all_signals(incidents) if settings.all_signals else incidents
 
 
 def _alerts(levels: DataFrame, stations: DataFrame, zones: Zones, settings: RunSettings) -> DataFrame:
     if not settings.use_models:
-        alerts = rank_by_deviation(deviation_alerts(levels, stations)).withColumn("is_alert", F.lit(True))
-    elif settings.refit:
-        alerts = training.detect_events(event_features(levels, stations), zones.event_detectors, settings.ensemble)
-    else:
-        alerts = training.rank_events(event_features(levels, stations, *settings.days), zones.event_detectors)
-    return alerts.where(in_range(F.col("local_date"), *settings.days))
+        return deviation_alerts(levels, stations).withColumn("is_alert", F.lit(True))
+    if settings.refit:
+        return training.detect_events(event_features(levels, stations), zones.event_detectors, settings.ensemble)
+    return training.rank_events(event_features(levels, stations, *settings.days), zones.event_detectors)
 
 
-def _detect(analysis: Layers, zones: Zones, settings: RunSettings) -> list[DataFrame]:
+def _detect(analysis: Layers, zones: Zones, settings: RunSettings, wanted: Column) -> list[DataFrame]:
     levels, stations = analysis.levels, analysis.stations
     return concurrently(
         stations.sparkSession,
-        lambda: materialize(_incidents(analysis, zones, settings)),
-        lambda: materialize(_alerts(levels, stations, zones, settings)),
+        lambda: materialize(_incidents(analysis, zones, settings, wanted)),
+        lambda: materialize(_alerts(levels, stations, zones, settings).where(wanted)),
     )
 
 
-def _publish(
-    incidents: DataFrame, alerts: DataFrame, stations: DataFrame, zones: Zones, settings: RunSettings
-) -> DataFrame:
+def _stage(
+    incidents: DataFrame, alerts: DataFrame, stations: DataFrame, gold: GoldZone, settings: RunSettings, days: set[date]
+) -> tuple[Draft, DataFrame]:
     only_for_alerts = {name: F.when(F.col("is_alert"), F.col(name)) for name in ("status", "trust_score")}
     fused = materialize(fuse(alerts, incidents, stations, settings.max_incident_share).withColumns(only_for_alerts))
-    zones.gold.publish(incidents, alerts, fused.where("is_alert"), settings.days)
-    return fused
+    return gold.stage(incidents.withColumn("codes", degradation_codes()), alerts, fused.where("is_alert"), days), fused
 
 
 def detect_and_publish(analysis: Layers, zones: Zones, settings: RunSettings) -> DataFrame:
     """Judge data health, raise alerts, fuse the two and publish gold. Returns all scored rows with their verdict."""
-    return _publish(*_detect(analysis, zones, settings), analysis.stations, zones, settings)
+    found = _detect(analysis, zones, settings, settings.in_days())
+    draft, fused = _stage(*found, analysis.stations, zones.gold, settings, zones.gold.days(*settings.days))
+    draft.commit()
+    return fused
+
+
+def _days_to_judge(summaries: Summaries, zones: Zones, settings: RunSettings) -> set[date] | None:
+    """The days of the range if there is one, else those that are stale. None stands for all."""
+    if settings.days != ALL_DAYS:
+        (start, end), known = settings.days, [*summaries.days(), *zones.gold.days()]
+        return days_between(max(start, min(known)), min(end, max(known))) if known else set()
+    basis = zones.gold.edition().notes.get("basis")
+    if basis is None or basis["judgement"] != settings.judgement() or basis["origin"] != summaries.origin:
+        return None
+    before = Summaries(summary_editions(zones.silver).open(basis["summaries"]))
+    # What other jobs have published since, such as one for a date range, may rest on anything.
+    return stale_days(before, summaries) | zones.gold.days_changed_since(basis["gold"])
+
+
+def update_gold(
+    inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings(), run_date: date | None = None
+) -> None:
+    """Bring gold up to date with silver, by the rules. With a ``run_date``, what changes is logged under that day.
+
+    The new edition notes which edition of the summaries it reflects, and the next update starts from there.
+    """
+    if settings.use_models:
+        raise ValueError("models rank all their days together; run them with detect_and_publish")
+    summaries, stations = update_summaries(inputs, zones, settings), inputs.table("stations")
+    days = _days_to_judge(summaries, zones, settings)
+    if days is not None and not days:
+        return
+    wanted = F.lit(True) if days is None else F.col("local_date").cast("string").isin(set(map(str, days)))
+    found = _detect(SummaryAnalysis(summaries, stations, settings.rules, days), zones, settings, wanted)
+    draft, _ = _stage(*found, stations, zones.gold, settings, days or zones.gold.days())
+    if run_date:
+        zones.gold.log_changes(draft, stations, run_date)
+    if settings.days == ALL_DAYS:
+        basis = {"origin": summaries.origin, "summaries": summaries.edition.number, "gold": draft.number}
+        draft.notes["basis"] = {**basis, "judgement": settings.judgement()}
+    draft.commit()
 
 
 def fit_models(analysis: Layers, zones: Zones, settings: RunSettings = RunSettings()) -> None:
     """Fit and save both layers' models on the ``days`` of the settings, for later runs that do not refit."""
-    metrics, levels = analysis.metrics.where(in_range(F.col("local_date"), *settings.days)), analysis.levels
+    metrics, levels = analysis.metrics.where(settings.in_days()), analysis.levels
     concurrently(
         zones.models.spark,
         lambda: training.fit_health_model(materialize(metrics), zones.health_model, settings.health_forest),
@@ -153,9 +211,44 @@ def fit_models(analysis: Layers, zones: Zones, settings: RunSettings = RunSettin
 
 
 def run(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:
-    """Run all stages once. Returns all scored rows of the settings' days with their verdict."""
+    """Run all stages once. Returns the standing alerts of the settings' days; with models, every scored row."""
     _take_in(inputs, zones, settings)
-    return detect_and_publish(analyse_silver(inputs, zones, settings.rules), zones, settings)
+    if settings.use_models:
+        return detect_and_publish(analyse_silver(inputs, zones, settings), zones, settings)
+    update_gold(inputs, zones, settings)
+    return zones.gold.standing_alerts(*settings.days)
+
+
+def advance(
+    inputs: Inputs, zones: Zones, readings: DataFrame | None, run_date: date, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """One dated run, which returns the station-days that runs of that date have added, revised or removed.
+
+    It takes in the location-days of conformed ``readings``, or without any the archive's new files. Unlike :func:`run`
+    it does not even list the days that it leaves alone, so its cost does not grow with history.
+    """
+    if readings is None:
+        _take_in(inputs, zones, settings)
+    else:
+        zones.silver.replace_days(readings)
+    update_gold(inputs, zones, settings, run_date)
+    return zones.gold.run_changes.read(run_date, run_date)
+
+
+def reconform(
+    inputs: Inputs, zones: Zones, unit_factors: DataFrame, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Bring silver and gold in line with a new table of factors, and return the conversions that were out of date."""
+    outdated = reconform_files(unit_factors, zones.bronze, zones.silver)
+    update_gold(inputs, zones, settings)
+    return outdated
+
+
+def reconform_report(inputs: Inputs, zones: Zones, outdated: DataFrame, before: GoldZone) -> DataFrame:
+    """What :func:`reconform` did to every station-day that came from a file, against gold as it was pinned before."""
+    readings = zones.silver.read_days(materialize(zones.silver.lineage().select(*LOCATION_DAY)))
+    overviews = (gold.health_overview(inputs.table("stations")) for gold in (before, zones.gold))
+    return serving.reconform_report(readings, outdated, *overviews)
 
 
 def run_with_conformance(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:
@@ -164,21 +257,22 @@ def run_with_conformance(inputs: Inputs, zones: Zones, settings: RunSettings = R
     Returns those incidents, which are written to gold as well, with the number of alerts that each one holds.
     """
     _take_in(inputs, zones, settings)
-    analysis = analyse_silver(inputs, zones, settings.rules)
+    analysis, gold = analyse_silver(inputs, zones, settings), zones.gold
     violations = conformance_violations(check_current_files(inputs.table("unit_factors"), zones.bronze))
-    faults = materialize(conformance_holds.faults(violations).where(in_range(F.col("local_date"), *settings.days)))
+    faults = materialize(conformance_holds.faults(violations).where(settings.in_days()))
 
-    (incidents, alerts), stations = _detect(analysis, zones, settings), analysis.stations
-    _publish(conformance_holds.with_faults(incidents, faults), alerts, stations, zones, settings)
+    (incidents, alerts), stations = _detect(analysis, zones, settings, settings.in_days()), analysis.stations
+    held = conformance_holds.with_faults(incidents, faults)
+    draft, _ = _stage(held, alerts, stations, gold, settings, gold.days(*settings.days))
     otherwise = fuse(alerts.where("is_alert"), incidents, stations, settings.max_incident_share)
     report = materialize(conformance_holds.hold_report(faults, incidents, otherwise, stations))
-    zones.gold.conformance_incidents.overwrite(report, zones.gold.conformance_incidents.read(*settings.days))
+    draft.replace_changed(CONFORMANCE, report, STATION_DAY, draft.keys(CONFORMANCE, *settings.days))
+    draft.commit()
     return report
 
 
 def refresh(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> DataFrame:
     """``run``, and report which of the alerts in gold appeared, lapsed or changed status because of it."""
-    zones.gold.fused_alerts.recover()
-    before = materialize(zones.gold.standing_alerts(*settings.days))
+    before = zones.gold.standing_alerts(*settings.days)
     run(inputs, zones, settings)
     return alert_changes(before, zones.gold.standing_alerts(*settings.days))

@@ -14,6 +14,7 @@ from airtrust.plans.intake import check_current_files, sync_folder, take_in_file
 from airtrust.plans.scheduled_run import RunSettings, Zones
 from airtrust.sources import bronze as bronze_module
 from airtrust.sources.files import Folder
+from airtrust.sources.gold import GoldZone
 from airtrust.sources.inputs import DELIVERIES, Inputs
 from airtrust.sources.silver import SilverZone
 from airtrust.sources.table import Table
@@ -63,7 +64,7 @@ def test_a_second_delivery_touches_only_what_it_bears_on(spark, inputs, zones, t
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "_scan", noting)
-        with stopping_at(Table, "replace_changed"):
+        with stopping_at(GoldZone, "stage"):
             scheduled_run.run(inputs, zones, BOTH)
         assert rows(scheduled_run.run(inputs, zones, BOTH), "status", "reasons") == [("quarantined", ["stuck"])]
     assert days_of(opened) == {2, 9, 13}

@@ -24,7 +24,7 @@ def root(spark, tiny_data, tmp_path_factory):
     """Zones whose first run was stopped after fetching, after merging and while publishing, and then finished."""
     root, inputs = str(tmp_path_factory.mktemp("zones")), Inputs(spark, tiny_data)
     cli.main(["backfill", "--data", tiny_data, "--zones", root], spark)
-    stops = [(BronzeZone, "take_in", True), (SilverZone, "merge_files", True), (GoldZone, "upsert_fused", False)]
+    stops = [(BronzeZone, "take_in", True), (SilverZone, "merge_files", True), (GoldZone, "stage", True)]
     for owner, step, after in stops:
         with stopping_at(owner, step, after):
             scheduled_run.run(inputs, Zones.under(spark, root))
