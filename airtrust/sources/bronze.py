@@ -11,7 +11,7 @@ No bronze file is ever overwritten or deleted. Layout::
     synced/                the files of an archive folder that have been dealt with, by size and time
     unreadable/            the stored files that were found damaged
     catalogue/             each stored file's columns and number of lines
-    checks/                each checked file's unreadable fields and units, per parameter
+    checks/                each checked file's unreadable fields and units, per parameter and unit spelling
 """
 
 import logging
@@ -36,6 +36,8 @@ from airtrust.sources.table import Register
 
 logger = logging.getLogger(__name__)
 
+REVISIONS = "revisions"
+
 _LEDGER_SCHEMA = "object_key string, arrived_at timestamp, text_sha256 string"
 _PUBLICATIONS_SCHEMA = f"{VERSION_SCHEMA}, size_bytes bigint, header_line string"
 _HOLDINGS_SCHEMA = f"{VERSION_SCHEMA}, object_key string, text_sha256 string"
@@ -45,8 +47,8 @@ _CATALOGUE_SCHEMA = (
     "column_names array<string>, row_count bigint"
 )
 _CHECKS_SCHEMA = (
-    "object_key string, counts array<struct<parameter:string, readings:bigint, unconvertible_units:bigint, "
-    "bad_values:bigint, bad_times:bigint, bad_sensor_ids:bigint, units:array<string>>>"
+    "object_key string, counts array<struct<parameter:string, unit_spelling:string, readings:bigint, "
+    "bad_values:bigint, bad_times:bigint, bad_sensor_ids:bigint>>"
 )
 _IN_ARCHIVE_LAYOUT = rf"\A{KEY_ROOT}/locationid=-?[0-9]+/year=[0-9]{{4}}/month=[0-9]{{2}}/\w[\w.-]{{0,200}}\z"
 _LOGGED_MISSING_KEYS = 5
@@ -101,6 +103,11 @@ class BronzeZone:
     def checks(self) -> Register:
         return Register(self.folder / "checks", _CHECKS_SCHEMA, ["object_key"])
 
+    def current_keys(self) -> DataFrame:
+        """For each location-day, the ``object_key`` of the stored file that has its current version."""
+        held = self.holdings.read()
+        return held.join(current_versions(held), VERSION, "left_semi").select(*FILE, "object_key")
+
     def ingest(self, archive: DataFrame, locations: DataFrame | Sequence[int], start: date, end: date) -> DataFrame:
         """Copy the current version of every location-day in the range that bronze does not hold yet.
 
@@ -229,4 +236,4 @@ class BronzeZone:
 
 
 def _revision_key(name: Column) -> Column:
-    return F.concat_ws("/", F.lit("revisions"), name, "object_key")
+    return F.concat_ws("/", F.lit(REVISIONS), name, "object_key")

@@ -127,7 +127,7 @@ def test_units_are_converted_and_nothing_is_dropped(spark):
 def test_a_unit_switch_is_judged_against_the_last_day_that_had_units(spark):
     days = [f"parameter,units\n{lines}" for lines in ("o3,ppb", "o3,", "o3,PPB", "o3,ppm", "o3,ppm\no3,ppb", "o3,ppb")]
     factors = frame(spark, "unit_factors", [("o3", "ppb", 2.0), ("o3", "ppm", 2000.0)])
-    interpreted = conform.interpret(raw_files.raw_rows(files(spark, *days)), factors)
-    violations = profiling.conformance_violations(profiling.conformance_counts(interpreted))
+    counts = profiling.spelling_counts(conform.interpret(raw_files.raw_rows(files(spark, *days))))
+    violations = profiling.conformance_violations(profiling.conformance_counts(counts, factors))
     assert rows(violations.where("unit_switched"), "local_date") == [(day(4),), (day(5),)]
     assert rows(violations.where("unconvertible_units > 0"), "local_date", "is_violation") == [(day(2), True)]
