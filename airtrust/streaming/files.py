@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtrust.functions.archive_keys import KEY_ROOT
 from airtrust.operators.delivery import HTTP_OK, has_status, with_deadline
 from airtrust.scale.parallel import task_count
 from airtrust.scale.scratch import materialize
 from airtrust.schema import FILE
+from airtrust.sources.bronze_sql import follow_folder
 from airtrust.sources.files import Folder
+from airtrust.sources.inputs import DEFAULT_BATCH_BYTES
 from airtrust.sources.silver import SilverZone
 from airtrust.sources.table import daily_table
 from airtrust.streaming.runner import run_available
@@ -25,6 +28,18 @@ def files_to_silver(versions: DataFrame, unit_factors: DataFrame, silver: Silver
     run_available(versions, silver.folder, merge)
 
 
+def folder_to_silver(
+    source: Folder, unit_factors: DataFrame, silver: SilverZone, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> None:
+    """Conform into silver the gzip files that have landed under archive keys in a folder, such as bronze.
+
+    Each is read once and replaces its location-day. A damaged one leaves its day as it was.
+    """
+    if source.holds(KEY_ROOT):
+        files = follow_folder(source, batch_bytes)
+        run_available(files, silver.folder / "followed", lambda batch, _: silver.merge_files(batch, unit_factors))
+
+
 def delivery_monitor(fetches: DataFrame, stations: DataFrame, folder: Folder) -> DataFrame:
     """Keep a ledger of each file's attempts, last status, first arrival and ``delivery``, and return it."""
     schema = (
