@@ -6,6 +6,7 @@ are small, so each task keeps several requests in flight.
 """
 
 import gzip
+import hashlib
 import posixpath
 import uuid
 import zlib
@@ -13,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from airtrust.sources.files import Folder
 
 _FILES_PER_BATCH = 64
 _REQUESTS_IN_FLIGHT = 16
+_FOLDERS_PER_TASK = 4
+_READ_BYTES = 2**20
+_NOT_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 _INSTANT = pa.timestamp("us", "UTC")
 
 
@@ -50,7 +55,7 @@ def _unpacked(content: bytes | None) -> bytes | None:
     """None unless the content is a gzip file with a valid end."""
     try:
         return gzip.decompress(content) if content else None
-    except (gzip.BadGzipFile, EOFError, zlib.error):
+    except _NOT_GZIP:
         return None
 
 
@@ -79,6 +84,70 @@ def list_objects(root: Folder, prefixes: Sequence[str]) -> DataFrame:
     return folders.repartition(task_count(root.spark), "prefix").mapInArrow(walk, schema)
 
 
+def list_tree(root: Folder, prefix: str = "") -> DataFrame:
+    """The ``object_key`` of every file below a prefix, in any layout. Hidden and empty files are included.
+
+    One task goes down level by level until there are folders enough for all, and these are then listed in parallel.
+    """
+    uri, tasks = root.uri, task_count(root.spark)
+
+    def listing(system: FileSystem, base: str, folders: Sequence[str], recursive: bool) -> Iterator[pa.RecordBatch]:
+        selectors = [FileSelector(f"{base}/{key}".rstrip("/"), True, recursive) for key in folders]
+        with _requests(system) as pool:
+            for entries in pool.map(system.get_file_info, selectors):
+                keys = pa.array([entry.path[len(base) :].lstrip("/") for entry in entries], pa.string())
+                is_file = pa.array([entry.is_file for entry in entries], pa.bool_())
+                yield pa.record_batch({"object_key": keys, "is_file": is_file})
+
+    def fan_out(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = [prefix]
+        while 0 < len(folders) < _FOLDERS_PER_TASK * tasks:
+            level = pa.concat_batches(list(listing(*_file_system(uri), folders, recursive=False)))
+            yield level.filter(level["is_file"])
+            folders = level["object_key"].filter(pc.invert(level["is_file"])).to_pylist()
+        if folders:
+            yield pa.record_batch({"object_key": folders, "is_file": [False] * len(folders)})
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _file_system(uri)
+        for few in _few_at_a_time(batches):
+            yield few
+            yield from listing(system, base, few["object_key"].filter(pc.invert(few["is_file"])).to_pylist(), True)
+
+    schema = "object_key string, is_file boolean"
+    top = root.spark.range(1, numPartitions=1).mapInArrow(fan_out, schema).repartition(tasks, "object_key")
+    return top.mapInArrow(descend, schema).where("is_file").select("object_key")
+
+
+def digest_objects(root: Folder, keys: DataFrame, unpacked: bool = False) -> DataFrame:
+    """Each ``object_key`` with the SHA-256 ``digest`` of its file, which is read a piece at a time.
+
+    With ``unpacked`` it is the digest of the uncompressed bytes, and null unless the file is valid gzip to its end.
+    """
+    uri = root.uri
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _file_system(uri)
+
+        def of(key: str) -> str | None:
+            found = hashlib.sha256()
+            with system.open_input_file(f"{base}/{key}") as file:
+                stream = gzip.GzipFile(fileobj=file, mode="rb") if unpacked else file
+                try:
+                    while piece := stream.read(_READ_BYTES):
+                        found.update(piece)
+                except _NOT_GZIP:
+                    return None
+                return None if unpacked and not file.size() else found.hexdigest()
+
+        with _requests(system) as pool:
+            for few in _few_at_a_time(batches):
+                yield few.append_column("digest", pa.array(pool.map(of, few["object_key"].to_pylist()), pa.string()))
+
+    spread = keys.select("object_key").repartition(task_count(root.spark), "object_key")
+    return spread.mapInArrow(digest, "object_key string, digest string")
+
+
 def store_objects(root: Folder, files: DataFrame) -> DataFrame:
     """Store each row's ``content`` as it is, or else its ``body`` compressed, under its ``object_key``.
 
