@@ -17,6 +17,7 @@ from airtrust.operators.health import (
     rule_incidents,
 )
 from airtrust.operators.levels import in_both_scopes
+from airtrust.operators.reviews import standing_verdicts
 from airtrust.scale.joins import join_null_safe
 from airtrust.scale.scratch import materialize
 from airtrust.schema import LOCATION_DAY, SERIES, STATION_DAY
@@ -92,9 +93,7 @@ def reviewed_precision(alerts: DataFrame, reviews: DataFrame, ks: Sequence[int]
     Each person's latest decided verdict counts, and an alert is confirmed only if all of them find it genuine.
     """
     verdicts = (
-        reviews.where(F.col("genuine").isNotNull())
-        .groupBy(*STATION_DAY, "reviewer")
-        .agg(F.max_by("genuine", F.struct("reviewed_at", "review_id")).alias("genuine"))
+        standing_verdicts(reviews)
         .groupBy(*STATION_DAY)
         .agg(F.count("*").alias("people"), F.min("genuine").alias("all_true"), F.max("genuine").alias("any_true"))
         .where(F.col("people") >= 2)
