@@ -4,30 +4,35 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrust.functions.archive_keys import KEY_ROOT
 from airtrust.functions.dates import in_range
 from airtrust.models.ensemble import EnsembleSettings
 from airtrust.models.forest import ForestSettings
 from airtrust.operators.evaluation import detector_agreement, quality_model_gate
-from airtrust.plans import intake, scheduled_run, training
+from airtrust.operators.reviews import quarantine_review_status
+from airtrust.plans import audit, intake, scheduled_run, training
 from airtrust.plans.analysis import event_features
 from airtrust.plans.scheduled_run import RunSettings, Zones, analyse_silver
-from airtrust.queries import evaluation, events, health, ingestion, streams, trust
+from airtrust.queries import evaluation, events, health, ingestion, streams, trust, upkeep
 from airtrust.scale.scratch import materialize
 from airtrust.session import build_session
+from airtrust.sources import bronze_sql
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import DELIVERIES, Inputs
+from airtrust.sources.silver import FILE_BYTES
 from airtrust.streaming import files, pollution, sensors
 
 _ZONES = ("bronze", "silver", "gold", "models")
 
 QUERIES = {
     name: function
-    for module in (ingestion, health, events, trust, evaluation, streams)
+    for module in (ingestion, health, events, trust, upkeep, evaluation, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -67,6 +72,10 @@ class Commands:
             raise SystemExit("this command needs --zones, or else all of --bronze, --silver, --gold and --models")
         return Zones.at(self._spark, *(path or f"{self._folders.zones}/{name}" for name, path in own.items()))
 
+    @property
+    def _dimensions(self) -> dict[str, DataFrame]:
+        return {"stations": self._inputs.table("stations")} if self._folders.data else {}
+
     def _metrics(self, start: date | None, end: date | None) -> DataFrame:
         metrics = analyse_silver(self._inputs, self._zones).metrics
         return materialize(metrics.where(in_range(F.col("local_date"), start, end)))
@@ -103,6 +112,7 @@ class Commands:
         use_models: bool = False,
         saved_models: bool = False,
         check_raw_files: bool = False,
+        all_signals: bool = False,
         seed: int = 0,
     ) -> DataFrame:
         """Run the whole job from archive files to gold, for all days or a range, and report how the alerts changed."""
@@ -110,6 +120,7 @@ class Commands:
         settings = RunSettings(
             use_models=use_models or saved_models,
             refit=not saved_models,
+            all_signals=all_signals,
             days=(start, end),
             deliveries=deliveries,
             health_forest=forest,
@@ -118,6 +129,38 @@ class Commands:
         job = scheduled_run.run_with_conformance if check_raw_files else scheduled_run.refresh
         return job(self._inputs, self._zones, settings)
 
+    def advance(
+        self, run_date: date, deliveries: Sequence[str] = DELIVERIES[:1], all_signals: bool = False
+    ) -> DataFrame:
+        """Take in new files, update just the days of gold that they bear on, and log and report what changed."""
+        settings = RunSettings(deliveries=deliveries, all_signals=all_signals)
+        return scheduled_run.advance(self._inputs, self._zones, None, run_date, settings)
+
+    def reconform(self, all_signals: bool = False) -> DataFrame:
+        """After unit_factors has changed, conform again the bronze files concerned and update gold."""
+        factors = self._inputs.table("unit_factors")
+        return scheduled_run.reconform(self._inputs, self._zones, factors, RunSettings(all_signals=all_signals))
+
+    def audit(self, source: str, report: str) -> DataFrame:
+        """Compare bronze with a source folder byte for byte, store all verdicts, and show the files that differ."""
+        folders = Folder(self._spark, source), self._zones.bronze.folder, Folder(self._spark, report)
+        return audit.audit_folders(*folders, KEY_ROOT).files.where("verdict <> 'identical'")
+
+    def compact(self, start: date, end: date, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Bring silver's files of a date range to a target size, and list them."""
+        silver = replace(self._zones.silver, file_bytes=file_bytes)
+        silver.compact(start, end)
+        return silver.files(start, end)
+
+    def superseded(self, keep: int = 2) -> DataFrame:
+        """List the folders that none of the newest editions needs, for a retention job. Nothing is removed."""
+        return self._spark.createDataFrame([(path,) for path in self._zones.superseded(keep)], "path string")
+
+    def reviews(self, start: date, end: date) -> DataFrame:
+        """Show where each of gold's quarantined alerts of a date range stands in its review."""
+        tables = self._inputs.table("alert_reviews"), self._inputs.table("stations")
+        return quarantine_review_status(self._zones.gold.standing_alerts(start, end), *tables)
+
     def calibrate(self, start: date) -> DataFrame:
         """Choose a quarantine threshold on the alerts before a day, check it from then on, and record both in gold."""
         return training.calibrate_fusion(analyse_silver(self._inputs, self._zones), self._zones.gold, start)
@@ -147,10 +190,20 @@ class Commands:
         """Read some locations or days of silver; a read that bounds neither is refused."""
         return self._zones.silver.read_slice(locations, start, end)
 
-    def sql(self, statement: str, start: date, end: date) -> DataFrame:
+    def sql(self, statement: str, start: date, end: date, edition: int | None = None) -> DataFrame:
         """Answer a SELECT over the gold tables within a date range; with --data it may also use stations."""
-        dimensions = {"stations": self._inputs.table("stations")} if self._folders.data else {}
-        return self._zones.gold.sql(statement, start, end, **dimensions)
+        return replace(self._zones.gold, number=edition).sql(statement, start, end, **self._dimensions)
+
+    def raw_sql(
+        self, statement: str, locations: Sequence[int] | None = None, months: Sequence[date] | None = None
+    ) -> DataFrame:
+        """Answer a SELECT over the table bronze: the raw lines of some locations, some months or both."""
+        return bronze_sql.sql(self._zones.bronze, statement, bronze_sql.Bounds(locations, months), **self._dimensions)
+
+    def follow_bronze(self) -> None:
+        """Conform into silver the files that have landed under archive keys in bronze since the last call."""
+        zones = self._zones
+        files.folder_to_silver(zones.bronze.folder, self._inputs.table("unit_factors"), zones.silver)
 
     def follow_files(self) -> None:
         """Conform the archive files that have landed since the last call straight into silver, bypassing bronze."""
@@ -169,6 +222,13 @@ class Commands:
 _OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "end": {"type": date.fromisoformat, "help": "last day, inclusive"},
+    "run_date": {"type": date.fromisoformat, "help": "the day under which the changes are logged"},
+    "months": {"type": lambda month: date.fromisoformat(f"{month}-01"), "nargs": "+", "help": "as YYYY-MM"},
+    "all_signals": {"action": "store_true", "help": "also hold alerts for regional outages and drift"},
+    "edition": {"type": int, "help": "read gold as this edition left it"},
+    "keep": {"type": int, "help": "how many of the newest editions must stay readable"},
+    "file_bytes": {"type": int, "help": "target size of a file"},
+    "report": {"help": "new folder for the verdicts"},
     "locations": {"type": int, "nargs": "+", "help": "location ids"},
     "seed": {"type": int, "help": "seed of the forests"},
     "use_models": {"action": "store_true", "help": "fit and use the learned models beside the rules"},

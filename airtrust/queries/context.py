@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrust.operators.levels import station_levels
+from airtrust.operators.raw_files import current_versions
 from airtrust.plans.analysis import Analysis, event_features
 from airtrust.plans.scheduled_run import Zones
 from airtrust.scale.scratch import materialize, new_folder
+from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.inputs import Inputs
 
 
@@ -38,3 +40,10 @@ def zones_with_history(spark: SparkSession, data_dir: str) -> Zones:
     zones = fresh_zones(spark)
     zones.silver.replace_days(load(spark, data_dir, "measurements"))
     return zones
+
+
+def filled_bronze(spark: SparkSession, data_dir: str) -> BronzeZone:
+    """A fresh bronze zone that holds the current version of every archive file."""
+    bronze, archive = fresh_zones(spark).bronze, load(spark, data_dir, "archive_files")
+    bronze.take_in(archive, current_versions(archive))
+    return bronze

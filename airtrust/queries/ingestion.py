@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrust.operators import conform, delivery, profiling, raw_files
-from airtrust.queries.context import fresh_zones, load, zones_with_history
+from airtrust.queries.context import filled_bronze, fresh_zones, load, zones_with_history
 from airtrust.scale.parallel import task_count
+from airtrust.sources import bronze_sql
 from airtrust.sources.bronze import BronzeZone
 
 # The period that the queries cover unless they are given another: the history, then the days still to take in.
@@ -16,6 +17,12 @@ HISTORY_END = date(2024, 3, 26)
 INTAKE_START = date(2024, 3, 27)
 INTAKE_END = date(2024, 4, 2)
 
+LINES_BY_UNIT = """
+SELECT file_location_id, parameter, units, count(*) AS line_count, count_if(value IS NULL) AS empty_values,
+       count(DISTINCT file_date) AS file_count, min(file_date) AS first_date, max(file_date) AS last_date
+FROM bronze GROUP BY ALL
+"""
+
 
 def _archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current files, spread over all cores: their text is far larger than its compressed size suggests."""
@@ -49,6 +56,11 @@ def read_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.raw_rows(_bronze_files(spark, data_dir, fresh_zones(spark).bronze))
 
 
+def bronze_month_report(spark: SparkSession, data_dir: str, month: date = date(2024, 3, 1)) -> DataFrame:
+    """What each location sent in one month, as written, answered in SQL from the gzip files of just that month."""
+    return bronze_sql.sql(filled_bronze(spark, data_dir), LINES_BY_UNIT, bronze_sql.Bounds(months=[month]))
+
+
 def crawl_bronze_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the structure of every bronze file, and show where it changed."""
     bronze = fresh_zones(spark).bronze
@@ -136,5 +148,5 @@ def reconcile_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unconvertible units, unit switches and unreadable fields per station, parameter and day of raw files."""
     raw = raw_files.raw_rows(_archive_files(spark, data_dir))
-    interpreted = conform.interpret(raw, load(spark, data_dir, "unit_factors"))
-    return profiling.conformance_violations(profiling.conformance_counts(interpreted))
+    counts = profiling.spelling_counts(conform.interpret(raw))
+    return profiling.conformance_violations(profiling.conformance_counts(counts, load(spark, data_dir, "unit_factors")))

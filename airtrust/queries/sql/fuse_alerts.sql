@@ -1,14 +1,3 @@
 -- Each rule alert judged by the health rows of its station, or of all its region's stations.
 -- uses: alert_contributors
-WITH judged AS (
-    SELECT scope, scope_id, parameter, local_date, z, count(*) AS contributors,
-           count(*) FILTER (is_incident) AS incidents, list_sort(list_distinct(flatten(list(reasons)))) AS reasons,
-           avg(coverage) AS coverage
-    FROM alert_contributors GROUP BY scope, scope_id, parameter, local_date, z
-)
-SELECT * EXCLUDE (coverage), CASE WHEN incidents > 0 THEN 'quarantined' ELSE 'escalated' END AS status,
-       CASE WHEN incidents = 0 THEN 0.5 + 0.5 * coverage
-            ELSE 0.5 * (contributors - incidents + list_product(list_transform(reasons, lambda reason:
-                     CASE reason WHEN 'freshness' THEN 0.9 WHEN 'stuck' THEN 0.1 WHEN 'validity' THEN 0.2 ELSE 0.5 END
-                 ))) / contributors END AS trust_score
-FROM judged
+SELECT * FROM (${judged_alerts})

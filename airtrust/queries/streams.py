@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrust.operators.profiling import version_report
+from airtrust.operators.profiling import day_totals, version_report
 from airtrust.operators.raw_files import current_versions
-from airtrust.queries.context import fresh_zones, load
+from airtrust.queries.context import filled_bronze, fresh_zones, load
 from airtrust.scale.scratch import new_folder
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import Inputs
@@ -28,6 +28,13 @@ def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_report(current_versions(silver.versions.read()), silver.history())
 
 
+def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform the gzip files of bronze into silver as they land there; returns each location-day's totals."""
+    silver = fresh_zones(spark).silver
+    files.folder_to_silver(filled_bronze(spark, data_dir).folder, load(spark, data_dir, "unit_factors"), silver)
+    return day_totals(silver.history())
+
+
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's delivery state against the 72-hour commitment, kept up from the fetch log."""
     fetches = Inputs(spark, data_dir).stream("fetch_log")

@@ -5,14 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrust.operators import fusion, geography, serving
+from airtrust.operators import fusion, geography, reviews, serving
 from airtrust.plans import scheduled_run
 from airtrust.plans.scheduled_run import RunSettings
 from airtrust.queries.context import analyse, fresh_zones, zones_with_history
 from airtrust.queries.ingestion import INTAKE_START
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
-from airtrust.schema import SCOPED_DAY, STATION_DAY
+from airtrust.schema import SCOPED_DAY
 from airtrust.sources.gold import GoldZone
 from airtrust.sources.inputs import DELIVERIES, Inputs
 
@@ -95,6 +95,12 @@ def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.alert_queue(analysis.fused, analysis.stations)
 
 
+def quarantine_review_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined alert with its votes: awaiting a first or second reviewer, confirmed, dismissed or disputed."""
+    analysis, verdicts = analyse(spark, data_dir), Inputs(spark, data_dir).table("alert_reviews")
+    return reviews.quarantine_review_status(analysis.fused, verdicts, analysis.stations)
+
+
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data health per station-day, per station and for the whole network."""
     return serving.quality_scorecard(analyse(spark, data_dir).incidents)
@@ -184,11 +190,9 @@ def backfill_date_range(
 ) -> DataFrame:
     """Publish gold, then run the job for one date range; returns all stored health rows with their alerts' statuses."""
     inputs, zones = Inputs(spark, data_dir), zones_with_history(spark, data_dir)
-    scheduled_run.detect_and_publish(scheduled_run.analyse_silver(inputs, zones), zones, RunSettings())
+    scheduled_run.update_gold(inputs, zones)
     scheduled_run.run(inputs, zones, RunSettings(days=(start, end)))
-    health = zones.gold.quality_incidents.read()
-    health = health.select(*STATION_DAY, "readings_received", "readings_expected", "max_stuck_run", "reasons")
-    return serving.with_alert_statuses(health, zones.gold.standing_alerts(), inputs.table("stations"))
+    return zones.gold.health_overview(inputs.table("stations"))
 
 
 def conformance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
