@@ -3,11 +3,13 @@
 Vectors that lie close together see a set of reference points, the pivots, in much the same order. Each vector is
 described by its nearest pivots, nearest first, and is posted in the inverted lists of the first few. Two vectors are
 candidates if they meet in a list and their descriptions have enough pivots in common.
+
+A pivot's *core* is the vectors so close to it that, by the triangle inequality, any two of them are linked.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,11 @@ from pyspark.sql import functions as F
 
 from airtrust.scale.arrays import matrix, positions_by_value
 
+NO_CORE = -1
+
 _CELLS_PER_STEP = 2**22
+# Directions are held in single precision, which moves a cosine by far less than this.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -47,49 +53,49 @@ class Pivots:
     """The pivots of each vector length, as rows of unit vectors."""
 
     settings: PivotSettings
+    min_cosine: float
     by_length: dict[int, np.ndarray]
 
     @classmethod
     def fit(cls, vectors: DataFrame, min_cosine: float, settings: PivotSettings = PivotSettings()) -> "Pivots":
-        """Choose pivots from a stored table of distinct, usable ``embedding`` values, whatever their order.
-
-        Pivots keep half as far apart again as linked vectors may be. Many pivots inside one cloud of near copies
-        would otherwise scatter its members over lists that never meet.
-        """
+        """Choose pivots from a stored table of distinct, usable ``embedding`` values, whatever their order."""
         count, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         wanted = math.ceil(settings.pivots_per_root * math.sqrt(count))
         size = min(wanted, settings.max_pivots, settings.max_numbers // (longest or 1))
         lot = F.xxhash64(F.lit(settings.seed), "embedding") / 2.0**64 + 0.5
         sample = vectors.select("embedding").where(lot * count <= 2 * size).orderBy(lot).limit(size).toArrow()
-        apart = math.cos(min(1.5 * math.acos(min_cosine), math.pi))
         groups = _by_length(sample["embedding"].combine_chunks())
-        return cls(settings, {own.shape[1]: _spread_out(own, apart) for _, own in groups})
+        return cls(settings, min_cosine, {own.shape[1]: _spread_out(own, min_cosine) for _, own in groups})
 
-    def describe(self, embeddings: pa.Array) -> np.ndarray:
-        """The numbers of each vector's nearest pivots, nearest first.
+    def describe(self, embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each vector's nearest pivots, nearest first, and of the pivot in whose core it lies.
 
         Where a length has too few pivots, all its vectors share the missing ones, which only adds candidates.
         """
         described = np.tile(np.arange(self.settings.described, dtype=np.int32), (len(embeddings), 1))
+        closeness = np.full(len(embeddings), -np.inf)
         for rows, vectors in _by_length(embeddings):
             if (pivots := self.by_length.get(vectors.shape[1])) is not None:
                 count, step = min(self.settings.described, len(pivots)), max(_CELLS_PER_STEP // len(pivots), 1)
                 for some in (slice(first, first + step) for first in range(0, len(rows), step)):
                     described[rows[some], :count] = _nearest(vectors[some], pivots, count)
-        return described
+                closeness[rows] = np.einsum("ij,ij->i", vectors, pivots[described[rows, 0]], dtype=np.float64)
+        in_core = closeness >= math.cos(math.acos(self.min_cosine) / 2) + _ROUNDING
+        return described, np.where(in_core, described[:, 0], NO_CORE)
 
-    def description(self, rows: DataFrame) -> Column:
-        """:meth:`describe` as a column over the ``embedding`` of these rows."""
+    def with_descriptions(self, rows: DataFrame) -> DataFrame:
+        """Add the ``pivots`` and the ``core`` of each row's ``embedding``."""
         # Plain arrays, since a broadcast can name only classes that the executors have installed.
-        settings, shipped = self.settings, rows.sparkSession.sparkContext.broadcast(self.by_length)
+        bare, shipped = replace(self, by_length={}), rows.sparkSession.sparkContext.broadcast(self.by_length)
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("struct<pivots:array<int>, core:int>")
         def describe(embeddings: pa.Array) -> pa.Array:
-            described = Pivots(settings, shipped.value).describe(embeddings)
+            described, cores = replace(bare, by_length=shipped.value).describe(embeddings)
             offsets = np.arange(0, described.size + 1, described.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, described.ravel())
+            pivots = pa.ListArray.from_arrays(offsets, described.ravel())
+            return pa.StructArray.from_arrays([pivots, cores], ["pivots", "core"])
 
-        return describe("embedding")
+        return rows.withColumn("described", describe("embedding")).select(*rows.columns, "described.*")
 
 
 def candidates(left: np.ndarray, right: np.ndarray, pivot: int, settings: PivotSettings) -> np.ndarray:
@@ -127,14 +133,19 @@ def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _spread_out(sample: np.ndarray, max_cosine: float) -> np.ndarray:
-    """The sample without the vectors that lie too close to an earlier one which was kept."""
-    kept, step = np.zeros(len(sample), bool), max(_CELLS_PER_STEP // len(sample), 1)
+def _spread_out(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Pivots that keep half as far apart again as linked vectors may be, each at the centre of those linked with it.
+
+    Many pivots inside one cloud of near copies would scatter its members over lists that never meet.
+    """
+    too_close = math.cos(min(1.5 * math.acos(min_cosine), math.pi / 2))
+    kept, sums, step = np.zeros(len(sample), bool), sample.astype(np.float64), max(_CELLS_PER_STEP // len(sample), 1)
     for first in range(0, len(sample), step):
-        close = sample[first : first + step] @ sample[: first + step].T > max_cosine
-        for row, neighbours in enumerate(close, first):
-            kept[row] = not (neighbours[:row] & kept[:row]).any()
-    return sample[kept]
+        for row, cosines in enumerate(sample[first : first + step] @ sample[: first + step].T, first):
+            rivals = np.flatnonzero((cosines[:row] > too_close) & kept[:row])
+            kept[row] = not len(rivals)
+            sums[rivals[cosines[rivals] >= min_cosine]] += sample[row]
+    return (sums[kept] / np.linalg.norm(sums[kept], axis=1, keepdims=True)).astype(np.float32)
 
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:

@@ -3,14 +3,18 @@
 Equal vectors are reduced to one. The rest are posted in the lists of a pivot-permutation index, and the candidates of
 each list are verified in double precision. A long list is cut into blocks that meet in tiles. No pair ever leaves its
 tile, which reports only how many links each member has and just enough of them to hold its groups together.
+
+The members of a pivot's core are known to be linked, so they are counted instead of compared. A tight cloud of near
+copies therefore costs in proportion to its size, not to its number of pairs.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrust.llm.pivot_index import Pivots, PivotSettings, candidates, rescaled
+from airtrust.functions.expressions import named
+from airtrust.llm.pivot_index import NO_CORE, Pivots, PivotSettings, candidates, rescaled
 from airtrust.scale.arrays import join_labels, matrix
 from airtrust.scale.components import connected_components
 from airtrust.scale.parallel import concurrently, task_count
@@ -21,6 +25,7 @@ MIN_COSINE = 0.9
 
 _DIGEST = ["digest_high", "digest_low"]
 _LIST = ["length", "pivot"]
+_CORE = ["length", "core"]
 _TILE = [*_LIST, "low_block", "high_block"]
 # Up to this many components, fetching the two vectors of each candidate is cheaper than multiplying whole blocks.
 _MAX_FETCHED_NUMBERS = 2**20
@@ -48,15 +53,16 @@ def embedding_groups(
         members, vectors = concurrently(
             spark, lambda: materialize(rows.select("vec_id", *_digest())), lambda: _distinct_vectors(rows)
         )
-        description = Pivots.fit(vectors, min_cosine, settings).description(vectors)
-        spread = vectors.select("id", "count", "embedding").repartition(task_count(spark), "id")
-        tiles = _tiles(materialize(spread.withColumn("pivots", description)), settings, block_vectors)
-        tiles = tiles.repartition(task_count(spark), *_TILE).groupBy(*_TILE)
+        spread = vectors.select("id", "count", "embedding", F.size("embedding").alias("length"))
+        pivots = Pivots.fit(vectors, min_cosine, settings)
+        described = materialize(pivots.with_descriptions(spread.repartition(task_count(spark), "id")))
+        tiles = _tiles(described, settings, block_vectors).repartition(task_count(spark), *_TILE).groupBy(*_TILE)
         schema = "id bigint, links bigint, joined_to bigint"
         linked = materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, min_cosine, settings), schema))
 
     usable = F.col(_DIGEST[0]).isNotNull()
-    judged = join_spread(members.where(usable), _groups(vectors, linked), _DIGEST, ["vec_id"], sizes=vectors)
+    groups = _groups(vectors, linked.unionByName(_link_cores(described)))
+    judged = join_spread(members.where(usable), groups, _DIGEST, ["vec_id"], sizes=vectors)
     alone = members.where(~usable).withColumns({"n_links": F.lit(0), "component_id": F.col("vec_id")})
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     return judged.unionByName(alone).select("vec_id", "n_links", "component_id", kept)
@@ -82,27 +88,50 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return materialize(copies.select("*", *_digest(), F.monotonically_increasing_id().alias("id")))
 
 
+def _long_lists(entries: DataFrame, block_vectors: int) -> DataFrame:
+    """The lists that need several ``blocks``, with the range of blocks for each large core and for all others."""
+    sizes = entries.groupBy(*_LIST, "core").count()
+    part = F.when(F.col("count") > block_vectors, F.col("core")).otherwise(NO_CORE).alias("part")
+    parts = sizes.groupBy(*_LIST, part).agg(F.ceil(F.sum("count") / block_vectors).alias("blocks"))
+    so_far = F.sum("blocks").over(Window.partitionBy(*_LIST).orderBy("part"))
+    parts = parts.withColumn("first", so_far - F.col("blocks"))
+    ranges = F.map_from_entries(F.collect_list(F.struct("part", F.struct("first", "blocks")))).alias("ranges")
+    return parts.groupBy(*_LIST).agg(ranges, F.sum("blocks").alias("blocks")).where("blocks > 1")
+
+
 def _tiles(described: DataFrame, settings: PivotSettings, block_vectors: int) -> DataFrame:
-    """Each vector in the lists of its nearest pivots, once for every tile in which its ``block`` takes part."""
-    posted = F.explode(F.slice("pivots", 1, settings.posted))
-    entries = described.withColumn("length", F.size("embedding")).withColumn("pivot", posted)
-    long_lists = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / block_vectors).alias("blocks")).where("blocks > 1")
-    entries = join_lookup(entries, materialize(long_lists), _LIST, ["id"], "left").fillna({"blocks": 1})
-    return (
-        entries.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+    """Each vector in the lists of its nearest pivots, once for every block that its own ``block`` has to meet."""
+    entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, settings.posted)))
+    planned = join_lookup(entries, materialize(_long_lists(entries, block_vectors)), _LIST, ["id"], "left")
+    planned = planned.withColumn("own", F.expr(f"coalesce(ranges[core], ranges[{NO_CORE}])"))
+    places = named(
+        block="coalesce(own.first + pmod(xxhash64(id), own.blocks), 0)",
+        spared=f"IF(core = {NO_CORE}, 0, coalesce(ranges[core].blocks, 0))",
+        to_meet="coalesce(blocks, 1) - spared",
     )
+    visits = planned.select("*", *places).withColumn("turn", F.expr("explode(sequence(0, to_meet - 1))"))
+    other = "turn + IF(turn >= own.first, spared, 0)"
+    tile = named(low_block=f"least(block, {other})", high_block=f"greatest(block, {other})")
+    return visits.where("to_meet > 0").select(*entries.columns, "block", *tile)
+
+
+def _link_cores(described: DataFrame) -> DataFrame:
+    """The links within cores, in the form of :func:`_link_tile`."""
+    members = described.where(F.col("core") != NO_CORE).select(*_CORE, "id", "count")
+    cores = members.groupBy(*_CORE).agg(*named(everyone="sum(count)", joined_to="min(id)", count="count(*)"))
+    cores = materialize(cores.where("count > 1"))
+    joined = join_spread(members, cores.drop("count"), _CORE, ["id"], sizes=cores)
+    return joined.select("id", *named(links="everyone - count"), "joined_to")
 
 
 def _link_tile(tile: pa.Table, min_cosine: float, settings: PivotSettings) -> pa.Table:
     """The members that have ``links`` here, copies counted, each with a member that it is ``joined_to`` by them."""
     pivot, low_block, high_block = (tile[name][0].as_py() for name in ("pivot", "low_block", "high_block"))
-    ids, counts, blocks = (tile[name].to_numpy() for name in ("id", "count", "block"))
+    ids, counts, blocks, cores = (tile[name].to_numpy() for name in ("id", "count", "block", "core"))
     left, right = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
     descriptions = matrix(tile["pivots"])
     retrieved = candidates(descriptions[left], descriptions[right], pivot, settings)
+    retrieved &= (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
     one, other = np.nonzero(np.triu(retrieved, 1) if low_block == high_block else retrieved)
 
     vectors = rescaled(tile["embedding"])

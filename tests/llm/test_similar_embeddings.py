@@ -2,8 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtrust.llm import queries
-from airtrust.llm.pivot_index import Pivots, PivotSettings, candidates
+from airtrust.llm import queries, similar_embeddings
+from airtrust.llm.pivot_index import NO_CORE, Pivots, PivotSettings, candidates
 from airtrust.llm.recipe import SCHEMAS, load
 from airtrust.llm.similar_embeddings import embedding_groups
 from tests.builders import frame, rows
@@ -27,12 +27,10 @@ def turned(vectors, cosine, draw):
 
 
 def test_a_vector_is_described_by_its_nearest_pivots_in_order():
-    pivots = Pivots(PivotSettings(described=3, posted=1, shared=1), {4: np.eye(4, dtype=np.float32)})
-    assert pivots.describe(pa.array([[1.0, 5, -9, 3], [1.0, 2], [4.0, 0, 3, 2]])).tolist() == [
-        [1, 3, 0],
-        [0, 1, 2],
-        [0, 2, 3],
-    ]
+    pivots = Pivots(PivotSettings(described=3, posted=1, shared=1), 0.9, {4: np.eye(4, dtype=np.float32)})
+    described, cores = pivots.describe(pa.array([[1.0, 5, -9, 3], [1.0, 2], [0.0, 1, 2, 9.6], [0.0, 1, 2, 9.8]]))
+    assert described.tolist() == [[1, 3, 0], [0, 1, 2], [3, 2, 1], [3, 2, 1]]
+    assert cores.tolist() == [NO_CORE, NO_CORE, NO_CORE, 3]
 
 
 def test_candidates_share_enough_pivots_and_belong_to_their_lowest_list():
@@ -58,12 +56,31 @@ def test_clouds_copies_and_chains_equal_brute_force(with_task_rows, task_rows, b
     chain = [scattered[:1]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.945, draw))
-    cloud, copies = turned(scattered[[1] * 300], 0.99, draw), scattered[[1] * 40 + [2] * 300]
+    cloud = np.vstack([turned(scattered[[1] * size], cosine, draw) for size, cosine in ((250, 0.995), (3, 0.972))])
+    copies = scattered[[1] * 40 + [2] * 300]
     vectors = draw.permutation(np.vstack([scattered, *chain[1:], cloud, copies, 8 * scattered[3:9]])).astype(np.float32)
     found = embedding_groups(table(with_task_rows(task_rows), vectors), block_vectors=block_vectors)
     assert rows(found) == vector_groups(vectors, 0.9)
 
 
+def test_a_tight_cloud_is_counted_and_not_compared_with_itself(spark, monkeypatch):
+    draw, sent, tiles = np.random.default_rng(6), [], similar_embeddings._tiles
+    scattered = directions(draw.normal(size=(600, 64)))
+    vectors = np.vstack([scattered, turned(scattered[[0] * 3_000], 0.98, draw)]).astype(np.float32)
+    monkeypatch.setattr(similar_embeddings, "_tiles", lambda *own: sent.append(tiles(*own).count()) or tiles(*own))
+    assert rows(embedding_groups(table(spark, vectors), block_vectors=100)) == vector_groups(vectors, 0.9)
+    assert sent[0] < 2 * PivotSettings().posted * len(vectors)
+
+
+def test_a_loose_cloud_has_the_same_links_in_small_tiles_as_in_one(spark):
+    draw = np.random.default_rng(7)
+    scattered = directions(draw.normal(size=(400, 32)))
+    vectors = np.vstack([scattered, *(turned(scattered[[0] * 200], cosine, draw) for cosine in (0.95, 0.99))])
+    whole, tiled = (rows(embedding_groups(table(spark, vectors), block_vectors=size)) for size in (1536, 50))
+    found, wanted = (np.array(own)[:, 1] for own in (whole, vector_groups(vectors.astype(np.float32), 0.9)))
+    assert tiled == whole and (found <= wanted).all() and found.sum() > 0.98 * wanted.sum()
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_their_copy(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [-float("inf"), 1.0]]
     made = [*enumerate(unusable * 2), (None, [1.0, 1.0]), (30, [1.0, -1.0]), (30, [1.0, -1.0])]
