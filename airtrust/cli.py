@@ -17,7 +17,7 @@ from airtrust.models.forest import ForestSettings
 from airtrust.operators.evaluation import detector_agreement, quality_model_gate
 from airtrust.operators.reviews import quarantine_review_status
 from airtrust.plans import audit, intake, scheduled_run, training
-from airtrust.plans.analysis import event_features
+from airtrust.plans.analysis import Layers, event_features
 from airtrust.plans.scheduled_run import RunSettings, Zones, analyse_silver
 from airtrust.queries import evaluation, events, health, ingestion, streams, trust, upkeep
 from airtrust.scale.scratch import materialize
@@ -76,13 +76,15 @@ class Commands:
     def _dimensions(self) -> dict[str, DataFrame]:
         return {"stations": self._inputs.table("stations")} if self._folders.data else {}
 
+    def _analysis(self, start: date | None, end: date | None) -> Layers:
+        return analyse_silver(self._inputs, self._zones, RunSettings(days=(start or date.min, end or date.max)))
+
     def _metrics(self, start: date | None, end: date | None) -> DataFrame:
-        metrics = analyse_silver(self._inputs, self._zones).metrics
-        return materialize(metrics.where(in_range(F.col("local_date"), start, end)))
+        return materialize(self._analysis(start, end).metrics.where(in_range(F.col("local_date"), start, end)))
 
     def _features(self, start: date | None, end: date | None) -> DataFrame:
-        analysis = analyse_silver(self._inputs, self._zones)
-        return event_features(analysis.levels, analysis.stations, start, end)
+        analysis = self._analysis(start, end)
+        return event_features(analysis.level_history, analysis.stations, start, end)
 
     def backfill(self) -> None:
         """Load the measurements table into silver, replacing the location-days that it has."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtrust.functions import parsing
+from airtrust.functions.expressions import named
 from airtrust.schema import CANONICAL_UNIT, LOCATION_DAY, RAW_COLUMNS, SILVER_SCHEMA
 
 _UNIT = ["parameter", "unit_spelling"]
@@ -70,6 +71,12 @@ def conversions(rows: DataFrame) -> DataFrame:
     return used.groupBy(*LOCATION_DAY).agg(F.collect_list(F.struct(*_UNIT, "factor", "lines")).alias("conversions"))
 
 
+def conversion_report(lineage: DataFrame) -> DataFrame:
+    """How many files and lines were conformed under each parameter, unit spelling and factor, and of which days."""
+    totals = named(file_count="count(*)", lines="sum(lines)", first_date="min(local_date)", last_date="max(local_date)")
+    return lineage.select("local_date", F.inline("conversions")).groupBy(*_UNIT, "factor").agg(*totals)
+
+
 def outdated_conversions(lineage: DataFrame, unit_factors: DataFrame) -> DataFrame:
     """The recorded ``conversions`` whose factor has since been added, changed or withdrawn, with the ``new_factor``."""
     factors = unit_factors.select("parameter", "unit", "factor").toDF(*_UNIT, "new_factor")

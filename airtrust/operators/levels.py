@@ -43,8 +43,18 @@ def station_levels(silver: DataFrame) -> DataFrame:
 
 def levels_from_counters(days: SensorDays) -> DataFrame:
     """The same ``level`` from daily counters, for jobs that have them already and need not read silver again."""
+    return counted_levels(days.counters)
+
+
+def counted_levels(counters: DataFrame) -> DataFrame:
     level = (F.sum("usable_sum") / F.sum("usable_count")).alias("level")
-    return days.counters.where("usable_count > 0").groupBy(*STATION_DAY).agg(level)
+    return counters.where("usable_count > 0").groupBy(*STATION_DAY).agg(level)
+
+
+def last_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each series' last level of a period: all that a later rate of change needs, be it a station's or a region's."""
+    last = F.max(F.struct("local_date", "level")).alias("last")
+    return levels.groupBy(*by, *SERIES).agg(last).select(*by, *SERIES, "last.*")
 
 
 def _z_over(baseline: WindowSpec) -> Column:

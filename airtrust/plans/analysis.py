@@ -58,6 +58,11 @@ class Layers:
     def levels(self) -> DataFrame:
         return levels.levels_from_counters(self.days)
 
+    @cached_property
+    def level_history(self) -> DataFrame:
+        """The levels with every earlier one that a rate of change may look back to."""
+        return self.levels
+
     @cached_property
     def labels(self) -> DataFrame:
         return labels.weak_labels(self.levels, self.stations)
@@ -83,9 +88,19 @@ class SummaryAnalysis(Layers):
     rules: health.HealthRules = health.HealthRules()
     only: Collection[date] | None = None
 
+    @cached_property
+    def _with_baselines(self) -> set[date] | None:
+        return None if self.only is None else shifted(self.only, range(-levels.BASELINE_DAYS, 1))
+
     @cached_property
     def days(self) -> SensorDays:
-        return self.summaries.sensor_days(self.only and shifted(self.only, range(-levels.BASELINE_DAYS, 1)))
+        return self.summaries.sensor_days(self._with_baselines)
+
+    @cached_property
+    def level_history(self) -> DataFrame:
+        if self.only is None:
+            return self.levels
+        return self.levels.unionByName(self.summaries.levels_before(self._with_baselines))
 
     @cached_property
     def pieces(self) -> DataFrame:

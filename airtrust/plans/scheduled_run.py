@@ -112,8 +112,16 @@ def update_summaries(inputs: Inputs, zones: Zones, settings: RunSettings = RunSe
 
 
 def analyse_silver(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> Layers:
-    """Both layers over all days of the stored silver."""
-    return SummaryAnalysis(update_summaries(inputs, zones, settings), inputs.table("stations"), settings.rules)
+    """Both layers over the stored silver: for the settings' days, or for all if models are to be fitted on them."""
+    summaries = update_summaries(inputs, zones, settings)
+    needs_all = settings.days == ALL_DAYS or (settings.use_models and settings.refit)
+    only = None if needs_all else _within(settings.days, summaries.days()) or None
+    return SummaryAnalysis(summaries, inputs.table("stations"), settings.rules, only)
+
+
+def _within(days: tuple[date, date], known: Sequence[date]) -> set[date]:
+    """The days of a range that lie between the first and the last known one."""
+    return days_between(max(days[0], min(known)), min(days[1], max(known))) if known else set()
 
 
 def _incidents(analysis: Layers, zones: Zones, settings: RunSettings, wanted: Column) -> DataFrame:
@@ -137,7 +145,7 @@ def _alerts(levels: DataFrame, stations: DataFrame, zones: Zones, settings: RunS
 
 
 def _detect(analysis: Layers, zones: Zones, settings: RunSettings, wanted: Column) -> list[DataFrame]:
-    levels, stations = analysis.levels, analysis.stations
+    levels, stations = analysis.level_history if settings.use_models else analysis.levels, analysis.stations
     return concurrently(
         stations.sparkSession,
         lambda: materialize(_incidents(analysis, zones, settings, wanted)),
@@ -164,8 +172,7 @@ def detect_and_publish(analysis: Layers, zones: Zones, settings: RunSettings) ->
 def _days_to_judge(summaries: Summaries, zones: Zones, settings: RunSettings) -> set[date] | None:
     """The days of the range if there is one, else those that are stale. None stands for all."""
     if settings.days != ALL_DAYS:
-        (start, end), known = settings.days, [*summaries.days(), *zones.gold.days()]
-        return days_between(max(start, min(known)), min(end, max(known))) if known else set()
+        return _within(settings.days, [*summaries.days(), *zones.gold.days()])
     basis = zones.gold.edition().notes.get("basis")
     if basis is None or basis["judgement"] != settings.judgement() or basis["origin"] != summaries.origin:
         return None
@@ -200,7 +207,7 @@ def update_gold(
 
 def fit_models(analysis: Layers, zones: Zones, settings: RunSettings = RunSettings()) -> None:
     """Fit and save both layers' models on the ``days`` of the settings, for later runs that do not refit."""
-    metrics, levels = analysis.metrics.where(settings.in_days()), analysis.levels
+    metrics, levels = analysis.metrics.where(settings.in_days()), analysis.level_history
     concurrently(
         zones.models.spark,
         lambda: training.fit_health_model(materialize(metrics), zones.health_model, settings.health_forest),
@@ -225,7 +232,7 @@ def advance(
     """One dated run, which returns the station-days that runs of that date have added, revised or removed.
 
     It takes in the location-days of conformed ``readings``, or without any the archive's new files. Unlike :func:`run`
-    it does not even list the days that it leaves alone, so its cost does not grow with history.
+    it does not even list the days that it leaves alone, so it opens no more partitions as history grows.
     """
     if readings is None:
         _take_in(inputs, zones, settings)

@@ -87,6 +87,18 @@ def merge_files_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.merge_report(load(spark, data_dir, "measurements"), files, silver.history())
 
 
+def unit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parameter and unit spelling in silver with its factor, and the files and lines that a change would touch."""
+    zones = fresh_zones(spark)
+    zones.silver.merge_files(_bronze_files(spark, data_dir, zones.bronze), load(spark, data_dir, "unit_factors"))
+    return conform.conversion_report(zones.silver.lineage())
+
+
+def silver_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver and list its files, each with its size, its rows and its range of locations."""
+    return zones_with_history(spark, data_dir).silver.files().drop("file_name")
+
+
 def read_silver_slice(
     spark: SparkSession,
     data_dir: str,

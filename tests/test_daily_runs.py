@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrust.operators.health import HealthRules
+from airtrust.operators.levels import scoped_deviation
 from airtrust.plans import scheduled_run
-from airtrust.plans.analysis import Analysis, SummaryAnalysis
+from airtrust.plans.analysis import Analysis, Layers, SummaryAnalysis
 from airtrust.plans.scheduled_run import RunSettings, advance, update_gold, update_summaries
 from airtrust.plans.stale_days import stale_days
 from airtrust.scale.parallel import concurrently
@@ -41,12 +42,18 @@ def test_any_days_are_judged_from_digests_as_from_the_whole_history(spark, tmp_p
     log = [fetch(n, draw.randrange(8), draw.choice(numbers), draw.choice(["a", "b", None]), n % 6) for n in range(150)]
     lake = Lake(spark, tmp_path, made, fetch_log=log, stations=[station(n, region_id=n % 2) for n in range(7)])
     summaries, stations = update_summaries(lake.inputs, lake.zones), lake.inputs.table("stations")
-    whole = Analysis(frame(spark, "measurements", made), stations, lake.inputs.table("fetch_log")).metrics.toArrow()
+
+    def results(analysis: Layers) -> tuple:
+        return analysis.metrics, scoped_deviation(analysis.level_history, stations)
+
+    afresh = Analysis(frame(spark, "measurements", made), stations, lake.inputs.table("fetch_log"))
+    whole = [table.toArrow() for table in results(afresh)]
 
     def compare(*chosen: int) -> None:
         days = set(map(day, chosen))
-        found = SummaryAnalysis(summaries, stations, only=days).metrics.where(F.col("local_date").isin(days))
-        assert_same_rows(found.toArrow(), whole.filter([own in days for own in whole["local_date"].to_pylist()]))
+        for found, everything in zip(results(SummaryAnalysis(summaries, stations, only=days)), whole):
+            wanted = everything.filter([own in days for own in everything["local_date"].to_pylist()])
+            assert_same_rows(found.where(F.col("local_date").isin(days)).toArrow(), wanted)
 
     concurrently(spark, lambda: compare(1), lambda: compare(200, 371), lambda: compare(-44, -20, 0, 31, 32, 366))
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtrust.queries.ingestion import silver_file_index
 from airtrust.sources import silver as silver_module
-from airtrust.sources.inputs import Inputs
 from airtrust.sources.silver import SilverZone
 from airtrust.sources.table import Table
 from tests.builders import day, frame, readings, rows
+from tests.compare import database
 from tests.interruptions import stopping_at
 from tests.test_zones import snapshot
 
@@ -38,10 +39,11 @@ def assert_index_is_true(zone: SilverZone) -> None:
     assert all(one[0] != other[0] or one[2] < other[1] or one[3] == other[3] for one, other in zip(ranges, ranges[1:]))
 
 
-def test_a_small_day_is_one_file(spark, tiny_data, folder):
-    zone, measurements = SilverZone(folder), Inputs(spark, tiny_data).table("measurements")
-    zone.replace_days(measurements)
-    assert len(zone.history().inputFiles()) == measurements.select("local_date").distinct().count()
+def test_a_small_day_is_one_file(spark, tiny_data):
+    with database(tiny_data) as connection:
+        totals = "SELECT local_date, min(location_id), max(location_id), count(*) FROM measurements GROUP BY ALL"
+        days = sorted(connection.sql(totals).fetchall())
+    assert rows(silver_file_index(spark, tiny_data).drop("location_bucket", "size_bytes")) == days
 
 
 @pytest.fixture
