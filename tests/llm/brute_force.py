@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 
@@ -105,3 +106,34 @@ def vector_groups(vectors: np.ndarray, min_cosine: float) -> list[tuple]:
     while not np.array_equal(lowest := np.where(linked, labels, len(labels)).min(axis=1), labels):
         labels = lowest
     return [(n, int(linked[n].sum()) - 1, int(label), n == label) for n, label in enumerate(labels)]
+
+
+def text_measurements(text: str | None) -> tuple:
+    """Words, their characters, symbols, repeated lines and words in repeated phrases."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    phrases = list(zip(words, words[1:], words[2:]))
+    uses = Counter(phrases)
+    repeated = {start + step for start, own in enumerate(phrases) if uses[own] > 1 for step in range(3)}
+    symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def word_languages(words: list[str], samples: dict[str, str], penalty: float) -> tuple[str, ...]:
+    """The best of all labellings of lower-case words of one script, with n-grams that are counted and not hashed."""
+
+    def grams(word: str) -> list[str]:
+        padded, reaches = f"  {word} ", ((0, 1), (1, 1), (1, 2), (2, 2))
+        return [padded[at - left : at + right] for at in range(2, len(word) + 2) for left, right in reaches]
+
+    def score(word: str, language: str) -> float:
+        shares = [{name: own[gram] / own.total() for name, own in counts.items()} for gram in grams(word)]
+        return sum(math.log(0.9 * own[language] + 0.1 * (np.mean([*own.values()]) + 0.01 / 2**16)) for own in shares)
+
+    def total(labels: tuple[str, ...]) -> float:
+        switches = sum(one != other for one, other in zip(labels, labels[1:]))
+        return sum(max(own[label] - max(own.values()), -10) for own, label in zip(scores, labels)) - penalty * switches
+
+    counts = {name: Counter(gram for word in text.split() for gram in grams(word)) for name, text in samples.items()}
+    scores = [{language: score(word, language) for language in samples} for word in words]
+    return max(product(samples, repeat=len(words)), key=total)

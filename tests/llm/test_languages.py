@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from airtrust.llm.languages import Viterbi, fit_languages, identify_languages
 from tests.builders import rows
+from tests.llm.brute_force import word_languages
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 
 # Made-up languages, each a handful of syllables.
@@ -50,6 +51,16 @@ def test_passages_get_their_own_spans_but_single_words_do_not(spark, model):
     assert found[1][1:] == ("ka", 1.0, [{"lang": "ka", "start": 0, "end": len(texts[1])}])
 
 
+def test_spans_are_the_best_of_all_labellings_by_counted_ngrams(spark, model):
+    draw, samples = random.Random(1), {own: " ".join(speech(own, 100, n) for n in (1, 2, 3)) for own in ("ka", "lo")}
+    texts = [" ".join(speech(own, draw.randint(1, 4), draw.random()) for own in ("ka", "lo", "ka")) for _ in range(12)]
+    found = rows(identify_languages(documents(spark, texts), model, switch_penalty=12), "text", "lang_spans")
+    for text, spans in found:
+        labels = tuple(span["lang"] for span in spans for _ in text[span["start"] : span["end"]].split())
+        assert labels == word_languages(text.split(), samples, 12)
+    assert {len(spans) for _, spans in found} == {1, 2, 3}
+
+
 def test_odd_rows(spark, model):
     made = [(1, None), (2, ""), (3, "12 -- \u0301"), (4, "Ж"), (4, "Ж")]
     made += [(None, "ka" * 50_000), (5, speech("lo", 50_000))]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airtrust.llm import quality_model
 from airtrust.llm.quality_model import fit_preferences, preference_pairs, rejected_share, with_strength, with_verdict
 from tests.builders import frame, rows
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
@@ -28,6 +29,18 @@ def test_pairs_of_neighbouring_grades_teach_the_whole_order(model):
     assert (strengths.min(axis=0)[:-1] > strengths.max(axis=0)[1:]).all()
 
 
+def test_no_nudge_to_any_weight_lowers_the_pairwise_loss(model):
+    features = np.array([quality_model.text_features(graded(number).encode()) for number in range(120)])
+
+    def loss(weights: np.ndarray) -> float:
+        odds = np.exp(features @ weights)
+        chances = [odds[number] / (odds[number] + odds[number + 1]) for number in range(120) if number % 4 < 3]
+        return -np.log(chances).mean() + 1e-4 * weights @ weights / 2
+
+    nudges = 1e-3 * np.eye(len(model.weights))
+    assert loss(model.weights) < min(loss(model.weights + nudge) for nudge in [*nudges, *-nudges])
+
+
 def test_pairs_join_only_clear_labels_and_are_bounded(spark):
     labels = frame(spark, LABELS, [(1, 1), (1, 1), (2, 1), (3, 0), (4, 0), (5, None), (None, 0), (6, 0), (6, 1)])
     assert rows(preference_pairs(with_clashing_columns(labels))) == [(1, 3), (1, 4), (2, 3), (2, 4)]

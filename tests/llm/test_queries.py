@@ -11,7 +11,7 @@ from airtrust.llm import expected, queries
 from airtrust.llm.recipe import SCHEMAS, load
 from tests.builders import frame, rows
 from tests.compare import assert_same_rows
-from tests.llm.brute_force import proven_spans, removals, words_of
+from tests.llm.brute_force import proven_spans, removals, text_measurements, words_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,13 @@ def test_repeated_passages(spark, tiny_data, texts):
     ]
 
 
+def test_quality_ledger(spark, tiny_data, texts):
+    found = rows(queries.quality_ledger(spark, tiny_data))
+    for row, measured in zip(found, map(text_measurements, texts), strict=True):
+        failed = measured[0] < 50 or 2 * measured[4] > measured[0]
+        assert row[1:7] == (*measured, failed) and not (failed and row[7])
+
+
 def test_personal_data(spark, tiny_data, texts):
     found = rows(queries.personal_data(spark, tiny_data))
     for (_, *counts, digest, listed), spans in zip(found, map(proven_spans, texts), strict=True):

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from airtrust.llm.recipe import URL_RULES
 from airtrust.llm.url_filter import fit_url_model, judge_urls
 from tests.builders import frame, rows
@@ -58,3 +60,25 @@ def test_paths_are_learned_apart_from_hosts(spark):
     model = fit_url_model(with_clashing_columns(frame(spark, LABELLED, made * 2)), steps=5)
     pages = frame(spark, "url string", [("http://login.other.example/",), ("http://other.example/login/",)])
     assert [verdict for _, verdict in rows(judge_urls(pages, model), "url", "verdict")] == ["allow", "block"]
+
+
+def test_the_model_equals_a_dense_logistic_regression_where_no_ngrams_collide(spark):
+    def grams(host: str, path: str) -> set[tuple]:
+        parts = {"host": f"^{host}$", "path": f"^{path}$"}
+        tails = [(name, own[start:]) for name, own in parts.items() for start in range(len(own))]
+        return {(name, tail[:n]) for name, tail in tails for n in (3, 4, 5) if len(tail) >= n}
+
+    sites = [("bet.ex", "/a", True), ("bets.ex", "/b", True), ("news.ex", "/a", False), ("new.ex", "/bet", False)]
+    known = sorted(set().union(*(grams(*site[:2]) for site in sites)))
+    vectors = np.array([[gram in grams(*site[:2]) for gram in known] for site in sites], float)
+    vectors = np.column_stack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.ones(len(sites))])
+    weights, squares = np.zeros(vectors.shape[1]), 1e-6
+    for _ in range(4):
+        errors = 1 / (1 + np.exp(-vectors @ weights)) - [site[2] for site in sites]
+        gradient = errors @ vectors / len(sites) + 1e-4 * weights
+        squares += gradient**2
+        weights -= 0.5 * gradient / np.sqrt(squares)
+
+    labelled = frame(spark, LABELLED, [(f"http://{host}{path}", blocked) for host, path, blocked in sites])
+    found = dict(rows(judge_urls(labelled, fit_url_model(labelled, steps=4)), "host", "block_probability"))
+    np.testing.assert_allclose([found[site[0]] for site in sites], 1 / (1 + np.exp(-vectors @ weights)), atol=1e-5)
