@@ -125,7 +125,8 @@ class Draft(Edition):
         else:
             sizes = [size for _, size in rows.groupBy(table.partition).count().collect()]
             rows = in_file_order(rows, [table.partition], table.sort_by, sizes)
-        rows.write.parquet(target.path, partitionBy=table.partition, compression="snappy")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(target.path, partitionBy=table.partition, compression="snappy")
 
         dropped, prefix = set(map(str, replacing)), f"{table.partition}="
         kept = {key: own for key, own in self.writes.get(table.name, {}).items() if key not in dropped}

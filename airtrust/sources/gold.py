@@ -28,7 +28,6 @@ from airtrust.sources.bounded_sql import select_from
 from airtrust.sources.cards import Card
 from airtrust.sources.editions import Draft, Edition, Editions, Layout, months_of
 from airtrust.sources.files import Folder
-from airtrust.sources.table import as_declared
 
 _ALERT_KEY = "scope string, scope_id bigint, parameter string, local_date date"
 _ALERT_ORDER = ["scope", "scope_id", "parameter"]
@@ -257,11 +256,11 @@ def _overview(edition: Edition, days: Collection[str] | None, stations: DataFram
 
 def _index_ranks(draft: Draft, alerts: DataFrame) -> None:
     """Enter the alerts of the days that a draft has rewritten, unless a model has given them a rank of its own."""
-    if days := draft.changed_since(draft.base, SCORED):
-        rewritten, months = SCORED.key().isin(days), months_of(days)
-        fresh = as_declared(alerts, SCORED.struct).where(rewritten & F.col("alert_rank").isNull())
-        kept = draft.read(RANK_KEYS, months).where(~rewritten)
-        draft.put(RANK_KEYS, kept.union(fresh.select(*kept.columns)), months)
+    days, is_ranked = draft.changed_since(draft.base, SCORED), "alert_rank" in alerts.columns
+    rewritten, months = SCORED.key().isin(days), months_of(days)
+    if days and (draft.paths(RANK_KEYS, months) or not is_ranked):
+        keys = draft.read(RANK_KEYS, months).where(~rewritten)
+        draft.put(RANK_KEYS, keys if is_ranked else keys.union(alerts.where(rewritten).select(*keys.columns)), months)
 
 
 def _with_ranks(alerts: DataFrame, edition: Edition) -> DataFrame:

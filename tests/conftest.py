@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
         ),
         "spark.driver.memory": "4g",
+        # Local folders are listed faster than a job can be started to list them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }

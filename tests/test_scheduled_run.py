@@ -10,6 +10,7 @@ from airtrust.plans.analysis import event_features
 from airtrust.plans.scheduled_run import RunSettings, Zones
 from airtrust.schema import SCOPED_DAY
 from airtrust.sources.bronze import BronzeZone
+from airtrust.sources.files import Folder
 from airtrust.sources.gold import GoldZone
 from airtrust.sources.inputs import Inputs
 from airtrust.sources.silver import SilverZone
@@ -48,6 +49,21 @@ def test_sql_from_the_command_line(spark, tiny_data, root, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(len(alerts),)]
 
 
+def test_the_commands_for_upkeep_find_a_finished_run_in_order(spark, tiny_data, root, tmp_path):
+    def answer(command: str, *options: str):
+        cli.main([command, "--data", tiny_data, "--zones", root, "--output", f"{tmp_path}/{command}", *options], spark)
+        return spark.read.parquet(f"{tmp_path}/{command}")
+
+    days, before = ["--start", "2023-01-01", "--end", "2025-01-01"], snapshot(Folder(spark, root))
+    assert answer("advance", "--run-date", "2024-04-03").isEmpty() and answer("reconform").isEmpty()
+    assert answer("audit", "--source", f"{root}/bronze", "--report", f"{tmp_path}/verdicts").isEmpty()
+    assert answer("compact", *days).groupBy("local_date").count().where("count > 1").isEmpty()
+    quarantined = Zones.under(spark, root).gold.standing_alerts().where("status = 'quarantined'")
+    assert rows(answer("reviews", *days), *SCOPED_DAY) == rows(quarantined, *SCOPED_DAY)
+    assert all("/silver/index/" in path for (path,) in rows(answer("superseded", "--keep", "1")))
+    assert snapshot(Folder(spark, root)) == before
+
+
 def test_a_command_says_which_folder_it_lacks(spark):
     with pytest.raises(SystemExit, match="--zones"):
         cli.main(["slice", "--locations", "1"], spark)
