@@ -73,7 +73,7 @@ def sensor_calendar(days: SensorDays) -> DataFrame:
     columns = named(local_date="local_date + days_later", readings_expected=_expectation("earlier"), **counters)
     first, last = "0", "silent_days"
     if days.window:
-        start, end = (f"date_diff(DATE '{day}', local_date)" for day in days.window)
+        start, end = (f"date_diff({day}, local_date)" for day in days.window)
         first, last = f"greatest({first}, {start})", f"least({last}, {end})"
     calendar = (
         _with_silences(days)

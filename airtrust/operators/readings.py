@@ -6,7 +6,6 @@ variants are computed in one job.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,15 +106,15 @@ class SensorDays:
     """The stored daily counters, with two facts about them that later steps plan with.
 
     ``latest_date`` is the last day with readings, which stands in for today so that no result depends on the
-    clock. No identified sensor has more readings than ``busiest``. Calendars are drawn up only within ``window``, if
-    there is one.
+    clock. No identified sensor has more readings than ``busiest``. A ``window`` is SQL for the first and the last day
+    that calendars are drawn up for.
     """
 
     counters: DataFrame
     by: Sequence[str]
     latest_date: Column
     busiest: int
-    window: tuple[date, date] | None = None
+    window: tuple[str, str] | None = None
 
     @classmethod
     def of(cls, silver: DataFrame) -> "SensorDays":

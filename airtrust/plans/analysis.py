@@ -1,6 +1,5 @@
 """From silver to fused alerts: both layers over one snapshot of the readings."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -12,8 +11,8 @@ from airtrust.operators.completeness import sensor_calendar
 from airtrust.operators.outages import partial_outages
 from airtrust.operators.readings import SensorDays
 from airtrust.operators.stuck import run_pieces
-from airtrust.plans.stale_days import shifted
 from airtrust.scale.scratch import materialize
+from airtrust.sources.focus import Focus
 from airtrust.sources.summaries import DRIFTED, Summaries
 
 
@@ -80,17 +79,17 @@ class Layers:
 class SummaryAnalysis(Layers):
     """The layers over stored summaries, without any reading.
 
-    With ``only`` some days, it reads just those and their baselines. Its tables are then right on these days alone.
+    With a ``focus`` it reads just that and its baselines. Its tables are then right within the focus alone.
     """
 
     summaries: Summaries
     stations: DataFrame
     rules: health.HealthRules = health.HealthRules()
-    only: Collection[date] | None = None
+    focus: Focus | None = None
 
     @cached_property
-    def _with_baselines(self) -> set[date] | None:
-        return None if self.only is None else shifted(self.only, range(-levels.BASELINE_DAYS, 1))
+    def _with_baselines(self) -> Focus | None:
+        return self.focus and self.focus.looking_back(levels.BASELINE_DAYS)
 
     @cached_property
     def days(self) -> SensorDays:
@@ -98,21 +97,21 @@ class SummaryAnalysis(Layers):
 
     @cached_property
     def level_history(self) -> DataFrame:
-        if self.only is None:
+        if self.focus is None:
             return self.levels
         return self.levels.unionByName(self.summaries.levels_before(self._with_baselines))
 
     @cached_property
     def pieces(self) -> DataFrame:
-        return self.summaries.pieces(self.summaries.utc_days_of(self.only))
+        return self.summaries.pieces(self.focus and self.summaries.in_utc(self.focus))
 
     @cached_property
     def fetch_log(self) -> DataFrame:
-        return self.summaries.fetch_log(self.only)
+        return self.summaries.fetch_log(self.focus)
 
     @cached_property
     def drifted(self) -> DataFrame:
-        return self.summaries.edition.read(DRIFTED, self.only)
+        return self.summaries.read(DRIFTED, self.focus)
 
 
 @dataclass(eq=False)

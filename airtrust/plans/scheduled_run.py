@@ -1,8 +1,9 @@
 """The job to put on a schedule: from newly published archive files to trust-scored alerts in gold.
 
 A run costs what it brings. It conforms only new and changed files and adds them to stored summaries. From what changed
-there it works out which days of gold are stale, judges just those, and rewrites just the ones that differ. Every stage
-can be repeated without losing or doubling a row, so a run that stopped anywhere is resumed by starting it again.
+there it works out which days are stale for which places, judges just those, and rewrites just the days of gold that
+differ. Every stage can be repeated without losing or doubling a row, so a run that stopped anywhere is resumed by
+starting it again.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ from airtrust.operators.profiling import conformance_violations
 from airtrust.plans import training
 from airtrust.plans.analysis import Layers, SummaryAnalysis, deviation_alerts, event_features
 from airtrust.plans.intake import check_current_files, reconform_files, take_in_files
-from airtrust.plans.stale_days import days_between, stale_days
+from airtrust.plans.stale_days import stale_part
 from airtrust.plans.summarise import summarise, summary_editions
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
@@ -30,6 +31,7 @@ from airtrust.schema import LOCATION_DAY, STATION_DAY
 from airtrust.sources.bronze import BronzeZone
 from airtrust.sources.editions import Draft, Editions
 from airtrust.sources.files import Folder
+from airtrust.sources.focus import Focus
 from airtrust.sources.gold import CONFORMANCE, GoldZone
 from airtrust.sources.inputs import DELIVERIES, Inputs
 from airtrust.sources.silver import SilverZone
@@ -114,24 +116,29 @@ def update_summaries(inputs: Inputs, zones: Zones, settings: RunSettings = RunSe
 def analyse_silver(inputs: Inputs, zones: Zones, settings: RunSettings = RunSettings()) -> Layers:
     """Both layers over the stored silver: for the settings' days, or for all if models are to be fitted on them."""
     summaries = update_summaries(inputs, zones, settings)
+    focus = _within(settings.days, summaries.days())
     needs_all = settings.days == ALL_DAYS or (settings.use_models and settings.refit)
-    only = None if needs_all else _within(settings.days, summaries.days()) or None
-    return SummaryAnalysis(summaries, inputs.table("stations"), settings.rules, only)
+    return SummaryAnalysis(summaries, inputs.table("stations"), settings.rules, None if needs_all else focus)
 
 
-def _within(days: tuple[date, date], known: Sequence[date]) -> set[date]:
-    """The days of a range that lie between the first and the last known one."""
-    return days_between(max(days[0], min(known)), min(days[1], max(known))) if known else set()
+def _within(days: tuple[date, date], known: Sequence[date]) -> Focus:
+    """The days of a range that lie between the first and the last known one; if there are none, its nearest day."""
+    start, end = (min(max(pick(known, default=days[1]), days[0]), days[1]) for pick in (min, max))
+    return Focus.between(start, end)
 
 
-def _incidents(analysis: Layers, zones: Zones, settings: RunSettings, wanted: Column) -> DataFrame:
+def _wanted(rows: DataFrame, settings: RunSettings, focus: Focus | None) -> DataFrame:
+    return focus.inside(rows) if focus else rows.where(settings.in_days())
+
+
+def _incidents(analysis: Layers, zones: Zones, settings: RunSettings, focus: Focus | None) -> DataFrame:
     if not settings.use_models:
-        incidents = rule_incidents(analysis.metrics.where(wanted), analysis.rules)
+        incidents = rule_incidents(_wanted(analysis.metrics, settings, focus), analysis.rules)
     elif settings.refit:
         scored = training.detect_incidents(materialize(analysis.metrics), zones.health_model, settings.health_forest)
-        incidents = rule_and_model_incidents(scored.where(wanted), analysis.rules)
+        incidents = rule_and_model_incidents(_wanted(scored, settings, focus), analysis.rules)
     else:
-        scored = training.score_health(analysis.metrics.where(wanted), zones.health_model)
+        scored = training.score_health(_wanted(analysis.metrics, settings, focus), zones.health_model)
         incidents = rule_and_model_incidents(scored, analysis.rules)
     return analysis.with_all_signals(incidents) if settings.all_signals else incidents
 
@@ -144,41 +151,43 @@ def _alerts(levels: DataFrame, stations: DataFrame, zones: Zones, settings: RunS
     return training.rank_events(event_features(levels, stations, *settings.days), zones.event_detectors)
 
 
-def _detect(analysis: Layers, zones: Zones, settings: RunSettings, wanted: Column) -> list[DataFrame]:
+def _detect(analysis: Layers, zones: Zones, settings: RunSettings, focus: Focus | None = None) -> list[DataFrame]:
     levels, stations = analysis.level_history if settings.use_models else analysis.levels, analysis.stations
     return concurrently(
         stations.sparkSession,
-        lambda: materialize(_incidents(analysis, zones, settings, wanted)),
-        lambda: materialize(_alerts(levels, stations, zones, settings).where(wanted)),
+        lambda: materialize(_incidents(analysis, zones, settings, focus)),
+        lambda: materialize(_wanted(_alerts(levels, stations, zones, settings), settings, focus)),
     )
 
 
 def _stage(
-    incidents: DataFrame, alerts: DataFrame, stations: DataFrame, gold: GoldZone, settings: RunSettings, days: set[date]
+    incidents: DataFrame, alerts: DataFrame, stations: DataFrame, gold: GoldZone, settings: RunSettings, focus: Focus
 ) -> tuple[Draft, DataFrame]:
     only_for_alerts = {name: F.when(F.col("is_alert"), F.col(name)) for name in ("status", "trust_score")}
     fused = materialize(fuse(alerts, incidents, stations, settings.max_incident_share).withColumns(only_for_alerts))
-    return gold.stage(incidents.withColumn("codes", degradation_codes()), alerts, fused.where("is_alert"), days), fused
+    return gold.stage(incidents.withColumn("codes", degradation_codes()), alerts, fused.where("is_alert"), focus), fused
 
 
 def detect_and_publish(analysis: Layers, zones: Zones, settings: RunSettings) -> DataFrame:
     """Judge data health, raise alerts, fuse the two and publish gold. Returns all scored rows with their verdict."""
-    found = _detect(analysis, zones, settings, settings.in_days())
-    draft, fused = _stage(*found, analysis.stations, zones.gold, settings, zones.gold.days(*settings.days))
+    found = _detect(analysis, zones, settings)
+    draft, fused = _stage(*found, analysis.stations, zones.gold, settings, Focus(zones.gold.days(*settings.days)))
     draft.commit()
     return fused
 
 
-def _days_to_judge(summaries: Summaries, zones: Zones, settings: RunSettings) -> set[date] | None:
-    """The days of the range if there is one, else those that are stale. None stands for all."""
+def _part_to_judge(summaries: Summaries, zones: Zones, settings: RunSettings) -> Focus | None:
+    """The date range if there is one, else what is stale. None stands for everything."""
     if settings.days != ALL_DAYS:
         return _within(settings.days, [*summaries.days(), *zones.gold.days()])
     basis = zones.gold.edition().notes.get("basis")
     if basis is None or basis["judgement"] != settings.judgement() or basis["origin"] != summaries.origin:
         return None
     before = Summaries(summary_editions(zones.silver).open(basis["summaries"]))
+    stale = stale_part(before, summaries, zones.silver.changes(before.last_change))
     # What other jobs have published since, such as one for a date range, may rest on anything.
-    return stale_days(before, summaries) | zones.gold.days_changed_since(basis["gold"])
+    foreign = zones.gold.days_changed_since(basis["gold"])
+    return Focus(foreign.union(stale.days)) if foreign else stale
 
 
 def update_gold(
@@ -191,12 +200,11 @@ def update_gold(
     if settings.use_models:
         raise ValueError("models rank all their days together; run them with detect_and_publish")
     summaries, stations = update_summaries(inputs, zones, settings), inputs.table("stations")
-    days = _days_to_judge(summaries, zones, settings)
-    if days is not None and not days:
+    focus = _part_to_judge(summaries, zones, settings)
+    if focus and not focus.days:
         return
-    wanted = F.lit(True) if days is None else F.col("local_date").cast("string").isin(set(map(str, days)))
-    found = _detect(SummaryAnalysis(summaries, stations, settings.rules, days), zones, settings, wanted)
-    draft, _ = _stage(*found, stations, zones.gold, settings, days or zones.gold.days())
+    found = _detect(SummaryAnalysis(summaries, stations, settings.rules, focus), zones, settings, focus)
+    draft, _ = _stage(*found, stations, zones.gold, settings, focus or Focus(zones.gold.days()))
     if run_date:
         zones.gold.log_changes(draft, stations, run_date)
     if settings.days == ALL_DAYS:
@@ -268,12 +276,12 @@ def run_with_conformance(inputs: Inputs, zones: Zones, settings: RunSettings = R
     violations = conformance_violations(check_current_files(inputs.table("unit_factors"), zones.bronze))
     faults = materialize(conformance_holds.faults(violations).where(settings.in_days()))
 
-    (incidents, alerts), stations = _detect(analysis, zones, settings, settings.in_days()), analysis.stations
+    (incidents, alerts), stations = _detect(analysis, zones, settings), analysis.stations
     held = conformance_holds.with_faults(incidents, faults)
-    draft, _ = _stage(held, alerts, stations, gold, settings, gold.days(*settings.days))
+    draft, _ = _stage(held, alerts, stations, gold, settings, Focus(gold.days(*settings.days)))
     otherwise = fuse(alerts.where("is_alert"), incidents, stations, settings.max_incident_share)
     report = materialize(conformance_holds.hold_report(faults, incidents, otherwise, stations))
-    draft.replace_changed(CONFORMANCE, report, STATION_DAY, draft.keys(CONFORMANCE, *settings.days))
+    draft.replace_changed(CONFORMANCE, report, STATION_DAY, Focus(draft.keys(CONFORMANCE, *settings.days)))
     draft.commit()
     return report
 

@@ -19,6 +19,7 @@ from airtrust.scale.scratch import materialize
 from airtrust.schema import FILE, LOCATION_DAY, SENSOR
 from airtrust.sources.editions import Draft, Editions
 from airtrust.sources.files import Folder
+from airtrust.sources.focus import Focus
 from airtrust.sources.inputs import SCHEMAS, Inputs
 from airtrust.sources.silver import SilverZone
 from airtrust.sources.summaries import (
@@ -154,11 +155,11 @@ def _update_fetches(draft: Draft, inputs: Inputs, publications: Register) -> Non
         _read_files(inputs, schema, [path for mark, path in own.items() if mark not in known])
         for schema, own in files.items()
     )
-    fetches, days = materialize(decisive_fetches(log_publications(*unread))), None
+    fetches, focus = materialize(decisive_fetches(log_publications(*unread))), None
     if known:
-        days = FETCHES.keys_of(fetches)
-        fetches = materialize(decisive_fetches(draft.read(FETCHES, days).unionByName(fetches)))
-    draft.replace_changed(FETCHES, fetches, [*FILE, "fetch_id"], days)
+        focus = Focus(FETCHES.keys_of(fetches))
+        fetches = materialize(decisive_fetches(draft.read(FETCHES, focus.days).unionByName(fetches)))
+    draft.replace_changed(FETCHES, fetches, [*FILE, "fetch_id"], focus)
     changed = draft.changed_since(draft.base, FETCHES)
     HEADERS.update(draft, fetches.where(FETCHES.key().isin(changed)), "file_date", changed)
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from airtrust.functions.stats import TOLERANCE
 from airtrust.sources.files import Folder
+from airtrust.sources.focus import Focus
 from airtrust.sources.table import as_declared, empty_table, in_file_order
 
 _MANIFESTS = "editions"
@@ -133,19 +134,23 @@ class Draft(Edition):
         written = {name.removeprefix(prefix): write for name in target.names() if name.startswith(prefix)}
         self.writes[table.name] = kept | written
 
-    def replace_changed(
-        self, table: Layout, rows: DataFrame, keys: Sequence[str], within: Collection[date | str] | None = None
-    ) -> None:
-        """Make ``rows``, which are unique in ``keys``, the content of some partitions or of all. Equal ones are left.
+    def replace_changed(self, table: Layout, rows: DataFrame, keys: Sequence[str], focus: Focus | None = None) -> None:
+        """Put ``rows``, which are unique in ``keys``, in place of all rows or of those in focus.
 
-        Sums differ in their last digits from run to run, which is no change.
+        Only the partitions in which that makes a difference are written. Sums differ in their last digits from run to
+        run, which is none.
         """
         rows = as_declared(rows, table.struct)
-        if not self.paths(table, within):
+        if not self.paths(table, focus and focus.days):
             if table.name not in self.writes or not rows.isEmpty():
                 self.put(table, rows)
-        elif changed := table.keys_of(_differing(rows, self.read(table, within), keys)):
-            self.put(table, rows.where(table.key().isin(changed)), changed)
+            return
+        stored = focus.inside(self.read(table, focus.days), table.partition) if focus else self.read(table)
+        if changed := table.keys_of(_differing(rows, stored, keys)):
+            rows = rows.where(table.key().isin(changed))
+            if focus and focus.reach is not None:
+                rows = rows.union(focus.beyond_reach(self.read(table, changed), table.partition))
+            self.put(table, rows, changed)
 
     def commit(self) -> Edition:
         """Show everything that was stored to new readers at once. A draft that changed nothing writes nothing."""

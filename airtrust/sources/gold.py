@@ -28,6 +28,7 @@ from airtrust.sources.bounded_sql import select_from
 from airtrust.sources.cards import Card
 from airtrust.sources.editions import Draft, Edition, Editions, Layout, months_of
 from airtrust.sources.files import Folder
+from airtrust.sources.focus import Focus
 
 _ALERT_KEY = "scope string, scope_id bigint, parameter string, local_date date"
 _ALERT_ORDER = ["scope", "scope_id", "parameter"]
@@ -149,7 +150,7 @@ class GoldZone:
         """Replace all three tables at once, for an inclusive range of ``days`` or for all."""
         start, end = days or (None, None)
         own = (rows.where(in_range(F.col("local_date"), start, end)) for rows in (incidents, alerts, fused))
-        self.stage(*own, self.days(start, end)).commit()
+        self.stage(*own, Focus(self.days(start, end))).commit()
 
     def days(self, start: date | None = None, end: date | None = None) -> set[date]:
         """The days of a range on which any of the three tables has rows."""
@@ -161,10 +162,10 @@ class GoldZone:
         changed = self.edition().changed_since(Editions(self.folder).open(number), INCIDENTS, SCORED, FUSED)
         return set(map(date.fromisoformat, changed))
 
-    def stage(self, incidents: DataFrame, alerts: DataFrame, fused: DataFrame, days: Collection[date]) -> Draft:
-        """Store what differs between these rows and gold's ``days``. No reader sees it until the draft is committed.
+    def stage(self, incidents: DataFrame, alerts: DataFrame, fused: DataFrame, focus: Focus) -> Draft:
+        """Store what differs between these rows and gold's in ``focus``. No reader sees it until it is committed.
 
-        The rows must lie on those days, or on days that gold does not have yet.
+        The rows must lie in the focus, or on days that gold does not have yet.
         """
         if "is_alert" not in alerts.columns:
             alerts = alerts.withColumn("is_alert", F.lit(True))
@@ -173,13 +174,13 @@ class GoldZone:
         draft = self.edition().draft()
 
         def store_health() -> None:
-            draft.replace_changed(INCIDENTS, incidents, STATION_DAY, days)
+            draft.replace_changed(INCIDENTS, incidents, STATION_DAY, focus)
             self.on_stored(INCIDENTS.name)
 
         def store_alerts() -> None:
-            draft.replace_changed(SCORED, alerts, SCOPED_DAY, days)
+            draft.replace_changed(SCORED, alerts, SCOPED_DAY, focus)
             self.on_stored(SCORED.name)
-            steps = lambda: _index_ranks(draft, alerts), lambda: self._store_fused(draft, fused, days)
+            steps = lambda: _index_ranks(draft, alerts), lambda: self._store_fused(draft, fused, focus)
             concurrently(self.folder.spark, *steps)
             self.on_stored(FUSED.name)
 
@@ -193,16 +194,17 @@ class GoldZone:
         draft.commit()
 
     def _store_fused(
-        self, draft: Draft, fused: DataFrame, days: Collection[date] | None, within: DataFrame | None = None
+        self, draft: Draft, fused: DataFrame, focus: Focus | None, within: DataFrame | None = None
     ) -> None:
         """An alert that is no longer raised is kept and marked as withdrawn, since someone may have acted on it."""
         self.fusion_card()
         rows = fused.select(*SCOPED_DAY, "z", *fusion.VERDICT, F.lit(False).alias("withdrawn"))
-        lapsed = draft.read(FUSED, days).join(rows, SCOPED_DAY, "left_anti")
+        stored = focus.inside(draft.read(FUSED, focus.days)) if focus else draft.read(FUSED)
+        lapsed = stored.join(rows, SCOPED_DAY, "left_anti")
         if within is not None:
             rows = rows.unionByName(lapsed.join(within, within.columns, "left_anti"))
             lapsed = lapsed.join(within, within.columns, "left_semi")
-        draft.replace_changed(FUSED, rows.unionByName(lapsed.withColumn("withdrawn", F.lit(True))), SCOPED_DAY, days)
+        draft.replace_changed(FUSED, rows.unionByName(lapsed.withColumn("withdrawn", F.lit(True))), SCOPED_DAY, focus)
 
     @staticmethod
     def log_changes(draft: Draft, stations: DataFrame, run_date: date) -> None:
@@ -257,10 +259,11 @@ def _overview(edition: Edition, days: Collection[str] | None, stations: DataFram
 def _index_ranks(draft: Draft, alerts: DataFrame) -> None:
     """Enter the alerts of the days that a draft has rewritten, unless a model has given them a rank of its own."""
     days, is_ranked = draft.changed_since(draft.base, SCORED), "alert_rank" in alerts.columns
-    rewritten, months = SCORED.key().isin(days), months_of(days)
+    months = months_of(days)
     if days and (draft.paths(RANK_KEYS, months) or not is_ranked):
-        keys = draft.read(RANK_KEYS, months).where(~rewritten)
-        draft.put(RANK_KEYS, keys if is_ranked else keys.union(alerts.where(rewritten).select(*keys.columns)), months)
+        kept = draft.read(RANK_KEYS, months).where(~SCORED.key().isin(days))
+        fresh = draft.read(SCORED, days).where("alert_rank IS NULL").select(*kept.columns)
+        draft.put(RANK_KEYS, kept.union(fresh), months)
 
 
 def _with_ranks(alerts: DataFrame, edition: Edition) -> DataFrame:

@@ -4,15 +4,16 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from airtrust.operators.health import HealthRules
 from airtrust.operators.levels import scoped_deviation
 from airtrust.plans import scheduled_run
 from airtrust.plans.analysis import Analysis, Layers, SummaryAnalysis
 from airtrust.plans.scheduled_run import RunSettings, advance, update_gold, update_summaries
-from airtrust.plans.stale_days import stale_days
+from airtrust.plans.stale_days import stale_part
 from airtrust.scale.parallel import concurrently
+from airtrust.scale.scratch import materialize
+from airtrust.sources.focus import Focus
 from airtrust.sources.gold import GoldZone
 from tests.builders import at, day, frame, readings, rows, station
 from tests.compare import assert_same_rows
@@ -20,6 +21,8 @@ from tests.interruptions import stopping_at
 from tests.lake import Lake
 from tests.test_zones import snapshot
 
+REACH = "scope string, scope_id bigint, first_day date, last_day date"
+
 
 def fetch(fetch_id: int, location: int, number: int, header: str | None, days_later: int = 2) -> tuple:
     return fetch_id, location, day(number), at(number + days_later), 200, 10, header
@@ -47,15 +50,23 @@ def test_any_days_are_judged_from_digests_as_from_the_whole_history(spark, tmp_p
         return analysis.metrics, scoped_deviation(analysis.level_history, stations)
 
     afresh = Analysis(frame(spark, "measurements", made), stations, lake.inputs.table("fetch_log"))
-    whole = [table.toArrow() for table in results(afresh)]
+    whole = list(map(materialize, results(afresh)))
 
-    def compare(*chosen: int) -> None:
-        days = set(map(day, chosen))
-        for found, everything in zip(results(SummaryAnalysis(summaries, stations, only=days)), whole):
-            wanted = everything.filter([own in days for own in everything["local_date"].to_pylist()])
-            assert_same_rows(found.where(F.col("local_date").isin(days)).toArrow(), wanted)
+    def compare(*chosen: int, reach: list[tuple] = ()) -> None:
+        places = [(scope, place, day(first), day(last)) for scope, place, first, last in reach]
+        focus = Focus(set(map(day, chosen)), frame(spark, REACH, places) if reach else None)
+        for found, wanted in zip(results(SummaryAnalysis(summaries, stations, focus=focus)), whole):
+            assert_same_rows(focus.inside(found).toArrow(), focus.inside(wanted).toArrow())
 
-    concurrently(spark, lambda: compare(1), lambda: compare(200, 371), lambda: compare(-44, -20, 0, 31, 32, 366))
+    reach = [("region", 1, 20, 22), ("station", 1, -3, 22), ("station", 3, 20, 365), ("station", 5, 20, 22)]
+    reach += [("station", 0, -30, -30), ("station", 2, 1, 1), ("station", 4, 364, 365), ("station", 7, 5, 33)]
+    concurrently(
+        spark,
+        lambda: compare(1),
+        lambda: compare(200, 371),
+        lambda: compare(-44, -20, 0, 31, 32, 366),
+        lambda: compare(*range(-40, 12), *range(15, 36), 364, 365, reach=reach),
+    )
 
 
 def test_changes_reach_far_days_through_runs_cadences_successors_and_headers(spark, tmp_path):
@@ -66,7 +77,7 @@ def test_changes_reach_far_days_through_runs_cadences_successors_and_headers(spa
         *lively([10, 30, 50, 70, 90], location_id=2),
         *lively([91], location_id=2, sensor_id=2),
         # A sensor that seems to have been replaced, and then reports again.
-        *lively([100], location_id=3),
+        *lively([98, 99, 100], location_id=3),
         *lively([110], location_id=3, sensor_id=2),
         # A stuck run that a wrong clock will cut.
         *readings(20, [5] * 6, location_id=4),
@@ -74,8 +85,13 @@ def test_changes_reach_far_days_through_runs_cadences_successors_and_headers(spa
         # A baseline, whose last day will be corrected, and the alert that then lapses.
         *lively(range(113, 120), location_id=6),
         *readings(120, [30, 31], location_id=6),
+        # Its neighbour, and a station that nothing concerns, with an alert on the same day.
+        *lively(range(113, 121), location_id=7),
+        *lively(range(113, 120), location_id=8),
+        *readings(120, [30, 31], location_id=8),
     ]
-    log, listed = [fetch(1, 5, 25, "a"), fetch(2, 5, 45, "a")], [station(n, region_id=1) for n in range(1, 7)]
+    log, listed = [fetch(1, 5, 25, "a"), fetch(2, 5, 45, "a")], [station(n) for n in (1, 2, 3, 5, 8)]
+    listed += [station(6, region_id=1), station(7, region_id=1)]
     lake = Lake(spark, tmp_path, history, fetch_log=log, stations=listed)
     update_gold(lake.inputs, lake.zones)
     before = update_summaries(lake.inputs, lake.zones)
@@ -89,12 +105,14 @@ def test_changes_reach_far_days_through_runs_cadences_successors_and_headers(spa
     changes = advance(lake.inputs, lake.zones, frame(spark, "measurements", arrivals), day(121))
 
     lake.assert_gold_is_as_if_made_afresh()
-    stale = stale_days(before, update_summaries(lake.inputs, lake.zones))
-    assert stale == set(map(day, [2, 20, 35, 45, *range(60, 91), *range(110, 121)]))
+    stale = stale_part(before, update_summaries(lake.inputs, lake.zones), lake.zones.silver.changes(before.last_change))
+    assert stale.days == set(map(day, [2, 20, 35, 45, *range(60, 91), *range(110, 121)]))
+    stretches = [(2, 120), (60, 90), (110, 120), (20, 120), (35, 45), (119, 120), (119, 120)]
+    assert rows(stale.locations) == [(n, day(first), day(last)) for n, (first, last) in enumerate(stretches, 1)]
     assert not any(str(day(25)) in path or str(day(100)) in path for path in opened if "measurements" in path)
     logged = rows(changes, "location_id", "local_date", "change", "reasons")
     assert (1, day(2), "revised", ["stuck"]) in logged and (4, day(20), "revised", []) in logged
-    assert (3, day(110), "added", ["completeness"]) in logged and (5, day(45), "revised", ["conformance"]) in logged
+    assert (3, day(110), "revised", []) in logged and (5, day(45), "revised", ["conformance"]) in logged
     assert len(logged) == len({row[:2] for row in logged})
     assert ("station", 6) in rows(lake.zones.gold.tables(day(120), day(120))["withdrawn_alerts"], "scope", "scope_id")
 
@@ -147,7 +165,7 @@ def test_a_job_for_a_range_leaves_later_days_stale_until_the_next_whole_run(spar
     assert snapshot(week.root) == before
 
 
-def test_gold_follows_new_rules_a_newly_listed_station_and_an_emptied_last_day(spark, week):
+def test_gold_follows_new_rules_changed_stations_and_an_emptied_last_day(spark, week):
     update_gold(week.inputs, week.zones, RunSettings(rules=HealthRules(stuck_run=3)))
     assert rows(week.zones.gold.standing_alerts(), "reasons") == [(["stuck"],)] * 2
     update_gold(week.inputs, week.zones)
@@ -156,6 +174,10 @@ def test_gold_follows_new_rules_a_newly_listed_station_and_an_emptied_last_day(s
     update_gold(week.inputs, week.zones)
     assert rows(week.zones.gold.standing_alerts(), "scope", "contributors") == [("region", 2), ("station", 1)]
 
+    week.write("stations", [station(1, region_id=2), station(2, region_id=1)])
+    update_gold(week.inputs, week.zones)
+    assert rows(week.zones.gold.standing_alerts(), "scope", "scope_id") == [("region", 2), ("station", 1)]
+
     emptied = frame(spark, "location_id bigint, local_date date, row_count bigint", [(1, day(7), 0), (2, day(7), 0)])
     week.zones.silver.replace_days(frame(spark, "measurements", []), emptied)
     update_gold(week.inputs, week.zones, run_date=day(8))
