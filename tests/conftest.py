@@ -9,6 +9,7 @@ from airtrust.scale.ordering import TASK_ROWS_SETTING
 from airtrust.session import build_session
 from airtrust.sources.files import Folder
 from airtrust.sources.inputs import SCHEMAS
+from tests import workers
 from tests.compare import database
 
 # The columns that may be null, in the tables that may also repeat rows.
@@ -17,6 +18,16 @@ NULLABLE = {
     "fetch_log": ["http_status", "size_bytes", "header_line"],
     "alert_reviews": ["genuine"],
 }
+# Spark ships Hadoop's thousand default settings with every scan and write. Local folders need none of these.
+_CLUSTER_DEFAULTS = r"^(yarn|dfs|ipc|ha|fs\.(s3a|azure|viewfs)|hadoop\.(http|registry)|mapreduce\.jobhistory)\."
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    workers.add_options(parser)
+
+
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return workers.run(session)
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +50,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
+    hadoop = session._jsc.hadoopConfiguration()
+    for name in list(hadoop.getValByRegex(_CLUSTER_DEFAULTS)):
+        hadoop.unset(name)
     yield session
     session.stop()
 
