@@ -126,12 +126,14 @@ class Ensemble:
         k, core_rule = settings.lof_neighbours, (settings.dbscan_radius, settings.dbscan_min_points)
         scaling = fit_scaling(features)
         points, sizes = scaled_points(features, scaling), scaling.rows
-        forests, nodes = concurrently(
-            features.sparkSession,
-            lambda: Forests.fit(points, SCOPED_DAY, sizes, settings.forest),
-            lambda: Nodes.of(points, AXES, _KEY_ORDER, k),
+
+        def search() -> tuple[Nodes, DataFrame]:
+            found = Nodes.of(points, AXES, _KEY_ORDER, k)
+            return found, found.neighbours(sizes)
+
+        forests, (nodes, neighbours) = concurrently(
+            features.sparkSession, lambda: Forests.fit(points, SCOPED_DAY, sizes, settings.forest), search
         )
-        neighbours = nodes.neighbours(sizes)
         around = lof.Neighbourhoods.of(neighbours, k)
         densities = around.local_densities()
 

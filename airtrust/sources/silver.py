@@ -135,8 +135,11 @@ class SilverZone:
             size, rows = index.read(INDEX, newest).agg(F.sum("size_bytes"), F.sum("row_count")).first()
         return max(self.file_bytes * (rows + _ASSUMED_ROWS) // (size + _ASSUMED_ROWS * _ASSUMED_ROW_BYTES), 1)
 
-    def replace_days(self, rows: DataFrame, days: DataFrame | None = None) -> None:
-        """Replace whole location-days: those that ``rows`` has, or those in ``days``, with their ``row_count``."""
+    def replace_days(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
+        """Replace whole location-days: those that ``rows`` has, or those in ``days``, with their ``row_count``.
+
+        Returns the partitions that were written, as they are stored.
+        """
         index = self.recover()
         days = self._note(_row_counts(rows, LOCATION_DAY) if days is None else days).select(*LOCATION_DAY, "row_count")
         table = self._table(self._rows_per_file(index))
@@ -150,14 +153,16 @@ class SilverZone:
         rows = as_declared(rows, kept.schema).union(kept).drop("location_bucket")
         placed = placed.fillna({"location_bucket": 0})
 
+        # Days that are and stay a single bucket need no plan of where each location goes.
         fullest = max([0, *added.values(), *(size + added[day] for day, _, size in stored)])
         if fullest < SPLIT_FROM * table.rows_per_file and not any(bucket for _, bucket, _ in stored):
             rows = rows.withColumn("location_bucket", F.lit(0))
         else:
             sizes = placed.unionByName(_row_counts(kept, [*LOCATION_DAY, "location_bucket"]))
             rows = _in_new_buckets(rows, sizes, files, table.rows_per_file)
-        written = table.rewrite(rows, touched)
-        self._enter(index, table.read_named(written), placed.select(*BUCKET), months_of(added))
+        written = table.read_named(table.rewrite(rows, touched))
+        self._enter(index, written, placed.select(*BUCKET), months_of(added))
+        return written
 
     def compact(self, start: date, end: date) -> list[date]:
         """Cut anew the days of a range whose files are far from the target size, and return them. No row changes.
@@ -195,9 +200,9 @@ class SilverZone:
             lambda: materialize(counted),
             lambda: materialize(conform_measurements(raw_rows(files), unit_factors, "unit_spelling", "factor")),
         )
-        self.replace_days(rows, lines.join(conversions(rows), LOCATION_DAY, "left"))
+        written = self.replace_days(rows, lines.join(conversions(rows), LOCATION_DAY, "left"))
 
-        stored = self.read_days(lines).groupBy(*LOCATION_DAY).count()
+        stored = written.groupBy(*LOCATION_DAY).count()
         wrong = lines.join(stored, LOCATION_DAY, "left").where(F.coalesce("count", F.lit(0)) != F.col("row_count"))
         if example := wrong.first():
             raise RowCountMismatch(f"data lines and stored rows differ, for example in {example.asDict()}")
