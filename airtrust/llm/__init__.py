@@ -1,5 +1,6 @@
 """Prepare a text corpus for training language models: filter, deduplicate, decontaminate, redact and mix it.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. An operator returns every row that it was given, with
-its findings as further columns. These replace input columns of the same name; all others pass through.
+its findings as further columns. These replace input columns of the same name; all others pass through. Audits,
+searches and groupings return tables of their own.
 """
