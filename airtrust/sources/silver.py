@@ -209,8 +209,8 @@ class SilverZone:
 
     def newer_versions(self, archive: DataFrame) -> DataFrame:
         """The current version of each file in ``archive``, unless that one or a newer one has been merged."""
-        offered = with_delivery(archive).select(*self.versions.read().columns)
-        merged = self.versions.read().join(offered, FILE, "left_semi")
+        offered = with_delivery(archive).select(*VERSION, *FILE, "published_at")
+        merged = self.versions.near(offered).join(offered, FILE, "left_semi")
         return self.versions.unknown(current_versions(offered.unionByName(merged)))
 
     def history(self) -> DataFrame:

@@ -187,24 +187,42 @@ def daily_table(folder: Folder, schema: str, sort_by: Sequence[str], day: str =
 
 @dataclass(frozen=True)
 class Register:
-    """A table to which rows are only ever added, at most one per key. A stopped append is made good by repeating it."""
+    """A table about daily files to which rows are only ever added, at most one per key.
+
+    It is partitioned by the month of the file, so that looking up new files does not read the record of all old ones.
+    A stopped append is made good by repeating it.
+    """
 
     folder: Folder
     schema: str
     keys: Sequence[str]
 
+    def _month(self) -> Column:
+        if "object_key" not in self.keys:
+            return F.expr("left(string(file_date), 7)")
+        folders = F.regexp_substr(F.col("object_key"), F.lit("(?<=/year=)[0-9]{4}/month=[0-9]{2}"))
+        return F.coalesce(F.replace(folders, F.lit("/month="), F.lit("-")), F.lit("none"))
+
     def read(self) -> DataFrame:
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self.folder.path)
+        return self._scan([name for name in self.folder.names() if name.startswith("month=")])
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The entries of the months in which some rows fall."""
+        if not (stored := set(self.folder.names())):
+            return self._scan([])
+        return self._scan(stored & {f"month={month}" for (month,) in rows.select(self._month()).distinct().collect()})
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / name).path for name in sorted(partitions)]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(spark, self.schema)
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not registered yet."""
-        return rows.join(self.read(), list(self.keys), "left_anti") if self.folder.exists() else rows
+        return rows.join(self.near(rows), list(self.keys), "left_anti") if self.folder.exists() else rows
 
     def add(self, rows: DataFrame) -> None:
         """Register the rows whose key is new, and leave the others as they were first recorded."""
         rows = as_declared(rows, StructType.fromDDL(self.schema))
         if not self.folder.exists() or not (rows := materialize(self.unknown(rows))).isEmpty():
-            rows.write.parquet(self.folder.path, mode="append")
+            by_month = rows.withColumn("month", self._month()).hint("rebalance", "month")
+            by_month.write.parquet(self.folder.path, mode="append", partitionBy="month")

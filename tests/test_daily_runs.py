@@ -21,6 +21,7 @@ from tests.interruptions import stopping_at
 from tests.lake import Lake
 from tests.test_zones import snapshot
 
+SIZES = "location_id bigint, local_date date, row_count bigint"
 REACH = "scope string, scope_id bigint, first_day date, last_day date"
 
 
@@ -117,6 +118,32 @@ def test_changes_reach_far_days_through_runs_cadences_successors_and_headers(spa
     assert ("station", 6) in rows(lake.zones.gold.tables(day(120), day(120))["withdrawn_alerts"], "scope", "scope_id")
 
 
+def test_random_corrections_leave_gold_as_a_run_from_scratch_would(spark, tmp_path):
+    draw, settings = random.Random(0), RunSettings(all_signals=True)
+
+    def one_file(location: int, n: int) -> list[dict]:
+        made, place = [], {"location_id": location, "lat": draw.choice([50.0] * 9 + [51.0]), "lon": 8.0}
+        for sensor in draw.choice([[1], [1], [1], [1, None], [1 + abs(n) // 12], [1, 2]]):
+            values = [7.0] * 9 + [None, 8.0] if location % 3 == 0 else [draw.choice([9, 10, 11, 12, 60]), 10.5]
+            made += readings(n, draw.choices(values, k=draw.randint(1, 6)), sensor_id=sensor, **place)
+            made[-1]["datetime_utc"] += at(0, draw.choice([0] * 9 + [22, -25.5, 24 * 20])) - at(0)
+        return made
+
+    cells = [(location, n) for location in range(12) for n in range(-15, 40)]
+    history = [row for cell in draw.sample(cells, 400) for row in one_file(*cell)]
+    log = [fetch(number, *cell, draw.choice("aaab")) for number, cell in enumerate(draw.sample(cells, 100))]
+    listed = [station(location, region_id=location // 3 or None) for location in range(11)]
+    lake = Lake(spark, tmp_path, history, fetch_log=log, stations=listed)
+    update_gold(lake.inputs, lake.zones, settings)
+
+    files = {cell: one_file(*cell) * (draw.random() < 0.7) for cell in [*draw.sample(cells, 10), (0, 43)]}
+    sizes = [(location, day(n), len(made)) for (location, n), made in files.items()]
+    lake.zones.silver.replace_days(frame(spark, "measurements", sum(files.values(), [])), frame(spark, SIZES, sizes))
+    lake.write("fetch_log", [fetch(100 + n, *draw.choice(cells), "c", days_later=1) for n in range(3)], "append")
+    update_gold(lake.inputs, lake.zones, settings)
+    lake.assert_gold_is_as_if_made_afresh(all_signals=True)
+
+
 def test_a_one_day_job_opens_as_many_partitions_after_a_long_history_as_after_a_short_one(spark, tmp_path):
     def prepare(first: int) -> Lake:
         history = lively([*range(first, 60, 7), *range(60, 85)]) + lively(range(first, first + 3), location_id=2)
@@ -178,7 +205,7 @@ def test_gold_follows_new_rules_changed_stations_and_an_emptied_last_day(spark,
     update_gold(week.inputs, week.zones)
     assert rows(week.zones.gold.standing_alerts(), "scope", "scope_id") == [("region", 2), ("station", 1)]
 
-    emptied = frame(spark, "location_id bigint, local_date date, row_count bigint", [(1, day(7), 0), (2, day(7), 0)])
+    emptied = frame(spark, SIZES, [(1, day(7), 0), (2, day(7), 0)])
     week.zones.silver.replace_days(frame(spark, "measurements", []), emptied)
     update_gold(week.inputs, week.zones, run_date=day(8))
     changes = week.zones.gold.run_changes.read()

@@ -21,6 +21,7 @@ from airtrust.sources.table import Table
 from tests.builders import HEADER, at, day, frame, readings, rows, station, version
 from tests.compare import assert_same_rows
 from tests.interruptions import stopping_at
+from tests.lake import Lake
 from tests.test_zones import key, snapshot
 
 BOTH = RunSettings(deliveries=DELIVERIES)
@@ -105,6 +106,20 @@ def test_a_restored_file_is_current_again_and_an_unchanged_one_is_not_merged(spa
     assert snapshot(zones.silver.table.folder) == before and zones.bronze.catalogue.read().count() == 2
 
 
+def test_taking_in_a_file_opens_the_records_of_its_own_month_only(spark, tmp_path):
+    def take_in(*published: tuple) -> None:
+        tables = frame(spark, "archive_files", published), frame(spark, "unit_factors", [])
+        take_in_files(*tables, lake.zones.bronze, lake.zones.silver)
+
+    lake = Lake(spark, tmp_path)
+    take_in(version(1, 1, 1, [1]), version(2, 1, 40, [2]))
+    with lake.watching() as opened:
+        take_in(version(2, 1, 40, [2]), version(3, 1, 40, [3], 1))
+    assert {"bronze/ledger/month=2024-02", "silver/versions/month=2024-02"} <= opened
+    assert not any("2024-01" in path for path in opened)
+    assert rows(lake.zones.silver.history(), "value") == [(1,), (3,)]
+
+
 def test_a_raw_file_is_checked_once_and_a_correction_also_settles_the_next_day(spark, zones, monkeypatch):
     *heading, body = version(1, 1, 1, [1, "n/a"])
     published = [(*heading, body.replace("ug/m3", "ppb")), version(2, 1, 2, [2]), version(3, 1, 3, [])]
