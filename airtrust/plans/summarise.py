@@ -152,7 +152,7 @@ def _update_fetches(draft: Draft, inputs: Inputs, publications: Register) -> Non
     draft.notes["log_files"] = sorted(present)
     known = known if known <= present else set()
     unread = (
-        _read_files(inputs, schema, [path for mark, path in own.items() if mark not in known])
+        _read_files(logs[schema], schema, [path for mark, path in own.items() if mark not in known])
         for schema, own in files.items()
     )
     fetches, focus = materialize(decisive_fetches(log_publications(*unread))), None
@@ -172,5 +172,10 @@ def _parquet_files(table: Folder) -> dict[str, str]:
     return dict(table.spark.read.format("binaryFile").load(table.path).select(mark, "path").collect())
 
 
-def _read_files(inputs: Inputs, schema: str, paths: Sequence[str]) -> DataFrame:
-    return inputs.spark.read.schema(schema).parquet(*paths) if paths else empty_table(inputs.spark, schema)
+def _read_files(table: Folder, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Some files of a table, with the columns that its partition folders may stand for."""
+    nothing = empty_table(table.spark, schema)
+    if not paths:
+        return nothing
+    options = {} if table.is_file() else {"basePath": table.path}
+    return table.spark.read.schema(schema).options(**options).parquet(*paths).select(*nothing.columns)

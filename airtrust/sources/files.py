@@ -32,6 +32,11 @@ class Folder:
         system, path = self._locate()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all, as that of an input table may."""
+        system, path = self._locate()
+        return system.getFileStatus(path).isFile()
+
     def holds(self, name: str) -> bool:
         return (self / name).exists()
 

@@ -29,7 +29,8 @@ class Lake:
             self.zones.silver.replace_days(frame(spark, "measurements", readings))
 
     def write(self, name: str, made: Iterable, mode: str = "overwrite") -> None:
-        frame(self.spark, name, made).coalesce(1).write.parquet(self.inputs.location(name).path, mode)
+        partition = "http_status" if name == "fetch_log" else None
+        frame(self.spark, name, made).coalesce(1).write.parquet(self.inputs.location(name).path, mode, partition)
 
     def assert_gold_is_as_if_made_afresh(self, all_signals: bool = False) -> None:
         log = log_publications(self.inputs.table("fetch_log"), self.zones.bronze.publications.read())
