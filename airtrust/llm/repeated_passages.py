@@ -7,7 +7,8 @@ No single index can hold a corpus, so the text is first dealt into shards such t
 2. Text whose anchor occurs once is unique. Every other anchor goes to the shard of one block of text that holds it.
    Whole stretches of a passage therefore travel together, and a shard consists of variants of the same few
    passages: the repetitive kind of text that a run-length index compresses well.
-3. Each shard is indexed, and its matching statistics mark the strings that also start earlier.
+3. Each shard is indexed, and all its text is streamed against that index. The matching statistics mark the strings
+   that also start earlier.
 
 A passage too common for one shard is dealt over several. What is first within its own shard then goes through the
 same steps again, with the whole string as its anchor. Hashes only route text; bytes decide every match.
@@ -44,7 +45,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_ANCHORS = 100_000
 _BATCH_ROWS = 1_000
 # Small shards share an index up to this size, at which its arrays still fit a processor's cache.
-_PACK_BYTES = 2**16
+_PACK_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -201,22 +202,19 @@ def _search_shards(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _search(stretches: list[tuple], min_length: int) -> Iterator[tuple]:
     """The findings in stretches that are sorted from early to late."""
-    # A copy of a whole stretch would only lengthen the index's runs, and match the first from end to end.
-    distinct: dict[bytes, tuple] = {}
-    for stretch in stretches:
-        doc, variant, offset, data, _ = stretch
-        if distinct.setdefault(data, stretch) is not stretch:
-            yield doc, variant, offset, offset + len(data), None
-    stretches = list(distinct.values())
+    # A copy of a stretch would only lengthen the index's runs. It goes last, where it is streamed but not indexed.
+    originals: dict[bytes, tuple] = {}
+    copies = [stretch for stretch in stretches if originals.setdefault(stretch[3], stretch) is not stretch]
+    stretches = [*originals.values(), *copies]
 
     # A serial number after each stretch ends its matches there, which saves rounds of sorting.
-    parts = [data + b"\xff" + serial.to_bytes(3, "little") for serial, data in enumerate(distinct)]
+    parts = [data + b"\xff" + serial.to_bytes(3, "little") for serial, (*_, data, _) in enumerate(stretches)]
     joined, begins = b"".join(parts), np.cumsum([0, *map(len, parts)])
     eligible, undecided = np.zeros((2, len(joined)), bool)
     for begin, (*_, data, is_split) in zip(begins.tolist(), stretches):
         strings = slice(begin, begin + len(data) - min_length + 1)
         eligible[strings], undecided[strings] = True, is_split
-    repeated = repeated_starts(joined, eligible, min_length)
+    repeated = repeated_starts(joined, eligible, min_length, indexed=begins[len(originals)])
 
     for marks, with_text in ((repeated, False), (undecided & ~repeated, True)):
         starts, ends = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T

@@ -1,11 +1,13 @@
 """A run-compressed Burrows-Wheeler transform with suffix-array samples at the ends of its runs.
 
-The more a text repeats itself, the fewer runs its transform has. The samples at their ends suffice to restore each
-suffix's neighbour in sorted order and how far the two agree (Kärkkäinen, Manzini and Puglisi, 2009; Gagie, Navarro
-and Prezza, 2020).
+The more a text repeats itself, the fewer runs its transform has. A pattern is streamed against it from right to left,
+with one rank query and one LF step a byte. Inside a run its matches grow by that byte, and elsewhere they start anew
+at the samples of the nearest runs (Gagie, Navarro and Prezza, 2020; Bannai, Gagie and I, 2020).
 """
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +15,8 @@ import numpy as np
 MAX_INDEX_BYTES = 2**21 - 1
 # Stands in the transform for the byte before the first.
 TEXT_START = -1
+# Starting a step of the stream costs about as much as taking it in so many lanes.
+_STEP_OVERHEAD = 200
 
 
 def eight_bytes(data: bytes) -> np.ndarray:
@@ -50,10 +54,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
+class Matches(NamedTuple):
+    """For each position of a pattern: a position of the indexed text, and for how many bytes the two read the same."""
+
+    sources: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """For each run of the transform: its symbol, its length, and where its first and its last suffix start."""
+    """A text, and for each run of its transform: the symbol, the length, and where the first and last suffix start.
 
+    The first row of the transform belongs to the empty suffix.
+    """
+
+    text: bytes
     symbols: np.ndarray
     lengths: np.ndarray
     first: np.ndarray
@@ -63,53 +78,96 @@ class RunLengthIndex:
     def build(cls, data: bytes) -> "RunLengthIndex":
         """Index a text that is not empty. The full suffix array is dropped once the runs are sampled."""
         text = np.frombuffer(data, np.uint8)
-        order = suffix_array(text)
-        transform = np.concatenate([[TEXT_START], text[:-1]], dtype=np.int16)[order]
+        order = np.concatenate([[len(text)], suffix_array(text)], dtype=np.int32)
+        transform = np.concatenate([[TEXT_START], text], dtype=np.int16)[order]
         bounds = np.flatnonzero(np.concatenate([[True], transform[1:] != transform[:-1], [True]]))
-        return cls(transform[bounds[:-1]], np.diff(bounds), order[bounds[:-1]], order[bounds[1:] - 1])
+        return cls(data, transform[bounds[:-1]], np.diff(bounds), order[bounds[:-1]], order[bounds[1:] - 1])
 
-    def matching_statistics(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """For each position of the indexed text, its best match among the smaller suffixes: where, and how long.
+    def matching_statistics(self, pattern: bytes, reach: int) -> tuple[Matches, Matches]:
+        """The suffixes that sort just before and from each position of a pattern, with lengths up to ``reach``.
 
-        Inside a run, the match of one position moves on to the next, one byte shorter. The text is only consulted
-        where a run begins, and there the match is the sample that ends the run before.
+        The longer of the two is the position's longest match in the text. The empty suffix stands for a missing one.
         """
-        in_text_order = np.argsort(self.first)
-        starts, sources = self.first[in_text_order], np.roll(self.last, 1)[in_text_order]
-        lengths = np.zeros(len(starts), np.int32)
-        has_smaller = in_text_order != 0
-        lengths[has_smaller] = _agreement(data, starts[has_smaller], sources[has_smaller])
-        reach, positions = np.diff(starts, append=len(data)), np.arange(len(data), dtype=np.int32)
-        return np.repeat(sources - starts, reach) + positions, np.repeat(lengths + starts, reach) - positions
-
-
-def _agreement(data: bytes, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For how many bytes the text reads the same from each pair of positions."""
-    words, room = eight_bytes(data).copy(), len(data) - np.maximum(ones, others)
-    lengths, agreeing, width = np.zeros(len(ones), np.int64), np.arange(len(ones)), 1
-    while len(agreeing):
-        ahead = lengths[agreeing, None] + 8 * np.arange(width)
-        difference = words.take(ones[agreeing, None] + ahead, mode="clip")
-        difference ^= words.take(others[agreeing, None] + ahead, mode="clip")
-        equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-        equal_bytes[:, 1:] *= np.logical_and.accumulate(equal_bytes[:, :-1] == 8, axis=1)
-        gained = equal_bytes.sum(axis=1, dtype=np.int64)
-        lengths[agreeing] += gained
-        agreeing = agreeing[(gained == 8 * width) & (lengths[agreeing] < room[agreeing])]
-        width = min(2 * width, max(1, len(data) // max(1, len(agreeing))))
+        before, after = self._neighbours(pattern, reach)
+        return self._measured(pattern, before, reach), self._measured(pattern, after, reach)
+
+    def _neighbours(self, pattern: bytes, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """Backward search in many lanes at once. Each begins so far to the right that it has read ``reach`` bytes."""
+        # Runs in order of symbol and row: a binary search among them is a rank query, and their running total is LF.
+        rows, by_symbol = len(self.text) + 2, np.argsort(self.symbols, kind="stable")
+        heads = (self.symbols.astype(np.int32) * rows + _starts(self.lengths))[by_symbol]
+        lengths = self.lengths[by_symbol].astype(np.int32)
+        mapped = _starts(lengths)
+        run_end = (self.last[by_symbol] - 1) % (rows - 1)
+        next_run_start = np.roll((self.first[by_symbol] - 1) % (rows - 1), -1)
+
+        width = math.isqrt(reach * len(pattern) // _STEP_OVERHEAD) + 1
+        lanes = -(-len(pattern) // width)
+        symbols = np.frombuffer(pattern.ljust(lanes * width + reach), np.uint8).astype(np.int32) * rows
+        row, before, after = np.zeros((3, lanes), np.int32)
+        found, later_heads = np.empty((2, width, lanes), np.int32), heads[1:]
+        for step in reversed(range(width + reach - 1)):
+            place = symbols[step::width][:lanes] + row
+            run = later_heads.searchsorted(place)
+            depth, length = place - heads[run], lengths[run]
+            row, inside = mapped[run] + np.minimum(depth, length), depth < length
+            before = np.where(inside, before - 1, run_end[run])
+            after = np.where(inside, after - 1, next_run_start[run])
+            # A lane that is still beyond the pattern's end has read nothing, and so sorts before every suffix.
+            row[max(0, -((step - len(pattern)) // width)) :] = 0
+            if step < width:
+                found[0, step], found[1, step] = before, after
+        return tuple(side.T.ravel()[: len(pattern)] for side in found)
+
+    def _measured(self, pattern: bytes, sources: np.ndarray, reach: int) -> Matches:
+        """A match that grew from its right neighbour's is one byte longer. Only the others are compared."""
+        grown = np.frombuffer(self.text, np.uint8).take(sources, mode="clip") == np.frombuffer(pattern, np.uint8)
+        anew = np.flatnonzero(~(grown & (np.diff(sources, append=0) == 1)))
+        ends = anew + _agreement(pattern, anew, self.text, sources[anew], reach)
+        lengths = np.repeat(ends, np.diff(anew, prepend=-1)) - np.arange(len(pattern))
+        return Matches(sources, np.minimum(lengths, reach))
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return (np.cumsum(lengths) - lengths).astype(np.int32)
+
+
+def _agreement(one: bytes, ones: np.ndarray, other: bytes, others: np.ndarray, reach: int) -> np.ndarray:
+    """For how many bytes, up to ``reach``, two texts read the same from each pair of positions."""
+    room = np.minimum(np.minimum(len(one) - ones, len(other) - others), reach)
+    words, other_words = eight_bytes(one).copy(), eight_bytes(other).copy()
+    lengths, agreeing, done = np.zeros(len(ones), np.int64), np.arange(len(ones)), 0
+    while len(agreeing) and done < reach:
+        difference = words.take(ones + done, mode="clip") ^ other_words.take(others + done, mode="clip")
+        lengths[agreeing] += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+        whole = np.flatnonzero(difference == 0)
+        agreeing, ones, others, done = agreeing[whole], ones[whole], others[whole], done + 8
     return np.minimum(lengths, room)
 
 
-def repeated_starts(data: bytes, eligible: np.ndarray, min_length: int) -> np.ndarray:
+def _long_matches(index: RunLengthIndex, pattern: bytes, length: int) -> np.ndarray:
+    """Where the text has the ``length`` bytes from each position: at a smaller suffix if it can be; 0 if nowhere."""
+    before, after = index.matching_statistics(pattern, length)
+    return np.where(before.lengths == length, before.sources, after.sources * (after.lengths == length))
+
+
+def repeated_starts(data: bytes, eligible: np.ndarray, min_length: int, indexed: int | None = None) -> np.ndarray:
     """Whether the ``min_length`` bytes from each eligible position also start at an earlier eligible one.
 
-    Long matches chain together all the places of one string. Each chain is followed to its end, which names it.
+    All of ``data`` is streamed against an index of its first ``indexed`` bytes, by default all, which must hold every
+    eligible string at least once. Long matches lead from each place of a string to the one that sorts first, which
+    names it.
     """
-    sources, lengths = RunLengthIndex.build(data).matching_statistics(data)
-    positions = np.arange(len(data))
-    chain = np.where(lengths >= min_length, sources, positions)
+    index = RunLengthIndex.build(data[:indexed])
+    patterns = index.text, data[len(index.text) :]
+    links = np.concatenate([_long_matches(index, pattern, min_length) for pattern in patterns if pattern])
+    chain = links[: len(index.text)]
     while not np.array_equal(further := chain[chain], chain):
         chain = further
-    earliest = np.full(len(data), len(data))
-    np.minimum.at(earliest, chain[eligible], positions[eligible])
-    return eligible & (earliest[chain] < positions)
+
+    starts = np.flatnonzero(eligible)
+    names, earliest = chain[links[starts]], np.full(len(chain), len(data))
+    np.minimum.at(earliest, names, starts)
+    repeated = np.zeros(len(data), bool)
+    repeated[starts] = earliest[names] < starts
+    return repeated

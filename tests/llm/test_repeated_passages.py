@@ -23,12 +23,45 @@ REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abababababa
 def test_the_samples_restore_every_suffixs_neighbour_and_match(data):
     order = sorted(range(len(data)), key=lambda start: data[start:])
     assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == order
-    index = RunLengthIndex.build(data)
+    index, order = RunLengthIndex.build(data), [len(data), *order]
     assert np.repeat(index.symbols, index.lengths).tolist() == [data[at - 1] if at else TEXT_START for at in order]
-    sources, lengths = index.matching_statistics(data)
+    ends = np.cumsum(index.lengths)
+    assert index.first.tolist() == [order[row] for row in ends - index.lengths]
+    assert index.last.tolist() == [order[row] for row in ends - 1]
+    (sources, lengths), _ = index.matching_statistics(data, len(data))
     assert sources[order[1:]].tolist() == order[:-1]
     matches = [len(os.path.commonprefix([data[one:], data[other:]])) for one, other in zip(order, order[1:])]
-    assert lengths[order].tolist() == [0, *matches]
+    assert lengths[order[1:]].tolist() == matches
+
+
+@settings(deadline=None, max_examples=300)
+@given(REPETITIVE, REPETITIVE | st.binary(min_size=1), st.integers(1, 40))
+def test_streaming_any_pattern_finds_the_longest_match_of_each_position(text, pattern, reach):
+    def agreement(start: int, source: int) -> int:
+        return len(os.path.commonprefix([pattern[start : start + reach], text[source:]]))
+
+    before, after = RunLengthIndex.build(text).matching_statistics(pattern, reach)
+    for sources, lengths in (before, after):
+        assert lengths.tolist() == [agreement(start, source) for start, source in enumerate(sources)]
+    order = sorted(range(len(text) + 1), key=lambda start: text[start:])
+    following = dict(zip(order, [*order[1:], len(text)]))
+    assert after.sources.tolist() == [following[source] for source in before.sources]
+    longest = [max(agreement(start, source) for source in range(len(text))) for start in range(len(pattern))]
+    assert np.maximum(before.lengths, after.lengths).tolist() == longest
+
+
+@settings(deadline=None)
+@given(st.lists(REPETITIVE, min_size=1, max_size=4), st.lists(st.integers(0, 3), min_size=1), st.integers(1, 12))
+def test_copies_are_found_by_streaming_though_only_their_original_is_indexed(kinds, picks, length):
+    texts = [kinds[pick % len(kinds)].ljust(length) for pick in picks]
+    seen, wanted = set(), set()
+    for doc, text in enumerate(texts):
+        for start in range(len(text) - length + 1):
+            if text[start : start + length] in seen:
+                wanted.add((doc, start))
+            seen.add(text[start : start + length])
+    found = repeated_passages._search([(doc, 0, 0, text, False) for doc, text in enumerate(texts)], length)
+    assert {(doc, start) for doc, _, begin, end, _ in found for start in range(begin, end - length + 1)} == wanted
 
 
 @settings(deadline=None)
