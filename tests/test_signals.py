@@ -6,6 +6,7 @@ from airtrust.operators import serving
 from airtrust.plans.analysis import Analysis
 from airtrust.plans.scheduled_run import RunSettings, update_gold, update_summaries
 from airtrust.plans.station_changes import SEGMENT_VALUES
+from airtrust.scale.scratch import materialize
 from airtrust.sources.editions import Draft
 from airtrust.sources.summaries import DRIFTED
 from tests.builders import day, frame, readings, rows, station
@@ -83,3 +84,28 @@ def test_days_move_between_segments_as_changes_appear_and_vanish(spark, tmp_path
     replaced = [*days_at([2], 50, lat=51.0), *days_at([9], 90, lat=51.00216, sensor_id=2)]
     assert segments_after(*replaced) == ([(day(-3), 20), (day(2), 28), (day(9), 4)], [(day(2),), (day(9),)])
     assert segments_after(*days_at(range(2, 10), 10)) == ([], [])
+
+
+def test_a_new_day_opens_only_the_last_two_segments_and_an_old_correction_reaches_back(spark, tmp_path):
+    # A station that is moved every forty days, each time into other air.
+    stays = [days_at(range(40 * stay, 40 * stay + 4), 10 + 40 * (stay % 2), lat=50.0 + stay) for stay in range(5)]
+    lake = Lake(spark, tmp_path, [row for stay in stays for row in stay], stations=STATIONS)
+    first = update_summaries(lake.inputs, lake.zones, ALL_SIGNALS).edition
+    assert rows(first.read(DRIFTED), "local_date") == [(day(n),) for n in (40, 80, 120, 160)]
+    assert len(first.keys(SEGMENT_VALUES)) == 4
+
+    lake.zones.silver.replace_days(frame(spark, "measurements", days_at([164], 10, lat=54.0)))
+    with lake.watching() as opened:
+        second = update_summaries(lake.inputs, lake.zones, ALL_SIGNALS).edition
+    assert {path.rpartition("/")[2] for path in opened if "segment_values" in path} == {"shelf=recent"}
+    assert not [path for path in opened if "drifted" in path]
+    assert second.changed_since(first, SEGMENT_VALUES, DRIFTED) == {"recent"}
+
+    # The air of the second stay was like that before and after it, and one more move retires the fourth.
+    corrections = days_at(range(40, 44), 10, lat=51.0) + days_at([165, 166], 90, lat=60.0)
+    lake.zones.silver.replace_days(frame(spark, "measurements", corrections))
+    third = update_summaries(lake.inputs, lake.zones, ALL_SIGNALS).edition
+    afresh = Analysis(materialize(lake.zones.silver.history()), *map(lake.inputs.table, ("stations", "fetch_log")))
+    assert rows(third.read(DRIFTED)) == rows(afresh.drifted) == [(1, "pm25", day(n)) for n in (120, 160, 165)]
+    sizes = third.read(SEGMENT_VALUES).groupBy("valid_from").sum("count").toDF("valid_from", "values")
+    assert [size for _, size in rows(sizes)] == [16, 16, 16, 16, 20, 8]
