@@ -26,9 +26,10 @@ def join_spread(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, without sending a hot key to one task.
 
-    The rows of every key that has over ``limit`` of them are dealt out by a hash of ``spread_by``, and its lookup rows
-    are copied to each share. ``sizes`` has the keys and a ``count`` of their rows, if that is known already.
-    ``how`` is any join type that returns no unmatched lookup rows.
+    The rows of every key that has over ``limit`` of them are dealt out by a hash of ``spread_by`` and of the partition
+    they come from, which parts even the copies of one row. Its lookup rows are copied to each share. ``sizes`` has the
+    keys and a ``count`` of their rows, if that is known already. ``how`` is any join type that returns no unmatched
+    lookup rows.
     """
     limit = limit or task_rows(rows.sparkSession)
     hot = (rows.groupBy(*keys).count() if sizes is None else sizes).where(F.col("count") > limit)
@@ -48,7 +49,8 @@ def join_spread(
         planned = join_spread(rows, plan, keys, spread_by, "left", sizes=hot, limit=coarser, null_safe=True)
 
     shares = F.coalesce(total, F.lit(1))
-    dealt = planned.withColumn(own, F.pmod(F.xxhash64(*spread_by), shares))
+    # Unlike a row's place in its partition, the partition is the same when a lost task runs again.
+    dealt = planned.withColumn(own, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), shares))
     copied = join_null_safe(lookup, plan, keys, "left").withColumn(own, F.explode(F.sequence(F.lit(0), shares - 1)))
     return _join(dealt.drop(total), copied.drop(total), [*keys, own], how, null_safe).drop(own)
 

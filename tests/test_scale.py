@@ -181,6 +181,16 @@ def test_a_hot_key_is_joined_in_several_tasks(with_task_rows):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 
 
+def test_the_copies_of_a_single_row_are_joined_in_several_tasks(with_task_rows):
+    spark = with_task_rows(50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = spark.range(3000, numPartitions=30).selectExpr("id div 3000 AS key", "7 AS value")
+    joined = join_spread(copies, frame(spark, "key bigint, name string", [(0, "hot")]), ["key"], ["value"])
+    loads = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3000 and max(loads) < 1500
+
+
 def test_every_hot_key_is_split_even_if_there_are_too_many_to_broadcast(with_task_rows, monkeypatch):
     monkeypatch.setattr("airtrust.scale.skew._MAX_SHIPPED_ROWS", 4)
     spark = with_task_rows(5)
