@@ -5,8 +5,9 @@ No cut can separate equal points, so callers reduce heavily repeated ones first.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,25 +57,35 @@ class Cells:
         """All cells, the home cell included, that can hold something within ``radius`` of each point."""
         if not self.trees:
             return F.array(F.lit(0))
-        trees, shards = self.trees, self.shards
+        reach = self.reach()
 
         @F.arrow_udf("array<int>")
         def cells_within(space: pa.Array, coords: pa.Array, radii: pa.Array) -> pa.Array:
-            owners, cells = [], []
-            for name, rows in positions_by_name(space):
-                if name in trees:
-                    reaching, leaves = trees[name].leaves_within(matrix(coords)[rows], radii.to_numpy()[rows])
-                    owners.append(np.repeat(rows[reaching], shards))
-                    cells.append((leaves[:, None] * shards + np.arange(shards)).ravel())
-                else:
-                    owners.append(rows)
-                    cells.append(np.zeros_like(rows))
-            owner, cell = np.concatenate(owners), np.concatenate(cells).astype(np.int32)
-            order = np.argsort(owner, kind="stable")
-            return lists(owner[order], cell[order], len(space))
+            return reach(space, coords, radii.to_numpy())
 
         return cells_within("space", "coords", radius)
 
+    def reach(self) -> Callable[[pa.Array, pa.Array, np.ndarray], pa.ListArray]:
+        """:meth:`within` for a task that has the spaces, coordinates and radii of its points at hand."""
+        return partial(_cells_within, self.trees, self.shards)
+
+
+def _cells_within(
+    trees: Mapping[str, BoxTree], shards: int, space: pa.Array, coords: pa.Array, radii: np.ndarray
+) -> pa.ListArray:
+    owners, cells = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for name, rows in positions_by_name(space):
+        if name in trees:
+            reaching, leaves = trees[name].leaves_within(matrix(coords)[rows], radii[rows])
+            owners.append(np.repeat(rows[reaching], shards))
+            cells.append((leaves[:, None] * shards + np.arange(shards)).ravel())
+        else:
+            owners.append(rows)
+            cells.append(np.zeros_like(rows))
+    owner, cell = np.concatenate(owners), np.concatenate(cells).astype(np.int32)
+    order = np.argsort(owner, kind="stable")
+    return lists(owner[order], cell[order], len(space))
+
 
 def busy_cell_size(spark: SparkSession, total: int, smallest: int) -> int:
     """A size of cell that keeps every core busy, for exact searches, whose result does not depend on it."""

@@ -21,7 +21,7 @@ SMALLEST_CELL = 8192
 _VISITS_PER_RESIDENT = 4
 _CELL = ["space", "cell"]
 _QUERY = ["space", "home", "id"]
-_BOUNDED_SCHEMA = "space string, cell int, id bigint, coords array<double>, radius double"
+_BOUNDED_SCHEMA = "space string, home int, id bigint, coords array<double>, radius double, reached array<int>"
 
 
 def nearest_neighbours(
@@ -58,9 +58,9 @@ def nearest_neighbours(
         visits = materialize(visits_among(targets, k + 1, cells, max_distance))
         residents = visits.where(F.col("cell") == F.col("home"))
     else:
-        residents = materialize(residents)
-        bounded = _meet(materialize(_at_home(queries, cells)), residents, cells, _bounding(k), _BOUNDED_SCHEMA)
-        visits = materialize(_visits(bounded, cells, max_distance))
+        residents, bound = materialize(residents), _bounding(k, cells, max_distance)
+        bounded = _meet(materialize(_at_home(queries, cells)), residents, cells, bound, _BOUNDED_SCHEMA)
+        visits = materialize(_visits(bounded))
     candidates = _meet(visits, residents, cells, search, schema)
     # Cells hold even shares of the targets, but other queries may crowd into one.
     if among_themselves:
@@ -72,29 +72,32 @@ def _at_home(points: DataFrame, cells: Cells) -> DataFrame:
     return points.select("space", cells.home().alias("cell"), "id", "coords")
 
 
-def _bounding(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _bounding(count: int, cells: Cells, max_distance: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Finds a radius around each visitor that holds ``count`` residents, and the cells that it has ``reached``."""
+    reach = cells.reach()
+
     def bound(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        radii = np.full(len(visitors), np.inf)
+        radii = np.full(len(visitors), float(max_distance))
         if len(visitors) and len(residents):
             index = PointIndex(matrix(residents.sort_by("id")["coords"]))
-            radii = index.radius_holding(matrix(visitors["coords"]), count)
-        return visitors.select([*_CELL, "id", "coords"]).append_column("radius", pa.array(radii))
+            radii = np.minimum(radii, index.radius_holding(matrix(visitors["coords"]), count))
+        reached = reach(visitors["space"].combine_chunks(), visitors["coords"], radii)
+        own = visitors.select([*_CELL, "id", "coords"]).rename_columns({"cell": "home"})
+        return own.append_column("radius", pa.array(radii)).append_column("reached", reached)
 
     return bound
 
 
-def _visits(bounded: DataFrame, cells: Cells, max_distance: float) -> DataFrame:
-    limited = bounded.withColumnRenamed("cell", "home").withColumn("radius", F.least("radius", F.lit(max_distance)))
-    return limited.withColumn("cell", F.explode(cells.within(F.col("radius"))))
+def _visits(bounded: DataFrame) -> DataFrame:
+    return bounded.withColumn("cell", F.explode("reached")).drop("reached")
 
 
 def visits_among(points: DataFrame, count: int, cells: Cells, max_distance: float = math.inf) -> DataFrame:
     """Each point with its ``home`` cell, once for every ``cell`` that may hold one of its ``count`` nearest points."""
-    placed, bound = _at_home(points, cells), _bounding(count)
+    placed, bound = _at_home(points, cells), _bounding(count, cells, max_distance)
     if not cells.trees:
         return placed.withColumns({"home": F.col("cell"), "radius": F.lit(max_distance)})
-    bounded = in_tasks(placed, cells).applyInArrow(lambda own: bound(own, own), _BOUNDED_SCHEMA)
-    return _visits(bounded, cells, max_distance)
+    return _visits(in_tasks(placed, cells).applyInArrow(lambda own: bound(own, own), _BOUNDED_SCHEMA))
 
 
 def _meet(
