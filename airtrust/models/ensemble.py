@@ -17,8 +17,9 @@ from airtrust.models.graph import Nodes
 from airtrust.models.scaling import Scaling, per_space
 from airtrust.scale.cells import plan_cells
 from airtrust.scale.neighbours import SMALLEST_CELL, nearest_neighbours
-from airtrust.scale.ordering import number_rows
+from airtrust.scale.ordering import number_stored_rows
 from airtrust.scale.parallel import concurrently
+from airtrust.scale.scratch import materialize
 from airtrust.schema import SCOPED_DAY
 from airtrust.sources.cards import Card
 from airtrust.sources.files import Folder
@@ -63,16 +64,21 @@ def scaled_points(features: DataFrame, scaling: Scaling) -> DataFrame:
     return _in_spaces(features).withColumns(scaling.apply(_inputs())).withColumn("coords", F.array(*AXES))
 
 
-def _with_forest_scores(points: DataFrame, forests: Forests) -> DataFrame:
-    scored = points.withColumn("forest_score", forests.score())
-    return scored.withColumn("forest_flag", forests.flag(F.col("forest_score")))
+def _score_and_calibrate(
+    points: DataFrame, grown: Forests, sizes: dict[str, int], settings: ForestSettings
+) -> tuple[Forests, DataFrame]:
+    """Store the training points with their scores, from which both the thresholds and the flags then follow."""
+    scored = materialize(points.withColumn("forest_score", grown.score()).drop("coords"))
+    forests = grown.calibrated(scored, "forest_score", sizes, settings)
+    return forests, scored.withColumn("forest_flag", forests.flag(F.col("forest_score")))
 
 
 def forest_scores(features: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The points with ``forest_score`` and ``forest_flag``, from forests fitted on these same points."""
     scaling = fit_scaling(features)
     points = scaled_points(features, scaling)
-    return _with_forest_scores(points, Forests.fit(points, SCOPED_DAY, scaling.rows, settings))
+    grown = Forests.grow(points, SCOPED_DAY, scaling.rows, settings)
+    return _score_and_calibrate(points, grown, scaling.rows, settings)[1]
 
 
 def _nodes(features: DataFrame, k: int) -> tuple[Nodes, dict[str, int]]:
@@ -122,7 +128,7 @@ class Ensemble:
 
     @classmethod
     def fit(cls, features: DataFrame, settings: EnsembleSettings = EnsembleSettings()) -> tuple["Ensemble", DataFrame]:
-        """Fit on a stored feature table. Also returns those points scored, each without itself as a neighbour."""
+        """Fit on a stored feature table. Also stores those points scored, each without itself as a neighbour."""
         k, core_rule = settings.lof_neighbours, (settings.dbscan_radius, settings.dbscan_min_points)
         scaling = fit_scaling(features)
         points, sizes = scaled_points(features, scaling), scaling.rows
@@ -131,8 +137,8 @@ class Ensemble:
             found = Nodes.of(points, AXES, _KEY_ORDER, k)
             return found, found.neighbours(sizes)
 
-        forests, (nodes, neighbours) = concurrently(
-            features.sparkSession, lambda: Forests.fit(points, SCOPED_DAY, sizes, settings.forest), search
+        grown, (nodes, neighbours) = concurrently(
+            features.sparkSession, lambda: Forests.grow(points, SCOPED_DAY, sizes, settings.forest), search
         )
         around = lof.Neighbourhoods.of(neighbours, k)
         densities = around.local_densities()
@@ -142,8 +148,9 @@ class Ensemble:
         factors = around.outlier_factors(densities)
         results = dbscan.roles(neighbours, *core_rule).join(factors, "id", "left")
         scored = nodes.spread(results).withColumn("dbscan_noise", F.col("dbscan_role") == "noise")
+        forests, scored = _score_and_calibrate(scored, grown, sizes, settings.forest)
         ensemble = cls(settings, scaling, forests, known)
-        return ensemble, ensemble._with_votes(_with_forest_scores(scored, forests))
+        return ensemble, ensemble._with_votes(scored)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Score new points against the training points alone, so that no new point affects another.
@@ -198,9 +205,9 @@ class Ensemble:
 
 
 def rank_by_votes(scored: DataFrame) -> DataFrame:
-    """Add ``alert_rank`` within each scope and pollutant: more votes first, then the stronger scores.
+    """Add ``alert_rank`` to stored scores, within each scope and pollutant: more votes first, then the stronger scores.
 
     LOF is unbounded, so it is mapped into (0, 1) like the forest's score, with an ordinary point at one half.
     """
     strength = F.round(F.coalesce("forest_score", F.lit(0.5)) + 1 - 1 / (1 + F.coalesce("lof", F.lit(1.0))), 6)
-    return number_rows(scored, ["scope", "parameter"], [-F.col("votes"), -strength, *_KEY_ORDER], "alert_rank")
+    return number_stored_rows(scored, ["scope", "parameter"], [-F.col("votes"), -strength, *_KEY_ORDER], "alert_rank")

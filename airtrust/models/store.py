@@ -6,10 +6,12 @@ model in use. A version counts once its marker, which is written last, is there.
 
 import json
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from airtrust.models import forest
+from airtrust.scale.parallel import concurrently
 from airtrust.sources.cards import Card
 from airtrust.sources.files import Folder
 
@@ -27,8 +29,7 @@ def save_version(folder: Folder, manifest: Mapping, forests: forest.Forests, **t
     latest = max((int(name.removeprefix(_VERSION_PREFIX)) for name in _versions(folder)), default=0)
     version = folder / f"{_VERSION_PREFIX}{latest + 1:06d}"
     tables["forests"] = folder.spark.createDataFrame(forests.table, forest.SCHEMA)
-    for name, rows in tables.items():
-        rows.write.parquet((version / name).path)
+    concurrently(folder.spark, *[partial(rows.write.parquet, (version / name).path) for name, rows in tables.items()])
     version.write_text(_MANIFEST, json.dumps(manifest, indent=2))
     version.write_text(_COMPLETE, "")
     return version

@@ -51,18 +51,18 @@ def score_events(features: DataFrame, folder: Folder) -> DataFrame:
 
 def rank_events(features: DataFrame, folder: Folder) -> DataFrame:
     """Score stored features with the newest saved detectors, and rank them among themselves."""
-    return rank_by_votes(score_events(features, folder).withColumn("direction", direction()))
+    return rank_by_votes(materialize(score_events(features, folder)).withColumn("direction", direction()))
 
 
 def detect_events(features: DataFrame, folder: Folder, settings: EnsembleSettings = EnsembleSettings()) -> DataFrame:
     """Fit and save the detectors, note on their card how often they agree, and rank the stored points."""
     ensemble, scored = Ensemble.fit(features, settings)
-    _, ranked = concurrently(
-        folder.spark,
-        lambda: ensemble.save(folder),
-        lambda: rank_by_votes(scored.withColumn("direction", direction())),
-    )
-    Ensemble.card(folder).record_report("Detector agreement", detector_agreement(ranked))
+
+    def save() -> None:
+        ensemble.save(folder)
+        Ensemble.card(folder).record_report("Detector agreement", detector_agreement(scored))
+
+    _, ranked = concurrently(folder.spark, save, lambda: rank_by_votes(scored.withColumn("direction", direction())))
     return ranked
 
 

@@ -84,7 +84,12 @@ def _ranged_totals(
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1, without gaps, in an order that is unique within the group."""
-    counted = running_totals(materialize(rows).withColumn("_row", F.lit(1)), keys, order, ["_row"])
+    return number_stored_rows(materialize(rows), keys, order, name)
+
+
+def number_stored_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """:func:`number_rows` for a table that is cheap to read twice."""
+    counted = running_totals(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
     return counted.withColumnRenamed("_row_upto", name).drop("_row", "_row_total")
 
 

@@ -213,6 +213,17 @@ def test_a_forests_threshold_comes_from_all_points_not_from_its_sample(spark):
     assert forests.thresholds["a"] == min(np.unique(scores), key=lambda own: abs(np.mean(scores >= own) - 0.05))
 
 
+def test_fitting_the_ensemble_scores_each_point_with_its_forest_once(spark, monkeypatch):
+    made = [("station", n, "pm25", day(1), n % 17, n % 7, n % 5, 0, 0, False) for n in range(200)]
+    passes, score = [], Forests.score
+    monkeypatch.setattr(Forests, "score", lambda forests: passes.append(forests) or score(forests))
+    settings = ensemble.EnsembleSettings(ForestSettings(trees=4, sample_size=16))
+    fitted, scored = ensemble.Ensemble.fit(frame(spark, FEATURES, made), settings)
+    assert len(passes) == 1 and "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    threshold, found = fitted.forests.thresholds["station/pm25"], rows(scored, "forest_score", "forest_flag")
+    assert len(found) == 200 and all(flag == (own >= threshold) for own, flag in found)
+
+
 def test_the_model_reports_add_up(spark, tiny_data):
     effect = evaluation_queries.ensemble_false_alert_reduction(spark, tiny_data).toPandas()
     rules, both = (own.set_index("scope").sort_index() for _, own in effect.groupby("health"))
