@@ -16,7 +16,7 @@ from airtrust.llm.recipe import URL_RULES, load, source_rates
 from airtrust.llm.repeated_passages import remove_repeated_passages
 from airtrust.llm.similar_embeddings import embedding_groups
 from airtrust.llm.source_divergence import audit_sources
-from airtrust.llm.url_filter import fit_url_model, judge_urls
+from airtrust.llm.url_filter import fit_url_model, held_out_accuracy, judge_urls, rule_examples, ruled_urls
 from airtrust.llm.words import word_count
 from airtrust.scale.scratch import materialize
 
@@ -124,6 +124,16 @@ def page_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> Da
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, with a model that has learned from the pages which the rules decide."""
+    return page_verdicts(spark, data_dir, rule_examples(ruled_urls(load(spark, data_dir, "pages"), URL_RULES)))
+
+
+def url_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, how often such a model agrees with it, on a held-out quarter of the hosts and on the rest."""
+    return held_out_accuracy(load(spark, data_dir, "pages"), URL_RULES)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     sized = materialize(load(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))

@@ -1,7 +1,8 @@
 """Allow or block pages by their URL: explicit rules first, and a learned model where none fits. Spark SQL only.
 
 The model is a logistic regression on hashed character n-grams of host and path. Its gradients are window sums, and
-its weights are one constant array in the plan, so judging a crawl takes neither a shuffle nor a join.
+its weights are one constant array in the plan, so judging a crawl takes neither a shuffle nor a join. It learns from
+any labelled URLs, or from those pages of the crawl itself that the rules decide.
 """
 
 from collections.abc import Sequence
@@ -53,6 +54,37 @@ def with_url_parts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
+    """The longest ``rule`` that fits a row's host and path, with its ``verdict``; null if there is none."""
+    host, path = F.col("host"), F.col("path")
+    fitting = [
+        F.when(
+            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
+            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+        )
+        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+    ]
+    return F.coalesce(*fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
+
+
+def ruled_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """The ``url``, ``host`` and ``rule`` of every row that a rule decides, and whether it is ``blocked``."""
+    chosen = _fitting_rule(rules)
+    verdict = chosen["rule"].alias("rule"), (chosen["verdict"] == "block").alias("blocked")
+    return with_url_parts(pages.select("url")).select("url", "host", *verdict).where(F.col("rule").isNotNull())
+
+
+def rule_examples(ruled: DataFrame, per_host: int = 16) -> DataFrame:
+    """A small table of ``url`` and ``blocked`` from :func:`ruled_urls`, to carry the rules over to sites they miss.
+
+    A host gives at most ``per_host`` examples of each rule, drawn by hash, so that a large site cannot drown the
+    others. They are chosen before the shuffle. Repeated rows change nothing, and an empty table stays empty.
+    """
+    lot = F.xxhash64("url")
+    drawn = ruled.groupBy("host", "rule", "blocked", F.pmod(lot, F.lit(per_host)))
+    return drawn.agg(F.min_by("url", lot).alias("url")).select("url", "blocked")
+
+
 def _features(buckets: int) -> Column:
     """The bucket of every n-gram. Host and path have n-grams of their own, which include their two ends."""
 
@@ -113,17 +145,26 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     Each row is judged on its own, and an empty table stays empty. A URL is read whole however long it is, and an added
     column replaces one of the same name.
     """
-    host, path, chosen = F.col("host"), F.col("path"), F.lit(None).cast("struct<rule:string,verdict:string>")
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    chosen, features = F.coalesce(*fitting, chosen), private_name()
+    chosen, features = _fitting_rule(rules), private_name()
     # Without a generator, Spark scores an in-memory table while planning, and parses the weights for every n-gram.
     scored = with_url_parts(pages).withColumn(features, F.explode(F.array(_features(len(model.weights) - 1))))
     scored = scored.withColumn("block_probability", model.probability(F.col(features))).drop(features)
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return scored.withColumns({"rule": chosen["rule"], "verdict": F.coalesce(chosen["verdict"], learned)})
+
+
+def held_out_accuracy(pages: DataFrame, rules: Sequence[UrlRule], folds: int = 4, fold: int = 0) -> DataFrame:
+    """How well a model learned from the rules guesses their verdicts, on hosts that it has and has not seen.
+
+    The hosts of one of so many ``folds`` are ``held_out``. Each rule and side has a row, if it has any pages, with the
+    number of ``hosts`` and ``pages`` and the model's ``accuracy`` on all of them. A page without a rule is not counted.
+    """
+    ruled = materialize(ruled_urls(pages, rules).withColumn("held_out", F.crc32("host") % folds == fold))
+    model = fit_url_model(rule_examples(ruled.where(~F.col("held_out"))))
+    guessed = judge_urls(ruled.withColumnRenamed("rule", "deciding_rule"), model)
+    is_right = (F.col("verdict") == "block") == F.col("blocked")
+    return guessed.groupBy(F.col("deciding_rule").alias("rule"), "blocked", "held_out").agg(
+        F.count_distinct("host").alias("hosts"),
+        F.count("*").alias("pages"),
+        F.avg(is_right.cast("int")).alias("accuracy"),
+    )

@@ -2,6 +2,7 @@
 
 import hashlib
 from itertools import product
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -96,6 +97,19 @@ def test_page_verdicts(spark, tiny_data):
     assert {("org/", "allow"), (None, "allow"), (None, "block")} <= set(rows(found, "rule", "verdict"))
 
 
+def test_url_verdicts_come_from_a_rule_or_from_what_the_rules_taught(spark, tiny_data, only_spark_sql):
+    found = queries.url_verdicts(spark, tiny_data)
+    assert rows(found, "page_id") == rows(load(spark, tiny_data, "pages"), "page_id")
+    assert {("org/", "allow"), (None, "allow"), (None, "block")} <= set(rows(found, "rule", "verdict"))
+
+
+def test_held_out_hosts(spark, small_data):
+    # The smaller tables hold out only some twenty pages.
+    found = queries.url_model_accuracy(spark, str(Path(small_data).with_name("sf0.1"))).where("held_out").toPandas()
+    assert set(found["blocked"]) == {False, True}
+    assert (found["accuracy"] * found["pages"]).sum() > 0.9 * found["pages"].sum()
+
+
 def test_source_mix(spark, small_data):
     found = queries.source_mix(spark, small_data).toPandas()
     sources = found.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})

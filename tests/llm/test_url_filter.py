@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from airtrust.llm.recipe import URL_RULES
-from airtrust.llm.url_filter import fit_url_model, judge_urls
+from airtrust.llm.url_filter import fit_url_model, held_out_accuracy, judge_urls, rule_examples, ruled_urls
 from tests.builders import frame, rows
 from tests.llm.corpus import assert_passed_through, prose, runs_python, with_clashing_columns
 
@@ -54,6 +54,18 @@ def test_held_out_urls_are_judged_rightly_without_python(spark, only_spark_sql):
     assert rows(judge_urls(pages, model, URL_RULES), "rule", "verdict") == [(None, "block"), ("org/", "allow")]
 
 
+def test_examples_come_from_the_rules_and_no_host_drowns_the_others(spark):
+    large = [f"https://large.example.com/de/{n}" for n in range(500)]
+    small = ["https://small.example.org/es/1", "https://small.example.org/de/1"]
+    urls = [*large, *small * 3, "https://unruled.example.net/de/", "", None]
+    pages = with_clashing_columns(frame(spark, "url string", [(url,) for url in urls]))
+    examples = rows(rule_examples(ruled_urls(pages, URL_RULES), per_host=4))
+    assert len(examples) == 6 and all(url in large and blocked for url, blocked in examples[:4])
+    assert examples[4:] == [(small[1], False), (small[0], True)]
+    assert rows(rule_examples(ruled_urls(pages.repartition(3), URL_RULES), per_host=4)) == examples
+    assert rule_examples(ruled_urls(pages, [])).isEmpty() and held_out_accuracy(pages.limit(0), URL_RULES).isEmpty()
+
+
 def test_paths_are_learned_apart_from_hosts(spark):
     made = [(f"http://site{n}.example/login/{n}", True) for n in range(20)]
     made += [(f"http://login.site{n}.example/{n}", False) for n in range(20)] + [(None, True), (None, False)]
