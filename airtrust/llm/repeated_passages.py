@@ -44,8 +44,8 @@ _RESULT = "struct<removed_spans:array<struct<start:bigint,end:bigint>>,kept_byte
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_ANCHORS = 100_000
 _BATCH_ROWS = 1_000
-# Small shards share an index up to this size, at which its arrays still fit a processor's cache.
-_PACK_BYTES = 2**17
+# Small shards share an index up to this size, which gives each step of the stream enough lanes to be worth starting.
+_PACK_BYTES = 2**18
 
 
 @dataclass(frozen=True)

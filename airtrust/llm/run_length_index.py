@@ -16,7 +16,8 @@ MAX_INDEX_BYTES = 2**21 - 1
 # Stands in the transform for the byte before the first.
 TEXT_START = -1
 # Starting a step of the stream costs about as much as taking it in so many lanes.
-_STEP_OVERHEAD = 200
+_STEP_OVERHEAD = 400
+_BITS_BELOW = np.array([2**bit - 1 for bit in range(64)], np.uint64)
 
 
 def eight_bytes(data: bytes) -> np.ndarray:
@@ -40,7 +41,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rows, suffixes, rank = np.arange(1, size + 1, dtype=np.int32), np.arange(size), np.zeros(size + 1, np.int32)
     while len(rows):
         packed = keys << bits | suffixes
-        packed.sort()
+        # Long repeats stay tied, and so in order, from round to round. A merging sort only has to confirm that.
+        packed.sort(kind="stable" if np.count_nonzero(packed[1:] < packed[:-1]) < len(packed) // 3 else "quicksort")
         keys, suffixes = packed >> bits, packed & (2**bits - 1)
         opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         ranks = np.maximum.accumulate(rows * opens[:-1])
@@ -93,26 +95,26 @@ class RunLengthIndex:
 
     def _neighbours(self, pattern: bytes, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """Backward search in many lanes at once. Each begins so far to the right that it has read ``reach`` bytes."""
-        # Runs in order of symbol and row: a binary search among them is a rank query, and their running total is LF.
-        rows, by_symbol = len(self.text) + 2, np.argsort(self.symbols, kind="stable")
-        heads = (self.symbols.astype(np.int32) * rows + _starts(self.lengths))[by_symbol]
-        lengths = self.lengths[by_symbol].astype(np.int32)
-        mapped = _starts(lengths)
-        run_end = (self.last[by_symbol] - 1) % (rows - 1)
-        next_run_start = np.roll((self.first[by_symbol] - 1) % (rows - 1), -1)
-
+        # Each symbol has a band of all rows. Counting the runs that begin before a place is then a rank query, and the
+        # running total of their lengths is the LF mapping.
         width = math.isqrt(reach * len(pattern) // _STEP_OVERHEAD) + 1
-        lanes = -(-len(pattern) // width)
-        symbols = np.frombuffer(pattern.ljust(lanes * width + reach), np.uint8).astype(np.int32) * rows
+        lanes, rows = -(-len(pattern) // width), len(self.text) + 1
+        symbols = np.frombuffer(pattern.ljust(lanes * width + reach), np.uint8).astype(np.int16) - TEXT_START
+        occurs = np.bincount(np.concatenate([self.symbols - TEXT_START, symbols])) > 0
+        bands, by_symbol = _starts(occurs * (rows + 1)), np.argsort(self.symbols, kind="stable")
+        heads = (bands[self.symbols - TEXT_START] + _starts(self.lengths))[by_symbol]
+        begun, lengths = _RankedBits(heads, occurs.sum() * (rows + 1)), self.lengths[by_symbol]
+        run_end, next_run_start = self.last[by_symbol], np.roll(self.first[by_symbol], -1)
+        samples = (run_end - 1) % rows, (next_run_start - 1) % rows
+        runs = np.stack([heads + lengths, np.cumsum(lengths), *samples], axis=1, dtype=np.int32)
+
         row, before, after = np.zeros((3, lanes), np.int32)
-        found, later_heads = np.empty((2, width, lanes), np.int32), heads[1:]
+        found = np.empty((2, width, lanes), np.int32)
         for step in reversed(range(width + reach - 1)):
-            place = symbols[step::width][:lanes] + row
-            run = later_heads.searchsorted(place)
-            depth, length = place - heads[run], lengths[run]
-            row, inside = mapped[run] + np.minimum(depth, length), depth < length
-            before = np.where(inside, before - 1, run_end[run])
-            after = np.where(inside, after - 1, next_run_start[run])
+            place = bands.take(symbols[step::width][:lanes]) + row
+            end, mapped_end, sample_before, sample_after = runs.take(begun.last_before(place), axis=0).T
+            inside, row = place < end, mapped_end + np.minimum(place - end, 0)
+            before, after = np.where(inside, before - 1, sample_before), np.where(inside, after - 1, sample_after)
             # A lane that is still beyond the pattern's end has read nothing, and so sorts before every suffix.
             row[max(0, -((step - len(pattern)) // width)) :] = 0
             if step < width:
@@ -128,8 +130,22 @@ class RunLengthIndex:
         return Matches(sources, np.minimum(lengths, reach))
 
 
+class _RankedBits:
+    """Ascending places as a bit vector, with a running count for each of its words."""
+
+    def __init__(self, places: np.ndarray, size: int):
+        self._words = np.zeros(size // 64 + 1, np.uint64)
+        np.add.at(self._words, places >> 6, _BITS_BELOW[places & 63] + np.uint64(1))
+        self._last = np.cumsum(np.concatenate([[-1], np.bitwise_count(self._words)], dtype=np.int32), dtype=np.int32)
+
+    def last_before(self, places: np.ndarray) -> np.ndarray:
+        """The number, from 0, of the last marked place before each of these."""
+        word = places >> 6
+        return self._last.take(word) + np.bitwise_count(self._words.take(word) & _BITS_BELOW.take(places & 63))
+
+
 def _starts(lengths: np.ndarray) -> np.ndarray:
-    return (np.cumsum(lengths) - lengths).astype(np.int32)
+    return np.cumsum(lengths) - lengths
 
 
 def _agreement(one: bytes, ones: np.ndarray, other: bytes, others: np.ndarray, reach: int) -> np.ndarray:
