@@ -8,6 +8,8 @@ The members of a pivot's core are known to be linked, so they are counted instea
 copies therefore costs in proportion to its size, not to its number of pairs.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +29,7 @@ _DIGEST = ["digest_high", "digest_low"]
 _LIST = ["length", "pivot"]
 _CORE = ["length", "core"]
 _TILE = [*_LIST, "low_block", "high_block"]
+_LINKS = "id bigint, links bigint, joined_to bigint"
 # Up to this many components, fetching the two vectors of each candidate is cheaper than multiplying whole blocks.
 _MAX_FETCHED_NUMBERS = 2**20
 
@@ -56,9 +59,7 @@ def embedding_groups(
         spread = vectors.select("id", "count", "embedding", F.size("embedding").alias("length"))
         pivots = Pivots.fit(vectors, min_cosine, settings)
         described = materialize(pivots.with_descriptions(spread.repartition(task_count(spark), "id")))
-        tiles = _tiles(described, settings, block_vectors).repartition(task_count(spark), *_TILE).groupBy(*_TILE)
-        schema = "id bigint, links bigint, joined_to bigint"
-        linked = materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, min_cosine, settings), schema))
+        linked = _link_in_waves(_tiles(described, settings, block_vectors), min_cosine, settings)
 
     usable = F.col(_DIGEST[0]).isNotNull()
     groups = _groups(vectors, linked.unionByName(_link_cores(described)))
@@ -115,6 +116,17 @@ def _tiles(described: DataFrame, settings: PivotSettings, block_vectors: int) ->
     return visits.where("to_meet > 0").select(*entries.columns, "block", *tile)
 
 
+def _link_in_waves(tiles: DataFrame, min_cosine: float, settings: PivotSettings) -> DataFrame:
+    """Verify a share of the tiles at a time, so that the shuffle holds a vector about once and not once per list."""
+    wave, tasks = F.pmod(F.xxhash64(*_TILE), F.lit(settings.posted)), task_count(tiles.sparkSession)
+
+    def link(number: int) -> DataFrame:
+        own = tiles.where(wave == number).repartition(tasks, *_TILE).groupBy(*_TILE)
+        return materialize(own.applyInArrow(lambda tile: _link_tile(tile, min_cosine, settings), _LINKS))
+
+    return reduce(DataFrame.union, map(link, range(settings.posted)))
+
+
 def _link_cores(described: DataFrame) -> DataFrame:
     """The links within cores, in the form of :func:`_link_tile`."""
     members = described.where(F.col("core") != NO_CORE).select(*_CORE, "id", "count")
