@@ -9,9 +9,10 @@ from airtrust.operators.delivery import file_health
 from airtrust.operators.fusion import fuse
 from airtrust.operators.health import HealthRules, rule_incidents, station_day_metrics
 from airtrust.operators.levels import baseline_deviation, in_regions, levels_from_counters
-from airtrust.operators.readings import SensorDays, count_readings, timed_readings, usable_readings
+from airtrust.operators.readings import SensorDays, count_readings, in_time_slices, timed_readings, usable_readings
 from airtrust.operators.stuck import run_pieces
 from airtrust.scale.joins import join_null_safe
+from airtrust.scale.ordering import dealt_by
 from airtrust.scale.parallel import concurrently
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SENSOR, SERIES
@@ -24,6 +25,12 @@ _WINDOW = ["region_id", "parameter", "window_start"]
 _SENSOR_DAY = [*SENSOR, "local_date"]
 
 
+def _without_repeats(readings: DataFrame) -> DataFrame:
+    """The distinct rows of a stored table. Those of a sensor and day stay together, to compress and combine well."""
+    sliced = in_time_slices(readings, SENSOR, ["datetime_utc", "value"], max_days=1)
+    return dealt_by(sliced, [*SENSOR, "time_slice"], readings.count()).distinct().drop("time_slice")
+
+
 def regional_windows(
     readings: DataFrame, stations: DataFrame, folder: Folder, hours: int = 24, slide_hours: int = 6
 ) -> DataFrame:
@@ -48,7 +55,7 @@ def regional_windows(
 
     def update(batch: DataFrame, number: int) -> None:
         earlier = seen.read_around(batch).where(F.col("batch") < number)
-        fresh = materialize(join_null_safe(batch.distinct(), earlier, identity, "left_anti"))
+        fresh = materialize(join_null_safe(_without_repeats(batch), earlier, identity, "left_anti"))
         # Readings are pooled per station and slide first. Only those totals are joined, and copied into windows.
         single = {"readings": F.lit(1), "total": F.col("value"), "peak": F.col("value")}
         slide = F.window("datetime_utc", f"{slide_hours} hours")["start"]
