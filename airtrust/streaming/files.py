@@ -36,7 +36,8 @@ def folder_to_silver(
     Each is read once and replaces its location-day. A damaged one leaves its day as it was.
     """
     if source.holds(KEY_ROOT):
-        files = follow_folder(source, batch_bytes)
+        # Spark would start a task for every few of these tiny files, and each would store a tiny file in its turn.
+        files = follow_folder(source, batch_bytes).coalesce(task_count(source.spark))
         run_available(files, silver.folder / "followed", lambda batch, _: silver.merge_files(batch, unit_factors))
 
 
