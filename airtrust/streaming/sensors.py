@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrust.functions.dates import HOUR_SECONDS, seconds_between, time_slot
+from airtrust.functions.dates import DAY_SECONDS, HOUR_SECONDS, seconds_between, time_slot
 from airtrust.functions.expressions import named
 from airtrust.functions.stats import is_true
 from airtrust.operators.readings import IS_IMPOSSIBLE, join_readings, timed_readings
 from airtrust.operators.stuck import STUCK_RUN_LENGTH
+from airtrust.scale.joins import can_broadcast, join_null_safe
 from airtrust.scale.scratch import materialize
 from airtrust.schema import SENSOR, SERIES, STATION_DAY
 from airtrust.sources.files import Folder
@@ -43,12 +44,31 @@ def _place() -> Column:
     return F.struct("datetime_utc", F.isnull("value").alias("is_null"), "value")
 
 
+def _since_last_break(readings: DataFrame) -> DataFrame:
+    """Each sensor's readings from the last UTC day on that has one outside its current run.
+
+    That day follows from a few numbers per day, so the readings before it are neither sorted nor held in memory.
+    """
+    day = time_slot("datetime_utc", DAY_SECONDS)
+    only_value = named(only_value="IF(count(value) = count(*) AND min(value) = max(value), min(value), NULL)")
+    days = readings.groupBy(*SENSOR, day.alias("day")).agg(*only_value)
+    days = days.withColumn("last_value", F.max_by("only_value", "day").over(Window.partitionBy(*SENSOR)))
+    broken = days.where("(only_value = last_value) IS NOT TRUE")
+    since = materialize(broken.groupBy(*SENSOR).agg(F.max("day").alias("since")))
+    if can_broadcast(readings.sparkSession, since.count()):
+        dated = join_null_safe(readings, F.broadcast(since), SENSOR, "left")
+    else:
+        dated = join_readings(readings, since, SENSOR, "left")
+    return dated.where(~is_true(day < F.col("since"))).drop("since")
+
+
 def _tails(readings: DataFrame) -> DataFrame:
     """Each sensor's current run and the reading just before it, marked ``in_run``, with the ``last`` reading.
 
     Readings are only ever added, so the reading that ends the previous run can only move forward in time.
     Nothing before it can matter again, and the tail is all the state that a sensor needs.
     """
+    readings = materialize(_since_last_break(readings))
     last = materialize(readings.groupBy(*SENSOR).agg(F.max(_place()).alias("last")))
     rows = join_readings(readings, last, SENSOR).withColumn("in_run", is_true(F.col("value") == F.col("last.value")))
     breaks = materialize(rows.where(~F.col("in_run")).groupBy(*SENSOR).agg(F.max(_place()).alias("break")))
