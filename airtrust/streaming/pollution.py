@@ -100,15 +100,20 @@ def fused_station_alerts(
             lambda: _log_readings(folder / "readings", batch, number),
         )
         series, counters = counted.select(*SERIES), StateLog(folder / "counters", counted.schema.toDDL(), _SENSOR_DAY)
-        days = SensorDays.merging(counters.read(number, like=series).unionByName(counted))
+        earlier = counters.read(number, like=series)
+        if earlier.isEmpty():
+            days, changed = SensorDays.stored(counted), counted
+        else:
+            days = SensorDays.merging(earlier.unionByName(counted))
+            changed = materialize(join_null_safe(days.counters, counted, _SENSOR_DAY, "left_semi"))
 
         # Counters of different batches add up, whereas a sensor-day's latest run pieces replace its earlier ones.
-        found = run_pieces(touched_days, days.busiest, max_days=1)
+        found = run_pieces(touched_days, days.busiest, max_days=1, size=touched_days.count())
         found = materialize(found.withColumn("utc_date", utc_date("start_time")))
         pieces = StateLog(folder / "run_pieces", found.schema.toDDL(), [*SENSOR, "utc_date"])
         concurrently(
             folder.spark,
-            lambda: counters.write(join_null_safe(days.counters, counted, _SENSOR_DAY, "left_semi"), number),
+            lambda: counters.write(changed, number),
             lambda: pieces.write(found, number),
         )
 
