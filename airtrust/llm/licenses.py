@@ -73,6 +73,7 @@ TEMPLATES = (
 
 # A block ends at a blank line, or where a line ends with its sentence. Hard-wrapped notices stay in one piece.
 _BLOCK_END = r"\n(?:[ \t\r]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
+_LOWER_CASE_BIT = ord("a") ^ ord("A")
 
 
 def _lower_word(word: Column) -> Column:
@@ -80,11 +81,19 @@ def _lower_word(word: Column) -> Column:
     return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(lower_ascii(word))
 
 
-def _tokens(texts: DataFrame, keys: Sequence[str], token_words: int) -> DataFrame:
-    """A row with the ``keys`` and a ``token`` for each word of ``text``; empty where too few words follow."""
+def _tokens(texts: DataFrame, keys: Sequence[str], token_words: int, outlines: DataFrame | None = None) -> DataFrame:
+    """A row with the ``keys`` and a ``token`` for each word of ``text``; empty where too few words follow.
+
+    A token's ``outline`` hashes the lengths and initials of its words, in either case. It costs far less than the
+    token, which is put together only if it has one of the ``outlines`` that are given.
+    """
     placed = texts.select(*keys, plain_words(F.col("text")).alias("words")).select("*", F.posexplode("words"))
-    following = [part for step in range(1, token_words) for part in (F.lit(" "), F.get("words", F.col("pos") + step))]
-    tokens = placed.select(*keys, F.coalesce(F.concat("col", *following), F.lit("")).alias("token"))
+    words = [F.col("col"), *(F.get("words", F.col("pos") + step) for step in range(1, token_words))]
+    traits = [trait for word in words for trait in (F.octet_length(word), F.ascii(word).bitwiseOR(_LOWER_CASE_BIT))]
+    placed = placed.withColumn("outline", F.xxhash64(*traits))
+    placed = placed if outlines is None else placed.join(outlines, "outline", "left_semi")
+    following = [part for word in words[1:] for part in (F.lit(" "), word)]
+    tokens = placed.select(*keys, "outline", F.coalesce(F.concat("col", *following), F.lit("")).alias("token"))
     return tokens.withColumn("token", _lower_word(F.col("token")))
 
 
@@ -165,7 +174,8 @@ def _template_matches(documents: DataFrame, templates: DataFrame, containment: F
     blocks = documents.select(*identity, F.split(text_or_empty(), _BLOCK_END).alias("blocks"))
     blocks = blocks.select("doc", "variant", F.posexplode("blocks").alias("block", "text"))
     # Tokens outside all templates cannot add to an overlap, so the joins below leave them out of the sets.
-    block_tokens = _tokens(blocks, block, token_words)
+    outlines = broadcast_if_small(template_tokens.select("outline").distinct(), size)
+    block_tokens = _tokens(blocks, block, token_words, outlines)
     vocabulary = template_tokens.select("token").distinct()
     block_tokens = materialize(block_tokens.join(broadcast_if_small(vocabulary, size), "token", "left_semi"))
 

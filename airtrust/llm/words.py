@@ -1,5 +1,6 @@
 """Words as Spark expressions."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # ASCII letters, digits and anything beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The same without ranges. Java tries each range in turn, but looks single characters up in one table.
+_PLAIN_WORD_LISTED = "[^" + "".join(rf"\x{c:02X}" for c in range(128) if not re.match(PLAIN_WORD, chr(c))) + "]+"
 
 
 def text_or_empty() -> Column:
@@ -21,7 +24,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(PLAIN_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_PLAIN_WORD_LISTED), 0)
 
 
 def word_count() -> Column:

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from airtrust.llm.licenses import scan_licenses
+from airtrust.llm.licenses import _tokens, scan_licenses
 from tests.builders import frame, rows
 from tests.llm.corpus import assert_passed_through, documents, prose, runs_python, with_clashing_columns
 
@@ -80,3 +80,9 @@ def test_empty_tables(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     by_phrase = scan_licenses(documents(spark, ["MIT license"]), frame(spark, TEMPLATES, []))
     assert rows(by_phrase, "licenses") == [(["mit"],)]
+
+
+def test_only_tokens_with_the_outline_of_a_wanted_one_are_put_together(spark):
+    wanted = _tokens(documents(spark, ["Éa 0b Zc"]), [], 2).where("token <> ''").select("outline")
+    found = _tokens(documents(spark, ["Some other words, ÉA 0B zC; ea 0b longer"]), [], 2, wanted)
+    assert rows(found, "token") == [("0b zc",), ("Éa 0b",)]
