@@ -124,5 +124,5 @@ def score_new_days_events(spark: SparkSession, data_dir: str, first_new_day: dat
     """Fit and save the detectors on the days before ``first_new_day``, then reload them to score the rest."""
     folder, rows = fresh_zones(spark).event_detectors, stored_features(spark, data_dir)
     is_new = F.col("local_date") >= first_new_day
-    fit_event_detectors(rows.where(~is_new), folder)
+    fit_event_detectors(rows.where(~is_new), folder, with_scores=False)
     return score_events(rows.where(is_new), folder).select(*SCOPED_DAY, "lof", "dbscan_noise", "forest_score")
