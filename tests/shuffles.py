@@ -1,5 +1,6 @@
 """Which shuffles a job plans, as it would for tables too large to be broadcast unasked."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -38,3 +39,30 @@ def shuffles_of_writes(column: str = "datetime_utc") -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", noting)
         yield found
+
+
+@contextmanager
+def shuffled_sources() -> Iterator[dict[str, set[str]]]:
+    """For each table written inside the block, the tables whose rows pass through a shuffle on their way into it.
+
+    Those of editions go by their name, all others by their path.
+    """
+    found, write = {}, DataFrameWriter.parquet
+
+    def name(path: str) -> str:
+        return re.sub(r".*/(\w+)/write=.*", r"\1", path)
+
+    def noting(writer: DataFrameWriter, path: str, *arguments: object, **options: object) -> None:
+        sources, steps = found.setdefault(name(path), set()), [(writer._df._jdf.queryExecution().executedPlan(), False)]
+        while steps:
+            step, is_shuffled = steps.pop()
+            if is_shuffled and step.nodeName().startswith("Scan parquet"):
+                sources.update(map(name, step.relation().location().inputFiles()))
+            children, kind = step.children(), step.nodeName()
+            is_shuffled = kind == "Exchange" or (is_shuffled and kind != "BroadcastExchange")
+            steps.extend((children.apply(number), is_shuffled) for number in range(children.size()))
+        write(writer, path, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield found
